@@ -10,8 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inkmask.functions.binding import ColumnLike, apply_sql, steps
-from inkmask.functions.patterns import NOT_LETTER_OR_DIGIT, Rule
-from inkmask.functions.spans import excerpts_sql, find_spans
+from inkmask.functions.patterns import LETTER_OR_DIGIT, NOT_LETTER_OR_DIGIT, Rule
+from inkmask.functions.spans import excerpts_sql, fence_sql, find_spans
 
 MASK = "█"
 
@@ -83,6 +83,32 @@ def mask_values(text: ColumnLike, values: ColumnLike, *, longest_first: bool = F
     )
 
 
+def value_reach(text: ColumnLike, values: ColumnLike) -> Column:
+    """What masking each distinct value alone would hit: (surface, n_detected, n_occurrences, n_inside_word).
+
+    ``n_detected`` is how often the value is listed. An occurrence is inside a word if a letter or digit
+    stands directly before or after it.
+    """
+    # Where two occurrences touch, the gap between them is empty and the neighbour is the value itself.
+    neighbours = """
+        right(if(i > 1 AND gaps[i - 1] = '', s, gaps[i - 1]), 1)
+        || left(if(i < size(gaps) - 1 AND gaps[i] = '', s, gaps[i]), 1)"""
+    reach = steps(
+        gaps="split(replace(text, s, fence), fence)",
+        result=f"""
+            named_struct(
+                'surface', s,
+                'n_detected', size(strings) - size(array_remove(strings, s)),
+                'n_occurrences', size(gaps) - 1,
+                'n_inside_word', size(filter(gaps, (_, i) -> i > 0 AND ({neighbours}) RLIKE r'{LETTER_OR_DIGIT}')))""",
+    )
+    return apply_sql(
+        steps(fence=fence_sql("text"), result=f"transform(array_distinct(strings), s -> {reach})"),
+        text=text,
+        strings=values,
+    )
+
+
 def masked_runs(text: ColumnLike) -> Column:
     """The maximal runs of blocks, as spans."""
     return find_spans(text, [Rule("MASKED", f"{MASK}+")])
@@ -101,7 +127,7 @@ def count_changed(before: ColumnLike, after: ColumnLike) -> Column:
 
 def count_masked_only_in(text: ColumnLike, other: ColumnLike) -> Column:
     """How many positions hold a block in ``text`` but not in ``other``, which is as long."""
-    return count_changed(other, mask_spans(other, masked_runs(text)))
+    return F.when(F.equal_null(text, other), 0).otherwise(count_changed(other, mask_spans(other, masked_runs(text))))
 
 
 def count_readable(text: ColumnLike) -> Column:

@@ -31,6 +31,11 @@ def output_path(path: ColumnLike, folder: ColumnLike) -> Column:
     return F.concat(F.regexp_replace(folder, r"(?<=[^/])\z", "/"), stem, F.lit(OUTPUT_SUFFIX))
 
 
+def span_counts(*arrays: str) -> list[Column]:
+    """A column ``n_<name>`` with the size of each named array column."""
+    return [F.size(name).cast("bigint").alias(f"n_{name}") for name in arrays]
+
+
 def label_counts(spans: ColumnLike) -> Column:
     """One (label, n) per label of ``spans``, in order of first appearance."""
     return apply_sql(

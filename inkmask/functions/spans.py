@@ -175,6 +175,11 @@ def with_surfaces(text: ColumnLike, ranges: ColumnLike) -> Column:
     )
 
 
+def overlap(span: Column, other: Column) -> Column:
+    """Whether two spans share a position. Touching is not overlapping."""
+    return (span["start_char"] < other["end_char"]) & (other["start_char"] < span["end_char"])
+
+
 def is_valid_range(start: Column, end: Column, text_length: Column | None = None) -> Column:
     """Whether a range is non-empty, not negative and, given a length, within the text."""
     valid = (start >= 0) & (start < end)

@@ -12,13 +12,18 @@ CATEGORY_LABELS = {
     "address": ("ADDRESS", "GPE", "FAC", "LOC", "B-LOC", "I-LOC"),
 }
 
+TAG_PREFIXES = ("B-", "I-")
+
 ALL_LABELS = tuple(label for labels in CATEGORY_LABELS.values() for label in labels)
-TOKEN_LABELS = tuple(label for label in ALL_LABELS if label.startswith(("B-", "I-")))
+TOKEN_LABELS = tuple(label for label in ALL_LABELS if label.startswith(TAG_PREFIXES))
 ENTITY_LABELS = tuple(label for label in ALL_LABELS if label not in TOKEN_LABELS)
 
 PERSON = "PERSON"
 PLACE_LABELS = ("GPE", "LOC", "FAC")
 
+# What follows "B-" or "I-" in the tags of an entity's words.
+TOKEN_KINDS = {PERSON: "PER", "ADDRESS": "LOC", **dict.fromkeys(PLACE_LABELS, "LOC")}
+
 
 def labels_for(
     *,

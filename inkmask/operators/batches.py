@@ -45,8 +45,10 @@ class TextBatch:
         joined = self.joined
         return [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
-    def spans(self, starts: np.ndarray, ends: np.ndarray, labels: Sequence[str]) -> pa.Array:
-        """One list of spans per text, in text order, from offsets of the joined text."""
+    def spans(
+        self, starts: np.ndarray, ends: np.ndarray, labels: Sequence[str] | pa.Array, **more: np.ndarray
+    ) -> pa.Array:
+        """One list of spans per text, in text order, from offsets of the joined text and any ``more`` fields."""
         order = np.argsort(starts, kind="stable")
         starts, ends = starts[order], ends[order]
         bounds = np.searchsorted(starts, self.text_starts)
@@ -56,8 +58,9 @@ class TextBatch:
             pa.array(ends - origins, pa.int32()),
             pa.array(labels, pa.string()).take(order),
             pa.array(self.cut(starts, ends), pa.string()),
+            *(pa.array(values[order]) for values in more.values()),
         ]
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, type=SPAN_TYPE))
+        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, [*SPAN_TYPE.names, *more]))
 
 
 def map_text_batches(texts: pa.Array, function: Callable[[TextBatch], pa.Array]) -> pa.Array:

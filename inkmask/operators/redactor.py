@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from inkmask.functions.masking import mask_spans, mask_values
 from inkmask.functions.patterns import DATE_PHRASE, FORMAT_RULES, NAME_CANDIDATE, Rule
 from inkmask.functions.spans import Labels, find_spans, find_surfaces, no_spans, resolve_overlaps, select_spans
-from inkmask.labels import ALL_LABELS, PERSON, PLACE_LABELS, TOKEN_LABELS
+from inkmask.labels import ALL_LABELS, PERSON, PLACE_LABELS, TAG_PREFIXES, TOKEN_LABELS
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.recognizer import PhraseRecognizer, Recognizer
 from inkmask.operators.rows import with_evaluated
@@ -79,11 +79,9 @@ class Redactor:
 
     def redact(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Run all three passes. Adds ``entities``, ``redacted`` and ``tokens``."""
-        return self.redact_names(self.redact_counted(docs, key, text), key, "redacted")
-
-    def redact_counted(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-        """Run the first two passes, which are those that statistics count."""
-        return self.redact_tokens(self.redact_entities(docs, key, text), key, "redacted")
+        docs = self.redact_entities(docs, key, text)
+        docs = self.redact_tokens(docs, key, "redacted")
+        return self.redact_names(docs, key, "redacted")
 
     def find_entities(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Add ``entities``: the disjoint spans that the first pass masks, in text order.
@@ -99,14 +97,17 @@ class Redactor:
     def redact_entities(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         """The first pass. Adds ``entities`` and ``redacted``."""
         found = self.find_entities(docs, key, text)
-        return found.withColumn("redacted", mask_values(text, "entities.surface"))
+        return with_evaluated(found, "redacted", mask_values(text, "entities.surface"))
+
+    def find_tokens(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+        """Add ``tokens``: the tagged words that the second pass masks, in text order."""
+        wanted = isinstance(self.labels, Column) or any(label.startswith(TAG_PREFIXES) for label in self.labels)
+        found = _annotate(self.token_recognizer if wanted else None, docs, key, text)
+        return with_evaluated(found, "tokens", select_spans("_found", self.labels)).drop("_found")
 
     def redact_tokens(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         """The second pass. Adds ``tokens`` and ``redacted``."""
-        wanted = isinstance(self.labels, Column) or any(label[1:2] == "-" for label in self.labels)
-        found = _annotate(self.token_recognizer if wanted else None, docs, key, text)
-        tagged = with_evaluated(found, "tokens", select_spans("_found", self.labels)).drop("_found")
-        return tagged.withColumn("redacted", mask_spans(text, "tokens"))
+        return with_evaluated(self.find_tokens(docs, key, text), "redacted", mask_spans(text, "tokens"))
 
     def redact_names(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         """The third pass. Adds ``redacted``.

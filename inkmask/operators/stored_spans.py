@@ -7,6 +7,9 @@ and then checked against the document. Only what fits the text is gathered into
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,10 +26,15 @@ def distinct_ranges(rows: DataFrame, key: str) -> DataFrame:
     return rows.where(usable).select(key, *RANGE_COLUMNS).distinct()
 
 
-def with_stored_ranges(docs: DataFrame, rows: DataFrame, key: str, into: str, text: str = "text") -> DataFrame:
-    """Add ``into``: the document's distinct labelled ranges that lie wholly within its text."""
-    fitting = distinct_ranges(rows, key).join(_lengths(docs, key, text), key).where("end_char <= _length")
-    return _with_gathered(docs, fitting, key, F.struct(*RANGE_COLUMNS), into)
+def with_stored_ranges(docs: DataFrame, sources: Mapping[str, DataFrame], key: str, text: str = "text") -> DataFrame:
+    """Add one column per source: the document's distinct labelled ranges that lie wholly within its text."""
+    ranges = reduce(
+        DataFrame.union,
+        (distinct_ranges(rows, key).withColumn("source", F.lit(name)) for name, rows in sources.items()),
+    )
+    fitting = ranges.join(_lengths(docs, key, text), key).where("end_char <= _length")
+    items = {name: F.when(F.col("source") == name, F.struct(*RANGE_COLUMNS)) for name in sources}
+    return _with_gathered(docs, fitting, key, items)
 
 
 def with_covered_ranges(docs: DataFrame, rows: DataFrame, key: str, into: str, text: str = "text") -> DataFrame:
@@ -37,7 +45,7 @@ def with_covered_ranges(docs: DataFrame, rows: DataFrame, key: str, into: str, t
         .agg(F.max("end_char").alias("end_char"))
     )
     fitting = widest.join(_lengths(docs, key, text), key).where("start_char < _length")
-    return _with_gathered(docs, fitting, key, F.struct("start_char", "end_char"), into)
+    return _with_gathered(docs, fitting, key, {into: F.struct("start_char", "end_char")})
 
 
 def with_stored_values(docs: DataFrame, rows: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -123,6 +131,6 @@ def _lengths(docs: DataFrame, key: str, text: str) -> DataFrame:
     return docs.select(key, F.length(text).alias("_length"))
 
 
-def _with_gathered(docs: DataFrame, rows: DataFrame, key: str, item: Column, into: str) -> DataFrame:
-    gathered = rows.groupBy(key).agg(F.sort_array(F.collect_list(item)).alias(into))
-    return docs.join(gathered, key, "left").withColumn(into, F.coalesce(into, F.array()))
+def _with_gathered(docs: DataFrame, rows: DataFrame, key: str, items: Mapping[str, Column]) -> DataFrame:
+    gathered = rows.groupBy(key).agg(*(F.sort_array(F.collect_list(item)).alias(name) for name, item in items.items()))
+    return docs.join(gathered, key, "left").withColumns({name: F.coalesce(name, F.array()) for name in items})

@@ -70,6 +70,7 @@ def term_occurrences(
         .where((follower != "") & ~follower.rlike(LETTER_OR_DIGIT))
         .withColumns({"end_char": start + length, "surface": F.left("surface", length)})
         .withColumn("term", comparable(F.col("surface")))
+        .drop("label")
     )
     known = terms.select(*scope, comparable(term).alias("term"), "label").distinct()
     return candidates.join(known, [*scope, "term"]).select(key, "start_char", "end_char", "label", "surface")

@@ -30,6 +30,9 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING",
 }
 
+# Of two deliveries of one mail, the newer is the one that is greater in these columns.
+VERSION_ORDER = ("changed_at", "delivery_id")
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of the archive, with its declared schema."""

@@ -82,6 +82,8 @@ class Table:
         if batch_id is not None:
             last_batch = next((g for g in self._finished() if g.batch_id is not None), None)
             if last_batch and last_batch.batch_id == batch_id:
+                # The rows are still computed: a stream's state only advances if its batch is consumed.
+                rows.write.format("noop").mode("append").save()
                 return self._scan([last_batch])
         number = max((generation.number for generation in self._started()), default=0) + 1
         path = f"{self.path}/{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
