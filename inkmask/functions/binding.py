@@ -23,14 +23,11 @@ def steps(*, result: str, **definitions: str) -> str:
 
 def apply_sql(body: str, **arguments: ColumnLike) -> Column:
     """Evaluate the SQL expression ``body`` with columns bound to the given names."""
-    fields = {name: f"arguments.{name}" for name in arguments}
-    return F.call_function(
-        "aggregate",
-        F.array(),
-        F.named_struct(*(part for name, value in arguments.items() for part in (F.lit(name), value))),
-        F.expr("(bound, _) -> bound"),
-        F.expr(f"arguments -> {steps(result=body, **fields)}"),
-    )
+    if len(arguments) > 1:
+        packed = F.named_struct(*(part for name, value in arguments.items() for part in (F.lit(name), value)))
+        return apply_sql(steps(result=body, **{name: f"packed.{name}" for name in arguments}), packed=packed)
+    [(name, value)] = arguments.items()
+    return F.call_function("aggregate", F.array(), value, F.expr("(bound, _) -> bound"), F.expr(f"{name} -> {body}"))
 
 
 def sql_string(value: str) -> str:

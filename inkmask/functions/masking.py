@@ -68,15 +68,19 @@ def mask_values(text: ColumnLike, values: ColumnLike, *, longest_first: bool = F
             sort_array(transform({ordered},
                 (s, place) -> named_struct('shortness', -length(s), 'place', place, 'surface', s))).surface"""
     # `contains` scans much faster than `replace`, so only the lines that hold a value are rewritten.
+    # If a value crosses a line end, paragraphs are taken instead, or else the whole text.
     return apply_sql(
         steps(
             ordered=ordered,
-            lines="if(exists(ordered, s -> contains(s, char(10))), array(text), split(text, char(10)))",
-            result=f"""
-                if(text IS NULL, NULL, array_join(
-                    transform(lines, line -> aggregate(ordered, line, (masked, s) ->
-                        if(contains(masked, s), replace(masked, s, repeat('{MASK}', length(s))), masked))),
-                    char(10)))""",
+            divider="""
+                CASE WHEN NOT exists(ordered, s -> contains(s, '\n')) THEN '\n'
+                     WHEN NOT exists(ordered, s -> contains('\n' || s || '\n', '\n\n')) THEN '\n\n'
+                     ELSE '' END""",
+            parts=f"""
+                transform(if(divider = '', array(text), split(text, divider)), part ->
+                    aggregate(ordered, part, (masked, s) ->
+                        if(contains(masked, s), replace(masked, s, repeat('{MASK}', length(s))), masked)))""",
+            result="if(text IS NULL, NULL, array_join(parts, divider))",
         ),
         text=text,
         strings=values,

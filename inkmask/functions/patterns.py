@@ -31,7 +31,7 @@ PHONE = Rule(
     "PHONE",
     r"(?=[+(\d])"
     r"(?:\+\d[ -]?|\b\d-)?"
-    r"(?:\(?\b\d{3}\) *\d{3}-|\b\d{3}-\d{3}-|\b\d{3}\.\d{3}\.|\b\d{3}\s+\d{3}\s+)\d{4}\b",
+    r"(?:\(\d{3}\) *\d{3}-|\b\d{3}(?:\) *\d{3}-|-\d{3}-|\.\d{3}\.|\s+\d{3}\s+))\d{4}\b",
 )
 
 # English month names, their first three letters, and "sept".

@@ -1 +1 @@
-"""Models that are learned from hand-labelled documents with Spark MLlib."""
+"""Models that are learned from hand-labelled documents."""

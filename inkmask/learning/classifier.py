@@ -1,53 +1,44 @@
-"""Logistic regression over bags of string features, which every model here is built on."""
+"""Two-class logistic regression over bags of string features, with Spark MLlib."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.sources.scratch import materialize
 
-# The most frequent features are kept. This bounds the model's size, however much it is trained on.
-MAX_FEATURES = 50_000
+# Features are hashed into this many slots, which bounds the model's size however much it is trained on.
+_SLOTS = 1 << 16
 
 _PRIOR_WEIGHT = 0.01
 
 
-def fit_classifier(
-    examples: DataFrame, n_classes: int, *, min_examples: int, penalty: float, iterations: int = 30
-) -> PipelineModel:
-    """Fit rows of ``features`` (an array of strings or numbers), ``target`` (from 0) and ``weight``.
+def fit_classifier(examples: DataFrame, *, penalty: float, iterations: int = 20) -> PipelineModel:
+    """Fit rows of ``features`` (ARRAY<STRING>), a Boolean ``target`` and a ``weight``.
 
-    Equal examples are merged first. A feature needs ``min_examples`` different ones, which makes the model
-    learn from forms and contexts instead of learning rare names by heart. Every class also gets a few
-    faint examples, so that there is a model even for a class that the data lack.
+    The penalty is on the raw weights, so rare features count for little and the model learns forms and
+    contexts instead of learning names by heart. Each class also gets one faint example, so that there is a
+    model even if the data lack a class.
     """
-    priors = examples.sparkSession.range(n_classes * min_examples, numPartitions=1).select(
-        F.array(F.lit("0")).alias("features"),
-        F.floor(F.col("id") / min_examples).alias("target"),
-        F.lit(_PRIOR_WEIGHT).alias("weight"),
-    )
-    merged = (
-        examples.groupBy("features", "target")
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("features", F.col("features").cast("ARRAY<STRING>"))
+    priors = examples.sparkSession.range(2, numPartitions=1).select(
+        F.array().alias("features"), (F.col("id") == 1).alias("target"), F.lit(_PRIOR_WEIGHT).alias("weight")
     )
+    examples = examples.select(priors.columns).union(priors)
     stages = [
-        CountVectorizer(
-            inputCol="features", outputCol="vector", vocabSize=MAX_FEATURES, minDF=min_examples, binary=True
-        ),
+        HashingTF(inputCol="features", outputCol="vector", numFeatures=_SLOTS, binary=True),
         LogisticRegression(
-            featuresCol="vector", labelCol="target", weightCol="weight", regParam=penalty, maxIter=iterations
+            featuresCol="vector", weightCol="weight", regParam=penalty, standardization=False, maxIter=iterations
         ),
     ]
-    return Pipeline(stages=stages).fit(materialize(merged.unionByName(priors)))
+    label = F.when(F.col("target"), 1.0).otherwise(0.0)
+    return Pipeline(stages=stages).fit(materialize(examples.withColumn("label", label)))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, into: str) -> DataFrame:
-    """Replace ``features`` with ``into``: a two-class model's probability that the target is 1."""
+    """Replace ``features`` with ``into``: the model's probability that the target is true."""
     kept = [column for column in rows.columns if column != "features"]
     return model.transform(rows).select(*kept, vector_to_array("probability")[1].alias(into))

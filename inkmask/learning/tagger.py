@@ -2,82 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmask.functions.spans import SPAN_FIELDS, SPANS, select_spans
-from inkmask.learning.classifier import MAX_FEATURES, fit_classifier
-from inkmask.learning.word_features import TEMPLATES, word_features
-from inkmask.operators.batches import TextBatch, map_text_batches
+from inkmask.functions.spans import SPAN_FIELDS, SPANS, select_spans, spans_within
+from inkmask.learning.word_features import SLOTS, word_features
+from inkmask.operators.batches import TextBatch, map_text_batches, text_batches
 from inkmask.operators.recognizer import ColumnRecognizer, Recognizer
-from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.sources.tables import Table
 
 OUTSIDE = "O"
 
+_LEARNING_RATE = 0.25
+_WORDS_PER_STEP = 128
+_LOCAL_PASSES = 2
+
 
 @dataclass(frozen=True)
 class WordTagger:
-    """A linear model that gives each word the tag ``O``, ``B-<kind>`` or ``I-<kind>``.
+    """A multinomial logistic model that gives each word the tag ``O``, ``B-<kind>`` or ``I-<kind>``.
 
-    It is trained across the cluster and has at most ``MAX_FEATURES`` features, so it is broadcast and
-    applied without a shuffle.
+    Features are hashed into a fixed number of slots, so the model stays small however much it is trained
+    on. It is broadcast and applied without a shuffle.
 
     Attributes:
-        tags: ``O``, then the begin and the inside tag of each kind.
-        features: the hashes of the features that it knows.
-        weights: one row per feature and a last one of intercepts, with one column per tag.
+        weights: a ``slot`` column, then one column per tag: ``O`` and the begin and inside tag of each kind.
+            Slots without a row have zero weights.
     """
 
     spark: SparkSession
-    tags: list[str]
-    features: np.ndarray
-    weights: np.ndarray
+    weights: pa.Table
+
+    @property
+    def tags(self) -> list[str]:
+        return self.weights.column_names[1:]
 
     @classmethod
-    def train(cls, docs: DataFrame, kinds: Mapping[str, str], text: str = "text", spans: str = "spans") -> WordTagger:
+    def train(
+        cls, docs: DataFrame, kinds: Mapping[str, str], text: str = "text", spans: str = "spans", iterations: int = 2
+    ) -> WordTagger:
         """Learn from documents with labelled ``spans``. ``kinds`` maps the labels to learn to tag kinds.
 
-        A word takes its tag from the span that holds its first character.
+        A word takes its tag from the span that holds its first character. Training is iterative parameter
+        mixing (McDonald, Hall and Mann, 2010): every task improves the model on its own documents, and
+        Spark averages the results by slot. That takes a few passes over the data where L-BFGS takes dozens.
         """
         tags = [OUTSIDE, *(f"{part}-{kind}" for kind in dict.fromkeys(kinds.values()) for part in "BI")]
-        begin_tags = F.create_map(*(F.lit(x) for label, kind in kinds.items() for x in (label, tags.index(f"B-{kind}"))))
-
-        def example(word: Column, place: Column) -> Column:
-            start, start_before = word["start_char"], F.get("words", place - 1)["start_char"]
-            holding = F.filter("gold", lambda span: (span["start_char"] <= start) & (start < span["end_char"]))
-            targets = F.transform(
-                holding, lambda span: begin_tags[span["label"]] + F.when(start_before >= span["start_char"], 1).otherwise(0)
-            )
-            return F.struct(word["features"].alias("features"), F.coalesce(F.get(targets, 0), F.lit(0)).alias("target"))
-
-        docs = with_evaluated(docs, "gold", select_spans(spans, list(kinds)))
-        docs = with_evaluated(docs, "words", _words_with_features(text))
-        examples = unnest(docs, F.transform("words", example)).withColumn("weight", F.lit(1.0))
-        vectorizer, regression = fit_classifier(examples, len(tags), min_examples=3, penalty=1e-3).stages
-        weights = np.vstack([regression.coefficientMatrix.toArray().T, regression.interceptVector.toArray()])
-        return cls(docs.sparkSession, tags, np.array(vectorizer.vocabulary, np.int64), weights.astype(np.float32))
+        begin_tags = {label: tags.index(f"B-{kind}") for label, kind in kinds.items()}
+        schema = pa.schema({"slot": pa.int32(), **dict.fromkeys(tags, pa.float32())})
+        tagger = cls(docs.sparkSession, schema.empty_table())
+        examples = docs.select(text, spans_within(text, select_spans(spans, list(kinds))).alias(spans)).persist()
+        try:
+            for _ in range(iterations):
+                tagger = tagger._improved(examples, begin_tags)
+        finally:
+            examples.unpersist()
+        return tagger
 
     def save(self, path: str) -> None:
-        """Store the model as a table with one row per feature and one column per tag."""
-        columns = {"feature": pa.array([*self.features, None], pa.int64()), **dict(zip(self.tags, self.weights.T))}
-        Table(self.spark, path).replace(self.spark.createDataFrame(pa.table(columns)))
+        """Store the weights as a table, replacing an earlier model."""
+        Table(self.spark, path).replace(self.spark.createDataFrame(self.weights))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordTagger:
         """Read a model that :meth:`save` stored."""
-        table = Table(spark, path).read().limit(MAX_FEATURES + 2).toArrow().sort_by("feature")
-        if len(table) > MAX_FEATURES + 1:
-            raise ValueError(f"The table at {path} is too large to be a word tagger.")
-        tags = table.column_names[1:]
-        weights = np.column_stack([table[tag].to_numpy() for tag in tags])
-        return cls(spark, tags, table["feature"].drop_null().to_numpy(), weights)
+        weights = Table(spark, path).read().limit(SLOTS + 1).toArrow()
+        if len(weights) > SLOTS or weights.column_names[:2] != ["slot", OUTSIDE]:
+            raise ValueError(f"The table at {path} is not a word tagger.")
+        return cls(spark, weights)
 
     def word_recognizer(self) -> Recognizer:
         """Gives one span per word, labelled with its likeliest tag and with that tag's ``score``."""
@@ -105,34 +102,69 @@ class WordTagger:
         return self._recognizer(join_words, SPANS)
 
     def _recognizer(self, decode: Callable[[TextBatch, np.ndarray], pa.Array], schema: str) -> Recognizer:
-        # Unknown features are found at index -1, so the last row must add nothing.
-        weights = np.vstack([self.weights[:-1], np.zeros_like(self.weights[-1])])
-        model = self.spark.sparkContext.broadcast((pd.Index(self.features), weights, self.weights[-1]))
-
-        def tag_batch(batch: TextBatch) -> pa.Array:
-            known, feature_weights, intercepts = model.value
-            scores = sum((feature_weights[known.get_indexer(f)] for f in word_features(batch).T), intercepts)
-            odds = np.exp(scores - scores.max(axis=1, keepdims=True))
-            return decode(batch, odds / odds.sum(axis=1, keepdims=True))
+        shared = self.spark.sparkContext.broadcast(self.weights)
 
         @F.arrow_udf(schema)
         def run_tagger(texts: pa.Array) -> pa.Array:
-            return map_text_batches(texts, tag_batch)
+            weights = _dense(shared.value)
+            return map_text_batches(texts, lambda batch: decode(batch, _chances(weights, word_features(batch))))
 
         return ColumnRecognizer(run_tagger)
 
-
-def _words_with_features(text: str) -> Column:
-    def describe(batch: TextBatch) -> pa.Array:
-        features = word_features(batch).ravel()
-        rows = pa.ListArray.from_arrays(np.arange(0, len(features) + 1, len(TEMPLATES)), features)
-        starts = pa.array(batch.word_starts - batch.text_starts[batch.word_texts], pa.int32())
-        return pa.ListArray.from_arrays(
-            batch.first_words, pa.StructArray.from_arrays([starts, rows], ["start_char", "features"])
-        )
-
-    @F.arrow_udf("ARRAY<STRUCT<start_char INT, features ARRAY<BIGINT>>>")
-    def describe_words(texts: pa.Array) -> pa.Array:
-        return map_text_batches(texts, describe)
-
-    return describe_words(text)
+    def _improved(self, examples: DataFrame, begin_tags: Mapping[str, int]) -> WordTagger:
+        shared = self.spark.sparkContext.broadcast(self.weights)
+
+        def improve_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            before = _dense(shared.value)
+            weights, squares = before.copy(), np.zeros(before.shape, before.dtype)
+            for texts, spans in (batch.columns for batch in batches):
+                for rows, words in text_batches(texts):
+                    _descend(weights, squares, word_features(words), _true_tags(words, spans[rows], begin_tags))
+            slots = np.flatnonzero(squares.any(axis=1))
+            yield pa.record_batch([slots, *(weights[slots] - before[slots]).T], shared.value.schema)
+
+        schema = ", ".join(["slot INT", *(f"`{tag}` FLOAT" for tag in self.tags)])
+        changes = examples.mapInArrow(improve_locally, schema).groupBy("slot").avg(*self.tags).toArrow()
+        weights = _dense(self.weights) + _dense(changes)
+        slots = np.flatnonzero(weights.any(axis=1))
+        return WordTagger(self.spark, pa.table([slots, *weights[slots].T], schema=self.weights.schema))
+
+
+def _dense(table: pa.Table) -> np.ndarray:
+    slots, *columns = (column.to_numpy() for column in table.columns)
+    weights = np.zeros((SLOTS, len(columns)), np.float32)
+    weights[slots] = np.column_stack(columns)
+    return weights
+
+
+def _chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
+    """The probability of each tag for each word. Without evidence, a word is most likely outside."""
+    scores = sum(weights.take(slots, axis=0) for slots in features)
+    scores[:, 0] += np.log(10 * weights.shape[1])
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
+
+
+def _true_tags(words: TextBatch, spans: pa.ListArray, begin_tags: Mapping[str, int]) -> np.ndarray:
+    origins, gold = words.text_starts[spans.value_parent_indices()], spans.flatten()
+    firsts, ends = (np.searchsorted(words.word_starts, origins + gold.field(f)) for f in ("start_char", "end_char"))
+    tags = np.zeros(len(words.word_starts), int)
+    for first, end, label in zip(firsts, ends, gold.field("label").to_pylist()):
+        tags[first:end] = begin_tags[label] + (np.arange(first, end) > first)
+    return tags
+
+
+def _descend(weights: np.ndarray, squares: np.ndarray, features: np.ndarray, tags: np.ndarray) -> None:
+    """AdaGrad over the words in random order. Those that the model is already sure of are passed over."""
+    shuffle = np.random.default_rng(0).permutation
+    order = np.concatenate([shuffle(len(tags)) for _ in range(_LOCAL_PASSES)])
+    for first in range(0, len(order), _WORDS_PER_STEP):
+        chosen = order[first : first + _WORDS_PER_STEP]
+        errors = _chances(weights, features[:, chosen])
+        errors[np.arange(len(chosen)), tags[chosen]] -= 1
+        unsure = errors.min(axis=1) < -0.05
+        slots, places = np.unique(features[:, chosen[unsure]], return_inverse=True)
+        gradient = np.zeros((len(slots), weights.shape[1]), weights.dtype)
+        np.add.at(gradient, places, errors[unsure])
+        squares[slots] += gradient**2
+        weights[slots] -= _LEARNING_RATE * gradient / np.sqrt(1 + squares[slots])

@@ -1,4 +1,4 @@
-"""What the word tagger knows about a word: its form and its neighbours, as 64-bit hashes."""
+"""What the word tagger knows about a word: its form and its neighbours, hashed into a fixed number of slots."""
 
 from __future__ import annotations
 
@@ -35,11 +35,14 @@ TEMPLATES = (
     (("shape", 0), ("gap", 1), ("shape", 1), ("gap", 2), ("shape", 2)),
 )
 
+_SLOT_BITS = 18
+SLOTS = 1 << _SLOT_BITS
+
 _MIXER = np.int64(0x5851F42D4C957F2D)
 
 
 def word_features(batch: TextBatch) -> np.ndarray:
-    """One row per word and one column per template. A word's row depends on its own text only."""
+    """The slot of each template (rows) for each word (columns). It depends on the word's own text only."""
     places = np.arange(len(batch.word_starts))
     first, end = batch.first_words[batch.word_texts], batch.first_words[batch.word_texts + 1]
     gap_starts = np.where(places == first, batch.word_starts, np.roll(batch.word_ends, 1))
@@ -54,10 +57,10 @@ def word_features(batch: TextBatch) -> np.ndarray:
 
     features = np.empty((len(TEMPLATES), len(places)), np.int64)
     for number, template in enumerate(TEMPLATES):
-        features[number] = number + 1
+        features[number] = number << 32
         for part in template:
-            features[number] = features[number] * _MIXER + neighbour(*part)
-    return features.T
+            features[number] = (features[number] + neighbour(*part)) * _MIXER
+    return (features >> (64 - _SLOT_BITS)) & (SLOTS - 1)
 
 
 def _hashes(strings: list[str], describe: Callable[[str], tuple[str, ...]], width: int) -> np.ndarray:

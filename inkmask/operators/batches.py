@@ -63,9 +63,14 @@ class TextBatch:
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, [*SPAN_TYPE.names, *more]))
 
 
-def map_text_batches(texts: pa.Array, function: Callable[[TextBatch], pa.Array]) -> pa.Array:
-    """Apply ``function``, which gives one value per text, to ``texts`` in slices of bounded size."""
+def text_batches(texts: pa.Array) -> Iterator[tuple[slice, TextBatch]]:
+    """``texts`` in slices of bounded size, each with the rows that it stands for."""
     strings = texts.to_numpy(zero_copy_only=False)
     slice_numbers = np.cumsum([len(text or "") for text in strings]) // _SLICE_CHARACTERS
-    cuts = [0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(strings)]
-    return pa.concat_arrays([function(TextBatch(strings[low:high])) for low, high in pairwise(cuts)])
+    for low, high in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(strings)]):
+        yield slice(low, high), TextBatch(strings[low:high])
+
+
+def map_text_batches(texts: pa.Array, function: Callable[[TextBatch], pa.Array]) -> pa.Array:
+    """Apply ``function``, which gives one value per text, to all of ``texts``."""
+    return pa.concat_arrays([function(batch) for _, batch in text_batches(texts)])

@@ -22,6 +22,7 @@ def overlapping_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     overlap_end = F.least("left.end_char", "right.end_char")
     return (
         _by_cell(left, start_cells, key, "left")
+        .hint("merge")
         .join(_by_cell(right, start_cells, key, "right"), [key, "cell"])
         .where((overlap_start < overlap_end) & (_cell(overlap_start) == F.col("cell")))
         .drop("cell")

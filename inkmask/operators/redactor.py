@@ -61,10 +61,10 @@ class Redactor:
 
     @classmethod
     def from_models(
-        cls, entity_model: PhraseRecognizer, token_model: Recognizer | None, labels: Labels = ALL_LABELS
+        cls, entity_model: PhraseRecognizer, token_model: Recognizer | None = None, labels: Labels = ALL_LABELS
     ) -> Redactor:
-        """A redactor that asks models. Date phrases such as "next week" are left to the entity model."""
-        return cls(entity_model, token_model, entity_model, labels, weak_rules=())
+        """A redactor that asks an entity model in the first and third pass and a token model in the second."""
+        return cls(entity_model, token_model, entity_model, labels)
 
     def selecting(self, labels: Labels) -> Redactor:
         """The same redactor for other labels."""

@@ -3,6 +3,9 @@
 Stored rows are not trusted, and a faulty service may have written any number of them for one document.
 They are first deduplicated on all their columns, which spreads such a document over every partition,
 and then checked against the document. Only what fits the text is gathered into an array.
+
+Both sides of these joins grow with the archive, and they compress so well that Spark would take them for
+small. Hints keep either from being broadcast.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import MASK
@@ -59,17 +62,17 @@ def with_stored_values(docs: DataFrame, rows: DataFrame, key: str, text: str = "
         .agg(F.min("start_char").alias("first_start"))
     )
     # Masking adds only blocks, so whatever lies between a value's own blocks must be in the text already.
-    can_occur = (F.octet_length("surface") <= F.octet_length(text).cast("bigint") * len(MASK.encode())) & F.when(
+    can_occur = F.when(
         F.col("surface").contains(MASK), F.forall(F.split("surface", MASK), lambda part: F.contains(text, part))
     ).otherwise(F.contains(text, "surface"))
     entry = F.when(can_occur, F.struct(F.isnull("first_start").alias("unplaced"), "first_start", "surface"))
     gathered = (
-        values.join(docs.select(key, text), key)
+        values.join(docs.select(key, text).hint("merge"), key)
         .select(key, entry.alias("entry"))
         .groupBy(key)
         .agg(F.sort_array(F.collect_list("entry"))["surface"].alias("values"), F.count("*").alias("n_values"))
     )
-    return docs.join(gathered, key, "left").fillna(0, ["n_values"])
+    return docs.join(gathered.hint("merge"), key, "left").fillna(0, ["n_values"])
 
 
 def stored_entities(ranges: str) -> ColumnRecognizer:
@@ -94,43 +97,18 @@ def validate_entities(rows: DataFrame, docs: DataFrame, key: str, text: str = "t
     status = (
         F.when(F.isnull(text), "no_text")
         .when(start.isNull() | end.isNull() | F.isnull("label") | F.isnull("surface"), "missing_field")
-        .when(~is_valid_range(start, end, F.length(text)), "bad_range")
+        .when(~is_valid_range(start, end, F.col("_length")), "bad_range")
         .when(F.substring(text, start + 1, end - start) != F.col("surface"), "surface_mismatch")
         .otherwise("ok")
     )
-    return entities.join(docs.select(key, text), key, "left").select(*entities.columns, status.alias("status"))
-
-
-def merge_token_tags(rows: DataFrame, key: str) -> DataFrame:
-    """Whole entities from begin and inside tags: ``entity_no``, ``kind``, offsets and ``n_tags``.
-
-    A tag continues the entity of the tag before it if both are of one kind and it either starts where
-    that tag ends, like a word piece, or is an inside tag one character further on. Any other tag opens
-    an entity, so ill-formed sequences do no harm. The window runs over a document's distinct tags only.
-    """
-    tags = distinct_ranges(rows.where(F.col("label").rlike(r"(?s)\A[BI]-.")), key)
-    in_order = Window.partitionBy(key).orderBy(*RANGE_COLUMNS)
-    kind = F.substr("label", F.lit(3))
-    gap = F.col("start_char") - F.lag("end_char").over(in_order)
-    continues = (kind == F.lag(kind).over(in_order)) & ((gap == 0) | ((gap == 1) & F.col("label").startswith("I-")))
-    opened_so_far = F.count(F.when(~F.coalesce(continues, F.lit(False)), 1)).over(
-        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        tags.withColumns({"entity_no": opened_so_far.cast("int"), "kind": kind})
-        .groupBy(key, "entity_no", "kind")
-        .agg(
-            F.min("start_char").alias("start_char"),
-            F.max("end_char").alias("end_char"),
-            F.count("*").alias("n_tags"),
-        )
-    )
+    texts = docs.select(key, text, F.length(text).alias("_length")).hint("merge")
+    return entities.join(texts, key, "left").select(*entities.columns, status.alias("status"))
 
 
 def _lengths(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return docs.select(key, F.length(text).alias("_length"))
+    return docs.select(key, F.length(text).alias("_length")).hint("merge")
 
 
 def _with_gathered(docs: DataFrame, rows: DataFrame, key: str, items: Mapping[str, Column]) -> DataFrame:
     gathered = rows.groupBy(key).agg(*(F.sort_array(F.collect_list(item)).alias(name) for name, item in items.items()))
-    return docs.join(gathered, key, "left").withColumns({name: F.coalesce(name, F.array()) for name in items})
+    return docs.join(gathered.hint("merge"), key, "left").withColumns({name: F.coalesce(name, F.array()) for name in items})

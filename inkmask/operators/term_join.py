@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmask.functions.binding import ColumnLike
+from inkmask.functions.binding import ColumnLike, apply_sql
 from inkmask.functions.patterns import LETTER_OR_DIGIT, WORD
-from inkmask.functions.spans import find_spans, no_spans, with_surfaces
+from inkmask.functions.spans import no_spans, with_surfaces
+from inkmask.operators.batches import TextBatch, map_text_batches
 from inkmask.operators.rows import unnest
+from inkmask.sources.scratch import materialize
 
 
 def can_occur(term: ColumnLike) -> Column:
@@ -29,7 +33,7 @@ def term_occurrences(
 ) -> DataFrame:
     """One row (key and span) per occurrence of the (term, label) rows of ``terms``, overlaps included.
 
-    Words are joined with the terms' first words, which tells how long a term can be at that offset.
+    Words are joined with the terms' first words, which tells how many words a term can have at that place.
     Those stretches are then cut from the text and joined with the terms themselves. A first word that
     thousands of terms share therefore costs one row per distinct length, not one per term.
 
@@ -45,35 +49,37 @@ def term_occurrences(
         return F.xxhash64(*scope, F.translate(F.lower(word), "ς", "σ") if ignore_case else word)
 
     term = F.col("term")
-    terms = terms.where(can_occur(term) & F.col("label").isNotNull())
+    terms = materialize(terms.where(can_occur(term) & F.col("label").isNotNull()).select(*scope, term, "label").distinct())
+    term_words = _words(term)
     lengths = (
         terms.select(*scope, F.explode(F.array_distinct(F.array(term, comparable(term)))).alias("term"))
-        .select(head(F.regexp_extract(term, WORD.pattern, 0)).alias("head"), F.length(term).alias("length"))
+        .select(head(term_words[0]).alias("head"), F.size(term_words).alias("n_words"))
         .distinct()
     )
-    words = unnest(docs, find_spans(text, [WORD]), key, *scope)
-
-    # Each stretch is cut one character longer than the term, to see whether a word ends there.
-    start = F.col("start_char")
-    stretch = F.struct(start, (start + F.col("length") + 1).alias("end_char"), F.lit("").alias("label"))
+    # Spark does not expect a document to explode into many rows. The hints keep it from broadcasting them.
     stretches = (
-        words.select(key, start, head(F.col("surface")).alias("head"))
+        docs.select(key, *scope, F.posexplode(_words(text)).alias("first", "word"))
+        .select(key, "first", head(F.col("word")).alias("head"))
+        .hint("merge")
         .join(lengths, "head")
         .groupBy(key)
-        .agg(F.collect_list(stretch).alias("_stretches"))
+        .agg(F.collect_list(F.struct("first", "n_words")).alias("_stretches"))
+    )
+    ranges = apply_sql(
+        """
+        transform(filter(stretches, s -> 2 * (s.first + s.n_words) <= size(edges)), s -> named_struct(
+            'start_char', edges[2 * s.first], 'end_char', edges[2 * (s.first + s.n_words) - 1], 'label', ''))""",
+        stretches="_stretches",
+        edges=_word_edges(text),
     )
-    length = F.col("end_char") - start - 1
-    cut = with_surfaces(F.concat(text, F.lit(" ")), "_stretches")
-    follower = F.substring("surface", length + 1, 1)
     candidates = (
-        unnest(docs.join(stretches, key), cut, key, *scope)
-        .where((follower != "") & ~follower.rlike(LETTER_OR_DIGIT))
-        .withColumns({"end_char": start + length, "surface": F.left("surface", length)})
-        .withColumn("term", comparable(F.col("surface")))
+        unnest(docs.join(stretches.hint("merge"), key), with_surfaces(text, ranges), key, *scope)
         .drop("label")
+        .withColumn("term", comparable(F.col("surface")))
     )
-    known = terms.select(*scope, comparable(term).alias("term"), "label").distinct()
-    return candidates.join(known, [*scope, "term"]).select(key, "start_char", "end_char", "label", "surface")
+    known = terms.select(*scope, comparable(term).alias("term"), "label")
+    occurrences = candidates.hint("merge").join(known.distinct() if ignore_case else known, [*scope, "term"])
+    return occurrences.select(key, "start_char", "end_char", "label", "surface")
 
 
 def with_term_spans(
@@ -92,4 +98,22 @@ def with_term_spans(
         .groupBy(key)
         .agg(F.collect_list(F.struct("start_char", "end_char", "label", "surface")).alias(into))
     )
-    return docs.join(spans, key, "left").select(*docs.columns, F.coalesce(into, no_spans()).alias(into))
+    return docs.join(spans.hint("merge"), key, "left").select(*docs.columns, F.coalesce(into, no_spans()).alias(into))
+
+
+def _words(text: ColumnLike) -> Column:
+    return F.regexp_extract_all(text, F.lit(WORD.pattern), 0)
+
+
+def _word_edges(text: ColumnLike) -> Column:
+    """The start and the end of each word in turn. For matches this dense, NumPy is ten times faster than SQL."""
+
+    def edges_of(batch: TextBatch) -> pa.Array:
+        edges = np.column_stack([batch.word_starts, batch.word_ends]) - batch.text_starts[batch.word_texts, None]
+        return pa.ListArray.from_arrays(2 * batch.first_words, pa.array(edges.ravel(), pa.int32()))
+
+    @F.arrow_udf("ARRAY<INT>")
+    def word_edges(texts: pa.Array) -> pa.Array:
+        return map_text_batches(texts, edges_of)
+
+    return word_edges(text)

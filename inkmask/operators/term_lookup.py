@@ -27,12 +27,14 @@ def term_finder(
     checksum is that of some term are cut out and looked up.
     """
     labels_by_term: dict[str, tuple[str, ...]] = {}
+    label_sets: dict[tuple[str, ...], tuple[str, ...]] = {}
     spellings = set()
     for term, label in entries:
         folded = term.lower() if ignore_case else term
         spellings.update((term, folded))
         if label not in (known := labels_by_term.get(folded, ())):
-            labels_by_term[folded] = (*known, label)
+            labels = (*known, label)
+            labels_by_term[folded] = label_sets.setdefault(labels, labels)
 
     terms = TextBatch(list(spellings))
     word_counts = np.unique(np.diff(terms.first_words)).tolist()

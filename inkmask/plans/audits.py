@@ -15,7 +15,7 @@ from inkmask.operators.rows import unnest
 from inkmask.operators.rules import usable_rules
 from inkmask.operators.skew import top_per_group
 from inkmask.plans.common import archive_redactor
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.sources.archive import read_spread, read_table
 
 
 def audit_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,7 @@ def review_queue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def verify_output_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each released copy is its original with only some characters masked, and if not, why."""
     originals = _originals(spark, data_dir).withColumn("is_known", F.lit(True))
-    copies = read_texts(spark, data_dir, "legacy_outputs").join(originals, "mail_id", "left")
+    copies = read_spread(spark, data_dir, "legacy_outputs").join(originals, "mail_id", "left")
     status = (
         F.when(F.isnull("is_known"), "no_source")
         .when(F.isnull("text") | F.isnull("original"), "null_text")
@@ -58,7 +58,7 @@ def verify_output_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_masked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an earlier run masked, rebuilt by laying each released copy over an original of equal length."""
-    copies = read_texts(spark, data_dir, "legacy_outputs").join(_originals(spark, data_dir), "mail_id")
+    copies = read_spread(spark, data_dir, "legacy_outputs").join(_originals(spark, data_dir), "mail_id")
     aligned = copies.where(F.length("text") == F.length("original"))
     runs = unnest(aligned, with_surfaces("original", masked_runs("text")), "release_id")
     return runs.select("release_id", "start_char", "end_char", F.col("surface").alias("original"))
@@ -70,7 +70,7 @@ def compare_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     Each released mail is redacted once, however often it was released.
     """
     releases = read_table(spark, data_dir, "legacy_outputs").select("release_id", "mail_id", F.col("text").alias("old"))
-    mails = read_texts(spark, data_dir).join(releases.select("mail_id").distinct(), "mail_id", "left_semi")
+    mails = read_spread(spark, data_dir).join(releases.select("mail_id").distinct(), "mail_id", "left_semi")
     redacted = archive_redactor(spark, data_dir).redact(mails, "mail_id")
     counts = (
         releases.join(redacted, "mail_id")
@@ -93,7 +93,7 @@ def header_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per header field of the released copies: how often it is masked, or shows a date or mail address."""
     value = F.col("value")
     return (
-        unnest(read_texts(spark, data_dir, "legacy_outputs"), header_fields("text"))
+        unnest(read_spread(spark, data_dir, "legacy_outputs"), header_fields("text"))
         .groupBy("field")
         .agg(
             F.count("*").alias("n_fields"),
@@ -107,7 +107,7 @@ def header_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncovered_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the user's patterns still find in fully redacted mail, per label: redacted is not anonymous."""
     rules = usable_rules(read_table(spark, data_dir, "pattern_rules"))
-    redacted = archive_redactor(spark, data_dir).redact(read_texts(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir), "mail_id")
     return (
         detect_rules(redacted, "mail_id", rules, "redacted", keep=["mailbox"])
         .groupBy("label")
@@ -122,11 +122,11 @@ def uncovered_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_stats_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The statistics blocks of earlier releases, read back into one row per count line."""
-    return unnest(read_texts(spark, data_dir, "legacy_outputs"), parse_statistics_block("report"), "release_id")
+    return unnest(read_spread(spark, data_dir, "legacy_outputs"), parse_statistics_block("report"), "release_id")
 
 
 def _with_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    releases = read_texts(spark, data_dir, "legacy_outputs")
+    releases = read_spread(spark, data_dir, "legacy_outputs")
     return archive_redactor(spark, data_dir).find_entities(releases, "release_id")
 
 

@@ -12,49 +12,49 @@ from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.operators.rules import check_rules, usable_rules
 from inkmask.plans import cue_models
 from inkmask.plans.common import archive_lexicon
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.sources.archive import read_spread, read_table
 
 
 def detect_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phone number in a supported format, with its offsets."""
-    return detection.detect_phones(read_texts(spark, data_dir), "mail_id")
+    return detection.detect_phones(read_spread(spark, data_dir), "mail_id")
 
 
 def detect_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date in a supported numeric or month-name format, with its offsets."""
-    return detection.detect_dates(read_texts(spark, data_dir), "mail_id")
+    return detection.detect_dates(read_spread(spark, data_dir), "mail_id")
 
 
 def detect_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The disjoint matches of the user's own patterns. Unusable patterns are logged and left out."""
     rules = usable_rules(read_table(spark, data_dir, "pattern_rules"))
-    matches = detection.detect_rules(read_texts(spark, data_dir), "mail_id", rules)
+    matches = detection.detect_rules(read_spread(spark, data_dir), "mail_id", rules)
     return matches.select("mail_id", "start_char", "end_char", "rule_id", "label", "surface")
 
 
 def tag_date_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every weekday, relative phrase such as "next week", and bare year."""
-    return detection.tag_date_phrases(read_texts(spark, data_dir), "mail_id")
+    return detection.tag_date_phrases(read_spread(spark, data_dir), "mail_id")
 
 
 def tag_persons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every whole person name that the lexicon knows."""
-    return detection.tag_persons(read_texts(spark, data_dir), "mail_id", archive_lexicon(spark, data_dir))
+    return detection.tag_persons(read_spread(spark, data_dir), "mail_id", archive_lexicon(spark, data_dir))
 
 
 def tag_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every town, region and building that the lexicon knows."""
-    return detection.tag_places(read_texts(spark, data_dir), "mail_id", archive_lexicon(spark, data_dir))
+    return detection.tag_places(read_spread(spark, data_dir), "mail_id", archive_lexicon(spark, data_dir))
 
 
 def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word of a known person or place name in any case, with a begin or inside tag."""
-    return detection.tag_tokens(read_texts(spark, data_dir), "mail_id", archive_lexicon(spark, data_dir))
+    return detection.tag_tokens(read_spread(spark, data_dir), "mail_id", archive_lexicon(spark, data_dir))
 
 
 def name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capitalised run that might be a name."""
-    return detection.name_candidates(read_texts(spark, data_dir), "mail_id")
+    return detection.name_candidates(read_spread(spark, data_dir), "mail_id")
 
 
 def confirm_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def apply_recognizer(
     spark: SparkSession, data_dir: str, model: ModelRecognizer = cue_models.TITLED_NAMES
 ) -> DataFrame:
     """Whatever the caller's entity or token model reports for each mail."""
-    return detection.apply_recognizer(read_texts(spark, data_dir), "mail_id", model)
+    return detection.apply_recognizer(read_spread(spark, data_dir), "mail_id", model)
 
 
 def apply_recognizer_in_windows(
@@ -87,7 +87,7 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     rules_table = read_table(spark, data_dir, "pattern_rules")
     checked = check_rules(rules_table)
     usable = [rule for rule, status in checked if status == "ok"]
-    mails = with_evaluated(read_texts(spark, data_dir), "matches", find_spans("text", usable, with_rule_id=True))
+    mails = with_evaluated(read_spread(spark, data_dir), "matches", find_spans("text", usable, with_rule_id=True))
     mails = with_evaluated(mails, "kept", resolve_overlaps("matches"))
     per_rule = F.transform(
         F.array_distinct("matches.rule_id"),

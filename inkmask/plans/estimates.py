@@ -9,7 +9,7 @@ from inkmask.functions.masking import count_masked
 from inkmask.functions.spans import label_array
 from inkmask.labels import CATEGORY_LABELS, ENTITY_LABELS
 from inkmask.plans.common import archive_redactor
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.sources.archive import read_spread, read_table
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_BITS = 14
@@ -78,7 +78,7 @@ def estimate_leak_rate(spark: SparkSession, data_dir: str, sample_size: int = 1_
     draw = F.shiftrightunsigned(F.xxhash64("release_id"), 1) / 2.0**63
     shortlist = population.where(draw * n_releases <= 2 * sample_size + 1_000)
     drawn = shortlist.orderBy(draw, "release_id").limit(sample_size).select("release_id")
-    sample = read_texts(spark, data_dir, "legacy_outputs").join(drawn, "release_id", "left_semi")
+    sample = read_spread(spark, data_dir, "legacy_outputs").join(drawn, "release_id", "left_semi")
 
     n_sampled = F.count("*")
     rates = (

@@ -15,7 +15,7 @@ from inkmask.functions.spans import is_valid_range, label_array, select_spans, s
 from inkmask.labels import ALL_LABELS, CATEGORY_LABELS, ENTITY_LABELS, TOKEN_KINDS, TOKEN_LABELS
 from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.plans.common import archive_redactor
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.sources.archive import read_spread, read_table
 
 _F1 = "try_divide(2 * tp, 2 * tp + fp + fn) AS f1"
 
@@ -117,7 +117,7 @@ def token_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_mails(spark: SparkSession, data_dir: str) -> DataFrame:
-    mails = read_texts(spark, data_dir).where("text IS NOT NULL")
+    mails = read_spread(spark, data_dir).where("text IS NOT NULL")
     return mails.join(read_table(spark, data_dir, "gold_labels"), "mail_id").select("mail_id", "text", "spans")
 
 

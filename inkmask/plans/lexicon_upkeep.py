@@ -14,7 +14,7 @@ from inkmask.operators.detection import apply_recognizer
 from inkmask.operators.lexicon import Lexicon, TermMatcher
 from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.plans.common import archive_redactor, store
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.sources.archive import read_spread, read_table
 from inkmask.sources.scratch import materialize
 
 # A capitalised word with the word before it. Each match consumes one word, so sightings can chain.
@@ -30,7 +30,7 @@ def lexicon_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_table(spark, data_dir, "lexicon").where("term IS NOT NULL")
     terms = entries.groupBy("term").agg(F.count_distinct("label").alias("n_labels"))
     spellings = materialize(
-        apply_recognizer(read_texts(spark, data_dir), "mail_id", _every_term(entries, ignore_case=True))
+        apply_recognizer(read_spread(spark, data_dir), "mail_id", _every_term(entries, ignore_case=True))
         .groupBy(F.col("surface").alias("term"))
         .agg(F.count("*").alias("n_exact"), F.count_distinct("mail_id").alias("n_mails"))
     )
@@ -42,7 +42,7 @@ def lexicon_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconfirmed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of capitalised words that survive the full redaction: names that the lexicon may lack."""
-    redacted = archive_redactor(spark, data_dir).redact(read_texts(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir), "mail_id")
     candidates = redacted.select("mail_id", "mailbox", F.explode(find_surfaces("redacted", NAME_CANDIDATE)).alias("run"))
     return (
         candidates.withColumn("pair", F.regexp_extract("run", r"\A[A-Z][a-z]+ [A-Z][a-z]+", 0))
@@ -64,7 +64,7 @@ def learn_lexicon(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     training = read_table(spark, data_dir, "gold_labels").where("fold = 'train'")
     names = spans_within("text", select_spans("spans", [PERSON, *PLACE_LABELS]))
-    mails = with_evaluated(read_texts(spark, data_dir).join(training, "mail_id"), "gold", names)
+    mails = with_evaluated(read_spread(spark, data_dir).join(training, "mail_id"), "gold", names)
     term = F.col("surface").alias("term")
     terms = materialize(
         unnest(mails, with_surfaces("text", "gold"))
@@ -107,7 +107,7 @@ def grow_name_lexicon(
     )
     # Both sides of every join below are stored tables, so adaptive execution can split a hot word or context.
     pairs = materialize(
-        read_texts(spark, data_dir)
+        read_spread(spark, data_dir)
         .select(sighting)
         .groupBy("sighting")
         .agg(F.count("*").alias("n"))

@@ -13,7 +13,7 @@ from inkmask.operators import incremental
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.redactor import Redactor
 from inkmask.plans.common import archive_redactor, output_location, store
-from inkmask.sources.archive import VERSION_ORDER, read_table, read_texts
+from inkmask.sources.archive import VERSION_ORDER, read_spread, read_table
 from inkmask.sources.scratch import materialize
 from inkmask.sources.tables import KeyedTable, Table
 
@@ -33,7 +33,7 @@ def redact_resume_after_stop(spark: SparkSession, data_dir: str, output: str | N
     The second start redacts only what is missing and the third writes nothing, so the table equals that of
     an unbroken run.
     """
-    mails, redactor = read_texts(spark, data_dir), archive_redactor(spark, data_dir)
+    mails, redactor = read_spread(spark, data_dir), archive_redactor(spark, data_dir)
     table = Table(spark, output_location(spark, output))
     half = max(math.ceil(mails.count() / 2), 1)
     next(redact_resumably(mails, redactor, table, half), None)
@@ -54,7 +54,7 @@ def upsert_redacted_archive(spark: SparkSession, data_dir: str, output: str | No
     def redacted(mails: DataFrame) -> DataFrame:
         return redactor.redact(mails, "mail_id").select("mail_id", "mailbox", *VERSION_ORDER, "action", "redacted")
 
-    mails = read_texts(spark, data_dir)
+    mails = read_spread(spark, data_dir)
     if not table.exists():
         no_version = {"changed_at": F.lit(None).cast("timestamp_ntz"), "delivery_id": F.lit(None).cast("bigint")}
         table.replace(redacted(mails.withColumns({**no_version, "action": F.lit("kept")})))
@@ -76,7 +76,7 @@ def refresh_after_lexicon_update(
     """
     entries = read_table(spark, data_dir, "lexicon")
     is_new = F.coalesce(F.col("added_on") >= F.lit(added_since).cast("date"), F.lit(False))
-    mails = read_texts(spark, data_dir)
+    mails = read_spread(spark, data_dir)
     table = KeyedTable(spark, output_location(spark, output), "mail_id")
     if not table.exists():
         before = Redactor.from_lexicon(entries.where(~is_new)).redact(mails, "mail_id")
@@ -101,7 +101,7 @@ def refresh_after_lexicon_update(
 
 def repair_legacy_outputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Redact and store released copies again, without their originals, to close what they left visible."""
-    releases = read_texts(spark, data_dir, "legacy_outputs")
+    releases = read_spread(spark, data_dir, "legacy_outputs")
     repaired = archive_redactor(spark, data_dir).redact(releases, "release_id")
     n_added = count_changed("text", "redacted").alias("n_added")
     return store(repaired.select("release_id", F.col("redacted").alias("repaired"), n_added), output)
@@ -109,4 +109,4 @@ def repair_legacy_outputs(spark: SparkSession, data_dir: str, output: str | None
 
 def redact_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mail redacted over and over until that changes nothing, and what the repetitions added."""
-    return incremental.redact_until_stable(read_texts(spark, data_dir), "mail_id", archive_redactor(spark, data_dir))
+    return incremental.redact_until_stable(read_spread(spark, data_dir), "mail_id", archive_redactor(spark, data_dir))

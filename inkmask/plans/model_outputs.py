@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.functions import masking, spans
@@ -14,8 +14,9 @@ from inkmask.operators.intervals import overlapping_pairs
 from inkmask.operators.policies import with_policy
 from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.operators.stored_spans import RANGE_COLUMNS
+from inkmask.operators.tag_merging import merge_tags
 from inkmask.plans.common import output_location, store
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.sources.archive import read_spread, read_table
 from inkmask.sources.scratch import materialize
 
 PREVIEW_CONTEXT = 20
@@ -28,15 +29,12 @@ def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hidden_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensitive model spans that stay unmasked because an overlapping span with a harmless label wins."""
-    mails = _rules_against_model(spark, data_dir)
-    kept_from_model = F.transform("kept", lambda span: span.dropFields("origin"))
-    dropped = F.array_except(spans.select_spans("model_spans", ENTITY_LABELS), kept_from_model)
+    harmless = F.filter("kept", lambda span: ~span["label"].isin(*ENTITY_LABELS))
+    mails = with_evaluated(_rules_against_model(spark, data_dir), "harmless", harmless)
+    # Kept spans are disjoint, so a sensitive span that overlaps a kept harmless one was dropped.
     with_winners = F.transform(
-        dropped,
-        lambda loser: loser.withField(
-            "winners",
-            F.filter("kept", lambda kept: spans.overlap(kept, loser) & ~kept["label"].isin(*ENTITY_LABELS)),
-        ),
+        spans.select_spans("ranges", ENTITY_LABELS),
+        lambda span: span.withField("winners", F.filter("harmless", lambda kept: spans.overlap(kept, span))),
     )
     pairs = unnest(mails, with_winners, "mail_id").withColumn("winner", F.explode("winners"))
     return pairs.select(
@@ -49,12 +47,15 @@ def hidden_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rules_against_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mails with their ``model_spans`` and the ``kept`` spans, which also say where they came from."""
-    answers = {"ranges": read_table(spark, data_dir, "model_entities")}
-    mails = stored_spans.with_stored_ranges(read_table(spark, data_dir, "emails"), answers, "mail_id")
-    mails = with_evaluated(mails, "model_spans", spans.with_surfaces("text", "ranges"))
-    from_rules = F.transform(spans.find_spans("text", FORMAT_RULES), lambda s: s.withField("origin", F.lit("rule")))
-    from_model = F.transform("model_spans", lambda s: s.withField("origin", F.lit("model")))
+    """The mails with the model's ``ranges`` and the ``kept`` spans, which also say where they came from."""
+
+    def with_origin(found: Column, origin: str) -> Column:
+        return F.transform(found, lambda span: span.withField("origin", F.lit(origin)))
+
+    answers = {"ranges": read_spread(spark, data_dir, "model_entities")}
+    mails = stored_spans.with_stored_ranges(read_spread(spark, data_dir), answers, "mail_id")
+    from_rules = with_origin(spans.find_spans("text", FORMAT_RULES), "rule")
+    from_model = with_origin(spans.with_surfaces("text", "ranges"), "model")
     return with_evaluated(mails, "kept", spans.resolve_overlaps(from_rules, from_model))
 
 
@@ -72,19 +73,20 @@ def select_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of each reported person: that one range masked, with a little context on either side."""
-    persons = read_table(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
+    persons = read_spread(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
     start, end = F.col("start_char"), F.col("end_char")
-    ranges = stored_spans.distinct_ranges(persons, "mail_id").join(read_table(spark, data_dir, "emails"), "mail_id")
+    mails = read_spread(spark, data_dir).withColumn("length", F.length("text"))
+    ranges = stored_spans.distinct_ranges(persons, "mail_id").join(mails.hint("merge"), "mail_id")
     origin = F.greatest(start - PREVIEW_CONTEXT, F.lit(0))
-    excerpt = F.substring("text", origin + 1, F.least(end, F.octet_length("text")) + PREVIEW_CONTEXT - origin)
+    excerpt = F.substring("text", origin + 1, F.least(end, "length") + PREVIEW_CONTEXT - origin)
     preview = masking.mask_range(excerpt, start - origin, end - origin)
-    return ranges.where(start < F.length("text")).select("mail_id", start, end, preview.alias("preview"))
+    return ranges.where("start_char < length").select("mail_id", start, end, preview.alias("preview"))
 
 
 def mask_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mail with exactly the ranges masked that the token tagger marked as persons or places."""
-    tags = read_table(spark, data_dir, "token_tags").where(F.col("label").isin(*TOKEN_LABELS))
-    mails = stored_spans.with_covered_ranges(read_table(spark, data_dir, "emails"), tags, "mail_id", "ranges")
+    tags = read_spread(spark, data_dir, "token_tags").where(F.col("label").isin(*TOKEN_LABELS))
+    mails = stored_spans.with_covered_ranges(read_spread(spark, data_dir), tags, "mail_id", "ranges")
     redacted = mails.withColumn("redacted", masking.mask_spans("text", "ranges"))
     return redacted.select("mail_id", "redacted", masking.count_changed("text", "redacted").alias("n_masked"))
 
@@ -107,13 +109,14 @@ def mask_values_longest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_reported_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    sensitive = read_table(spark, data_dir, "model_entities").where(F.col("label").isin(*ENTITY_LABELS))
-    return stored_spans.with_stored_values(read_table(spark, data_dir, "emails"), sensitive, "mail_id")
+    entities = read_spread(spark, data_dir, "model_entities", by=["mail_id", "surface"])
+    sensitive = entities.where(F.col("label").isin(*ENTITY_LABELS))
+    return stored_spans.with_stored_values(read_spread(spark, data_dir), sensitive, "mail_id")
 
 
 def merge_token_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tagger's word pieces merged into whole entities, tolerating ill-formed sequences."""
-    return stored_spans.merge_token_tags(read_table(spark, data_dir, "token_tags"), "mail_id")
+    return merge_tags(read_spread(spark, data_dir, "token_tags"), "mail_id")
 
 
 def validate_model_entities(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -122,7 +125,7 @@ def validate_model_entities(spark: SparkSession, data_dir: str, output: str | No
     Sound entities go to the table ``entities`` below ``output``, the others to ``quarantine``.
     """
     output = output_location(spark, output)
-    entities, mails = read_table(spark, data_dir, "model_entities"), read_table(spark, data_dir, "emails")
+    entities, mails = read_spread(spark, data_dir, "model_entities"), read_spread(spark, data_dir)
     checked = materialize(stored_spans.validate_entities(entities, mails, "mail_id"))
     sound = store(checked.where("status = 'ok'"), f"{output}/entities")
     return sound.union(store(checked.where("status != 'ok'"), f"{output}/quarantine"))
@@ -133,7 +136,7 @@ def normalize_model_responses(spark: SparkSession, data_dir: str, output: str |
 
     Unusable answers go to the table ``quarantine`` below ``output``.
     """
-    trials = with_evaluated(read_texts(spark, data_dir, "model_trials"), "parsed", parse_response("response"))
+    trials = with_evaluated(read_spread(spark, data_dir, "model_trials"), "parsed", parse_response("response"))
     unusable_response = F.when(F.isnull("parsed.shape"), F.col("response")).alias("response")
     parsed = materialize(trials.select("trial_id", "mail_id", "model", unusable_response, "parsed.*"))
     store(parsed.where("shape IS NULL").drop("shape", "items"), f"{output_location(spark, output)}/quarantine")
@@ -146,8 +149,10 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A span that only one of the two found is counted against a null label.
     """
-    entities = stored_spans.distinct_ranges(read_table(spark, data_dir, "model_entities"), "mail_id")
-    tags = stored_spans.distinct_ranges(read_table(spark, data_dir, "token_tags"), "mail_id")
+    entities, tags = (
+        materialize(stored_spans.distinct_ranges(read_spread(spark, data_dir, table), "mail_id"))
+        for table in ("model_entities", "token_tags")
+    )
 
     # Each pair adds one to its two labels, to its entity and to its tag. Every span starts from zero,
     # so one aggregation both counts the pairs and shows the spans that are in none.

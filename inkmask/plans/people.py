@@ -10,7 +10,7 @@ from inkmask.labels import PERSON
 from inkmask.operators.components import connected_components
 from inkmask.operators.rows import with_evaluated
 from inkmask.operators.skew import salted_join
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.sources.archive import read_spread, read_table
 
 
 def person_mention_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def link_sender_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # Prefixed with their kind, addresses sort before names, so the root of every group is an address.
     links = (
-        with_evaluated(read_texts(spark, data_dir), "sender", sender)
+        with_evaluated(read_spread(spark, data_dir), "sender", sender)
         .where("sender.address != '' AND sender.name != ''")
         .selectExpr("'a' || sender.address AS address", "'n' || sender.name AS name")
         .distinct()

@@ -7,42 +7,44 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_changed, mask_spans, mask_values
 from inkmask.functions.patterns import PHONE
-from inkmask.functions.reports import span_counts
+from inkmask.functions.reports import output_path, span_counts, statistics_block
 from inkmask.functions.spans import find_surfaces
 from inkmask.labels import PERSON, TOKEN_LABELS
 from inkmask.operators.inference import ModelRecognizer
 from inkmask.operators.policies import with_policy
+from inkmask.operators.pretrained import onnx_entity_model, onnx_token_model
 from inkmask.operators.redactor import Redactor
 from inkmask.operators.rows import with_evaluated
 from inkmask.operators.rules import usable_rules
 from inkmask.operators.stored_spans import stored_entities, stored_tokens, with_stored_ranges
 from inkmask.operators.term_join import with_term_spans
 from inkmask.plans import cue_models
-from inkmask.plans.common import archive_lexicon, archive_redactor, store
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.plans.common import OUTPUT_FOLDER, archive_lexicon, archive_redactor, output_location, store
+from inkmask.sources.archive import read_spread, read_table
+from inkmask.sources.tables import write_stats
 
 
 def redact_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first pass alone: rule and lexicon entities, masked by value."""
-    redacted = archive_redactor(spark, data_dir).redact_entities(read_texts(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact_entities(read_spread(spark, data_dir), "mail_id")
     return redacted.select("mail_id", "redacted", *span_counts("entities"))
 
 
 def redact_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second pass alone: the words of person and place names, masked by offset."""
-    redacted = archive_redactor(spark, data_dir).redact_tokens(read_texts(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact_tokens(read_spread(spark, data_dir), "mail_id")
     return redacted.select("mail_id", "redacted", *span_counts("tokens"))
 
 
 def redact_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third pass alone: terms confirmed inside capitalised candidates, masked by value."""
-    redacted = archive_redactor(spark, data_dir).redact_names(read_texts(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact_names(read_spread(spark, data_dir), "mail_id")
     return redacted.select("mail_id", "redacted")
 
 
 def redact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mail with names, dates, phones and places masked in three passes, and how many were found."""
-    return _with_counts(archive_redactor(spark, data_dir).redact(read_texts(spark, data_dir), "mail_id"))
+    return _with_counts(archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir), "mail_id"))
 
 
 def redact_mail_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -52,7 +54,7 @@ def redact_mail_table(spark: SparkSession, data_dir: str, output: str | None = N
 
 def redact_by_policy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Redact and store the archive in one job in which each mailbox has its own categories and labels."""
-    mails = with_policy(read_texts(spark, data_dir), read_table(spark, data_dir, "mailbox_policies"))
+    mails = with_policy(read_spread(spark, data_dir), read_table(spark, data_dir, "mailbox_policies"))
     redacted = archive_redactor(spark, data_dir).selecting(F.col("labels")).redact(mails, "mail_id")
     return store(redacted.select("mail_id", "has_policy", "redacted"), output)
 
@@ -60,7 +62,7 @@ def redact_by_policy(spark: SparkSession, data_dir: str, output: str | None = No
 def redact_with_custom_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Redact and store the archive with the user's patterns added, to mask addresses or card numbers too."""
     rules = usable_rules(read_table(spark, data_dir, "pattern_rules"))
-    redacted = archive_redactor(spark, data_dir).with_rules(rules).redact(read_texts(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).with_rules(rules).redact(read_spread(spark, data_dir), "mail_id")
     return store(redacted.select("mail_id", "redacted", *span_counts("entities")), output)
 
 
@@ -69,9 +71,9 @@ def redact_with_stored_models(spark: SparkSession, data_dir: str, output: str |
 
     Stored answers say nothing about a candidate on its own, so the third pass uses the lexicon.
     """
-    tags = read_table(spark, data_dir, "token_tags").where(F.col("label").isin(*TOKEN_LABELS))
-    answers = {"model_spans": read_table(spark, data_dir, "model_entities"), "tagger_spans": tags}
-    mails = with_stored_ranges(read_table(spark, data_dir, "emails"), answers, "mail_id")
+    tags = read_spread(spark, data_dir, "token_tags").where(F.col("label").isin(*TOKEN_LABELS))
+    answers = {"model_spans": read_spread(spark, data_dir, "model_entities"), "tagger_spans": tags}
+    mails = with_stored_ranges(read_spread(spark, data_dir), answers, "mail_id")
     redactor = Redactor(
         stored_entities("model_spans"),
         stored_tokens("tagger_spans"),
@@ -88,14 +90,33 @@ def redact_with_supplied_models(
     entity_model: ModelRecognizer = cue_models.TITLED_OR_BARE_NAMES,
     token_model: ModelRecognizer = cue_models.GREETING_TAGGER,
 ) -> DataFrame:
-    """Redact and store the archive with the caller's own two models, each given the text as masked so far."""
-    redacted = Redactor.from_models(entity_model, token_model).redact(read_texts(spark, data_dir), "mail_id")
-    return store(_with_counts(redacted), output)
+    """Redact and store the archive with the caller's own two models, each given the text as masked so far.
+
+    Only the phone and date formats are built in. Date phrases such as "next week" are left to the models.
+    """
+    redactor = Redactor(entity_model, token_model, entity_model, weak_rules=())
+    return store(_with_counts(redactor.redact(read_spread(spark, data_dir), "mail_id")), output)
+
+
+def redact_with_pretrained_models(
+    spark: SparkSession, data_dir: str, entity_model: str, token_model: str, output: str | None = None
+) -> DataFrame:
+    """Redact the archive with two pretrained networks, given as folders in ONNX format.
+
+    The mails go to the table ``mails`` below ``output`` and their statistics blocks to ``stats``.
+    """
+    output = output_location(spark, output)
+    redactor = Redactor.from_models(onnx_entity_model(spark, entity_model), onnx_token_model(spark, token_model))
+    redacted = redactor.redact(read_spread(spark, data_dir), "mail_id")
+    report = statistics_block(output_path("path", F.lit(OUTPUT_FOLDER))).alias("report")
+    stored = store(redacted.select("mail_id", "redacted", *span_counts("entities", "tokens"), report), f"{output}/mails")
+    write_stats(stored, f"{output}/stats")
+    return stored
 
 
 def redact_document_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a phone number, with those masked by value. Needs no lexicon or model."""
-    docs = with_evaluated(read_texts(spark, data_dir, "documents"), "phones", find_surfaces("text", PHONE))
+    docs = with_evaluated(read_spread(spark, data_dir, "documents"), "phones", find_surfaces("text", PHONE))
     return docs.where(F.size("phones") > 0).select(
         "doc_id", *span_counts("phones"), mask_values("text", "phones").alias("redacted")
     )
@@ -108,9 +129,9 @@ def mask_names_across_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
     the words of its mails. A mail without a mailbox shares names with no other.
     """
     owner = F.struct("mailbox", F.when(F.isnull("mailbox"), F.col("mail_id")).alias("mail_id"))
-    mails = read_texts(spark, data_dir).select("mail_id", owner.alias("owner"), "text")
-    reports = read_table(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
-    names = reports.join(mails, "mail_id").select("owner", F.col("surface").alias("term"), "label").distinct()
+    mails = read_spread(spark, data_dir).select("mail_id", owner.alias("owner"), "text")
+    reports = read_spread(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
+    names = reports.join(mails, "mail_id").select("owner", F.col("surface").alias("term"), "label")
     found = with_term_spans(mails, names, "mail_id", "text", "names", scope=["owner"])
     redacted = found.withColumn("redacted", mask_spans("text", "names"))
     return redacted.select("mail_id", "redacted", count_changed("text", "redacted").alias("n_masked"))

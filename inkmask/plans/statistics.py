@@ -11,13 +11,13 @@ from inkmask.operators.rows import unnest
 from inkmask.operators.skew import top_per_group
 from inkmask.plans.common import OUTPUT_FOLDER, archive_redactor, output_location
 from inkmask.sources import tables
-from inkmask.sources.archive import read_texts
+from inkmask.sources.archive import read_spread
 from inkmask.sources.scratch import materialize
 
 
 def entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and offsets of the first pass's entities, per mail and label."""
-    found = archive_redactor(spark, data_dir).find_entities(read_texts(spark, data_dir), "mail_id")
+    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir), "mail_id")
     return unnest(found, label_offsets("entities"), "mail_id")
 
 
@@ -66,7 +66,7 @@ def label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def masked_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text is masked per mailbox and month, and how much of that each pass contributes."""
     redactor = archive_redactor(spark, data_dir)
-    mails = read_texts(spark, data_dir).select(
+    mails = read_spread(spark, data_dir).select(
         "mail_id",
         "mailbox",
         F.date_format(F.to_date("received_at"), "yyyy-MM").alias("month"),
@@ -87,7 +87,7 @@ def masked_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_masked_values(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most widespread masked values of each label, to spot false positives that blank a lot."""
-    found = archive_redactor(spark, data_dir).find_entities(read_texts(spark, data_dir), "mail_id")
+    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir), "mail_id")
     values = (
         unnest(found, "entities", "mail_id")
         .groupBy("label", "surface")
@@ -99,7 +99,7 @@ def top_masked_values(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 
 def collateral_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that occur more often than they were detected, so that masking by value hits other text."""
-    found = archive_redactor(spark, data_dir).find_entities(read_texts(spark, data_dir), "mail_id")
+    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir), "mail_id")
     sums = (F.sum(name).alias(name) for name in ("n_detected", "n_occurrences", "n_inside_word"))
     return (
         unnest(found, value_reach("text", "entities.surface"))
@@ -112,7 +112,7 @@ def collateral_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mails with ``entities`` and ``tokens``. The third pass counts nothing, so it is not run."""
     redactor = archive_redactor(spark, data_dir)
-    after_first_pass = redactor.redact_entities(read_texts(spark, data_dir), "mail_id")
+    after_first_pass = redactor.redact_entities(read_spread(spark, data_dir), "mail_id")
     return redactor.find_tokens(after_first_pass, "mail_id", "redacted")
 
 

@@ -18,7 +18,7 @@ from inkmask.operators.detection import apply_recognizer
 from inkmask.operators.rows import unnest
 from inkmask.operators.stored_spans import RANGE_COLUMNS, distinct_ranges
 from inkmask.plans.common import output_location, store
-from inkmask.sources.archive import read_table, read_texts
+from inkmask.sources.archive import read_spread, read_table
 
 _ENTITY_KINDS = {label: label for label in ENTITY_LABELS}
 
@@ -26,7 +26,7 @@ _ENTITY_KINDS = {label: label for label in ENTITY_LABELS}
 def train_token_tagger(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn and save a word tagger for persons and places, and tag every word of the held-out mails."""
     tagger = _saved_tagger(spark, data_dir, TOKEN_KINDS, model_path)
-    held_out = read_texts(spark, data_dir).join(_fold(spark, data_dir, "test"), "mail_id", "left_semi")
+    held_out = read_spread(spark, data_dir).join(_fold(spark, data_dir, "test"), "mail_id", "left_semi")
     return apply_recognizer(held_out, "mail_id", tagger.word_recognizer()).selectExpr(
         "mail_id", "start_char", "end_char", "surface AS word", "label AS predicted", "score"
     )
@@ -35,7 +35,7 @@ def train_token_tagger(spark: SparkSession, data_dir: str, model_path: str | Non
 def train_entity_recognizer(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Learn and save an entity recognizer, and list what it finds in the mails that it did not learn from."""
     tagger = _saved_tagger(spark, data_dir, _ENTITY_KINDS, model_path)
-    unseen = read_texts(spark, data_dir).join(_fold(spark, data_dir, "train"), "mail_id", "left_anti")
+    unseen = read_spread(spark, data_dir).join(_fold(spark, data_dir, "train"), "mail_id", "left_anti")
     return apply_recognizer(unseen, "mail_id", tagger.entity_recognizer())
 
 
@@ -44,7 +44,7 @@ def redact_with_learned_model(
 ) -> DataFrame:
     """Redact and store the archive with a learned recognizer and the format rules, needing no lexicon."""
     recognizer = _saved_tagger(spark, data_dir, _ENTITY_KINDS, model_path).entity_recognizer()
-    found = recognizer.annotate(read_texts(spark, data_dir), "mail_id", "text", "found")
+    found = recognizer.annotate(read_spread(spark, data_dir), "mail_id", "text", "found")
     redacted = found.withColumn("redacted", mask_spans("text", F.concat("found", find_spans("text", FORMAT_RULES))))
     n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars")
     n_masked = count_changed("text", "redacted").alias("n_masked")
@@ -61,13 +61,13 @@ def train_candidate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     examples = (
         unnest(_training_mails(spark, data_dir), judged)
-        .groupBy("surface", F.when(F.col("target"), 1).otherwise(0).alias("target"))
+        .groupBy("surface", "target")
         .agg(F.count("*").alias("weight"))
         .withColumn("features", candidate_features("surface"))
     )
-    model = fit_classifier(examples, 2, min_examples=1, penalty=0.01)
+    model = fit_classifier(examples, penalty=1e-4)
     candidates = (
-        read_texts(spark, data_dir)
+        read_spread(spark, data_dir)
         .select(F.explode(find_surfaces("text", NAME_CANDIDATE)).alias("surface"))
         .groupBy("surface")
         .agg(F.count("*").alias("n_candidates"))
@@ -78,7 +78,7 @@ def train_candidate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_entity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which of the entity model's reports are right, so that wrong values can be dropped before masking."""
-    sensitive = read_table(spark, data_dir, "model_entities").where(F.col("label").isin(*ENTITY_LABELS))
+    sensitive = read_spread(spark, data_dir, "model_entities").where(F.col("label").isin(*ENTITY_LABELS))
     ranges = distinct_ranges(sensitive, "mail_id")
 
     def described(mails: DataFrame) -> DataFrame:
@@ -87,10 +87,10 @@ def learn_entity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
     is_right = F.array_contains("spans", F.struct(*RANGE_COLUMNS))
     examples = described(_training_mails(spark, data_dir)).select(
-        "features", F.when(is_right, 1).otherwise(0).alias("target"), F.lit(1.0).alias("weight")
+        "features", is_right.alias("target"), F.lit(1.0).alias("weight")
     )
-    model = fit_classifier(examples, 2, min_examples=3, penalty=0.05)
-    entities = described(read_texts(spark, data_dir)).select("mail_id", *RANGE_COLUMNS, "features")
+    model = fit_classifier(examples, penalty=1e-3)
+    entities = described(read_spread(spark, data_dir)).select("mail_id", *RANGE_COLUMNS, "features")
     return with_probability(model, entities, "p_right")
 
 
@@ -99,7 +99,7 @@ def _fold(spark: SparkSession, data_dir: str, fold: str) -> DataFrame:
 
 
 def _training_mails(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_texts(spark, data_dir).join(_fold(spark, data_dir, "train"), "mail_id")
+    return read_spread(spark, data_dir).join(_fold(spark, data_dir, "train"), "mail_id")
 
 
 def _saved_tagger(spark: SparkSession, data_dir: str, kinds: Mapping[str, str], model_path: str | None) -> WordTagger:

@@ -11,6 +11,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting the partition of a hot key is worth the extra shuffle that it may cause.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A byte of text costs far more work than Spark assumes, so small shuffles stay spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256KB",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

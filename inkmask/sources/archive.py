@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 _FLAGS = "mask_names BOOLEAN, mask_dates BOOLEAN, mask_phones BOOLEAN, mask_address BOOLEAN"
@@ -30,6 +32,9 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING",
 }
 
+# One mail may hold a large share of these tables, so its id alone would not spread them.
+_SPREAD_BY = dict.fromkeys(("model_entities", "token_tags"), ("mail_id", "start_char"))
+
 # Of two deliveries of one mail, the newer is the one that is greater in these columns.
 VERSION_ORDER = ("changed_at", "delivery_id")
 
@@ -39,14 +44,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_texts(spark: SparkSession, data_dir: str, name: str = "emails") -> DataFrame:
-    """A table whose rows are costly to process, spread over all cores."""
-    return spread(read_table(spark, data_dir, name))
+def read_spread(spark: SparkSession, data_dir: str, name: str = "emails", by: Sequence[str] = ()) -> DataFrame:
+    """A table for a job that does much work per row: :func:`read_table`, then :func:`spread`."""
+    return spread(read_table(spark, data_dir, name), by or _SPREAD_BY.get(name, ()))
+
 
+def spread(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Repartition a file scan that is too small to occupy every core. A larger one is left as it is.
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Repartition a file scan that is too small to occupy every core. A larger one is left as it is."""
+    Rows are hashed on ``by``, or else on the first column, so a later join or grouping on those columns
+    needs no second shuffle.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     if len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores:
-        return scan.repartition(cores)
+        return scan.repartition(cores, *(by or scan.columns[:1]))
     return scan
