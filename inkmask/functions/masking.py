@@ -36,20 +36,20 @@ def mask_spans(text: ColumnLike, spans: ColumnLike) -> Column:
     reach outside the text. With starts and ends sorted separately, the visible stretches are exactly
     those from one end to the next start, so the result is put together in one sweep.
     """
-    gaps = """
-        zip_with(ends, starts, (low, high) -> named_struct('start_char', low, 'end_char', greatest(low, high)))"""
     return apply_sql(
         steps(
             n="length(text)",
             ranges="""
                 filter(coalesce(spans, array()),
                        s -> s.start_char < s.end_char AND s.start_char < n AND s.end_char > 0)""",
-            starts="concat(sort_array(transform(ranges, s -> greatest(s.start_char, 0))), array(n))",
-            ends="concat(array(0), sort_array(transform(ranges, s -> least(s.end_char, n))))",
-            gaps=gaps,
-            result=f"""
-                if(size(ranges) = 0, text, array_join(transform({excerpts_sql("text", "gaps")}, (visible, i) ->
-                    if(i = 0, visible, repeat('{MASK}', gaps[i].start_char - gaps[i - 1].end_char) || visible)), ''))""",
+            gaps="""
+                zip_with(array(0) || sort_array(transform(ranges, s -> least(s.end_char, n))),
+                         sort_array(transform(ranges, s -> greatest(s.start_char, 0))) || array(n),
+                         (low, high) -> named_struct('start_char', low, 'end_char', greatest(low, high)))""",
+            pieces=f"""
+                transform({excerpts_sql("text", "gaps")}, (visible, i) ->
+                    if(i = 0, visible, repeat('{MASK}', gaps[i].start_char - gaps[i - 1].end_char) || visible))""",
+            result="if(text IS NULL, NULL, array_join(pieces, ''))",
         ),
         text=text,
         spans=spans,

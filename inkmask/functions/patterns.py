@@ -67,6 +67,9 @@ WORD = Rule("WORD", f"{LETTER_OR_DIGIT}+")
 
 FORMAT_RULES = (PHONE, DATE)
 
+# Escapes that both languages know but read differently. They keep the meaning that they have in Python.
+_READ_DIFFERENTLY = {r"\Z": r"\z", r"\v": r"\x0b"}
+
 # The JVM looks behind by whole code points only in a pattern that holds a supplementary character.
 # U+10000 is a letter, so it adds nothing to the class.
 _WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
@@ -85,8 +88,8 @@ _UNDISPUTED_TEXT = rf"\A(?:[\x00-\xb1]++|█++|[^{_DISPUTED_CHARACTERS}])*+\z"
 
 def jvm_pattern(pattern: str, *, spell_out_words: bool = False) -> str:
     """``pattern`` for the JVM's engine, optionally with its word classes replaced by explicit ones."""
-    if spell_out_words:
-        pattern = re.sub(r"\\.", lambda escape: _SPELLED_OUT.get(escape[0], escape[0]), pattern)
+    escapes = _READ_DIFFERENTLY | _SPELLED_OUT if spell_out_words else _READ_DIFFERENTLY
+    pattern = re.sub(r"\\.", lambda escape: escapes.get(escape[0], escape[0]), pattern)
     # The ignored line break ends any trailing comment. The look-ahead keeps empty matches from
     # splitting a surrogate pair.
     return f"(?Ud)(?:{pattern}(?x)\n)" + r"(?![\x{DC00}-\x{DFFF}])"

@@ -80,7 +80,11 @@ class _Network:
         first = self._tokenizer.encode(text)
         windows = [first, *first.overflowing]
         for window in windows:
-            offered = {"input_ids": window.ids, "attention_mask": window.attention_mask, "token_type_ids": window.type_ids}
+            offered = {
+                "input_ids": window.ids,
+                "attention_mask": window.attention_mask,
+                "token_type_ids": window.type_ids,
+            }
             logits = self._session.run(None, {name: np.array([offered[name]], np.int64) for name in self._inputs})[0][0]
             pieces = [
                 _Piece(start, end, self._tags[number], word)

@@ -111,4 +111,5 @@ def _lengths(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def _with_gathered(docs: DataFrame, rows: DataFrame, key: str, items: Mapping[str, Column]) -> DataFrame:
     gathered = rows.groupBy(key).agg(*(F.sort_array(F.collect_list(item)).alias(name) for name, item in items.items()))
-    return docs.join(gathered.hint("merge"), key, "left").withColumns({name: F.coalesce(name, F.array()) for name in items})
+    joined = docs.join(gathered.hint("merge"), key, "left")
+    return joined.withColumns({name: F.coalesce(name, F.array()) for name in items})

@@ -49,7 +49,8 @@ def term_occurrences(
         return F.xxhash64(*scope, F.translate(F.lower(word), "ς", "σ") if ignore_case else word)
 
     term = F.col("term")
-    terms = materialize(terms.where(can_occur(term) & F.col("label").isNotNull()).select(*scope, term, "label").distinct())
+    usable = terms.where(can_occur(term) & F.col("label").isNotNull())
+    terms = materialize(usable.select(*scope, term, "label").distinct())
     term_words = _words(term)
     lengths = (
         terms.select(*scope, F.explode(F.array_distinct(F.array(term, comparable(term)))).alias("term"))

@@ -3,12 +3,16 @@
 WITH images AS (
     SELECT mail_id, text,
            regexp_replace(regexp_replace(regexp_replace(text,
-               '[^\P{Nd}0-9]', '0', 'g'), '[^\P{L}A-Za-z]|[^\P{N}0-9]', '_', 'g'), '[^\P{Z} ]|[\x0b\x85]', chr(9), 'g') AS image,
-           '(?:\+\d[ -]?|\b\d-)?(?:\(?\b\d{3}\) *\d{3}-|\b\d{3}-\d{3}-|\b\d{3}\.\d{3}\.|\b\d{3}\s+\d{3}\s+)\d{4}\b' AS pattern
+               '[^\P{Nd}0-9]', '0', 'g'),
+               '[^\P{L}A-Za-z]|[^\P{N}0-9]', '_', 'g'),
+               '[^\P{Z} ]|[\x0b\x85]', chr(9), 'g') AS image,
+           '(?:\+\d[ -]?|\b\d-)?'
+               || '(?:\(?\b\d{3}\) *\d{3}-|\b\d{3}-\d{3}-|\b\d{3}\.\d{3}\.|\b\d{3}\s+\d{3}\s+)\d{4}\b' AS pattern
     FROM emails
 ), matches AS (
     SELECT mail_id, text, unnest(hits) AS hit, unnest(gaps[1:len(hits)]) AS gap, generate_subscripts(hits, 1) AS place
-    FROM (SELECT *, regexp_extract_all(image, pattern) AS hits, regexp_split_to_array(image, pattern) AS gaps FROM images)
+    FROM (SELECT *, regexp_extract_all(image, pattern) AS hits, regexp_split_to_array(image, pattern) AS gaps
+          FROM images)
 ), ends AS (
     SELECT *, sum(length(gap) + length(hit)) OVER (PARTITION BY mail_id ORDER BY place)::INT AS end_char FROM matches
 )

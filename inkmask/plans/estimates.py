@@ -16,6 +16,7 @@ _HLL_BITS = 14
 
 # A frequent-items sketch of this size is off by less than a 4,000th of the rows.
 _TRACKED_VALUES = 10_000
+_MERGING_TASKS = 512
 
 # Ranks are off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 1_000
@@ -45,9 +46,17 @@ def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     The cut lies midway between a thousandth and a two-thousandth. Given the sketch's error, every value
     above the first is listed and none below the second.
     """
-    summary = _sensitive_values(spark, data_dir).agg(
-        F.count("*").alias("n_rows"), F.expr(f"approx_top_k(surface, 2000, {_TRACKED_VALUES})").alias("top")
+    # The tasks' sketches are merged in two steps, so that no single task has to read them all.
+    partial = (
+        _sensitive_values(spark, data_dir)
+        .select("surface", (F.spark_partition_id() % _MERGING_TASKS).alias("merger"))
+        .groupBy("merger")
+        .agg(F.count("*").alias("n_rows"), F.expr(f"approx_top_k_accumulate(surface, {_TRACKED_VALUES}) AS sketch"))
     )
+    # Combining no sketches at all is an error, which grouping by a constant avoids.
+    summary = partial.groupBy(F.lit("all")).agg(
+        F.sum("n_rows").alias("n_rows"), F.expr(f"approx_top_k_combine(sketch, {_TRACKED_VALUES}) AS sketch")
+    ).selectExpr("n_rows", "approx_top_k_estimate(sketch, 2000) AS top")
     return (
         summary.select("n_rows", F.inline("top"))
         .where("count * 4000 >= n_rows * 3")
@@ -62,7 +71,10 @@ def approx_masked_share_quantiles(spark: SparkSession, data_dir: str) -> DataFra
         read_table(spark, data_dir, "legacy_outputs")
         .where("text != ''")
         .groupBy("mailbox")
-        .agg(F.count("*").alias("n_releases"), F.percentile_approx(share, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("q"))
+        .agg(
+            F.count("*").alias("n_releases"),
+            F.percentile_approx(share, [0.5, 0.9, 0.99], _QUANTILE_ACCURACY).alias("q"),
+        )
         .selectExpr("mailbox", "n_releases", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 

@@ -43,7 +43,8 @@ def lexicon_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def unconfirmed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of capitalised words that survive the full redaction: names that the lexicon may lack."""
     redacted = archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir), "mail_id")
-    candidates = redacted.select("mail_id", "mailbox", F.explode(find_surfaces("redacted", NAME_CANDIDATE)).alias("run"))
+    runs = F.explode(find_surfaces("redacted", NAME_CANDIDATE))
+    candidates = redacted.select("mail_id", "mailbox", runs.alias("run"))
     return (
         candidates.withColumn("pair", F.regexp_extract("run", r"\A[A-Z][a-z]+ [A-Z][a-z]+", 0))
         .where("pair != ''")

@@ -3,7 +3,8 @@ WITH characters AS (
     SELECT mail_id, unnest(string_split(text, '')) AS original, unnest(range(length(text))) AS place
     FROM emails WHERE text <> ''
 ), covered AS (
-    SELECT DISTINCT mail_id, unnest(range(greatest(start_char, 0), least(end_char, length(text)))) AS place, '█' AS block
+    SELECT DISTINCT mail_id, '█' AS block,
+           unnest(range(greatest(start_char, 0), least(end_char, length(text)))) AS place
     FROM token_tags JOIN emails USING (mail_id)
     WHERE label IN ('B-PER', 'I-PER', 'B-LOC', 'I-LOC') AND start_char < end_char AND text IS NOT NULL
 ), masked AS (

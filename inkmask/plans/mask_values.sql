@@ -8,6 +8,7 @@ WITH reported AS (
     SELECT mail_id, list(surface ORDER BY first_start NULLS LAST, surface) AS surfaces FROM reported GROUP BY mail_id
 )
 SELECT mail_id,
-       list_reduce(coalesce(surfaces, []), lambda masked, s: replace(masked, s, repeat('█', length(s))), text) AS redacted,
+       list_reduce(coalesce(surfaces, []),
+                   lambda masked, s: replace(masked, s, repeat('█', length(s))), text) AS redacted,
        coalesce(len(surfaces), 0) AS n_values
 FROM emails LEFT JOIN ordered USING (mail_id)

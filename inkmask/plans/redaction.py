@@ -109,7 +109,8 @@ def redact_with_pretrained_models(
     redactor = Redactor.from_models(onnx_entity_model(spark, entity_model), onnx_token_model(spark, token_model))
     redacted = redactor.redact(read_spread(spark, data_dir), "mail_id")
     report = statistics_block(output_path("path", F.lit(OUTPUT_FOLDER))).alias("report")
-    stored = store(redacted.select("mail_id", "redacted", *span_counts("entities", "tokens"), report), f"{output}/mails")
+    counts = span_counts("entities", "tokens")
+    stored = store(redacted.select("mail_id", "redacted", *counts, report), f"{output}/mails")
     write_stats(stored, f"{output}/stats")
     return stored
 

@@ -8,7 +8,8 @@ WITH tags AS (
     SELECT score, unnest(range(0, 100, 10)) AS percent,
            len(list_filter(spans, lambda gold:
                gold.start_char <= start_char AND end_char <= gold.end_char
-               AND if(label LIKE '%PER', gold.label = 'PERSON', gold.label IN ('ADDRESS', 'GPE', 'FAC', 'LOC')))) > 0 AS correct
+               AND if(label LIKE '%PER', gold.label = 'PERSON',
+                      gold.label IN ('ADDRESS', 'GPE', 'FAC', 'LOC')))) > 0 AS correct
     FROM tags JOIN gold_labels USING (mail_id)
 ), counts AS (
     SELECT percent::INT AS threshold_pct,

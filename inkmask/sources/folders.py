@@ -6,8 +6,8 @@ import os
 import posixpath
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from pathlib import Path
-from uuid import uuid4
 
 from pyarrow import fs
 
@@ -33,15 +33,21 @@ class MountedFolder:
         return file.read_bytes()
 
     def write(self, path: str, content: bytes) -> None:
-        """Create or replace a file in one step, so that a lost or repeated task leaves no partial file."""
+        """Create or replace a file in one step, so that no reader ever sees part of it.
+
+        The draft is named after the file, so a retry takes over what a lost task left. It is not emptied
+        first, so two attempts that write it at the same time cannot spoil it for each other.
+        """
         target = Path(_below(self.root, path))
         target.parent.mkdir(parents=True, exist_ok=True)
-        draft = target.with_name(f".{uuid4().hex}.partial")
+        draft = target.with_name(f".{sha256(target.name.encode() + b'/' + content).hexdigest()}.partial")
+        with open(os.open(draft, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as stream:
+            stream.write(content)
         try:
-            draft.write_bytes(content)
             draft.replace(target)
-        finally:
-            draft.unlink(missing_ok=True)
+        except FileNotFoundError:
+            if target.read_bytes() != content:
+                raise
 
     def create(self, folder: str) -> None:
         """Make a subfolder if it is missing."""

@@ -137,7 +137,8 @@ def parse_response(response):
     else:
         return None, []
     rows = [(i, *map(item.get, names)) for i, item in enumerate(items) if isinstance(item, dict)]
-    return shape, [r for r in rows if type(r[3]) is str and all(type(n) is int and -(2**31) <= n < 2**31 for n in r[1:3])]
+    typed = [row for row in rows if list(map(type, row[1:])) == [int, int, str]]
+    return shape, [row for row in typed if all(-(2**31) <= offset < 2**31 for offset in row[1:3])]
 
 
 def saved_blocks(folder):

@@ -60,12 +60,12 @@ LEXICON = [
 PHRASES = [
     *(term for term, *_ in LEXICON if term),
     *("ANN LEE", "ann_lee", "Annex", "AnnLee", "MarcoPolo", "MarcoPoloBath", "Ann Lee Marco", "Bo Bo Bo", "Ann\nLee"),
-    *("İLKER", "ilker", "ΟΔΥΣΣΈΑΣ", "STRASSE", "𐐨𐐨𐐯", "Lee²", "Leé", "AlAnnBo", "Good News", "Kim B. Ray"),
-    *("202-555-0101", "(202) 555-0102", "+1 202.555.0103", "202 555\n0104", "x(202)555-0105", "٢٠٢-٥٥٥-٠١٠٦"),
-    *("1202-555-0101", "²202-555-0101", "é202-555-0101", "𐐀202-555-0101", "May 1-202-555-0107", "‿2001"),
+    *("İLKER", "ilker", "ΟΔΥΣΣΈΑΣ", "STRASSE", "𐐨𐐨𐐯", "Lee²", "Lee\u0301", "AlAnnBo", "Good News", "Kim B. Ray"),
+    *("202-555-0101", "(202) 555-0102", "+1 202.555.0103", "202\xa0555\n0104", "x(202)555-0105", "٢٠٢-٥٥٥-٠١٠٦"),
+    *("1202-555-0101", "²202-555-0101", "e\u0301202-555-0101", "𐐀202-555-0101", "May 1-202-555-0107", "‿2001"),
     *("14 May 2001", "SEPT. 5, 2021", "Dec/13/2000", "10/11/01", "12.02.2001", "maybe 12", "Next Week", "_today"),
-    *("Dr. Novak", "Mx. Ray", "Lake Erie", "Port Mr. Bo", "Hi Zoë", "Hi Hi Bo", "X-Origin: Lee-A", "12 Elm Street"),
-    *("ann@mail.example", "0000111122223333", "😀", "███", "\x0e", "﻿", "\x00", "$1 \\E ${x}", "'quoted'"),
+    *("Dr. Novak", "Mx.\xa0Ray", "Lake Erie", "Port Mr. Bo", "Hi Zoë", "Hi Hi Bo", "X-Origin: Lee-A", "12 Elm Street"),
+    *("ann@mail.example", "0000111122223333", "😀", "███", "\x0e", "\ufeff", "\x00", "$1 \\E ${x}", "'quoted'"),
 ]
 JOINERS = [" ", " ", " ", ", ", ". ", "\n", "", "_", ": ", "\t"]
 
@@ -109,7 +109,10 @@ REQUESTS = [
     (12, "mail/*/inbox", True, True, True, True, "out/folders_only", None),
 ]
 
-FILE_NAMES = ["x.txt", "x.md", "x.fwd.txt", "12.", ".hidden", ".a.txt", "_1.eml", "no suffix", "[1] a%20b:c.txt", "é3.TXT"]
+FILE_NAMES = [
+    *("x.txt", "x.md", "x.fwd.txt", "12.", ".hidden", ".a.txt"),
+    *("_1.eml", "no suffix", "[1] a%20b:c.txt", "é3.TXT"),
+]
 BAD_CONTENTS = [None, b"", b"a\xffb", b"\xc0\xaf", b"\xed\xa0\x80", b"Lee \xe2\x96", "Ann".encode("utf-16")]
 
 RESPONSES = [
@@ -211,10 +214,11 @@ def _model_rows(draw, emails, labels):
         for _ in range(draw.randint(0, 12) if len(text) < 2000 else 300):
             start = draw.choice([end, end + 1, draw.randint(-2, len(text) + 2)])
             end = start + draw.choice([-1, 0, 1, 3, 3, 7, 12, 40])
-            surface = draw.choice([text[max(start, 0) : end]] * 6 + ["", "Ann", "Ann Lee", "██ Lee", " ANN  Lee"])
+            surface = draw.choice([text[max(start, 0) : end]] * 6 + ["", "Ann", "Ann Lee", "██ Lee", " ANN\xa0 Lee"])
             delay = draw.choice([-1, 0, 60, 3600, 3600.000001, 90_000])
             stored_end = draw.choice([end] * 20 + [INT_MAX, 5_000])
-            fields = (start, stored_end, draw.choice(labels), surface, (received_at or START) + timedelta(seconds=delay))
+            tagged_at = (received_at or START) + timedelta(seconds=delay)
+            fields = (start, stored_end, draw.choice(labels), surface, tagged_at)
             rows += [(mail_id, mailbox, *(_maybe(draw, field) for field in fields))] * draw.choice([1, 1, 2])
     return rows
 
@@ -223,7 +227,8 @@ def _trials(draw, entities):
     answers = [(draw.randrange(-2, 20), response) for response in RESPONSES]
     for mail_id in [*range(-2, 30), *range(10), 999]:
         own = [row[2:5] for row in entities if row[0] == mail_id]
-        answers.append((mail_id, json.dumps({"ents": [{"start_char": s, "end_char": e, "label": x} for s, e, x in own]})))
+        items = [{"start_char": start, "end_char": end, "label": label} for start, end, label in own]
+        answers.append((mail_id, json.dumps({"ents": items})))
         answers.append((mail_id, json.dumps([{"start": s, "end": e, "entity": "B-PER"} for s, e, _ in own[:3]])))
     draw.shuffle(answers)
     return [(i, mail_id, draw.choice(["small", "large"]), response) for i, (mail_id, response) in enumerate(answers)]

@@ -17,7 +17,11 @@ def test_audit_leaks(spark, archive):
     assert_rows(
         audits.audit_leaks(spark, archive.folder),
         "release_id bigint, mail_id bigint, start_char int, end_char int, label string, surface string",
-        [(r.release_id, r.mail_id, *leak) for r in archive.legacy_outputs for leak in archive.redaction.entities(r.text)],
+        [
+            (release.release_id, release.mail_id, *leak)
+            for release in archive.legacy_outputs
+            for leak in archive.redaction.entities(release.text)
+        ],
     )
 
 

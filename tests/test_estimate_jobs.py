@@ -16,7 +16,10 @@ def sensitive_reports(archive):
 def leak_rates(archive):
     texts = [release.text for release in archive.legacy_outputs if release.text is not None]
     leaked = [{leak.label for leak in archive.redaction.entities(text)} for text in texts]
-    rates = {name: sum(bool(labels & seen) for seen in leaked) / len(texts) for name, labels in naive.CATEGORIES.items()}
+    rates = {
+        category: sum(bool(labels & seen) for seen in leaked) / len(texts)
+        for category, labels in naive.CATEGORIES.items()
+    }
     return len(texts), rates
 
 
@@ -31,7 +34,8 @@ def assert_frequent_values(frame, surfaces):
 
 def test_approx_distinct_values(spark, archive):
     reports = sensitive_reports(archive)
-    groups = grouped(reports, lambda e: ("mailbox", e.mailbox, e.label)) | grouped(reports, lambda e: ("all", None, e.label))
+    groups = grouped(reports, lambda entity: ("mailbox", entity.mailbox, entity.label))
+    groups |= grouped(reports, lambda entity: ("all", None, entity.label))
     result = estimates.approx_distinct_values(spark, archive.folder)
     schema = "level string, mailbox string, label string, n_rows bigint"
     assert_rows(result.drop("approx_values"), schema, [(*group, len(rows)) for group, rows in groups.items()])

@@ -71,7 +71,8 @@ def test_token_threshold_sweep(spark, archive):
         for start, end, label in valid_ranges(rows_of):
             if label in naive.TAGS:
                 score = max((row.score for row in rows_of[start, end, label] if row.score is not None), default=0)
-                judged.append((score, any(s <= start and end <= e and x in gold_labels[label[2:]] for s, e, x in spans)))
+                around = {gold_label for low, high, gold_label in spans if low <= start and end <= high}
+                judged.append((score, bool(around & gold_labels[label[2:]])))
     expected = []
     for percent in range(0, 100, 10):
         kept = [is_correct for score, is_correct in judged if score >= percent / 100]

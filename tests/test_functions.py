@@ -12,14 +12,16 @@ from inkmask.functions import masking, patterns, reports, spans
 from inkmask.labels import labels_for
 from tests.support import naive
 
-few_large_batches = settings(max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+few_large_batches = settings(
+    max_examples=6, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+)
 
-texts = st.text("ab█ \n😀﻿", max_size=24)
+texts = st.text("ab█ \n😀\ufeff", max_size=24)
 offsets = st.none() | st.integers(-3, 30)
 ranges = st.lists(st.tuples(offsets, offsets), max_size=6)
 RANGES = "ARRAY<STRUCT<start_char INT, end_char INT>>"
 
-FRAGMENTS = [*"+-()./, \n_1²é́𐐀ⓐ‿\x0e A", "202", "555", "0101", "14", "2001", "٢٠٢", "May", "ſept", "Ann", "today"]
+FRAGMENTS = [*"+-()./, \n_1²é\u0301𐐀ⓐ‿\x0e A", "202", "555", "0101", "14", "2001", "٢٠٢", "May", "ſept", "Ann", "today"]
 
 
 def batches_of(*columns):
@@ -72,7 +74,7 @@ def test_find_spans_agrees_with_a_plain_scan(spark, draw):
         patterns.DATE: naive.DATE,
         patterns.DATE_PHRASE: naive.DATE_PHRASE,
         patterns.NAME_CANDIDATE: naive.CANDIDATE,
-    } | {patterns.Rule("OWN", p): p for p in (r"\w+", r"[^\W\d]\B.", r"\W\b", r"\b", r"(?m).$", r"\\b|\d\s")}
+    } | {patterns.Rule("OWN", p): p for p in (r"\w+", r"[^\W\d]\B.", r"\W\b", r"\b", r"(?m).$", r".\Z", r"\\b|\d\s")}
     rows = [("".join(draw.choices(FRAGMENTS, k=draw.choice([0, 5, 40, 900]))),) for _ in range(80)]
     found = evaluate(spark, "text STRING", rows, spans.find_spans("text", list(plain)))
     assert found == [[s for rule, p in plain.items() for s in naive.matches(p, text, rule.label)] for (text,) in rows]
@@ -114,7 +116,8 @@ def test_mask_values(spark, longest_first, draw):
     rows = [(string(30), [string(3) for _ in range(draw.randint(0, 4))]) for _ in range(500)] + [(None, ["a"])]
     column = masking.mask_values("text", "strings", longest_first=longest_first)
     assert evaluate(spark, "text STRING, strings ARRAY<STRING>", rows, column) == [
-        naive.by_value(text, sorted(values, key=len, reverse=True) if longest_first else values) for text, values in rows
+        naive.by_value(text, sorted(values, key=len, reverse=True) if longest_first else values)
+        for text, values in rows
     ]
 
 

@@ -53,11 +53,12 @@ def test_learn_lexicon(spark, archive):
     for text, spans in training:
         for hit in terms.find(text):
             inside[hit.surface].append(any(start <= hit.start and hit.end <= end for start, end, _ in spans))
+    reliability = {term: ratio(sum(hits), len(hits)) for term, hits in inside.items()}
     assert_rows(
         lexicon_upkeep.learn_lexicon(spark, archive.folder),
         "term string, label string, n_labelled bigint, n_occurrences bigint, reliability double",
         [
-            (t, max(sorted(labels), key=labels.get), labels.total(), len(inside[t]), ratio(sum(inside[t]), len(inside[t])))
+            (t, max(sorted(labels), key=labels.get), labels.total(), len(inside[t]), reliability.get(t))
             for t, labels in labels_of.items()
         ],
     )

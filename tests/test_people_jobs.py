@@ -10,7 +10,7 @@ def test_person_mention_index(spark, archive):
     mentions = {(e.mail_id, e.start_char, e.end_char, e.surface) for e in archive.model_entities if e.label == "PERSON"}
     mails_of = defaultdict(list)
     for mail_id, _, _, surface in mentions:
-        person = re.sub("[ \t\r\n ]+", " ", (surface or "").lower()).strip(" ")
+        person = re.sub("[ \t\r\n\xa0]+", " ", (surface or "").lower()).strip(" ")
         if person and mail_id in archive.mails:
             mails_of[person].append(archive.mails[mail_id])
     expected = []

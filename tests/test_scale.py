@@ -68,7 +68,12 @@ def test_rankings_are_cut_before_the_shuffle(spark, odd_archive, plan_of, job):
 
 @pytest.mark.parametrize(
     "job",
-    [model_outputs.mask_spans, model_outputs.mask_values, model_outputs.resolve_overlaps, redaction.mask_names_across_mailbox],
+    [
+        model_outputs.mask_spans,
+        model_outputs.mask_values,
+        model_outputs.resolve_overlaps,
+        redaction.mask_names_across_mailbox,
+    ],
 )
 def test_spans_and_words_are_never_broadcast(spark, odd_archive, plan_of, job):
     assert not re.search("Broadcast|Cartesian", plan_of(job(spark, odd_archive.folder)))
@@ -86,7 +91,8 @@ def test_a_salted_join_spreads_a_hot_key(spark, setting):
 
 def test_tags_merged_in_blocks_equal_those_merged_in_one_window(spark, archive):
     tags = read_table(spark, archive.folder, "token_tags")
-    assert sorted(merge_tags(tags, "mail_id", max_tags_per_window=0).collect()) == sorted(merge_tags(tags, "mail_id").collect())
+    in_blocks = merge_tags(tags, "mail_id", max_tags_per_window=0)
+    assert sorted(in_blocks.collect()) == sorted(merge_tags(tags, "mail_id").collect())
 
 
 def test_components_that_no_single_batch_can_see(spark, setting):

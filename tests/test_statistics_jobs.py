@@ -60,7 +60,8 @@ def test_label_totals(spark, archive):
 
 def test_masked_share_by_month(spark, archive):
     expected = []
-    for group, mails in grouped(archive.emails, lambda m: (m.mailbox, m.received_at and f"{m.received_at:%Y-%m}")).items():
+    by_month = grouped(archive.emails, lambda mail: (mail.mailbox, mail.received_at and f"{mail.received_at:%Y-%m}"))
+    for group, mails in by_month.items():
         changes = [[naive.n_changed(*step) for step in pairwise(archive.redaction.run(m.text).stages)] for m in mails]
         per_pass = [sum(column) for column in zip(*changes)]
         n_chars = sum(len(mail.text or "") for mail in mails)

@@ -91,13 +91,19 @@ def test_learn_entity_filter(spark, archive):
     assert_rows(
         judged.drop("p_right"),
         "mail_id bigint, start_char int, end_char int, label string",
-        [(m.mail_id, *span[:3]) for m in archive.emails for span in archive.model_spans(m) if span.label in naive.SENSITIVE],
+        [
+            (mail.mail_id, *span[:3])
+            for mail in archive.emails
+            for span in archive.model_spans(mail)
+            if span.label in naive.SENSITIVE
+        ],
     )
     rows = judged.collect()
     assert all(0 <= row.p_right <= 1 for row in rows)
     if has_enough_examples(archive):
         held_out = {mail.mail_id: gold for mail, gold in archive.labelled("test")}
-        by_truth = grouped((row for row in rows if row.mail_id in held_out), lambda row: row[1:4] in held_out[row.mail_id])
+        scored = [row for row in rows if row.mail_id in held_out]
+        by_truth = grouped(scored, lambda row: row[1:4] in held_out[row.mail_id])
         right, wrong = (sorted(row.p_right for row in by_truth[truth]) for truth in (True, False))
         pairs_in_order = sum(bisect_left(wrong, p) + bisect_right(wrong, p) for p in right) / 2
         assert pairs_in_order / (len(right) * len(wrong)) >= 0.82
