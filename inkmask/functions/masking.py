@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.binding import ColumnLike, apply_sql, steps
 from inkmask.functions.patterns import LETTER_OR_DIGIT, NOT_LETTER_OR_DIGIT, Rule
-from inkmask.functions.spans import excerpts_sql, fence_sql, find_spans
+from inkmask.functions.spans import excerpts_sql, find_spans
 
 MASK = "█"
 
@@ -98,7 +98,7 @@ def value_reach(text: ColumnLike, values: ColumnLike) -> Column:
         right(if(i > 1 AND gaps[i - 1] = '', s, gaps[i - 1]), 1)
         || left(if(i < size(gaps) - 1 AND gaps[i] = '', s, gaps[i]), 1)"""
     reach = steps(
-        gaps="split(replace(text, s, fence), fence)",
+        gaps=r"split(text, r'\Q' || replace(s, r'\E', r'\E\\E\Q') || r'\E')",
         result=f"""
             named_struct(
                 'surface', s,
@@ -106,11 +106,7 @@ def value_reach(text: ColumnLike, values: ColumnLike) -> Column:
                 'n_occurrences', size(gaps) - 1,
                 'n_inside_word', size(filter(gaps, (_, i) -> i > 0 AND ({neighbours}) RLIKE r'{LETTER_OR_DIGIT}')))""",
     )
-    return apply_sql(
-        steps(fence=fence_sql("text"), result=f"transform(array_distinct(strings), s -> {reach})"),
-        text=text,
-        strings=values,
-    )
+    return apply_sql(f"transform(array_distinct(strings), s -> {reach})", text=text, strings=values)
 
 
 def masked_runs(text: ColumnLike) -> Column:

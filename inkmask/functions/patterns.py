@@ -90,8 +90,10 @@ def jvm_pattern(pattern: str, *, spell_out_words: bool = False) -> str:
     """``pattern`` for the JVM's engine, optionally with its word classes replaced by explicit ones."""
     escapes = _READ_DIFFERENTLY | _SPELLED_OUT if spell_out_words else _READ_DIFFERENTLY
     pattern = re.sub(r"\\.", lambda escape: escapes.get(escape[0], escape[0]), pattern)
-    # The ignored line break ends any trailing comment. The look-ahead keeps empty matches from
-    # splitting a surrogate pair.
+    if not re.search(r"\(\?<?[=!]", pattern):
+        return f"(?Ud){pattern}"
+    # A pattern that looks around could match the empty string inside a surrogate pair, which the added
+    # look-ahead rules out. The ignored line break before it ends any trailing comment.
     return f"(?Ud)(?:{pattern}(?x)\n)" + r"(?![\x{DC00}-\x{DFFF}])"
 
 

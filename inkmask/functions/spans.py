@@ -73,7 +73,8 @@ def find_spans(text: ColumnLike, rules: Sequence[Rule], *, with_rule_id: bool =
     return apply_sql(
         steps(
             disputed=has_disputed_characters_sql("text") if "disputed" in scans else "false",
-            fence=fence_sql("text"),
+            # A control character will do unless the text holds it. No text holds its own digest.
+            fence="if(contains(text, char(14)), char(14) || sha2(text, 256), char(14))",
             fenced_match="fence || '$0' || fence",
             scans=f"filter(array({scans}), scan -> size(scan.pieces) > 1)",
             result=f"filter(flatten(transform(scans, scan -> {matches})), span -> span.surface != '')",
@@ -195,11 +196,6 @@ def spans_within(text: ColumnLike, spans: ColumnLike) -> Column:
     )
 
 
-def fence_sql(text: str) -> str:
-    """SQL for a separator that the variable ``text`` does not hold and that is not special in a pattern."""
-    return f"if(contains({text}, char(14)), char(14) || sha2({text}, 256), char(14))"
-
-
 def excerpts_sql(text: str, ranges: str) -> str:
     """SQL for the stretch of the variable ``text`` under each of ``ranges``, in time linear in the text."""
     # The decoder swallows one leading byte order mark, so it is given one of its own.

@@ -56,10 +56,11 @@ def entity_features(text: ColumnLike, start: ColumnLike, end: ColumnLike, label:
     listed = ", ".join(f"concat(label, ' {name}=', {value})" for name, value in facts.items())
     return apply_sql(
         steps(
-            surface="substring(text, low + 1, high - low)",
-            before=f"substring(text, greatest(low - {_NEIGHBOURHOOD}, 0) + 1, least(low, {_NEIGHBOURHOOD}))",
-            word_before=f"reverse({extract('reverse(before)', word_and_gap)})",
-            word_after=extract(f"substring(text, high + 1, {_NEIGHBOURHOOD})", word_and_gap),
+            origin=f"greatest(low - {_NEIGHBOURHOOD}, 0)",
+            nearby=f"substring(text, origin + 1, high + {_NEIGHBOURHOOD} - origin)",
+            surface="substring(nearby, low - origin + 1, high - low)",
+            word_before=f"reverse({extract('reverse(left(nearby, low - origin))', word_and_gap)})",
+            word_after=extract("substring(nearby, high - origin + 1)", word_and_gap),
             first_word=extract("surface", word_and_gap),
             last_word=f"reverse({extract('reverse(surface)', word_and_gap)})",
             shape=_shape("surface"),

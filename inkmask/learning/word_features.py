@@ -45,10 +45,10 @@ def word_features(batch: TextBatch) -> np.ndarray:
     """The slot of each template (rows) for each word (columns). It depends on the word's own text only."""
     places = np.arange(len(batch.word_starts))
     first, end = batch.first_words[batch.word_texts], batch.first_words[batch.word_texts + 1]
-    gap_starts = np.where(places == first, batch.word_starts, np.roll(batch.word_ends, 1))
-    word, shape, ending = _hashes(batch.cut(batch.word_starts, batch.word_ends), _describe_word, 3)
-    (gap,) = _hashes(batch.cut(gap_starts, batch.word_starts), lambda gap: (gap,), 1)
-    attributes = {"word": word, "shape": shape, "ending": ending, "gap": gap}
+    gaps, words = batch.gaps_and_words()
+    word, shape, ending = _hashes(words, _describe_word, 3)
+    (gap,) = _hashes(gaps, lambda gap: (gap,), 1)
+    attributes = {"word": word, "shape": shape, "ending": ending, "gap": np.where(places == first, -1, gap)}
 
     @lru_cache
     def neighbour(attribute: str, offset: int) -> np.ndarray:
@@ -63,9 +63,9 @@ def word_features(batch: TextBatch) -> np.ndarray:
     return (features >> (64 - _SLOT_BITS)) & (SLOTS - 1)
 
 
-def _hashes(strings: list[str], describe: Callable[[str], tuple[str, ...]], width: int) -> np.ndarray:
+def _hashes(strings: pa.Array, describe: Callable[[str], tuple[str, ...]], width: int) -> np.ndarray:
     """The hash of each of the ``width`` descriptions of each string, computed once per distinct string."""
-    encoded = pa.array(strings, pa.string()).dictionary_encode()
+    encoded = strings.dictionary_encode()
     table = [crc32(part.encode()) for string in encoded.dictionary.to_pylist() for part in describe(string)]
     return np.array(table, np.int64).reshape(-1, width)[encoded.indices.to_numpy()].T
 

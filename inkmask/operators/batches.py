@@ -45,6 +45,15 @@ class TextBatch:
         joined = self.joined
         return [joined[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
+    def gaps_and_words(self) -> tuple[pa.Array, pa.Array]:
+        """What stands between each word and the word before it, and the words, without making Python strings."""
+        encoded = np.frombuffer(self.joined.encode(), np.uint8)
+        character_starts = np.flatnonzero(encoded >> 6 != 0b10)
+        edges = character_starts[np.append(0, np.column_stack([self.word_starts, self.word_ends]))]
+        pieces = pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(encoded))
+        gap_places = np.arange(0, len(pieces), 2)
+        return pieces.take(gap_places), pieces.take(gap_places + 1)
+
     def spans(
         self, starts: np.ndarray, ends: np.ndarray, labels: Sequence[str] | pa.Array, **more: np.ndarray
     ) -> pa.Array:

@@ -37,7 +37,8 @@ class ModelRecognizer:
     for these. Null text is never given to the model.
 
     Attributes:
-        load: builds the model. It is called once in each Python worker, not once per document.
+        load: builds the model. It is called at most once per task, and a worker keeps the model for as
+            long as it is given tasks of the same step.
         max_words: the most words, split at spaces, tabs and line ends, that the model accepts at once.
             Longer texts are read in overlapping windows.
         context_words: how many words a window shows on either side of the words that it answers for.

@@ -101,9 +101,14 @@ class Redactor:
 
     def find_tokens(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Add ``tokens``: the tagged words that the second pass masks, in text order."""
-        wanted = isinstance(self.labels, Column) or any(label.startswith(TAG_PREFIXES) for label in self.labels)
-        found = _annotate(self.token_recognizer if wanted else None, docs, key, text)
-        return with_evaluated(found, "tokens", select_spans("_found", self.labels)).drop("_found")
+        recognizer = self.token_recognizer
+        if isinstance(self.labels, Column):
+            selects_a_tag = F.exists(self.labels, lambda label: F.left(label, F.lit(2)).isin(*TAG_PREFIXES))
+            docs, text = docs.withColumn("_to_tag", F.when(selects_a_tag, F.col(text))), "_to_tag"
+        elif not any(label.startswith(TAG_PREFIXES) for label in self.labels):
+            recognizer = None
+        found = _annotate(recognizer, docs, key, text)
+        return with_evaluated(found, "tokens", select_spans("_found", self.labels)).drop("_found", "_to_tag")
 
     def redact_tokens(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         """The second pass. Adds ``tokens`` and ``redacted``."""

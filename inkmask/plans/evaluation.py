@@ -8,10 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmask.functions.binding import ColumnLike
-from inkmask.functions.masking import count_readable, mask_spans
+from inkmask.functions.masking import count_readable, mask_spans, mask_values
 from inkmask.functions.responses import parse_response
-from inkmask.functions.spans import is_valid_range, label_array, select_spans, spans_within, with_surfaces
+from inkmask.functions.spans import Labels, is_valid_range, label_array, select_spans, spans_within, with_surfaces
 from inkmask.labels import ALL_LABELS, CATEGORY_LABELS, ENTITY_LABELS, TOKEN_KINDS, TOKEN_LABELS
 from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.plans.common import archive_redactor
@@ -28,9 +27,15 @@ def evaluate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
             for category, labels in CATEGORY_LABELS.items()
         )
     )
-    mails = _labelled_mails(spark, data_dir).select("*", F.inline(categories))
-    redacted = archive_redactor(spark, data_dir).selecting(F.col("labels")).redact(mails, "mail_id")
-    scores = _confusion(redacted, "category", select_spans("spans", F.col("labels")))
+    # What the first pass finds does not depend on the labels, so it is found once for all four categories.
+    redactor = archive_redactor(spark, data_dir)
+    found = redactor.find_entities(_labelled_mails(spark, data_dir), "mail_id")
+    trials = found.select("*", F.inline(categories)).withColumn("trial", F.struct("mail_id", "category"))
+    redactor = redactor.selecting(F.col("labels"))
+    values = select_spans("entities", redactor.labels)["surface"]
+    trials = with_evaluated(trials, "redacted", mask_values("text", values))
+    redacted = redactor.redact_names(redactor.redact_tokens(trials, "trial", "redacted"), "trial", "redacted")
+    scores = _confusion(_with_gold(redacted, redactor.labels), "category")
     return _one_row_each(scores, "category", list(CATEGORY_LABELS)).selectExpr(
         "*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall"
     )
@@ -46,12 +51,11 @@ def cascade_versus_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
         "entities_tokens": (redactor.redact_tokens, "after_entities"),
         "full": (redactor.redact_names, "after_entities_tokens"),
     }
-    mails = _labelled_mails(spark, data_dir)
+    mails = _with_gold(_labelled_mails(spark, data_dir), ENTITY_LABELS)
     for variant, (run_pass, source) in variants.items():
         mails = run_pass(mails, "mail_id", source).withColumnRenamed("redacted", f"after_{variant}")
     outcomes = F.array(*(F.struct(F.lit(v).alias("variant"), F.col(f"after_{v}").alias("redacted")) for v in variants))
-    stacked = mails.select("text", "spans", F.inline(outcomes))
-    scores = _confusion(stacked, "variant", select_spans("spans", ENTITY_LABELS))
+    scores = _confusion(mails.select("*", F.inline(outcomes)), "variant")
     return _one_row_each(scores, "variant", list(variants)).selectExpr("*", _F1)
 
 
@@ -62,11 +66,10 @@ def compare_recognizers(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("model", "mail_id")
         .agg(F.max_by("response", "trial_id").alias("response"))
     )
-    trials = _labelled_mails(spark, data_dir).join(latest, "mail_id")
+    trials = _with_gold(_labelled_mails(spark, data_dir), ALL_LABELS).join(latest, "mail_id")
     predicted = select_spans(parse_response("response")["items"], ALL_LABELS)
     redacted = with_evaluated(trials, "redacted", mask_spans("text", predicted))
-    scores = _confusion(redacted, "model", select_spans("spans", ALL_LABELS), F.count("*").alias("n_mails"))
-    return scores.selectExpr("*", _F1)
+    return _confusion(redacted, "model", F.count("*").alias("n_mails")).selectExpr("*", _F1)
 
 
 def missed_gold_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,20 +124,22 @@ def _labelled_mails(spark: SparkSession, data_dir: str) -> DataFrame:
     return mails.join(read_table(spark, data_dir, "gold_labels"), "mail_id").select("mail_id", "text", "spans")
 
 
-def _confusion(docs: DataFrame, group: str, gold: ColumnLike, *more: Column) -> DataFrame:
-    """True and false positives and false negatives of ``redacted`` against the ``gold`` spans of ``text``.
+def _with_gold(mails: DataFrame, labels: Labels) -> DataFrame:
+    """Add the ``gold`` spans of these labels, and count the text's letters and digits: all, and those outside."""
+    mails = with_evaluated(mails, "gold", select_spans("spans", labels))
+    without_gold = mask_spans("text", "gold")
+    return mails.withColumns({"in_text": count_readable("text"), "not_gold": count_readable(without_gold)})
+
+
+def _confusion(mails: DataFrame, group: str, *more: Column) -> DataFrame:
+    """True and false positives and false negatives of ``redacted``, for rows from :func:`_with_gold`.
 
     No position is looked at on its own. The counts follow from how many letters and digits are left in
     the original and in the redacted text, with and without the gold spans masked.
     """
-    readable = docs.withColumn("gold", gold).select(
-        group,
-        count_readable("text").alias("in_text"),
-        count_readable(mask_spans("text", "gold")).alias("not_gold"),
-        count_readable("redacted").alias("not_masked"),
-        count_readable(mask_spans("redacted", "gold")).alias("neither"),
-    )
-    return readable.groupBy(group).agg(
+    left = {"not_masked": count_readable("redacted"), "neither": count_readable(mask_spans("redacted", "gold"))}
+    counted = mails.withColumns(left)
+    return counted.groupBy(group).agg(
         *more,
         F.expr("sum(in_text) - sum(not_gold) - sum(not_masked) + sum(neither) AS tp"),
         F.expr("sum(not_gold) - sum(neither) AS fp"),

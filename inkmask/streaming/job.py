@@ -10,6 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from inkmask.sources.archive import SCHEMAS
 
+_TASKS_PER_CORE = 2
+
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files that arrive in ``folder``, with the declared schema of the archive's ``table``."""
@@ -34,7 +36,7 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. The arguments are those of ``DataStreamWriter.trigger``."""
-        writer = self.stream.writeStream.foreachBatch(self.store_batch)
+        writer = self.stream.writeStream.foreachBatch(self._store_in_few_tasks)
         if trigger:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
@@ -43,3 +45,8 @@ class StreamJob:
         """Process all that has arrived, stop, and return the output."""
         self.start(availableNow=True).awaitTermination()
         return self.result()
+
+    def _store_in_few_tasks(self, batch: DataFrame, batch_id: int) -> None:
+        """State has a fixed number of partitions. A small batch should not cost a task and a file for each."""
+        cores = batch.sparkSession.sparkContext.defaultParallelism
+        self.store_batch(batch.coalesce(_TASKS_PER_CORE * cores), batch_id)

@@ -39,8 +39,8 @@ def redact_file_stream(files: DataFrame, redactor: Redactor, output: str, output
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """The feed without replays.
 
-    A replay may come at any time, so the state store keeps every delivery id, though nothing else. For a
-    large feed, choose the RocksDB state store.
+    A replay may come at any time, so the state store keeps every delivery id, though nothing else. A
+    large feed needs the RocksDB state store, which the library's session settings choose.
     """
     return feed.dropDuplicates(["delivery_id"])
 
