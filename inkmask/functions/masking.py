@@ -67,20 +67,28 @@ def mask_values(text: ColumnLike, values: ColumnLike, *, longest_first: bool = F
         ordered = f"""
             sort_array(transform({ordered},
                 (s, place) -> named_struct('shortness', -length(s), 'place', place, 'surface', s))).surface"""
-    # `contains` scans much faster than `replace`, so only the lines that hold a value are rewritten.
-    # If a value crosses a line end, paragraphs are taken instead, or else the whole text.
+
+    def in_turn(some_values: str, part: str) -> str:
+        replaced = f"binary(replace(string(masked), string(s), repeat('{MASK}', length(string(s)))))"
+        return f"""
+            string(aggregate(cast({some_values} AS ARRAY<BINARY>), binary({part}),
+                             (masked, s) -> if(contains(masked, s), {replaced}, masked)))"""
+
+    # Searching bytes is several times faster than `replace`, so only the paragraphs that hold a value are
+    # rewritten. The rare value that could touch a paragraph break is masked in the whole text, in its turn.
+    mask_run = steps(
+        run="cast(slice(ordered, stops[r - 1] + 1, stops[r] - stops[r - 1] - 1) AS ARRAY<BINARY>)",
+        paragraphs=rf"transform(split(so_far, '\n\n'), paragraph -> {in_turn('run', 'paragraph')})",
+        result=in_turn("slice(ordered, stops[r], 1)", r"array_join(paragraphs, '\n\n')"),
+    )
     return apply_sql(
         steps(
             ordered=ordered,
-            divider="""
-                CASE WHEN NOT exists(ordered, s -> contains(s, '\n')) THEN '\n'
-                     WHEN NOT exists(ordered, s -> contains('\n' || s || '\n', '\n\n')) THEN '\n\n'
-                     ELSE '' END""",
-            parts=f"""
-                transform(if(divider = '', array(text), split(text, divider)), part ->
-                    aggregate(ordered, part, (masked, s) ->
-                        if(contains(masked, s), replace(masked, s, repeat('{MASK}', length(s))), masked)))""",
-            result="if(text IS NULL, NULL, array_join(parts, divider))",
+            stops=r"""
+                array(0)
+                || array_remove(transform(ordered, (s, i) -> if(contains('\n' || s || '\n', '\n\n'), i + 1, 0)), 0)
+                || array(size(ordered) + 1)""",
+            result=f"aggregate(sequence(1, size(stops) - 1), text, (so_far, r) -> {mask_run})",
         ),
         text=text,
         strings=values,

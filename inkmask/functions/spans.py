@@ -176,9 +176,30 @@ def with_surfaces(text: ColumnLike, ranges: ColumnLike) -> Column:
     )
 
 
-def overlap(span: Column, other: Column) -> Column:
-    """Whether two spans share a position. Touching is not overlapping."""
-    return (span["start_char"] < other["end_char"]) & (other["start_char"] < span["end_char"])
+def with_overlapping(spans: ColumnLike, others: ColumnLike) -> Column:
+    """One (span, others) per span, with those of ``others`` that share a position with it.
+
+    Touching is not overlapping. Neighbouring spans share one search, so they are best given in text order.
+    """
+
+    def overlapping(candidates: str, start: str, end: str) -> str:
+        return f"filter({candidates}, o -> o.start_char < {end} AND {start} < o.end_char)"
+
+    pair_block = steps(
+        block=f"transform(sequence(first, least(first + {4 * _BLOCK}, size(spans)) - 1), i -> spans[i])",
+        reach="named_struct('low', array_min(block.start_char), 'high', array_max(block.end_char))",
+        nearby=overlapping("others", "reach.low", "reach.high"),
+        result=f"""
+            transform(block, span -> named_struct(
+                'span', span, 'others', {overlapping("nearby", "span.start_char", "span.end_char")}))""",
+    )
+    firsts = f"filter(sequence(0, size(spans), {4 * _BLOCK}), first -> first < size(spans))"
+    return apply_sql(f"flatten(transform({firsts}, first -> {pair_block}))", spans=spans, others=others)
+
+
+def encloses(outer: Column, inner: Column) -> Column:
+    """Whether one span lies wholly inside another."""
+    return (outer["start_char"] <= inner["start_char"]) & (inner["end_char"] <= outer["end_char"])
 
 
 def is_valid_range(start: Column, end: Column, text_length: Column | None = None) -> Column:
@@ -188,9 +209,13 @@ def is_valid_range(start: Column, end: Column, text_length: Column | None = None
 
 
 def spans_within(text: ColumnLike, spans: ColumnLike) -> Column:
-    """The distinct spans that are valid ranges of ``text``."""
+    """The distinct spans that are valid ranges of ``text``, in text order."""
     return apply_sql(
-        "array_distinct(filter(spans, s -> 0 <= s.start_char AND s.start_char < s.end_char AND s.end_char <= n))",
+        steps(
+            valid="sort_array(filter(spans, s -> 0 <= s.start_char AND s.start_char < s.end_char AND s.end_char <= n))",
+            # For structs, array_distinct compares every pair.
+            result="filter(valid, (s, i) -> i = 0 OR s != valid[i - 1])",
+        ),
         spans=spans,
         n=F.length(text),
     )

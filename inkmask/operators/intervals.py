@@ -12,7 +12,7 @@ _MAX_LISTED_CELLS = 32
 def overlapping_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """One (key, left, right) per two ranges of the same key that share a position.
 
-    Both inputs hold the key and valid ``start_char`` and ``end_char``; ``left`` and ``right`` are their
+    Both inputs hold the key and a ``start_char`` below an ``end_char``; ``left`` and ``right`` are their
     rows as structs. Texts are divided into cells and ranges meet on key and cell, which also spreads a
     crowded document over many tasks. A pair is reported by the one cell in which its overlap begins.
     """

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.masking import MASK
 from inkmask.functions.spans import is_valid_range, with_surfaces
+from inkmask.operators.pages import with_pages
 from inkmask.operators.recognizer import ColumnRecognizer
 
 RANGE_COLUMNS = ("start_char", "end_char", "label")
@@ -61,10 +62,9 @@ def with_stored_values(docs: DataFrame, rows: DataFrame, key: str, text: str = "
         .groupBy(key, "surface")
         .agg(F.min("start_char").alias("first_start"))
     )
-    # Masking adds only blocks, so whatever lies between a value's own blocks must be in the text already.
-    can_occur = F.when(
-        F.col("surface").contains(MASK), F.forall(F.split("surface", MASK), lambda part: F.contains(text, part))
-    ).otherwise(F.contains(text, "surface"))
+    # Masking adds only blocks, so a value's first stretch without one must be in the text already.
+    first_stretch = F.substring_index(F.btrim("surface", F.lit(MASK)), MASK, 1)
+    can_occur = F.contains(F.col(text).cast("binary"), first_stretch.cast("binary"))
     entry = F.when(can_occur, F.struct(F.isnull("first_start").alias("unplaced"), "first_start", "surface"))
     gathered = (
         values.join(docs.select(key, text).hint("merge"), key)
@@ -95,14 +95,14 @@ def validate_entities(rows: DataFrame, docs: DataFrame, key: str, text: str = "t
     start, end = F.col("start_char"), F.col("end_char")
     entities = rows.groupBy(key, *RANGE_COLUMNS, "surface").agg(F.count("*").alias("n_rows"))
     status = (
-        F.when(F.isnull(text), "no_text")
+        F.when(F.isnull("_length"), "no_text")
         .when(start.isNull() | end.isNull() | F.isnull("label") | F.isnull("surface"), "missing_field")
         .when(~is_valid_range(start, end, F.col("_length")), "bad_range")
-        .when(F.substring(text, start + 1, end - start) != F.col("surface"), "surface_mismatch")
+        .when(F.substring("page", start - F.col("page_start") + 1, end - start) != F.col("surface"), "surface_mismatch")
         .otherwise("ok")
     )
-    texts = docs.select(key, text, F.length(text).alias("_length")).hint("merge")
-    return entities.join(texts, key, "left").select(*entities.columns, status.alias("status"))
+    measured = entities.join(_lengths(docs, key, text), key, "left")
+    return with_pages(measured, docs, key, "left", text).select(*entities.columns, status.alias("status"))
 
 
 def _lengths(docs: DataFrame, key: str, text: str) -> DataFrame:

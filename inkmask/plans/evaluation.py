@@ -10,11 +10,21 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_readable, mask_spans, mask_values
 from inkmask.functions.responses import parse_response
-from inkmask.functions.spans import Labels, is_valid_range, label_array, select_spans, spans_within, with_surfaces
+from inkmask.functions.spans import (
+    Labels,
+    encloses,
+    is_valid_range,
+    label_array,
+    select_spans,
+    spans_within,
+    with_surfaces,
+)
 from inkmask.labels import ALL_LABELS, CATEGORY_LABELS, ENTITY_LABELS, TOKEN_KINDS, TOKEN_LABELS
+from inkmask.operators.intervals import overlapping_pairs
 from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.plans.common import archive_redactor
 from inkmask.sources.archive import read_spread, read_table
+from inkmask.sources.scratch import materialize
 
 _F1 = "try_divide(2 * tp, 2 * tp + fp + fn) AS f1"
 
@@ -92,20 +102,26 @@ def missed_gold_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a minimum score of 0, 10, ... 90 percent for the token tagger would gain and lose."""
     start, end = F.col("start_char"), F.col("end_char")
-    tags = (
-        read_table(spark, data_dir, "token_tags")
+    labelled = read_table(spark, data_dir, "gold_labels")
+    tags = materialize(
+        read_spread(spark, data_dir, "token_tags")
+        .join(labelled, "mail_id", "left_semi")
         .where(F.col("label").isin(*TOKEN_LABELS) & is_valid_range(start, end))
         .groupBy("mail_id", start, end, "label")
         .agg(F.coalesce(F.max("score"), F.lit(0.0)).alias("score"))
     )
     kind_of = F.create_map(*(F.lit(part) for pair in TOKEN_KINDS.items() for part in pair))
-    is_correct = F.exists(
-        "spans",
-        lambda gold: (gold["start_char"] <= start)
-        & (end <= gold["end_char"])
-        & (kind_of[gold["label"]] == F.substr("label", F.lit(3))),
+    tag, gold = F.col("left"), F.col("right")
+    confirmed = (
+        overlapping_pairs(tags, unnest(labelled, "spans", "mail_id").where(start < end), "mail_id")
+        .where(encloses(gold, tag) & (kind_of[gold["label"]] == F.substr(tag["label"], F.lit(3))))
+        .select("mail_id", "left.*", F.lit(True).alias("correct"))
+    )
+    judged = (
+        confirmed.unionByName(tags.withColumn("correct", F.lit(False)))
+        .groupBy(tags.columns)
+        .agg(F.bool_or("correct").alias("correct"))
     )
-    judged = with_evaluated(tags.join(read_table(spark, data_dir, "gold_labels"), "mail_id"), "correct", is_correct)
     sweep = (
         F.expr(
             f"""struct({percent} AS threshold_pct,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.functions.patterns import LETTER_OR_DIGIT, NAME_CANDIDATE, WORD
-from inkmask.functions.spans import find_surfaces, select_spans, spans_within, with_surfaces
+from inkmask.functions.spans import encloses, find_surfaces, select_spans, spans_within, with_overlapping, with_surfaces
 from inkmask.labels import PERSON, PLACE_LABELS
 from inkmask.operators.detection import apply_recognizer
 from inkmask.operators.lexicon import Lexicon, TermMatcher
@@ -66,25 +66,19 @@ def learn_lexicon(spark: SparkSession, data_dir: str, output: str | None = None)
     training = read_table(spark, data_dir, "gold_labels").where("fold = 'train'")
     names = spans_within("text", select_spans("spans", [PERSON, *PLACE_LABELS]))
     mails = with_evaluated(read_spread(spark, data_dir).join(training, "mail_id"), "gold", names)
-    term = F.col("surface").alias("term")
     terms = materialize(
         unnest(mails, with_surfaces("text", "gold"))
-        .groupBy(term, "label")
+        .groupBy(F.col("surface").alias("term"), "label")
         .count()
         .groupBy("term")
         .agg(F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"), F.sum("count").alias("n_labelled"))
     )
-    judged = F.transform(
-        "found",
-        lambda hit: hit.withField(
-            "is_labelled",
-            F.exists("gold", lambda g: (g["start_char"] <= hit["start_char"]) & (hit["end_char"] <= g["end_char"])),
-        ),
-    )
+    found = _every_term(terms).annotate(mails, "mail_id", "text", "found")
+    is_labelled = F.exists("others", lambda gold: encloses(gold, F.col("span")))
     usage = (
-        unnest(_every_term(terms).annotate(mails, "mail_id", "text", "found"), judged)
-        .groupBy(term)
-        .agg(F.count("*").alias("n_occurrences"), F.avg(F.col("is_labelled").cast("int")).alias("reliability"))
+        unnest(found, with_overlapping(F.sort_array("found"), "gold"))
+        .groupBy(F.col("span.surface").alias("term"))
+        .agg(F.count("*").alias("n_occurrences"), F.avg(is_labelled.cast("int")).alias("reliability"))
     )
     return store(terms.join(usage, "term", "left").fillna(0, ["n_occurrences"]), output)
 

@@ -11,6 +11,7 @@ from inkmask.functions.responses import parse_response
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_LABELS
 from inkmask.operators import stored_spans
 from inkmask.operators.intervals import overlapping_pairs
+from inkmask.operators.pages import with_pages
 from inkmask.operators.policies import with_policy
 from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.operators.stored_spans import RANGE_COLUMNS
@@ -30,16 +31,12 @@ def resolve_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def hidden_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensitive model spans that stay unmasked because an overlapping span with a harmless label wins."""
     harmless = F.filter("kept", lambda span: ~span["label"].isin(*ENTITY_LABELS))
-    mails = with_evaluated(_rules_against_model(spark, data_dir), "harmless", harmless)
     # Kept spans are disjoint, so a sensitive span that overlaps a kept harmless one was dropped.
-    with_winners = F.transform(
-        spans.select_spans("ranges", ENTITY_LABELS),
-        lambda span: span.withField("winners", F.filter("harmless", lambda kept: spans.overlap(kept, span))),
-    )
-    pairs = unnest(mails, with_winners, "mail_id").withColumn("winner", F.explode("winners"))
-    return pairs.select(
+    contested = spans.with_overlapping(spans.select_spans("ranges", ENTITY_LABELS), harmless)
+    pairs = unnest(_rules_against_model(spark, data_dir), contested, "mail_id")
+    return pairs.withColumn("winner", F.explode("others")).select(
         "mail_id",
-        *RANGE_COLUMNS,
+        "span.*",
         F.col("winner.start_char").alias("by_start"),
         F.col("winner.end_char").alias("by_end"),
         F.col("winner.label").alias("by_label"),
@@ -74,13 +71,12 @@ def select_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def mask_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of each reported person: that one range masked, with a little context on either side."""
     persons = read_spread(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
-    start, end = F.col("start_char"), F.col("end_char")
-    mails = read_spread(spark, data_dir).withColumn("length", F.length("text"))
-    ranges = stored_spans.distinct_ranges(persons, "mail_id").join(mails.hint("merge"), "mail_id")
+    ranges = with_pages(stored_spans.distinct_ranges(persons, "mail_id"), read_spread(spark, data_dir), "mail_id")
+    start, end = F.expr("start_char - page_start"), F.expr("least(end_char, text_length) - page_start")
     origin = F.greatest(start - PREVIEW_CONTEXT, F.lit(0))
-    excerpt = F.substring("text", origin + 1, F.least(end, "length") + PREVIEW_CONTEXT - origin)
-    preview = masking.mask_range(excerpt, start - origin, end - origin)
-    return ranges.where("start_char < length").select("mail_id", start, end, preview.alias("preview"))
+    excerpt = F.substring("page", origin + 1, end + PREVIEW_CONTEXT - origin)
+    preview = masking.mask_range(excerpt, start - origin, end - origin).alias("preview")
+    return ranges.where("start_char < text_length").select("mail_id", "start_char", "end_char", preview)
 
 
 def mask_spans(spark: SparkSession, data_dir: str) -> DataFrame:

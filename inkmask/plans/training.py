@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_changed, mask_spans
 from inkmask.functions.patterns import FORMAT_RULES, NAME_CANDIDATE
-from inkmask.functions.spans import find_spans, find_surfaces, overlap
+from inkmask.functions.spans import find_spans, find_surfaces, select_spans, with_overlapping
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_KINDS
 from inkmask.learning.classifier import fit_classifier, with_probability
 from inkmask.learning.span_features import candidate_features, entity_features
 from inkmask.learning.tagger import WordTagger
 from inkmask.operators.detection import apply_recognizer
+from inkmask.operators.pages import with_pages
 from inkmask.operators.rows import unnest
 from inkmask.operators.stored_spans import RANGE_COLUMNS, distinct_ranges
 from inkmask.plans.common import output_location, store
@@ -53,15 +54,10 @@ def redact_with_learned_model(
 
 def train_candidate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn to tell from a candidate's own characters whether it holds a name, and judge each distinct one."""
-    judged = F.transform(
-        find_spans("text", [NAME_CANDIDATE]),
-        lambda candidate: candidate.withField(
-            "target", F.exists("spans", lambda gold: overlap(gold, candidate) & (gold["label"] == PERSON))
-        ),
-    )
+    against_persons = with_overlapping(find_spans("text", [NAME_CANDIDATE]), select_spans("spans", [PERSON]))
     examples = (
-        unnest(_training_mails(spark, data_dir), judged)
-        .groupBy("surface", "target")
+        unnest(_training_mails(spark, data_dir), against_persons)
+        .groupBy("span.surface", (F.size("others") > 0).alias("target"))
         .agg(F.count("*").alias("weight"))
         .withColumn("features", candidate_features("surface"))
     )
@@ -79,19 +75,18 @@ def train_candidate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def learn_entity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which of the entity model's reports are right, so that wrong values can be dropped before masking."""
     sensitive = read_spread(spark, data_dir, "model_entities").where(F.col("label").isin(*ENTITY_LABELS))
-    ranges = distinct_ranges(sensitive, "mail_id")
-
-    def described(mails: DataFrame) -> DataFrame:
-        entities = mails.join(ranges, "mail_id").where(F.col("end_char") <= F.length("text"))
-        return entities.withColumn("features", entity_features("text", *RANGE_COLUMNS))
-
-    is_right = F.array_contains("spans", F.struct(*RANGE_COLUMNS))
-    examples = described(_training_mails(spark, data_dir)).select(
-        "features", is_right.alias("target"), F.lit(1.0).alias("weight")
-    )
-    model = fit_classifier(examples, penalty=1e-3)
-    entities = described(read_spread(spark, data_dir)).select("mail_id", *RANGE_COLUMNS, "features")
-    return with_probability(model, entities, "p_right")
+    start, end = F.expr("start_char - page_start"), F.expr("end_char - page_start")
+
+    def described(reports: DataFrame) -> DataFrame:
+        entities = with_pages(distinct_ranges(reports, "mail_id"), read_spread(spark, data_dir), "mail_id")
+        features = entity_features("page", start, end, "label").alias("features")
+        return entities.where("end_char <= text_length").select("mail_id", *RANGE_COLUMNS, features)
+
+    training = _fold(spark, data_dir, "train")
+    right = distinct_ranges(unnest(training, "spans", "mail_id"), "mail_id").withColumn("target", F.lit(True))
+    judged = described(sensitive.join(training, "mail_id", "left_semi")).join(right, right.columns[:-1], "left")
+    model = fit_classifier(judged.fillna(False).withColumn("weight", F.lit(1.0)), penalty=1e-3)
+    return with_probability(model, described(sensitive), "p_right")
 
 
 def _fold(spark: SparkSession, data_dir: str, fold: str) -> DataFrame:

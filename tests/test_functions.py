@@ -28,6 +28,11 @@ def batches_of(*columns):
     return st.lists(st.tuples(*columns), min_size=40, max_size=40)
 
 
+def some_spans(draw):
+    starts = [draw.randrange(draw.choice([30, 900])) for _ in range(draw.choice([0, 3, 20, 150]))]
+    return [(start, start + draw.choice([1, 2, 5, 9, 60]), draw.choice("AB"), "") for start in starts]
+
+
 def evaluate(spark, schema, rows, column):
     return [row[0] for row in spark.createDataFrame(rows, schema).select(column).collect()]
 
@@ -83,15 +88,19 @@ def test_find_spans_agrees_with_a_plain_scan(spark, draw):
 @few_large_batches
 @given(st.randoms(use_true_random=True))
 def test_resolve_overlaps_agrees_with_trying_every_pair(spark, draw):
-    def some_spans():
-        starts = [draw.randrange(draw.choice([30, 900])) for _ in range(draw.choice([0, 3, 20, 150]))]
-        return [(start, start + draw.choice([1, 2, 5, 9, 60]), draw.choice("AB"), "") for start in starts]
-
-    rows = [(some_spans(), some_spans()) for _ in range(60)]
+    rows = [(some_spans(draw), some_spans(draw)) for _ in range(60)]
     kept = evaluate(spark, f"strong {spans.SPANS}, weak {spans.SPANS}", rows, spans.resolve_overlaps("strong", "weak"))
     assert kept == [naive.resolve(*row) for row in rows]
 
 
+@few_large_batches
+@given(st.randoms(use_true_random=True))
+def test_with_overlapping_agrees_with_trying_every_pair(spark, draw):
+    rows = [(some_spans(draw), some_spans(draw)) for _ in range(30)]
+    paired = evaluate(spark, f"own {spans.SPANS}, others {spans.SPANS}", rows, spans.with_overlapping("own", "others"))
+    assert paired == [[(span, [o for o in others if naive.overlap(span, o)]) for span in own] for own, others in rows]
+
+
 @few_large_batches
 @given(batches_of(st.none() | texts, offsets, offsets))
 def test_mask_range(spark, rows):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from inkmask.operators import detection
 from inkmask.operators.components import connected_components
+from inkmask.operators.pages import MARGIN, with_pages
 from inkmask.operators.skew import salted_join
 from inkmask.operators.tag_merging import merge_tags
 from inkmask.plans import audits, model_outputs, redaction, statistics
@@ -95,6 +96,22 @@ def test_tags_merged_in_blocks_equal_those_merged_in_one_window(spark, archive):
     assert sorted(in_blocks.collect()) == sorted(merge_tags(tags, "mail_id").collect())
 
 
+def test_every_range_of_a_long_text_finds_its_surroundings_on_a_short_page(spark):
+    text = "".join(random.Random(1).choices("ab é😀\ufeff", k=20_480))
+    starts = [border + step for border in range(0, len(text), 4096) for step in (0, 1, 4095)]
+    ranges = [(1, start, start + length) for start in starts for length in (1, 4096, 4097)]
+    paged = with_pages(
+        spark.createDataFrame(ranges, "id INT, start_char INT, end_char INT"),
+        spark.createDataFrame([(1, text)], "id INT, text STRING"),
+        "id",
+    ).collect()
+    assert sorted(row[:3] for row in paged) == sorted(ranges)
+    for row in paged:
+        low, high = max(row.start_char - MARGIN, 0), row.end_char + MARGIN
+        assert row.page[low - row.page_start : high - row.page_start] == text[low:high]
+        assert len(row.page) < 9_000 or row.start_char < 4096 or row.end_char - row.start_char > 4096
+
+
 def test_components_that_no_single_batch_can_see(spark, setting):
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     draw = random.Random(5)
