@@ -10,8 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inkmask.functions.binding import ColumnLike, apply_sql, steps
+from inkmask.functions.matching import find_spans
 from inkmask.functions.patterns import LETTER_OR_DIGIT, NOT_LETTER_OR_DIGIT, Rule
-from inkmask.functions.spans import excerpts_sql, find_spans
+from inkmask.functions.spans import excerpts_sql
 
 MASK = "█"
 
@@ -68,33 +69,35 @@ def mask_values(text: ColumnLike, values: ColumnLike, *, longest_first: bool = F
             sort_array(transform({ordered},
                 (s, place) -> named_struct('shortness', -length(s), 'place', place, 'surface', s))).surface"""
 
-    def in_turn(some_values: str, part: str) -> str:
-        replaced = f"binary(replace(string(masked), string(s), repeat('{MASK}', length(string(s)))))"
-        return f"""
-            string(aggregate(cast({some_values} AS ARRAY<BINARY>), binary({part}),
-                             (masked, s) -> if(contains(masked, s), {replaced}, masked)))"""
-
-    # Searching bytes is several times faster than `replace`, so only the paragraphs that hold a value are
-    # rewritten. The rare value that could touch a paragraph break is masked in the whole text, in its turn.
-    mask_run = steps(
-        run="cast(slice(ordered, stops[r - 1] + 1, stops[r] - stops[r - 1] - 1) AS ARRAY<BINARY>)",
-        paragraphs=rf"transform(split(so_far, '\n\n'), paragraph -> {in_turn('run', 'paragraph')})",
-        result=in_turn("slice(ordered, stops[r], 1)", r"array_join(paragraphs, '\n\n')"),
+    # Searching is several times faster than `replace`, so only the paragraphs that hold a value are rewritten.
+    # The rare value that could touch a paragraph break is a stop: it is masked in the whole text, after the run
+    # of values before it.
+    mask_run_and_stop = steps(
+        run="slice(ordered, stops[r - 1] + 1, stops[r] - stops[r - 1] - 1)",
+        paragraphs=rf"transform(split(so_far, '\n\n'), paragraph -> {_mask_in_turn_sql('run', 'paragraph')})",
+        result=_mask_in_turn_sql("slice(ordered, stops[r], 1)", r"array_join(paragraphs, '\n\n')"),
     )
+    touches_a_break = r"contains('\n' || string(s) || '\n', '\n\n')"
     return apply_sql(
         steps(
-            ordered=ordered,
-            stops=r"""
+            ordered=f"cast({ordered} AS ARRAY<BINARY>)",
+            stops=f"""
                 array(0)
-                || array_remove(transform(ordered, (s, i) -> if(contains('\n' || s || '\n', '\n\n'), i + 1, 0)), 0)
+                || array_remove(transform(ordered, (s, i) -> if({touches_a_break}, i + 1, 0)), 0)
                 || array(size(ordered) + 1)""",
-            result=f"aggregate(sequence(1, size(stops) - 1), text, (so_far, r) -> {mask_run})",
+            result=f"aggregate(sequence(1, size(stops) - 1), text, (so_far, r) -> {mask_run_and_stop})",
         ),
         text=text,
         strings=values,
     )
 
 
+def _mask_in_turn_sql(values: str, text: str) -> str:
+    """SQL that masks each of ``values`` in ``text``. The values are bytes, which are searched faster than strings."""
+    replaced = f"binary(replace(string(masked), string(s), repeat('{MASK}', length(string(s)))))"
+    return f"string(aggregate({values}, binary({text}), (masked, s) -> if(contains(masked, s), {replaced}, masked)))"
+
+
 def value_reach(text: ColumnLike, values: ColumnLike) -> Column:
     """What masking each distinct value alone would hit: (surface, n_detected, n_occurrences, n_inside_word).
 

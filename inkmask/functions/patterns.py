@@ -67,6 +67,8 @@ WORD = Rule("WORD", f"{LETTER_OR_DIGIT}+")
 
 FORMAT_RULES = (PHONE, DATE)
 
+_NEVER_EMPTY = {rule.pattern for rule in (PHONE, DATE, DATE_PHRASE, NAME_CANDIDATE)}
+
 # Escapes that both languages know but read differently. They keep the meaning that they have in Python.
 _READ_DIFFERENTLY = {r"\Z": r"\z", r"\v": r"\x0b"}
 
@@ -90,7 +92,7 @@ def jvm_pattern(pattern: str, *, spell_out_words: bool = False) -> str:
     """``pattern`` for the JVM's engine, optionally with its word classes replaced by explicit ones."""
     escapes = _READ_DIFFERENTLY | _SPELLED_OUT if spell_out_words else _READ_DIFFERENTLY
     pattern = re.sub(r"\\.", lambda escape: escapes.get(escape[0], escape[0]), pattern)
-    if not re.search(r"\(\?<?[=!]", pattern):
+    if pattern in _NEVER_EMPTY or not re.search(r"\(\?<?[=!]", pattern):
         return f"(?Ud){pattern}"
     # A pattern that looks around could match the empty string inside a surrogate pair, which the added
     # look-ahead rules out. The ignored line break before it ends any trailing comment.

@@ -1,4 +1,4 @@
-"""Spans: finding them with patterns, making them disjoint and choosing among them.
+"""Spans: selecting them, checking them and cutting their text.
 
 A span is a labelled range of a text. Offsets count code points from 0 and the end is exclusive. The
 spans of a document travel in one array beside its text, so nothing here shuffles.
@@ -6,19 +6,13 @@ spans of a document travel in one array beside its text, so nothing here shuffle
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from inkmask.functions.binding import ColumnLike, apply_sql, sql_string, steps
-from inkmask.functions.patterns import (
-    LETTER_OR_DIGIT,
-    NOT_LETTER_OR_DIGIT,
-    Rule,
-    has_disputed_characters_sql,
-    pattern_sql,
-)
+from inkmask.functions.binding import ColumnLike, apply_sql, steps
+from inkmask.functions.patterns import LETTER_OR_DIGIT, NOT_LETTER_OR_DIGIT
 from inkmask.labels import PERSON
 
 SPAN_FIELDS = "start_char INT, end_char INT, label STRING, surface STRING"
@@ -27,9 +21,6 @@ SPANS = f"ARRAY<STRUCT<{SPAN_FIELDS}>>"
 # The same labels for every row, or an ARRAY<STRING> column with each row's own.
 Labels = Collection[str] | Column
 
-# A fold that appends to an array copies it at each step, so long arrays are folded in blocks.
-_BLOCK = 32
-
 # Cutting UTF-8 means walking to the offset. Texts of more bytes than this are cut in a fixed-width form.
 _LONG_TEXT = 4096
 
@@ -39,101 +30,6 @@ def no_spans() -> Column:
     return F.array().cast(SPANS)
 
 
-def find_spans(text: ColumnLike, rules: Sequence[Rule], *, with_rule_id: bool = False) -> Column:
-    """The non-empty matches of each rule, scanned separately, by rule and then in text order.
-
-    Spark reports no match offsets, so each scan fences its matches in; the offsets are then the running
-    lengths of the pieces between the fences. Null text has no spans.
-    """
-    if not rules:
-        return F.array().cast(f"ARRAY<STRUCT<{SPAN_FIELDS}, rule_id BIGINT>>" if with_rule_id else SPANS)
-    scans = ", ".join(
-        f"""
-        named_struct(
-            'label', {sql_string(rule.label)},
-            'rule_id', bigint({"NULL" if rule.rule_id is None else rule.rule_id}),
-            'pieces', split(regexp_replace(text, {pattern_sql(rule.pattern, "disputed")}, fenced_match), fence))"""
-        for rule in rules
-    )
-    rule_id = ", 'rule_id', scan.rule_id" if with_rule_id else ""
-    add_length = "(total, j) -> total + lengths[j]"
-    matches = steps(
-        lengths="transform(scan.pieces, piece -> length(piece))",
-        block_starts=f"""
-            if(size(lengths) <= {_BLOCK}, array(0),
-               aggregate(sequence({_BLOCK}, size(lengths), {_BLOCK}), array(0), (starts, i) -> concat(starts,
-                   array(aggregate(sequence(i - {_BLOCK}, i - 1), element_at(starts, -1), {add_length})))))""",
-        result=f"""
-            transform(sequence(1, size(lengths) - 2, 2), i -> aggregate(
-                sequence(i - i % {_BLOCK}, i - 1), block_starts[int(i DIV {_BLOCK})], {add_length},
-                match_start -> named_struct(
-                    'start_char', match_start, 'end_char', match_start + lengths[i],
-                    'label', scan.label, 'surface', scan.pieces[i]{rule_id})))""",
-    )
-    return apply_sql(
-        steps(
-            disputed=has_disputed_characters_sql("text") if "disputed" in scans else "false",
-            # A control character will do unless the text holds it. No text holds its own digest.
-            fence="if(contains(text, char(14)), char(14) || sha2(text, 256), char(14))",
-            fenced_match="fence || '$0' || fence",
-            scans=f"filter(array({scans}), scan -> size(scan.pieces) > 1)",
-            result=f"filter(flatten(transform(scans, scan -> {matches})), span -> span.surface != '')",
-        ),
-        text=text,
-    )
-
-
-def find_surfaces(text: ColumnLike, rule: Rule) -> Column:
-    """The matched strings of one rule in text order, for callers that need no offsets."""
-    pattern = pattern_sql(rule.pattern, has_disputed_characters_sql("text"))
-    return apply_sql(f"regexp_extract_all(coalesce(text, ''), {pattern}, 0)", text=text)
-
-
-def resolve_overlaps(*span_arrays: ColumnLike) -> Column:
-    """Disjoint spans in text order.
-
-    Spans are considered by array (an earlier argument wins), then longer first, earlier first, by label
-    and by any further field. Each is kept unless it shares a character with one already kept, so a
-    dropped span blocks nothing. Many spans are first cut into runs at offsets that no span crosses,
-    which keeps the work close to linear.
-    """
-    runs = steps(
-        ordered="sort_array(ranked)",
-        cuts=f"""
-            aggregate(
-                sequence(0, size(ordered) - 1),
-                named_struct('reach', 0, 'cuts', array(0)),
-                (seen, i) -> named_struct(
-                    'reach', greatest(seen.reach, ordered[i].span.end_char),
-                    'cuts', if(i - element_at(seen.cuts, -1) >= {_BLOCK}
-                                   AND ordered[i].span.start_char >= seen.reach,
-                               concat(seen.cuts, array(i)), seen.cuts)),
-                seen -> concat(seen.cuts, array(size(ordered))))""",
-        result="""
-            transform(sequence(1, size(cuts) - 1),
-                      c -> transform(sequence(cuts[c - 1], cuts[c] - 1), i -> ordered[i]))""",
-    )
-    winners = steps(
-        queue="""
-            sort_array(transform(run, entry -> named_struct(
-                'rank', entry.rank, 'shortness', entry.span.start_char - entry.span.end_char,
-                'span', entry.span))).span""",
-        result="""
-            sort_array(aggregate(queue, slice(queue, 1, 0), (kept, span) ->
-                if(exists(kept, k -> k.start_char < span.end_char AND span.start_char < k.end_char),
-                   kept, concat(kept, array(span)))))""",
-    )
-    return apply_sql(
-        steps(
-            ranked="""
-                flatten(transform(arrays, (spans, rank) ->
-                    transform(coalesce(spans, array()), span -> named_struct('span', span, 'rank', rank))))""",
-            result=f"flatten(transform(if(size(ranked) <= {_BLOCK}, array(ranked), {runs}), run -> {winners}))",
-        ),
-        arrays=F.array(*span_arrays),
-    )
-
-
 def label_array(labels: Labels) -> Column:
     """``labels`` as an ARRAY<STRING> column."""
     return labels if isinstance(labels, Column) else F.lit(list(labels)).cast("ARRAY<STRING>")
@@ -176,32 +72,6 @@ def with_surfaces(text: ColumnLike, ranges: ColumnLike) -> Column:
     )
 
 
-def with_overlapping(spans: ColumnLike, others: ColumnLike) -> Column:
-    """One (span, others) per span, with those of ``others`` that share a position with it.
-
-    Touching is not overlapping. Neighbouring spans share one search, so they are best given in text order.
-    """
-
-    def overlapping(candidates: str, start: str, end: str) -> str:
-        return f"filter({candidates}, o -> o.start_char < {end} AND {start} < o.end_char)"
-
-    pair_block = steps(
-        block=f"transform(sequence(first, least(first + {4 * _BLOCK}, size(spans)) - 1), i -> spans[i])",
-        reach="named_struct('low', array_min(block.start_char), 'high', array_max(block.end_char))",
-        nearby=overlapping("others", "reach.low", "reach.high"),
-        result=f"""
-            transform(block, span -> named_struct(
-                'span', span, 'others', {overlapping("nearby", "span.start_char", "span.end_char")}))""",
-    )
-    firsts = f"filter(sequence(0, size(spans), {4 * _BLOCK}), first -> first < size(spans))"
-    return apply_sql(f"flatten(transform({firsts}, first -> {pair_block}))", spans=spans, others=others)
-
-
-def encloses(outer: Column, inner: Column) -> Column:
-    """Whether one span lies wholly inside another."""
-    return (outer["start_char"] <= inner["start_char"]) & (inner["end_char"] <= outer["end_char"])
-
-
 def is_valid_range(start: Column, end: Column, text_length: Column | None = None) -> Column:
     """Whether a range is non-empty, not negative and, given a length, within the text."""
     valid = (start >= 0) & (start < end)

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     halve each time, and the steps end when every component is a star around its root. Both joins are
     salted, because a hub or a giant component puts much of the graph on one key.
     """
-    links = materialize(edges.mapInArrow(_contract_batches, "node STRING, parent STRING"))
+    links = materialize(edges.mapInArrow(_link_within_batches, "node STRING, parent STRING"))
     while True:
         smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
         other_parents = (
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return links.withColumnRenamed("parent", "root")
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _link_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Point each node at the smallest node that its own batch of edges connects it to, which saves steps."""
     for batch in batches:
         parents: dict[str, str] = {}

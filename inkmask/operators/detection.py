@@ -7,8 +7,10 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkmask.functions.matching import find_spans
+from inkmask.functions.overlaps import resolve_overlaps
 from inkmask.functions.patterns import DATE, DATE_PHRASE, NAME_CANDIDATE, PHONE, Rule
-from inkmask.functions.spans import Labels, find_spans, resolve_overlaps, select_spans
+from inkmask.functions.spans import Labels, select_spans
 from inkmask.labels import ENTITY_LABELS, PERSON, PLACE_LABELS
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.recognizer import Recognizer

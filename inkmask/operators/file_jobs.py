@@ -119,7 +119,7 @@ def run_requests(requests: DataFrame, input_root: str, output_root: str, redacto
     with ThreadPoolExecutor(_CONCURRENT_RUNS) as pool:
         for some_runs in batched(outputs.toLocalIterator(), _CONCURRENT_RUNS):
             list(pool.map(prepare_output, some_runs))
-    write_documents(written.where("is_last_run"), output_root)
+    write_documents(written.where("is_superseded IS NOT TRUE"), output_root)
 
     is_written = F.col("status") == WRITTEN
     totals = outcomes.groupBy("run_id").agg(
@@ -188,18 +188,21 @@ def _outcomes(files: DataFrame, redactor: Redactor) -> DataFrame:
             count_changed("text", "redacted").alias("n_masked"),
         )
     )
-    # A popular name is reduced to its winner before the shuffle, and winners are joined back by path.
-    winners = materialize(
-        redacted.where(F.col("status") == OK)
-        .groupBy("run_id", "out_path")
+    # A popular name is reduced to its winner before the shuffle. Only the files that lose are joined back, by
+    # path, so the texts are not shuffled unless there are many of them.
+    decoded = redacted.where(F.col("status") == OK).select("run_id", "path", "out_path")
+    winners = (
+        decoded.groupBy("run_id", "out_path")
         .agg(F.max("path").alias("path"))
-        .withColumn("is_last_run", F.col("run_id") == F.max("run_id").over(Window.partitionBy("out_path")))
-        .drop("out_path")
+        .withColumn("is_superseded", F.col("run_id") < F.max("run_id").over(Window.partitionBy("out_path")))
     )
-    decided = F.when(F.isnull("is_last_run"), COLLIDED).otherwise(WRITTEN)
-    outcomes = redacted.join(winners, ["run_id", "path"], "left").withColumn(
-        "status", F.when(F.col("status") == OK, decided).otherwise(F.col("status"))
+    losers = materialize(
+        decoded.join(winners, decoded.columns, "left")
+        .select("run_id", "path", F.isnull("is_superseded").alias("has_collided"), "is_superseded")
+        .where("has_collided OR is_superseded")
     )
+    decided = F.when(F.col("has_collided"), COLLIDED).when(F.col("status") == OK, WRITTEN).otherwise(F.col("status"))
+    outcomes = redacted.join(losers, ["run_id", "path"], "left").withColumn("status", decided)
     skipped = outcomes.where(F.col("status") != WRITTEN).groupBy("status").agg(F.count("*"), F.min("path"))
     for status, n_files, example in skipped.collect():
         logger.warning("%d file(s) will not be written: %s, for example %s", n_files, status, example)

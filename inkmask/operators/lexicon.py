@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import MASK
-from inkmask.functions.spans import resolve_overlaps, word_tags
+from inkmask.functions.overlaps import resolve_overlaps
+from inkmask.functions.spans import word_tags
 from inkmask.labels import PERSON, PLACE_LABELS
 from inkmask.operators.recognizer import Recognizer, RefinedRecognizer
 from inkmask.operators.term_join import can_occur, with_term_spans

@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import mask_spans, mask_values
+from inkmask.functions.matching import find_spans, find_surfaces
+from inkmask.functions.overlaps import resolve_overlaps
 from inkmask.functions.patterns import DATE_PHRASE, FORMAT_RULES, NAME_CANDIDATE, Rule
-from inkmask.functions.spans import Labels, find_spans, find_surfaces, no_spans, resolve_overlaps, select_spans
+from inkmask.functions.spans import Labels, no_spans, select_spans
 from inkmask.labels import ALL_LABELS, PERSON, PLACE_LABELS, TAG_PREFIXES, TOKEN_LABELS
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.recognizer import PhraseRecognizer, Recognizer

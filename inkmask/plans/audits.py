@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.headers import header_fields
 from inkmask.functions.masking import MASK, count_changed, count_masked_only_in, first_altered_position, masked_runs
+from inkmask.functions.matching import find_surfaces
 from inkmask.functions.patterns import DATE
 from inkmask.functions.reports import parse_statistics_block
-from inkmask.functions.spans import find_surfaces, with_surfaces
+from inkmask.functions.spans import with_surfaces
 from inkmask.operators.detection import detect_rules
 from inkmask.operators.rows import unnest
 from inkmask.operators.rules import usable_rules

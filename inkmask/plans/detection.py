@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmask.functions.spans import find_spans, resolve_overlaps
+from inkmask.functions.matching import find_spans
+from inkmask.functions.overlaps import resolve_overlaps
 from inkmask.operators import detection
 from inkmask.operators.inference import ModelRecognizer
 from inkmask.operators.rows import unnest, with_evaluated

@@ -9,16 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_readable, mask_spans, mask_values
+from inkmask.functions.overlaps import encloses
 from inkmask.functions.responses import parse_response
-from inkmask.functions.spans import (
-    Labels,
-    encloses,
-    is_valid_range,
-    label_array,
-    select_spans,
-    spans_within,
-    with_surfaces,
-)
+from inkmask.functions.spans import Labels, is_valid_range, label_array, select_spans, spans_within, with_surfaces
 from inkmask.labels import ALL_LABELS, CATEGORY_LABELS, ENTITY_LABELS, TOKEN_KINDS, TOKEN_LABELS
 from inkmask.operators.intervals import overlapping_pairs
 from inkmask.operators.rows import unnest, with_evaluated

@@ -7,8 +7,10 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmask.functions.matching import find_surfaces
+from inkmask.functions.overlaps import encloses, with_overlapping
 from inkmask.functions.patterns import LETTER_OR_DIGIT, NAME_CANDIDATE, WORD
-from inkmask.functions.spans import encloses, find_surfaces, select_spans, spans_within, with_overlapping, with_surfaces
+from inkmask.functions.spans import select_spans, spans_within, with_surfaces
 from inkmask.labels import PERSON, PLACE_LABELS
 from inkmask.operators.detection import apply_recognizer
 from inkmask.operators.lexicon import Lexicon, TermMatcher

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkmask.functions import masking, spans
+from inkmask.functions import masking, matching, overlaps, spans
 from inkmask.functions.patterns import FORMAT_RULES
 from inkmask.functions.responses import parse_response
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_LABELS
@@ -32,7 +32,7 @@ def hidden_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensitive model spans that stay unmasked because an overlapping span with a harmless label wins."""
     harmless = F.filter("kept", lambda span: ~span["label"].isin(*ENTITY_LABELS))
     # Kept spans are disjoint, so a sensitive span that overlaps a kept harmless one was dropped.
-    contested = spans.with_overlapping(spans.select_spans("ranges", ENTITY_LABELS), harmless)
+    contested = overlaps.with_overlapping(spans.select_spans("ranges", ENTITY_LABELS), harmless)
     pairs = unnest(_rules_against_model(spark, data_dir), contested, "mail_id")
     return pairs.withColumn("winner", F.explode("others")).select(
         "mail_id",
@@ -51,9 +51,9 @@ def _rules_against_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     answers = {"ranges": read_spread(spark, data_dir, "model_entities")}
     mails = stored_spans.with_stored_ranges(read_spread(spark, data_dir), answers, "mail_id")
-    from_rules = with_origin(spans.find_spans("text", FORMAT_RULES), "rule")
+    from_rules = with_origin(matching.find_spans("text", FORMAT_RULES), "rule")
     from_model = with_origin(spans.with_surfaces("text", "ranges"), "model")
-    return with_evaluated(mails, "kept", spans.resolve_overlaps(from_rules, from_model))
+    return with_evaluated(mails, "kept", overlaps.resolve_overlaps(from_rules, from_model))
 
 
 def select_entities(spark: SparkSession, data_dir: str) -> DataFrame:

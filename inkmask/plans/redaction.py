@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_changed, mask_spans, mask_values
+from inkmask.functions.matching import find_surfaces
 from inkmask.functions.patterns import PHONE
 from inkmask.functions.reports import output_path, span_counts, statistics_block
-from inkmask.functions.spans import find_surfaces
 from inkmask.labels import PERSON, TOKEN_LABELS
 from inkmask.operators.inference import ModelRecognizer
 from inkmask.operators.policies import with_policy

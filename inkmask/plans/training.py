@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_changed, mask_spans
+from inkmask.functions.matching import find_spans, find_surfaces
+from inkmask.functions.overlaps import with_overlapping
 from inkmask.functions.patterns import FORMAT_RULES, NAME_CANDIDATE
-from inkmask.functions.spans import find_spans, find_surfaces, select_spans, with_overlapping
+from inkmask.functions.spans import select_spans
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_KINDS
 from inkmask.learning.classifier import fit_classifier, with_probability
 from inkmask.learning.span_features import candidate_features, entity_features

@@ -13,6 +13,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -26,14 +27,22 @@ OK = "ok"
 UNREADABLE = "unreadable"
 INVALID_UTF8 = "invalid_utf8"
 
-FOLDERS_PER_TASK = 5_000
-FILES_PER_TASK = 20_000
+ENTRIES_PER_TASK = 50_000
+_FOLDERS_PER_TASK = 100
+_FILES_PER_TASK = 20_000
 _FILES_PER_BATCH = 128
 _ENTRIES_PER_BATCH = 10_000
 
-# A file that was found, or a folder in which the rest of a pattern has yet to be looked for.
 _ENTRY_SCHEMA = "search_id BIGINT, path STRING, pattern STRING, is_file BOOLEAN"
-_Entry = tuple[int, str, str | None, bool]
+
+
+class _Entry(NamedTuple):
+    """A file that was found, or a folder in which the rest of a pattern has yet to be looked for."""
+
+    search_id: int
+    path: str
+    pattern: str | None
+    is_file: bool
 
 
 def scan_documents(spark: SparkSession, source: str) -> DataFrame:
@@ -52,11 +61,11 @@ def scan_documents(spark: SparkSession, source: str) -> DataFrame:
     return read_files(find_files(search, root or "."), root or ".").drop("search_id")
 
 
-def find_files(searches: DataFrame, root: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+def find_files(searches: DataFrame, root: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
     """One (search_id, path) per file below ``root`` that a (search_id, pattern) row matches.
 
-    A null pattern matches every file at any depth. Each task walks a bounded number of folders and
-    hands the others back, to be spread over the cluster in the next step.
+    A null pattern matches every file at any depth. A task stops descending once it has found
+    ``entries_per_task`` entries, and hands the remaining folders back to be spread over the cluster.
     """
     location = hadoop.qualified(searches.sparkSession, root)
 
@@ -64,7 +73,7 @@ def find_files(searches: DataFrame, root: str, folders_per_task: int = FOLDERS_P
         folder = open_folder(location)
         for batch in batches:
             schema = pa.schema([field.with_nullable(True) for field in batch.schema])
-            entries = _walk(folder, zip(*batch.to_pydict().values()), folders_per_task)
+            entries = _walk(folder, map(_Entry, *batch.to_pydict().values()), entries_per_task)
             for chunk in batched(entries, _ENTRIES_PER_BATCH):
                 yield pa.record_batch(list(zip(*chunk)), schema=schema)
 
@@ -76,7 +85,7 @@ def find_files(searches: DataFrame, root: str, folders_per_task: int = FOLDERS_P
         pending = entries.where("NOT is_file")
         if pending.isEmpty():
             return reduce(DataFrame.union, found)
-        pending = _spread_paths(pending, folders_per_task)
+        pending = _spread_paths(pending, _FOLDERS_PER_TASK)
 
 
 def _spread_paths(listing: DataFrame, per_task: int) -> DataFrame:
@@ -86,29 +95,36 @@ def _spread_paths(listing: DataFrame, per_task: int) -> DataFrame:
 
 
 def _walk(root: MountedFolder | RemoteFolder, folders: Iterable[_Entry], budget: int) -> Iterator[_Entry]:
-    """The matching files in ``folders`` and in up to ``budget`` of their subfolders; then the other subfolders."""
+    """The matching files in ``folders`` and, while the budget lasts, below them; and the folders left over."""
     queue = deque(folders)
-    while queue:
-        search_id, folder, pattern, _ = queue.popleft()
-        everything = pattern is None
-        segment, deeper, rest = (pattern or "").partition("/")
-        matches = re.compile(".*" if everything else globs.to_regex(segment), re.DOTALL).fullmatch
-        try:
-            # A pattern bounds the depth. Without one, following links to folders might never end.
-            for name, is_folder in root.entries(folder, follow_links=not everything):
-                if not matches(name) or not (everything or is_folder == bool(deeper)):
-                    continue
-                entry = (search_id, posixpath.join(folder, name), None if everything else rest, not is_folder)
-                if is_folder and budget:
-                    budget -= 1
-                    queue.append(entry)
-                else:
-                    yield entry
-        except (FileNotFoundError, NotADirectoryError):
-            continue
-        except PermissionError:
-            # Listed like a file, the folder is reported as unreadable instead of being passed over.
-            yield search_id, folder, None, True
+    n_required = len(queue)
+    while queue and (n_required > 0 or budget > 0):
+        n_required -= 1
+        for entry in _matching_entries(root, queue.popleft()):
+            budget -= 1
+            if entry.is_file or budget <= 0:
+                yield entry
+            else:
+                queue.append(entry)
+    yield from queue
+
+
+def _matching_entries(root: MountedFolder | RemoteFolder, folder: _Entry) -> Iterator[_Entry]:
+    """What the first segment of the folder's pattern matches in it: files if it is the last, else folders."""
+    everything = folder.pattern is None
+    segment, deeper, rest = (folder.pattern or "").partition("/")
+    matches = re.compile(globs.to_regex(segment)).fullmatch
+    try:
+        # A pattern bounds the depth. Without one, following links to folders might never end.
+        for name, is_folder in root.entries(folder.path, follow_links=not everything):
+            if everything or (matches(name) and is_folder == bool(deeper)):
+                path = posixpath.join(folder.path, name)
+                yield _Entry(folder.search_id, path, None if everything else rest, not is_folder)
+    except (FileNotFoundError, NotADirectoryError):
+        return
+    except PermissionError:
+        # Listed like a file, the folder is reported as unreadable instead of being passed over.
+        yield folder._replace(is_file=True)
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
@@ -124,7 +140,7 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
                 yield part.append_column("content", pa.array(contents, pa.binary()))
 
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    return _spread_paths(files, FILES_PER_TASK).mapInArrow(read, schema)
+    return _spread_paths(files, _FILES_PER_TASK).mapInArrow(read, schema)
 
 
 def _read_or_none(folder: MountedFolder | RemoteFolder, path: str) -> bytes | None:

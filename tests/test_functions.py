@@ -8,7 +8,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from inkmask.functions import masking, patterns, reports, spans
+from inkmask.functions import masking, matching, overlaps, patterns, reports, spans
 from inkmask.labels import labels_for
 from tests.support import naive
 
@@ -20,6 +20,7 @@ texts = st.text("ab█ \n😀\ufeff", max_size=24)
 offsets = st.none() | st.integers(-3, 30)
 ranges = st.lists(st.tuples(offsets, offsets), max_size=6)
 RANGES = "ARRAY<STRUCT<start_char INT, end_char INT>>"
+TWO_ARRAYS = f"own {spans.SPANS}, others {spans.SPANS}"
 
 FRAGMENTS = [*"+-()./, \n_1²é\u0301𐐀ⓐ‿\x0e A", "202", "555", "0101", "14", "2001", "٢٠٢", "May", "ſept", "Ann", "today"]
 
@@ -67,7 +68,7 @@ def test_python_and_the_patterns_agree_on_what_a_letter_or_digit_is():
 )
 def test_formats(spark, rule, whole_matches, non_matches):
     rows = [(text,) for text in whole_matches + non_matches]
-    found = evaluate(spark, "text STRING", rows, spans.find_surfaces("text", rule))
+    found = evaluate(spark, "text STRING", rows, matching.find_surfaces("text", rule))
     assert found == [[text] for text in whole_matches] + [[] for _ in non_matches]
 
 
@@ -81,7 +82,7 @@ def test_find_spans_agrees_with_a_plain_scan(spark, draw):
         patterns.NAME_CANDIDATE: naive.CANDIDATE,
     } | {patterns.Rule("OWN", p): p for p in (r"\w+", r"[^\W\d]\B.", r"\W\b", r"\b", r"(?m).$", r".\Z", r"\\b|\d\s")}
     rows = [("".join(draw.choices(FRAGMENTS, k=draw.choice([0, 5, 40, 900]))),) for _ in range(80)]
-    found = evaluate(spark, "text STRING", rows, spans.find_spans("text", list(plain)))
+    found = evaluate(spark, "text STRING", rows, matching.find_spans("text", list(plain)))
     assert found == [[s for rule, p in plain.items() for s in naive.matches(p, text, rule.label)] for (text,) in rows]
 
 
@@ -89,7 +90,7 @@ def test_find_spans_agrees_with_a_plain_scan(spark, draw):
 @given(st.randoms(use_true_random=True))
 def test_resolve_overlaps_agrees_with_trying_every_pair(spark, draw):
     rows = [(some_spans(draw), some_spans(draw)) for _ in range(60)]
-    kept = evaluate(spark, f"strong {spans.SPANS}, weak {spans.SPANS}", rows, spans.resolve_overlaps("strong", "weak"))
+    kept = evaluate(spark, TWO_ARRAYS, rows, overlaps.resolve_overlaps("own", "others"))
     assert kept == [naive.resolve(*row) for row in rows]
 
 
@@ -97,7 +98,7 @@ def test_resolve_overlaps_agrees_with_trying_every_pair(spark, draw):
 @given(st.randoms(use_true_random=True))
 def test_with_overlapping_agrees_with_trying_every_pair(spark, draw):
     rows = [(some_spans(draw), some_spans(draw)) for _ in range(30)]
-    paired = evaluate(spark, f"own {spans.SPANS}, others {spans.SPANS}", rows, spans.with_overlapping("own", "others"))
+    paired = evaluate(spark, TWO_ARRAYS, rows, overlaps.with_overlapping("own", "others"))
     assert paired == [[(span, [o for o in others if naive.overlap(span, o)]) for span in own] for own, others in rows]
 
 
