@@ -70,7 +70,7 @@ def touched_by_terms(docs: DataFrame, terms: Lexicon, text: str = "text") -> Dat
     if terms.local_entries is None:
         return docs
     if not terms.local_entries:
-        return docs.limit(0)
+        return docs.where(F.lit(False))
     automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
     for term, _, _ in terms.local_entries:
         automaton.add_word(term.partition(MASK)[0].casefold())

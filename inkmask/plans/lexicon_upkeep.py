@@ -111,7 +111,7 @@ def grow_name_lexicon(
         .selectExpr("substring_index(sighting, ' ', 1) AS context", "substring_index(sighting, ' ', -1) AS word", "n")
         .join(materialize(lexicon_words), "word", "left")
     )
-    added = pairs.select("word", F.lit(0).alias("round_no")).limit(0)
+    added = pairs.select("word", F.lit(0).alias("round_no")).where(F.lit(False))
     for iteration in count(1):
         judged = pairs.join(added, "word", "left")
         n_known = F.sum(F.when(F.col("is_name") | F.isnotnull("round_no"), F.col("n")))

@@ -33,6 +33,7 @@ def odd_archive(spark, tmp_path_factory):
     return Archive(write_archive(tmp_path_factory.mktemp("odd"), odd_tables()))
 
 
-@pytest.fixture(params=["odd", "sample"])
-def archive(request):
-    return request.getfixturevalue(f"{request.param}_archive")
+@pytest.fixture(scope="session")
+def archive(spark, sample_archive, tmp_path_factory):
+    """The odd rows and the sample in one archive, so that one run of a job covers both."""
+    return Archive(write_archive(tmp_path_factory.mktemp("both"), odd_tables(), plus=sample_archive.folder))

@@ -138,11 +138,16 @@ RESPONSES = [
 ]
 
 
-def write_archive(folder, tables):
-    """Write every table of an archive, empty unless ``tables`` has rows for it. Needs an active session."""
+def write_archive(folder, tables, plus=None):
+    """Write every table of an archive, empty unless ``tables`` has rows for it. Needs an active session.
+
+    ``plus`` is the folder of another archive whose rows are added, with their ids moved out of the way.
+    """
     for name, ddl in SCHEMAS.items():
         schema = to_arrow_schema(StructType.fromDDL(ddl))
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
+        for row in pq.read_table(f"{plus}/{name}.parquet").to_pylist() if plus else ():
+            rows.append({column: value + 10**6 if column.endswith("_id") else value for column, value in row.items()})
         pq.write_table(pa.Table.from_pylist(rows, schema), f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -158,7 +163,7 @@ def odd_tables(seed=7):
     ]
     entities = _model_rows(draw, emails, ["PERSON", "PERSON", "DATE", "GPE", "ORG", "TIME", "person", None])
     tags = _model_rows(draw, emails, ["B-PER", "I-PER", "I-PER", "B-LOC", "I-LOC", "I-ORG", "b-per", "B-", None])
-    spans = {i: [row[2:5] for row in entities if row[0] == i and draw.random() < 0.5] for i, *_ in emails}
+    spans = {i: [_span(*row[2:5]) for row in entities if row[0] == i and draw.random() < 0.5] for i, *_ in emails}
     return {
         "emails": emails,
         "documents": [(mail[0], mail[4]) for mail in emails],
@@ -180,6 +185,10 @@ def _maybe(draw, value):
     return None if draw.random() < 0.06 else value
 
 
+def _span(start, end, label):
+    return {"start_char": start, "end_char": end, "label": label}
+
+
 def _time(draw):
     return START + timedelta(hours=draw.choice([0, 4, 12, 24, 36, 700]), microseconds=draw.choice([0, 0, 1, 999_999]))
 
@@ -227,8 +236,7 @@ def _trials(draw, entities):
     answers = [(draw.randrange(-2, 20), response) for response in RESPONSES]
     for mail_id in [*range(-2, 30), *range(10), 999]:
         own = [row[2:5] for row in entities if row[0] == mail_id]
-        items = [{"start_char": start, "end_char": end, "label": label} for start, end, label in own]
-        answers.append((mail_id, json.dumps({"ents": items})))
+        answers.append((mail_id, json.dumps({"ents": [_span(*entity) for entity in own]})))
         answers.append((mail_id, json.dumps([{"start": s, "end": e, "entity": "B-PER"} for s, e, _ in own[:3]])))
     draw.shuffle(answers)
     return [(i, mail_id, draw.choice(["small", "large"]), response) for i, (mail_id, response) in enumerate(answers)]

@@ -2,11 +2,19 @@ from bisect import bisect_left, bisect_right
 from collections import Counter
 from itertools import pairwise
 
+import pytest
+
 from inkmask.plans import training
 from tests.support import naive
 from tests.support.archive import assert_rows, confusion, f1, grouped, valid_ranges
 
 
+@pytest.fixture(params=["odd", "sample"])
+def archive(request):
+    """Each archive alone, because the odd rows' labels are random and would spoil the scores."""
+    return request.getfixturevalue(f"{request.param}_archive")
+
+
 def has_enough_examples(archive):
     return len(archive.labelled("train")) >= 100
 
