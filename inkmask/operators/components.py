@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.operators.skew import salted_join
-from inkmask.sources.scratch import materialize
+from inkmask.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     halve each time, and the steps end when every component is a star around its root. Both joins are
     salted, because a hub or a giant component puts much of the graph on one key.
     """
-    links = materialize(edges.mapInArrow(_link_within_batches, "node STRING, parent STRING"))
+    links = stored = materialize(edges.mapInArrow(_link_within_batches, "node STRING, parent STRING"))
     while True:
         smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
         other_parents = (
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             smallest, smallest.toDF("smallest", "grandparent"), "smallest", spread_by="node"
         ).selectExpr("node", "grandparent AS parent", "grandparent != smallest AS moved")
         step = materialize(skipped.union(other_parents))
-        links = step.drop("moved")
+        release(stored)
+        links, stored = step.drop("moved"), step
         if step.where("moved").isEmpty():
             return links.withColumnRenamed("parent", "root")
 

@@ -1,4 +1,4 @@
-"""Path lookups through the file system that Spark itself would use for the path."""
+"""Path operations through the file system that Spark itself would use for the path."""
 
 from __future__ import annotations
 
@@ -26,6 +26,21 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_temporary_folder(spark: SparkSession, path: str) -> str:
+    """Make a new folder that is removed when the application ends, and return its path."""
+    file_system, location = _resolve(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"Cannot make a new folder at {path}")
+    file_system.deleteOnExit(location)
+    return path
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,38 +1,69 @@
-"""Scratch space on shared storage, where intermediate results survive the loss of executors."""
+"""Scratch space on shared storage, where intermediate results survive the loss of executors.
+
+Each application makes one folder of its own below the shared folder, and removes it when it ends.
+"""
 
 from __future__ import annotations
 
-import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inkmask.sources import hadoop
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_own_folders: dict[str, str] = {}
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unused path below the shared folder that ``spark.checkpoint.dir`` names."""
-    return f"{_shared_folder(spark).rstrip('/')}/{name}-{uuid4().hex}"
+    """A new, unused path that every executor can reach. What is written there lasts as long as the application."""
+    shared = _shared_folder(spark).rstrip("/")
+    if shared not in _own_folders:
+        _own_folders[shared] = hadoop.make_temporary_folder(spark, f"{shared}/inkmask-{uuid4().hex}")
+    return f"{_own_folders[shared]}/{name}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that table, which cuts their lineage."""
+    """Compute ``rows`` once into a scratch table and return that table, which cuts their lineage.
+
+    The shuffle files that led up to the table are no longer needed, and are freed at once.
+    """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing reads from them any more."""
+    for table in tables:
+        hadoop.remove(table.sparkSession, _table_paths.pop(table))
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, or else its warehouse."""
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if not spark.sparkContext.master.startswith("local"):
+    warehouse = hadoop.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    return _local_folder().name
+    return warehouse
 
 
-@cache
-def _local_folder() -> tempfile.TemporaryDirectory:
-    """The scratch folder of a single-machine session. It lasts as long as this process."""
-    return tempfile.TemporaryDirectory(prefix="inkmask-", ignore_cleanup_errors=True)
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
