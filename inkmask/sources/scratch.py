@@ -5,8 +5,9 @@ Each application makes one folder of its own below the shared folder, and remove
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -19,6 +20,7 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 _own_folders: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("tables to release")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -40,6 +42,7 @@ def materialize(rows: DataFrame) -> DataFrame:
         rows.write.parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
+    _scope.get([]).append(table)
     return table
 
 
@@ -49,6 +52,25 @@ def release(*tables: DataFrame) -> None:
         hadoop.remove(table.sparkSession, _table_paths.pop(table))
 
 
+@contextmanager
+def releasing() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release the tables made inside this block when it ends, except those passed to the function that it gives."""
+    made: list[DataFrame] = []
+    outer = _scope.get([])
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(table)
+        outer.append(table)
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        release(*(table for table in made if table in _table_paths))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or else its warehouse."""
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
