@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from inkmask.llm.corpus import read_documents, read_table
 from inkmask.llm.decontamination import flag_contaminated
 from inkmask.llm.exact_dedup import DigestIndex
+from inkmask.llm.jaccard_join import near_duplicate_groups
+from inkmask.llm.language_model import score_documents
 from inkmask.llm.quality import train_quality_model
 from inkmask.llm.secret_scan import GENERIC_RULES, scan_secrets
+from inkmask.llm.segmentation import sample_segmentations
 from inkmask.llm.sharding import assign_shards
 from inkmask.llm.token_counts import count_tokens
 from inkmask.sources.scratch import scratch_path
@@ -76,6 +79,21 @@ def sharded_documents(spark: SparkSession, data_dir: str, n_shards: int = 256) -
     return assign_shards(read_table(spark, data_dir, "documents"), range(n_shards))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a recurrent model that learns from nine tenths of the documents."""
+    return score_documents(read_documents(spark, data_dir), F.crc32(F.col("doc_id").cast("string")) % 10 == 0)
+
+
+def sampled_segmentations(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Three different SentencePiece encodings of each document, with their scores and a check of their decoding."""
+    return sample_segmentations(read_documents(spark, data_dir), tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates and its number of links, by 5-word shingles and a similarity of 0.8."""
+    return near_duplicate_groups(read_documents(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of ``benchmark``, even with a few words changed."""
     return flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
