@@ -39,7 +39,7 @@ def keep_rows(docs: DataFrame, handles: DataFrame, key: str, text: str) -> DataF
     Among rows that agree in key and text, the choice depends on their other columns, not on their order.
     """
     handle, place = unused_name(docs, "handle"), unused_name(docs, "place")
-    others = [docs[number] for number, name in enumerate(docs.columns) if name != text]
+    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != text]
     first = F.row_number().over(Window.partitionBy(handle).orderBy(F.struct(*others).cast("string")))
     distinct = docs.withColumn(handle, row_handle(key, text)).withColumn(place, first).where(F.col(place) == 1)
     return distinct.join(handles.toDF(handle), handle, "left_semi").drop(handle, place)
