@@ -20,8 +20,22 @@ class Rule(NamedTuple):
     rule_id: int | None = None
 
 
-LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
-NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]"
+# The code points of the letters and digits of Unicode 14 to 15.1. Python knows them, but Java 17 does not.
+_RECENT_CODE_POINTS = """
+    870-887 889-88E 8B5 8C8-8C9 C5D CDD 170D 171F 1B4C 2C2F 2C5F 9FFD-9FFF A7C0-A7C1 A7D0-A7D1 A7D3 A7D5-A7D9
+    A7F2-A7F4 10570-1057A 1057C-1058A 1058C-10592 10594-10595 10597-105A1 105A3-105B1 105B3-105B9 105BB-105BC
+    10780-10785 10787-107B0 107B2-107BA 10F70-10F81 11071-11072 11075 1123F-11240 11740-11746 11AB0-11ABF 11F02
+    11F04-11F10 11F12-11F33 11F50-11F59 12F90-12FF0 1342F 13441-13446 16A70-16ABE 16AC0-16AC9 1AFF0-1AFF3
+    1AFF5-1AFFB 1AFFD-1AFFE 1B11F-1B122 1B132 1B155 1D2C0-1D2D3 1DF00-1DF1E 1DF25-1DF2A 1E030-1E06D 1E290-1E2AD
+    1E4D0-1E4EB 1E4F0-1E4F9 1E7E0-1E7E6 1E7E8-1E7EB 1E7ED-1E7EE 1E7F0-1E7FE 2A6DE-2A6DF 2B735-2B739 2EBF0-2EE5D
+    31350-323AF
+"""
+_RECENT_RANGES = "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _RECENT_CODE_POINTS).split())
+# The list is only consulted for code points that the JVM takes for unassigned.
+_LETTERS_AND_DIGITS = rf"\p{{L}}\p{{N}}[\p{{Cn}}&&[{_RECENT_RANGES}]]"
+
+LETTER_OR_DIGIT = f"[{_LETTERS_AND_DIGITS}]"
+NOT_LETTER_OR_DIGIT = f"[^{_LETTERS_AND_DIGITS}]"
 
 # The look-ahead that opens each built-in pattern lists the characters that a match can start with.
 # It changes no result and spares the scan from trying every alternative at every position.
@@ -72,19 +86,18 @@ _NEVER_EMPTY = {rule.pattern for rule in (PHONE, DATE, DATE_PHRASE, NAME_CANDIDA
 # Escapes that both languages know but read differently. They keep the meaning that they have in Python.
 _READ_DIFFERENTLY = {r"\Z": r"\z", r"\v": r"\x0b"}
 
-# The JVM looks behind by whole code points only in a pattern that holds a supplementary character.
-# U+10000 is a letter, so it adds nothing to the class.
-_WORD_CHARACTER = "[\\p{L}\\p{N}_\U00010000]"
+# The JVM looks behind by whole code points only in a pattern that holds a supplementary character, as this does.
+_WORD_CHARACTER = f"[_{_LETTERS_AND_DIGITS}]"
 _SPELLED_OUT = {
     r"\w": _WORD_CHARACTER,
-    r"\W": r"[^\p{L}\p{N}_]",
+    r"\W": f"[^_{_LETTERS_AND_DIGITS}]",
     r"\b": "(?:(?<={w})(?!{w})|(?<!{w})(?={w}))".format(w=_WORD_CHARACTER),
     r"\B": "(?:(?<={w})(?={w})|(?<!{w})(?!{w}))".format(w=_WORD_CHARACTER),
 }
 
 # Where the JVM's word characters differ from ours: it adds combining marks, connectors, joiners and
-# enclosed letters, and it leaves out numbers such as superscripts and fractions.
-_DISPUTED_CHARACTERS = r"\p{M}\p{Pc}\p{IsJoin_Control}[\p{So}&&\p{IsAlphabetic}]\p{No}"
+# enclosed letters, and it leaves out numbers such as superscripts and fractions, and recent letters.
+_DISPUTED_CHARACTERS = r"\p{M}\p{Pc}\p{IsJoin_Control}[\p{So}&&\p{IsAlphabetic}]\p{No}\p{Cn}"
 _UNDISPUTED_TEXT = rf"\A(?:[\x00-\xb1]++|█++|[^{_DISPUTED_CHARACTERS}])*+\z"
 
 
@@ -99,6 +112,12 @@ def jvm_pattern(pattern: str, *, spell_out_words: bool = False) -> str:
     return f"(?Ud)(?:{pattern}(?x)\n)" + r"(?![\x{DC00}-\x{DFFF}])"
 
 
+def repeats_a_group(pattern: str) -> bool:
+    """Whether a group may be repeated a hundred times or more. The JVM needs stack space for each repetition."""
+    unescaped = re.sub(r"(?s)\\.", "x", pattern)
+    return re.search(r"\)\s*(?:[*+]|\{\d*,\}|\{(?:\d*,)?\d{3})", unescaped) is not None
+
+
 def has_disputed_characters_sql(text: str) -> str:
     """SQL for whether the JVM's own word boundaries could be wrong for the variable ``text``."""
     return f"octet_length({text}) != length({text}) AND {text} NOT RLIKE {sql_string(_UNDISPUTED_TEXT)}"

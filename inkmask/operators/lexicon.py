@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Collection
+from contextvars import Context
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -14,10 +16,12 @@ from inkmask.functions.overlaps import resolve_overlaps
 from inkmask.functions.spans import word_tags
 from inkmask.labels import PERSON, PLACE_LABELS
 from inkmask.operators.recognizer import Recognizer, RefinedRecognizer
-from inkmask.operators.term_join import can_occur, with_term_spans
-from inkmask.operators.term_lookup import term_finder
+from inkmask.operators.term_join import TermJoin
+from inkmask.operators.term_lookup import can_occur, term_finder
 from inkmask.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # What the index of a broadcast lexicon may take up in a Python worker: about half a million terms.
 BROADCAST_LIMIT_BYTES = 160 * 1024 * 1024
 _INDEX_BYTES_PER_ENTRY = 300
@@ -34,12 +38,11 @@ class Lexicon:
     3. ambiguous words such as given names, accepted only inside a capitalised name candidate.
 
     The lexicon is measured first. Within ``broadcast_limit`` bytes it is sent to the executors and no
-    document is shuffled; beyond that it is joined with the documents' words, with the same result.
+    document is shuffled; beyond that it is joined with the stretches of text that may be terms, with the same result.
     """
 
     def __init__(self, entries: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
-        usable = can_occur("term") & F.col("label").isNotNull()
-        self.entries = entries.where(usable).select("term", "label", "tier")
+        self.entries = entries.select("term", "label", "tier").dropna().where(F.col("tier").isin(1, 2, 3))
         self.broadcast_limit = broadcast_limit
 
     def matcher(
@@ -63,11 +66,14 @@ class Lexicon:
 
     @cached_property
     def local_entries(self) -> list[tuple[str, str, int]] | None:
-        """The entries, if they are within the broadcast limit."""
+        """The entries that can occur, if they are within the broadcast limit."""
         entry_size = F.octet_length("term") + F.octet_length("label") + _INDEX_BYTES_PER_ENTRY
         if (self.entries.agg(F.sum(entry_size)).collect()[0][0] or 0) > self.broadcast_limit:
             return None
-        return list(zip(*(column.to_numpy().tolist() for column in self.entries.toArrow().columns)))
+        entries = zip(*(column.to_numpy().tolist() for column in self.entries.toArrow().columns))
+        if not (usable := [entry for entry in entries if can_occur(entry[0])]):
+            logger.warning("The lexicon has no usable term, so it finds no name or place.")
+        return usable
 
 
 @dataclass(frozen=True)
@@ -82,10 +88,8 @@ class TermMatcher:
     def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
         if self.lexicon.local_entries is not None:
             return docs.withColumn(into, self._find_terms(text))
-        terms = self.lexicon.entries.where(F.col("tier").isin(list(self.tiers)))
-        if self.labels is not None:
-            terms = terms.where(F.col("label").isin(list(self.labels)))
-        return with_term_spans(materialize(docs), terms, key, text, into, ignore_case=self.ignore_case)
+        # The join reads its input twice, which would repeat the passes before this one.
+        return self._join.annotate(materialize(docs), key, text, into)
 
     def annotate_phrases(self, docs: DataFrame, key: str, phrases: str, into: str) -> DataFrame:
         # Context cannot sway a lexicon, so the phrases are searched as one text, set apart by blocks.
@@ -93,6 +97,14 @@ class TermMatcher:
         found = self.annotate(joined, key, "_joined_phrases", into).drop("_joined_phrases")
         return found.withColumn(into, F.filter(into, lambda span: ~span["surface"].contains(MASK)))
 
+    @cached_property
+    def _join(self) -> TermJoin:
+        terms = self.lexicon.entries.where(F.col("tier").isin(list(self.tiers)))
+        if self.labels is not None:
+            terms = terms.where(F.col("label").isin(list(self.labels)))
+        # In a context of its own, the prepared table outlives the step that first needs it.
+        return Context().run(TermJoin, terms, ignore_case=self.ignore_case)
+
     @cached_property
     def _find_terms(self) -> Callable[[str], Column]:
         entries = (

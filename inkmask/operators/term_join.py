@@ -1,4 +1,4 @@
-"""Finding the terms of a table of any size, with equi-joins."""
+"""Finding the terms of a table of any size, with an equi-join behind a Bloom filter."""
 
 from __future__ import annotations
 
@@ -9,112 +9,85 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmask.functions.binding import ColumnLike, apply_sql
-from inkmask.functions.patterns import LETTER_OR_DIGIT, WORD
-from inkmask.functions.spans import no_spans, with_surfaces
-from inkmask.operators.batches import TextBatch, map_text_batches
-from inkmask.operators.rows import unnest
+from inkmask.functions.spans import SPANS, no_spans
+from inkmask.operators.batches import TextBatch, text_batches
+from inkmask.operators.bloom import BloomFilter
+from inkmask.operators.rows import unnest, with_evaluated
+from inkmask.operators.skew import salted_join
+from inkmask.operators.term_lookup import can_occur, counts_between, filtered_stretches, term_signatures
 from inkmask.sources.scratch import materialize
 
+_ODD_MULTIPLIER = np.int64(0x5851F42D4C957F2D)
 
-def can_occur(term: ColumnLike) -> Column:
-    """Whether a term begins and ends with a letter or digit. Other terms never occur."""
-    return F.regexp_like(term, F.lit(rf"(?s)\A{LETTER_OR_DIGIT}(?:.*{LETTER_OR_DIGIT})?\z"))
 
+class TermJoin:
+    """A recognizer of all occurrences, overlapping ones included, of the (term, label) rows of ``terms``.
 
-def term_occurrences(
-    docs: DataFrame,
-    terms: DataFrame,
-    key: str,
-    text: str = "text",
-    *,
-    scope: Sequence[str] = (),
-    ignore_case: bool = False,
-) -> DataFrame:
-    """One row (key and span) per occurrence of the (term, label) rows of ``terms``, overlaps included.
+    The terms stay in a table; only a filter of their checksums, of bounded size, goes to the executors. It lets
+    through few stretches of text that are not terms, and only those it lets through are shuffled. The join is
+    salted, because one name can stand in a large share of the documents.
 
-    Words are joined with the terms' first words, which tells how many words a term can have at that place.
-    Those stretches are then cut from the text and joined with the terms themselves. A first word that
-    thousands of terms share therefore costs one row per distinct length, not one per term.
-
-    A term only applies to documents that agree with it in the ``scope`` columns. Scope and word are
-    hashed together, so a scope that holds much of the data is spread over all partitions.
+    A term only applies to documents that agree with it in the ``scope`` columns.
     """
 
-    def comparable(value: Column) -> Column:
-        return F.lower(value) if ignore_case else value
-
-    def head(word: Column) -> Column:
-        # A sigma takes its final form depending on what follows the word, so heads ignore the form.
-        return F.xxhash64(*scope, F.translate(F.lower(word), "ς", "σ") if ignore_case else word)
-
-    term = F.col("term")
-    usable = terms.where(can_occur(term) & F.col("label").isNotNull())
-    terms = materialize(usable.select(*scope, term, "label").distinct())
-    term_words = _words(term)
-    lengths = (
-        terms.select(*scope, F.explode(F.array_distinct(F.array(term, comparable(term)))).alias("term"))
-        .select(head(term_words[0]).alias("head"), F.size(term_words).alias("n_words"))
-        .distinct()
-    )
-    # Spark does not expect a document to explode into many rows. The hints keep it from broadcasting them.
-    stretches = (
-        docs.select(key, *scope, F.posexplode(_words(text)).alias("first", "word"))
-        .select(key, "first", head(F.col("word")).alias("head"))
-        .hint("merge")
-        .join(lengths, "head")
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("first", "n_words")).alias("_stretches"))
-    )
-    ranges = apply_sql(
-        """
-        transform(filter(stretches, s -> 2 * (s.first + s.n_words) <= size(edges)), s -> named_struct(
-            'start_char', edges[2 * s.first], 'end_char', edges[2 * (s.first + s.n_words) - 1], 'label', ''))""",
-        stretches="_stretches",
-        edges=_word_edges(text),
-    )
-    candidates = (
-        unnest(docs.join(stretches.hint("merge"), key), with_surfaces(text, ranges), key, *scope)
-        .drop("label")
-        .withColumn("term", comparable(F.col("surface")))
-    )
-    known = terms.select(*scope, comparable(term).alias("term"), "label")
-    occurrences = candidates.hint("merge").join(known.distinct() if ignore_case else known, [*scope, "term"])
-    return occurrences.select(key, "start_char", "end_char", "label", "surface")
-
-
-def with_term_spans(
-    docs: DataFrame,
-    terms: DataFrame,
-    key: str,
-    text: str,
-    into: str,
-    *,
-    scope: Sequence[str] = (),
-    ignore_case: bool = False,
-) -> DataFrame:
-    """Add the column ``into`` with each document's :func:`term_occurrences`. Reads ``docs`` three times."""
-    spans = (
-        term_occurrences(docs, terms, key, text, scope=scope, ignore_case=ignore_case)
-        .groupBy(key)
-        .agg(F.collect_list(F.struct("start_char", "end_char", "label", "surface")).alias(into))
-    )
-    return docs.join(spans.hint("merge"), key, "left").select(*docs.columns, F.coalesce(into, no_spans()).alias(into))
-
-
-def _words(text: ColumnLike) -> Column:
-    return F.regexp_extract_all(text, F.lit(WORD.pattern), 0)
-
-
-def _word_edges(text: ColumnLike) -> Column:
-    """The start and the end of each word in turn. For matches this dense, NumPy is ten times faster than SQL."""
-
-    def edges_of(batch: TextBatch) -> pa.Array:
-        edges = np.column_stack([batch.word_starts, batch.word_ends]) - batch.text_starts[batch.word_texts, None]
-        return pa.ListArray.from_arrays(2 * batch.first_words, pa.array(edges.ravel(), pa.int32()))
-
-    @F.arrow_udf("ARRAY<INT>")
-    def word_edges(texts: pa.Array) -> pa.Array:
-        return map_text_batches(texts, edges_of)
-
-    return word_edges(text)
+    def __init__(self, terms: DataFrame, *, scope: Sequence[str] = (), ignore_case: bool = False):
+        self._scope, self._fold = scope, str.lower if ignore_case else str
+        described = with_evaluated(terms.dropna(subset=["term", "label"]), "_term", self._describe("term"))
+        self._terms = materialize(
+            described.where("_term.can_occur")
+            .groupBy(self._scoped("_term.folded"), "_term.hash", "_term.fewest", "_term.most")
+            .agg(F.collect_set("label").alias("labels"))
+        )
+        self._word_counts = counts_between(self._terms.select("fewest", "most").distinct().collect())
+        self._filter = BloomFilter(self._terms.select("hash"))
+
+    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
+        """Add the column ``into`` with each document's occurrences. Reads ``docs`` twice."""
+        candidates = materialize(self.candidates(docs, key, text))
+        spans = (
+            salted_join(candidates.hint("merge"), self._terms.select("_term", "labels").hint("merge"), "_term", key)
+            .withColumn("label", F.explode("labels"))
+            .groupBy(key)
+            .agg(F.collect_list(F.struct("start_char", "end_char", "label", "surface")).alias(into))
+        )
+        joined = docs.join(spans.hint("merge"), key, "left")
+        return joined.select(*docs.columns, F.coalesce(into, no_spans()).alias(into))
+
+    def candidates(self, docs: DataFrame, key: str, text: str) -> DataFrame:
+        """One row per stretch of whole words that passes the filter. This step does not shuffle."""
+        probe, word_counts, fold = self._filter.probe, self._word_counts, self._fold
+
+        def find(batch: TextBatch, scopes: np.ndarray) -> pa.Array:
+            of_words = scopes[batch.word_texts]
+            starts, ends = filtered_stretches(batch, word_counts, lambda sums: probe(_hash(sums, of_words[: len(sums)])))
+            return batch.spans(starts, ends, [fold(stretch) for stretch in batch.cut(starts, ends)])
+
+        @F.arrow_udf(SPANS)
+        def find_candidates(texts: pa.Array, scopes: pa.Array) -> pa.Array:
+            return pa.concat_arrays([find(batch, scopes[rows].to_numpy()) for rows, batch in text_batches(texts)])
+
+        found = unnest(docs, find_candidates(text, self._scope_hash()), key, *self._scope)
+        return found.select(key, "start_char", "end_char", "surface", self._scoped("label"))
+
+    def _describe(self, term: str) -> Column:
+        fold = self._fold
+
+        @F.arrow_udf("STRUCT<can_occur BOOLEAN, folded STRING, hash BIGINT, fewest BIGINT, most BIGINT>")
+        def describe_terms(terms: pa.Array, scopes: pa.Array) -> pa.Array:
+            spellings = terms.to_pylist()
+            folded = [fold(spelling) for spelling in spellings]
+            checksums, fewest, most = term_signatures(folded)
+            fields = [list(map(can_occur, spellings)), folded, _hash(checksums, scopes.to_numpy()), fewest, most]
+            return pa.StructArray.from_arrays(fields, ["can_occur", "folded", "hash", "fewest", "most"])
+
+        return describe_terms(term, self._scope_hash())
+
+    def _scoped(self, folded: str) -> Column:
+        return F.struct(*self._scope, F.col(folded).alias("folded")).alias("_term")
+
+    def _scope_hash(self) -> Column:
+        return F.xxhash64(F.lit(0), *self._scope)
+
+
+def _hash(checksums: np.ndarray, scopes: np.ndarray) -> np.ndarray:
+    return (checksums + scopes) * _ODD_MULTIPLIER

@@ -1,8 +1,12 @@
-"""Finding the terms of a small lexicon without a shuffle, by looking them up in a broadcast index."""
+"""Finding the terms of a small lexicon without a shuffle, by looking them up in a broadcast index.
+
+What a word is, and what its lower case is, is decided here for terms and texts alike. The join for large
+lexicons uses the same functions, so that the size of a lexicon never changes what is found.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from hashlib import blake2b
 
 import numpy as np
@@ -16,6 +20,13 @@ from inkmask.operators.batches import TextBatch, map_text_batches
 
 # With this many slots per term, about one stretch in as many passes the filter without being a term.
 _FILTER_SLOTS_PER_TERM = 64
+# The lower case of a dotted capital I ends with this mark, which is no letter and so splits the word.
+_DOT_ABOVE = "̇"
+
+
+def can_occur(term: str) -> bool:
+    """Whether a term begins and ends with a letter or digit. Other terms never occur."""
+    return term[:1].isalnum() and term[-1].isalnum()
 
 
 def term_finder(
@@ -28,24 +39,22 @@ def term_finder(
     """
     labels_by_term: dict[str, tuple[str, ...]] = {}
     label_sets: dict[tuple[str, ...], tuple[str, ...]] = {}
-    spellings = set()
     for term, label in entries:
         folded = term.lower() if ignore_case else term
-        spellings.update((term, folded))
         if label not in (known := labels_by_term.get(folded, ())):
             labels = (*known, label)
             labels_by_term[folded] = label_sets.setdefault(labels, labels)
 
-    terms = TextBatch(list(spellings))
-    word_counts = np.unique(np.diff(terms.first_words)).tolist()
+    checksums, fewest, most = term_signatures(list(labels_by_term))
+    word_counts = counts_between(set(zip(fewest.tolist(), most.tolist())))
     slot_mask = (1 << (len(labels_by_term) * _FILTER_SLOTS_PER_TERM).bit_length()) - 1
     slots = np.zeros(slot_mask + 1, bool)
-    slots[np.diff(_prefix_checksums(terms)[terms.text_starts]) & slot_mask] = True
+    slots[checksums & slot_mask] = True
     index = spark.sparkContext.broadcast((slots, labels_by_term))
 
     def find(batch: TextBatch) -> pa.Array:
         maybe_term, labels_of = index.value
-        starts, ends = _filtered_stretches(batch, word_counts, maybe_term)
+        starts, ends = filtered_stretches(batch, word_counts, lambda sums: np.flatnonzero(maybe_term[sums & slot_mask]))
         stretches = batch.cut(starts, ends)
         found = [labels_of.get(s, ()) for s in (map(str.lower, stretches) if ignore_case else stretches)]
         repeats = np.fromiter(map(len, found), int)
@@ -58,16 +67,32 @@ def term_finder(
     return find_terms
 
 
-def _filtered_stretches(
-    batch: TextBatch, word_counts: list[int], maybe_term: np.ndarray
+def term_signatures(terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each term's checksum, and the fewest and the most words of a stretch that equals it in any case."""
+    batch = TextBatch(terms)
+    n_words = np.diff(batch.first_words)
+    fewest = np.maximum(n_words - np.array([term.count(_DOT_ABOVE) for term in terms], int), 1)
+    return np.diff(_prefix_checksums(batch)[batch.text_starts]), fewest, n_words
+
+
+def counts_between(bounds: Iterable[tuple[int, int]]) -> list[int]:
+    """All numbers that lie within some pair of inclusive bounds."""
+    return sorted({count for fewest, most in bounds for count in range(fewest, most + 1)})
+
+
+def filtered_stretches(
+    batch: TextBatch, word_counts: list[int], choose: Callable[[np.ndarray], np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end offsets of the stretches of each length in words whose checksum passes the filter."""
+    """Start and end offsets of some stretches of each length in words.
+
+    ``choose`` is given the checksum of the stretch that begins at each word, and returns the numbers of words.
+    """
     checksums = _prefix_checksums(batch)
     before, after = checksums[batch.word_starts], checksums[batch.word_ends]
     starts, ends = [np.empty(0, int)], [np.empty(0, int)]
     for count in word_counts:
         closing = after[count - 1 :]
-        first = np.flatnonzero(maybe_term[(closing - before[: len(closing)]) & (len(maybe_term) - 1)])
+        first = choose(closing - before[: len(closing)])
         first = first[batch.word_texts[first] == batch.word_texts[first + count - 1]]
         starts.append(batch.word_starts[first])
         ends.append(batch.word_ends[first + count - 1])
