@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from itertools import groupby
 
+import pyarrow as pa
+import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from inkmask.functions.binding import ColumnLike, apply_sql, sql_string, steps
-from inkmask.functions.patterns import Rule, has_disputed_characters_sql, pattern_sql
+from inkmask.functions.patterns import Rule, has_disputed_characters_sql, pattern_sql, repeats_a_group
 from inkmask.functions.spans import SPAN_FIELDS, SPANS
 
 # A fold that appends to an array copies it at each step, so offsets are only recorded once per block of pieces.
@@ -18,12 +24,58 @@ _PIECES_PER_BLOCK = 16
 def find_spans(text: ColumnLike, rules: Sequence[Rule], *, with_rule_id: bool = False) -> Column:
     """The non-empty matches of each rule, scanned separately, by rule and then in text order.
 
+    Null text has no spans. Rules run in the JVM, except those that repeat a group: a long match of such a rule
+    would overflow the JVM's stack and end the executor, so they are given to Python's engine.
+    """
+    if not rules:
+        return F.array().cast(_spans_type(with_rule_id))
+    stretches = groupby(rules, lambda rule: _scan_in_python if repeats_a_group(rule.pattern) else _scan_in_jvm)
+    found = [scan(text, list(some_rules), with_rule_id) for scan, some_rules in stretches]
+    return F.concat(*found) if len(found) > 1 else found[0]
+
+
+def find_surfaces(text: ColumnLike, rule: Rule) -> Column:
+    """The matched strings of one rule in text order, for callers that need no offsets."""
+    if repeats_a_group(rule.pattern):
+        return find_spans(text, [rule])["surface"]
+    pattern = pattern_sql(rule.pattern, has_disputed_characters_sql("text"))
+    return apply_sql(f"regexp_extract_all(coalesce(text, ''), {pattern}, 0)", text=text)
+
+
+def _spans_type(with_rule_id: bool) -> str:
+    return f"ARRAY<STRUCT<{SPAN_FIELDS}, rule_id BIGINT>>" if with_rule_id else SPANS
+
+
+def _scan_in_python(text: ColumnLike, rules: Sequence[Rule], with_rule_id: bool) -> Column:
+    spans_type = DataType.fromDDL(_spans_type(with_rule_id))
+    scans = [(_compile(rule.pattern), rule.label, (rule.rule_id,) * with_rule_id) for rule in rules]
+
+    def scan(value: str) -> list[tuple]:
+        matches = ((match, label, more) for pattern, label, more in scans for match in pattern.finditer(value))
+        return [(*match.span(), label, match[0], *more) for match, label, more in matches if match[0]]
+
+    @F.arrow_udf(spans_type)
+    def scan_texts(texts: pa.Array) -> pa.Array:
+        return pa.array([scan(value or "") for value in texts.to_pylist()], to_arrow_type(spans_type))
+
+    return scan_texts(text)
+
+
+def _compile(pattern: str) -> re.Pattern[str] | regex.Pattern[str]:
+    """Python's own engine defines the dialect. The other one also knows the JVM's Unicode properties."""
+    try:
+        return re.compile(pattern)
+    except re.error:
+        return regex.compile(pattern, regex.VERSION1)
+
+
+def _scan_in_jvm(text: ColumnLike, rules: Sequence[Rule], with_rule_id: bool) -> Column:
+    """The spans of some rules, from built-in functions.
+
     Spark reports no match offsets. Each scan therefore puts a fence around its matches and splits at the
     fences: "at 9 or 10" becomes the pieces "at ", "9", " or ", "10" and "". Every second piece is a match, and
-    it starts at the total length of the pieces before it. Null text has no spans.
+    it starts at the total length of the pieces before it.
     """
-    if not rules:
-        return F.array().cast(f"ARRAY<STRUCT<{SPAN_FIELDS}, rule_id BIGINT>>" if with_rule_id else SPANS)
     scans = ", ".join(map(_scan_sql, rules))
     return apply_sql(
         steps(
@@ -38,12 +90,6 @@ def find_spans(text: ColumnLike, rules: Sequence[Rule], *, with_rule_id: bool =
     )
 
 
-def find_surfaces(text: ColumnLike, rule: Rule) -> Column:
-    """The matched strings of one rule in text order, for callers that need no offsets."""
-    pattern = pattern_sql(rule.pattern, has_disputed_characters_sql("text"))
-    return apply_sql(f"regexp_extract_all(coalesce(text, ''), {pattern}, 0)", text=text)
-
-
 def _scan_sql(rule: Rule) -> str:
     """SQL for one rule's scan of ``text``: its label, its id and the pieces."""
     fenced = f"regexp_replace(text, {pattern_sql(rule.pattern, 'disputed')}, fence || '$0' || fence)"

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import json
+from typing import Any, NoReturn
+
+import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from inkmask.functions.binding import ColumnLike, apply_sql, steps
+from inkmask.functions.binding import ColumnLike
 
-# The names of an item's label, start and end in each shape of answer.
-_ITEM_FIELDS = {"entity": ("label", "start_char", "end_char"), "token": ("entity", "start", "end")}
+# The names of an item's start, end and label in each shape of answer.
+_ITEM_FIELDS = {"entity": ("start_char", "end_char", "label"), "token": ("start", "end", "entity")}
+_ITEM = pa.struct({"item_no": pa.int32(), "start_char": pa.int32(), "end_char": pa.int32(), "label": pa.string()})
+_ANSWER = pa.struct({"shape": pa.string(), "items": pa.list_(_ITEM)})
 
 
 def parse_response(response: ColumnLike) -> Column:
@@ -15,34 +23,36 @@ def parse_response(response: ColumnLike) -> Column:
 
     An entity model answers with an object that lists its items under "ents", a token tagger with a
     bare list. Anything else, including JSON that is cut off, has a null shape and no items. An item is
-    skipped unless its label is a string and its offsets are 32-bit integers; nothing is coerced.
+    skipped unless its label is a string and its offsets are 32-bit integers; nothing is coerced. Of a
+    repeated key the last value counts. Spark's own parsers either coerce values or refuse repeated keys.
     """
 
-    def field(name: str, json_type: str, sql_type: str) -> str:
-        value = f"try_variant_get(item, '$.{name}')"
-        return f"if(schema_of_variant({value}) = '{json_type}', try_cast({value} AS {sql_type}), NULL)"
-
-    def items(shape: str) -> str:
-        label, start, end = _ITEM_FIELDS[shape]
-        return f"""
-            transform({shape}_items, (item, i) -> named_struct(
-                'item_no', i, 'start_char', {field(start, "BIGINT", "INT")},
-                'end_char', {field(end, "BIGINT", "INT")}, 'label', {field(label, "STRING", "STRING")}))"""
-
-    return apply_sql(
-        steps(
-            # The parser stops after one value. Followed by a seal, a response with a tail no longer parses.
-            seal="sha2(response, 256)",
-            sealed="""try_cast(try_parse_json(concat('[', response, ',"', seal, '"]')) AS ARRAY<VARIANT>)""",
-            answer="if(try_cast(get(sealed, 1) AS STRING) = seal, sealed[0], NULL)",
-            entity_items="try_variant_get(answer, '$.ents', 'ARRAY<VARIANT>')",
-            token_items="try_cast(answer AS ARRAY<VARIANT>)",
-            result=f"""
-                named_struct(
-                    'shape', CASE WHEN entity_items IS NOT NULL THEN 'entity'
-                                  WHEN token_items IS NOT NULL THEN 'token' END,
-                    'items', filter(coalesce({items("entity")}, {items("token")}, array()),
-                        s -> s.start_char IS NOT NULL AND s.end_char IS NOT NULL AND s.label IS NOT NULL))""",
-        ),
-        response=response,
-    )
+    @F.arrow_udf(from_arrow_type(_ANSWER))
+    def parse_responses(responses: pa.Array) -> pa.Array:
+        return pa.array([_parse(text or "") for text in responses.to_pylist()], _ANSWER)
+
+    return parse_responses(response)
+
+
+def _parse(response: str) -> tuple[str | None, list[tuple[int, int, int, bytes]]]:
+    try:
+        answer = json.loads(response, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None, []
+    shape, items = ("entity", answer.get("ents")) if isinstance(answer, dict) else ("token", answer)
+    if not isinstance(items, list):
+        return None, []
+    rows = ((n, *map(item.get, _ITEM_FIELDS[shape])) for n, item in enumerate(items) if isinstance(item, dict))
+    return shape, [
+        (number, start, end, label.encode(errors="replace"))
+        for number, start, end, label in rows
+        if _is_offset(start) and _is_offset(end) and isinstance(label, str)
+    ]
+
+
+def _is_offset(value: Any) -> bool:
+    return type(value) is int and -(1 << 31) <= value < 1 << 31
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON.")

@@ -26,6 +26,8 @@ SCHEMAS = {
         "released_at TIMESTAMP_NTZ, text STRING, report STRING"
     ),
     "lexicon": "term STRING, label STRING, tier INT, added_on DATE",
+    "directory_terms": "term STRING, label STRING, tier INT",
+    "model_files": "path STRING, content BINARY",
     "pattern_rules": "rule_id BIGINT, label STRING, pattern STRING",
     "mailbox_policies": f"mailbox STRING, {_FLAGS}, extra_labels ARRAY<STRING>",
     "run_requests": f"run_id BIGINT, input_glob STRING, {_FLAGS}, output_dir STRING, stats_path STRING",

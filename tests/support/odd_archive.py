@@ -135,6 +135,8 @@ RESPONSES = [
     '[{"entity": "B-PER", "start": "0", "end": 3}, {"entity": "B-PER", "start": 1.0, "end": 3}]',
     '[{"entity": "B-PER", "start": true, "end": 3}, {"entity": "B-PER", "start": 0, "end": 2147483648}]',
     '[{"label": "PERSON", "start_char": 0, "end_char": 3}, {"Entity": "B-PER", "start": 0, "end": 3}]',
+    '[{"word": "a", "entity": "B-PER", "start": 0, "end": 3, "word": "b"}]',
+    '{"ents": [], "ents": [{"label": "GPE", "start_char": 9, "end_char": 3, "start_char": 1}]}',
 ]
 
 
@@ -168,6 +170,7 @@ def odd_tables(seed=7):
         "emails": emails,
         "documents": [(mail[0], mail[4]) for mail in emails],
         "lexicon": LEXICON,
+        "directory_terms": [entry[:3] for entry in LEXICON[::2]] + [(phrase, "ADDRESS", 1) for phrase in PHRASES[::9]],
         "pattern_rules": RULES,
         "mailbox_policies": POLICIES,
         "run_requests": REQUESTS,
