@@ -12,13 +12,14 @@ from inkmask.functions.masking import mask_spans, mask_values
 from inkmask.functions.matching import find_spans, find_surfaces
 from inkmask.functions.overlaps import resolve_overlaps
 from inkmask.functions.patterns import DATE_PHRASE, FORMAT_RULES, NAME_CANDIDATE, Rule
-from inkmask.functions.spans import Labels, no_spans, select_spans
-from inkmask.labels import ALL_LABELS, PERSON, PLACE_LABELS, TAG_PREFIXES, TOKEN_LABELS
+from inkmask.functions.spans import Labels, label_array, no_spans, select_spans
+from inkmask.labels import ALL_LABELS, PERSON, PLACE_LABELS, TAG_PREFIXES
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.recognizer import PhraseRecognizer, Recognizer
 from inkmask.operators.rows import with_evaluated
 
-_NEED_A_RECOGNIZER = frozenset({PERSON, *PLACE_LABELS, *TOKEN_LABELS})
+# What no built-in rule finds: the entity labels and the token tags of each.
+_NEED_A_RECOGNIZER = {"names": ((PERSON,), ("B-PER", "I-PER")), "places": (PLACE_LABELS, ("B-LOC", "I-LOC"))}
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,6 +38,7 @@ class Redactor:
         labels: what to mask; a collection, or an ARRAY<STRING> column to choose per row.
         rules: patterns whose matches win over recognised entities.
         weak_rules: patterns whose matches rank with recognised entities.
+        added_labels: the labels of the rules from :meth:`with_rules`, which stay selected.
     """
 
     entity_recognizer: Recognizer | None = None
@@ -45,12 +47,15 @@ class Redactor:
     labels: Labels = ALL_LABELS
     rules: Sequence[Rule] = FORMAT_RULES
     weak_rules: Sequence[Rule] = (DATE_PHRASE,)
+    added_labels: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if self.entity_recognizer or self.token_recognizer or self.name_recognizer:
-            return
-        if self._may_select(_NEED_A_RECOGNIZER):
-            raise ValueError("Masking names or places needs a lexicon or a model; they would stay readable.")
+        confirms_candidates = self.name_recognizer is not None and self._always_selects({PERSON})
+        for things, (labels, tags) in _NEED_A_RECOGNIZER.items():
+            tags_words = self.token_recognizer is not None and self._may_select(tags)
+            is_served = self.entity_recognizer is not None or tags_words or confirms_candidates
+            if not is_served and self._may_select({*labels, *tags} - {*self.added_labels}):
+                raise ValueError(f"Masking {things} needs a lexicon or a model in a pass that runs.")
 
     @classmethod
     def from_lexicon(cls, lexicon: Lexicon | DataFrame | None, labels: Labels = ALL_LABELS) -> Redactor:
@@ -69,15 +74,18 @@ class Redactor:
         return cls(entity_model, token_model, entity_model, labels)
 
     def selecting(self, labels: Labels) -> Redactor:
-        """The same redactor for other labels."""
-        return replace(self, labels=labels)
+        """The same redactor for other labels.
+
+        Added rules stay selected. They win overlaps, so they would otherwise uncover what they overlap.
+        """
+        if isinstance(labels, Column):
+            return replace(self, labels=F.concat(labels, label_array(self.added_labels)))
+        return replace(self, labels=tuple(dict.fromkeys([*labels, *self.added_labels])))
 
     def with_rules(self, rules: Sequence[Rule]) -> Redactor:
         """The same redactor with more rules, whose labels are selected as well."""
-        added = [rule.label for rule in rules]
-        per_row = isinstance(self.labels, Column)
-        labels = F.concat(self.labels, F.lit(added)) if per_row else (*self.labels, *added)
-        return replace(self, rules=(*self.rules, *rules), labels=labels)
+        added = (*self.added_labels, *(rule.label for rule in rules))
+        return replace(self, rules=(*self.rules, *rules), added_labels=added).selecting(self.labels)
 
     def redact(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
         """Run all three passes. Adds ``entities``, ``redacted`` and ``tokens``."""
@@ -134,7 +142,10 @@ class Redactor:
         return masked.drop("_candidates", "_found")
 
     def _may_select(self, labels: Collection[str]) -> bool:
-        return isinstance(self.labels, Column) or any(label in labels for label in self.labels)
+        return isinstance(self.labels, Column) or self._always_selects(labels)
+
+    def _always_selects(self, labels: Collection[str]) -> bool:
+        return not isinstance(self.labels, Column) and any(label in labels for label in self.labels)
 
 
 def _annotate(recognizer: Recognizer | None, docs: DataFrame, key: str, text: str) -> DataFrame:

@@ -56,6 +56,37 @@ def test_names_and_places_are_refused_without_a_recognizer(category):
         Redactor.from_lexicon(None, labels_for(**{category: True}))
 
 
+@pytest.mark.parametrize(
+    ("recognizer", "labels"),
+    [
+        ("name_recognizer", labels_for(address=True)),
+        ("name_recognizer", ["B-PER"]),
+        ("token_recognizer", ["PERSON"]),
+        ("token_recognizer", ["B-PER", "GPE"]),
+    ],
+)
+def test_a_category_that_no_running_pass_can_serve_is_refused(recognizer, labels):
+    model = {recognizer: ModelRecognizer(lambda: lambda text: [])}
+    Redactor(**model)
+    with pytest.raises(ValueError, match="needs a lexicon or a model"):
+        Redactor(**model, labels=labels)
+
+
+def test_a_lexicon_without_a_usable_term_is_warned_of(spark, caplog):
+    entries = spark.createDataFrame([(" Ann", "PERSON", 1), ("Lee", "PERSON", 4)], "term STRING, label STRING, tier INT")
+    Redactor.from_lexicon(entries).redact(documents(spark, MAIL), "id", "body")
+    assert "no usable term" in caplog.text
+
+
+def test_a_rule_that_repeats_a_group_matches_a_very_long_stretch_whole(spark):
+    rules = [Rule("CODE", r"(?:[A-Z]|\d)+", 1), Rule("WORD", "see", 2), Rule("GREEK", r"(?:\p{IsGreek}|-){2,}", 3)]
+    docs = documents(spark, f"😀 see {'A1' * 40_000} αβ", None)
+    found = detection.detect_rules(docs, "id", rules, "body").select("start_char", "end_char", "rule_id").collect()
+    assert found == [(2, 5, 2), (6, 80_006, 1), (80_007, 80_009, 3)]
+    redacted = Redactor(labels=()).with_rules(rules).redact(docs, "id", "body").collect()
+    assert [row.redacted for row in redacted] == [f"😀 ███ {'█' * 80_000} ██", None]
+
+
 def test_there_are_no_candidates_of_another_kind(spark):
     assert detection.name_candidates(documents(spark, MAIL), "id", "body", kind="LOCATION").isEmpty()
 
