@@ -1,43 +1,68 @@
-"""Joining two tables of ranges on overlap, without pairing every range of a document with every other."""
+"""Comparing two tables of ranges through running totals along the text, so that no pair of ranges is ever formed.
+
+Both tables hold the ``keys``, without nulls, and a ``start_char`` below an ``end_char``.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import operator
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_CELL_BITS = 5
-_MAX_LISTED_CELLS = 32
+_BLOCK_BITS = 8
 
 
-def overlapping_pairs(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """One (key, left, right) per two ranges of the same key that share a position.
+def count_overlaps(ranges: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``ranges`` with ``n_overlaps``: how many ``others`` of their keys share a position.
 
-    Both inputs hold the key and a ``start_char`` below an ``end_char``; ``left`` and ``right`` are their
-    rows as structs. Texts are divided into cells and ranges meet on key and cell, which also spreads a
-    crowded document over many tasks. A pair is reported by the one cell in which its overlap begins.
+    Those are the ones that start before a range ends, less the ones that have ended when it starts.
     """
-    starts = left.select(key, "start_char").union(right.select(key, "start_char"))
-    start_cells = starts.select(key, _cell(F.col("start_char")).alias("cell")).distinct()
-    overlap_start = F.greatest("left.start_char", "right.start_char")
-    overlap_end = F.least("left.end_char", "right.end_char")
-    return (
-        _by_cell(left, start_cells, key, "left")
-        .hint("merge")
-        .join(_by_cell(right, start_cells, key, "right"), [key, "cell"])
-        .where((overlap_start < overlap_end) & (_cell(overlap_start) == F.col("cell")))
-        .drop("cell")
+    marks = others.selectExpr(*keys, "stack(2, start_char + 1, 1, 0, end_char, 0, 1) AS (at, started, ended)")
+    probes = ranges.withColumn("range", F.struct("*")).selectExpr(
+        *keys, "explode(array(start_char, end_char)) AS at", "0 AS started", "0 AS ended", "range"
     )
+    totals = _totals_at(probes, marks, keys, ["started", "ended"], F.sum, operator.add)
+    n_overlaps = F.max("started") - F.min("ended")
+    return totals.groupBy("range").agg(n_overlaps.alias("n_overlaps")).select("range.*", "n_overlaps")
 
 
-def _by_cell(ranges: DataFrame, start_cells: DataFrame, key: str, name: str) -> DataFrame:
-    """Each range once per cell that it touches. A huge one goes only to cells where some range starts."""
-    first, last = _cell(F.col("start_char")), _cell(F.col("end_char") - 1)
-    is_short = last - first < _MAX_LISTED_CELLS
-    short = ranges.where(is_short).withColumn("cell", F.explode(F.sequence(first, last)))
-    long = ranges.where(~is_short).join(start_cells, key).where(F.col("cell").between(first, last))
-    fields = [column for column in ranges.columns if column != key]
-    return short.unionByName(long).select(key, "cell", F.struct(*fields).alias(name))
+def with_enclosed(ranges: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``ranges`` with ``enclosed``: whether one of the ``others`` of their keys holds the whole range."""
+    marks = others.selectExpr(*keys, "start_char AS at", "end_char AS furthest")
+    probes = ranges.withColumn("range", F.struct("*")).selectExpr(
+        *keys, "start_char AS at", "start_char AS furthest", "range"
+    )
+    totals = _totals_at(probes, marks, keys, ["furthest"], F.max, F.greatest)
+    return totals.selectExpr("range.*", "furthest >= range.end_char AS enclosed")
+
 
+def _totals_at(
+    probes: DataFrame,
+    marks: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    total: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
+    """Each probe's ``range``, with the ``total`` of the ``values`` of all rows up to and at its offset ``at``.
 
-def _cell(offset: Column) -> Column:
-    return F.shiftright(offset, _CELL_BITS)
+    Totals run within short blocks of text, which spreads a crowded document over many tasks. A window over one
+    row per block carries them across the borders.
+    """
+    rows = probes.unionByName(marks, allowMissingColumns=True).withColumn("block", F.shiftright("at", _BLOCK_BITS))
+    rows = rows.repartition(*keys, "block")
+    so_far = Window.partitionBy(*keys, "block").orderBy("at")
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*keys, "block")
+        .agg(*(total(name).alias(name) for name in values))
+        .select(*keys, "block", *(total(name).over(earlier_blocks).alias(f"_{name}") for name in values))
+    )
+    return (
+        rows.withColumns({name: total(name).over(so_far) for name in values})
+        .where(F.col("range").isNotNull())
+        .join(carried.hint("merge"), [*keys, "block"])
+        .select("range", *(F.coalesce(combine(F.col(name), F.col(f"_{name}")), name).alias(name) for name in values))
+    )

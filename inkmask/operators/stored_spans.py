@@ -20,8 +20,12 @@ from inkmask.functions.masking import MASK
 from inkmask.functions.spans import is_valid_range, with_surfaces
 from inkmask.operators.pages import with_pages
 from inkmask.operators.recognizer import ColumnRecognizer
+from inkmask.operators.skew import salted_join
+from inkmask.sources.scratch import materialize
 
 RANGE_COLUMNS = ("start_char", "end_char", "label")
+VALUES_PER_GROUP = 1_000
+_BLOCK_BITS = 8
 
 
 def distinct_ranges(rows: DataFrame, key: str) -> DataFrame:
@@ -36,7 +40,7 @@ def with_stored_ranges(docs: DataFrame, sources: Mapping[str, DataFrame], key: s
         DataFrame.union,
         (distinct_ranges(rows, key).withColumn("source", F.lit(name)) for name, rows in sources.items()),
     )
-    fitting = ranges.join(_lengths(docs, key, text), key).where("end_char <= _length")
+    fitting = _with_lengths(ranges, docs, key, text, "end_char").where("end_char <= _length")
     items = {name: F.when(F.col("source") == name, F.struct(*RANGE_COLUMNS)) for name in sources}
     return _with_gathered(docs, fitting, key, items)
 
@@ -48,31 +52,34 @@ def with_covered_ranges(docs: DataFrame, rows: DataFrame, key: str, into: str, t
         .groupBy(key, F.greatest("start_char", F.lit(0)).alias("start_char"))
         .agg(F.max("end_char").alias("end_char"))
     )
-    fitting = widest.join(_lengths(docs, key, text), key).where("start_char < _length")
+    fitting = _with_lengths(widest, docs, key, text, "start_char").where("start_char < _length")
     return _with_gathered(docs, fitting, key, {into: F.struct("start_char", "end_char")})
 
 
-def with_stored_values(docs: DataFrame, rows: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """Add ``n_values``, the number of distinct non-empty surfaces, and ``values``, those that can occur.
+def with_stored_values(
+    docs: DataFrame, rows: DataFrame, key: str, text: str = "text", values_per_group: int = VALUES_PER_GROUP
+) -> DataFrame:
+    """Add ``n_values``, the number of distinct non-empty surfaces, and ``values``, at least those that can occur.
 
-    Values are ordered by their first stored start, those without one last, and then by code point.
+    Values are ordered by their first stored start, those without one last, and then by code point. Those of a
+    crowded document are first dealt to groups, and each group meets the text once to drop what cannot occur.
     """
     values = (
         rows.where(F.col("surface") != "")
         .groupBy(key, "surface")
         .agg(F.min("start_char").alias("first_start"))
     )
-    # Masking adds only blocks, so a value's first stretch without one must be in the text already.
-    first_stretch = F.substring_index(F.btrim("surface", F.lit(MASK)), MASK, 1)
-    can_occur = F.contains(F.col(text).cast("binary"), first_stretch.cast("binary"))
-    entry = F.when(can_occur, F.struct(F.isnull("first_start").alias("unplaced"), "first_start", "surface"))
-    gathered = (
-        values.join(docs.select(key, text).hint("merge"), key)
-        .select(key, entry.alias("entry"))
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list("entry"))["surface"].alias("values"), F.count("*").alias("n_values"))
-    )
-    return docs.join(gathered.hint("merge"), key, "left").fillna(0, ["n_values"])
+    n_groups = F.ceil(F.count("*") / values_per_group).alias("n_groups")
+    crowded = values.groupBy(key).agg(n_groups).where("n_groups > 1")
+    if crowded.isEmpty():
+        gathered = _gather_values(values, key)
+    else:
+        # As a stored table the list has a known size, by which Spark broadcasts it.
+        crowded = materialize(crowded)
+        ordinary = _gather_values(values.join(crowded, key, "left_anti"), key)
+        gathered = ordinary.union(_gather_crowded_values(docs, values, crowded, key, text))
+    ordered = gathered.select(key, F.sort_array("entries")["surface"].alias("values"), "n_values")
+    return docs.join(ordered.hint("merge"), key, "left").fillna(0, ["n_values"])
 
 
 def stored_entities(ranges: str) -> ColumnRecognizer:
@@ -101,12 +108,40 @@ def validate_entities(rows: DataFrame, docs: DataFrame, key: str, text: str = "t
         .when(F.substring("page", start - F.col("page_start") + 1, end - start) != F.col("surface"), "surface_mismatch")
         .otherwise("ok")
     )
-    measured = entities.join(_lengths(docs, key, text), key, "left")
+    lengths = docs.select(key, F.length(text).alias("_length")).hint("merge")
+    measured = salted_join(entities.hint("merge"), lengths, key, spread_by="start_char", how="left")
     return with_pages(measured, docs, key, "left", text).select(*entities.columns, status.alias("status"))
 
 
-def _lengths(docs: DataFrame, key: str, text: str) -> DataFrame:
-    return docs.select(key, F.length(text).alias("_length")).hint("merge")
+def _gather_values(values: DataFrame, *group: str) -> DataFrame:
+    entry = F.struct(F.isnull("first_start").alias("unplaced"), "first_start", "surface")
+    return values.groupBy(*group).agg(F.collect_list(entry).alias("entries"), F.count("*").alias("n_values"))
+
+
+def _gather_crowded_values(docs: DataFrame, values: DataFrame, crowded: DataFrame, key: str, text: str) -> DataFrame:
+    def can_occur(entry: Column) -> Column:
+        # Masking adds only blocks, so a value's first stretch without one must be in the text already.
+        first_stretch = F.substring_index(F.btrim(entry["surface"], F.lit(MASK)), MASK, 1)
+        return F.contains(F.col(text).cast("binary"), first_stretch.cast("binary"))
+
+    dealt = values.join(crowded, key).withColumn("group", F.pmod(F.xxhash64("surface"), F.col("n_groups")))
+    copies = docs.join(crowded, key).select(key, text, F.expr("explode(sequence(0, n_groups - 1)) AS group"))
+    return (
+        _gather_values(dealt, key, "group")
+        .join(copies.hint("merge"), [key, "group"])
+        .groupBy(key)
+        .agg(F.flatten(F.collect_list(F.filter("entries", can_occur))), F.sum("n_values"))
+    )
+
+
+def _with_lengths(rows: DataFrame, docs: DataFrame, key: str, text: str, offset: str) -> DataFrame:
+    """The rows whose ``offset`` is not far beyond their text, with its ``_length``.
+
+    They meet their document on short blocks of its text, which spreads a crowded document over many tasks.
+    """
+    blocks = F.explode(F.sequence(F.lit(0), F.shiftright("_length", _BLOCK_BITS)))
+    lengths = docs.select(key, F.length(text).alias("_length")).withColumn("_block", blocks)
+    return rows.withColumn("_block", F.shiftright(offset, _BLOCK_BITS)).join(lengths.hint("merge"), [key, "_block"])
 
 
 def _with_gathered(docs: DataFrame, rows: DataFrame, key: str, items: Mapping[str, Column]) -> DataFrame:

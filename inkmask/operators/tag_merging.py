@@ -7,22 +7,20 @@ from pyspark.sql import functions as F
 
 from inkmask.operators.stored_spans import RANGE_COLUMNS, distinct_ranges
 
-MAX_TAGS_PER_WINDOW = 20_000
-_BLOCK_BITS = 5
+_BLOCK_BITS = 7
 
 
-def merge_tags(rows: DataFrame, key: str, max_tags_per_window: int = MAX_TAGS_PER_WINDOW) -> DataFrame:
+def merge_tags(rows: DataFrame, key: str) -> DataFrame:
     """One row per entity: the key, ``entity_no`` from 1, ``kind``, offsets and ``n_tags``.
 
     A tag continues the entity of the tag before it if both are of one kind and it either starts where that
     tag ends, like a word piece, or is an inside tag one character further on. Any other tag opens an
     entity, so ill-formed sequences do no harm.
 
-    Tags are counted first. If some document has too many for one window, all are numbered in blocks.
+    Tags are numbered in short blocks of text, so a crowded document is spread over many tasks.
     """
     tags = distinct_ranges(rows.where(F.col("label").rlike(r"(?s)\A[BI]-.")), key)
-    crowded = rows.groupBy(key).count().where(F.col("count") > max_tags_per_window)
-    numbered = _numbered(tags, key) if crowded.isEmpty() else _numbered_in_blocks(tags, key)
+    numbered = _numbered_in_blocks(tags, key)
     return numbered.groupBy(key, "entity_no", _kind(F.col("label")).alias("kind")).agg(
         F.min("start_char").alias("start_char"), F.max("end_char").alias("end_char"), F.count("*").alias("n_tags")
     )

@@ -9,11 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_readable, mask_spans, mask_values
-from inkmask.functions.overlaps import encloses
 from inkmask.functions.responses import parse_response
 from inkmask.functions.spans import Labels, is_valid_range, label_array, select_spans, spans_within, with_surfaces
 from inkmask.labels import ALL_LABELS, CATEGORY_LABELS, ENTITY_LABELS, TOKEN_KINDS, TOKEN_LABELS
-from inkmask.operators.intervals import overlapping_pairs
+from inkmask.operators.intervals import with_enclosed
 from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.plans.common import archive_redactor
 from inkmask.sources.archive import read_spread, read_table
@@ -104,23 +103,15 @@ def token_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.coalesce(F.max("score"), F.lit(0.0)).alias("score"))
     )
     kind_of = F.create_map(*(F.lit(part) for pair in TOKEN_KINDS.items() for part in pair))
-    tag, gold = F.col("left"), F.col("right")
-    confirmed = (
-        overlapping_pairs(tags, unnest(labelled, "spans", "mail_id").where(start < end), "mail_id")
-        .where(encloses(gold, tag) & (kind_of[gold["label"]] == F.substr(tag["label"], F.lit(3))))
-        .select("mail_id", "left.*", F.lit(True).alias("correct"))
-    )
-    judged = (
-        confirmed.unionByName(tags.withColumn("correct", F.lit(False)))
-        .groupBy(tags.columns)
-        .agg(F.bool_or("correct").alias("correct"))
-    )
+    gold = unnest(labelled, "spans", "mail_id").withColumn("kind", kind_of[F.col("label")])
+    kinded = tags.withColumn("kind", F.substr("label", F.lit(3)))
+    judged = with_enclosed(kinded, gold.where((start < end) & F.isnotnull("kind")), ["mail_id", "kind"])
     sweep = (
         F.expr(
             f"""struct({percent} AS threshold_pct,
                        count_if(score >= {percent} / 100) AS n_kept,
-                       count_if(correct AND score >= {percent} / 100) AS n_correct,
-                       count_if(correct AND score < {percent} / 100) AS n_lost)"""
+                       count_if(enclosed AND score >= {percent} / 100) AS n_correct,
+                       count_if(enclosed AND score < {percent} / 100) AS n_lost)"""
         )
         for percent in range(0, 100, 10)
     )

@@ -10,10 +10,11 @@ from inkmask.functions.patterns import FORMAT_RULES
 from inkmask.functions.responses import parse_response
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_LABELS
 from inkmask.operators import stored_spans
-from inkmask.operators.intervals import overlapping_pairs
+from inkmask.operators.intervals import count_overlaps
 from inkmask.operators.pages import with_pages
 from inkmask.operators.policies import with_policy
 from inkmask.operators.rows import unnest, with_evaluated
+from inkmask.operators.skew import salted_join
 from inkmask.operators.stored_spans import RANGE_COLUMNS
 from inkmask.operators.tag_merging import merge_tags
 from inkmask.plans.common import output_location, store
@@ -149,24 +150,18 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         materialize(stored_spans.distinct_ranges(read_spread(spark, data_dir, table), "mail_id"))
         for table in ("model_entities", "token_tags")
     )
+    tags = tags.withColumnRenamed("label", "token_label")
+    entities = entities.withColumnRenamed("label", "entity_label")
 
-    # Each pair adds one to its two labels, to its entity and to its tag. Every span starts from zero,
-    # so one aggregation both counts the pairs and shows the spans that are in none.
-    tallies = overlapping_pairs(entities, tags, "mail_id").selectExpr(
-        "mail_id",
-        """stack(3, left.label, right.label, int(NULL), int(NULL),
-                    left.label, NULL, left.start_char, left.end_char,
-                    NULL, right.label, right.start_char, right.end_char)
-           AS (entity_label, token_label, start_char, end_char)""",
-        "1 AS n",
+    # Pairs are only counted: for each entity, once against each of the tagger's labels in its mail.
+    labels = tags.groupBy("mail_id").agg(F.collect_set("token_label").alias("token_label"))
+    against_labels = salted_join(entities, labels, "mail_id", "start_char").withColumn(
+        "token_label", F.explode("token_label")
     )
-    for side, label in ((entities, "entity_label"), (tags, "token_label")):
-        zeros = side.withColumnRenamed("label", label).withColumn("n", F.lit(0))
-        tallies = tallies.unionByName(zeros, allowMissingColumns=True)
-    return (
-        tallies.groupBy("mail_id", "entity_label", "token_label", "start_char", "end_char")
-        .agg(F.sum("n").alias("n"))
-        .where("start_char IS NULL OR n = 0")
-        .groupBy("entity_label", "token_label")
-        .agg(F.sum(F.greatest("n", F.lit(1))).alias("n_pairs"), F.count_distinct("mail_id").alias("n_mails"))
+    tallies = count_overlaps(against_labels, tags, ["mail_id", "token_label"]).where("n_overlaps > 0")
+    for own, others in ((entities, tags), (tags, entities)):
+        alone = count_overlaps(own, others, ["mail_id"]).where("n_overlaps = 0")
+        tallies = tallies.unionByName(alone, allowMissingColumns=True)
+    return tallies.groupBy("entity_label", "token_label").agg(
+        F.sum(F.greatest("n_overlaps", F.lit(1))).alias("n_pairs"), F.count_distinct("mail_id").alias("n_mails")
     )

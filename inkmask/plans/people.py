@@ -26,7 +26,7 @@ def person_mention_index(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("person != ''")
     )
     return (
-        per_mail.join(read_table(spark, data_dir, "emails"), "mail_id")
+        salted_join(per_mail, read_table(spark, data_dir, "emails"), "mail_id", spread_by="person")
         .groupBy("person")
         .agg(
             F.sum("n_mentions").alias("n_mentions"),

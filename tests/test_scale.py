@@ -7,11 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from inkmask.functions.masking import mask_values
 from inkmask.operators import detection
 from inkmask.operators.components import connected_components
+from inkmask.operators.intervals import count_overlaps, with_enclosed
 from inkmask.operators.pages import MARGIN, with_pages
 from inkmask.operators.skew import salted_join
-from inkmask.operators.tag_merging import merge_tags
+from inkmask.operators.stored_spans import with_stored_values
 from inkmask.plans import audits, model_outputs, redaction, statistics
 from inkmask.plans.common import archive_redactor
 from inkmask.sources.archive import read_spread, read_table
@@ -90,10 +92,31 @@ def test_a_salted_join_spreads_a_hot_key(spark, setting):
     assert max(Counter(row[2] for row in found).values()) < 30_000 / 6
 
 
-def test_tags_merged_in_blocks_equal_those_merged_in_one_window(spark, archive):
-    tags = read_table(spark, archive.folder, "token_tags")
-    in_blocks = merge_tags(tags, "mail_id", max_tags_per_window=0)
-    assert sorted(in_blocks.collect()) == sorted(merge_tags(tags, "mail_id").collect())
+def test_the_ranges_of_a_crowded_document_are_compared_in_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    draw = random.Random(2)
+    starts = [(draw.choice([0, draw.randrange(300), draw.randrange(300)]), draw.randrange(20_000)) for _ in range(3000)]
+    rows = sorted({(key, start, start + draw.choice([1, 9, 300, 10**9])) for key, start in starts})
+    ours, others = (spark.createDataFrame(rows[side::2], "id INT, start_char INT, end_char INT") for side in (0, 1))
+
+    def related(test):
+        return [(*a, sum(a[0] == b[0] and test(a, b) for b in rows[1::2])) for a in rows[::2]]
+
+    assert sorted(count_overlaps(ours, others, ["id"]).collect()) == related(lambda a, b: a[1] < b[2] and b[1] < a[2])
+    enclosed = sorted(with_enclosed(ours, others, ["id"]).withColumn("task", F.spark_partition_id()).collect())
+    assert [row.enclosed for row in enclosed] == [n > 0 for *_, n in related(lambda a, b: b[1] <= a[1] and a[2] <= b[2])]
+    tasks = Counter(row.task for row in enclosed if row.id == 0)
+    assert max(tasks.values()) < tasks.total() / 3
+
+
+def test_the_values_of_crowded_documents_mask_alike_when_dealt_to_groups(spark, archive):
+    mails, entities = (read_table(spark, archive.folder, name) for name in ("emails", "model_entities"))
+
+    def masked(values_per_group):
+        docs = with_stored_values(mails, entities, "mail_id", values_per_group=values_per_group)
+        return sorted(docs.select("mail_id", mask_values("text", "values"), "n_values").collect())
+
+    assert masked(3) == masked(10**6)
 
 
 def test_every_range_of_a_long_text_finds_its_surroundings_on_a_short_page(spark):
