@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_changed
@@ -18,17 +17,28 @@ from inkmask.operators.redactor import Redactor
 from inkmask.operators.rows import unnest
 from inkmask.operators.skew import salted_join
 from inkmask.sources import globs, hadoop
-from inkmask.sources.files import OK, decode_documents, find_files, read_files, scan_documents, write_documents
+from inkmask.sources.files import (
+    OK,
+    decode_documents,
+    find_files,
+    read_files,
+    scan_documents,
+    utf8_prefix_length,
+    write_documents,
+)
 from inkmask.sources.folders import confined, open_folder
-from inkmask.sources.scratch import materialize
-from inkmask.sources.tables import Table, write_stats
+from inkmask.sources.outputs import replace_output, write_stats, write_stats_by_run
+from inkmask.sources.scratch import materialize, releasing
 
 logger = logging.getLogger(__name__)
 
 WRITTEN = "written"
 COLLIDED = "collided"
+NAME_TOO_LONG = "name_too_long"
 
-_CONCURRENT_RUNS = 16
+# The longest file name that common file systems accept.
+_MAX_NAME_BYTES = 255
+_FILE_COLUMNS = ("run_id", "path", "status", "out_path", "bad_byte")
 
 
 def ingest_files(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -37,12 +47,13 @@ def ingest_files(spark: SparkSession, source: str, output: str) -> DataFrame:
     Files that cannot be read or are not UTF-8 go to the table ``quarantine``, with the reason. Returns
     both tables together: ``path``, ``status``, ``n_bytes``, ``n_chars`` and ``text``.
     """
-    decoded = materialize(decode_documents(scan_documents(spark, source))).select(
-        "path", "status", "n_bytes", F.length("text").cast("bigint").alias("n_chars"), "text"
-    )
-    is_ok = F.col("status") == OK
-    documents = Table(spark, f"{output}/documents").replace(decoded.where(is_ok))
-    rejected = Table(spark, f"{output}/quarantine").replace(decoded.where(~is_ok).drop("n_chars", "text"))
+    with releasing():
+        decoded = materialize(decode_documents(scan_documents(spark, source))).select(
+            "path", "status", "n_bytes", F.length("text").cast("bigint").alias("n_chars"), "text"
+        )
+        is_ok = F.col("status") == OK
+        documents = replace_output(decoded.where(is_ok), f"{output}/documents")
+        rejected = replace_output(decoded.where(~is_ok).drop("n_chars", "text"), f"{output}/quarantine")
     return documents.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -56,22 +67,24 @@ def redact_files(
     phones: bool = False,
     address: bool = False,
     stats_path: str | None = None,
+    skipped_path: str | None = None,
     redactor: Redactor | None = None,
     base: str | None = None,
 ) -> DataFrame:
     """Mask the chosen categories in every file of ``source`` and write one ``.censored`` file for each.
 
-    Bad files and inputs that share an output name are logged before anything is written, and the run
+    Every input that gets no output is listed with the reason before anything else is written, and the run
     goes on. Of the inputs that share a name, the one with the greatest path is written.
 
     Args:
         source: a glob, a file, or a folder with everything below it.
         stats_path: where to save the statistics blocks of the written files, if anywhere.
-        redactor: supplies the recognizers, without which names and addresses are refused.
-        base: a folder below which ``output_dir`` and ``stats_path`` are taken.
+        skipped_path: where to save that list as Parquet; by default beside the output, in ``<output_dir>-skipped``.
+        redactor: supplies added rules, and the recognizers without which names and addresses are refused.
+        base: a folder below which the three output paths are taken.
 
     Returns:
-        One row per input: ``path``, ``status`` (written, collided, unreadable or invalid_utf8),
+        One row per input: ``path``, ``status`` (written, collided, name_too_long, unreadable or invalid_utf8),
         ``out_path``, ``redacted`` and ``report``.
     """
     labels = labels_for(names=names, dates=dates, phones=phones, address=address)
@@ -80,6 +93,8 @@ def redact_files(
 
     files = scan_documents(spark, source).withColumns({"run_id": F.lit(0), "output_dir": F.lit(output_dir)})
     outcomes = _outcomes(files, redactor)
+    beside_output = f"{hadoop.qualified(spark, prefix + output_dir)}-skipped"
+    _store_skipped(outcomes, beside_output if skipped_path is None else prefix + skipped_path)
     written = outcomes.where(F.col("status") == WRITTEN)
     write_documents(written.withColumn("name", F.substring_index("out_path", "/", -1)), prefix + output_dir, "name")
     if stats_path is not None:
@@ -87,39 +102,29 @@ def redact_files(
     return outcomes.select("path", "status", "out_path", "redacted", "report")
 
 
-def run_requests(requests: DataFrame, input_root: str, output_root: str, redactor: Redactor) -> DataFrame:
+def run_requests(
+    requests: DataFrame, input_root: str, output_root: str, redactor: Redactor, skipped_path: str | None = None
+) -> DataFrame:
     """Carry out a table of runs like :func:`redact_files`, all in one pass over the cluster.
 
     A request holds ``run_id``, ``input_glob``, the four ``mask_`` flags, ``output_dir`` and ``stats_path``.
     Its paths are taken below the two roots and cannot leave them. One without a pattern or an output
     folder is rejected before anything is read. Where runs share an output file, the last run's stays.
+    The list of :func:`report_skipped` is stored first, by default in ``skipped-files`` below ``output_root``.
 
     Returns:
         One row per request: ``status`` (done or rejected) and its numbers of matched, rejected and
         written files and of masked characters.
     """
-    spark = requests.sparkSession
-    is_complete = F.col("input_glob").isNotNull() & F.col("output_dir").isNotNull()
-    runs = requests.where(is_complete)
-
-    searches = _glob_readings(runs).select(F.col("run_id").alias("search_id"), "pattern")
-    matched = find_files(searches, input_root).withColumnRenamed("search_id", "run_id")
-    files = matched.join(runs.select("run_id", "output_dir", flagged_labels().alias("labels")), "run_id")
-    outcomes = _outcomes(read_files(files, input_root), redactor.selecting(F.col("labels")))
-    written = outcomes.where(F.col("status") == WRITTEN)
-    folder = open_folder(hadoop.qualified(spark, output_root))
-
-    def prepare_output(run: Row) -> None:
-        folder.create(run.output_dir)
-        if run.stats_path is not None:
-            write_stats(written.where(F.col("run_id") == run.run_id), f"{output_root}/{confined(run.stats_path)}")
+    outcomes = _outcomes(_requested_files(requests, input_root), redactor.selecting(F.col("labels")))
+    _store_skipped(outcomes, skipped_path or f"{output_root}/skipped-files")
+    written, runs = outcomes.where(F.col("status") == WRITTEN), requests.where(_is_complete())
+    _create_folders(runs.select("output_dir").distinct(), output_root)
+    write_documents(written.where("is_superseded IS NOT TRUE"), output_root)
 
     last_runs = runs.where("stats_path IS NOT NULL").groupBy("stats_path").agg(F.max("run_id").alias("run_id"))
-    outputs = runs.select("run_id", "output_dir").join(last_runs, "run_id", "left")
-    with ThreadPoolExecutor(_CONCURRENT_RUNS) as pool:
-        for some_runs in batched(outputs.toLocalIterator(), _CONCURRENT_RUNS):
-            list(pool.map(prepare_output, some_runs))
-    write_documents(written.where("is_superseded IS NOT TRUE"), output_root)
+    paths = ((run.run_id, confined(run.stats_path)) for run in last_runs.orderBy("run_id").toLocalIterator())
+    write_stats_by_run(written.join(last_runs, "run_id", "left_semi"), output_root, paths)
 
     is_written = F.col("status") == WRITTEN
     totals = outcomes.groupBy("run_id").agg(
@@ -128,10 +133,22 @@ def run_requests(requests: DataFrame, input_root: str, output_root: str, redacto
         F.count_if(is_written).alias("n_written"),
         F.sum(F.when(is_written, F.col("n_masked"))).alias("n_masked"),
     )
-    statuses = requests.select("run_id", F.when(is_complete, "done").otherwise("rejected").alias("status"))
+    statuses = requests.select("run_id", F.when(_is_complete(), "done").otherwise("rejected").alias("status"))
     return statuses.join(totals, "run_id", "left").fillna(0)
 
 
+def report_skipped(requests: DataFrame, input_root: str, skipped_path: str) -> DataFrame:
+    """A dry run of :func:`run_requests`: store and return every input that would get no output, redacting nothing.
+
+    Returns:
+        ``run_id``, ``path``, ``reason`` (unreadable, invalid_utf8, name_too_long or collided), ``bad_byte`` (where
+        decoding fails) and ``kept_path`` (the input that is written in place of a collided one).
+    """
+    with releasing():
+        files = materialize(_decoded(_requested_files(requests, input_root)).select(*_FILE_COLUMNS))
+        return _store_skipped(_decided(files), skipped_path)
+
+
 def match_globs(files: DataFrame, requests: DataFrame) -> DataFrame:
     """The rows of a table of ``path``s, once for each (run_id, input_glob) request that selects them.
 
@@ -173,37 +190,74 @@ def _glob_readings(requests: DataFrame) -> DataFrame:
     return unnest(requests, read_globs("input_glob"), "run_id")
 
 
-def _outcomes(files: DataFrame, redactor: Redactor) -> DataFrame:
-    """Redact each (run_id, path, content, output_dir) once, decide which are written, and log the others."""
-    docs = decode_documents(files).withColumn("_file", F.struct("run_id", "path"))
+def _is_complete() -> Column:
+    return F.col("input_glob").isNotNull() & F.col("output_dir").isNotNull()
+
+
+def _requested_files(requests: DataFrame, input_root: str) -> DataFrame:
+    """One (run_id, path, output_dir, labels, content) per complete request and file that it selects."""
+    runs = requests.where(_is_complete())
+    searches = _glob_readings(runs).select(F.col("run_id").alias("search_id"), "pattern")
+    matched = find_files(searches, input_root).withColumnRenamed("search_id", "run_id")
+    files = matched.join(runs.select("run_id", "output_dir", flagged_labels().alias("labels")), "run_id")
+    return read_files(files, input_root)
+
+
+def _create_folders(paths: DataFrame, root: str) -> None:
+    location = hadoop.qualified(paths.sparkSession, root)
+
+    def create(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = open_folder(location)
+        for batch in batches:
+            for path in batch[0].to_pylist():
+                folder.create(path)
+            yield batch
+
+    paths.mapInArrow(create, paths.schema).write.format("noop").mode("append").save()
+
+
+def _decoded(files: DataFrame) -> DataFrame:
+    """The files decoded, with their ``out_path`` if they can be, and else with the ``bad_byte`` if they have one."""
+    bad_byte = F.when(~F.is_valid_utf8(F.col("content").cast("string")), utf8_prefix_length("content"))
     out_path = F.when(F.col("status") == OK, output_path("path", "output_dir"))
-    redacted = materialize(
-        redactor.redact(docs, "_file").select(
-            "run_id",
-            "path",
-            "status",
-            out_path.alias("out_path"),
-            "redacted",
-            statistics_block(out_path).alias("report"),
-            count_changed("text", "redacted").alias("n_masked"),
-        )
-    )
-    # A popular name is reduced to its winner before the shuffle. Only the files that lose are joined back, by
-    # path, so the texts are not shuffled unless there are many of them.
-    decoded = redacted.where(F.col("status") == OK).select("run_id", "path", "out_path")
-    winners = (
-        decoded.groupBy("run_id", "out_path")
-        .agg(F.max("path").alias("path"))
-        .withColumn("is_superseded", F.col("run_id") < F.max("run_id").over(Window.partitionBy("out_path")))
+    is_too_long = F.octet_length(F.substring_index("out_path", "/", -1)) > _MAX_NAME_BYTES
+    return (
+        decode_documents(files.withColumn("bad_byte", bad_byte))
+        .withColumn("out_path", out_path)
+        .withColumn("status", F.when(is_too_long, NAME_TOO_LONG).otherwise(F.col("status")))
     )
+
+
+def _outcomes(files: DataFrame, redactor: Redactor) -> DataFrame:
+    """Redact each (run_id, path, content, output_dir) once, and decide which are written."""
+    with releasing() as keep:
+        redacted = redactor.redact(_decoded(files).withColumn("_file", F.struct("run_id", "path")), "_file")
+        report, n_masked = statistics_block("out_path"), count_changed("text", "redacted")
+        results = redacted.select(*_FILE_COLUMNS, "redacted", report.alias("report"), n_masked.alias("n_masked"))
+        stored = keep(materialize(results))
+    return _decided(stored)
+
+
+def _decided(files: DataFrame) -> DataFrame:
+    """Settle the ``status`` of the sound files, and add ``kept_path`` and ``is_superseded`` (by a later run).
+
+    Only the files that lose are joined back, by path, so the texts are not shuffled unless there are many of them.
+    """
+    sound = files.where(F.col("status") == OK).select("path", F.struct("run_id", "out_path").alias("target"))
+    is_superseded = F.col("target.run_id") < F.max("target.run_id").over(Window.partitionBy("target.out_path"))
+    winners = sound.groupBy("target").agg(F.max("path").alias("winner")).withColumn("is_superseded", is_superseded)
     losers = materialize(
-        decoded.join(winners, decoded.columns, "left")
-        .select("run_id", "path", F.isnull("is_superseded").alias("has_collided"), "is_superseded")
-        .where("has_collided OR is_superseded")
+        salted_join(sound, winners, "target", spread_by="path")
+        .where("path != winner OR is_superseded")
+        .selectExpr("target.run_id", "path", "nullif(winner, path) AS kept_path", "is_superseded")
     )
-    decided = F.when(F.col("has_collided"), COLLIDED).when(F.col("status") == OK, WRITTEN).otherwise(F.col("status"))
-    outcomes = redacted.join(losers, ["run_id", "path"], "left").withColumn("status", decided)
-    skipped = outcomes.where(F.col("status") != WRITTEN).groupBy("status").agg(F.count("*"), F.min("path"))
-    for status, n_files, example in skipped.collect():
-        logger.warning("%d file(s) will not be written: %s, for example %s", n_files, status, example)
-    return outcomes
+    status = F.when(F.isnotnull("kept_path"), COLLIDED).when(F.col("status") == OK, WRITTEN).otherwise(F.col("status"))
+    return files.join(losers, ["run_id", "path"], "left").withColumn("status", status)
+
+
+def _store_skipped(outcomes: DataFrame, path: str) -> DataFrame:
+    skipped = outcomes.where(F.col("status") != WRITTEN)
+    stored = replace_output(skipped.selectExpr("run_id", "path", "status AS reason", "bad_byte", "kept_path"), path)
+    for reason, n_files in stored.groupBy("reason").count().collect():
+        logger.warning("%d file(s) will not be written: %s. They are listed in %s", n_files, reason, path)
+    return stored

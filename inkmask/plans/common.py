@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.redactor import Redactor
 from inkmask.sources.archive import read_table
+from inkmask.sources.outputs import replace_output
 from inkmask.sources.scratch import scratch_path
-from inkmask.sources.tables import Table
 
 # The folder that reports name as the home of the redacted files.
 OUTPUT_FOLDER = "out"
@@ -25,11 +25,10 @@ def archive_redactor(spark: SparkSession, data_dir: str) -> Redactor:
 
 
 def output_location(spark: SparkSession, output: str | None) -> str:
-    """``output``, or a new folder in the shared scratch space."""
+    """``output``, or a new folder in the shared scratch space, which lasts as long as the application."""
     return output or scratch_path(spark, "output")
 
 
 def store(rows: DataFrame, output: str | None) -> DataFrame:
     """Make ``rows`` the table at ``output``, replacing an earlier run, and return them as stored."""
-    spark = rows.sparkSession
-    return Table(spark, output_location(spark, output)).replace(rows)
+    return replace_output(rows, output_location(rows.sparkSession, output))

@@ -10,7 +10,7 @@ from inkmask.functions.reports import label_counts, label_offsets, output_path,
 from inkmask.operators.rows import unnest
 from inkmask.operators.skew import top_per_group
 from inkmask.plans.common import OUTPUT_FOLDER, archive_redactor, output_location
-from inkmask.sources import tables
+from inkmask.sources import outputs
 from inkmask.sources.archive import read_spread
 from inkmask.sources.scratch import materialize
 
@@ -29,13 +29,13 @@ def token_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stats_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each mail's statistics block. The blocks are also saved as text, replacing an earlier output."""
     blocks = materialize(_blocks(spark, data_dir))
-    tables.write_stats(blocks, output_location(spark, output))
+    outputs.write_stats(blocks, output_location(spark, output))
     return blocks
 
 
 def write_stats(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save every mail's statistics block as text, and return each saved ``line``."""
-    return tables.write_stats(_blocks(spark, data_dir), output_location(spark, output)).toDF("line")
+    return outputs.write_stats(_blocks(spark, data_dir), output_location(spark, output)).toDF("line")
 
 
 def label_totals(spark: SparkSession, data_dir: str) -> DataFrame:

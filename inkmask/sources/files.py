@@ -7,16 +7,19 @@ listing is a DataFrame of its own.
 
 from __future__ import annotations
 
+import errno
 import posixpath
 import re
+import time
 from collections import deque
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 from itertools import batched
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.sources import globs, hadoop
@@ -32,6 +35,19 @@ _FOLDERS_PER_TASK = 100
 _FILES_PER_TASK = 20_000
 _FILES_PER_BATCH = 128
 _ENTRIES_PER_BATCH = 10_000
+_RETRY_PAUSES_SECONDS = (0.1, 1.0)
+
+# Errors that say something about the file, and not about the way to it.
+_PERMANENT_ERRORS = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
+_PERMANENT_CODES = (errno.ELOOP, errno.ENAMETOOLONG)
+
+# The well-formed byte sequences of UTF-8 (RFC 3629), for content that is read as Latin-1.
+_UTF8_PREFIX = r"""(?x)\A(?:
+      [\x00-\x7F]++
+    | [\xC2-\xDF][\x80-\xBF]
+    | (?:\xE0[\xA0-\xBF] | [\xE1-\xEC\xEE\xEF][\x80-\xBF] | \xED[\x80-\x9F])[\x80-\xBF]
+    | (?:\xF0[\x90-\xBF] | [\xF1-\xF3][\x80-\xBF] | \xF4[\x80-\x8F])[\x80-\xBF]{2}
+)*+"""
 
 _ENTRY_SCHEMA = "search_id BIGINT, path STRING, pattern STRING, is_file BOOLEAN"
 
@@ -128,26 +144,38 @@ def _matching_entries(root: MountedFolder | RemoteFolder, folder: _Entry) -> Ite
 
 
 def read_files(files: DataFrame, root: str) -> DataFrame:
-    """Add ``content``: the bytes of the file at ``path`` below ``root``, or null if it cannot be read."""
+    """Add ``content``: the bytes of the file at ``path`` below ``root``, or null if it cannot be read.
+
+    Only a file that is missing, forbidden or no regular file counts as unreadable. After any other error the read
+    is tried again, and then the task fails, so that an outage never passes for a run with bad files.
+    """
     location = hadoop.qualified(files.sparkSession, root)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = open_folder(location)
-        for batch in batches:
-            for first in range(0, len(batch), _FILES_PER_BATCH):
-                part = batch.slice(first, _FILES_PER_BATCH)
-                contents = [_read_or_none(folder, path) for path in part["path"].to_pylist()]
-                yield part.append_column("content", pa.array(contents, pa.binary()))
+        with ThreadPoolExecutor(folder.concurrent_files) as pool:
+            for batch in batches:
+                for first in range(0, len(batch), _FILES_PER_BATCH):
+                    part = batch.slice(first, _FILES_PER_BATCH)
+                    contents = list(pool.map(partial(read_or_none, folder), part["path"].to_pylist()))
+                    yield part.append_column("content", pa.array(contents, pa.binary()))
 
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
     return _spread_paths(files, _FILES_PER_TASK).mapInArrow(read, schema)
 
 
-def _read_or_none(folder: MountedFolder | RemoteFolder, path: str) -> bytes | None:
-    try:
-        return folder.read(path)
-    except OSError:
-        return None
+def read_or_none(folder: MountedFolder | RemoteFolder, path: str) -> bytes | None:
+    """The content of a file, or None after a permanent error."""
+    pauses = iter(_RETRY_PAUSES_SECONDS)
+    while True:
+        try:
+            return folder.read(path)
+        except OSError as error:
+            if isinstance(error, _PERMANENT_ERRORS) or error.errno in _PERMANENT_CODES:
+                return None
+            if (pause := next(pauses, None)) is None:
+                raise
+            time.sleep(pause)
 
 
 def decode_documents(files: DataFrame) -> DataFrame:
@@ -163,6 +191,11 @@ def decode_documents(files: DataFrame) -> DataFrame:
     return files.withColumns(columns).drop("content")
 
 
+def utf8_prefix_length(content: str) -> Column:
+    """The number of bytes of a binary column before the first one at which strict UTF-8 decoding fails."""
+    return F.length(F.regexp_extract(F.decode(content, "ISO-8859-1"), _UTF8_PREFIX, 0)).cast("bigint")
+
+
 def write_documents(docs: DataFrame, root: str, path: str = "out_path", text: str = "redacted") -> int:
     """Write each row's text as a UTF-8 file at its path below ``root``, and return how many were written.
 
@@ -174,10 +207,9 @@ def write_documents(docs: DataFrame, root: str, path: str = "out_path", text: st
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = open_folder(location)
-        for batch in batches:
-            for target, content in zip(*batch.to_pydict().values()):
-                folder.write(target, content)
-            yield pa.record_batch({"n": [len(batch)]})
+        with ThreadPoolExecutor(folder.concurrent_files) as pool:
+            for batch in batches:
+                yield pa.record_batch({"n": [len(list(pool.map(folder.write, *batch.to_pydict().values())))]})
 
     files = docs.where(F.col(text).isNotNull()).select(path, F.col(text).cast("binary"))
     return files.mapInArrow(write, "n BIGINT").agg(F.sum("n")).collect()[0][0] or 0

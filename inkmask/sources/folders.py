@@ -15,6 +15,9 @@ from pyarrow import fs
 class MountedFolder:
     """A folder of the operating system's file tree."""
 
+    # How many files a task reads or writes at once, to hide the time that it waits for each.
+    concurrent_files = 2
+
     def __init__(self, root: str):
         self.root = root
 
@@ -57,6 +60,8 @@ class MountedFolder:
 class RemoteFolder:
     """A folder of any file system that Arrow can reach, with the methods of :class:`MountedFolder`."""
 
+    concurrent_files = 16
+
     def __init__(self, file_system: fs.FileSystem, root: str):
         self.file_system = file_system
         self.root = root

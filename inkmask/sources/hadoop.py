@@ -12,6 +12,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or a folder exists at ``path``."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a file exists at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -26,6 +32,13 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Make a folder if it is missing."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"Cannot make a folder at {path}")
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> str:
     """Make a new folder that is removed when the application ends, and return its path."""
     file_system, location = _resolve(spark, path)
@@ -35,6 +48,26 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system, replacing a file at ``target``."""
+    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
+    if file_system.exists(new):
+        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        open_context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext
+        open_context(file_system.getUri(), spark._jsc.hadoopConfiguration()).rename(old, new, options)
+    elif not file_system.rename(old, new):
+        raise OSError(f"Cannot write {target}")
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file, replacing a file at ``target``."""
+    copy_file = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    if not copy_file(*_resolve(spark, source), *_resolve(spark, target), False, True, spark._jsc.hadoopConfiguration()):
+        raise OSError(f"Cannot write {target}")
+
+
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this application made."""
     file_system, location = _resolve(spark, path)

@@ -142,8 +142,8 @@ def parse_response(response):
 
 
 def saved_blocks(folder):
-    """The statistics blocks in the text files below a folder, sorted. Each must be followed by an empty line."""
-    *blocks, rest = "".join(file.read_text() for file in folder.glob("*/part-*")).split("\n\n")
+    """The statistics blocks in the text files of a folder, sorted. Each must be followed by an empty line."""
+    *blocks, rest = "".join(file.read_text() for file in folder.glob("*.txt")).split("\n\n")
     assert rest == ""
     return sorted(f"{block}\n" for block in blocks)
 

@@ -8,7 +8,6 @@ from inkmask.operators import file_jobs
 from inkmask.plans import files
 from inkmask.plans.common import archive_redactor
 from inkmask.sources.archive import read_table
-from inkmask.sources.tables import Table
 from tests.support import naive
 from tests.support.archive import assert_rows, decode, flagged_labels, out_path, report, saved_blocks
 
@@ -52,6 +51,14 @@ def winners(mail_files, folder="out"):
     return {out_path(file.path, folder): file for file in sorted(mail_files) if decode(file.content)[0] == "ok"}
 
 
+def bad_byte(content):
+    try:
+        (content or b"").decode()
+    except UnicodeDecodeError as error:
+        return error.start
+    return None
+
+
 def test_scan_by_glob(spark, archive):
     expected = [
         (request.run_id, file.path, size(file.content))
@@ -97,7 +104,7 @@ def test_ingest_files(spark, archive, mail_folder, tmp_path):
         expected,
     )
     assert_rows(
-        Table(spark, f"{tmp_path}/tables/quarantine").read(),
+        spark.read.parquet(f"{tmp_path}/tables/quarantine"),
         "path string, status string, n_bytes bigint",
         [row[:3] for row in expected if row[1] != "ok"],
     )
@@ -125,6 +132,8 @@ def test_redact_files(spark, archive, mail_folder, tmp_path, caplog):
     assert saved_blocks(tmp_path / "stats") == sorted(row[4] for row in stored)
     for status, n_files in Counter(row[1] for row in expected if row[1] != "written").items():
         assert f"{n_files} file(s) will not be written: {status}" in caplog.text
+    listed = spark.read.parquet(f"{tmp_path}/out-skipped").select("path", "reason")
+    assert_rows(listed, "path string, reason string", [row[:2] for row in expected if row[1] != "written"])
 
 
 def test_run_requests(spark, archive, mail_folder, tmp_path):
@@ -152,3 +161,21 @@ def test_run_requests(spark, archive, mail_folder, tmp_path):
             assert saved_blocks(root / run.stats_path) == sorted(report(*item) for item in outcomes.items())
     schema = "run_id bigint, status string, n_matched bigint, n_rejected bigint, n_written bigint, n_masked bigint"
     assert_rows(result, schema, expected)
+
+
+def test_report_skipped(spark, archive, mail_folder, tmp_path):
+    expected = []
+    for run in archive.run_requests:
+        matched = [file for file in archive.mail_files if run.output_dir is not None and selects(run.input_glob, file.path)]
+        written = winners(matched)
+        for file in matched:
+            if (status := decode(file.content)[0]) != "ok":
+                expected.append((run.run_id, file.path, status, bad_byte(file.content), None))
+            elif (kept := written[out_path(file.path)]) is not file:
+                expected.append((run.run_id, file.path, "collided", None, kept.path))
+    assert {row[2] for row in expected} == {"unreadable", "invalid_utf8", "collided"}
+
+    file_jobs.report_skipped(read_table(spark, archive.folder, "run_requests"), mail_folder, f"{tmp_path}/skipped")
+    schema = "run_id bigint, path string, reason string, bad_byte bigint, kept_path string"
+    assert_rows(spark.read.parquet(f"{tmp_path}/skipped"), schema, expected)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["input", "skipped"]

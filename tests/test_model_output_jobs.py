@@ -1,7 +1,6 @@
 from collections import Counter, defaultdict
 
 from inkmask.plans import model_outputs
-from inkmask.sources.tables import Table
 from tests.support import naive
 from tests.support.archive import assert_rows, parse_response, valid_ranges
 
@@ -125,7 +124,7 @@ def test_validate_model_entities(spark, archive, tmp_path):
     expected = [(*entity, n, status(*entity)) for entity, n in counts.items()]
     schema = "mail_id bigint, start_char int, end_char int, label string, surface string, n_rows bigint, status string"
     assert_rows(model_outputs.validate_model_entities(spark, archive.folder, str(tmp_path)), schema, expected)
-    assert_rows(Table(spark, f"{tmp_path}/entities").read(), schema, [row for row in expected if row[-1] == "ok"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/entities"), schema, [row for row in expected if row[-1] == "ok"])
 
 
 def test_normalize_model_responses(spark, archive, tmp_path):
@@ -137,7 +136,7 @@ def test_normalize_model_responses(spark, archive, tmp_path):
         [(t.trial_id, i, t.mail_id, t.model, shape, *span) for t, shape, items in parsed for i, *span in items],
     )
     assert_rows(
-        Table(spark, f"{tmp_path}/quarantine").read(),
+        spark.read.parquet(f"{tmp_path}/quarantine"),
         "trial_id bigint, mail_id bigint, model string, response string",
         [trial for trial, shape, _ in parsed if shape is None],
     )
