@@ -1,19 +1,20 @@
-"""Output tables whose every change is all or nothing.
+"""Tables that streams and resumable jobs add to, in steps that are all or nothing.
 
 A table is a folder of numbered generations, each written by one ordinary Spark write::
 
-    redacted/00000001-full/      replaces everything before it
+    redacted/00000001-full/      stands for everything before it
     redacted/00000002-delta/     adds to what is before it
 
 A generation counts once Spark has marked it with ``_SUCCESS``. A job that is stopped therefore leaves
-the earlier table readable, a table can be computed from its own earlier state, and nothing is ever
-deleted. One job writes to a table at a time.
+the earlier table readable, and nothing is ever deleted. One job writes to a table at a time. Outputs that a
+run replaces as a whole are plain files instead; see :mod:`inkmask.sources.outputs`.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,10 +42,9 @@ class Table:
     stream's replay after a failure harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.file_format = file_format
         self._schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -63,6 +63,11 @@ class Table:
         """Add ``rows`` to the table, and return them as stored."""
         return self._write(rows, "delta", batch_id)
 
+    def compact(self, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Store the current rows, passed through ``merge``, as one generation. This makes reading cheaper."""
+        if not all(generation.is_full for generation in self.current()):
+            self.replace(merge(self.read()))
+
     def current(self) -> list[Generation]:
         """The generations that make up the table, newest first."""
         generations = []
@@ -79,24 +84,32 @@ class Table:
         return [g.path for g in self._started() if g.number < newest and g not in current]
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int | None) -> DataFrame:
+        if batch_id is not None and self._last_batch and self._last_batch.batch_id == batch_id:
+            # The rows are still computed: a stream's state only advances if its batch is consumed.
+            rows.write.format("noop").mode("append").save()
+            return self._scan([self._last_batch])
+        self._last_number += 1
+        path = f"{self.path}/{self._last_number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        written, self._schema = Generation(self._last_number, kind == "full", batch_id, path), rows.schema
         if batch_id is not None:
-            last_batch = next((g for g in self._finished() if g.batch_id is not None), None)
-            if last_batch and last_batch.batch_id == batch_id:
-                # The rows are still computed: a stream's state only advances if its batch is consumed.
-                rows.write.format("noop").mode("append").save()
-                return self._scan([last_batch])
-        number = max((generation.number for generation in self._started()), default=0) + 1
-        path = f"{self.path}/{number:08d}-{kind}" + ("" if batch_id is None else f"-batch{batch_id}")
-        writer = rows.write.format(self.file_format)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        self._schema = rows.schema
-        return self._scan([Generation(number, kind == "full", batch_id, path)])
+            self._last_batch = written
+        return self._scan([written])
+
+    @cached_property
+    def _last_number(self) -> int:
+        """The writer lists the folder once and then keeps count, so a write costs the same at any age."""
+        return max((generation.number for generation in self._started()), default=0)
+
+    @cached_property
+    def _last_batch(self) -> Generation | None:
+        return next((generation for generation in self._finished() if generation.batch_id is not None), None)
 
     def _scan(self, generations: list[Generation]) -> DataFrame:
         if not generations:
             raise FileNotFoundError(f"No finished table at {self.path}")
         paths = [generation.path for generation in generations]
-        return self.spark.read.load(paths, format=self.file_format, schema=self._schema)
+        return self.spark.read.load(paths, format="parquet", schema=self._schema)
 
     def _started(self) -> list[Generation]:
         names = map(_GENERATION_NAME.fullmatch, sorted(hadoop.child_names(self.spark, self.path), reverse=True))
@@ -116,22 +129,20 @@ class Table:
 
 
 class KeyedTable(Table):
-    """A table with one row per key, in which a later row overrides an earlier one.
+    """A table with one row per key: the greatest in the ``order`` columns if there are any, else the last written.
 
-    An upsert writes only the changed rows. They are merged in on reading, and for good once
-    ``max_deltas`` upserts have piled up.
+    An upsert reads nothing and writes only its own rows. They are merged in on reading, and for good by
+    :meth:`compact`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: str, max_deltas: int = 64):
+    def __init__(self, spark: SparkSession, path: str, key: str, order: Sequence[str] = ()):
         super().__init__(spark, path)
         self.key = key
-        self.max_deltas = max_deltas
+        self.order = order
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Insert or override ``rows``, which hold each key once, and return them as stored."""
-        if len(self.current()) > self.max_deltas:
-            self.replace(self.read())
-        return self.append(rows, batch_id) if self.exists() else self.replace(rows, batch_id)
+        return self.append(rows, batch_id)
 
     def read(self) -> DataFrame:
         """The newest row of each key. Only the keys of the deltas are joined with the large base."""
@@ -139,18 +150,10 @@ class KeyedTable(Table):
         base, deltas = self._scan(generations[-1:]), generations[:-1]
         if not deltas:
             return base
-        changes = self._scan(deltas)
-        untouched = base.join(changes.select(self.key), self.key, "left_anti").select(base.columns)
-        if len(deltas) > 1:
-            age = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_file")))
-            changes = changes.withColumn("_file", F.col("_metadata.file_path")).withColumn("_age", age)
-            changes = changes.where("_age = 1").drop("_file", "_age")
-        return untouched.unionByName(changes)
-
-
-def write_stats(blocks: DataFrame, path: str, report: str = "report") -> DataFrame:
-    """Save statistics blocks as a text table, each followed by an empty line, and return its lines.
-
-    An earlier output at ``path`` is replaced. A failed write raises and leaves that output in place.
-    """
-    return Table(blocks.sparkSession, path, "text").replace(blocks.select(F.col(report).alias("value")))
+        changes = self._scan(deltas).withColumn("_file", F.col("_metadata.file_path"))
+        touched = changes.select(self.key)
+        if self.order:
+            changes = changes.unionByName(base.join(touched, self.key, "left_semi"), allowMissingColumns=True)
+        age = F.row_number().over(Window.partitionBy(self.key).orderBy(*map(F.desc, [*self.order, "_file"])))
+        newest = changes.withColumn("_age", age).where("_age = 1").select(base.columns)
+        return newest.unionByName(base.join(touched, self.key, "left_anti"))

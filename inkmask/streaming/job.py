@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inkmask.sources.archive import SCHEMAS
+from inkmask.sources.scratch import releasing
 
 _TASKS_PER_CORE = 2
 
@@ -18,6 +21,11 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def time_slot(time: str, length: timedelta) -> Column:
+    """The number of the slot of the given length that a column of times without a zone falls into."""
+    return F.call_function("div", F.col(time) - F.expr("TIMESTAMP_NTZ '0001-01-01'"), F.lit(length))
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its micro-batches, and how to read the outcome.
@@ -27,12 +35,15 @@ class StreamJob:
 
     Attributes:
         result: reads the output so far, once a batch has been stored.
+        compact: merges what the batches have added, which makes reading cheaper. It rewrites the output, so no
+            batch does it; call it now and then while the job is stopped.
     """
 
     stream: DataFrame
     output: str
     store_batch: Callable[[DataFrame, int], None]
     result: Callable[[], DataFrame]
+    compact: Callable[[], None] = lambda: None
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. The arguments are those of ``DataStreamWriter.trigger``."""
@@ -41,12 +52,15 @@ class StreamJob:
             writer = writer.trigger(**trigger)
         return writer.option("checkpointLocation", f"{self.output}/checkpoint").start()
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the output."""
+    def catch_up(self, *, compact: bool = False) -> DataFrame:
+        """Process all that has arrived, stop, compact if asked to, and return the output."""
         self.start(availableNow=True).awaitTermination()
+        if compact:
+            self.compact()
         return self.result()
 
     def _store_in_few_tasks(self, batch: DataFrame, batch_id: int) -> None:
         """State has a fixed number of partitions. A small batch should not cost a task and a file for each."""
         cores = batch.sparkSession.sparkContext.defaultParallelism
-        self.store_batch(batch.coalesce(_TASKS_PER_CORE * cores), batch_id)
+        with releasing():
+            self.store_batch(batch.coalesce(_TASKS_PER_CORE * cores), batch_id)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -9,58 +11,74 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.masking import mask_spans
 from inkmask.labels import ENTITY_LABELS
+from inkmask.operators.skew import salted_join
 from inkmask.operators.stored_spans import RANGE_COLUMNS, with_covered_ranges
-from inkmask.sources.tables import KeyedTable, Table
-from inkmask.streaming.job import StreamJob
+from inkmask.sources import hadoop
+from inkmask.sources.tables import KeyedTable
+from inkmask.streaming.job import StreamJob, time_slot
 
 
 def mask_with_model_stream(
-    mails: DataFrame, entities: DataFrame, output: str, patience: timedelta = timedelta(hours=1)
+    mails: DataFrame,
+    entities: DataFrame,
+    output: str,
+    patience: timedelta = timedelta(hours=1),
+    period: timedelta = timedelta(days=7),
 ) -> StreamJob:
     """Release each mail, masked by offset, once the model has answered within ``patience`` of its receipt.
 
-    Masked mails are kept in the table ``released``, and the ids of unanswered ones in ``quarantine``.
+    Masked mails are kept in the table ``released``, and ``quarantine`` says which mails are still held.
     An answer is timely by its own timestamp, whenever it arrives. A watermark would drop late ones, so
-    both streams land in the table ``inbox`` instead, which holds unmasked text. Each batch reads back only
-    the stretch of time and the mails that it touches.
+    both streams land in the table ``inbox`` instead, which holds unmasked text. It has a folder for each
+    ``period`` of event time, which must stay the same across restarts. A batch opens only the folders
+    around its own rows, and writes only the mails that it touches.
     """
-    spark = mails.sparkSession
-    inbox = Table(spark, f"{output}/inbox")
+    spark, inbox = mails.sparkSession, f"{output}/inbox"
     released = KeyedTable(spark, f"{output}/released", "mail_id")
-    quarantine = Table(spark, f"{output}/quarantine")
-    at, limit = F.col("at"), F.lit(patience)
+    quarantine = KeyedTable(spark, f"{output}/quarantine", "mail_id")
+    within_patience = range(math.ceil(patience / period) + 1)
+
+    def read_inbox(periods: Collection[int], arrived: DataFrame) -> DataFrame:
+        folders = [folder for number in periods if hadoop.exists(spark, folder := f"{inbox}/period={number}")]
+        rows = spark.read.schema(arrived.schema).parquet(*folders) if folders else arrived.limit(0)
+        return rows.join(arrived.select("mail_id").distinct(), "mail_id", "left_semi")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = inbox.append(batch, batch_id)
-        bounds = arrived.agg(F.min(at).cast("string"), F.max(at).cast("string")).collect()[0]
-        earliest, latest = (F.lit(bound).cast("timestamp_ntz") for bound in bounds)
-        touched = inbox.read().join(arrived.select("mail_id").distinct(), "mail_id", "left_semi")
+        timed = batch.where("at IS NOT NULL").withColumn("period", time_slot("at", period))
+        # A replayed batch is added again, which is harmless: repeated rows mask nothing more.
+        timed.hint("rebalance", "period").write.partitionBy("period").mode("append").parquet(inbox)
+        touched = [number for (number,) in timed.select("period").distinct().collect()]
+        of_mails = {number - back for number in touched for back in within_patience}
+        of_answers = {number + on for number in of_mails for on in within_patience}
         answered = _mask_answered(
-            touched.where(F.col("is_mail") & at.between(earliest - limit, latest)),
-            touched.where(~F.col("is_mail") & at.between(earliest - limit, latest + limit)),
+            read_inbox(of_mails, batch).where("is_mail").select("mail_id", "at", "text").distinct(),
+            read_inbox(of_answers, batch).where("NOT is_mail").drop("text"),
             patience,
         )
-        just_released = released.upsert(answered, batch_id)
-        waiting = arrived.where("is_mail").select("mail_id")
-        if quarantine.exists():
-            waiting = waiting.union(quarantine.read())
-        quarantine.replace(waiting.join(just_released, "mail_id", "left_anti"), batch_id)
+        just_released = released.upsert(answered, batch_id).selectExpr("mail_id", "false AS is_held")
+        changes = just_released.union(batch.where("is_mail").selectExpr("mail_id", "true"))
+        quarantine.upsert(changes.groupBy("mail_id").agg(F.bool_and("is_held").alias("is_held")), batch_id)
 
     def result() -> DataFrame:
-        held = quarantine.read().withColumn("status", F.lit("held"))
-        masked = released.read().select("mail_id", F.lit("released").alias("status"), "redacted")
+        held = quarantine.read().where("is_held").selectExpr("mail_id", "'held' AS status")
+        masked = released.read().selectExpr("mail_id", "'released' AS status", "redacted")
         return masked.unionByName(held, allowMissingColumns=True)
 
+    def compact() -> None:
+        released.compact()
+        quarantine.compact(lambda rows: rows.where("is_held"))
+
     events = mails.selectExpr("mail_id", "true AS is_mail", "received_at AS at", "text").unionByName(
         entities.selectExpr("mail_id", "false AS is_mail", "tagged_at AS at", *RANGE_COLUMNS), allowMissingColumns=True
     )
-    return StreamJob(events, output, store_batch, result)
+    return StreamJob(events, output, store_batch, result, compact)
 
 
 def _mask_answered(mails: DataFrame, answers: DataFrame, patience: timedelta) -> DataFrame:
     """(mail_id, redacted) for the mails that have a timely answer of any label."""
     received = F.col("received_at")
-    timely = answers.join(mails.select("mail_id", F.col("at").alias("received_at")), "mail_id").where(
+    receipts = mails.select("mail_id", F.col("at").alias("received_at"))
+    timely = salted_join(answers, receipts, "mail_id", spread_by="start_char").where(
         F.col("at").between(received, received + F.lit(patience))
     )
     answered = mails.select("mail_id", "text").join(timely.select("mail_id").distinct(), "mail_id", "left_semi")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,26 +12,29 @@ from inkmask.functions.reports import label_counts
 from inkmask.operators.redactor import Redactor
 from inkmask.operators.rows import unnest
 from inkmask.sources.tables import Table
-from inkmask.streaming.job import StreamJob
+from inkmask.streaming.job import StreamJob, time_slot
 from inkmask.streaming.redaction import first_deliveries
 
 
 def count_daily_labels(feed: DataFrame, redactor: Redactor, output: str) -> StreamJob:
     """Keep the number of sensitive entities and of deliveries with one, per day and label, in ``counts``.
 
-    A delivery counts on the day of its change, however late it comes.
+    A delivery counts on the day of its change, however late it comes. Each batch stores its own counts, and
+    they are summed on reading.
     """
     counts = Table(feed.sparkSession, f"{output}/counts")
 
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", "label").agg(F.sum("n").alias("n"), F.sum("n_deliveries").alias("n_deliveries"))
+
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         found = redactor.find_entities(batch, "delivery_id")
         day = F.col("changed_at").cast("date").alias("day")
         added = unnest(found, label_counts("entities"), day).withColumn("n_deliveries", F.lit(1))
-        totals = _with_stored(added, counts).groupBy("day", "label")
-        counts.replace(totals.agg(F.sum("n").alias("n"), F.sum("n_deliveries").alias("n_deliveries")), batch_id)
+        counts.append(summed(added), batch_id)
 
     stream = first_deliveries(feed.select("delivery_id", "changed_at", "text"))
-    return StreamJob(stream, output, store_batch, counts.read)
+    return StreamJob(stream, output, store_batch, lambda: summed(counts.read()), partial(counts.compact, summed))
 
 
 def watch_leaks(
@@ -38,9 +42,12 @@ def watch_leaks(
 ) -> StreamJob:
     """Group released copies with readable sensitive values into incidents per mailbox, in ``incidents``.
 
-    A pause of more than ``gap`` ends an incident, and a late release may unite two.
+    A pause of more than ``gap`` ends an incident, and a late release may unite two. A batch stores the
+    incidents among its own releases and reads nothing. Those of different batches are united on reading, and for
+    good when the job is compacted.
     """
     incidents = Table(releases.sparkSession, f"{output}/incidents")
+    merge = partial(merge_incidents, gap=gap)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         leaking = redactor.find_entities(batch, "release_id").where(F.size("entities") > 0)
@@ -52,10 +59,10 @@ def watch_leaks(
             "1 AS n_releases",
             "size(entities) AS n_leaks",
         )
-        incidents.replace(merge_incidents(_with_stored(added, incidents), gap), batch_id)
+        incidents.append(merge(added), batch_id)
 
     def result() -> DataFrame:
-        return incidents.read().selectExpr(
+        return merge(incidents.read()).selectExpr(
             "incident_id",
             "mailbox",
             "date(first_at) AS first_day",
@@ -64,7 +71,8 @@ def watch_leaks(
             "n_leaks",
         )
 
-    return StreamJob(releases.select("release_id", "mailbox", "released_at", "text"), output, store_batch, result)
+    stream = releases.select("release_id", "mailbox", "released_at", "text")
+    return StreamJob(stream, output, store_batch, result, partial(incidents.compact, merge))
 
 
 def merge_incidents(incidents: DataFrame, gap: timedelta) -> DataFrame:
@@ -80,11 +88,10 @@ def merge_incidents(incidents: DataFrame, gap: timedelta) -> DataFrame:
         F.sum("n_releases").alias("n_releases"),
         F.sum("n_leaks").alias("n_leaks"),
     )
-    slot = F.call_function("div", F.expr("first_at - TIMESTAMP_NTZ '0001-01-01'"), F.lit(gap)).alias("slot")
     in_order = Window.partitionBy("mailbox").orderBy("slot")
     latest_before = F.max("last_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        incidents.groupBy("mailbox", slot)
+        incidents.groupBy("mailbox", time_slot("first_at", gap).alias("slot"))
         .agg(*totals)
         .withColumn("follows_pause", F.col("first_at") - latest_before > F.lit(gap))
         .withColumn("pauses", F.count_if("follows_pause").over(in_order))
@@ -92,7 +99,3 @@ def merge_incidents(incidents: DataFrame, gap: timedelta) -> DataFrame:
         .agg(*totals)
         .drop("pauses")
     )
-
-
-def _with_stored(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.unionByName(table.read()) if table.exists() else rows

@@ -61,13 +61,16 @@ def redact_feed(feed: DataFrame, redactor: Redactor, output: str) -> StreamJob:
 def upsert_feed(feed: DataFrame, redactor: Redactor, output: str) -> StreamJob:
     """Keep each mail's latest version, redacted, in the table ``mails``.
 
-    The table itself is the state. Replays and late older versions lose against it before being redacted.
+    A batch stores its own latest versions and reads nothing, however large the table is. Replays and late
+    older versions lose when the table merges them by their time of change.
     """
-    mails = KeyedTable(feed.sparkSession, f"{output}/mails", "mail_id")
+    mails = KeyedTable(feed.sparkSession, f"{output}/mails", "mail_id", VERSION_ORDER)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        changes = newer_versions(batch, mails.read() if mails.exists() else None, "mail_id", VERSION_ORDER)
-        redacted = redactor.redact(changes, "mail_id")
+        redacted = redactor.redact(newer_versions(batch, None, "mail_id", VERSION_ORDER), "mail_id")
         mails.upsert(redacted.select("mail_id", *VERSION_ORDER, "mailbox", "redacted"), batch_id)
 
-    return StreamJob(feed.drop("arrived_at"), output, store_batch, lambda: mails.read().drop("changed_at"))
+    def result() -> DataFrame:
+        return mails.read().drop("changed_at")
+
+    return StreamJob(feed.drop("arrived_at"), output, store_batch, result, mails.compact)

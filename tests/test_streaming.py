@@ -3,13 +3,14 @@
 import random
 from collections import defaultdict
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
-from inkmask import streaming
+from inkmask import Redactor, labels_for, streaming
 from inkmask.plans.common import archive_redactor
 from tests.support import naive
 from tests.support.archive import assert_rows, decode, grouped, out_path, report
@@ -36,7 +37,10 @@ def redactor(spark, archive):
 
 
 def after_a_crash(job):
-    """The job's result if it dies after storing a batch, but before Spark has recorded that batch as done."""
+    """The job's result if it dies after storing a batch, but before Spark has recorded that batch as done.
+
+    Its tables are compacted before it resumes, which must not make it store that batch twice.
+    """
 
     def store_and_crash(batch, batch_id):
         job.store_batch(batch, batch_id)
@@ -45,6 +49,7 @@ def after_a_crash(job):
 
     with pytest.raises(StreamingQueryException, match="crash made up for the test"):
         replace(job, store_batch=store_and_crash).catch_up()
+    job.compact()
     return job.catch_up()
 
 
@@ -127,3 +132,43 @@ def test_mask_with_model_stream(archive, stream_of, tmp_path):
         expected.append((mail.mail_id, *outcome))
     job = streaming.mask_with_model_stream(stream_of("emails"), stream_of("model_entities"), f"{tmp_path}/output")
     assert_rows(after_a_crash(job), "mail_id bigint, status string, redacted string", expected)
+
+
+@pytest.mark.parametrize("name", ["upsert_feed", "watch_leaks", "mask_with_model_stream"])
+def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch, name):
+    def stream(table):
+        return streaming.read_stream(spark, str(tmp_path), table)
+
+    phones, output, opened = Redactor(labels=labels_for(phones=True)), tmp_path / "output", set()
+    inputs = {
+        "upsert_feed": (stream("mail_feed"), phones),
+        "watch_leaks": (stream("legacy_outputs"), phones),
+        "mask_with_model_stream": (stream("emails"), stream("model_entities")),
+    }
+    job = getattr(streaming, name)(*inputs[name], str(output))
+
+    def watched(read):
+        def read_and_note(*arguments, **options):
+            table = read(*arguments, **options)
+            opened.update(file.removeprefix("file://") for file in table.inputFiles())
+            return table
+
+        return read_and_note
+
+    for method in ("load", "parquet"):
+        monkeypatch.setattr(DataFrameReader, method, watched(getattr(DataFrameReader, method)))
+
+    work = []
+    for batch_id in range(6):
+        made_up = {"bigint": "id", "int": "1", "string": "'202-555-0101'", "boolean": "true"}
+        made_up["timestamp_ntz"] = f"TIMESTAMP_NTZ '{datetime(2020, 1, 1) + timedelta(days=28 * batch_id)}'"
+        columns = (f"{made_up[kind]} AS {column}" for column, kind in job.stream.dtypes)
+        batch = spark.range(10 * batch_id, 10 * batch_id + 10, numPartitions=1).selectExpr(*columns)
+        if "is_mail" in batch.columns:
+            batch = batch.union(batch.where("mail_id % 2 = 0").replace(True, False))
+        before = set(output.rglob("*.parquet"))
+        opened.clear()
+        job.store_batch(batch, batch_id)
+        touched = (opened, set(output.rglob("*.parquet")) - before)
+        work.append([sum(pq.read_metadata(file).num_rows for file in files) for files in touched])
+    assert work[0][1] > 0 and work == [work[0]] * 6
