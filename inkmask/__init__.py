@@ -9,10 +9,21 @@ from inkmask.labels import labels_for
 from inkmask.operators.file_jobs import redact_files
 from inkmask.operators.inference import ModelRecognizer
 from inkmask.operators.lexicon import Lexicon
+from inkmask.operators.pretrained import OnnxModel
 from inkmask.operators.redactor import Redactor
 from inkmask.sources.tables import KeyedTable, Table
 
 # Task code travels with the job, so the package need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-__all__ = ["KeyedTable", "Lexicon", "ModelRecognizer", "Redactor", "Rule", "Table", "labels_for", "redact_files"]
+__all__ = [
+    "KeyedTable",
+    "Lexicon",
+    "ModelRecognizer",
+    "OnnxModel",
+    "Redactor",
+    "Rule",
+    "Table",
+    "labels_for",
+    "redact_files",
+]

@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from inkmask.labels import CATEGORY_LABELS
-from inkmask.operators.file_jobs import redact_files
-from inkmask.operators.pretrained import onnx_entity_model, onnx_token_model
+from inkmask.operators.file_jobs import WRITTEN, redact_files
+from inkmask.operators.pretrained import OnnxModel
 from inkmask.operators.redactor import Redactor
 from inkmask.session import build_session
 
+# The stored list is always whole.
+_SKIPPED_FILES_SHOWN = 1_000
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the file job and print how many files ended in each status."""
+    """Run the file job, name the skipped files, and print how many files ended in each status."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if (options.names or options.address) and not (options.lexicon or options.model):
@@ -25,9 +29,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     spark = SparkSession.getActiveSession() or build_session()
     categories = {category: getattr(options, category) for category in CATEGORY_LABELS}
-    outcomes = redact_files(
-        spark, options.input, options.output, stats_path=options.stats, redactor=_redactor(spark, options), **categories
-    )
+    paths = {"stats_path": options.stats, "skipped_path": options.skipped}
+    redactor = _redactor(spark, options)
+    outcomes = redact_files(spark, options.input, options.output, redactor=redactor, **paths, **categories)
+    skipped = outcomes.where(outcomes["status"] != WRITTEN).select("path", "status")
+    for path, status in skipped.orderBy("path").take(_SKIPPED_FILES_SHOWN):
+        print(f"skipped {path}: {status}", file=sys.stderr)
     for status, n_files in sorted(outcomes.groupBy("status").count().collect()):
         print(f"{status}: {n_files}")
 
@@ -37,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--input", required=True, help="a glob, a file, or a folder with everything below it")
     parser.add_argument("--output", required=True, help="the folder for the .censored files")
     parser.add_argument("--stats", help="a folder in which to save what was found in each file")
+    parser.add_argument("--skipped", help="a folder for the list of all skipped files; by default <output>-skipped")
     for category, labels in CATEGORY_LABELS.items():
         parser.add_argument(f"--{category}", action="store_true", help=f"mask {', '.join(labels)}")
     recognizer = parser.add_mutually_exclusive_group()
@@ -47,7 +55,8 @@ def _parser() -> argparse.ArgumentParser:
 
 def _redactor(spark: SparkSession, options: argparse.Namespace) -> Redactor | None:
     if options.model:
-        return Redactor.from_models(onnx_entity_model(spark, options.model), onnx_token_model(spark, options.model))
+        model = OnnxModel.from_folder(spark, options.model)
+        return Redactor.from_models(model.entity_recognizer(), model.token_recognizer())
     return Redactor.from_lexicon(_read_lexicon(spark, options.lexicon)) if options.lexicon else None
 
 

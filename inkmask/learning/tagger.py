@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+import math
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,14 +14,18 @@ from pyspark.sql import functions as F
 from inkmask.functions.spans import SPAN_FIELDS, SPANS, select_spans, spans_within
 from inkmask.learning.word_features import SLOTS, word_features
 from inkmask.operators.batches import TextBatch, map_text_batches, text_batches
-from inkmask.operators.recognizer import ColumnRecognizer, Recognizer
-from inkmask.sources.tables import Table
+from inkmask.operators.recognizer import BatchRecognizer
+from inkmask.sources.outputs import replace_output
+from inkmask.sources.scratch import materialize, release
 
 OUTSIDE = "O"
 
 _LEARNING_RATE = 0.25
 _WORDS_PER_STEP = 128
 _LOCAL_PASSES = 2
+_SHARD_CHARACTERS = 50_000
+# Changes are rounded to multiples of this step. Their sums are then exact, and so the same in any order.
+_CHANGE_STEP = 2.0**-16
 
 
 @dataclass(frozen=True)
@@ -49,34 +54,35 @@ class WordTagger:
         """Learn from documents with labelled ``spans``. ``kinds`` maps the labels to learn to tag kinds.
 
         A word takes its tag from the span that holds its first character. Training is iterative parameter
-        mixing (McDonald, Hall and Mann, 2010): every task improves the model on its own documents, and
-        Spark averages the results by slot. That takes a few passes over the data where L-BFGS takes dozens.
+        mixing (McDonald, Hall and Mann, 2010): the model is improved on each shard of the documents, and
+        Spark averages the results by slot. That takes a few passes over the data where L-BFGS takes dozens. A hash
+        of each distinct example fixes its shard and its place there, so the model is the same on any cluster.
         """
         tags = [OUTSIDE, *(f"{part}-{kind}" for kind in dict.fromkeys(kinds.values()) for part in "BI")]
         begin_tags = {label: tags.index(f"B-{kind}") for label, kind in kinds.items()}
         schema = pa.schema({"slot": pa.int32(), **dict.fromkeys(tags, pa.float32())})
         tagger = cls(docs.sparkSession, schema.empty_table())
-        examples = docs.select(text, spans_within(text, select_spans(spans, list(kinds))).alias(spans)).persist()
-        try:
-            for _ in range(iterations):
-                tagger = tagger._improved(examples, begin_tags)
-        finally:
-            examples.unpersist()
+        labelled = docs.select(text, spans_within(text, select_spans(spans, list(kinds)))).toDF("text", "spans")
+        examples = materialize(labelled.distinct().withColumn("place", F.xxhash64("text", "spans")))
+        n_shards = math.ceil((examples.agg(F.sum(F.length("text"))).first()[0] or 1) / _SHARD_CHARACTERS)
+        for _ in range(iterations):
+            tagger = tagger._improved(examples.withColumn("shard", F.pmod("place", F.lit(n_shards))), begin_tags)
+        release(examples)
         return tagger
 
     def save(self, path: str) -> None:
         """Store the weights as a table, replacing an earlier model."""
-        Table(self.spark, path).replace(self.spark.createDataFrame(self.weights))
+        replace_output(self.spark.createDataFrame(self.weights), path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> WordTagger:
         """Read a model that :meth:`save` stored."""
-        weights = Table(spark, path).read().limit(SLOTS + 1).toArrow()
+        weights = spark.read.parquet(path).limit(SLOTS + 1).toArrow()
         if len(weights) > SLOTS or weights.column_names[:2] != ["slot", OUTSIDE]:
             raise ValueError(f"The table at {path} is not a word tagger.")
         return cls(spark, weights)
 
-    def word_recognizer(self) -> Recognizer:
+    def word_recognizer(self) -> BatchRecognizer:
         """Gives one span per word, labelled with its likeliest tag and with that tag's ``score``."""
         tags = pa.array(self.tags)
 
@@ -86,7 +92,18 @@ class WordTagger:
 
         return self._recognizer(tag_words, f"ARRAY<STRUCT<{SPAN_FIELDS}, score DOUBLE>>")
 
-    def entity_recognizer(self) -> Recognizer:
+    def token_recognizer(self) -> BatchRecognizer:
+        """Gives one span per word that is more likely than not in an entity, labelled with its likeliest tag."""
+        tags = pa.array(self.tags[1:])
+
+        def tag_names(batch: TextBatch, chances: np.ndarray) -> pa.Array:
+            inside = chances[:, 0] < 0.5
+            labels = tags.take(chances[inside, 1:].argmax(axis=1))
+            return batch.spans(batch.word_starts[inside], batch.word_ends[inside], labels)
+
+        return self._recognizer(tag_names, SPANS)
+
+    def entity_recognizer(self) -> BatchRecognizer:
         """Gives disjoint spans labelled with their kind, each from a begin tag to the last inside tag after it."""
         kind_names = pa.array([tag[2:] for tag in self.tags[1::2]])
 
@@ -101,30 +118,32 @@ class WordTagger:
 
         return self._recognizer(join_words, SPANS)
 
-    def _recognizer(self, decode: Callable[[TextBatch, np.ndarray], pa.Array], schema: str) -> Recognizer:
+    def _recognizer(self, decode: Callable[[TextBatch, np.ndarray], pa.Array], schema: str) -> BatchRecognizer:
         shared = self.spark.sparkContext.broadcast(self.weights)
 
-        @F.arrow_udf(schema)
         def run_tagger(texts: pa.Array) -> pa.Array:
             weights = _dense(shared.value)
             return map_text_batches(texts, lambda batch: decode(batch, _chances(weights, word_features(batch))))
 
-        return ColumnRecognizer(run_tagger)
+        return BatchRecognizer(run_tagger, schema)
 
     def _improved(self, examples: DataFrame, begin_tags: Mapping[str, int]) -> WordTagger:
         shared = self.spark.sparkContext.broadcast(self.weights)
 
-        def improve_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def improve_on_shard(shard: pa.Table) -> pa.Table:
             before = _dense(shared.value)
             weights, squares = before.copy(), np.zeros(before.shape, before.dtype)
-            for texts, spans in (batch.columns for batch in batches):
-                for rows, words in text_batches(texts):
-                    _descend(weights, squares, word_features(words), _true_tags(words, spans[rows], begin_tags))
+            texts, spans = (column.combine_chunks() for column in shard.sort_by("place").select(["text", "spans"]))
+            for rows, words in text_batches(texts):
+                _descend(weights, squares, word_features(words), _true_tags(words, spans[rows], begin_tags))
             slots = np.flatnonzero(squares.any(axis=1))
-            yield pa.record_batch([slots, *(weights[slots] - before[slots]).T], shared.value.schema)
+            changes = np.rint((weights[slots] - before[slots]) / _CHANGE_STEP) * _CHANGE_STEP
+            return pa.table([slots, *changes.T], schema=shared.value.schema)
 
         schema = ", ".join(["slot INT", *(f"`{tag}` FLOAT" for tag in self.tags)])
-        changes = examples.mapInArrow(improve_locally, schema).groupBy("slot").avg(*self.tags).toArrow()
+        # A shard is small but costly, so Spark must not merge partitions by their size.
+        shards = examples.repartition(self.spark.sparkContext.defaultParallelism, "shard").groupBy("shard")
+        changes = shards.applyInArrow(improve_on_shard, schema).groupBy("slot").avg(*self.tags).toArrow()
         weights = _dense(self.weights) + _dense(changes)
         slots = np.flatnonzero(weights.any(axis=1))
         return WordTagger(self.spark, pa.table([slots, *weights[slots].T], schema=self.weights.schema))

@@ -1,96 +1,155 @@
-"""Pretrained token classification networks, such as BERT taggers, run with ONNX Runtime.
+"""Pretrained token classification networks, such as BERT taggers, run in batches with ONNX Runtime.
 
-A model is a folder that every executor can read, laid out as the usual export tools write it:
-``model.onnx``, ``tokenizer.json``, and a ``config.json`` with ``id2label``. The packages ``onnxruntime`` and
-``tokenizers`` are needed only where a model runs.
+A model consists of the files that the usual export tools write: ``model.onnx``, ``tokenizer.json``, and a
+``config.json`` with ``id2label``. The packages ``onnxruntime`` and ``tokenizers`` are needed only where it runs.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator, Mapping
+from itertools import chain, pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from inkmask.labels import PERSON, TAG_PREFIXES, TOKEN_KINDS
-from inkmask.operators.inference import ModelRecognizer
-from inkmask.sources import hadoop
-from inkmask.sources.folders import open_folder
+from inkmask.operators.batches import TextBatch, map_text_batches
+from inkmask.operators.recognizer import BatchRecognizer
 
+MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
+MAX_MODEL_BYTES = 1 << 30
+_PIECES_PER_CALL = 4096
 
-def onnx_token_model(spark: SparkSession, folder: str) -> ModelRecognizer:
-    """A recognizer that reports each tagged sub-word piece, for the second pass."""
-    location = hadoop.qualified(spark, folder)
-    return ModelRecognizer(lambda: _Network(location).tags)
 
+class OnnxModel:
+    """A network given as rows of ``path`` and ``content``. Its size is checked, and then it is broadcast."""
 
-def onnx_entity_model(spark: SparkSession, folder: str) -> ModelRecognizer:
-    """A recognizer that reports whole entities, for the first and third pass."""
-    location = hadoop.qualified(spark, folder)
-    return ModelRecognizer(lambda: _Network(location).entities)
+    def __init__(self, files: DataFrame):
+        name = F.substring_index("path", "/", -1)
+        needed = files.where(name.isin(*MODEL_FILES)).select(name.alias("name"), "content")
+        sizes = needed.select("name", F.octet_length("content")).limit(len(MODEL_FILES) + 1).collect()
+        if sorted(row.name for row in sizes) != sorted(MODEL_FILES):
+            raise ValueError(f"A model needs one each of {', '.join(MODEL_FILES)}.")
+        if sum(size for _, size in sizes) > MAX_MODEL_BYTES:
+            raise ValueError(f"A model may have at most {MAX_MODEL_BYTES} bytes.")
+        # A worker keeps a broadcast value from task to task, so the empty list can hold the loaded network.
+        self._shared = files.sparkSession.sparkContext.broadcast((dict(needed.collect()), []))
 
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str) -> OnnxModel:
+        """The model whose files lie in ``folder``."""
+        return cls(spark.read.format("binaryFile").load(folder))
 
-class _Piece(NamedTuple):
-    start: int
-    end: int
-    tag: str
-    word: int
+    def token_recognizer(self) -> BatchRecognizer:
+        """Reports each tagged sub-word piece, for the second pass."""
+        return self._recognizer(_Network.tags)
+
+    def entity_recognizer(self) -> BatchRecognizer:
+        """Reports whole entities, for the first and third pass."""
+        return self._recognizer(_Network.entities)
+
+    def _recognizer(self, decode: Callable[[_Network, TextBatch], pa.Array]) -> BatchRecognizer:
+        shared = self._shared
+
+        def find(texts: pa.Array) -> pa.Array:
+            files, loaded = shared.value
+            if not loaded:
+                loaded.append(_Network(files))
+            return map_text_batches(texts, lambda batch: decode(loaded[0], batch))
+
+        return BatchRecognizer(find)
+
+
+class _Window(NamedTuple):
+    """The network reads the pieces ``shown``, and its answer counts for the pieces ``judged``."""
+
+    shown: range
+    judged: range
 
 
 class _Network:
-    def __init__(self, location: str):
+    def __init__(self, files: Mapping[str, bytes]):
         import onnxruntime
         from tokenizers import Tokenizer
 
-        folder = open_folder(location)
-        config = json.loads(folder.read("config.json"))
-        self._tags = {int(number): tag for number, tag in config["id2label"].items()}
-        max_pieces = min(config.get("max_position_embeddings", 512), 512)
-        self._context = max_pieces // 16
-        self._tokenizer = Tokenizer.from_str(folder.read("tokenizer.json").decode())
-        self._tokenizer.no_padding()
-        self._tokenizer.enable_truncation(max_pieces, stride=2 * self._context)
-
         # Spark runs one task per core, so each of them gets one thread.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = 1
-        self._session = onnxruntime.InferenceSession(folder.read("model.onnx"), options)
-        self._inputs = [argument.name for argument in self._session.get_inputs()]
+        self._session = onnxruntime.InferenceSession(bytes(files["model.onnx"]), options)
 
-    def tags(self, text: str) -> list[tuple[int, int, str]]:
-        return [piece[:3] for piece in self._pieces(text) if piece.tag.startswith(TAG_PREFIXES)]
-
-    def entities(self, text: str) -> list[tuple[int, int, str]]:
+        self._tokenizer = Tokenizer.from_str(files["tokenizer.json"].decode())
+        self._tokenizer.no_padding()
+        self._tokenizer.no_truncation()
+        marked = self._tokenizer.encode("a")
+        inner = np.flatnonzero(np.equal(marked.special_tokens_mask, 0))
+        self._opening, self._closing = marked.ids[: inner[0]], marked.ids[inner[-1] + 1 :]
+
+        config = json.loads(files["config.json"])
+        self._tags = [tag for _, tag in sorted((int(number), tag) for number, tag in config["id2label"].items())]
+        self._padding = config.get("pad_token_id") or 0
+        positions = min(config.get("max_position_embeddings", 512), 512)
+        self._capacity = positions - len(self._opening) - len(self._closing)
+        self._context = config.get("context_pieces", positions // 16)
+
+    def tags(self, batch: TextBatch) -> pa.Array:
+        starts, ends, _, tags = self._tag_pieces(batch)
+        tagged = np.array([tag.startswith(TAG_PREFIXES) for tag in self._tags])[tags]
+        return batch.spans(starts[tagged], ends[tagged], pa.array(self._tags).take(tags[tagged]))
+
+    def entities(self, batch: TextBatch) -> pa.Array:
         """A word takes the tag of its first piece, and inside tags of the same kind extend an entity."""
-        entities, open_kind, word = [], None, None
-        for piece in self._pieces(text):
-            if piece.word != word and piece.tag != f"I-{open_kind}":
-                open_kind = piece.tag[2:] if piece.tag.startswith(TAG_PREFIXES) else None
-                if open_kind:
-                    entities.append((piece.start, piece.end, PERSON if open_kind == TOKEN_KINDS[PERSON] else open_kind))
-            elif open_kind:
-                entities[-1] = (entities[-1][0], piece.end, entities[-1][2])
-            word = piece.word
-        return entities
-
-    def _pieces(self, text: str) -> Iterator[_Piece]:
-        """Every piece of the text once. Windows overlap, and each answers for its half of an overlap."""
-        first = self._tokenizer.encode(text)
-        windows = [first, *first.overflowing]
-        for window in windows:
-            offered = {
-                "input_ids": window.ids,
-                "attention_mask": window.attention_mask,
-                "token_type_ids": window.type_ids,
-            }
-            logits = self._session.run(None, {name: np.array([offered[name]], np.int64) for name in self._inputs})[0][0]
-            pieces = [
-                _Piece(start, end, self._tags[number], word)
-                for (start, end), number, word in zip(window.offsets, logits.argmax(axis=1).tolist(), window.word_ids)
-                if word is not None
-            ]
-            low = 0 if window is first else self._context
-            high = len(pieces) if window is windows[-1] else len(pieces) - self._context
-            yield from pieces[low:high]
+        starts, ends, words, tags = self._tag_pieces(batch)
+        texts = np.searchsorted(batch.text_starts, starts, "right")
+        begins_text = np.diff(texts, prepend=-1) != 0
+        begins_word = begins_text | (np.diff(words, prepend=-1) != 0)
+        starts, ends, tags = starts[begins_word], ends[np.roll(begins_word, -1)], tags[begins_word]
+
+        kinds = np.array([tag[2:] if tag.startswith(TAG_PREFIXES) else "" for tag in self._tags])[tags]
+        is_inside = np.array([tag.startswith("I-") for tag in self._tags])[tags]
+        continues = is_inside & (kinds == np.roll(kinds, 1)) & ~begins_text[begins_word]
+        opens, closes = (kinds != "") & ~continues, (kinds != "") & ~np.roll(continues, -1)
+        labels = [PERSON if kind == TOKEN_KINDS[PERSON] else kind for kind in kinds[opens].tolist()]
+        return batch.spans(starts[opens], ends[closes], labels)
+
+    def _tag_pieces(self, batch: TextBatch) -> tuple[np.ndarray, ...]:
+        """For every piece of the batch: its start, its end, the number of its word, and that of its likeliest tag."""
+        texts = batch.cut(batch.text_starts[:-1], batch.text_starts[1:] - 1)
+        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
+        counts = [len(encoding) for encoding in encodings]
+        ids = list(chain.from_iterable(encoding.ids for encoding in encodings))
+        words = np.fromiter(chain.from_iterable(encoding.word_ids for encoding in encodings), int)
+        edges = np.fromiter(chain.from_iterable(chain(*encoding.offsets) for encoding in encodings), int)
+        starts, ends = edges.reshape(-1, 2).T + batch.text_starts[:-1].repeat(counts)
+
+        # Windows of similar length share a call, so that little of it is padding.
+        windows, tags = sorted(self._windows(counts), key=lambda window: len(window.shown)), np.empty(len(ids), int)
+        while windows:
+            together = [windows.pop() for _ in range(min(_PIECES_PER_CALL // len(windows[-1].shown), len(windows)))]
+            answers = self._run([ids[shown.start : shown.stop] for shown, _ in together])
+            for (shown, judged), answer in zip(together, answers):
+                tags[judged.start : judged.stop] = answer[judged.start - shown.start : judged.stop - shown.start]
+        return starts, ends, words, tags
+
+    def _windows(self, counts: list[int]) -> Iterator[_Window]:
+        """A text that is too long for the network is judged in parts, each with context on both sides."""
+        for first, end in pairwise(np.cumsum([0, *counts]).tolist()):
+            step = self._capacity if end - first <= self._capacity else self._capacity - 2 * self._context
+            for low in range(first, end, step):
+                high = min(low + step, end)
+                yield _Window(range(max(low - self._context, first), min(high + self._context, end)), range(low, high))
+
+    def _run(self, sequences: list[list[int]]) -> np.ndarray:
+        """The likeliest tag at each place of the sequences, the first of which is the longest."""
+        marked = [[*self._opening, *sequence, *self._closing] for sequence in sequences]
+        is_real = np.arange(len(marked[0])) < np.array([len(sequence) for sequence in marked])[:, None]
+        ids = np.full(is_real.shape, self._padding, np.int64)
+        ids[is_real] = list(chain.from_iterable(marked))
+        offered = {"input_ids": ids, "attention_mask": is_real.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
+        logits = self._session.run(None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()})[0]
+        return logits[:, len(self._opening) :].argmax(axis=2)

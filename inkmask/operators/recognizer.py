@@ -6,9 +6,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from inkmask.functions.spans import SPANS
+
 
 class Recognizer(Protocol):
     """Finds spans in whole texts."""
@@ -40,6 +45,30 @@ class ColumnRecognizer:
         return docs.withColumn(into, self.find(F.col(text)))
 
 
+@dataclass(frozen=True)
+class BatchRecognizer:
+    """A phrase recognizer made of a function from an Arrow array of texts to one list of spans for each."""
+
+    find: Callable[[pa.Array], pa.Array]
+    spans_type: str = SPANS
+
+    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
+        @F.arrow_udf(self.spans_type)
+        def find_in_texts(texts: pa.Array) -> pa.Array:
+            return self.find(texts)
+
+        return docs.withColumn(into, find_in_texts(text))
+
+    def annotate_phrases(self, docs: DataFrame, key: str, phrases: str, into: str) -> DataFrame:
+        @F.arrow_udf(self.spans_type)
+        def find_in_phrases(lists: pa.Array) -> pa.Array:
+            # Phrases repeat all the time, so each distinct one of a batch is recognised once.
+            encoded = lists.flatten().dictionary_encode()
+            return _regrouped(self.find(encoded.dictionary).take(encoded.indices), lists)
+
+        return docs.withColumn(into, find_in_phrases(phrases))
+
+
 @dataclass(frozen=True)
 class RefinedRecognizer:
     """Another recognizer, with a function applied to its spans."""
@@ -49,3 +78,15 @@ class RefinedRecognizer:
 
     def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
         return self.recognizer.annotate(docs, key, text, into).withColumn(into, self.refine(F.col(into)))
+
+
+def _regrouped(spans: pa.Array, lists: pa.Array) -> pa.Array:
+    """The spans of single phrases as those of the ``lists`` of phrases, which stand one character apart."""
+    n_phrases, n_spans = lists.value_lengths().fill_null(0).to_numpy(), spans.value_lengths().to_numpy()
+    first_phrases = np.append(0, n_phrases.cumsum())
+    origins = np.append(0, np.cumsum(pc.utf8_length(lists.flatten()).to_numpy() + 1))
+    shifts = (origins[:-1] - origins[first_phrases[:-1]].repeat(n_phrases)).repeat(n_spans).astype(np.int32)
+    starts, ends, *others = spans.flatten().flatten()
+    fields = [pc.add(starts, shifts), pc.add(ends, shifts), *others]
+    moved = pa.StructArray.from_arrays(fields, spans.type.value_type.names)
+    return pa.ListArray.from_arrays(np.append(0, n_spans.cumsum())[first_phrases], moved)

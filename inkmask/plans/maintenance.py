@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_changed, count_masked_only_in
+from inkmask.functions.reports import FILE_PREFIX, parse_statistics_block
 from inkmask.operators import incremental
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.redactor import Redactor
+from inkmask.operators.skew import salted_join
 from inkmask.plans.common import archive_redactor, output_location, store
+from inkmask.plans.redaction import redact_archive
 from inkmask.sources.archive import VERSION_ORDER, read_spread, read_table
 from inkmask.sources.scratch import materialize
 from inkmask.sources.tables import KeyedTable, Table
@@ -42,6 +45,25 @@ def redact_resume_after_stop(spark: SparkSession, data_dir: str, output: str | N
     return table.read()
 
 
+def rerun_replacing_outputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """A drill for replacing a run: mask only phones, then all categories, into the same ``mails`` and ``stats``.
+
+    Both folders are then read as any other tool would. Each stored mail comes back with the number of blocks that
+    name its output file, and the sum of their counts. Nothing of the first run may show.
+    """
+    output = output_location(spark, output)
+    paths = f"{output}/mails", f"{output}/stats"
+    redact_archive(spark, data_dir, *paths, phones=True)
+    redact_archive(spark, data_dir, *paths, names=True, dates=True, phones=True, address=True)
+
+    out_path = F.substr(F.substring_index("value", "\n", 1), F.lit(len(FILE_PREFIX) + 1)).alias("out_path")
+    reported = F.aggregate(parse_statistics_block("value"), F.lit(0).cast("bigint"), lambda n, line: n + line["n"])
+    blocks = spark.read.text(paths[1], lineSep="\n\n").groupBy(out_path)
+    totals = blocks.agg(F.count("*").alias("n_blocks"), F.sum(reported).alias("n_reported"))
+    mails = salted_join(spark.read.parquet(paths[0]), totals, "out_path", spread_by="mail_id", how="left")
+    return mails.select("mail_id", "redacted", "out_path", "n_blocks", "n_reported").fillna(0)
+
+
 def upsert_redacted_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the redacted archive unless it is stored already, then merge the feed of new and edited mails.
 

@@ -9,19 +9,22 @@ from inkmask.functions.masking import count_changed, mask_spans, mask_values
 from inkmask.functions.matching import find_surfaces
 from inkmask.functions.patterns import PHONE
 from inkmask.functions.reports import output_path, span_counts, statistics_block
-from inkmask.labels import PERSON, TOKEN_LABELS
+from inkmask.labels import PERSON, TOKEN_LABELS, labels_for
 from inkmask.operators.inference import ModelRecognizer
+from inkmask.operators.lexicon import BROADCAST_LIMIT_BYTES, Lexicon
 from inkmask.operators.policies import with_policy
-from inkmask.operators.pretrained import onnx_entity_model, onnx_token_model
+from inkmask.operators.pretrained import OnnxModel
 from inkmask.operators.redactor import Redactor
 from inkmask.operators.rows import with_evaluated
 from inkmask.operators.rules import usable_rules
+from inkmask.operators.skew import salted_join
 from inkmask.operators.stored_spans import stored_entities, stored_tokens, with_stored_ranges
-from inkmask.operators.term_join import with_term_spans
+from inkmask.operators.term_join import TermJoin
 from inkmask.plans import cue_models
 from inkmask.plans.common import OUTPUT_FOLDER, archive_lexicon, archive_redactor, output_location, store
 from inkmask.sources.archive import read_spread, read_table
-from inkmask.sources.tables import write_stats
+from inkmask.sources.outputs import write_stats
+from inkmask.sources.scratch import materialize, releasing
 
 
 def redact_entities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +52,39 @@ def redact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_mail_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main job: :func:`redact`, stored as a table that replaces an earlier run."""
-    return store(redact(spark, data_dir), output)
+    with releasing():
+        return store(redact(spark, data_dir), output)
+
+
+def redact_archive(
+    spark: SparkSession,
+    data_dir: str,
+    table_path: str,
+    stats_path: str,
+    *,
+    names: bool = False,
+    dates: bool = False,
+    phones: bool = False,
+    address: bool = False,
+) -> DataFrame:
+    """Mask the chosen categories, and store the mails and their statistics blocks in place of an earlier run's."""
+    labels = labels_for(names=names, dates=dates, phones=phones, address=address)
+    redactor = archive_redactor(spark, data_dir).selecting(labels)
+    return _store_with_statistics(redactor, read_spread(spark, data_dir), table_path, stats_path)
+
+
+def redact_with_large_lexicon(
+    spark: SparkSession, data_dir: str, output: str | None = None, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """The main job with the directory of contacts, addresses and places added to the lexicon.
+
+    The directory grows with the archive. Beyond ``broadcast_limit`` it is joined, and no machine ever holds it.
+    """
+    entries = read_table(spark, data_dir, "lexicon").drop("added_on")
+    lexicon = Lexicon(entries.unionByName(read_spread(spark, data_dir, "directory_terms")), broadcast_limit)
+    with releasing():
+        redacted = Redactor.from_lexicon(lexicon).redact(read_spread(spark, data_dir).select("mail_id", "text"), "mail_id")
+        return store(_with_counts(redacted), output)
 
 
 def redact_by_policy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -98,21 +133,15 @@ def redact_with_supplied_models(
     return store(_with_counts(redactor.redact(read_spread(spark, data_dir), "mail_id")), output)
 
 
-def redact_with_pretrained_models(
-    spark: SparkSession, data_dir: str, entity_model: str, token_model: str, output: str | None = None
-) -> DataFrame:
-    """Redact the archive with two pretrained networks, given as folders in ONNX format.
+def redact_with_pretrained_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Redact the archive with the two pretrained networks below ``entity/`` and ``token/`` in ``model_files``.
 
     The mails go to the table ``mails`` below ``output`` and their statistics blocks to ``stats``.
     """
-    output = output_location(spark, output)
-    redactor = Redactor.from_models(onnx_entity_model(spark, entity_model), onnx_token_model(spark, token_model))
-    redacted = redactor.redact(read_spread(spark, data_dir), "mail_id")
-    report = statistics_block(output_path("path", F.lit(OUTPUT_FOLDER))).alias("report")
-    counts = span_counts("entities", "tokens")
-    stored = store(redacted.select("mail_id", "redacted", *counts, report), f"{output}/mails")
-    write_stats(stored, f"{output}/stats")
-    return stored
+    output, files = output_location(spark, output), read_table(spark, data_dir, "model_files")
+    entity_model, token_model = (OnnxModel(files.where(F.col("path").startswith(kind))) for kind in ("entity/", "token/"))
+    redactor = Redactor.from_models(entity_model.entity_recognizer(), token_model.token_recognizer())
+    return _store_with_statistics(redactor, read_spread(spark, data_dir), f"{output}/mails", f"{output}/stats")
 
 
 def redact_document_phones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,16 +156,27 @@ def mask_names_across_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask a name in every mail of a mailbox once the entity model has found it in any of them.
 
     A mailbox's names grow with the archive, so they are never gathered or broadcast; they are joined with
-    the words of its mails. A mail without a mailbox shares names with no other.
+    the stretches of its mails that may be names. A mail without a mailbox shares names with no other.
     """
     owner = F.struct("mailbox", F.when(F.isnull("mailbox"), F.col("mail_id")).alias("mail_id"))
     mails = read_spread(spark, data_dir).select("mail_id", owner.alias("owner"), "text")
     reports = read_spread(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
-    names = reports.join(mails, "mail_id").select("owner", F.col("surface").alias("term"), "label")
-    found = with_term_spans(mails, names, "mail_id", "text", "names", scope=["owner"])
+    reported = reports.select("mail_id", F.col("surface").alias("term"), "label").hint("merge")
+    names = salted_join(reported, mails.drop("text").hint("merge"), "mail_id", spread_by="term")
+    found = TermJoin(names, scope=["owner"]).annotate(mails, "mail_id", "text", "names")
     redacted = found.withColumn("redacted", mask_spans("text", "names"))
     return redacted.select("mail_id", "redacted", count_changed("text", "redacted").alias("n_masked"))
 
 
 def _with_counts(redacted: DataFrame) -> DataFrame:
     return redacted.select("mail_id", "redacted", *span_counts("entities", "tokens"))
+
+
+def _store_with_statistics(redactor: Redactor, mails: DataFrame, table_path: str, stats_path: str) -> DataFrame:
+    """Redact once, and only then replace the table and the statistics."""
+    with releasing():
+        redacted = redactor.redact(mails, "mail_id").withColumn("out_path", output_path("path", F.lit(OUTPUT_FOLDER)))
+        counts, report = span_counts("entities", "tokens"), statistics_block("out_path").alias("report")
+        finished = materialize(redacted.select("mail_id", "redacted", *counts, "out_path", report))
+        write_stats(finished, stats_path)
+        return store(finished, table_path)

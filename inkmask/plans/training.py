@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_changed, mask_spans
 from inkmask.functions.matching import find_spans, find_surfaces
 from inkmask.functions.overlaps import with_overlapping
 from inkmask.functions.patterns import FORMAT_RULES, NAME_CANDIDATE
-from inkmask.functions.spans import select_spans
+from inkmask.functions.spans import select_spans, spans_within
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_KINDS
 from inkmask.learning.classifier import fit_classifier, with_probability
 from inkmask.learning.span_features import candidate_features, entity_features
 from inkmask.learning.tagger import WordTagger
 from inkmask.operators.detection import apply_recognizer
 from inkmask.operators.pages import with_pages
+from inkmask.operators.redactor import Redactor
 from inkmask.operators.rows import unnest
 from inkmask.operators.stored_spans import RANGE_COLUMNS, distinct_ranges
 from inkmask.plans.common import output_location, store
@@ -49,9 +51,30 @@ def redact_with_learned_model(
     recognizer = _saved_tagger(spark, data_dir, _ENTITY_KINDS, model_path).entity_recognizer()
     found = recognizer.annotate(read_spread(spark, data_dir), "mail_id", "text", "found")
     redacted = found.withColumn("redacted", mask_spans("text", F.concat("found", find_spans("text", FORMAT_RULES))))
-    n_chars = F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars")
     n_masked = count_changed("text", "redacted").alias("n_masked")
-    return store(redacted.select("mail_id", "redacted", n_chars, n_masked), output)
+    return store(redacted.select("mail_id", "redacted", _n_chars(), n_masked), output)
+
+
+def redact_with_learned_cascade(
+    spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None
+) -> DataFrame:
+    """Redact and store the archive in three passes with learned models, and count what each pass masks.
+
+    The models are saved as ``entity`` and ``token`` below ``model_path``. The third pass shows the entity model
+    name candidates without their context, so it also learns from the candidates of the training mails alone.
+    """
+    model_path, mails = output_location(spark, model_path), _training_mails(spark, data_dir).select("text", "spans")
+    entity_model = _saved(WordTagger.train(mails.union(_candidates_alone(mails)), _ENTITY_KINDS), f"{model_path}/entity")
+    token_model = _saved(WordTagger.train(mails, TOKEN_KINDS), f"{model_path}/token")
+    entities = entity_model.entity_recognizer()
+    redactor = Redactor(entities, token_model.token_recognizer(), entities, weak_rules=())
+
+    docs, stages = read_spread(spark, data_dir), ["text", "after_1", "after_2", "redacted"]
+    passes = (redactor.redact_entities, redactor.redact_tokens, redactor.redact_names)
+    for run_pass, (before, after) in zip(passes, pairwise(stages)):
+        docs = run_pass(docs, "mail_id", before).withColumnRenamed("redacted", after)
+    counts = (count_changed(*pair).alias(f"n_pass{number}") for number, pair in enumerate(pairwise(stages), 1))
+    return store(docs.select("mail_id", "redacted", _n_chars(), *counts), output)
 
 
 def train_candidate_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,8 +122,27 @@ def _training_mails(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir).join(_fold(spark, data_dir, "train"), "mail_id")
 
 
+def _candidates_alone(mails: DataFrame) -> DataFrame:
+    """Each name candidate as a ``text`` of its own, with the parts of the labelled ``spans`` that lie in it."""
+    candidates = with_overlapping(find_spans("text", [NAME_CANDIDATE]), spans_within("text", "spans"))
+    return unnest(mails, candidates).selectExpr(
+        "span.surface AS text",
+        """transform(others, gold -> named_struct(
+               'start_char', greatest(gold.start_char - span.start_char, 0),
+               'end_char', least(gold.end_char, span.end_char) - span.start_char,
+               'label', gold.label)) AS spans""",
+    )
+
+
+def _n_chars() -> Column:
+    return F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars")
+
+
 def _saved_tagger(spark: SparkSession, data_dir: str, kinds: Mapping[str, str], model_path: str | None) -> WordTagger:
-    """Train a tagger, save it, and return it as loaded, which is how later runs will see it."""
-    model_path = output_location(spark, model_path)
-    WordTagger.train(_training_mails(spark, data_dir), kinds).save(model_path)
-    return WordTagger.load(spark, model_path)
+    return _saved(WordTagger.train(_training_mails(spark, data_dir), kinds), output_location(spark, model_path))
+
+
+def _saved(tagger: WordTagger, path: str) -> WordTagger:
+    """Save a tagger and return it as loaded, which is how later runs will see it."""
+    tagger.save(path)
+    return WordTagger.load(tagger.spark, path)

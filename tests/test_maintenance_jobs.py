@@ -3,7 +3,7 @@ from datetime import date
 from inkmask.plans import maintenance
 from inkmask.sources.tables import KeyedTable, Table
 from tests.support import naive
-from tests.support.archive import assert_rows
+from tests.support.archive import assert_rows, grouped, out_path
 
 UPSERTED = "mail_id bigint, mailbox string, delivery_id bigint, action string, redacted string"
 
@@ -83,3 +83,16 @@ def test_redact_until_stable(spark, archive):
     assert any(row[2] > 1 for row in expected)
     schema = "mail_id bigint, redacted string, n_rounds int, n_extra bigint"
     assert_rows(maintenance.redact_until_stable(spark, archive.folder), schema, expected)
+
+
+def test_rerun_replacing_outputs(spark, archive):
+    expected = []
+    for path, mails in grouped(archive.emails, lambda mail: out_path(mail.path)).items():
+        outcomes = [archive.redaction.run(mail.text) for mail in mails]
+        n_reported = sum(len(outcome.entities) + len(outcome.tokens) for outcome in outcomes)
+        expected += [(mail.mail_id, archive.redacted(mail.text), path, len(mails), n_reported) for mail in mails]
+    assert_rows(
+        maintenance.rerun_replacing_outputs(spark, archive.folder),
+        "mail_id bigint, redacted string, out_path string, n_blocks bigint, n_reported bigint",
+        expected,
+    )

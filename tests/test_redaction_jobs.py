@@ -1,9 +1,11 @@
 import re
 
+import pytest
 import regex
 
+from inkmask.operators.lexicon import BROADCAST_LIMIT_BYTES
 from inkmask.plans import redaction
-from inkmask.sources.tables import Table
+from inkmask.sources.outputs import replace_output
 from tests.support import naive
 from tests.support.archive import assert_rows, grouped, valid_ranges
 
@@ -19,9 +21,27 @@ def test_redact_mail_table(spark, archive):
 
 
 def test_a_run_replaces_an_earlier_one(spark, odd_archive, tmp_path):
-    Table(spark, str(tmp_path)).replace(spark.range(5))
+    replace_output(spark.range(50, numPartitions=20), str(tmp_path))
     redaction.redact_mail_table(spark, odd_archive.folder, str(tmp_path))
-    assert Table(spark, str(tmp_path)).read().count() == len(odd_archive.emails)
+    stored = spark.read.option("mergeSchema", True).parquet(str(tmp_path)).drop("n_entities", "n_tokens")
+    expected = [(mail.mail_id, odd_archive.redacted(mail.text)) for mail in odd_archive.emails]
+    assert_rows(stored, "mail_id bigint, redacted string", expected)
+
+
+@pytest.fixture(scope="module")
+def with_directory(archive):
+    return naive.Redaction(archive.lexicon + archive.directory_terms)
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, BROADCAST_LIMIT_BYTES])
+def test_redact_with_large_lexicon(spark, archive, with_directory, broadcast_limit):
+    outcomes = {mail.mail_id: with_directory.run(mail.text) for mail in archive.emails}
+    assert any(outcome.redacted != archive.redacted(outcome.stages[0]) for outcome in outcomes.values())
+    assert_rows(
+        redaction.redact_with_large_lexicon(spark, archive.folder, broadcast_limit=broadcast_limit),
+        WITH_COUNTS,
+        [(mail_id, o.redacted, len(o.entities), len(o.tokens)) for mail_id, o in outcomes.items()],
+    )
 
 
 def test_redact_entities(spark, archive):

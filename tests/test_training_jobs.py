@@ -4,7 +4,11 @@ from itertools import pairwise
 
 import pytest
 
+from inkmask import Redactor
+from inkmask.labels import PERSON
+from inkmask.learning.tagger import WordTagger
 from inkmask.plans import training
+from inkmask.sources.archive import read_table
 from tests.support import naive
 from tests.support.archive import assert_rows, confusion, f1, grouped, valid_ranges
 
@@ -115,3 +119,26 @@ def test_learn_entity_filter(spark, archive):
         right, wrong = (sorted(row.p_right for row in by_truth[truth]) for truth in (True, False))
         pairs_in_order = sum(bisect_left(wrong, p) + bisect_right(wrong, p) for p in right) / 2
         assert pairs_in_order / (len(right) * len(wrong)) >= 0.82
+
+
+def test_redact_with_learned_cascade(spark, archive):
+    rows = {row.mail_id: row for row in training.redact_with_learned_cascade(spark, archive.folder).collect()}
+    assert rows.keys() == archive.mails.keys()
+    for mail_id, redacted, n_chars, *by_pass in rows.values():
+        text = archive.text_of(mail_id)
+        assert redacted == naive.by_offset(text, [(p, p + 1) for p in naive.blocks(redacted)])
+        assert (n_chars, sum(by_pass)) == (len(text or ""), naive.n_changed(text, redacted))
+    if has_enough_examples(archive):
+        assert all(any(row[f"n_pass{number}"] for row in rows.values()) for number in (1, 2, 3))
+        cases = [(mail.text, rows[mail.mail_id].redacted, gold) for mail, gold in archive.labelled("test")]
+        tp, fp, fn = confusion(cases, naive.SENSITIVE)
+        assert tp / (tp + fn) >= 0.92 and tp / (tp + fp) >= 0.8
+
+
+def test_the_tagger_is_the_same_under_any_partitioning_and_can_drive_all_passes(spark, sample_archive):
+    mails, gold = (read_table(spark, sample_archive.folder, name) for name in ("emails", "gold_labels"))
+    together, apart = (WordTagger.train(mails.join(gold, "mail_id").repartition(n), {PERSON: PERSON}) for n in (1, 32))
+    assert len(together.weights) > 0 and together.weights.equals(apart.weights)
+    docs = spark.createDataFrame([(1, "X-From: Ann\n"), (2, None), (3, "no candidate")], "id INT, text STRING")
+    redacted = Redactor.from_models(apart.entity_recognizer()).redact(docs, "id").collect()
+    assert [row.redacted for row in redacted] == ["X-From: ███\n", None, "no candidate"]
