@@ -24,7 +24,7 @@ def words_of(text):
 
 
 def made_up_words(count, seed):
-    rng = random.Random(seed)
+    rng = random.Random(str(seed))
     return ["".join(rng.choices(_SYLLABLES, k=rng.randint(1, 4))) for _ in range(count)]
 
 
