@@ -12,6 +12,7 @@ No link is lost: nothing is sampled or capped. N-grams are compared by their has
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from hashlib import blake2b
 from itertools import pairwise
@@ -23,11 +24,12 @@ from pyspark.sql import functions as F
 
 from inkmask.llm.corpus import keep_rows, keyed_texts, row_handle
 from inkmask.llm.fragment_join import HASH_BITS, JoinSettings, link_sets
-from inkmask.llm.shingles import count_unshared, shingle_sets
-from inkmask.llm.tokens import bounds_of, sliced
+from inkmask.llm.shingles import FRAGMENT_GRAMS, count_unshared, shingle_sets
+from inkmask.llm.tokens import sliced
+from inkmask.operators.bloom import BloomFilter
 from inkmask.operators.components import connected_components
 from inkmask.operators.skew import salted_join
-from inkmask.sources.scratch import materialize, release
+from inkmask.sources.scratch import materialize, releasing
 
 
 def near_duplicate_groups(
@@ -57,59 +59,78 @@ def drop_near_duplicates(
 
 def _groups(docs: DataFrame, width: int, settings: JoinSettings, key: str, text: str) -> DataFrame:
     texts = keyed_texts(docs, key, text, row_handle(key, text).alias("handle"))
-    unshared = materialize(count_unshared(texts, width))
-    rows = materialize(_with_sets(texts.join(unshared, "doc_id", "left"), width, settings))
-    hopeful = rows.where(F.col("digest").isNotNull())
-    copies = materialize(
-        hopeful.groupBy("digest").agg(
-            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
-            F.count("*").alias("copies"),
-            F.first("grams").alias("grams"),
-        )
+    rows = materialize(_describe_sets(texts, width))
+    with releasing() as keep:
+        copies = materialize(_linkable_sets(rows, texts, width, settings))
+        ranked = materialize(_with_ranks(copies, _postings(copies, texts, width)))
+        grouped = materialize(_with_groups(ranked, settings))
+        leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
+        led = salted_join(grouped, leaders, "group", spread_by="digest").select("digest", "leader", "n_links")
+        led = keep(materialize(led))
+    return salted_join(rows, led, "digest", spread_by="row", how="left").selectExpr(
+        "doc_id",
+        "handle",
+        "size",
+        "coalesce(leader.doc_id, doc_id) AS component_id",
+        "coalesce(n_links, 0) AS n_links",
+        "leader IS NULL OR row = leader.row AS kept",
     )
-    ranked = materialize(_with_ranks(copies))
-    release(unshared, copies)
-    grouped = materialize(_with_groups(ranked, settings))
-    release(ranked)
 
-    leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
-    led = materialize(salted_join(grouped, leaders, "group", spread_by="digest").select("digest", "leader", "n_links"))
-    members = salted_join(hopeful.drop("grams"), led, "digest", spread_by="row")
-    own = ["doc_id", "handle", "size"]
-    loners = rows.where(F.col("digest").isNull()).selectExpr(*own, "doc_id", "0L", "true")
-    return members.selectExpr(*own, "leader.doc_id AS component_id", "n_links", "row = leader.row AS kept").union(loners)
 
-
-def _with_sets(docs: DataFrame, width: int, settings: JoinSettings) -> DataFrame:
-    """Each row's set ``size``, a unique ``row``, and its ``grams`` with their ``digest`` if it can have a link."""
+def _describe_sets(texts: DataFrame, width: int) -> DataFrame:
+    """Replace each text by the ``size`` and the ``digest`` of its set, and give it a unique ``row``."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             grams, bounds = shingle_sets(batch["text"], width)
-            sizes = np.diff(bounds)
-            shared = sizes - batch["n_unshared"].fill_null(0).to_numpy()
-            can_link = (sizes > 0) & settings.links(shared, sizes + shared)
-            digests = [
-                blake2b(grams[low:high], digest_size=16).hexdigest() if hopeful else None
-                for (low, high), hopeful in zip(pairwise(bounds.tolist()), can_link)
-            ]
-            sets = pa.ListArray.from_arrays(bounds_of(sizes * can_link), grams[can_link.repeat(sizes)].view(np.int64))
-            columns = {"size": sizes, "digest": pa.array(digests, pa.string()), "grams": sets}
-            yield pa.record_batch({"doc_id": batch["doc_id"], "handle": batch["handle"], **columns})
-
-    sets = docs.mapInArrow(describe, "doc_id BIGINT, handle STRING, size BIGINT, digest STRING, grams ARRAY<BIGINT>")
-    return sets.withColumn("row", F.monotonically_increasing_id())
-
-
-def _with_ranks(copies: DataFrame) -> DataFrame:
-    """Replace each set by the sorted ranks of its shared n-grams, rare ones first, and name its twins."""
-    postings = copies.select(F.col("first.row").alias("row"), F.explode("grams").alias("gram"))
+            digests = [blake2b(grams[low:high], digest_size=16).hexdigest() for low, high in pairwise(bounds.tolist())]
+            columns = {"doc_id": batch["doc_id"], "handle": batch["handle"], "size": np.diff(bounds), "digest": digests}
+            yield pa.record_batch(columns)
+
+    described = texts.mapInArrow(describe, "doc_id BIGINT, handle STRING, size BIGINT, digest STRING")
+    return described.withColumn("row", F.monotonically_increasing_id())
+
+
+def _linkable_sets(rows: DataFrame, texts: DataFrame, width: int, settings: JoinSettings) -> DataFrame:
+    """One row per distinct set that shares enough n-grams to have a link, with its ``copies`` and their ``first``."""
+    size, shared = F.col("size"), F.expr("size - coalesce(n_unshared, 0)")
+    unshared = count_unshared(texts, width, math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / FRAGMENT_GRAMS))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "handle", "row"))
+    return (
+        rows.join(unshared, "doc_id", "left")
+        .where((size > 0) & settings.links(shared, size + shared))
+        .groupBy("digest", "size")
+        .agg(first.alias("first"), F.count("*").alias("copies"))
+    )
+
+
+def _postings(copies: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """One (``row``, ``gram``) per n-gram of each set. A Bloom filter keeps the other texts out of the shuffle."""
+    firsts = copies.select("first.handle", "first.row")
+    wanted = BloomFilter(firsts.select(F.xxhash64("handle")))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.take(wanted.probe(batch["hash"].to_numpy())).drop_columns("hash") for batch in batches)
+
+    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            grams, bounds = shingle_sets(batch["text"], width)
+            lists = pa.ListArray.from_arrays(bounds, grams.view(np.int64))
+            yield pa.record_batch({"row": batch["row"], "grams": lists})
+
+    hashed = texts.select("handle", "text", F.xxhash64("handle").alias("hash"))
+    chosen = hashed.mapInArrow(choose, "handle STRING, text STRING").dropDuplicates(["handle"]).join(firsts, "handle")
+    sets = materialize(chosen.mapInArrow(shingle, "row BIGINT, grams ARRAY<BIGINT>"))
+    return sets.select("row", F.explode("grams").alias("gram"))
+
+
+def _with_ranks(copies: DataFrame, postings: DataFrame) -> DataFrame:
+    """Give each set the sorted ``ranks`` of its shared n-grams, rare ones first, and the ``name`` of its twins."""
     rank = F.shiftleft(F.floor(F.log2("count")), HASH_BITS) + F.shiftrightunsigned("gram", 64 - HASH_BITS)
     # As a stored table, the order lets adaptive execution split the postings of a hot n-gram.
     order = materialize(postings.groupBy("gram").count().where("count > 1").select("gram", rank.alias("rank")))
     ranks = postings.hint("merge").join(order, "gram").groupBy("row").agg(F.sort_array(F.collect_list("rank")))
-    sized = copies.select("digest", "first", "first.row", "copies", F.size("grams").cast("long").alias("size"))
-    ranked = sized.join(ranks.toDF("row", "ranks"), "row", "left").drop("row")
+    ranked = copies.join(ranks.toDF("row", "ranks"), F.col("first.row") == F.col("row"), "left").drop("row")
     return ranked.withColumn("name", F.md5(F.struct("size", "ranks").cast("string")))
 
 
@@ -128,7 +149,6 @@ def _with_groups(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
         .join(links.groupBy("name").agg(F.sum("n_links").alias("n_outside")), "name", "left")
         .join(roots, "name", "left")
     )
-    release(twins, links)
     return salted_join(ranked.drop("ranks"), facts, "name", spread_by="digest", how="left").selectExpr(
         "digest",
         "first",

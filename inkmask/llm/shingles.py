@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -13,8 +12,8 @@ from pyspark.sql import functions as F
 
 from inkmask.llm.tokens import binary_array, bounds_of, hash_windows, ranges, sliced, split_words, utf8_bytes
 
-# The n-grams of about this much text meet in one task.
-FRAGMENT_TEXT_BYTES = 16 << 20
+# How many n-grams should meet in one fragment.
+FRAGMENT_GRAMS = 2_000_000
 _SENDING_SLICE_BYTES = 4 << 20
 _PACKED = "part BIGINT, owners BINARY, values BINARY"
 
@@ -38,15 +37,14 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[distinct], np.searchsorted(distinct, bounds)
 
 
-def count_unshared(docs: DataFrame, width: int, fragment_text_bytes: int = FRAGMENT_TEXT_BYTES) -> DataFrame:
+def count_unshared(docs: DataFrame, width: int, n_fragments: int) -> DataFrame:
     """Rows of ``doc_id`` and ``n_unshared``: at least so many n-grams of the document are in no other.
 
-    The range of hashes is cut into fragments of bounded size. Each counts its part separately, and the parts are
-    summed per document. N-grams travel packed and cut to 32 bits, which can only make the count lower. A slice of
+    The range of hashes is cut into fragments. Each counts its part separately, and the parts are summed per
+    document. N-grams travel packed and cut to 32 bits, which can only make the count lower. A slice of
     text sends an n-gram at most twice, so a passage that very many documents share is not a hot key. Null and
     repeated keys get no row.
     """
-    n_fragments = math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / fragment_text_bytes)
     owned = docs.select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text")
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -42,14 +42,16 @@ def tangled_corpus():
             texts.append(edited)
     chain, template = made_up_words(400, 100), made_up_words(44, 101)
     texts += [chain[start : start + 100] for start in range(0, 300, 8)]
-    texts += [[*template, *(f"id{n}x{k}" for k in range(extra))] for extra in (1, 5, 6, 10, 11) for n in range(extra, 99, 20)]
+    for number, n_own_words in enumerate([1, 5, 6, 10, 11] * 5):
+        texts.append([*template, *(f"id{number}x{place}" for place in range(n_own_words))])
     texts += [template, template, ["Two", "WORDS"], ["two", "words"], ["É"], ["é"], ["la"] * 9, ["la"] * 70]
     rng.shuffle(texts)
     return [*enumerate(map(" ".join, texts)), (None, " ".join(template)), (7, " ".join(chain[:99])), *odd_rows()]
 
 
 @pytest.mark.parametrize(
-    ("width", "settings"), [(5, JoinSettings(block_sets=7, block_grams=500)), (2, JoinSettings(percent=50, fragments=3))]
+    ("width", "settings"),
+    [(5, JoinSettings(block_sets=7, block_grams=500)), (2, JoinSettings(percent=50, fragments=3))],
 )
 def test_groups_and_links_equal_those_of_all_pairs(spark, width, settings):
     rows = tangled_corpus()
@@ -63,7 +65,7 @@ def test_unshared_counts_are_summed_over_fragments(spark):
     frequency = Counter(gram for _, text in rows for gram in shingles_of(text))
     keys = Counter(doc_id or 0 for doc_id, _ in rows)
     own = {doc_id: sum(frequency[gram] == 1 for gram in shingles_of(text)) for doc_id, text in rows}
-    counted = count_unshared(keyed_texts(documents(spark, rows), "doc_id", "text"), 5, fragment_text_bytes=30_000)
+    counted = count_unshared(keyed_texts(documents(spark, rows), "doc_id", "text"), 5, n_fragments=13)
     assert dict(counted.collect()) == {doc_id: n for doc_id, n in own.items() if n and keys[doc_id or 0] == 1}
 
 
