@@ -25,7 +25,8 @@ Record = dict[str, Any]
 
 _SUMMARIES = "conv_id BIGINT, block BIGINT, n_turns BIGINT, exits ARRAY<STRING>"
 _ENTRIES = "conv_id BIGINT, block BIGINT, first_position BIGINT, entry STRING, exit STRING"
-_TURNS = "conv_id BIGINT, position BIGINT, state STRING, valid BOOLEAN, segments ARRAY<STRUCT<text STRING, loss BOOLEAN>>"
+_SEGMENTS = "ARRAY<STRUCT<text STRING, loss BOOLEAN>>"
+_TURNS = f"conv_id BIGINT, position BIGINT, state STRING, valid BOOLEAN, segments {_SEGMENTS}"
 _DIGESTS = (
     "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, "
     "formatted_chars BIGINT, valid BOOLEAN"

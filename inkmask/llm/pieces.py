@@ -29,7 +29,7 @@ class Vocabulary:
         ids = range(model.get_piece_size())
         self.unknown = model.unk_id()
         self.byte_pieces = np.array([model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)])
-        awkward = " Ａ  b\té "
+        awkward = " \uff21  b\te\u0301 "
         if self.unknown in self.byte_pieces or model.decode(model.encode(awkward)) != awkward:
             raise ValueError("Only models that fall back to bytes and do not normalise the text are supported.")
         self.adds_blank = model.encode("a", out_type=str)[0].startswith(_BLANK_MARK)

@@ -36,7 +36,8 @@ def prose(count, seed):
 
 def odd_rows(first_id=-100):
     """(doc_id, text) with nulls, blanks, other scripts, very long texts, repeated rows and a repeated key."""
-    texts = [None, None, "", " \t\r\n\v\f", "x", "ÀÉ İ ß 鿽 \U00031350 😀 a b\x00c", "z" * 70_000, prose(30_000, -1)]
+    texts = [None, None, "", " \t\r\n\v\f", "x", "ÀÉ İ ß 鿽 \U00031350 😀\u00a0a\u2003b\x00c"]
+    texts += ["z" * 70_000, prose(30_000, -1)]
     rows = list(enumerate(texts, first_id))
     twice, key = prose(40, -2), first_id + len(texts)
     return [*rows, (key, twice), (key, twice), (key, prose(40, -3)), (None, prose(40, -4)), (None, prose(40, -5))]

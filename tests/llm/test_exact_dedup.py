@@ -16,7 +16,7 @@ def test_sample_equals_its_sql(spark, sample_dir):
 
 def test_later_deliveries_are_checked_against_the_stored_index(spark, tmp_path):
     first = documents(spark, [(5, "a b"), (4, "a\tb"), (3, "ab"), (6, "c")])
-    second = documents(spark, [(1, "a    b"), (7, "d"), (8, " d"), (9, "a b")])
+    second = documents(spark, [(1, "a    b"), (7, "d"), (8, " d"), (9, "a\u00a0b")])
     answers = {(1, 4, 1, False): 1, (7, 8, 2, False): 1, (8, 8, 2, True): 1, (9, 9, 1, True): 1}
 
     assert set(bag(DigestIndex(spark, str(tmp_path), buckets=2).drop_duplicates(first), "doc_id")) == {(4,), (6,)}

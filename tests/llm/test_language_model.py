@@ -64,7 +64,8 @@ def test_training_learns_what_only_the_state_can_tell():
 
 
 def test_sample_counts_equal_their_sql_and_the_model_beats_them_on_held_out_text(spark, sample_dir):
-    rows, expected = sorted(queries.language_model_scores(spark, sample_dir).collect()), by_sql("unigram_scores", sample_dir)
+    rows = sorted(queries.language_model_scores(spark, sample_dir).collect())
+    expected = by_sql("unigram_scores", sample_dir)
     assert [row[:5] for row in rows] == sorted(row[:5] for row in expected)
     assert [row.base_score for row in rows] == pytest.approx([row[5] for row in sorted(expected)], rel=1e-9)
     held_out = [row for row in rows if row.held_out]
@@ -78,8 +79,8 @@ def test_odd_rows_score_alike_under_any_partitioning_and_broadcast_limit(spark):
     total = counts.total() + 0.1 * (len(counts) + 1)
     expected = [sum(math.log10((counts[token] + 0.1) / total) for token in [*words_of(text), ""]) for _, text in rows]
 
-    def scores(partitions, max_broadcast_terms):
-        settings = ModelSettings(frequent_words=50, rounds=2, shard_tokens=5000, max_broadcast_terms=max_broadcast_terms)
+    def scores(partitions, limit):
+        settings = ModelSettings(frequent_words=50, rounds=2, shard_tokens=5000, max_broadcast_terms=limit)
         docs = documents(spark, rows).repartition(partitions)
         return sorted(score_documents(docs, F.col("doc_id") % 5 == 0, settings).select("base_score", "score").collect())
 
@@ -92,4 +93,5 @@ def test_odd_rows_score_alike_under_any_partitioning_and_broadcast_limit(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "all held out"), (2, None)]])
 def test_nothing_to_learn_from(spark, rows):
     scored = score_documents(documents(spark, rows), F.lit(True), ModelSettings(rounds=1)).collect()
-    assert [(row.n_known, row.train_tokens, row.base_score, row.score < 0) for row in scored] == [(0, 0, 0, True)] * len(rows)
+    assert [(row.n_known, row.train_tokens, row.base_score) for row in scored] == [(0, 0, 0)] * len(rows)
+    assert all(row.score < 0 for row in scored)

@@ -11,7 +11,7 @@ from inkmask.llm import queries
 from inkmask.llm.token_counts import PreTokenizer, count_tokens
 from tests.llm.corpora import bag, documents, odd_rows
 
-FRAGMENTS = [*"ast1!'  \n\t\x1c\x85  é²鿽😀́\U00031350", "'re", "'ll", "'S", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"ast1!'  \n\t\x1c\x85\u00a0\u2003é²鿽😀\u0301\U00031350", "'re", "'ll", "'S", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module")
