@@ -151,5 +151,6 @@ class _Network:
         ids = np.full(is_real.shape, self._padding, np.int64)
         ids[is_real] = list(chain.from_iterable(marked))
         offered = {"input_ids": ids, "attention_mask": is_real.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        logits = self._session.run(None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()})[0]
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
+        logits = self._session.run(None, inputs)[0]
         return logits[:, len(self._opening) :].argmax(axis=2)

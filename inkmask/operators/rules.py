@@ -17,7 +17,7 @@ MAX_RULES = 10_000
 
 
 class CheckedRule(NamedTuple):
-    """A rule with its verdict: ``ok``, ``incomplete``, ``invalid`` or ``matches_empty``."""
+    """A rule with its status: ``ok``, ``incomplete``, ``invalid`` or ``matches_empty``."""
 
     rule: Rule
     status: str

@@ -58,8 +58,8 @@ class TermJoin:
         probe, word_counts, fold = self._filter.probe, self._word_counts, self._fold
 
         def find(batch: TextBatch, scopes: np.ndarray) -> pa.Array:
-            of_words = scopes[batch.word_texts]
-            starts, ends = filtered_stretches(batch, word_counts, lambda sums: probe(_hash(sums, of_words[: len(sums)])))
+            salts = scopes[batch.word_texts]
+            starts, ends = filtered_stretches(batch, word_counts, lambda sums: probe(_hash(sums, salts[: len(sums)])))
             return batch.spans(starts, ends, [fold(stretch) for stretch in batch.cut(starts, ends)])
 
         @F.arrow_udf(SPANS)

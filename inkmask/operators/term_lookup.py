@@ -21,7 +21,7 @@ from inkmask.operators.batches import TextBatch, map_text_batches
 # With this many slots per term, about one stretch in as many passes the filter without being a term.
 _FILTER_SLOTS_PER_TERM = 64
 # The lower case of a dotted capital I ends with this mark, which is no letter and so splits the word.
-_DOT_ABOVE = "̇"
+_DOT_ABOVE = "\u0307"
 
 
 def can_occur(term: str) -> bool:

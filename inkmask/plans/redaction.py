@@ -82,9 +82,9 @@ def redact_with_large_lexicon(
     """
     entries = read_table(spark, data_dir, "lexicon").drop("added_on")
     lexicon = Lexicon(entries.unionByName(read_spread(spark, data_dir, "directory_terms")), broadcast_limit)
+    mails = read_spread(spark, data_dir).select("mail_id", "text")
     with releasing():
-        redacted = Redactor.from_lexicon(lexicon).redact(read_spread(spark, data_dir).select("mail_id", "text"), "mail_id")
-        return store(_with_counts(redacted), output)
+        return store(_with_counts(Redactor.from_lexicon(lexicon).redact(mails, "mail_id")), output)
 
 
 def redact_by_policy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -139,8 +139,8 @@ def redact_with_pretrained_models(spark: SparkSession, data_dir: str, output: st
     The mails go to the table ``mails`` below ``output`` and their statistics blocks to ``stats``.
     """
     output, files = output_location(spark, output), read_table(spark, data_dir, "model_files")
-    entity_model, token_model = (OnnxModel(files.where(F.col("path").startswith(kind))) for kind in ("entity/", "token/"))
-    redactor = Redactor.from_models(entity_model.entity_recognizer(), token_model.token_recognizer())
+    entities, tokens = (OnnxModel(files.where(F.col("path").startswith(kind))) for kind in ("entity/", "token/"))
+    redactor = Redactor.from_models(entities.entity_recognizer(), tokens.token_recognizer())
     return _store_with_statistics(redactor, read_spread(spark, data_dir), f"{output}/mails", f"{output}/stats")
 
 

@@ -64,7 +64,8 @@ def redact_with_learned_cascade(
     name candidates without their context, so it also learns from the candidates of the training mails alone.
     """
     model_path, mails = output_location(spark, model_path), _training_mails(spark, data_dir).select("text", "spans")
-    entity_model = _saved(WordTagger.train(mails.union(_candidates_alone(mails)), _ENTITY_KINDS), f"{model_path}/entity")
+    with_candidates = mails.union(_candidates_alone(mails))
+    entity_model = _saved(WordTagger.train(with_candidates, _ENTITY_KINDS), f"{model_path}/entity")
     token_model = _saved(WordTagger.train(mails, TOKEN_KINDS), f"{model_path}/token")
     entities = entity_model.entity_recognizer()
     redactor = Redactor(entities, token_model.token_recognizer(), entities, weak_rules=())

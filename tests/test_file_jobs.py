@@ -165,8 +165,8 @@ def test_run_requests(spark, archive, mail_folder, tmp_path):
 
 def test_report_skipped(spark, archive, mail_folder, tmp_path):
     expected = []
-    for run in archive.run_requests:
-        matched = [file for file in archive.mail_files if run.output_dir is not None and selects(run.input_glob, file.path)]
+    for run in (run for run in archive.run_requests if run.output_dir is not None):
+        matched = [file for file in archive.mail_files if selects(run.input_glob, file.path)]
         written = winners(matched)
         for file in matched:
             if (status := decode(file.content)[0]) != "ok":

@@ -47,7 +47,8 @@ def test_python_and_the_patterns_agree_on_what_a_letter_or_digit_is(spark):
     characters = [c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) not in ("Cs", "Cn")]
     assert all(c.isalnum() == (unicodedata.category(c)[0] in "LN") for c in characters)
     kept = F.regexp_replace("text", patterns.NOT_LETTER_OR_DIGIT, "")
-    assert set(evaluate(spark, "text STRING", [("".join(characters),)], kept)[0]) == set(filter(str.isalnum, characters))
+    [by_pattern] = evaluate(spark, "text STRING", [("".join(characters),)], kept)
+    assert set(by_pattern) == set(filter(str.isalnum, characters))
 
 
 @pytest.mark.parametrize(

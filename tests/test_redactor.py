@@ -72,8 +72,8 @@ def test_a_category_that_no_running_pass_can_serve_is_refused(recognizer, labels
         Redactor(**model, labels=labels)
 
 
-def test_a_lexicon_without_a_usable_term_is_warned_of(spark, caplog):
-    entries = spark.createDataFrame([(" Ann", "PERSON", 1), ("Lee", "PERSON", 4)], "term STRING, label STRING, tier INT")
+def test_a_lexicon_without_a_usable_term_is_warned_of(spark, lexicon, caplog):
+    entries = spark.createDataFrame([(" Ann", "PERSON", 1), ("Lee", "PERSON", 4)], lexicon.schema)
     Redactor.from_lexicon(entries).redact(documents(spark, MAIL), "id", "body")
     assert "no usable term" in caplog.text
 

@@ -104,7 +104,8 @@ def test_the_ranges_of_a_crowded_document_are_compared_in_many_tasks(spark, sett
 
     assert sorted(count_overlaps(ours, others, ["id"]).collect()) == related(lambda a, b: a[1] < b[2] and b[1] < a[2])
     enclosed = sorted(with_enclosed(ours, others, ["id"]).withColumn("task", F.spark_partition_id()).collect())
-    assert [row.enclosed for row in enclosed] == [n > 0 for *_, n in related(lambda a, b: b[1] <= a[1] and a[2] <= b[2])]
+    enclosing = related(lambda a, b: b[1] <= a[1] and a[2] <= b[2])
+    assert [row.enclosed for row in enclosed] == [n > 0 for *_, n in enclosing]
     tasks = Counter(row.task for row in enclosed if row.id == 0)
     assert max(tasks.values()) < tasks.total() / 3
 

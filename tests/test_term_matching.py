@@ -29,7 +29,7 @@ ENTRIES = [
 # The first two letters are newer than the JVM's Unicode tables.
 FRAGMENTS = ["鿽", "\U00031350", "İ", "İlker", "İLKER", "Velİ İncİ", "οδος", "bob", "x", "-", " ", " ", " "]
 FRAGMENTS += [entry.term for entry in ENTRIES]
-PAIRS = [f"x {first}{gap}{second} met Ann Lee and bob" for first in FRAGMENTS for second in FRAGMENTS for gap in ("", " ")]
+PAIRS = [f"x {one}{gap}{other} met Ann Lee and bob" for one in FRAGMENTS for other in FRAGMENTS for gap in ("", " ")]
 
 
 @pytest.fixture(scope="module")
