@@ -5,26 +5,38 @@ fragment separately, and the partial counts are summed per pair.
 
 Pairs never become rows. Similar sets are packed into blocks of bounded size, a prefix filter finds the pairs of
 blocks that can hold a link, and the partial counts of such a tile are one small matrix. A large group of similar
-sets is thus spread over many tiles, and each gives back at most one row per set.
+sets is thus spread over many tiles, and each gives back at most one row per set. Where two blocks are so alike that
+all their pairs must link, as in a group of close copies, a bound shows this and nothing is counted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from inkmask.sources.scratch import materialize, release
 
 # A rank in the global order has the n-gram's class of frequency above this many bits of its hash.
 HASH_BITS = 57
 _MATRIX_COLUMNS = 4096
-_TILES_PER_BATCH = 64
+_ROWS_PER_BATCH = 64
+_TILE = ["left", "right", "left_sets", "right_sets"]
+_BLOCKS = pa.schema(
+    {
+        "block": pa.string(),
+        "sets": pa.list_(pa.struct({"name": pa.string(), "size": pa.int64(), "weight": pa.int64()})),
+        "ranks": pa.list_(pa.list_(pa.int64())),
+        "summary": pa.struct({"core": pa.list_(pa.int64()), "demand": pa.int64(), "weight": pa.int64()}),
+    }
+)
 _LINKS = pa.schema({"name": pa.string(), "partner": pa.string(), "n_links": pa.int64()})
 
 
@@ -46,6 +58,14 @@ class JoinSettings:
         return 100 * overlap >= self.percent * (both_sizes - overlap)
 
 
+class _Set(NamedTuple):
+    name: str
+    size: int
+    weight: int
+    anchor: int
+    ranks: np.ndarray
+
+
 def link_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows (``name``, ``partner``, ``n_links``) that connect exactly the sets that links connect.
 
@@ -53,57 +73,64 @@ def link_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     n-grams that other sets may have; the rest count as coming first in the order. The ``n_links`` of a name sum to
     the weight of all the other sets that it links with.
     """
-    placed = materialize(_in_blocks(sets, settings))
-    segments = materialize(_segments(placed, settings))
-    left = segments.toDF("left", "fragment", "left_sets", "left_segments")
-    right = segments.toDF("right", "fragment", "right_sets", "right_segments")
-    paired = _tiles(placed, settings).join(left, "left").join(right, ["right", "fragment"])
-
-    tile = ["left", "right", "left_sets", "right_sets"]
-    partial = paired.mapInArrow(_count_partial_overlaps, paired.select(tile).schema.toDDL() + ", overlaps BINARY")
-    gathered = partial.groupBy("left", "right").agg(
-        F.first("left_sets").alias("left_sets"),
-        F.first("right_sets").alias("right_sets"),
-        F.collect_list("overlaps").alias("overlaps"),
-    )
-
-    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = (tile.as_py() for batch in batches for tile in batch.to_struct_array())
-        for some in batched(tiles, _TILES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist([row for tile in some for row in _links_of(tile, settings)], _LINKS)
-
-    links = materialize(gathered.mapInArrow(decide, "name STRING, partner STRING, n_links BIGINT"))
-    release(placed, segments)
+    blocks = materialize(_blocks(sets, settings))
+    tiles = materialize(_with_certainty(_tiles(blocks, settings), blocks, settings))
+    segments = materialize(_segments(blocks, settings))
+    counted = _counted_links(tiles.where("NOT all_link").select("left", "right"), segments, settings)
+    links = materialize(counted.union(_certain_links(tiles.where("all_link"), blocks)))
+    release(blocks, tiles, segments)
     return links
 
 
-def _in_blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``sets`` with a ``block``, which is named after its first set.
+def _blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The sets packed into blocks, each named after its first set.
 
     Any packing is exact. This one needs few tiles: a set's anchor is its first n-gram that is as frequent as its
     median n-gram, which nearly all sets of a group of near copies have in common.
     """
 
+    def read(batch: pa.RecordBatch) -> Iterator[_Set]:
+        *plain, ranks = batch.columns
+        return map(_Set, *(column.to_pylist() for column in plain), (value.values.to_numpy() for value in ranks))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, block_anchor, n_sets, n_grams = None, None, 0, 0
-        for batch in batches:
-            blocks = []
-            for name, anchor, size in zip(*(batch[column].to_pylist() for column in ("name", "anchor", "size"))):
-                if anchor != block_anchor or n_sets == settings.block_sets or n_grams + size > settings.block_grams:
-                    block, block_anchor, n_sets, n_grams = name, anchor, 0, 0
-                n_sets, n_grams = n_sets + 1, n_grams + size
-                blocks.append(block)
-            yield batch.append_column("block", pa.array(blocks, pa.string()))
+        blocks = _runs((member for batch in batches for member in read(batch)), settings)
+        for some in batched(blocks, _ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist([_describe_block(block, settings) for block in some], _BLOCKS)
 
     median_class = F.shiftright(F.get("ranks", F.shiftright(F.size("ranks"), 1)), HASH_BITS)
     anchor = F.filter("ranks", lambda rank: F.shiftright(rank, HASH_BITS) == median_class)[0]
-    anchored = sets.select("name", "weight", "size", "ranks", anchor.alias("anchor"))
     order = ["anchor", F.col("ranks")[0], "name"]
-    ordered = anchored.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(pack, anchored.schema.toDDL() + ", block STRING")
-
-
-def _tiles(placed: DataFrame, settings: JoinSettings) -> DataFrame:
+    anchored = sets.withColumn("anchor", anchor).select(*_Set._fields)
+    return anchored.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, from_arrow_schema(_BLOCKS))
+
+
+def _runs(sets: Iterable[_Set], settings: JoinSettings) -> Iterator[list[_Set]]:
+    """Consecutive sets with one anchor, as many as fit into a block."""
+    run, n_grams = [], 0
+    for member in sets:
+        is_full = len(run) == settings.block_sets or n_grams + member.size > settings.block_grams
+        if run and (is_full or member.anchor != run[0].anchor):
+            yield run
+            run, n_grams = [], 0
+        run.append(member)
+        n_grams += member.size
+    if run:
+        yield run
+
+
+def _describe_block(members: list[_Set], settings: JoinSettings) -> dict:
+    """A row of ``_BLOCKS``. The core is the n-grams that most members have; see :func:`_with_certainty`."""
+    ranks = [member.ranks for member in members]
+    grams, places, counts = np.unique(np.concatenate(ranks), return_inverse=True, return_counts=True)
+    in_core = 2 * counts > len(members)
+    missing = in_core.sum() - np.add.reduceat(in_core[places], np.cumsum([0, *map(len, ranks[:-1])]), dtype=np.int64)
+    demands = (100 + settings.percent) * missing + [settings.percent * member.size for member in members]
+    summary = (grams[in_core], demands.max(), sum(member.weight for member in members))
+    return {"block": members[0].name, "sets": [member[:3] for member in members], "ranks": ranks, "summary": summary}
+
+
+def _tiles(blocks: DataFrame, settings: JoinSettings) -> DataFrame:
     """The pairs of blocks (``left``, ``right``) that can hold a link, each once.
 
     The first n-gram that two linked sets share must leave enough of both for the overlap. So each n-gram of a set
@@ -115,7 +142,8 @@ def _tiles(placed: DataFrame, settings: JoinSettings) -> DataFrame:
     remaining = F.col("n_ranks") - F.col("pos")
     reach = F.floor(remaining * (100 + percent) / percent) - size
     prefixes = (
-        placed.select("block", size, F.size("ranks").cast("long").alias("n_ranks"), F.slice("ranks", 1, prefix_length))
+        blocks.select("block", F.inline(F.arrays_zip("sets.size", "ranks")).alias("size", "ranks"))
+        .select("block", size, F.size("ranks").cast("long").alias("n_ranks"), F.slice("ranks", 1, prefix_length))
         .toDF("block", "size", "n_ranks", "prefix")
         .select("*", F.posexplode("prefix").alias("pos", "rank"))
         .groupBy("rank", "block")
@@ -132,34 +160,73 @@ def _tiles(placed: DataFrame, settings: JoinSettings) -> DataFrame:
     )
 
 
-def _segments(placed: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Per block and fragment in which it has n-grams: the block's sets in order, and the segment of each.
+def _with_certainty(tiles: DataFrame, blocks: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Add the weights of both blocks, and ``all_link``: whether each left set is sure to link with each right one.
+
+    Two sets share at least what their blocks' cores share, less what each lacks of its core. A block's demand is
+    the most that one of its sets takes away from the margin of a link, by its size and by what it lacks.
+    """
+    summaries = blocks.select("block", "summary")
+    shared = F.size(F.array_intersect("ours.core", "theirs.core")).cast("long")
+    is_met = (100 + settings.percent) * shared >= F.col("ours.demand") + F.col("theirs.demand")
+    return (
+        tiles.join(summaries.toDF("left", "ours"), "left")
+        .join(summaries.toDF("right", "theirs"), "right")
+        .select("left", "right", "ours.weight", "theirs.weight", (F.col("left") != F.col("right")) & is_met)
+        .toDF("left", "right", "left_weight", "right_weight", "all_link")
+    )
+
+
+def _certain_links(tiles: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The rows for tiles in which all pairs link: each set with its own block, and the two blocks with each other."""
+    sides = tiles.selectExpr("stack(2, left, right_weight, right, left_weight) AS (block, weight)")
+    linked = blocks.join(sides.groupBy("block").agg(F.sum("weight").alias("n_links")), "block")
+    return linked.select(F.explode("sets.name"), "block", "n_links").union(tiles.select("left", "right", F.lit(0)))
+
+
+def _segments(blocks: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Per block and fragment in which it has n-grams: the block's sets, and the segment of each.
 
     The pivots give every fragment about the same number of n-grams.
     """
     shares = [number / settings.fragments for number in range(1, settings.fragments)]
-    pivots = placed.select(F.explode("ranks").alias("rank")).approxQuantile("rank", shares, 0.01)
+    pivots = blocks.select(F.explode(F.flatten("ranks")).alias("rank")).approxQuantile("rank", shares, 0.01)
 
-    def segment(low: int, high: int) -> Column:
-        return F.filter("ranks", lambda rank: (rank > low) & (rank <= high))
+    def between(low: int, high: int) -> Column:
+        return F.transform("ranks", lambda ranks: F.filter(ranks, lambda rank: (rank > low) & (rank <= high)))
 
-    cut = F.array(*(segment(low, high) for low, high in pairwise([-1, *pivots, (1 << 63) - 1])))
-    return (
-        placed.select("block", F.struct("name", "size", "weight").alias("set"), F.posexplode_outer(cut))
-        .groupBy("block", "pos")
-        .agg(F.sort_array(F.collect_list(F.struct("set", "col"))).alias("members"), F.max(F.size("col")).alias("most"))
-        .where("most > 0")
-        .select("block", "pos", "members.set", "members.col")
+    cut = F.array(*(between(low, high) for low, high in pairwise([-1, *map(int, pivots), (1 << 63) - 1])))
+    segments = blocks.select("block", "sets", F.posexplode_outer(cut).alias("fragment", "segments"))
+    return segments.where(F.exists("segments", lambda segment: F.size(segment) > 0))
+
+
+def _counted_links(tiles: DataFrame, segments: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Count the overlaps of each tile in every fragment separately, then sum them per pair and decide."""
+    left = segments.toDF("left", "left_sets", "fragment", "left_segments")
+    right = segments.toDF("right", "right_sets", "fragment", "right_segments")
+    paired = tiles.join(left, "left").join(right, ["right", "fragment"])
+    partial = paired.mapInArrow(_count_partial_overlaps, f"{paired.select(_TILE).schema.toDDL()}, overlaps BINARY")
+    gathered = partial.groupBy("left", "right").agg(
+        F.first("left_sets").alias("left_sets"),
+        F.first("right_sets").alias("right_sets"),
+        F.collect_list("overlaps").alias("overlaps"),
     )
 
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched((tile for batch in batches for tile in batch.to_struct_array()), _ROWS_PER_BATCH):
+            rows = [row for tile in some for row in _links_of(tile.as_py(), settings)]
+            yield pa.RecordBatch.from_pylist(rows, _LINKS)
+
+    return gathered.mapInArrow(decide, from_arrow_schema(_LINKS))
+
 
 def _count_partial_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _TILES_PER_BATCH):
-            tiles = batch[start : start + _TILES_PER_BATCH]
+        for start in range(0, len(batch), _ROWS_PER_BATCH):
+            tiles = batch[start : start + _ROWS_PER_BATCH]
             pairs = zip(tiles["left_segments"], tiles["right_segments"])
             overlaps = pa.array([_overlaps(left.values, right.values).tobytes() for left, right in pairs], pa.binary())
-            yield tiles.select(["left", "right", "left_sets", "right_sets"]).append_column("overlaps", overlaps)
+            yield tiles.select(_TILE).append_column("overlaps", overlaps)
 
 
 def _overlaps(left: pa.Array, right: pa.Array) -> np.ndarray:

@@ -40,6 +40,9 @@ def tangled_corpus():
                 place = rng.randrange(len(edited) + 1)
                 edited[place : place + rng.randint(0, 2)] = rng.choice([[], ["the"], [f"own{rng.random()}"]])
             texts.append(edited)
+    for _ in range(60):
+        texts.append(made_up_words(150, 99))
+        texts[-1][rng.randrange(150)] = rng.choice(["the", f"own{rng.random()}"])
     chain, template = made_up_words(400, 100), made_up_words(44, 101)
     texts += [chain[start : start + 100] for start in range(0, 300, 8)]
     for number, n_own_words in enumerate([1, 5, 6, 10, 11] * 5):
