@@ -19,10 +19,12 @@ from inkmask.llm.segmentation import sample_segmentations
 from inkmask.sources.archive import spread
 from inkmask.sources.scratch import materialize, release, releasing, scratch_path
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a co-trained classifier rejects, and null, empty or blank texts. Repeated rows share their fate."""
-    docs = spread(docs)
+    docs = _prepared(spark, docs)
     return train_quality_model(docs, read_table(spark, sf_dir, "labels"), PAGE_METADATA).keep_good(docs)
 
 
@@ -33,17 +35,17 @@ def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts; null ids come last. A text without words is in no group."""
-    return drop_near_duplicates(spread(docs))
+    return drop_near_duplicates(_prepared(spark, docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose own text holds a benchmark passage. Null and empty texts hold none."""
-    return drop_contaminated(spread(docs), read_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(_prepared(spark, docs), read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row up to three different encodings, checked by decoding. A null or empty text has one, without ids."""
-    return sample_segmentations(spread(docs), tokenizer_file(SENTENCEPIECE_MODEL))
+    return sample_segmentations(_prepared(spark, docs), tokenizer_file(SENTENCEPIECE_MODEL))
 
 
 STAGES = [
@@ -64,3 +66,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(*spent)
         spent = [docs]
     return docs
+
+
+def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` for a stage that reads them in Python: spread over all cores, and handed over in small batches.
+
+    Spark's default batches are 64 MB. Several copies of each live outside the heap, where executors have little
+    room. A size that the session names itself is left alone.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return spread(docs)
