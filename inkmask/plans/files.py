@@ -35,8 +35,11 @@ def decode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_redacted_mails(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write each redacted mail that has a text to ``<mail_id>.censored``, and return the folder as read back."""
-    output = output_location(spark, output)
-    named = redact(spark, data_dir).withColumn("out_path", F.concat("mail_id", F.lit(OUTPUT_SUFFIX)))
-    files.write_documents(named, output)
-    return files.scan_documents(spark, output).select("path", F.col("content").cast("string").alias("redacted"))
+    """Write each redacted mail that has a text to ``<mail_id>.censored``, and return the files as read back.
+
+    They are read by name, because one task would have to list the flat folder.
+    """
+    output, name = output_location(spark, output), F.concat("mail_id", F.lit(OUTPUT_SUFFIX))
+    files.write_documents(redact(spark, data_dir).withColumn("out_path", name), output)
+    paths = read_table(spark, data_dir, "emails").where("text IS NOT NULL").select(name.alias("path"))
+    return files.read_files(paths, output).select("path", F.col("content").cast("string").alias("redacted"))
