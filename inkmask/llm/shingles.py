@@ -7,15 +7,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from inkmask.llm.tokens import binary_array, bounds_of, hash_windows, ranges, sliced, split_words, utf8_bytes
 
 # How many n-grams should meet in one fragment.
 FRAGMENT_GRAMS = 2_000_000
+_MAX_TASKS = 200_000
 _SENDING_SLICE_BYTES = 4 << 20
-_PACKED = "part BIGINT, owners BINARY, values BINARY"
+_PACKED = "part INT, owners BINARY, values BINARY"
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,7 +57,9 @@ def count_unshared(docs: DataFrame, width: int, n_fragments: int) -> DataFrame:
     def count_in_fragment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owners, grams = np.empty(0, np.int64), np.empty(0, np.uint32)
         for batch in batches:
-            owners, grams = map(np.append, _first_two(owners, grams), _unpack(batch))
+            owners, grams = map(np.append, (owners, grams), _unpack(batch))
+            if len(grams) > 2 * FRAGMENT_GRAMS:
+                owners, grams = _first_two(owners, grams)
         places = np.sort(grams.astype(np.uint64) << 32 | np.arange(len(grams), dtype=np.uint64))
         differs = np.concatenate([[True], places[1:] >> 32 != places[:-1] >> 32, [True]])
         owners, counts = np.unique(owners[places[differs[1:] & differs[:-1]].astype(np.uint32)], return_counts=True)
@@ -68,8 +71,12 @@ def count_unshared(docs: DataFrame, width: int, n_fragments: int) -> DataFrame:
             sums = counts.group_by("doc_id", use_threads=False).aggregate([("n", "sum")])
             yield from pa.table({"doc_id": sums["doc_id"], "n": sums["n_sum"].cast(pa.int64())}).to_batches()
 
-    parts = owned.mapInArrow(send, _PACKED).groupBy("part").applyInArrow(count_in_fragment, _PACKED)
-    sums = parts.groupBy("part").applyInArrow(add_up, "doc_id BIGINT, n BIGINT")
+    def by_part(packed: DataFrame) -> GroupedData:
+        # Hashing so few keys would give some tasks several parts and others none.
+        return packed.repartitionById(min(n_fragments, _MAX_TASKS), "part").groupBy("part")
+
+    parts = by_part(owned.mapInArrow(send, _PACKED)).applyInArrow(count_in_fragment, _PACKED)
+    sums = by_part(parts).applyInArrow(add_up, "doc_id BIGINT, n BIGINT")
     ambiguous = owned.groupBy("doc_id").count().where("count > 1")
     return sums.groupBy("doc_id").agg(F.sum("n").alias("n_unshared")).join(ambiguous, "doc_id", "left_anti")
 
@@ -88,7 +95,7 @@ def _pack(parts: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.Recor
     parts, order = places >> 32, places & 0xFFFFFFFF
     bounds = np.append(np.flatnonzero(np.diff(parts, prepend=-1)), len(parts))
     owners, values = binary_array(owners[order], bounds), binary_array(values[order].astype(np.uint32), bounds)
-    return pa.record_batch({"part": parts[bounds[:-1]], "owners": owners, "values": values})
+    return pa.record_batch({"part": parts[bounds[:-1]].astype(np.int32), "owners": owners, "values": values})
 
 
 def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
