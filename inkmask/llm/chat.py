@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from hashlib import sha256
-from itertools import batched, groupby
+from itertools import batched, chain, groupby
 from typing import Any
 
 import pyarrow as pa
@@ -22,15 +22,15 @@ from inkmask.llm.chat_template import INSTRUCT_TEMPLATE, START, ChatTemplate, un
 from inkmask.llm.corpus import text_or_empty
 
 Record = dict[str, Any]
+Step = Callable[[Iterator[Record]], Iterator[Record]]
 
 _SUMMARIES = "conv_id BIGINT, block BIGINT, n_turns BIGINT, exits ARRAY<STRING>"
-_ENTRIES = "conv_id BIGINT, block BIGINT, first_position BIGINT, entry STRING, exit STRING"
+_ENTRIES = "conv_id BIGINT, block BIGINT, n_turns BIGINT, first_position BIGINT, entry STRING, exit STRING"
 _SEGMENTS = "ARRAY<STRUCT<text STRING, loss BOOLEAN>>"
-_TURNS = f"conv_id BIGINT, position BIGINT, state STRING, valid BOOLEAN, segments {_SEGMENTS}"
-_DIGESTS = (
-    "conv_id BIGINT, n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, "
-    "formatted_chars BIGINT, valid BOOLEAN"
-)
+_TURNS = f"conv_id BIGINT, position BIGINT, n_turns BIGINT, state STRING, valid BOOLEAN, segments {_SEGMENTS}"
+_DIGEST = """digest STRUCT<
+    n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT, valid BOOLEAN
+>"""
 _LAST_TURN = (1 << 63) - 1
 _BATCH_ROWS = 1024
 
@@ -44,8 +44,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE, b
     give no rows.
 
     Returns:
-        ``conv_id``, ``position`` (from 0), the machine's ``state`` after the turn, ``valid`` (of the whole
-        conversation) and ``segments`` of ``text`` and ``loss``. In order of position they make the training text.
+        ``conv_id``, ``position`` (from 0), the machine's ``state`` after the turn, ``n_turns`` and ``valid`` (of the
+        whole conversation), and ``segments`` of ``text`` and ``loss``. In order they make the training text.
     """
     rows = turns.select(
         F.col("conv_id").cast("long"),
@@ -59,41 +59,55 @@ def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE, b
         for number, turn in enumerate(block):
             state, position = template.step(state or turn["entry"], turn["role"]), turn["first_position"] + number
             segments = template.emit(turn["role"], turn["text"], position == 0)
-            yield {"position": position, "state": state, "valid": turn["valid"], "segments": segments}
+            yield turn | {"position": position, "state": state, "segments": segments}
 
-    entries = _block_entries(rows.drop("text"), template).withColumnsRenamed({"conv_id": "of", "block": "number"})
-    entered = rows.join(entries, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("block") == F.col("number")))
-    return _stream_groups(entered.drop("of", "number"), ["conv_id", "block"], ["turn", "role", "text"], emit, _TURNS)
+    # As a struct, a null id joins too. The join keeps each block in its task, so the texts are shuffled once.
+    place = F.struct("conv_id", "block")
+    entries = _block_entries(rows.drop("text"), template).withColumn("place", place).drop("conv_id", "block")
+    entered = rows.withColumn("place", place).repartition("place").join(entries, "place")
+    return _map_runs(entered.sortWithinPartitions("place", "turn", "role", "text"), ["place"], emit, _TURNS)
 
 
 def digest_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE) -> DataFrame:
     """Read the output of :func:`format_chats` back, into digests that can be held against its input.
 
     ``turns_sha256`` covers role, line feed, text and line feed of each turn, as parsed from the formatted text.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A digest is sequential by
-    nature, so each conversation streams through one task, a turn at a time.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A conversation whose turns lie
+    together is digested where it is. A digest is sequential by nature, so any other streams through one task.
     """
 
-    def digest(conversation: Iterable[Record]) -> Iterator[Record]:
-        turns_hash, loss_hash = sha256(), sha256()
-        totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "valid": True}
-        for turn in conversation:
-            whole = "".join(segment["text"] for segment in turn["segments"])
-            learned = "".join(unescape(segment["text"]) for segment in turn["segments"] if segment["loss"])
-            role, text = template.read(whole)
-            turns_hash.update(f"{role}\n{text}\n".encode())
-            loss_hash.update(learned.encode())
-            totals["n_turns"] += 1
-            totals["loss_chars"] += len(learned)
-            totals["formatted_chars"] += len(whole)
-            totals["valid"] &= turn["valid"]
-        yield totals | {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
+    def digest_if_whole(run: Iterable[Record]) -> Iterator[Record]:
+        for turns in batched(run, _BATCH_ROWS):
+            is_whole = all((turn["position"], turn["n_turns"]) == (n, len(turns)) for n, turn in enumerate(turns))
+            yield from [{"digest": _digest(turns, template)}] if is_whole else turns
 
-    return _stream_groups(formatted.drop("state"), ["conv_id"], ["position"], digest, _DIGESTS)
+    def finish(conversation: Iterator[Record]) -> Iterator[Record]:
+        first = next(conversation)
+        yield {"digest": first["digest"] or _digest(chain([first], conversation), template)}
+
+    begun = _map_runs(formatted, ["conv_id"], digest_if_whole, f"{_TURNS}, {_DIGEST}")
+    digests = _map_groups(begun, ["conv_id"], ["position"], finish, f"conv_id BIGINT, {_DIGEST}")
+    return digests.select("conv_id", "digest.*")
+
+
+def _digest(turns: Iterable[Record], template: ChatTemplate) -> Record:
+    turns_hash, loss_hash = sha256(), sha256()
+    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "valid": True}
+    for turn in turns:
+        whole = "".join(segment["text"] for segment in turn["segments"])
+        learned = "".join(unescape(segment["text"]) for segment in turn["segments"] if segment["loss"])
+        role, text = template.read(whole)
+        turns_hash.update(f"{role}\n{text}\n".encode())
+        loss_hash.update(learned.encode())
+        totals["n_turns"] += 1
+        totals["loss_chars"] += len(learned)
+        totals["formatted_chars"] += len(whole)
+        totals["valid"] &= turn["valid"]
+    return totals | {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
 
 
 def _block_entries(roles: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each block, the state and the position at which it begins, and whether its conversation is valid."""
+    """For each block, the state and the position at which it begins, and its conversation's length and validity."""
     states = template.states
 
     def summarize(block: Iterable[Record]) -> Iterator[Record]:
@@ -102,36 +116,36 @@ def _block_entries(roles: DataFrame, template: ChatTemplate) -> DataFrame:
             exits, n_turns = [template.step(state, turn["role"]) for state in exits], n_turns + 1
         yield {"n_turns": n_turns, "exits": exits}
 
-    def chain(blocks: Iterable[Record]) -> Iterator[Record]:
+    def connect(blocks: Iterable[Record]) -> Iterator[Record]:
         state, position = START, 0
         for block in blocks:
             after = block["exits"][states.index(state)]
-            yield {"block": block["block"], "first_position": position, "entry": state, "exit": after}
+            yield block | {"first_position": position, "entry": state, "exit": after}
             state, position = after, position + block["n_turns"]
 
-    summaries = _stream_groups(roles, ["conv_id", "block"], ["turn", "role"], summarize, _SUMMARIES)
-    entries = _stream_groups(summaries, ["conv_id"], ["block"], chain, _ENTRIES)
-    final_state = F.max_by("exit", "block").over(Window.partitionBy("conv_id"))
-    return entries.withColumn("valid", final_state.isin(*template.accepting)).drop("exit")
+    summaries = _map_groups(roles, ["conv_id", "block"], ["turn", "role"], summarize, _SUMMARIES)
+    entries = _map_groups(summaries, ["conv_id"], ["block"], connect, _ENTRIES)
+    all_blocks = Window.partitionBy("conv_id")
+    valid = F.max_by("exit", "block").over(all_blocks).isin(*template.accepting)
+    return entries.withColumns({"valid": valid, "n_turns": F.sum("n_turns").over(all_blocks)}).drop("exit")
+
+
+def _map_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: Step, schema: str) -> DataFrame:
+    """Bring the rows of each group together in order, for :func:`_map_runs`."""
+    return _map_runs(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keys, function, schema)
 
 
-def _stream_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    function: Callable[[Iterable[Record]], Iterator[Record]],
-    schema: str,
-) -> DataFrame:
-    """Feed each group's rows to ``function`` in order, one at a time. Its records get the group's ``keys``."""
+def _map_runs(rows: DataFrame, keys: Sequence[str], function: Step, schema: str) -> DataFrame:
+    """Feed each run of rows with equal ``keys`` to ``function``, one at a time. Its records get those keys."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
         records = (record for batch in batches for record in batch.to_pylist())
-        for group_keys, group in groupby(records, lambda record: {name: record[name] for name in keys}):
-            yield from (group_keys | result for result in function(group))
+        for run_keys, run in groupby(records, lambda record: {name: record[name] for name in keys}):
+            yield from (run_keys | result for result in function(run))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in batched(results(batches), _BATCH_ROWS):
             yield pa.RecordBatch.from_pylist(list(records), arrow_schema)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return rows.mapInArrow(to_batches, schema)

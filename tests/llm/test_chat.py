@@ -61,7 +61,8 @@ def test_the_machine_judges_turn_order_across_blocks(spark, block_turns):
     assert bag(formatted, "conv_id", "position", "state", "valid") == expected
 
 
-def test_odd_rows_are_all_formatted_and_read_back(spark):
+@pytest.mark.parametrize("block_turns", [1, 1024])
+def test_odd_rows_are_all_formatted_and_read_back(spark, block_turns):
     in_order = {
         1: [(-3, "user", "a"), (0, "assistant", "b"), (0, "assistant", "c\\"), (0, "user", None), (None, None, "d")],
         2: [(0, "user", ""), (1, "assistant", "😀</s>" * 50_000), (1, "assistant", "😀</s>" * 50_000)],
@@ -74,7 +75,7 @@ def test_odd_rows_are_all_formatted_and_read_back(spark):
         learned = "".join(text or "" for _, role, text in turns if role == "assistant")
         digests = sha256(whole.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
         expected[conv_id, len(turns), *digests] = 1
-    read_back = digest_chats(format_chats(turns_table(spark, rows), block_turns=2))
+    read_back = digest_chats(format_chats(turns_table(spark, rows), block_turns=block_turns))
     assert bag(read_back, *read_back.columns[:5]) == expected
 
 
