@@ -56,14 +56,17 @@ class WordTagger:
         A word takes its tag from the span that holds its first character. Training is iterative parameter
         mixing (McDonald, Hall and Mann, 2010): the model is improved on each shard of the documents, and
         Spark averages the results by slot. That takes a few passes over the data where L-BFGS takes dozens. A hash
-        of each distinct example fixes its shard and its place there, so the model is the same on any cluster.
+        of each example fixes its shard and its place there, so the model is the same on any cluster.
         """
         tags = [OUTSIDE, *(f"{part}-{kind}" for kind in dict.fromkeys(kinds.values()) for part in "BI")]
         begin_tags = {label: tags.index(f"B-{kind}") for label, kind in kinds.items()}
         schema = pa.schema({"slot": pa.int32(), **dict.fromkeys(tags, pa.float32())})
         tagger = cls(docs.sparkSession, schema.empty_table())
         labelled = docs.select(text, spans_within(text, select_spans(spans, list(kinds)))).toDF("text", "spans")
-        examples = materialize(labelled.distinct().withColumn("place", F.xxhash64("text", "spans")))
+        # A frequent example has to outweigh rare ones like it, yet not drown them: it counts by the root of its count.
+        copy = F.explode(F.sequence(F.lit(1), F.ceil(F.sqrt("count"))))
+        copies = labelled.groupBy("text", "spans").count().withColumn("copy", copy)
+        examples = materialize(copies.select("text", "spans", F.xxhash64("text", "spans", "copy").alias("place")))
         n_shards = math.ceil((examples.agg(F.sum(F.length("text"))).first()[0] or 1) / _SHARD_CHARACTERS)
         for _ in range(iterations):
             tagger = tagger._improved(examples.withColumn("shard", F.pmod("place", F.lit(n_shards))), begin_tags)

@@ -133,6 +133,7 @@ def test_redact_with_learned_cascade(spark, archive):
         cases = [(mail.text, rows[mail.mail_id].redacted, gold) for mail, gold in archive.labelled("test")]
         tp, fp, fn = confusion(cases, naive.SENSITIVE)
         assert tp / (tp + fn) >= 0.92 and tp / (tp + fp) >= 0.8
+        assert all("\nFrom:" in redacted for text, redacted, _ in cases if "\nFrom:" in text)
 
 
 def test_the_tagger_is_the_same_under_any_partitioning_and_can_drive_all_passes(spark, sample_archive):
