@@ -11,10 +11,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmask.functions.matching import find_spans
+from inkmask.functions.overlaps import with_overlapping
+from inkmask.functions.patterns import NAME_CANDIDATE
 from inkmask.functions.spans import SPAN_FIELDS, SPANS, select_spans, spans_within
 from inkmask.learning.word_features import SLOTS, word_features
 from inkmask.operators.batches import TextBatch, map_text_batches, text_batches
 from inkmask.operators.recognizer import BatchRecognizer
+from inkmask.operators.rows import unnest
 from inkmask.sources.outputs import replace_output
 from inkmask.sources.scratch import materialize, release
 
@@ -49,10 +53,20 @@ class WordTagger:
 
     @classmethod
     def train(
-        cls, docs: DataFrame, kinds: Mapping[str, str], text: str = "text", spans: str = "spans", iterations: int = 2
+        cls,
+        docs: DataFrame,
+        kinds: Mapping[str, str],
+        text: str = "text",
+        spans: str = "spans",
+        iterations: int = 2,
+        *,
+        with_candidates: bool = False,
     ) -> WordTagger:
         """Learn from documents with labelled ``spans``. ``kinds`` maps the labels to learn to tag kinds.
 
+        A tagger for the third pass needs ``with_candidates``, which adds each name candidate as an example of its
+        own. Without that it tends to take any capitalised word that stands alone for a name.
+
         A word takes its tag from the span that holds its first character. Training is iterative parameter
         mixing (McDonald, Hall and Mann, 2010): the model is improved on each shard of the documents, and
         Spark averages the results by slot. That takes a few passes over the data where L-BFGS takes dozens. A hash
@@ -63,6 +77,8 @@ class WordTagger:
         schema = pa.schema({"slot": pa.int32(), **dict.fromkeys(tags, pa.float32())})
         tagger = cls(docs.sparkSession, schema.empty_table())
         labelled = docs.select(text, spans_within(text, select_spans(spans, list(kinds)))).toDF("text", "spans")
+        if with_candidates:
+            labelled = labelled.union(_candidates_alone(labelled))
         # A frequent example has to outweigh rare ones like it, yet not drown them: it counts by the root of its count.
         copy = F.explode(F.sequence(F.lit(1), F.ceil(F.sqrt("count"))))
         copies = labelled.groupBy("text", "spans").count().withColumn("copy", copy)
@@ -152,6 +168,18 @@ class WordTagger:
         return WordTagger(self.spark, pa.table([slots, *weights[slots].T], schema=self.weights.schema))
 
 
+def _candidates_alone(docs: DataFrame) -> DataFrame:
+    """Each name candidate as a ``text`` of its own, with the parts of the labelled ``spans`` that lie in it."""
+    candidates = with_overlapping(find_spans("text", [NAME_CANDIDATE]), spans_within("text", "spans"))
+    return unnest(docs, candidates).selectExpr(
+        "span.surface AS text",
+        """transform(others, gold -> named_struct(
+               'start_char', greatest(gold.start_char - span.start_char, 0),
+               'end_char', least(gold.end_char, span.end_char) - span.start_char,
+               'label', gold.label)) AS spans""",
+    )
+
+
 def _dense(table: pa.Table) -> np.ndarray:
     slots, *columns = (column.to_numpy() for column in table.columns)
     weights = np.zeros((SLOTS, len(columns)), np.float32)

@@ -12,7 +12,7 @@ from inkmask.functions.masking import count_changed, mask_spans
 from inkmask.functions.matching import find_spans, find_surfaces
 from inkmask.functions.overlaps import with_overlapping
 from inkmask.functions.patterns import FORMAT_RULES, NAME_CANDIDATE
-from inkmask.functions.spans import select_spans, spans_within
+from inkmask.functions.spans import select_spans
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_KINDS
 from inkmask.learning.classifier import fit_classifier, with_probability
 from inkmask.learning.span_features import candidate_features, entity_features
@@ -64,8 +64,7 @@ def redact_with_learned_cascade(
     name candidates without their context, so it also learns from the candidates of the training mails alone.
     """
     model_path, mails = output_location(spark, model_path), _training_mails(spark, data_dir).select("text", "spans")
-    with_candidates = mails.union(_candidates_alone(mails))
-    entity_model = _saved(WordTagger.train(with_candidates, _ENTITY_KINDS), f"{model_path}/entity")
+    entity_model = _saved(WordTagger.train(mails, _ENTITY_KINDS, with_candidates=True), f"{model_path}/entity")
     token_model = _saved(WordTagger.train(mails, TOKEN_KINDS), f"{model_path}/token")
     entities = entity_model.entity_recognizer()
     redactor = Redactor(entities, token_model.token_recognizer(), entities, weak_rules=())
@@ -123,18 +122,6 @@ def _training_mails(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir).join(_fold(spark, data_dir, "train"), "mail_id")
 
 
-def _candidates_alone(mails: DataFrame) -> DataFrame:
-    """Each name candidate as a ``text`` of its own, with the parts of the labelled ``spans`` that lie in it."""
-    candidates = with_overlapping(find_spans("text", [NAME_CANDIDATE]), spans_within("text", "spans"))
-    return unnest(mails, candidates).selectExpr(
-        "span.surface AS text",
-        """transform(others, gold -> named_struct(
-               'start_char', greatest(gold.start_char - span.start_char, 0),
-               'end_char', least(gold.end_char, span.end_char) - span.start_char,
-               'label', gold.label)) AS spans""",
-    )
-
-
 def _n_chars() -> Column:
     return F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("n_chars")
 

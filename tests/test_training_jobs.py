@@ -138,7 +138,8 @@ def test_redact_with_learned_cascade(spark, archive):
 
 def test_the_tagger_is_the_same_under_any_partitioning_and_can_drive_all_passes(spark, sample_archive):
     mails, gold = (read_table(spark, sample_archive.folder, name) for name in ("emails", "gold_labels"))
-    together, apart = (WordTagger.train(mails.join(gold, "mail_id").repartition(n), {PERSON: PERSON}) for n in (1, 32))
+    inputs = (mails.join(gold, "mail_id").repartition(n) for n in (1, 32))
+    together, apart = (WordTagger.train(labelled, {PERSON: PERSON}, with_candidates=True) for labelled in inputs)
     assert len(together.weights) > 0 and together.weights.equals(apart.weights)
     docs = spark.createDataFrame([(1, "X-From: Ann\n"), (2, None), (3, "no candidate")], "id INT, text STRING")
     redacted = Redactor.from_models(apart.entity_recognizer()).redact(docs, "id").collect()
