@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import reduce
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from inkmask.llm.corpus import keep_rows, keyed_texts, row_handle
 from inkmask.operators.skew import salted_join
 from inkmask.sources import hadoop
-from inkmask.sources.scratch import materialize
+from inkmask.sources.scratch import materialize, release
 
+# One task merges one bucket. This many digests are about 200 MB.
+DIGESTS_PER_BUCKET = 5_000_000
 _WHITE_SPACE = " \t\n\v\f\r"
 _FOLDER_PREFIX = "buckets-"
 
@@ -29,19 +32,24 @@ class DigestIndex:
     """The digest of every text seen so far with the document that stands for it, as Parquet below ``path``.
 
     The files are bucketed and sorted by digest, so a delivery is merged with the index and only the delivery is
-    shuffled. The number of ``buckets`` is fixed when the index is made, by default at the session's number of
-    shuffle partitions. The folder says everything about the index: no catalog has to outlive the session.
-    One job adds to an index at a time.
+    shuffled. The first delivery fixes the number of ``buckets``. Unless it is given, there is one for every
+    ``digests_per_bucket`` of that delivery, and at least one per shuffle partition. The folder says everything about
+    the index: no catalog has to outlive the session. One job adds to an index at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        made = [name for name in hadoop.child_names(spark, path) if name.startswith(_FOLDER_PREFIX)]
-        stored = int(made[0].removeprefix(_FOLDER_PREFIX)) if made else None
-        if stored and buckets and stored != buckets:
-            raise ValueError(f"The index at {path} has {stored} buckets, not {buckets}.")
-        self.spark = spark
-        self.buckets = stored or buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._folder = hadoop.qualified(spark, f"{path}/{_FOLDER_PREFIX}{self.buckets}")
+    def __init__(
+        self, spark: SparkSession, path: str, buckets: int | None = None, digests_per_bucket: int = DIGESTS_PER_BUCKET
+    ):
+        self.spark, self.path = spark, hadoop.qualified(spark, path)
+        self._asked_buckets, self._digests_per_bucket = buckets, digests_per_bucket
+        if buckets and self.buckets not in (None, buckets):
+            raise ValueError(f"The index at {path} has {self.buckets} buckets, not {buckets}.")
+
+    @property
+    def buckets(self) -> int | None:
+        """The number of buckets, or None before the first delivery."""
+        made = [name for name in hadoop.child_names(self.spark, self.path) if name.startswith(_FOLDER_PREFIX)]
+        return int(made[0].removeprefix(_FOLDER_PREFIX)) if made else None
 
     def deduplicate(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Add a delivery to the index, and say for each of its rows whether it stays.
@@ -64,14 +72,28 @@ class DigestIndex:
         """Like :meth:`deduplicate`, but return the rows that stay, with all their columns."""
         return keep_rows(docs, self._add(docs, key, text).where("kept").select("handle"), key, text)
 
+    def copy_to(self, path: str, buckets: int | None = None) -> DigestIndex:
+        """A copy of the index at ``path``, with buckets for its present size and one sorted file in each.
+
+        Each delivery adds a file to every bucket and makes the buckets larger, so an index that has grown much merges
+        faster as a copy. A copy that failed halfway is completed by calling this again. If ``path`` holds another
+        index, the two are merged there, and that one's documents stay. This index is left as it is.
+        """
+        copy = DigestIndex(self.spark, path, buckets, self._digests_per_bucket)
+        with self.as_table() as table:
+            copy._append_new(self.spark.table(table))
+        return copy
+
     @contextmanager
     def as_table(self) -> Iterator[str]:
         """The name of an external table over the index. Frames made from it stay valid afterwards."""
+        if (buckets := self.buckets) is None:
+            raise FileNotFoundError(f"There is no index at {self.path}.")
         name = f"digest_index_{uuid4().hex}"
-        location = self._folder.replace("\\", "\\\\").replace("'", "\\'")
+        location = self._folder(buckets).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"""CREATE TABLE {name} (digest BINARY, keep_id BIGINT, keep_chars INT) USING parquet
-                CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"""
+                CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"""
         )
         try:
             yield name
@@ -91,12 +113,26 @@ class DigestIndex:
         rank = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "handle", "row", "n_chars")
         groups = materialize(prints.groupBy("digest").agg(F.min(rank).alias("best"), F.count("*").alias("group_size")))
 
+        self._append_new(groups.select("digest", "best.doc_id", "best.n_chars"))
         with self.as_table() as table:
-            new = groups.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
-            entries = new.select("digest", "best.doc_id", "best.n_chars")
-            entries.repartition(self.buckets, "digest").write.insertInto(table)
             resolved = materialize(groups.join(self.spark.table(table).hint("merge"), "digest"))
+        release(groups)
 
         is_indexed = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars"))
         decided = salted_join(prints, resolved, "digest", spread_by="row")
         return decided.withColumn("kept", is_indexed & (F.col("row") == F.col("best.row")))
+
+    def _append_new(self, entries: DataFrame) -> None:
+        """Store those ``entries`` that the index lacks. They have its three columns and distinct digests."""
+        buckets = self.buckets or self._asked_buckets or self._buckets_for(entries.count())
+        hadoop.make_folder(self.spark, self._folder(buckets))
+        with self.as_table() as table:
+            new = entries.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
+            new.repartition(buckets, "digest").write.insertInto(table)
+
+    def _buckets_for(self, n_digests: int) -> int:
+        partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return max(partitions, math.ceil(n_digests / self._digests_per_bucket))
+
+    def _folder(self, buckets: int) -> str:
+        return f"{self.path}/{_FOLDER_PREFIX}{buckets}"

@@ -31,6 +31,26 @@ def test_later_deliveries_are_checked_against_the_stored_index(spark, tmp_path):
         DigestIndex(spark, str(tmp_path), buckets=3)
 
 
+def test_buckets_fit_the_first_delivery_and_a_copy_fits_the_grown_index(spark, tmp_path):
+    def delivery(first, end, id_shift=0):
+        return spark.range(first, end).selectExpr(f"id + {id_shift} AS doc_id", "concat('text ', id) AS text")
+
+    index = DigestIndex(spark, f"{tmp_path}/first", digests_per_bucket=10)
+    with pytest.raises(FileNotFoundError):
+        index.copy_to(f"{tmp_path}/copy")
+    index.deduplicate(delivery(0, 95))
+    index.deduplicate(delivery(90, 140))
+    assert index.buckets == 10
+
+    for _ in range(2):
+        copy = index.copy_to(f"{tmp_path}/copy")
+        files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("copy/buckets-14/*.parquet")]
+        assert (len(files), sum(map(len, files))) == (14, 140)
+        assert all(digests == sorted(digests) for digests in files)
+    decided = copy.deduplicate(delivery(0, 141, id_shift=1000))
+    assert bag(decided, "keep_id", "kept") == Counter([*((n, False) for n in range(140)), (1140, True)])
+
+
 def test_odd_rows_and_a_join_that_does_not_shuffle_the_index(spark, tmp_path):
     rows = [*odd_rows(), (None, "tie"), (50, "tie")]
     docs, index = documents(spark, rows), DigestIndex(spark, str(tmp_path))
