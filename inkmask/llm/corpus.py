@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmask.sources.archive import spread
 
+_MAX_TASKS = 200_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder, with all its columns."""
@@ -51,6 +53,14 @@ def drop_rows(docs: DataFrame, handles: DataFrame, key: str, text: str) -> DataF
     return docs.join(handles.toDF(handle), row_handle(key, text) == F.col(handle), "left_anti")
 
 
+def group_by_number(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """``rows`` grouped by an INT column that counts from 0, with the groups dealt evenly to tasks of their own.
+
+    Hashing would give some tasks several groups and others none, and the tasks would not multiply with the groups.
+    """
+    return rows.repartitionById(min(n_groups, _MAX_TASKS), number).groupBy(number)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that ``rows`` does not have."""
     taken = {column.lower() for column in rows.columns}

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmask.llm.corpus import keyed_texts
+from inkmask.llm.corpus import group_by_number, keyed_texts
 from inkmask.llm.gru import Network
 from inkmask.llm.term_sums import MAX_BROADCAST_TERMS, TermSums, count_terms
 from inkmask.llm.tokens import Tokens, binary_array, split_words, utf8_bytes
@@ -162,7 +162,7 @@ def _train(docs: DataFrame, alphabet: _Alphabet, settings: ModelSettings) -> Net
     rates = np.linspace(settings.learning_rate, 0, settings.rounds + 1).tolist()
     for number in range(settings.rounds):
         part = placed.where(F.pmod("place", F.lit(settings.rounds)) == number).distinct()
-        sharded = part.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(n_shards)))
+        sharded = part.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(n_shards)).cast("int"))
         network = _train_round(network, sharded, n_shards, alphabet.n_tokens, (rates[number], rates[number + 1]))
     return network
 
@@ -178,6 +178,6 @@ def _train_round(
         weights = network.trained(symbols, bounds, rates).weights.astype(np.float64)
         return pa.table(vector_row(np.rint(np.append(weights, 1) * steps)))
 
-    trained = sharded.groupBy("shard").applyInArrow(train_shard, VECTOR_SCHEMA)
+    trained = group_by_number(sharded, "shard", n_shards).applyInArrow(train_shard, VECTOR_SCHEMA)
     total = sum_vectors(trained, n_shards, len(network.weights) + 1)
     return replace(network, weights=(total[:-1] / total[-1]).astype(np.float32)) if total[-1] else network

@@ -7,14 +7,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkmask.llm.corpus import group_by_number
 from inkmask.llm.tokens import binary_array, bounds_of, hash_windows, ranges, sliced, split_words, utf8_bytes
 
 # How many n-grams should meet in one fragment.
 FRAGMENT_GRAMS = 2_000_000
-_MAX_TASKS = 200_000
 _SENDING_SLICE_BYTES = 4 << 20
 _PACKED = "part INT, owners BINARY, values BINARY"
 
@@ -71,12 +71,9 @@ def count_unshared(docs: DataFrame, width: int, n_fragments: int) -> DataFrame:
             sums = counts.group_by("doc_id", use_threads=False).aggregate([("n", "sum")])
             yield from pa.table({"doc_id": sums["doc_id"], "n": sums["n_sum"].cast(pa.int64())}).to_batches()
 
-    def by_part(packed: DataFrame) -> GroupedData:
-        # Hashing so few keys would give some tasks several parts and others none.
-        return packed.repartitionById(min(n_fragments, _MAX_TASKS), "part").groupBy("part")
-
-    parts = by_part(owned.mapInArrow(send, _PACKED)).applyInArrow(count_in_fragment, _PACKED)
-    sums = by_part(parts).applyInArrow(add_up, "doc_id BIGINT, n BIGINT")
+    sent = owned.mapInArrow(send, _PACKED)
+    parts = group_by_number(sent, "part", n_fragments).applyInArrow(count_in_fragment, _PACKED)
+    sums = group_by_number(parts, "part", n_fragments).applyInArrow(add_up, "doc_id BIGINT, n BIGINT")
     ambiguous = owned.groupBy("doc_id").count().where("count > 1")
     return sums.groupBy("doc_id").agg(F.sum("n").alias("n_unshared")).join(ambiguous, "doc_id", "left_anti")
 
