@@ -6,6 +6,7 @@ ends a line, and a word character is a Unicode letter or digit (categories L and
 
 from __future__ import annotations
 
+import math
 import re
 from typing import NamedTuple
 
@@ -113,9 +114,13 @@ def jvm_pattern(pattern: str, *, spell_out_words: bool = False) -> str:
 
 
 def repeats_a_group(pattern: str) -> bool:
-    """Whether a group may be repeated a hundred times or more. The JVM needs stack space for each repetition."""
+    """Whether groups may be repeated a hundred times or more. The JVM needs stack space for each repetition.
+
+    Counted groups may lie inside one another, so their counts are multiplied.
+    """
     unescaped = re.sub(r"(?s)\\.", "x", pattern)
-    return re.search(r"\)\s*(?:[*+]|\{\d*,\}|\{(?:\d*,)?\d{3})", unescaped) is not None
+    counts = (max(int(count), 1) for count in re.findall(r"\)\s*\{(?:\d*,)?(\d+)\}", unescaped))
+    return re.search(r"\)\s*(?:[*+]|\{\d*,\})", unescaped) is not None or math.prod(counts) >= 100
 
 
 def has_disputed_characters_sql(text: str) -> str:

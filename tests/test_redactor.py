@@ -87,6 +87,12 @@ def test_a_rule_that_repeats_a_group_matches_a_very_long_stretch_whole(spark):
     assert [row.redacted for row in redacted] == [f"😀 ███ {'█' * 80_000} ██", None]
 
 
+def test_counted_groups_inside_one_another_match_a_very_long_stretch_whole(spark):
+    rules = [Rule("BLOB", r"(?:(?:(?:[A-Z]|\d){1,50}){1,50}){1,50}", 1)]
+    found = detection.detect_rules(documents(spark, "A1" * 40_000), "id", rules, "body")
+    assert found.select("start_char", "end_char").collect() == [(0, 80_000)]
+
+
 def test_there_are_no_candidates_of_another_kind(spark):
     assert detection.name_candidates(documents(spark, MAIL), "id", "body", kind="LOCATION").isEmpty()
 
