@@ -13,7 +13,7 @@ from inkmask.operators.components import connected_components
 from inkmask.operators.intervals import count_overlaps, with_enclosed
 from inkmask.operators.pages import MARGIN, with_pages
 from inkmask.operators.skew import salted_join
-from inkmask.operators.stored_spans import with_stored_values
+from inkmask.operators.stored_spans import validate_entities, with_stored_values
 from inkmask.plans import audits, model_outputs, redaction, statistics
 from inkmask.plans.common import archive_redactor
 from inkmask.sources.archive import read_spread, read_table
@@ -84,7 +84,7 @@ def test_spans_and_words_are_never_broadcast(spark, odd_archive, plan_of, job):
 
 def test_a_salted_join_spreads_a_hot_key(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.adaptive.enabled", "false")
     rows = spark.range(30_000).selectExpr("id", "if(id < 20000, 0, id) AS key")
     joined = salted_join(rows, rows.groupBy("key").count(), "key", spread_by="id")
     found = joined.select("id", "count", F.spark_partition_id()).collect()
@@ -93,7 +93,7 @@ def test_a_salted_join_spreads_a_hot_key(spark, setting):
 
 
 def test_the_ranges_of_a_crowded_document_are_compared_in_many_tasks(spark, setting):
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    setting("spark.sql.adaptive.enabled", "false")
     draw = random.Random(2)
     starts = [(draw.choice([0, draw.randrange(300), draw.randrange(300)]), draw.randrange(20_000)) for _ in range(3000)]
     rows = sorted({(key, start, start + draw.choice([1, 9, 300, 10**9])) for key, start in starts})
@@ -110,6 +110,19 @@ def test_the_ranges_of_a_crowded_document_are_compared_in_many_tasks(spark, sett
     assert max(tasks.values()) < tasks.total() / 3
 
 
+def test_the_entities_of_a_crowded_document_are_validated_in_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    docs = spark.range(201).selectExpr("id", "repeat('Ann ', if(id = 0, 50000, 500)) AS text")
+    entities = docs.selectExpr("id", "explode(sequence(0, length(text) - 1, 50)) AS start_char").selectExpr(
+        "*", "start_char + 3 AS end_char", "'PERSON' AS label", "'Ann' AS surface"
+    )
+    checked = validate_entities(entities, docs, "id").withColumn("task", F.spark_partition_id()).collect()
+    assert all(row.status == ("surface_mismatch" if row.start_char % 4 else "ok") for row in checked)
+    tasks = Counter(row.task for row in checked if row.id == 0)
+    assert (len(checked), tasks.total()) == (12_000, 4_000)
+    assert max(tasks.values()) < tasks.total() / 3
+
+
 def test_the_values_of_crowded_documents_mask_alike_when_dealt_to_groups(spark, archive):
     mails, entities = (read_table(spark, archive.folder, name) for name in ("emails", "model_entities"))
 
