@@ -5,10 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkmask.operators.skew import salted_join
 from inkmask.sources.scratch import materialize, release
 
 
@@ -17,30 +16,35 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every node points at smaller nodes of its component. In each step a node keeps only its smallest
     parent, links its other parents to that one, and then skips ahead to its grandparent. Chains thus
-    halve each time, and the steps end when every component is a star around its root. Both joins are
-    salted, because a hub or a giant component puts much of the graph on one key.
+    halve each time, and the steps end when every component is a star around its root. A giant component
+    puts much of the graph on one parent; as the join reads a stored table, adaptive execution splits it.
     """
-    links = stored = materialize(edges.mapInArrow(_link_within_batches, "node STRING, parent STRING"))
+    links = materialize(_keep_smallest_parents(edges))
     while True:
-        smallest = links.groupBy("node").agg(F.min("parent").alias("smallest"))
-        other_parents = (
-            salted_join(links, smallest, "node", spread_by="parent")
-            .where("parent != smallest AND parent != node")
-            .selectExpr("parent AS node", "smallest AS parent", "true AS moved")
-            .distinct()
-        )
-        skipped = salted_join(
-            smallest, smallest.toDF("smallest", "grandparent"), "smallest", spread_by="node"
-        ).selectExpr("node", "grandparent AS parent", "grandparent != smallest AS moved")
-        step = materialize(skipped.union(other_parents))
-        release(stored)
-        links, stored = step.drop("moved"), step
-        if step.where("moved").isEmpty():
-            return links.withColumnRenamed("parent", "root")
+        pointers = links.where("is_pointer").select("node", F.col("parent").alias("root"))
+        skipped = links.join(pointers.toDF("parent", "grandparent"), "parent")
+        if links.where("NOT is_pointer").isEmpty() and skipped.where("parent != grandparent").isEmpty():
+            return pointers
+        spent, links = links, materialize(_keep_smallest_parents(skipped.select("node", "grandparent")))
+        release(spent)
+
+
+def _keep_smallest_parents(edges: DataFrame) -> DataFrame:
+    """Each node's link to its smallest parent, marked ``is_pointer``, and links from its other parents to that one.
+
+    A batch of edges gives a node only one parent, so even a hub sends just one row per batch into the shuffle.
+    """
+    by_parent = Window.partitionBy("node").orderBy("parent").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        edges.mapInArrow(_link_within_batches, "node STRING, parent STRING")
+        .withColumns({"smallest": F.first("parent").over(by_parent), "is_pointer": F.row_number().over(by_parent) == 1})
+        .where("is_pointer OR parent NOT IN (smallest, node)")
+        .selectExpr("if(is_pointer, node, parent) AS node", "smallest AS parent", "is_pointer")
+    )
 
 
 def _link_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Point each node at the smallest node that its own batch of edges connects it to, which saves steps."""
+    """Point each node at the smallest node that its own batch of edges connects it to."""
     for batch in batches:
         parents: dict[str, str] = {}
         for edge in zip(*(column.to_pylist() for column in batch.columns)):
