@@ -29,11 +29,13 @@ HASH_BITS = 57
 _MATRIX_COLUMNS = 4096
 _ROWS_PER_BATCH = 64
 _TILE = ["left", "right", "left_sets", "right_sets"]
+_PREFIX = ("rank", "size", "reach", "spare", "n_sets")
 _BLOCKS = pa.schema(
     {
         "block": pa.string(),
         "sets": pa.list_(pa.struct({"name": pa.string(), "size": pa.int64(), "weight": pa.int64()})),
         "ranks": pa.list_(pa.list_(pa.int64())),
+        "prefix": pa.struct({name: pa.list_(pa.int64()) for name in _PREFIX}),
         "summary": pa.struct({"core": pa.list_(pa.int64()), "demand": pa.int64(), "weight": pa.int64()}),
     }
 )
@@ -74,7 +76,7 @@ def link_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     the weight of all the other sets that it links with.
     """
     blocks = materialize(_blocks(sets, settings))
-    tiles = materialize(_with_certainty(_tiles(blocks, settings), blocks, settings))
+    tiles = materialize(_with_certainty(_tiles(blocks), blocks, settings))
     segments = materialize(_segments(blocks, settings))
     counted = _counted_links(tiles.where("NOT all_link").select("left", "right"), segments, settings)
     links = materialize(counted.union(_certain_links(tiles.where("all_link"), blocks)))
@@ -127,33 +129,41 @@ def _describe_block(members: list[_Set], settings: JoinSettings) -> dict:
     missing = in_core.sum() - np.add.reduceat(in_core[places], np.cumsum([0, *map(len, ranks[:-1])]), dtype=np.int64)
     demands = (100 + settings.percent) * missing + [settings.percent * member.size for member in members]
     summary = (grams[in_core], demands.max(), sum(member.weight for member in members))
-    return {"block": members[0].name, "sets": [member[:3] for member in members], "ranks": ranks, "summary": summary}
+    sets, prefix = [member[:3] for member in members], _prefix(members, settings.percent)
+    return {"block": members[0].name, "sets": sets, "ranks": ranks, "prefix": prefix, "summary": summary}
 
 
-def _tiles(blocks: DataFrame, settings: JoinSettings) -> DataFrame:
+def _prefix(members: list[_Set], percent: int) -> tuple[np.ndarray, ...]:
+    """The columns ``_PREFIX`` for each n-gram that can be the first one that a member shares with a linked set.
+
+    That n-gram must leave enough of both sets for the overlap. So each n-gram of a set has a reach: the size of the
+    largest set that could link with it from there. Of the members that have the n-gram, the smallest size, the
+    longest reach, and the most reach to spare beyond a member's own size are kept.
+    """
+    lengths = [max(len(member.ranks) - (member.size * percent - 1) // 100, 0) for member in members]
+    ranks = np.concatenate([member.ranks[:length] for member, length in zip(members, lengths)])
+    remaining = np.concatenate([len(member.ranks) - np.arange(length) for member, length in zip(members, lengths)])
+    order = np.argsort(ranks)
+    sizes = np.repeat([member.size for member in members], lengths)[order]
+    reaches = remaining[order] * (100 + percent) // percent - sizes
+    grams, starts, n_sets = np.unique(ranks[order], return_index=True, return_counts=True)
+    reach, spare = np.maximum.reduceat([reaches, reaches - sizes], starts, axis=1)
+    return grams, np.minimum.reduceat(sizes, starts), reach, spare, n_sets
+
+
+def _tiles(blocks: DataFrame) -> DataFrame:
     """The pairs of blocks (``left``, ``right``) that can hold a link, each once.
 
-    The first n-gram that two linked sets share must leave enough of both for the overlap. So each n-gram of a set
-    has a reach: the size of the largest set that could link with it from there. It must reach the other set in
-    both, and in the smaller one it then reaches that set's own size too.
+    The first n-gram that two linked sets share must reach the other set in both; see :func:`_prefix`. In the smaller
+    one it then reaches that set's own size too.
     """
-    size, percent = F.col("size"), settings.percent
-    prefix_length = F.size("ranks") - F.ceil(size * percent / 100) + 1
-    remaining = F.col("n_ranks") - F.col("pos")
-    reach = F.floor(remaining * (100 + percent) / percent) - size
-    prefixes = (
-        blocks.select("block", F.inline(F.arrays_zip("sets.size", "ranks")).alias("size", "ranks"))
-        .select("block", size, F.size("ranks").cast("long").alias("n_ranks"), F.slice("ranks", 1, prefix_length))
-        .toDF("block", "size", "n_ranks", "prefix")
-        .select("*", F.posexplode("prefix").alias("pos", "rank"))
-        .groupBy("rank", "block")
-        .agg(F.min(size), F.max(reach), F.bool_or(reach >= size), F.count("*"))
-    )
-    ours = prefixes.toDF("rank", "block", "size", "reach", "can_be_smaller", "n_sets").where("can_be_smaller")
-    theirs = prefixes.toDF("rank", "other", "other_size", "other_reach", "other_can_be_smaller", "other_sets")
+    entries = F.arrays_zip(*(F.col("prefix")[name].alias(name) for name in _PREFIX))
+    prefixes = blocks.select("block", F.inline(entries))
+    theirs = prefixes.toDF("other", *(f"other_{name}" for name in _PREFIX))
     return (
-        ours.hint("merge")
-        .join(theirs, "rank")
+        prefixes.where("spare >= 0")
+        .hint("merge")
+        .join(theirs, F.col("rank") == F.col("other_rank"))
         .where("other_size <= reach AND size <= other_reach AND (block != other OR n_sets > 1)")
         .select(F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
         .distinct()
