@@ -63,10 +63,7 @@ def _groups(docs: DataFrame, width: int, settings: JoinSettings, key: str, text:
     with releasing() as keep:
         copies = materialize(_linkable_sets(rows, texts, width, settings))
         ranked = materialize(_with_ranks(copies, _postings(copies, texts, width)))
-        grouped = materialize(_with_groups(ranked, settings))
-        leaders = grouped.groupBy("group").agg(F.min("first").alias("leader"))
-        led = salted_join(grouped, leaders, "group", spread_by="digest").select("digest", "leader", "n_links")
-        led = keep(materialize(led))
+        led = keep(materialize(_with_leaders(ranked, settings)))
     return salted_join(rows, led, "digest", spread_by="row", how="left").selectExpr(
         "doc_id",
         "handle",
@@ -134,24 +131,28 @@ def _with_ranks(copies: DataFrame, postings: DataFrame) -> DataFrame:
     return ranked.withColumn("name", F.md5(F.struct("size", "ranks").cast("string")))
 
 
-def _with_groups(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Each set's ``group``, and the ``n_links`` of each of its copies."""
+def _with_leaders(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each set's ``leader``, which is the first row of its group, and the ``n_links`` of each of its copies."""
     shared, size = F.size("ranks").cast("long"), F.col("size")
     twins = materialize(
         ranked.where(settings.links(shared, size + shared))
         .groupBy("name")
-        .agg(F.sum("copies").alias("weight"), F.first(size).alias("size"), F.first("ranks").alias("ranks"))
+        .agg(F.sum("copies"), F.min("first"), F.first(size), F.first("ranks"))
+        .toDF("name", "weight", "first", "size", "ranks")
     )
     links = link_sets(twins, settings)
     roots = connected_components(links.select("name", "partner")).toDF("name", "root")
     facts = materialize(
-        twins.select("name", "weight", settings.links(shared, 2 * size).alias("twins_link"))
+        twins.select("name", "weight", "first", settings.links(shared, 2 * size).alias("twins_link"))
         .join(links.groupBy("name").agg(F.sum("n_links").alias("n_outside")), "name", "left")
         .join(roots, "name", "left")
+        .where("twins_link OR root IS NOT NULL")
+        .withColumn("root", F.coalesce("root", "name"))
     )
-    return salted_join(ranked.drop("ranks"), facts, "name", spread_by="digest", how="left").selectExpr(
+    # As stored tables, both let adaptive execution split a giant group, and a name with very many twins.
+    leaders = materialize(facts.groupBy("root").agg(F.min("first").alias("leader")))
+    return ranked.join(facts.drop("first").join(leaders, "root"), "name", "left").selectExpr(
         "digest",
-        "first",
-        "coalesce(root, if(twins_link, name, digest)) AS group",
+        "coalesce(leader, first) AS leader",
         "if(twins_link, weight, copies) - 1 + coalesce(n_outside, 0) AS n_links",
     )

@@ -74,3 +74,7 @@ def test_unshared_counts_are_summed_over_fragments(spark):
 
 def test_sample_equals_its_sql(spark, sample_dir):
     assert bag(queries.near_duplicates(spark, sample_dir)) == Counter(by_sql("near_duplicates", sample_dir))
+
+
+def test_no_rows_give_no_rows(spark):
+    assert near_duplicate_groups(documents(spark, [])).collect() == []
