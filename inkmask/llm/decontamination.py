@@ -118,11 +118,24 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SEEDS, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
-    contaminated = _overlaps(docs, benchmark, seeds, key, text).select("handle").distinct()
+    contaminated = _verified_hits(docs, benchmark, seeds, key, text).select("handle").distinct()
     return drop_rows(docs, materialize(contaminated), key, text)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, key: str, text: str) -> DataFrame:
+    verified, context_start = F.col("verified"), F.col("position") - seeds.reach
+    return (
+        _verified_hits(docs, benchmark, seeds, key, text)
+        .groupBy("doc_id", "handle", F.col("item.doc_id").alias("item_id"), F.col("position") - F.col("item.position"))
+        .agg(
+            F.min(context_start + F.bit_count(verified.bitwiseXOR(verified - 1)) - 1).alias("start_word"),
+            F.max(context_start + F.length(F.bin(verified))).alias("end_word"),
+        )
+    )
+
+
+def _verified_hits(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, key: str, text: str) -> DataFrame:
+    """The seeds that a document shares with an item and that lie in an overlap, with its ``verified`` places."""
     needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions))
     # Equal passages are joined once, however many items or places hold them.
     known = materialize(
@@ -133,18 +146,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, key: st
     wanted = BloomFilter(known.select("seed"))
     # Stored hits have a known size, so Spark never takes them for smaller than they are.
     hits = materialize(_seeds_of(docs, key, text, seeds, _BEYOND_DOCUMENT, wanted.probe))
-
-    verified, context_start = F.col("verified"), F.col("position") - seeds.reach
     return (
         hits.join(known, "seed")
         .withColumn("agreeing", F.explode(F.array(_agreeing_places(seeds))))
         .withColumn("verified", _verified_places(seeds))
-        .where(verified != 0)
-        .groupBy("doc_id", "handle", F.col("item.doc_id").alias("item_id"), F.col("position") - F.col("item.position"))
-        .agg(
-            F.min(context_start + F.bit_count(verified.bitwiseXOR(verified - 1)) - 1).alias("start_word"),
-            F.max(context_start + F.length(F.bin(verified))).alias("end_word"),
-        )
+        .where("verified != 0")
     )
 
 
