@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from itertools import groupby
 
 import pyarrow as pa
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from inkmask.functions.binding import ColumnLike, apply_sql, sql_string, steps
-from inkmask.functions.patterns import Rule, has_disputed_characters_sql, pattern_sql, repeats_a_group
+from inkmask.functions.engines import has_disputed_characters_sql, pattern_sql, python_pattern, runs_in_jvm
+from inkmask.functions.patterns import Rule
 from inkmask.functions.spans import SPAN_FIELDS, SPANS
 
 # A fold that appends to an array copies it at each step, so offsets are only recorded once per block of pieces.
@@ -24,19 +23,19 @@ _PIECES_PER_BLOCK = 16
 def find_spans(text: ColumnLike, rules: Sequence[Rule], *, with_rule_id: bool = False) -> Column:
     """The non-empty matches of each rule, scanned separately, by rule and then in text order.
 
-    Null text has no spans. Rules run in the JVM, except those that repeat a group: a long match of such a rule
-    would overflow the JVM's stack and end the executor, so they are given to Python's engine.
+    Null text has no spans. Rules run in the JVM where that is safe, and else in Python, with the same matches. A
+    pattern outside the dialect raises ``InvalidPattern`` here, before any job runs.
     """
     if not rules:
         return F.array().cast(_spans_type(with_rule_id))
-    stretches = groupby(rules, lambda rule: _scan_in_python if repeats_a_group(rule.pattern) else _scan_in_jvm)
+    stretches = groupby(rules, lambda rule: _scan_in_jvm if runs_in_jvm(rule.pattern) else _scan_in_python)
     found = [scan(text, list(some_rules), with_rule_id) for scan, some_rules in stretches]
     return F.concat(*found) if len(found) > 1 else found[0]
 
 
 def find_surfaces(text: ColumnLike, rule: Rule) -> Column:
     """The matched strings of one rule in text order, for callers that need no offsets."""
-    if repeats_a_group(rule.pattern):
+    if not runs_in_jvm(rule.pattern):
         return find_spans(text, [rule])["surface"]
     pattern = pattern_sql(rule.pattern, has_disputed_characters_sql("text"))
     return apply_sql(f"regexp_extract_all(coalesce(text, ''), {pattern}, 0)", text=text)
@@ -48,7 +47,7 @@ def _spans_type(with_rule_id: bool) -> str:
 
 def _scan_in_python(text: ColumnLike, rules: Sequence[Rule], with_rule_id: bool) -> Column:
     spans_type = DataType.fromDDL(_spans_type(with_rule_id))
-    scans = [(_compile(rule.pattern), rule.label, (rule.rule_id,) * with_rule_id) for rule in rules]
+    scans = [(python_pattern(rule.pattern), rule.label, (rule.rule_id,) * with_rule_id) for rule in rules]
 
     def scan(value: str) -> list[tuple]:
         matches = ((match, label, more) for pattern, label, more in scans for match in pattern.finditer(value))
@@ -61,14 +60,6 @@ def _scan_in_python(text: ColumnLike, rules: Sequence[Rule], with_rule_id: bool)
     return scan_texts(text)
 
 
-def _compile(pattern: str) -> re.Pattern[str] | regex.Pattern[str]:
-    """Python's own engine defines the dialect. The other one also knows the JVM's Unicode properties."""
-    try:
-        return re.compile(pattern)
-    except re.error:
-        return regex.compile(pattern, regex.VERSION1)
-
-
 def _scan_in_jvm(text: ColumnLike, rules: Sequence[Rule], with_rule_id: bool) -> Column:
     """The spans of some rules, from built-in functions.
 
@@ -83,8 +74,7 @@ def _scan_in_jvm(text: ColumnLike, rules: Sequence[Rule], with_rule_id: bool) ->
             # A control character will do unless the text holds it. No text holds its own digest.
             fence="if(contains(text, char(14)), char(14) || sha2(text, 256), char(14))",
             scans=f"filter(array({scans}), scan -> size(scan.pieces) > 1)",
-            matches=f"flatten(transform(scans, scan -> {_matches_sql(with_rule_id)}))",
-            result="filter(matches, span -> span.surface != '')",
+            result=f"flatten(transform(scans, scan -> {_matches_sql(with_rule_id)}))",
         ),
         text=text,
     )

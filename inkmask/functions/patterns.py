@@ -1,17 +1,10 @@
-"""The built-in patterns, and the regular-expression dialect that every pattern is read in.
-
-Patterns use the syntax that Java and Python share. ``\\d`` and ``\\s`` cover all of Unicode, only LF
-ends a line, and a word character is a Unicode letter or digit (categories L and N) or the underscore.
-"""
+"""The built-in patterns. They are read like a user's own, in the dialect of :mod:`inkmask.functions.dialect`."""
 
 from __future__ import annotations
 
-import math
 import re
 from typing import NamedTuple
 
-from inkmask.functions.binding import sql_string
-
 
 class Rule(NamedTuple):
     """A pattern and the label that its matches get."""
@@ -35,16 +28,13 @@ _RECENT_RANGES = "".join(re.sub(r"\w+", lambda code: chr(int(code[0], 16)), _REC
 # The list is only consulted for code points that the JVM takes for unassigned.
 _LETTERS_AND_DIGITS = rf"\p{{L}}\p{{N}}[\p{{Cn}}&&[{_RECENT_RANGES}]]"
 
+# Character classes for Spark's own functions.
 LETTER_OR_DIGIT = f"[{_LETTERS_AND_DIGITS}]"
 NOT_LETTER_OR_DIGIT = f"[^{_LETTERS_AND_DIGITS}]"
 
-# The look-ahead that opens each built-in pattern lists the characters that a match can start with.
-# It changes no result and spares the scan from trying every alternative at every position.
-
 # 123-456-7890, (123) 456-7890, 123) 456-7890, 123.456.7890 and 123 456 7890, also after "+1 " or "1-".
 PHONE = Rule(
     "PHONE",
-    r"(?=[+(\d])"
     r"(?:\+\d[ -]?|\b\d-)?"
     r"(?:\(\d{3}\) *\d{3}-|\b\d{3}(?:\) *\d{3}-|-\d{3}-|\.\d{3}\.|\s+\d{3}\s+))\d{4}\b",
 )
@@ -58,7 +48,7 @@ _MONTH = (
 # 14 May 2001, 05/03/2001, 10/11/01, 12.02.2001, "April 18, 2001", Dec. 15 and Dec/13/2000.
 DATE = Rule(
     "DATE",
-    r"(?i)\b(?=[\dadfjmnos])"
+    r"(?i)\b"
     rf"(?:\d{{1,2}} {_MONTH} \d{{4}}|\d{{2}}/\d{{2}}/(?:\d{{4}}|\d{{2}})|\d{{2}}\.\d{{2}}\.\d{{4}}"
     rf"|{_MONTH}(?:\.? \d{{1,2}}(?:, \d{{4}})?|/\d{{2}}/\d{{4}}))\b",
 )
@@ -66,71 +56,11 @@ DATE = Rule(
 # Weekdays, today, yesterday, tomorrow, phrases such as "next week", and the years 1900 to 2099.
 DATE_PHRASE = Rule(
     "DATE",
-    r"(?i)\b(?=[12flmnstwy])"
-    r"(?:(?:mon|tues|wednes|thurs|fri|satur|sun|to|yester)day|tomorrow"
+    r"(?i)\b(?:(?:mon|tues|wednes|thurs|fri|satur|sun|to|yester)day|tomorrow"
     r"|(?:this|next|last) (?:week|month|year)|(?:19|20)[0-9]{2})\b",
 )
 
 # A short run that starts with a capital: "Ann Lee", "Lee, Ann", "Ann B. Lee", but also "Good news".
-NAME_CANDIDATE = Rule(
-    "NAME",
-    r"(?=[A-Z])"
-    r"\b(?:[A-Z][a-z]+,?\s)?[A-Z][a-z]*\.?(?:\s|\s?[A-Z]-)?[A-Z]?[a-z]*\.?\b",
-)
-
-WORD = Rule("WORD", f"{LETTER_OR_DIGIT}+")
+NAME_CANDIDATE = Rule("NAME", r"\b(?:[A-Z][a-z]+,?\s)?[A-Z][a-z]*\.?(?:\s|\s?[A-Z]-)?[A-Z]?[a-z]*\.?\b")
 
 FORMAT_RULES = (PHONE, DATE)
-
-_NEVER_EMPTY = {rule.pattern for rule in (PHONE, DATE, DATE_PHRASE, NAME_CANDIDATE)}
-
-# Escapes that both languages know but read differently. They keep the meaning that they have in Python.
-_READ_DIFFERENTLY = {r"\Z": r"\z", r"\v": r"\x0b"}
-
-# The JVM looks behind by whole code points only in a pattern that holds a supplementary character, as this does.
-_WORD_CHARACTER = f"[_{_LETTERS_AND_DIGITS}]"
-_SPELLED_OUT = {
-    r"\w": _WORD_CHARACTER,
-    r"\W": f"[^_{_LETTERS_AND_DIGITS}]",
-    r"\b": "(?:(?<={w})(?!{w})|(?<!{w})(?={w}))".format(w=_WORD_CHARACTER),
-    r"\B": "(?:(?<={w})(?={w})|(?<!{w})(?!{w}))".format(w=_WORD_CHARACTER),
-}
-
-# Where the JVM's word characters differ from ours: it adds combining marks, connectors, joiners and
-# enclosed letters, and it leaves out numbers such as superscripts and fractions, and recent letters.
-_DISPUTED_CHARACTERS = r"\p{M}\p{Pc}\p{IsJoin_Control}[\p{So}&&\p{IsAlphabetic}]\p{No}\p{Cn}"
-_UNDISPUTED_TEXT = rf"\A(?:[\x00-\xb1]++|█++|[^{_DISPUTED_CHARACTERS}])*+\z"
-
-
-def jvm_pattern(pattern: str, *, spell_out_words: bool = False) -> str:
-    """``pattern`` for the JVM's engine, optionally with its word classes replaced by explicit ones."""
-    escapes = _READ_DIFFERENTLY | _SPELLED_OUT if spell_out_words else _READ_DIFFERENTLY
-    pattern = re.sub(r"\\.", lambda escape: escapes.get(escape[0], escape[0]), pattern)
-    if pattern in _NEVER_EMPTY or not re.search(r"\(\?<?[=!]", pattern):
-        return f"(?Ud){pattern}"
-    # A pattern that looks around could match the empty string inside a surrogate pair, which the added
-    # look-ahead rules out. The ignored line break before it ends any trailing comment.
-    return f"(?Ud)(?:{pattern}(?x)\n)" + r"(?![\x{DC00}-\x{DFFF}])"
-
-
-def repeats_a_group(pattern: str) -> bool:
-    """Whether groups may be repeated a hundred times or more. The JVM needs stack space for each repetition.
-
-    Counted groups may lie inside one another, so their counts are multiplied.
-    """
-    unescaped = re.sub(r"(?s)\\.", "x", pattern)
-    counts = (max(int(count), 1) for count in re.findall(r"\)\s*\{(?:\d*,)?(\d+)\}", unescaped))
-    return re.search(r"\)\s*(?:[*+]|\{\d*,\})", unescaped) is not None or math.prod(counts) >= 100
-
-
-def has_disputed_characters_sql(text: str) -> str:
-    """SQL for whether the JVM's own word boundaries could be wrong for the variable ``text``."""
-    return f"octet_length({text}) != length({text}) AND {text} NOT RLIKE {sql_string(_UNDISPUTED_TEXT)}"
-
-
-def pattern_sql(pattern: str, disputed: str) -> str:
-    """SQL for the form of ``pattern`` to scan a row with. Explicit word classes are several times slower."""
-    native, explicit = jvm_pattern(pattern), jvm_pattern(pattern, spell_out_words=True)
-    if native == explicit:
-        return sql_string(native)
-    return f"if({disputed}, {sql_string(explicit)}, {sql_string(native)})"

@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from inkmask.functions.patterns import Rule, jvm_pattern
+from inkmask.functions.dialect import InvalidPattern
+from inkmask.functions.engines import python_pattern
+from inkmask.functions.patterns import Rule
 
 logger = logging.getLogger(__name__)
 
@@ -17,39 +18,35 @@ MAX_RULES = 10_000
 
 
 class CheckedRule(NamedTuple):
-    """A rule with its status: ``ok``, ``incomplete``, ``invalid`` or ``matches_empty``."""
+    """A rule with its status, ``ok``, ``incomplete``, ``invalid`` or ``matches_empty``, and what makes it invalid."""
 
     rule: Rule
     status: str
+    fault: str | None = None
+
+
+def check_rule(rule: Rule) -> CheckedRule:
+    """Judge a rule by the dialect alone. One that is ``ok`` runs, whichever engine it is given to."""
+    if rule.label is None or rule.pattern is None:
+        return CheckedRule(rule, "incomplete")
+    try:
+        return CheckedRule(rule, "matches_empty" if python_pattern(rule.pattern).fullmatch("") else "ok")
+    except InvalidPattern as fault:
+        return CheckedRule(rule, "invalid", str(fault))
 
 
 def check_rules(rules: DataFrame) -> list[CheckedRule]:
-    """Judge each (rule_id, label, pattern) row with the engine that would run it, and log unusable ones."""
+    """Judge each (rule_id, label, pattern) row, and log the unusable ones."""
     rows = rules.select("label", "pattern", "rule_id").limit(MAX_RULES + 1).collect()
     if len(rows) > MAX_RULES:
         raise ValueError(f"More than {MAX_RULES} pattern rules; literal terms belong in the lexicon.")
-    ordered = sorted((Rule(*row) for row in rows), key=lambda rule: rule.rule_id)
-    checked = [CheckedRule(rule, _status(rules.sparkSession, rule)) for rule in ordered]
-    for rule, status in checked:
+    checked = [check_rule(Rule(*row)) for row in sorted(rows, key=lambda row: row.rule_id)]
+    for rule, status, fault in checked:
         if status != "ok":
-            logger.warning("Rule %s (%s) is not used: %s", rule.rule_id, rule.label, status)
+            logger.warning("Rule %s (%s) is not used: %s", rule.rule_id, rule.label, fault or status)
     return checked
 
 
 def usable_rules(rules: DataFrame) -> list[Rule]:
     """The rules that pass :func:`check_rules`."""
-    return [rule for rule, status in check_rules(rules) if status == "ok"]
-
-
-def _status(spark: SparkSession, rule: Rule) -> str:
-    if rule.label is None or rule.pattern is None:
-        return "incomplete"
-    compile_pattern = getattr(spark._jvm, "java.util.regex.Pattern").compile
-    try:
-        # On its own first, because the brackets put around it could balance "a)(b".
-        compile_pattern(rule.pattern)
-        compile_pattern(jvm_pattern(rule.pattern, spell_out_words=True))
-        compiled = compile_pattern(jvm_pattern(rule.pattern))
-    except IllegalArgumentException:
-        return "invalid"
-    return "matches_empty" if compiled.matcher("").matches() else "ok"
+    return [checked.rule for checked in check_rules(rules) if checked.status == "ok"]

@@ -5,7 +5,7 @@ WITH images AS (
            regexp_replace(regexp_replace(regexp_replace(text,
                '[^\P{Nd}0-9]', '0', 'g'),
                '[^\P{L}A-Za-z]|[^\P{N}0-9]', '_', 'g'),
-               '[^\P{Z} ]|[\x0b\x85]', chr(9), 'g') AS image,
+               '[^\P{Z} ]|[\x0b\x1c-\x1f\x85]', chr(9), 'g') AS image,
            '(?:\+\d[ -]?|\b\d-)?'
                || '(?:\(?\b\d{3}\) *\d{3}-|\b\d{3}-\d{3}-|\b\d{3}\.\d{3}\.|\b\d{3}\s+\d{3}\s+)\d{4}\b' AS pattern
     FROM emails

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.matching import find_surfaces
 from inkmask.functions.overlaps import encloses, with_overlapping
-from inkmask.functions.patterns import LETTER_OR_DIGIT, NAME_CANDIDATE, WORD
+from inkmask.functions.patterns import LETTER_OR_DIGIT, NAME_CANDIDATE
 from inkmask.functions.spans import select_spans, spans_within, with_surfaces
 from inkmask.labels import PERSON, PLACE_LABELS
 from inkmask.operators.detection import apply_recognizer
@@ -44,7 +44,7 @@ def lexicon_term_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unconfirmed_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of capitalised words that survive the full redaction: names that the lexicon may lack."""
-    redacted = archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir))
     runs = F.explode(find_surfaces("redacted", NAME_CANDIDATE))
     candidates = redacted.select("mail_id", "mailbox", runs.alias("run"))
     return (
@@ -75,7 +75,7 @@ def learn_lexicon(spark: SparkSession, data_dir: str, output: str | None = None)
         .groupBy("term")
         .agg(F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"), F.sum("count").alias("n_labelled"))
     )
-    found = _every_term(terms).annotate(mails, "mail_id", "text", "found")
+    found = _every_term(terms).annotate(mails, "text", "found")
     is_labelled = F.exists("others", lambda gold: encloses(gold, F.col("span")))
     usage = (
         unnest(found, with_overlapping(F.sort_array("found"), "gold"))
@@ -98,7 +98,7 @@ def grow_name_lexicon(
     sighting = F.explode(F.array_remove(F.regexp_extract_all("text", F.lit(_SIGHTING), 1), "")).alias("sighting")
     lexicon_words = (
         read_table(spark, data_dir, "lexicon")
-        .select(F.explode(F.regexp_extract_all("term", F.lit(WORD.pattern), 0)).alias("word"), "label")
+        .select(F.explode(F.regexp_extract_all("term", F.lit(f"{LETTER_OR_DIGIT}+"), 0)).alias("word"), "label")
         .groupBy("word")
         .agg(F.bool_or(F.col("label").eqNullSafe(PERSON)).alias("is_name"))
     )

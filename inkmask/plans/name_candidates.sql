@@ -4,7 +4,7 @@ WITH images AS (
     SELECT mail_id, text,
            regexp_replace(regexp_replace(text,
                '[^\P{L}A-Za-z]|\p{N}', '_', 'g'),
-               '\p{Z}|[\x0b\x85]', ' ', 'g') AS image,
+               '\p{Z}|[\x0b\x1c-\x1f\x85]', ' ', 'g') AS image,
            '\b(?:[A-Z][a-z]+,?\s)?[A-Z][a-z]*\.?(?:\s|\s?[A-Z]-)?[A-Z]?[a-z]*\.?\b' AS pattern
     FROM emails
 ), matches AS (
