@@ -6,6 +6,10 @@ found in a masked text are valid in the original. Null text stays null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import accumulate, pairwise
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +17,7 @@ from inkmask.functions.binding import ColumnLike, apply_sql, steps
 from inkmask.functions.matching import find_spans
 from inkmask.functions.patterns import LETTER_OR_DIGIT, NOT_LETTER_OR_DIGIT, Rule
 from inkmask.functions.spans import excerpts_sql
-
-MASK = "█"
+from inkmask.functions.value_scan import MASK, mask_in_turn, may_occur
 
 
 def mask_range(text: ColumnLike, start: ColumnLike, end: ColumnLike) -> Column:
@@ -62,40 +65,40 @@ def mask_values(text: ColumnLike, values: ColumnLike, *, longest_first: bool = F
 
     Occurrences are case-sensitive and count inside longer words. Order matters: "Ann" before "Ann Lee"
     leaves "Lee" visible. ``longest_first`` avoids that, and keeps the given order among equal lengths.
+
+    Built-in functions could only search the text once per value. This scans it once for all of them, in an Arrow
+    function. Spark cannot hand those an expression with nested lambdas, so add such a one with ``with_evaluated``.
     """
-    ordered = "array_distinct(filter(coalesce(strings, array()), s -> s != ''))"
-    if longest_first:
-        ordered = f"""
-            sort_array(transform({ordered},
-                (s, place) -> named_struct('shortness', -length(s), 'place', place, 'surface', s))).surface"""
-
-    # Searching is several times faster than `replace`, so only the paragraphs that hold a value are rewritten.
-    # The rare value that could touch a paragraph break is a stop: it is masked in the whole text, after the run
-    # of values before it.
-    mask_run_and_stop = steps(
-        run="slice(ordered, stops[r - 1] + 1, stops[r] - stops[r - 1] - 1)",
-        paragraphs=rf"transform(split(so_far, '\n\n'), paragraph -> {_mask_in_turn_sql('run', 'paragraph')})",
-        result=_mask_in_turn_sql("slice(ordered, stops[r], 1)", r"array_join(paragraphs, '\n\n')"),
-    )
-    touches_a_break = r"contains('\n' || string(s) || '\n', '\n\n')"
-    return apply_sql(
-        steps(
-            ordered=f"cast({ordered} AS ARRAY<BINARY>)",
-            stops=f"""
-                array(0)
-                || array_remove(transform(ordered, (s, i) -> if({touches_a_break}, i + 1, 0)), 0)
-                || array(size(ordered) + 1)""",
-            result=f"aggregate(sequence(1, size(stops) - 1), text, (so_far, r) -> {mask_run_and_stop})",
-        ),
-        text=text,
-        strings=values,
-    )
+
+    def masked(document: str | None, strings: list[str | None]) -> str | None:
+        distinct = list(filter(None, dict.fromkeys(strings)))
+        if longest_first:
+            distinct.sort(key=len, reverse=True)
+        return document and mask_in_turn(document, distinct)
+
+    @F.arrow_udf("string")
+    def mask_by_value(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        return pa.array([masked(*row) for row in _rows(texts, lists)], texts.type)
+
+    return mask_by_value(text, values)
+
+
+def values_may_occur(text: ColumnLike, values: ColumnLike) -> Column:
+    """For each of ``values``, none of them null, whether masking by value could find it in ``text`` at any turn."""
+
+    @F.arrow_udf("ARRAY<BOOLEAN>")
+    def look_for_values(texts: pa.Array, lists: pa.Array) -> pa.Array:
+        answers = [may_occur(document or "", strings) for document, strings in _rows(texts, lists)]
+        return pa.array(answers, pa.list_(pa.bool_()))
+
+    return look_for_values(text, values)
 
 
-def _mask_in_turn_sql(values: str, text: str) -> str:
-    """SQL that masks each of ``values`` in ``text``. The values are bytes, which are searched faster than strings."""
-    replaced = f"binary(replace(string(masked), string(s), repeat('{MASK}', length(string(s)))))"
-    return f"string(aggregate({values}, binary({text}), (masked, s) -> if(contains(masked, s), {replaced}, masked)))"
+def _rows(texts: pa.Array, lists: pa.Array) -> Iterator[tuple[str | None, list[str | None]]]:
+    """Each text with its list of strings. Going through NumPy is several times faster than ``to_pylist``."""
+    strings = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+    bounds = accumulate(lists.value_lengths().fill_null(0).to_numpy().tolist(), initial=0)
+    return zip(texts.to_numpy(zero_copy_only=False), (strings[low:high] for low, high in pairwise(bounds)))
 
 
 def value_reach(text: ColumnLike, values: ColumnLike) -> Column:

@@ -16,15 +16,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmask.functions.masking import MASK
+from inkmask.functions.masking import MASK, values_may_occur
 from inkmask.functions.spans import is_valid_range, with_surfaces
 from inkmask.operators.pages import with_pages
 from inkmask.operators.recognizer import ColumnRecognizer
+from inkmask.operators.rows import with_evaluated
 from inkmask.operators.skew import salted_join
 from inkmask.sources.scratch import materialize
 
 RANGE_COLUMNS = ("start_char", "end_char", "label")
-VALUES_PER_GROUP = 1_000
+VALUES_PER_GROUP = 20_000
 _BLOCK_BITS = 8
 
 
@@ -64,18 +65,14 @@ def with_stored_values(
     Values are ordered by their first stored start, those without one last, and then by code point. Those of a
     crowded document are first dealt to groups, and each group meets the text once to drop what cannot occur.
     """
-    values = (
-        rows.where(F.col("surface") != "")
-        .groupBy(key, "surface")
-        .agg(F.min("start_char").alias("first_start"))
-    )
+    # Counting rows reads only the key. Where none is crowded, that count allows a single shuffle of the values.
     n_groups = F.ceil(F.count("*") / values_per_group).alias("n_groups")
-    crowded = values.groupBy(key).agg(n_groups).where("n_groups > 1")
+    crowded = rows.groupBy(key).agg(n_groups).where("n_groups > 1")
     if crowded.isEmpty():
-        gathered = _gather_values(values, key)
+        gathered = _gather_values(_distinct_values(rows.repartition(key), key), key)
     else:
         # As a stored table the list has a known size, by which Spark broadcasts it.
-        crowded = materialize(crowded)
+        crowded, values = materialize(crowded), _distinct_values(rows, key)
         ordinary = _gather_values(values.join(crowded, key, "left_anti"), key)
         gathered = ordinary.union(_gather_crowded_values(docs, values, crowded, key, text))
     ordered = gathered.select(key, F.sort_array("entries")["surface"].alias("values"), "n_values")
@@ -113,25 +110,22 @@ def validate_entities(rows: DataFrame, docs: DataFrame, key: str, text: str = "t
     return with_pages(measured, docs, key, "left", text).select(*entities.columns, status.alias("status"))
 
 
+def _distinct_values(rows: DataFrame, key: str) -> DataFrame:
+    return rows.where(F.col("surface") != "").groupBy(key, "surface").agg(F.min("start_char").alias("first_start"))
+
+
 def _gather_values(values: DataFrame, *group: str) -> DataFrame:
     entry = F.struct(F.isnull("first_start").alias("unplaced"), "first_start", "surface")
     return values.groupBy(*group).agg(F.collect_list(entry).alias("entries"), F.count("*").alias("n_values"))
 
 
 def _gather_crowded_values(docs: DataFrame, values: DataFrame, crowded: DataFrame, key: str, text: str) -> DataFrame:
-    def can_occur(entry: Column) -> Column:
-        # Masking adds only blocks, so a value's first stretch without one must be in the text already.
-        first_stretch = F.substring_index(F.btrim(entry["surface"], F.lit(MASK)), MASK, 1)
-        return F.contains(F.col(text).cast("binary"), first_stretch.cast("binary"))
-
     dealt = values.join(crowded, key).withColumn("group", F.pmod(F.xxhash64("surface"), F.col("n_groups")))
     copies = docs.join(crowded, key).select(key, text, F.expr("explode(sequence(0, n_groups - 1)) AS group"))
-    return (
-        _gather_values(dealt, key, "group")
-        .join(copies.hint("merge"), [key, "group"])
-        .groupBy(key)
-        .agg(F.flatten(F.collect_list(F.filter("entries", can_occur))), F.sum("n_values"))
-    )
+    groups = _gather_values(dealt, key, "group").join(copies.hint("merge"), [key, "group"])
+    judged = with_evaluated(groups, "may_occur", values_may_occur(text, "entries.surface"))
+    fitting = F.filter("entries", lambda _, place: F.col("may_occur")[place])
+    return judged.groupBy(key).agg(F.flatten(F.collect_list(fitting)), F.sum("n_values"))
 
 
 def _with_lengths(rows: DataFrame, docs: DataFrame, key: str, text: str, offset: str) -> DataFrame:

@@ -46,9 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str = "emails", by: Sequence[str] = ()) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str = "emails") -> DataFrame:
     """A table for a job that does much work per row: :func:`read_table`, then :func:`spread`."""
-    return spread(read_table(spark, data_dir, name), by or _SPREAD_BY.get(name, ()))
+    return spread(read_table(spark, data_dir, name), _SPREAD_BY.get(name, ()))
 
 
 def spread(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
