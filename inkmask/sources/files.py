@@ -8,33 +8,26 @@ listing is a DataFrame of its own.
 from __future__ import annotations
 
 import errno
-import posixpath
-import re
 import time
-from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial, reduce
-from itertools import batched
-from typing import NamedTuple
+from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkmask.sources import globs, hadoop
-from inkmask.sources.folders import MountedFolder, RemoteFolder, open_folder
-from inkmask.sources.scratch import materialize
+from inkmask.sources.folders import Folder, open_folder
+from inkmask.sources.listing import find_files, spread_listing
 
 OK = "ok"
 UNREADABLE = "unreadable"
 INVALID_UTF8 = "invalid_utf8"
 
-ENTRIES_PER_TASK = 50_000
-_FOLDERS_PER_TASK = 100
 _FILES_PER_TASK = 20_000
 _FILES_PER_BATCH = 128
-_ENTRIES_PER_BATCH = 10_000
 _RETRY_PAUSES_SECONDS = (0.1, 1.0)
 
 # Errors that say something about the file, and not about the way to it.
@@ -49,17 +42,6 @@ _UTF8_PREFIX = r"""(?x)\A(?:
     | (?:\xF0[\x90-\xBF] | [\xF1-\xF3][\x80-\xBF] | \xF4[\x80-\x8F])[\x80-\xBF]{2}
 )*+"""
 
-_ENTRY_SCHEMA = "search_id BIGINT, path STRING, pattern STRING, is_file BOOLEAN"
-
-
-class _Entry(NamedTuple):
-    """A file that was found, or a folder in which the rest of a pattern has yet to be looked for."""
-
-    search_id: int
-    path: str
-    pattern: str | None
-    is_file: bool
-
 
 def scan_documents(spark: SparkSession, source: str) -> DataFrame:
     """One (path, content) per file of ``source``: a glob, a single file, or a folder with all below it.
@@ -77,72 +59,6 @@ def scan_documents(spark: SparkSession, source: str) -> DataFrame:
     return read_files(find_files(search, root or "."), root or ".").drop("search_id")
 
 
-def find_files(searches: DataFrame, root: str, entries_per_task: int = ENTRIES_PER_TASK) -> DataFrame:
-    """One (search_id, path) per file below ``root`` that a (search_id, pattern) row matches.
-
-    A null pattern matches every file at any depth. A task stops descending once it has found
-    ``entries_per_task`` entries, and hands the remaining folders back to be spread over the cluster.
-    """
-    location = hadoop.qualified(searches.sparkSession, root)
-
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder = open_folder(location)
-        for batch in batches:
-            schema = pa.schema([field.with_nullable(True) for field in batch.schema])
-            entries = _walk(folder, map(_Entry, *batch.to_pydict().values()), entries_per_task)
-            for chunk in batched(entries, _ENTRIES_PER_BATCH):
-                yield pa.record_batch(list(zip(*chunk)), schema=schema)
-
-    pending = searches.select("search_id", F.lit("").alias("path"), "pattern", F.lit(False).alias("is_file"))
-    found = []
-    while True:
-        entries = materialize(pending.mapInArrow(walk, _ENTRY_SCHEMA))
-        found.append(entries.where("is_file").select("search_id", "path"))
-        pending = entries.where("NOT is_file")
-        if pending.isEmpty():
-            return reduce(DataFrame.union, found)
-        pending = _spread_paths(pending, _FOLDERS_PER_TASK)
-
-
-def _spread_paths(listing: DataFrame, per_task: int) -> DataFrame:
-    """A listing is small next to the work that it stands for, so it is partitioned by count, not by size."""
-    cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.repartition(max(cores, listing.count() // per_task), "path")
-
-
-def _walk(root: MountedFolder | RemoteFolder, folders: Iterable[_Entry], budget: int) -> Iterator[_Entry]:
-    """The matching files in ``folders`` and, while the budget lasts, below them; and the folders left over."""
-    queue = deque(folders)
-    n_required = len(queue)
-    while queue and (n_required > 0 or budget > 0):
-        n_required -= 1
-        for entry in _matching_entries(root, queue.popleft()):
-            budget -= 1
-            if entry.is_file or budget <= 0:
-                yield entry
-            else:
-                queue.append(entry)
-    yield from queue
-
-
-def _matching_entries(root: MountedFolder | RemoteFolder, folder: _Entry) -> Iterator[_Entry]:
-    """What the first segment of the folder's pattern matches in it: files if it is the last, else folders."""
-    everything = folder.pattern is None
-    segment, deeper, rest = (folder.pattern or "").partition("/")
-    matches = re.compile(globs.to_regex(segment)).fullmatch
-    try:
-        # A pattern bounds the depth. Without one, following links to folders might never end.
-        for name, is_folder in root.entries(folder.path, follow_links=not everything):
-            if everything or (matches(name) and is_folder == bool(deeper)):
-                path = posixpath.join(folder.path, name)
-                yield _Entry(folder.search_id, path, None if everything else rest, not is_folder)
-    except (FileNotFoundError, NotADirectoryError):
-        return
-    except PermissionError:
-        # Listed like a file, the folder is reported as unreadable instead of being passed over.
-        yield folder._replace(is_file=True)
-
-
 def read_files(files: DataFrame, root: str) -> DataFrame:
     """Add ``content``: the bytes of the file at ``path`` below ``root``, or null if it cannot be read.
 
@@ -161,21 +77,33 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
                     yield part.append_column("content", pa.array(contents, pa.binary()))
 
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
-    return _spread_paths(files, _FILES_PER_TASK).mapInArrow(read, schema)
+    return spread_listing(files, _FILES_PER_TASK, "path").mapInArrow(read, schema)
 
 
-def read_or_none(folder: MountedFolder | RemoteFolder, path: str) -> bytes | None:
+def read_or_none(folder: Folder, path: str) -> bytes | None:
     """The content of a file, or None after a permanent error."""
-    pauses = iter(_RETRY_PAUSES_SECONDS)
-    while True:
+    try:
+        return with_retries(lambda: folder.read(path))
+    except OSError as error:
+        if _is_permanent(error):
+            return None
+        raise
+
+
+def with_retries(operation: Callable[[], Any]) -> Any:
+    """The result of a file operation, which is tried a few times unless its error is permanent."""
+    for pause in _RETRY_PAUSES_SECONDS:
         try:
-            return folder.read(path)
+            return operation()
         except OSError as error:
-            if isinstance(error, _PERMANENT_ERRORS) or error.errno in _PERMANENT_CODES:
-                return None
-            if (pause := next(pauses, None)) is None:
+            if _is_permanent(error):
                 raise
             time.sleep(pause)
+    return operation()
+
+
+def _is_permanent(error: OSError) -> bool:
+    return isinstance(error, _PERMANENT_ERRORS) or error.errno in _PERMANENT_CODES
 
 
 def decode_documents(files: DataFrame) -> DataFrame:
@@ -199,7 +127,8 @@ def utf8_prefix_length(content: str) -> Column:
 def write_documents(docs: DataFrame, root: str, path: str = "out_path", text: str = "redacted") -> int:
     """Write each row's text as a UTF-8 file at its path below ``root``, and return how many were written.
 
-    Nothing is added to the text, an older file is replaced, and null text gives no file. Writing a file
+    Nothing is added to the text, an older file is replaced, and null text gives no file. A file is
+    written aside and then renamed, on any file system, so a write that dies leaves the older file whole. Writing it
     twice gives the same file, so tasks can be retried. Paths must be unique.
     """
     location = hadoop.qualified(docs.sparkSession, root)
@@ -207,9 +136,13 @@ def write_documents(docs: DataFrame, root: str, path: str = "out_path", text: st
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = open_folder(location)
+
+        def write_file(file: str, content: bytes) -> None:
+            with_retries(lambda: folder.write(file, content))
+
         with ThreadPoolExecutor(folder.concurrent_files) as pool:
             for batch in batches:
-                yield pa.record_batch({"n": [len(list(pool.map(folder.write, *batch.to_pydict().values())))]})
+                yield pa.record_batch({"n": [len(list(pool.map(write_file, *batch.to_pydict().values())))]})
 
     files = docs.where(F.col(text).isNotNull()).select(path, F.col(text).cast("binary"))
     return files.mapInArrow(write, "n BIGINT").agg(F.sum("n")).collect()[0][0] or 0
