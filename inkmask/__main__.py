@@ -24,12 +24,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     if (options.names or options.address) and not (options.lexicon or options.model):
         parser.error("--names and --address need --lexicon or --model")
-    if options.stats in ("stdout", "stderr"):
+    stats_path = options.stats_file or options.stats
+    if stats_path in ("stdout", "stderr"):
         parser.error("the executors write the statistics, so --stats takes a path and not a stream")
 
     spark = SparkSession.getActiveSession() or build_session()
     categories = {category: getattr(options, category) for category in CATEGORY_LABELS}
-    paths = {"stats_path": options.stats, "skipped_path": options.skipped}
+    paths = {"stats_path": stats_path, "stats_as_file": bool(options.stats_file), "skipped_path": options.skipped}
     redactor = _redactor(spark, options)
     outcomes = redact_files(spark, options.input, options.output, redactor=redactor, **paths, **categories)
     skipped = outcomes.where(outcomes["status"] != WRITTEN).select("path", "status")
@@ -43,7 +44,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="inkmask", description="Mask personal data in text files with Spark.")
     parser.add_argument("--input", required=True, help="a glob, a file, or a folder with everything below it")
     parser.add_argument("--output", required=True, help="the folder for the .censored files")
-    parser.add_argument("--stats", help="a folder in which to save what was found in each file")
+    statistics = parser.add_mutually_exclusive_group()
+    statistics.add_argument("--stats", help="a folder, or an existing file, for what was found in each input")
+    statistics.add_argument("--stats-file", help="like --stats, but always one file")
     parser.add_argument("--skipped", help="a folder for the list of all skipped files; by default <output>-skipped")
     for category, labels in CATEGORY_LABELS.items():
         parser.add_argument(f"--{category}", action="store_true", help=f"mask {', '.join(labels)}")

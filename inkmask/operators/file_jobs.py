@@ -3,31 +3,33 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import count_changed
-from inkmask.functions.reports import output_path, statistics_block
+from inkmask.functions.reports import FILE_PREFIX, OUTPUT_SUFFIX, output_path, statistics_block
 from inkmask.labels import labels_for
 from inkmask.operators.policies import flagged_labels
 from inkmask.operators.redactor import Redactor
 from inkmask.operators.rows import unnest
 from inkmask.operators.skew import salted_join
 from inkmask.sources import globs, hadoop
-from inkmask.sources.files import (
-    OK,
-    decode_documents,
-    find_files,
-    read_files,
-    scan_documents,
-    utf8_prefix_length,
-    write_documents,
-)
+from inkmask.sources.files import OK, decode_documents, read_files, scan_documents, utf8_prefix_length, write_documents
 from inkmask.sources.folders import confined, open_folder
-from inkmask.sources.outputs import replace_output, write_stats, write_stats_by_run
+from inkmask.sources.listing import find_files
+from inkmask.sources.outputs import (
+    Output,
+    check_output_path,
+    check_stats_path,
+    read_stats_files,
+    replace_output,
+    replace_outputs,
+    write_stats,
+    write_stats_by_run,
+)
 from inkmask.sources.scratch import materialize, releasing
 
 logger = logging.getLogger(__name__)
@@ -52,8 +54,10 @@ def ingest_files(spark: SparkSession, source: str, output: str) -> DataFrame:
             "path", "status", "n_bytes", F.length("text").cast("bigint").alias("n_chars"), "text"
         )
         is_ok = F.col("status") == OK
-        documents = replace_output(decoded.where(is_ok), f"{output}/documents")
-        rejected = replace_output(decoded.where(~is_ok).drop("n_chars", "text"), f"{output}/quarantine")
+        documents, rejected = replace_outputs(
+            Output(decoded.where(is_ok), f"{output}/documents"),
+            Output(decoded.where(~is_ok).drop("n_chars", "text"), f"{output}/quarantine"),
+        )
     return documents.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -67,6 +71,7 @@ def redact_files(
     phones: bool = False,
     address: bool = False,
     stats_path: str | None = None,
+    stats_as_file: bool = False,
     skipped_path: str | None = None,
     redactor: Redactor | None = None,
     base: str | None = None,
@@ -79,6 +84,7 @@ def redact_files(
     Args:
         source: a glob, a file, or a folder with everything below it.
         stats_path: where to save the statistics blocks of the written files, if anywhere.
+        stats_as_file: make ``stats_path`` one file and not a folder. If it is a file already, it stays one anyway.
         skipped_path: where to save that list as Parquet; by default beside the output, in ``<output_dir>-skipped``.
         redactor: supplies added rules, and the recognizers without which names and addresses are refused.
         base: a folder below which the three output paths are taken.
@@ -90,6 +96,9 @@ def redact_files(
     labels = labels_for(names=names, dates=dates, phones=phones, address=address)
     redactor = redactor.selecting(labels) if redactor else Redactor(labels=labels)
     prefix = f"{base}/" if base else ""
+    check_output_path(spark, prefix + output_dir)
+    if stats_path is not None:
+        check_stats_path(spark, prefix + stats_path, stats_as_file)
 
     files = scan_documents(spark, source).withColumns({"run_id": F.lit(0), "output_dir": F.lit(output_dir)})
     outcomes = _outcomes(files, redactor)
@@ -98,7 +107,7 @@ def redact_files(
     written = outcomes.where(F.col("status") == WRITTEN)
     write_documents(written.withColumn("name", F.substring_index("out_path", "/", -1)), prefix + output_dir, "name")
     if stats_path is not None:
-        write_stats(written, prefix + stats_path)
+        write_stats(written, prefix + stats_path, single_file=stats_as_file)
     return outcomes.select("path", "status", "out_path", "redacted", "report")
 
 
@@ -116,16 +125,7 @@ def run_requests(
         One row per request: ``status`` (done or rejected) and its numbers of matched, rejected and
         written files and of masked characters.
     """
-    outcomes = _outcomes(_requested_files(requests, input_root), redactor.selecting(F.col("labels")))
-    _store_skipped(outcomes, skipped_path or f"{output_root}/skipped-files")
-    written, runs = outcomes.where(F.col("status") == WRITTEN), requests.where(_is_complete())
-    _create_folders(runs.select("output_dir").distinct(), output_root)
-    write_documents(written.where("is_superseded IS NOT TRUE"), output_root)
-
-    last_runs = runs.where("stats_path IS NOT NULL").groupBy("stats_path").agg(F.max("run_id").alias("run_id"))
-    paths = ((run.run_id, confined(run.stats_path)) for run in last_runs.orderBy("run_id").toLocalIterator())
-    write_stats_by_run(written.join(last_runs, "run_id", "left_semi"), output_root, paths)
-
+    outcomes = _carry_out(requests, input_root, output_root, redactor, place=_confined, skipped_path=skipped_path)
     is_written = F.col("status") == WRITTEN
     totals = outcomes.groupBy("run_id").agg(
         F.count("*").alias("n_matched"),
@@ -137,6 +137,31 @@ def run_requests(
     return statuses.join(totals, "run_id", "left").fillna(0)
 
 
+def run_with_stats_files(requests: DataFrame, input_root: str, output_root: str, redactor: Redactor) -> DataFrame:
+    """Carry out the requests that ask for statistics, so that each ``stats_path`` ends as one plain file.
+
+    Each run has a folder of its own, ``run-<run_id>`` below ``output_root``, so runs never overwrite each other.
+    A file at a statistics path is replaced, and a folder there is refused before any work. If one of the files
+    cannot be written, that is raised and all the earlier ones stay.
+
+    Returns:
+        The files as read back: ``run_id``, and each block's ``out_path`` and ``report``.
+    """
+    paths, runs = stats_files(requests), requests.where(F.isnotnull("stats_path"))
+    _refuse_folders(paths, output_root)
+    with releasing():
+        _carry_out(runs, input_root, output_root, redactor, place=_in_run_folder, stats_as_files=True)
+    file_line = rf"(?s)\A{FILE_PREFIX}(.*\Q{OUTPUT_SUFFIX}\E)\n"
+    blocks = read_stats_files(paths, output_root)
+    return blocks.select("run_id", F.regexp_extract("report", file_line, 1).alias("out_path"), "report")
+
+
+def stats_files(requests: DataFrame) -> DataFrame:
+    """The ``run_id`` and the ``path`` below the output root of each file that :func:`run_with_stats_files` writes."""
+    runs = requests.where(_is_complete() & F.isnotnull("stats_path"))
+    return runs.select("run_id", _in_run_folder("stats_path").alias("path"))
+
+
 def report_skipped(requests: DataFrame, input_root: str, skipped_path: str) -> DataFrame:
     """A dry run of :func:`run_requests`: store and return every input that would get no output, redacting nothing.
 
@@ -146,7 +171,7 @@ def report_skipped(requests: DataFrame, input_root: str, skipped_path: str) -> D
     """
     with releasing():
         files = materialize(_decoded(_requested_files(requests, input_root)).select(*_FILE_COLUMNS))
-        return _store_skipped(_decided(files), skipped_path)
+        return _store_skipped(_decided(files.withColumn("place", F.col("out_path"))), skipped_path)
 
 
 def match_globs(files: DataFrame, requests: DataFrame) -> DataFrame:
@@ -203,6 +228,52 @@ def _requested_files(requests: DataFrame, input_root: str) -> DataFrame:
     return read_files(files, input_root)
 
 
+def _carry_out(
+    requests: DataFrame,
+    input_root: str,
+    output_root: str,
+    redactor: Redactor,
+    *,
+    place: Callable[[str], Column],
+    skipped_path: str | None = None,
+    stats_as_files: bool = False,
+) -> DataFrame:
+    """Write all that the requests ask for and return the outcomes. ``place`` takes a run's path below the root."""
+    outcomes = _outcomes(_requested_files(requests, input_root), redactor.selecting(F.col("labels")), place)
+    _store_skipped(outcomes, skipped_path or f"{output_root}/skipped-files")
+    written, runs = outcomes.where(F.col("status") == WRITTEN), requests.where(_is_complete())
+    _create_folders(runs.select(place("output_dir").alias("folder")).distinct(), output_root)
+    write_documents(written.where("is_superseded IS NOT TRUE"), output_root, "place")
+
+    with_stats = runs.where("stats_path IS NOT NULL").select("run_id", place("stats_path").alias("path"))
+    last_runs = with_stats.groupBy("path").agg(F.max("run_id").alias("run_id"))
+    write_stats_by_run(written, last_runs, output_root, single_files=stats_as_files)
+    return outcomes
+
+
+def _in_run_folder(path: str) -> Column:
+    return F.concat(F.lit("run-"), "run_id", F.lit("/"), _confined(path))
+
+
+def _confined(path: str) -> Column:
+    @F.arrow_udf("string")
+    def confine_paths(paths: pa.Array) -> pa.Array:
+        return pa.array([path and confined(path) for path in paths.to_pylist()], paths.type)
+
+    return confine_paths(path)
+
+
+def _refuse_folders(paths: DataFrame, root: str) -> None:
+    location = hadoop.qualified(paths.sparkSession, root)
+
+    @F.arrow_udf("boolean")
+    def are_folders(files: pa.Array) -> pa.Array:
+        return pa.array(map(open_folder(location).is_folder, files.to_pylist()), pa.bool_())
+
+    if taken := paths.where(are_folders("path")).first():
+        raise IsADirectoryError(f"{location}/{taken.path} is a folder, so it cannot be replaced by a file.")
+
+
 def _create_folders(paths: DataFrame, root: str) -> None:
     location = hadoop.qualified(paths.sparkSession, root)
 
@@ -228,13 +299,13 @@ def _decoded(files: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(files: DataFrame, redactor: Redactor) -> DataFrame:
-    """Redact each (run_id, path, content, output_dir) once, and decide which are written."""
+def _outcomes(files: DataFrame, redactor: Redactor, place: Callable[[str], Column] = F.col) -> DataFrame:
+    """Redact each (run_id, path, content, output_dir) once, and decide which are written, and at which ``place``."""
     with releasing() as keep:
-        redacted = redactor.redact(_decoded(files).withColumn("_file", F.struct("run_id", "path")), "_file")
+        redacted = redactor.redact(_decoded(files))
         report, n_masked = statistics_block("out_path"), count_changed("text", "redacted")
         results = redacted.select(*_FILE_COLUMNS, "redacted", report.alias("report"), n_masked.alias("n_masked"))
-        stored = keep(materialize(results))
+        stored = keep(materialize(results.withColumn("place", place("out_path"))))
     return _decided(stored)
 
 
@@ -243,8 +314,8 @@ def _decided(files: DataFrame) -> DataFrame:
 
     Only the files that lose are joined back, by path, so the texts are not shuffled unless there are many of them.
     """
-    sound = files.where(F.col("status") == OK).select("path", F.struct("run_id", "out_path").alias("target"))
-    is_superseded = F.col("target.run_id") < F.max("target.run_id").over(Window.partitionBy("target.out_path"))
+    sound = files.where(F.col("status") == OK).select("path", F.struct("run_id", "place").alias("target"))
+    is_superseded = F.col("target.run_id") < F.max("target.run_id").over(Window.partitionBy("target.place"))
     winners = sound.groupBy("target").agg(F.max("path").alias("winner")).withColumn("is_superseded", is_superseded)
     losers = materialize(
         salted_join(sound, winners, "target", spread_by="path")

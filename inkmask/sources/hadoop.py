@@ -2,7 +2,13 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import closing, contextmanager
+from uuid import uuid4
+
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +18,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """``path`` for Spark's readers, which would otherwise take brackets, braces and stars in it for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or a folder exists at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -24,6 +35,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def nearest_existing(spark: SparkSession, path: str) -> str:
+    """``path`` if it exists, and else the last thing on the way to it that does."""
+    file_system, location = _resolve(spark, path)
+    while location.getParent() is not None and not file_system.exists(location):
+        location = location.getParent()
+    return location.toString()
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a small folder; none if it does not exist."""
     file_system, location = _resolve(spark, path)
@@ -48,32 +67,89 @@ def make_temporary_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Move a file within its file system, replacing a file at ``target``."""
-    (file_system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
-    if file_system.exists(new):
-        option = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
-        options = spark.sparkContext._gateway.new_array(option, 1)
-        options[0] = option.OVERWRITE
-        open_context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext
-        open_context(file_system.getUri(), spark._jsc.hadoopConfiguration()).rename(old, new, options)
-    elif not file_system.rename(old, new):
-        raise OSError(f"Cannot write {target}")
-
-
-def copy(spark: SparkSession, source: str, target: str) -> None:
-    """Copy a file, replacing a file at ``target``."""
-    copy_file = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
-    if not copy_file(*_resolve(spark, source), *_resolve(spark, target), False, True, spark._jsc.hadoopConfiguration()):
-        raise OSError(f"Cannot write {target}")
-
-
 def remove(spark: SparkSession, path: str) -> None:
     """Remove a folder that this application made."""
     file_system, location = _resolve(spark, path)
     file_system.delete(location, True)
 
 
+class HadoopFolder:
+    """What a commit needs of :mod:`inkmask.sources.folders`, for a file system that only Spark's JVM can reach."""
+
+    writes_at_offsets = False
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root = spark, root
+        self._file_system = _resolve(spark, root)[0]
+
+    def entries(self, folder: str) -> Iterator[tuple[str, bool]]:
+        listing = self._file_system.listStatus(self._path(folder))
+        return ((status.getPath().getName(), status.isDirectory()) for status in listing)
+
+    def is_folder(self, path: str) -> bool:
+        return self._file_system.isDirectory(self._path(path))
+
+    def size(self, path: str) -> int | None:
+        file = self._path(path)
+        return self._file_system.getFileStatus(file).getLen() if self._file_system.isFile(file) else None
+
+    def write(self, path: str, content: bytes) -> None:
+        with self._drafted(path) as stream:
+            stream.write(bytearray(content))
+
+    def splice(self, parts: Sequence[str], target: str, offset: int) -> None:
+        if offset:
+            raise ValueError("A remote file can only be written from its start.")
+        copy = getattr(self._spark._jvm, "org.apache.hadoop.io.IOUtils").copyBytes
+        with self._drafted(target) as stream:
+            for part in parts:
+                with closing(self._file_system.open(self._path(part))) as source:
+                    copy(source, stream, 1 << 20)
+
+    def move(self, source: str, target: str) -> None:
+        old, new = self._path(source), self._path(target)
+        with _as_os_error():
+            # HDFS and object stores replace a file only if that is asked for in so many words.
+            if self._file_system.exists(new):
+                option = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+                options = self._spark.sparkContext._gateway.new_array(option, 1)
+                options[0] = option.OVERWRITE
+                open_context = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext
+                open_context(self._file_system.getUri(), self._file_system.getConf()).rename(old, new, options)
+            elif not self._file_system.rename(old, new):
+                raise OSError(f"Cannot move {source}")
+
+    def duplicate(self, source: str, target: str) -> None:
+        if self.size(target) is None:
+            self.splice([source], target, 0)
+
+    def remove(self, path: str) -> None:
+        with _as_os_error():
+            self._file_system.delete(self._path(path), False)
+
+    def _path(self, path: str) -> JavaObject:
+        return _resolve(self._spark, f"{self._root}/{path}")[1]
+
+    @contextmanager
+    def _drafted(self, path: str) -> Iterator[JavaObject]:
+        draft = f"{path.rpartition('/')[0]}/.{uuid4().hex}.partial"
+        try:
+            with _as_os_error(), closing(self._file_system.create(self._path(draft))) as stream:
+                yield stream
+            self.move(draft, path)
+        except OSError:
+            self.remove(draft)
+            raise
+
+
+@contextmanager
+def _as_os_error() -> Iterator[None]:
+    try:
+        yield
+    except Py4JJavaError as error:
+        raise OSError(error.java_exception.toString()) from error
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

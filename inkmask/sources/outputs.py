@@ -1,87 +1,183 @@
-"""Batch outputs: plain Parquet or text files directly in a folder, which any tool can read.
+"""Batch outputs: plain Parquet or text files directly in a folder, or one text file, which any tool can read.
 
-A run first writes everything to a hidden folder, so a failed write leaves the earlier output as it was. Its files
-then take the places of the earlier ones, under the same numbered names, and any further ones of those are
-overwritten with empty files. So nothing of the earlier run stays readable, no path is ever deleted but the hidden
-folder, and files with other names are not touched. One job writes to a folder at a time. If it is killed while it
-moves its files in, the folder holds parts of both runs until the job is run again.
+A run first writes all its outputs to hidden folders, so a failed write of any leaves all earlier ones as they were.
+Its files then take the places of the earlier ones, under the same numbered names, and any further ones of those are
+overwritten with empty files; see :mod:`inkmask.sources.commit`. So nothing of the earlier run stays readable, and
+files with other names are not touched. One job writes to a path at a time. If its application is killed while the
+files are moved, the outputs hold parts of both runs until the job is run again.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
-from functools import cached_property
+import posixpath
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from inkmask.sources import hadoop
+from inkmask.sources.commit import FEW_FILES, PART_PREFIX, Delivery, IncompleteRollback, commit, commit_in_tasks
+from inkmask.sources.folders import Folder, open_folder
 
-_PART_PREFIX = "inkmask-"
 _SUFFIXES = {"parquet": ".parquet", "text": ".txt"}
+_BLOCK_END = b"\n\n"
+_BYTES_PER_READ = 16 << 20
+
+
+class Output(NamedTuple):
+    """Rows and where they go: a folder of ``parquet`` or ``text`` files, or a ``single_file`` of text."""
+
+    rows: DataFrame
+    path: str
+    file_format: str = "parquet"
+    single_file: bool = False
+
+
+def replace_outputs(*outputs: Output, few_files: int = FEW_FILES) -> list[DataFrame]:
+    """Store several outputs in place of earlier ones, and return each as stored.
+
+    If anything fails, the error is raised and all the earlier outputs stay.
+    """
+    spark = outputs[0].rows.sparkSession
+    outputs = [output._replace(path=hadoop.qualified(spark, output.path)) for output in outputs]
+    if len({(output.path, output.file_format) for output in outputs}) < len(outputs):
+        raise ValueError("Two outputs have the same path.")
+    for output in outputs:
+        if output.single_file and output.file_format != "text":
+            raise ValueError("Only text can be stored as a single file.")
+        check_output_path(spark, output.path, output.single_file)
+    with ExitStack() as drafts:
+        commit(spark, [drafts.enter_context(_drafted(output)) for output in outputs], few_files)
+    return [_stored(output) for output in outputs]
 
 
 def replace_output(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Make ``rows`` the output in the folder ``path``, in place of an earlier one, and return them as stored."""
-    with _draft(rows, path, file_format) as draft:
-        draft.move_in("", path)
-    own_files = f"{path}/{_PART_PREFIX}[0-9]*{_SUFFIXES[file_format]}"
-    return rows.sparkSession.read.load(own_files, format=file_format, schema=rows.schema)
+    return replace_outputs(Output(rows, path, file_format))[0]
+
+
+def check_output_path(spark: SparkSession, path: str, single_file: bool = False) -> None:
+    """Refuse a path that cannot become a folder, or a single file. Jobs call this before they do any work."""
+    path = hadoop.qualified(spark, path)
+    if single_file and hadoop.exists(spark, path) and not hadoop.is_file(spark, path):
+        raise IsADirectoryError(f"{path} is a folder, so it cannot be replaced by a file.")
+    if hadoop.is_file(spark, nearest := hadoop.nearest_existing(spark, _parent(path) if single_file else path)):
+        raise NotADirectoryError(f"{nearest} is a file, so nothing can be stored in it as a folder.")
+
 
+def check_stats_path(spark: SparkSession, path: str, single_file: bool = False) -> None:
+    """:func:`check_output_path` for the arguments of :func:`stats_output`."""
+    check_output_path(spark, path, single_file or hadoop.is_file(spark, path))
 
-def write_stats(blocks: DataFrame, path: str, report: str = "report") -> DataFrame:
-    """Save statistics blocks as text, each followed by an empty line, and return the lines.
 
-    An earlier output at ``path`` is replaced. A failed write raises and leaves that output in place.
+def stats_output(blocks: DataFrame, path: str, report: str = "report", *, single_file: bool = False) -> Output:
+    """Statistics blocks as text, each followed by an empty line.
+
+    ``path`` becomes one file if that is asked for or if it is a file now, and else a folder of files.
     """
-    return replace_output(blocks.select(F.col(report).alias("value")), path, "text")
+    single_file = single_file or hadoop.is_file(blocks.sparkSession, path)
+    return Output(blocks.select(F.col(report).alias("value")), path, "text", single_file)
 
 
-def write_stats_by_run(blocks: DataFrame, root: str, paths: Iterable[tuple[int, str]]) -> None:
-    """Like :func:`write_stats` for each (``run_id``, path below ``root``), in one pass over ``blocks``."""
-    with _draft(blocks.select(F.col("report").alias("value"), "run_id"), root, "text", "run_id") as draft:
-        for run_id, path in paths:
-            draft.move_in(f"run_id={run_id}", f"{root}/{path}")
+def write_stats(blocks: DataFrame, path: str, report: str = "report", *, single_file: bool = False) -> DataFrame:
+    """Store a :func:`stats_output` and return its lines. A failed write raises and leaves the earlier output."""
+    return replace_outputs(stats_output(blocks, path, report, single_file=single_file))[0]
 
 
-class _Draft:
-    """Finished files in a hidden folder. ``nothing`` is a frame with their columns and no rows."""
+def write_stats_by_run(blocks: DataFrame, paths: DataFrame, root: str, *, single_files: bool = False) -> None:
+    """Like :func:`write_stats` for each row (``run_id``, ``path`` below ``root``), all in one commit."""
+    spark, location = blocks.sparkSession, hadoop.qualified(blocks.sparkSession, root)
+    with _workplace(spark, location) as workplace:
+        rows = blocks.join(paths, "run_id", "left_semi").select(F.col("report").alias("value"), "run_id")
+        rows.write.partitionBy("run_id").text(f"{location}/{workplace}/rows")
+        folder = F.concat(F.lit(f"{workplace}/rows/run_id="), "run_id")
+        suffix = F.lit(None if single_files else _SUFFIXES["text"]).cast("string")
+        fields = (F.lit(location), folder, "path", folder, suffix, F.lit(b""))
+        commit_in_tasks(paths.select(*fields).toDF(*Delivery._fields))
 
-    def __init__(self, folder: str, file_format: str, nothing: DataFrame):
-        self._spark, self._folder, self._format, self._nothing = nothing.sparkSession, folder, file_format, nothing
 
-    def move_in(self, subfolder: str, target: str) -> None:
-        """Let the files of one subfolder replace the output in ``target``."""
-        suffix = _SUFFIXES[self._format]
-        is_own = re.compile(rf"{_PART_PREFIX}\d+{re.escape(suffix)}").fullmatch
-        hadoop.make_folder(self._spark, target)
-        unfilled = {f"{_PART_PREFIX}00000{suffix}", *filter(is_own, hadoop.child_names(self._spark, target))}
-        for number, part in enumerate(self._parts(f"rows/{subfolder}")):
-            name = f"{_PART_PREFIX}{number:05d}{suffix}"
-            hadoop.move(self._spark, part, f"{target}/{name}")
-            unfilled.discard(name)
-        for name in unfilled:
-            hadoop.copy(self._spark, self._empty_part, f"{target}/{name}")
+def read_stats_files(paths: DataFrame, root: str, bytes_per_read: int = _BYTES_PER_READ) -> DataFrame:
+    """The rows of ``paths``, once for each block ``report`` of the statistics file at their ``path`` below ``root``.
 
-    @cached_property
-    def _empty_part(self) -> str:
-        self._nothing.write.format(self._format).save(f"{self._folder}/empty")
-        return self._parts("empty")[0]
+    A file of any size is read in parts, side by side. Spark's text source would pass over some names.
+    """
+    spark, location = paths.sparkSession, hadoop.qualified(paths.sparkSession, root)
+
+    @F.arrow_udf("ARRAY<BIGINT>")
+    def starts_of_parts(files: pa.Array) -> pa.Array:
+        folder = open_folder(location)
+        starts = [list(range(0, folder.size(file) or 1, bytes_per_read)) for file in files.to_pylist()]
+        return pa.array(starts, pa.list_(pa.int64()))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = open_folder(location)
+        for batch in batches:
+            for row, (file, start) in enumerate(zip(batch["path"].to_pylist(), batch["_start"].to_pylist())):
+                reports = pa.array(_blocks_from(folder, file, start, bytes_per_read), pa.string())
+                copies = batch.drop_columns("_start").take(pa.repeat(row, len(reports)))
+                yield copies.append_column("report", reports)
+
+    parts = paths.withColumn("_start", F.explode(starts_of_parts("path")))
+    schema = paths.withColumn("report", F.lit(None).cast("string")).schema
+    return parts.repartition(spark.sparkContext.defaultParallelism).mapInArrow(read, schema)
+
+
+def _blocks_from(folder: Folder, path: str, start: int, n_bytes: int) -> list[str]:
+    """The blocks that begin within a part of a file."""
+    low = max(start - len(_BLOCK_END), 0)
+    # A block begins after the end of another, and the first is treated alike.
+    content = (b"" if start else _BLOCK_END) + folder.read(path, low, start + n_bytes - 1 - low)
+    n_blocks, offset = content.count(_BLOCK_END), start + n_bytes - 1
+    while content.count(_BLOCK_END) == n_blocks > 0 and (more := folder.read(path, offset, 1 << 16)):
+        content, offset = content + more, offset + len(more)
+    return [f"{block.decode()}\n" for block in content.split(_BLOCK_END)[1 : n_blocks + 1] if block]
 
-    def _parts(self, subfolder: str) -> list[str]:
-        names = sorted(hadoop.child_names(self._spark, f"{self._folder}/{subfolder}"))
-        return [f"{self._folder}/{subfolder}/{name}" for name in names if name.startswith("part-")]
+
+@contextmanager
+def _drafted(output: Output) -> Iterator[Delivery]:
+    rows, path, file_format, single_file = output
+    location, target = (_parent(path), posixpath.basename(path)) if single_file else (path, "")
+    with _workplace(rows.sparkSession, location) as workplace:
+        rows.write.save(f"{location}/{workplace}/rows", file_format)
+        suffix = None if single_file else _SUFFIXES[file_format]
+        nothing = _empty_parquet(rows) if file_format == "parquet" else b""
+        yield Delivery(location, f"{workplace}/rows", target, workplace, suffix, nothing)
 
 
 @contextmanager
-def _draft(rows: DataFrame, parent: str, file_format: str, *partitions: str) -> Iterator[_Draft]:
-    spark = rows.sparkSession
-    folder = hadoop.make_temporary_folder(spark, f"{parent}/_draft-{uuid4().hex}")
+def _workplace(spark: SparkSession, location: str) -> Iterator[str]:
+    """The name of a new hidden folder. It is removed afterwards, unless it holds files that could not be put back."""
+    name, is_needed = f"_draft-{uuid4().hex}", False
+    hadoop.make_folder(spark, f"{location}/{name}")
     try:
-        rows.write.save(f"{folder}/rows", file_format, partitionBy=list(partitions) or None)
-        yield _Draft(folder, file_format, rows.drop(*partitions).limit(0))
+        yield name
+    except IncompleteRollback:
+        is_needed = True
+        raise
     finally:
-        hadoop.remove(spark, folder)
+        if not is_needed:
+            hadoop.remove(spark, f"{location}/{name}")
+
+
+def _stored(output: Output) -> DataFrame:
+    spark = output.rows.sparkSession
+    if output.single_file:
+        name = spark.range(1, numPartitions=1).select(F.lit(posixpath.basename(output.path)).alias("path"))
+        return read_stats_files(name, _parent(output.path)).select(F.explode(F.split("report", "\n")).alias("value"))
+    own_files = f"{hadoop.literal(output.path)}/{PART_PREFIX}[0-9]*{_SUFFIXES[output.file_format]}"
+    return spark.read.load(own_files, format=output.file_format, schema=output.rows.schema)
+
+
+def _empty_parquet(rows: DataFrame) -> bytes:
+    pq.write_table(to_arrow_schema(rows.schema).empty_table(), content := pa.BufferOutputStream())
+    return content.getvalue().to_pybytes()
+
+
+def _parent(location: str) -> str:
+    return f"{location.rpartition('/')[0]}/"

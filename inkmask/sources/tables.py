@@ -108,7 +108,7 @@ class Table:
     def _scan(self, generations: list[Generation]) -> DataFrame:
         if not generations:
             raise FileNotFoundError(f"No finished table at {self.path}")
-        paths = [generation.path for generation in generations]
+        paths = [hadoop.literal(generation.path) for generation in generations]
         return self.spark.read.load(paths, format="parquet", schema=self._schema)
 
     def _started(self) -> list[Generation]:

@@ -163,6 +163,32 @@ def test_run_requests(spark, archive, mail_folder, tmp_path):
     assert_rows(result, schema, expected)
 
 
+def test_each_run_replaces_the_one_file_at_its_statistics_path(spark, archive, mail_folder, tmp_path):
+    runs = [run for run in archive.run_requests if None not in (run.input_glob, run.output_dir, run.stats_path)]
+    stats_files = {run: tmp_path / f"runs/run-{run.run_id}" / run.stats_path for run in runs}
+    for file in list(stats_files.values())[1:]:
+        file.parent.mkdir(parents=True)
+        file.write_text("File: old.censored\n")
+    requests, redactor = read_table(spark, archive.folder, "run_requests"), archive_redactor(spark, archive.folder)
+    result = file_jobs.run_with_stats_files(requests, mail_folder, f"{tmp_path}/runs", redactor)
+
+    expected = []
+    for run, stats_file in stats_files.items():
+        written = winners([file for file in archive.mail_files if selects(run.input_glob, file.path)], run.output_dir)
+        outcomes = {t: archive.redaction.run(decode(f.content)[1], flagged_labels(run)) for t, f in written.items()}
+        expected += [(run.run_id, target, report(target, outcome)) for target, outcome in outcomes.items()]
+        *blocks, rest = stats_file.read_text().split("\n\n")
+        assert rest == "" and sorted(blocks) == sorted(report(*item)[:-1] for item in outcomes.items())
+        folder = tmp_path / f"runs/run-{run.run_id}" / run.output_dir.replace("../", "")
+        assert contents(folder) == {target.split("/")[-1]: outcome.redacted for target, outcome in outcomes.items()}
+    assert_rows(result, "run_id bigint, out_path string, report string", expected)
+
+    (tmp_path / f"taken/run-{runs[0].run_id}" / runs[0].stats_path).mkdir(parents=True)
+    with pytest.raises(IsADirectoryError):
+        file_jobs.run_with_stats_files(requests, mail_folder, f"{tmp_path}/taken", redactor)
+    assert not any(path.is_file() for path in (tmp_path / "taken").rglob("*"))
+
+
 def test_report_skipped(spark, archive, mail_folder, tmp_path):
     expected = []
     for run in (run for run in archive.run_requests if run.output_dir is not None):
