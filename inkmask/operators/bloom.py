@@ -1,40 +1,138 @@
-"""A Bloom filter of bounded size, to drop rows that cannot join before they are shuffled."""
+"""Bloom filters over 64-bit hashes, to drop what cannot join before it is shuffled as rows.
+
+A hash sets four bits of one 64-bit word. A hash that was added always passes, and of the others about one in two
+hundred does, as long as a filter holds no more than its :func:`capacity`.
+"""
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_WORDS = 1 << 22
+from inkmask.operators.skew import lookup_join
+from inkmask.sources.scratch import materialize
+
+MAX_BROADCAST_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
+PARCEL_SCHEMA = "shard BIGINT, records BINARY"
+
+_HASHES_PER_WORD = 4
+# The low bits of a hash choose its word, and four groups of the high bits its bits.
+_WORD_MASK = (1 << 40) - 1
 _BIT_SHIFTS = (40, 46, 52, 58)
+# A copy of a shard serves parcels of about this many times its size.
+_LOAD_PER_COPY = 4
+
+
+def capacity(n_bytes: int) -> int:
+    """How many hashes a filter of this size is made for."""
+    return _words_in(n_bytes) * _HASHES_PER_WORD
 
 
 class BloomFilter:
-    """The 64-bit hashes in the only column of a frame, as a broadcast filter that tasks probe with NumPy.
+    """The hashes in the only column of a frame, as a broadcast filter that tasks probe with NumPy.
 
-    A hash sets four bits of one 64-bit word. There is a word per row, up to ``MAX_WORDS`` (32 MB). More
-    hashes than that only let more strangers through; a hash that was added always passes.
+    It has a word per row, up to ``max_bytes``. More hashes than those are made for only let more strangers through.
     """
 
-    def __init__(self, hashes: DataFrame):
-        value = F.col(hashes.columns[0])
-        n_words = min(1 << hashes.count().bit_length(), MAX_WORDS)
-        one = F.lit(1).cast("long")
-        places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
-        bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
-        filled = hashes.groupBy(value.bitwiseAND(n_words - 1)).agg(F.bit_or(bits)).toArrow()
-        words = np.zeros(n_words, np.int64)
-        words[filled[0].to_numpy()] = filled[1].to_numpy()
+    def __init__(self, hashes: DataFrame, count: int | None = None, max_bytes: int = MAX_BROADCAST_BYTES):
+        count = hashes.count() if count is None else count
+        n_words = min(1 << count.bit_length(), _words_in(max_bytes))
+        words = _spread_out(_filled_words(hashes, n_words).toArrow(), n_words)
         self._words = hashes.sparkSession.sparkContext.broadcast(words)
 
     def probe(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of those ``hashes`` that may have been added."""
-        words, hashes = self._words.value, hashes.view(np.int64)
-        found = words[hashes & (len(words) - 1)]
-        places = np.flatnonzero(found >> (hashes >> _BIT_SHIFTS[0] & 63) & 1)
-        for shift in _BIT_SHIFTS[1:]:
-            places = places[found[places] >> (hashes[places] >> shift & 63) & 1 == 1]
-        return places
+        return _probe(self._words.value, hashes.view(np.int64))
+
+
+class ShardedFilter:
+    """A filter for any ``count`` of hashes: a stored table with as many shards of ``shard_bytes`` as they need.
+
+    No process ever holds more than one shard. Tasks pack their records into one parcel per shard, and the parcels
+    meet the shards in a shuffle. That costs a few bytes per record and no work per record in the JVM.
+    """
+
+    def __init__(self, hashes: DataFrame, count: int, shard_bytes: int = SHARD_BYTES):
+        self.n_shards = max(math.ceil(count / capacity(shard_bytes)), 1)
+        self.pack = _Packer(self.n_shards, shard_words := _words_in(shard_bytes))
+        self._shard_bytes = shard_bytes
+
+        def build(filled: pa.Table) -> pa.Table:
+            return pa.table({"shard": filled["shard"][:1], "words": [_spread_out(filled, shard_words).tobytes()]})
+
+        cores = hashes.sparkSession.sparkContext.defaultParallelism
+        self.shards = materialize(
+            _filled_words(hashes, self.n_shards * shard_words)
+            .withColumn("shard", F.expr(f"word DIV {shard_words}"))
+            .repartition(max(self.n_shards * shard_bytes // SHARD_BYTES, cores), "shard")
+            .groupBy("shard")
+            .applyInArrow(build, "shard BIGINT, words BINARY")
+        )
+
+    def sift(self, parcels: DataFrame, record: np.dtype, schema: str) -> DataFrame:
+        """The records in ``parcels`` whose ``hash`` may have been added, as rows of ``schema``.
+
+        A frequent hash sends a large share of all records to one shard. So each shard is copied as often as its
+        measured load asks for, and its parcels are dealt to the copies.
+        """
+
+        def passing(received: pa.Table, shard: pa.Table) -> pa.Table:
+            records = np.frombuffer(b"".join(received["records"].to_pylist()), record)
+            passed = records[_probe(np.frombuffer(shard["words"][0].as_buffer(), np.int64), records["hash"])]
+            return pa.table({name: passed[name] for name in record.names})
+
+        parcels = materialize(parcels.withColumn("number", F.monotonically_increasing_id()))
+        n_copies = F.ceil(F.sum(F.octet_length("records")) / (_LOAD_PER_COPY * self._shard_bytes))
+        loads = materialize(parcels.groupBy("shard").agg(n_copies.alias("n_copies")))
+        dealt = lookup_join(parcels, loads, "shard", spread_by="number").selectExpr(
+            "shard", "pmod(xxhash64(number), n_copies) AS copy", "records"
+        )
+        copies = self.shards.hint("merge").join(loads, "shard")
+        copies = copies.selectExpr("shard", "explode(sequence(0, n_copies - 1)) AS copy", "words")
+        return dealt.groupBy("shard", "copy").cogroup(copies.groupBy("shard", "copy")).applyInArrow(passing, schema)
+
+
+class _Packer:
+    """Turns NumPy records with a field ``hash`` into rows of ``PARCEL_SCHEMA``."""
+
+    def __init__(self, n_shards: int, shard_words: int):
+        self._n_shards, self._shard_words = n_shards, shard_words
+
+    def __call__(self, records: np.ndarray) -> pa.RecordBatch:
+        shards = (records["hash"] & _WORD_MASK) // self._shard_words % self._n_shards
+        order = np.argsort(shards)
+        present, firsts = np.unique(shards[order], return_index=True)
+        parcels = [part.tobytes() for part in np.split(records[order], firsts)[1:]]
+        return pa.record_batch({"shard": present, "records": pa.array(parcels, pa.binary())})
+
+
+def _words_in(n_bytes: int) -> int:
+    """A power of two, so that a mask finds a hash's word."""
+    return 1 << max(n_bytes.bit_length() - 4, 0)
+
+
+def _filled_words(hashes: DataFrame, n_words: int) -> DataFrame:
+    value, one = F.col(hashes.columns[0]), F.lit(1).cast("long")
+    places = (F.shiftright(value, shift).bitwiseAND(63).cast("int") for shift in _BIT_SHIFTS)
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, place) for place in places))
+    return hashes.groupBy((value.bitwiseAND(_WORD_MASK) % n_words).alias("word")).agg(F.bit_or(bits).alias("bits"))
+
+
+def _spread_out(filled: pa.Table, n_words: int) -> np.ndarray:
+    words = np.zeros(n_words, np.int64)
+    words[filled["word"].to_numpy() % n_words] = filled["bits"].to_numpy()
+    return words
+
+
+def _probe(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    found = words[hashes & (len(words) - 1)]
+    places = np.flatnonzero(found >> (hashes >> _BIT_SHIFTS[0] & 63) & 1)
+    for shift in _BIT_SHIFTS[1:]:
+        places = places[found[places] >> (hashes[places] >> shift & 63) & 1 == 1]
+    return places

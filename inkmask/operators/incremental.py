@@ -95,7 +95,7 @@ def redact_until_stable(docs: DataFrame, key: str, redactor: Redactor, text: str
     for n_changing in count():
         n_changed = count_changed("before", "redacted")
         step = materialize(
-            redactor.redact(pending, key, "before").select(
+            redactor.redact(pending, text="before").select(
                 key,
                 "redacted",
                 (F.col("n_extra") + (n_changed if n_changing else 0)).alias("n_extra"),

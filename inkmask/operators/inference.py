@@ -52,7 +52,7 @@ class ModelRecognizer:
         if self.max_words is not None and self.max_words <= 2 * self.context_words:
             raise ValueError("max_words must leave room for context_words on both sides.")
 
-    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
+    def annotate(self, docs: DataFrame, text: str, into: str) -> DataFrame:
         worker_model = self._once_per_worker(docs)
 
         @F.arrow_udf(SPANS)
@@ -62,7 +62,7 @@ class ModelRecognizer:
 
         return docs.withColumn(into, run_model(text))
 
-    def annotate_phrases(self, docs: DataFrame, key: str, phrases: str, into: str) -> DataFrame:
+    def annotate_phrases(self, docs: DataFrame, phrases: str, into: str) -> DataFrame:
         worker_model = self._once_per_worker(docs)
 
         @F.arrow_udf(SPANS)

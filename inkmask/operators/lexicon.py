@@ -15,10 +15,10 @@ from inkmask.functions.masking import MASK
 from inkmask.functions.overlaps import resolve_overlaps
 from inkmask.functions.spans import word_tags
 from inkmask.labels import PERSON, PLACE_LABELS
+from inkmask.operators.bloom import SHARD_BYTES
 from inkmask.operators.recognizer import Recognizer, RefinedRecognizer
-from inkmask.operators.term_join import TermJoin
+from inkmask.operators.term_join import TermIndex, TermJoin
 from inkmask.operators.term_lookup import can_occur, term_finder
-from inkmask.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -37,13 +37,17 @@ class Lexicon:
     2. single words such as family names, added by the token pass, which ignores case;
     3. ambiguous words such as given names, accepted only inside a capitalised name candidate.
 
-    The lexicon is measured first. Within ``broadcast_limit`` bytes it is sent to the executors and no
-    document is shuffled; beyond that it is joined with the stretches of text that may be terms, with the same result.
+    The lexicon is measured first. Within ``broadcast_limit`` bytes it is sent to the executors. Beyond that it is
+    joined with the stretches of text that pass a filter, which grows with it in shards of ``shard_bytes``. The result
+    is the same, and neither way shuffles a document.
     """
 
-    def __init__(self, entries: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES):
+    def __init__(
+        self, entries: DataFrame, broadcast_limit: int = BROADCAST_LIMIT_BYTES, shard_bytes: int = SHARD_BYTES
+    ):
         self.entries = entries.select("term", "label", "tier").dropna().where(F.col("tier").isin(1, 2, 3))
         self.broadcast_limit = broadcast_limit
+        self.shard_bytes = shard_bytes
 
     def matcher(
         self, tiers: Collection[int], labels: Collection[str] | None = None, *, ignore_case: bool = False
@@ -75,6 +79,11 @@ class Lexicon:
             logger.warning("The lexicon has no usable term, so it finds no name or place.")
         return usable
 
+    @cached_property
+    def index(self) -> TermIndex:
+        """The entries as the stored table that every pass joins with, if they are beyond the broadcast limit."""
+        return TermIndex.build(self.entries)
+
 
 @dataclass(frozen=True)
 class TermMatcher:
@@ -85,25 +94,29 @@ class TermMatcher:
     labels: Collection[str] | None
     ignore_case: bool
 
-    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
+    def annotate(self, docs: DataFrame, text: str, into: str) -> DataFrame:
         if self.lexicon.local_entries is not None:
             return docs.withColumn(into, self._find_terms(text))
-        # The join reads its input twice, which would repeat the passes before this one.
-        return self._join.annotate(materialize(docs), key, text, into)
+        return self._join.annotate(docs, text, into)
 
-    def annotate_phrases(self, docs: DataFrame, key: str, phrases: str, into: str) -> DataFrame:
+    def annotate_phrases(self, docs: DataFrame, phrases: str, into: str) -> DataFrame:
         # Context cannot sway a lexicon, so the phrases are searched as one text, set apart by blocks.
         joined = docs.withColumn("_joined_phrases", F.array_join(phrases, MASK))
-        found = self.annotate(joined, key, "_joined_phrases", into).drop("_joined_phrases")
+        found = self.annotate(joined, "_joined_phrases", into).drop("_joined_phrases")
         return found.withColumn(into, F.filter(into, lambda span: ~span["surface"].contains(MASK)))
 
     @cached_property
     def _join(self) -> TermJoin:
-        terms = self.lexicon.entries.where(F.col("tier").isin(list(self.tiers)))
+        is_wanted = F.col("tier").isin(list(self.tiers))
         if self.labels is not None:
-            terms = terms.where(F.col("label").isin(list(self.labels)))
-        # In a context of its own, the prepared table outlives the step that first needs it.
-        return Context().run(TermJoin, terms, ignore_case=self.ignore_case)
+            is_wanted &= F.col("label").isin(list(self.labels))
+
+        def prepare() -> TermJoin:
+            terms = self.lexicon.index.where(is_wanted)
+            return TermJoin(terms, ignore_case=self.ignore_case, shard_bytes=self.lexicon.shard_bytes)
+
+        # In a context of their own, the prepared tables outlive the step that first needs them.
+        return Context().run(prepare)
 
     @cached_property
     def _find_terms(self) -> Callable[[str], Column]:

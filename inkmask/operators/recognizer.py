@@ -18,17 +18,14 @@ from inkmask.functions.spans import SPANS
 class Recognizer(Protocol):
     """Finds spans in whole texts."""
 
-    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
-        """Add the column ``into`` with the spans of the column ``text``, never null.
-
-        ``key`` names a column that tells the documents apart, for recognizers that regroup by it.
-        """
+    def annotate(self, docs: DataFrame, text: str, into: str) -> DataFrame:
+        """Add the column ``into`` with the spans of the column ``text``, never null."""
 
 
 class PhraseRecognizer(Recognizer, Protocol):
     """Can also judge short phrases one by one, each without its context."""
 
-    def annotate_phrases(self, docs: DataFrame, key: str, phrases: str, into: str) -> DataFrame:
+    def annotate_phrases(self, docs: DataFrame, phrases: str, into: str) -> DataFrame:
         """Add the column ``into`` with the spans of every string of the array column ``phrases``.
 
         Offsets are those that the phrases would have if they stood one character apart.
@@ -41,7 +38,7 @@ class ColumnRecognizer:
 
     find: Callable[[Column], Column]
 
-    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
+    def annotate(self, docs: DataFrame, text: str, into: str) -> DataFrame:
         return docs.withColumn(into, self.find(F.col(text)))
 
 
@@ -52,14 +49,14 @@ class BatchRecognizer:
     find: Callable[[pa.Array], pa.Array]
     spans_type: str = SPANS
 
-    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
+    def annotate(self, docs: DataFrame, text: str, into: str) -> DataFrame:
         @F.arrow_udf(self.spans_type)
         def find_in_texts(texts: pa.Array) -> pa.Array:
             return self.find(texts)
 
         return docs.withColumn(into, find_in_texts(text))
 
-    def annotate_phrases(self, docs: DataFrame, key: str, phrases: str, into: str) -> DataFrame:
+    def annotate_phrases(self, docs: DataFrame, phrases: str, into: str) -> DataFrame:
         @F.arrow_udf(self.spans_type)
         def find_in_phrases(lists: pa.Array) -> pa.Array:
             # Phrases repeat all the time, so each distinct one of a batch is recognised once.
@@ -76,8 +73,8 @@ class RefinedRecognizer:
     recognizer: Recognizer
     refine: Callable[[Column], Column]
 
-    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
-        return self.recognizer.annotate(docs, key, text, into).withColumn(into, self.refine(F.col(into)))
+    def annotate(self, docs: DataFrame, text: str, into: str) -> DataFrame:
+        return self.recognizer.annotate(docs, text, into).withColumn(into, self.refine(F.col(into)))
 
 
 def _regrouped(spans: pa.Array, lists: pa.Array) -> pa.Array:

@@ -17,6 +17,7 @@ from inkmask.labels import ALL_LABELS, PERSON, PLACE_LABELS, TAG_PREFIXES
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.recognizer import PhraseRecognizer, Recognizer
 from inkmask.operators.rows import with_evaluated
+from inkmask.sources.scratch import without_leftovers
 
 # What no built-in rule finds: the entity labels and the token tags of each.
 _NEED_A_RECOGNIZER = {"names": ((PERSON,), ("B-PER", "I-PER")), "places": (PLACE_LABELS, ("B-LOC", "I-LOC"))}
@@ -30,9 +31,9 @@ class Redactor:
     2. Tokens: single words tagged as part of a name or place, masked by offset.
     3. Names: capitalised runs, recognised again without their context, masked by value.
 
-    The methods take any frame with a text column and a unique, non-null ``key`` column, and keep its
-    rows and columns. With a broadcast lexicon or a model they do not shuffle, so they also work on
-    streams.
+    The methods take any frame with a text column, and keep its rows and columns. It needs no key, and rows may
+    repeat. They never shuffle a text. With a broadcast lexicon or a model they store nothing either, so they also
+    work on streams.
 
     Attributes:
         labels: what to mask; a collection, or an ARRAY<STRING> column to choose per row.
@@ -87,29 +88,32 @@ class Redactor:
         added = (*self.added_labels, *(rule.label for rule in rules))
         return replace(self, rules=(*self.rules, *rules), added_labels=added).selecting(self.labels)
 
-    def redact(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    def redact(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Run all three passes. Adds ``entities``, ``redacted`` and ``tokens``."""
-        docs = self.redact_entities(docs, key, text)
-        docs = self.redact_tokens(docs, key, "redacted")
-        return self.redact_names(docs, key, "redacted")
 
-    def find_entities(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+        def first_two() -> DataFrame:
+            return self.redact_tokens(self.redact_entities(docs, text=text), text="redacted")
+
+        # A pass that joins stores its input, after which the copy of the pass before it can go.
+        return without_leftovers(lambda: self.redact_names(without_leftovers(first_two), text="redacted"))
+
+    def find_entities(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Add ``entities``: the disjoint spans that the first pass masks, in text order.
 
         Overlaps are resolved before labels are selected, so a person's name inside the longer name of
         a company is not an entity.
         """
-        found = _annotate(self.entity_recognizer, docs, key, text)
+        found = _annotate(self.entity_recognizer, docs, text)
         recognised = F.concat(find_spans(text, self.weak_rules), "_found")
         entities = select_spans(resolve_overlaps(find_spans(text, self.rules), recognised), self.labels)
         return with_evaluated(found, "entities", entities).drop("_found")
 
-    def redact_entities(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    def redact_entities(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """The first pass. Adds ``entities`` and ``redacted``."""
-        found = self.find_entities(docs, key, text)
+        found = self.find_entities(docs, text=text)
         return with_evaluated(found, "redacted", mask_values(text, "entities.surface"))
 
-    def find_tokens(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    def find_tokens(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """Add ``tokens``: the tagged words that the second pass masks, in text order."""
         recognizer = self.token_recognizer
         if isinstance(self.labels, Column):
@@ -117,14 +121,14 @@ class Redactor:
             docs, text = docs.withColumn("_to_tag", F.when(selects_a_tag, F.col(text))), "_to_tag"
         elif not any(label.startswith(TAG_PREFIXES) for label in self.labels):
             recognizer = None
-        found = _annotate(recognizer, docs, key, text)
+        found = _annotate(recognizer, docs, text)
         return with_evaluated(found, "tokens", select_spans("_found", self.labels)).drop("_found", "_to_tag")
 
-    def redact_tokens(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    def redact_tokens(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """The second pass. Adds ``tokens`` and ``redacted``."""
-        return with_evaluated(self.find_tokens(docs, key, text), "redacted", mask_spans(text, "tokens"))
+        return with_evaluated(self.find_tokens(docs, text=text), "redacted", mask_spans(text, "tokens"))
 
-    def redact_names(self, docs: DataFrame, key: str, text: str = "text") -> DataFrame:
+    def redact_names(self, docs: DataFrame, *, text: str = "text") -> DataFrame:
         """The third pass. Adds ``redacted``.
 
         It runs only where PERSON is selected, and then masks confirmed entities of any selected label.
@@ -134,12 +138,11 @@ class Redactor:
         candidates = find_surfaces(text, NAME_CANDIDATE)
         if isinstance(self.labels, Column):
             candidates = F.when(F.array_contains(self.labels, PERSON), candidates).otherwise(F.array())
-        found = self.name_recognizer.annotate_phrases(
-            docs.withColumn("_candidates", candidates), key, "_candidates", "_found"
-        )
-        confirmed = select_spans(resolve_overlaps("_found"), self.labels)
-        masked = with_evaluated(found, "redacted", mask_values(text, confirmed["surface"]))
-        return masked.drop("_candidates", "_found")
+        listed = docs.withColumn("_candidates", candidates)
+        found = self.name_recognizer.annotate_phrases(listed, "_candidates", "_found")
+        confirmed = with_evaluated(found, "_values", select_spans(resolve_overlaps("_found"), self.labels)["surface"])
+        masked = with_evaluated(confirmed, "redacted", mask_values(text, "_values"))
+        return masked.drop("_candidates", "_found", "_values")
 
     def _may_select(self, labels: Collection[str]) -> bool:
         return isinstance(self.labels, Column) or self._always_selects(labels)
@@ -148,7 +151,7 @@ class Redactor:
         return not isinstance(self.labels, Column) and any(label in labels for label in self.labels)
 
 
-def _annotate(recognizer: Recognizer | None, docs: DataFrame, key: str, text: str) -> DataFrame:
+def _annotate(recognizer: Recognizer | None, docs: DataFrame, text: str) -> DataFrame:
     if recognizer is None:
         return docs.withColumn("_found", no_spans())
-    return recognizer.annotate(docs, key, text, "_found")
+    return recognizer.annotate(docs, text, "_found")

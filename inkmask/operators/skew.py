@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SALTS = 4096
+MAX_LOOKUP_BYTES = 32 << 20
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """Join ``rows`` with a ``lookup`` that has one row per key, splitting each key by ``spread_by``.
+    """Join ``rows`` with a ``lookup`` that has few rows per key, splitting each key by ``spread_by``.
 
     Adaptive execution cannot split a hot key when the other side is an aggregate on that key, so the
     split is spelled out. A lookup row is copied only for the salts that its key really has; rare keys
@@ -22,6 +23,19 @@ def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how
     return salted.join(copies, [on, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner", max_bytes: int = MAX_LOOKUP_BYTES
+) -> DataFrame:
+    """Join ``rows`` with a stored ``lookup``, which is measured first.
+
+    Within ``max_bytes`` it is broadcast and the rows stay where they are. Beyond that it is a :func:`salted_join`.
+    """
+    [[n_bytes]] = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).collect()
+    if (n_bytes or 0) <= max_bytes:
+        return rows.join(F.broadcast(lookup), on, how)
+    return salted_join(rows, lookup.hint("merge"), on, spread_by, how)
+
+
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 

@@ -1,93 +1,194 @@
-"""Finding the terms of a table of any size, with an equi-join behind a Bloom filter."""
+"""Finding the terms of a table of any size, while the texts stay where they are.
+
+1. The documents are pinned: stored as they lie, each with a number of its own.
+2. Every stretch of whole words gets a hash, and Bloom filters drop nearly all that are no terms.
+3. What is left, a hash and a place each, is joined with the terms.
+4. The terms go to the documents that asked for them, and are compared there with the text itself.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkmask.functions.spans import SPANS, no_spans
-from inkmask.operators.batches import TextBatch, text_batches
-from inkmask.operators.bloom import BloomFilter
-from inkmask.operators.rows import unnest, with_evaluated
+from inkmask.functions.spans import SPANS
+from inkmask.operators.batches import SPAN_TYPE, TextBatch, text_batches
+from inkmask.operators.bloom import PARCEL_SCHEMA, SHARD_BYTES, BloomFilter, ShardedFilter, capacity
+from inkmask.operators.pinned import ROW, PinnedRows
+from inkmask.operators.rows import with_evaluated
 from inkmask.operators.skew import salted_join
-from inkmask.operators.term_lookup import can_occur, counts_between, filtered_stretches, term_signatures
-from inkmask.sources.scratch import materialize
+from inkmask.operators.term_lookup import can_occur, character_weight, counts_between, word_count_bounds
+from inkmask.sources.scratch import materialize, releasing
 
-_ODD_MULTIPLIER = np.int64(0x5851F42D4C957F2D)
+_CANDIDATE = np.dtype([(ROW, np.int64), ("start_char", np.int32), ("end_char", np.int32), ("hash", np.int64)])
+_CANDIDATE_SCHEMA = f"{ROW} BIGINT, start_char INT, end_char INT, hash BIGINT"
 
+# A lexicon has far fewer different beginnings and endings of this many letters than it has terms.
+_EDGE_LETTERS = 7
+_BASE = 0x5851F42D4C957F2D
 
-class TermJoin:
-    """A recognizer of all occurrences, overlapping ones included, of the (term, label) rows of ``terms``.
 
-    The terms stay in a table; only a filter of their checksums, of bounded size, goes to the executors. It lets
-    through few stretches of text that are not terms, and only those it lets through are shuffled. The join is
-    salted, because one name can stand in a large share of the documents.
+@dataclass(frozen=True)
+class TermIndex:
+    """The distinct rows of a table of terms that can occur, stored with their hashes.
 
     A term only applies to documents that agree with it in the ``scope`` columns.
     """
 
-    def __init__(self, terms: DataFrame, *, scope: Sequence[str] = (), ignore_case: bool = False):
-        self._scope, self._fold = scope, str.lower if ignore_case else str
-        described = with_evaluated(terms.dropna(subset=["term", "label"]), "_term", self._describe("term"))
-        self._terms = materialize(
-            described.where("_term.can_occur")
-            .groupBy(self._scoped("_term.folded"), "_term.hash", "_term.fewest", "_term.most")
-            .agg(F.collect_set("label").alias("labels"))
-        )
-        self._word_counts = counts_between(self._terms.select("fewest", "most").distinct().collect())
-        self._filter = BloomFilter(self._terms.select("hash"))
-
-    def annotate(self, docs: DataFrame, key: str, text: str, into: str) -> DataFrame:
-        """Add the column ``into`` with each document's occurrences. Reads ``docs`` twice."""
-        candidates = materialize(self.candidates(docs, key, text))
-        spans = (
-            salted_join(candidates.hint("merge"), self._terms.select("_term", "labels").hint("merge"), "_term", key)
-            .withColumn("label", F.explode("labels"))
-            .groupBy(key)
-            .agg(F.collect_list(F.struct("start_char", "end_char", "label", "surface")).alias(into))
-        )
-        joined = docs.join(spans.hint("merge"), key, "left")
-        return joined.select(*docs.columns, F.coalesce(into, no_spans()).alias(into))
-
-    def candidates(self, docs: DataFrame, key: str, text: str) -> DataFrame:
-        """One row per stretch of whole words that passes the filter. This step does not shuffle."""
-        probe, word_counts, fold = self._filter.probe, self._word_counts, self._fold
-
-        def find(batch: TextBatch, scopes: np.ndarray) -> pa.Array:
-            salts = scopes[batch.word_texts]
-            starts, ends = filtered_stretches(batch, word_counts, lambda sums: probe(_hash(sums, salts[: len(sums)])))
-            return batch.spans(starts, ends, [fold(stretch) for stretch in batch.cut(starts, ends)])
-
-        @F.arrow_udf(SPANS)
-        def find_candidates(texts: pa.Array, scopes: pa.Array) -> pa.Array:
-            return pa.concat_arrays([find(batch, scopes[rows].to_numpy()) for rows, batch in text_batches(texts)])
-
-        found = unnest(docs, find_candidates(text, self._scope_hash()), key, *self._scope)
-        return found.select(key, "start_char", "end_char", "surface", self._scoped("label"))
-
-    def _describe(self, term: str) -> Column:
-        fold = self._fold
-
-        @F.arrow_udf("STRUCT<can_occur BOOLEAN, folded STRING, hash BIGINT, fewest BIGINT, most BIGINT>")
-        def describe_terms(terms: pa.Array, scopes: pa.Array) -> pa.Array:
-            spellings = terms.to_pylist()
-            folded = [fold(spelling) for spelling in spellings]
-            checksums, fewest, most = term_signatures(folded)
-            fields = [list(map(can_occur, spellings)), folded, _hash(checksums, scopes.to_numpy()), fewest, most]
-            return pa.StructArray.from_arrays(fields, ["can_occur", "folded", "hash", "fewest", "most"])
-
-        return describe_terms(term, self._scope_hash())
-
-    def _scoped(self, folded: str) -> Column:
-        return F.struct(*self._scope, F.col(folded).alias("folded")).alias("_term")
-
-    def _scope_hash(self) -> Column:
-        return F.xxhash64(F.lit(0), *self._scope)
-
-
-def _hash(checksums: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-    return (checksums + scopes) * _ODD_MULTIPLIER
+    table: DataFrame
+    scope: Sequence[str] = ()
+
+    @classmethod
+    def build(cls, terms: DataFrame, scope: Sequence[str] = ()) -> TermIndex:
+        """Index rows of ``term``, ``label`` and the ``scope`` columns. Further columns are kept for :meth:`where`."""
+        names = ("hash", "head", "tail", "fewest", "most", "can_occur")
+
+        @F.arrow_udf("STRUCT<hash BIGINT, head BIGINT, tail BIGINT, fewest BIGINT, most BIGINT, can_occur BOOLEAN>")
+        def describe_terms(spellings: pa.Array, salts: pa.Array) -> pa.Array:
+            lowered = [term.lower() for term in spellings.to_pylist()]
+            batch = TextBatch(lowered)
+            whole = _Letters(batch).stretches(batch.first_words[:-1], batch.first_words[1:], salts.to_numpy())
+            occurs = [can_occur(term) for term in spellings.to_pylist()]
+            fields = [whole.hashes(), whole.heads(), whole.tails(), *word_count_bounds(lowered, batch), occurs]
+            return pa.StructArray.from_arrays(fields, names)
+
+        distinct = terms.dropna(subset=["term", "label"]).distinct()
+        described = with_evaluated(distinct, "_term", describe_terms("term", _salt(scope)))
+        return cls(materialize(described.where("_term.can_occur")), tuple(scope))
+
+    def where(self, condition: Column) -> TermIndex:
+        """Some of the terms, without storing them again."""
+        return replace(self, table=self.table.where(condition))
+
+
+class TermJoin:
+    """A recognizer of all occurrences, overlapping ones included, of the terms of an index.
+
+    The filter grows with the terms in shards of ``shard_bytes``, and at most that much is broadcast. While one shard
+    is enough, it is probed where the text is read. Beyond that the broadcast holds only how terms begin and end,
+    and the hashes that pass it are sent to the shards. The result never depends on the filters.
+    """
+
+    def __init__(self, index: TermIndex, *, ignore_case: bool = False, shard_bytes: int = SHARD_BYTES):
+        self._index, self._fold = index, str.lower if ignore_case else str
+        terms = index.table.select("_term.*")
+        n_terms, bounds = terms.agg(F.count("*"), F.collect_set(F.struct("fewest", "most"))).first()
+        self._word_counts = counts_between(bounds)
+        if n_terms <= capacity(shard_bytes):
+            self._screen, self.sharded_filter = BloomFilter(terms.select("hash"), n_terms, shard_bytes), None
+        else:
+            self._screen = BloomFilter(terms.select(F.explode(F.array("head", "tail"))), 2 * n_terms, shard_bytes)
+            self.sharded_filter = ShardedFilter(terms.select("hash"), n_terms, shard_bytes)
+
+    def annotate(self, docs: DataFrame, text: str, into: str) -> DataFrame:
+        """Add the column ``into`` with each row's occurrences. ``docs`` are computed once and never shuffled."""
+        pinned, scope = PinnedRows(docs), F.struct(F.lit(0), *self._index.scope)
+        with releasing() as keep:
+            candidates = keep(materialize(self.candidates(pinned.table, ROW, text)))
+        terms = self._index.table.select("_term.hash", "term", "label", scope.alias("scope"))
+        # One name can stand in a large share of the documents.
+        matches = salted_join(candidates.hint("merge"), terms.hint("merge"), "hash", spread_by=ROW)
+        found = pinned.with_findings(matches, F.struct("start_char", "end_char", "label", "term", "scope"), "_matches")
+        in_scope = F.filter("_matches", lambda match: match["scope"] == scope)
+        compared = _spelled_alike(self._fold)(text, F.transform(in_scope, lambda match: match.dropFields("scope")))
+        return found.withColumn(into, compared).drop("_matches")
+
+    def candidates(self, docs: DataFrame, row: str, text: str) -> DataFrame:
+        """The stretches of whole words that pass the filters: the integer ``row``, the offsets and the hash."""
+        probe, word_counts, sharded = self._screen.probe, self._word_counts, self.sharded_filter
+        tests = (_Stretches.heads, _Stretches.tails) if sharded else (_Stretches.hashes,)
+        emit = sharded.pack if sharded else _as_rows
+
+        def screened(batch: TextBatch, rows: np.ndarray, salts: np.ndarray) -> Iterator[np.ndarray]:
+            letters, owners = _Letters(batch), batch.word_texts
+            for count in word_counts:
+                first = np.flatnonzero(owners[: max(len(owners) - count + 1, 0)] == owners[count - 1 :])
+                for test in tests:
+                    first = first[probe(test(letters.stretches(first, first + count, salts[owners[first]])))]
+                hashes = letters.stretches(first, first + count, salts[owners[first]]).hashes()
+                origins = batch.text_starts[owners[first]]
+                starts, ends = batch.word_starts[first] - origins, batch.word_ends[first + count - 1] - origins
+                yield np.rec.fromarrays([rows[owners[first]], starts, ends, hashes], _CANDIDATE)
+
+        def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for received in batches:
+                rows, salts = received["row"].to_numpy(), received["salt"].to_numpy()
+                found = [np.empty(0, _CANDIDATE)]
+                for part, batch in text_batches(received["text"]):
+                    found += screened(batch, rows[part], salts[part])
+                yield emit(np.concatenate(found))
+
+        texts = docs.select(F.col(row).alias("row"), F.col(text).alias("text"), _salt(self._index.scope).alias("salt"))
+        if sharded:
+            return sharded.sift(texts.mapInArrow(find, PARCEL_SCHEMA), _CANDIDATE, _CANDIDATE_SCHEMA)
+        return texts.mapInArrow(find, _CANDIDATE_SCHEMA)
+
+
+class _Letters:
+    """Polynomial hashes over the letters and digits of a batch.
+
+    A hash depends on their order, but not on their case or on what stands between them. So a stretch has the hash of
+    every term that it equals, even in lower case, where a dotted capital I splits its word.
+    """
+
+    def __init__(self, batch: TextBatch):
+        weights = batch.map_characters(character_weight, np.uint64)
+        weights = weights[weights != 0]
+        powers = np.cumprod(np.full(len(weights), _BASE, np.uint64))
+        self._sums = np.append(np.uint64(0), np.cumsum(weights * powers))
+        self._inverse_powers = np.cumprod(np.full(len(weights) + 1, pow(_BASE, -1, 1 << 64), np.uint64))
+        self._word_bounds = np.append(0, np.cumsum(batch.word_ends - batch.word_starts))
+
+    def stretches(self, first_words: np.ndarray, end_words: np.ndarray, salts: np.ndarray) -> _Stretches:
+        return _Stretches(self, self._word_bounds[first_words], self._word_bounds[end_words], salts)
+
+    def hashes(self, lows: np.ndarray, highs: np.ndarray, salts: np.ndarray) -> np.ndarray:
+        values = (self._sums[highs] - self._sums[lows]) * self._inverse_powers[lows] + salts.view(np.uint64)
+        values = (values ^ values >> 32) * np.uint64(_BASE)
+        return (values ^ values >> 32).view(np.int64)
+
+
+@dataclass(frozen=True)
+class _Stretches:
+    letters: _Letters
+    lows: np.ndarray
+    highs: np.ndarray
+    salts: np.ndarray
+
+    def hashes(self) -> np.ndarray:
+        return self.letters.hashes(self.lows, self.highs, self.salts)
+
+    def heads(self) -> np.ndarray:
+        return self.letters.hashes(self.lows, np.minimum(self.lows + _EDGE_LETTERS, self.highs), self.salts)
+
+    def tails(self) -> np.ndarray:
+        return self.letters.hashes(np.maximum(self.highs - _EDGE_LETTERS, self.lows), self.highs, ~self.salts)
+
+
+def _spelled_alike(fold: Callable[[str], str]) -> Callable[[str, Column], Column]:
+    """A column function that makes spans of those (start, end, label, term) whose term stands at their place."""
+
+    @F.arrow_udf(SPANS)
+    def compare_terms(texts: pa.Array, matches: pa.Array) -> pa.Array:
+        fields = zip(*(field.to_numpy(zero_copy_only=False).tolist() for field in matches.flatten().flatten()))
+        rows = []
+        for text, n_matches in zip(texts.to_pylist(), matches.value_lengths().to_pylist()):
+            own = (next(fields) for _ in range(n_matches))
+            spans = ((a, b, label, text[a:b]) for a, b, label, term in own if fold(text[a:b]) == fold(term))
+            rows.append(list(dict.fromkeys(spans)))
+        return pa.array(rows, pa.list_(SPAN_TYPE))
+
+    return compare_terms
+
+
+def _as_rows(records: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({name: records[name] for name in records.dtype.names})
+
+
+def _salt(scope: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *scope)

@@ -70,9 +70,13 @@ def term_finder(
 def term_signatures(terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each term's checksum, and the fewest and the most words of a stretch that equals it in any case."""
     batch = TextBatch(terms)
+    return np.diff(_prefix_checksums(batch)[batch.text_starts]), *word_count_bounds(terms, batch)
+
+
+def word_count_bounds(terms: Sequence[str], batch: TextBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest and the most words of a stretch that equals each of the batch's ``terms`` in any case."""
     n_words = np.diff(batch.first_words)
-    fewest = np.maximum(n_words - np.array([term.count(_DOT_ABOVE) for term in terms], int), 1)
-    return np.diff(_prefix_checksums(batch)[batch.text_starts]), fewest, n_words
+    return np.maximum(n_words - np.array([term.count(_DOT_ABOVE) for term in terms], int), 1), n_words
 
 
 def counts_between(bounds: Iterable[tuple[int, int]]) -> list[int]:
@@ -99,14 +103,15 @@ def filtered_stretches(
     return np.concatenate(starts), np.concatenate(ends)
 
 
+def character_weight(character: str) -> int:
+    """A random, positive number for a letter or digit, the same in any case, and 0 for other characters."""
+    if not character.isalnum():
+        return 0
+    return 1 + int.from_bytes(blake2b(character.casefold()[0].encode(), digest_size=4).digest(), "little")
+
+
 def _prefix_checksums(batch: TextBatch) -> np.ndarray:
     """For each offset, the sum of the weights of the letters and digits before it, whatever their case."""
     checksums = np.zeros(len(batch.joined) + 1, np.int64)
-    np.cumsum(batch.map_characters(_weight, np.int64), out=checksums[1:])
+    np.cumsum(batch.map_characters(character_weight, np.int64), out=checksums[1:])
     return checksums
-
-
-def _weight(character: str) -> int:
-    if not character.isalnum():
-        return 0
-    return int.from_bytes(blake2b(character.casefold()[0].encode(), digest_size=4).digest(), "little")

@@ -72,7 +72,7 @@ def compare_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     releases = read_table(spark, data_dir, "legacy_outputs").select("release_id", "mail_id", F.col("text").alias("old"))
     mails = read_spread(spark, data_dir).join(releases.select("mail_id").distinct(), "mail_id", "left_semi")
-    redacted = archive_redactor(spark, data_dir).redact(mails, "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact(mails)
     counts = (
         releases.join(redacted, "mail_id")
         .where(F.length("old") == F.length("text"))
@@ -108,7 +108,7 @@ def header_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def uncovered_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the user's patterns still find in fully redacted mail, per label: redacted is not anonymous."""
     rules = usable_rules(read_table(spark, data_dir, "pattern_rules"))
-    redacted = archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir))
     return (
         detect_rules(redacted, "mail_id", rules, "redacted", keep=["mailbox"])
         .groupBy("label")
@@ -128,7 +128,7 @@ def parse_stats_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     releases = read_spread(spark, data_dir, "legacy_outputs")
-    return archive_redactor(spark, data_dir).find_entities(releases, "release_id")
+    return archive_redactor(spark, data_dir).find_entities(releases)
 
 
 def _originals(spark: SparkSession, data_dir: str) -> DataFrame:

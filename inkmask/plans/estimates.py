@@ -102,7 +102,7 @@ def estimate_leak_rate(spark: SparkSession, data_dir: str, sample_size: int = 1_
         )
         for category, labels in CATEGORY_LABELS.items()
     )
-    found = archive_redactor(spark, data_dir).find_entities(sample, "release_id")
+    found = archive_redactor(spark, data_dir).find_entities(sample)
     return found.agg(F.array(*rates).alias("rates")).select(F.inline("rates"))
 
 

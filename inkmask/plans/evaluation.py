@@ -31,12 +31,12 @@ def evaluate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # What the first pass finds does not depend on the labels, so it is found once for all four categories.
     redactor = archive_redactor(spark, data_dir)
-    found = redactor.find_entities(_labelled_mails(spark, data_dir), "mail_id")
-    trials = found.select("*", F.inline(categories)).withColumn("trial", F.struct("mail_id", "category"))
+    found = redactor.find_entities(_labelled_mails(spark, data_dir))
+    trials = found.select("*", F.inline(categories))
     redactor = redactor.selecting(F.col("labels"))
-    values = select_spans("entities", redactor.labels)["surface"]
-    trials = with_evaluated(trials, "redacted", mask_values("text", values))
-    redacted = redactor.redact_names(redactor.redact_tokens(trials, "trial", "redacted"), "trial", "redacted")
+    trials = with_evaluated(trials, "values", select_spans("entities", redactor.labels)["surface"])
+    trials = with_evaluated(trials, "redacted", mask_values("text", "values"))
+    redacted = redactor.redact_names(redactor.redact_tokens(trials, text="redacted"), text="redacted")
     scores = _confusion(_with_gold(redacted, redactor.labels), "category")
     return _one_row_each(scores, "category", list(CATEGORY_LABELS)).selectExpr(
         "*", "try_divide(tp, tp + fp) AS precision", "try_divide(tp, tp + fn) AS recall"
@@ -55,7 +55,7 @@ def cascade_versus_single_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     mails = _with_gold(_labelled_mails(spark, data_dir), ENTITY_LABELS)
     for variant, (run_pass, source) in variants.items():
-        mails = run_pass(mails, "mail_id", source).withColumnRenamed("redacted", f"after_{variant}")
+        mails = run_pass(mails, text=source).withColumnRenamed("redacted", f"after_{variant}")
     outcomes = F.array(*(F.struct(F.lit(v).alias("variant"), F.col(f"after_{v}").alias("redacted")) for v in variants))
     scores = _confusion(mails.select("*", F.inline(outcomes)), "variant")
     return _one_row_each(scores, "variant", list(variants)).selectExpr("*", _F1)
@@ -76,7 +76,7 @@ def compare_recognizers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_gold_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-labelled sensitive spans that the full redaction leaves readable, wholly or in part."""
-    redacted = archive_redactor(spark, data_dir).redact(_labelled_mails(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact(_labelled_mails(spark, data_dir))
     mails = redacted.withColumn("gold", spans_within("text", select_spans("spans", ENTITY_LABELS)))
     before_and_after = F.zip_with(
         with_surfaces("text", "gold"),

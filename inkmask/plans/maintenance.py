@@ -25,7 +25,7 @@ def redact_resumably(mails: DataFrame, redactor: Redactor, table: Table, rows_pe
     """Redact the mails that ``table`` lacks into it, yielding after each stored chunk."""
 
     def process(chunk: DataFrame) -> DataFrame:
-        return redactor.redact(chunk, "mail_id").select("mail_id", "mailbox", "redacted")
+        return redactor.redact(chunk).select("mail_id", "mailbox", "redacted")
 
     return incremental.store_in_chunks(mails, "mail_id", process, table, rows_per_chunk)
 
@@ -74,7 +74,7 @@ def upsert_redacted_archive(spark: SparkSession, data_dir: str, output: str | No
     table = KeyedTable(spark, output_location(spark, output), "mail_id")
 
     def redacted(mails: DataFrame) -> DataFrame:
-        return redactor.redact(mails, "mail_id").select("mail_id", "mailbox", *VERSION_ORDER, "action", "redacted")
+        return redactor.redact(mails).select("mail_id", "mailbox", *VERSION_ORDER, "action", "redacted")
 
     mails = read_spread(spark, data_dir)
     if not table.exists():
@@ -101,13 +101,13 @@ def refresh_after_lexicon_update(
     mails = read_spread(spark, data_dir)
     table = KeyedTable(spark, output_location(spark, output), "mail_id")
     if not table.exists():
-        before = Redactor.from_lexicon(entries.where(~is_new)).redact(mails, "mail_id")
+        before = Redactor.from_lexicon(entries.where(~is_new)).redact(mails)
         table.replace(before.select("mail_id", "redacted"))
 
     touched = incremental.touched_by_terms(mails, Lexicon(entries.where(is_new)))
     changes = materialize(
         Redactor.from_lexicon(entries)
-        .redact(touched, "mail_id")
+        .redact(touched)
         .join(table.read().withColumnRenamed("redacted", "stored"), "mail_id")
         .where("redacted != stored")
         .select(
@@ -124,7 +124,7 @@ def refresh_after_lexicon_update(
 def repair_legacy_outputs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Redact and store released copies again, without their originals, to close what they left visible."""
     releases = read_spread(spark, data_dir, "legacy_outputs")
-    repaired = archive_redactor(spark, data_dir).redact(releases, "release_id")
+    repaired = archive_redactor(spark, data_dir).redact(releases)
     n_added = count_changed("text", "redacted").alias("n_added")
     return store(repaired.select("release_id", F.col("redacted").alias("repaired"), n_added), output)
 

@@ -17,7 +17,7 @@ from inkmask.sources.scratch import materialize
 
 def entity_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and offsets of the first pass's entities, per mail and label."""
-    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir), "mail_id")
+    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir))
     return unnest(found, label_offsets("entities"), "mail_id")
 
 
@@ -67,7 +67,6 @@ def masked_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much text is masked per mailbox and month, and how much of that each pass contributes."""
     redactor = archive_redactor(spark, data_dir)
     mails = read_spread(spark, data_dir).select(
-        "mail_id",
         "mailbox",
         F.date_format(F.to_date("received_at"), "yyyy-MM").alias("month"),
         F.coalesce(F.length("text"), F.lit(0)).alias("n_chars"),
@@ -76,7 +75,7 @@ def masked_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     passes = (redactor.redact_entities, redactor.redact_tokens, redactor.redact_names)
     for number, run_pass in enumerate(passes, 1):
-        mails = run_pass(mails, "mail_id", "redacted").withColumn(f"blocks_{number}", count_masked("redacted"))
+        mails = run_pass(mails, text="redacted").withColumn(f"blocks_{number}", count_masked("redacted"))
     return mails.groupBy("mailbox", "month").agg(
         F.count("*").alias("n_mails"),
         F.sum("n_chars").alias("n_chars"),
@@ -87,7 +86,7 @@ def masked_share_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_masked_values(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The ``k`` most widespread masked values of each label, to spot false positives that blank a lot."""
-    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir), "mail_id")
+    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir))
     values = (
         unnest(found, "entities", "mail_id")
         .groupBy("label", "surface")
@@ -99,7 +98,7 @@ def top_masked_values(spark: SparkSession, data_dir: str, k: int = 20) -> DataFr
 
 def collateral_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that occur more often than they were detected, so that masking by value hits other text."""
-    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir), "mail_id")
+    found = archive_redactor(spark, data_dir).find_entities(read_spread(spark, data_dir))
     sums = (F.sum(name).alias(name) for name in ("n_detected", "n_occurrences", "n_inside_word"))
     return (
         unnest(found, value_reach("text", "entities.surface"))
@@ -112,8 +111,8 @@ def collateral_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mails with ``entities`` and ``tokens``. The third pass counts nothing, so it is not run."""
     redactor = archive_redactor(spark, data_dir)
-    after_first_pass = redactor.redact_entities(read_spread(spark, data_dir), "mail_id")
-    return redactor.find_tokens(after_first_pass, "mail_id", "redacted")
+    after_first_pass = redactor.redact_entities(read_spread(spark, data_dir))
+    return redactor.find_tokens(after_first_pass, text="redacted")
 
 
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:

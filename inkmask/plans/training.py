@@ -49,7 +49,7 @@ def redact_with_learned_model(
 ) -> DataFrame:
     """Redact and store the archive with a learned recognizer and the format rules, needing no lexicon."""
     recognizer = _saved_tagger(spark, data_dir, _ENTITY_KINDS, model_path).entity_recognizer()
-    found = recognizer.annotate(read_spread(spark, data_dir), "mail_id", "text", "found")
+    found = recognizer.annotate(read_spread(spark, data_dir), "text", "found")
     redacted = found.withColumn("redacted", mask_spans("text", F.concat("found", find_spans("text", FORMAT_RULES))))
     n_masked = count_changed("text", "redacted").alias("n_masked")
     return store(redacted.select("mail_id", "redacted", _n_chars(), n_masked), output)
@@ -72,7 +72,7 @@ def redact_with_learned_cascade(
     docs, stages = read_spread(spark, data_dir), ["text", "after_1", "after_2", "redacted"]
     passes = (redactor.redact_entities, redactor.redact_tokens, redactor.redact_names)
     for run_pass, (before, after) in zip(passes, pairwise(stages)):
-        docs = run_pass(docs, "mail_id", before).withColumnRenamed("redacted", after)
+        docs = run_pass(docs, text=before).withColumnRenamed("redacted", after)
     counts = (count_changed(*pair).alias(f"n_pass{number}") for number, pair in enumerate(pairwise(stages), 1))
     return store(docs.select("mail_id", "redacted", _n_chars(), *counts), output)
 

@@ -5,9 +5,12 @@ Each application makes one folder of its own below the shared folder, and remove
 
 from __future__ import annotations
 
+import posixpath
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from threading import Lock
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -16,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from inkmask.sources import hadoop
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BUCKETED_TABLE = "bucketed"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, str] = {}
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame]] = ContextVar("tables to release")
+_writers: Counter[SparkSession] = Counter()
+_writers_lock = Lock()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -38,12 +44,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
-    with _setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with _freeing_shuffles(spark):
         rows.write.parquet(path)
-    table = spark.read.schema(rows.schema).parquet(path)
-    _table_paths[table] = path
-    _scope.get([]).append(table)
-    return table
+    return _registered(spark.read.schema(rows.schema).parquet(hadoop.literal(path)), path)
+
+
+def materialize_bucketed(rows: DataFrame, n_buckets: int, column: str) -> DataFrame:
+    """Like :func:`materialize`, into buckets that Spark knows of when it reads them. No catalog entry is left."""
+    spark = rows.sparkSession
+    path, name = hadoop.qualified(spark, scratch_path(spark, BUCKETED_TABLE)), f"inkmask_{uuid4().hex}"
+    with _freeing_shuffles(spark):
+        rows.write.bucketBy(n_buckets, column).saveAsTable(name, "parquet", path=path)
+    try:
+        return _registered(spark.table(name), path)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
 
 
 def release(*tables: DataFrame) -> None:
@@ -71,6 +86,25 @@ def releasing() -> Iterator[Callable[[DataFrame], DataFrame]]:
         release(*(table for table in made if table in _table_paths))
 
 
+def without_leftovers(build: Callable[[], DataFrame]) -> DataFrame:
+    """The frame that ``build`` returns. Tables that only led up to the ones that it reads are released."""
+    with releasing() as keep:
+        rows = build()
+        made = [table for table in _scope.get() if table in _table_paths]
+        read = {file.rsplit("/", 2)[1] for file in rows.inputFiles()} if made else set()
+        is_read = [posixpath.basename(_table_paths[table]) in read for table in made]
+        for number, table in enumerate(made):
+            if is_read[number] or not any(is_read[number:]):
+                keep(table)
+    return rows
+
+
+def _registered(table: DataFrame, path: str) -> DataFrame:
+    _table_paths[table] = path
+    _scope.get([]).append(table)
+    return table
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder, or else its warehouse."""
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
@@ -82,10 +116,21 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark has only a session-wide switch for this. A session that sets it is left alone.
+
+    Otherwise it is on while any thread writes a scratch table, and unset again after the last of them.
+    """
+    with _writers_lock:
+        if is_ours := spark in _writers or spark.conf.get(_SHUFFLE_CLEANUP_SETTING, None) is None:
+            _writers[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if is_ours:
+            with _writers_lock:
+                _writers[spark] -= 1
+                if not _writers[spark]:
+                    del _writers[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP_SETTING)

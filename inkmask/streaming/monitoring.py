@@ -28,7 +28,7 @@ def count_daily_labels(feed: DataFrame, redactor: Redactor, output: str) -> Stre
         return rows.groupBy("day", "label").agg(F.sum("n").alias("n"), F.sum("n_deliveries").alias("n_deliveries"))
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        found = redactor.find_entities(batch, "delivery_id")
+        found = redactor.find_entities(batch)
         day = F.col("changed_at").cast("date").alias("day")
         added = unnest(found, label_counts("entities"), day).withColumn("n_deliveries", F.lit(1))
         counts.append(summed(added), batch_id)
@@ -50,7 +50,7 @@ def watch_leaks(
     merge = partial(merge_incidents, gap=gap)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        leaking = redactor.find_entities(batch, "release_id").where(F.size("entities") > 0)
+        leaking = redactor.find_entities(batch).where(F.size("entities") > 0)
         added = leaking.selectExpr(
             "mailbox",
             "release_id AS incident_id",

@@ -26,7 +26,7 @@ def redact_file_stream(files: DataFrame, redactor: Redactor, output: str, output
 
     def store_batch(decoded: DataFrame, batch_id: int) -> None:
         is_ok = F.col("status") == OK
-        redacted = redactor.redact(decoded.where(is_ok), "path")
+        redacted = redactor.redact(decoded.where(is_ok))
         documents.append(redacted.select("path", "status", "redacted", report), batch_id)
         quarantine.append(decoded.where(~is_ok).select("path", "status"), batch_id)
 
@@ -50,7 +50,7 @@ def redact_feed(feed: DataFrame, redactor: Redactor, output: str) -> StreamJob:
     deliveries = Table(feed.sparkSession, f"{output}/deliveries")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        redacted = redactor.redact(batch, "delivery_id")
+        redacted = redactor.redact(batch)
         counts = span_counts("entities", "tokens")
         deliveries.append(redacted.select("delivery_id", "mail_id", "redacted", *counts), batch_id)
 
@@ -67,7 +67,7 @@ def upsert_feed(feed: DataFrame, redactor: Redactor, output: str) -> StreamJob:
     mails = KeyedTable(feed.sparkSession, f"{output}/mails", "mail_id", VERSION_ORDER)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        redacted = redactor.redact(newer_versions(batch, None, "mail_id", VERSION_ORDER), "mail_id")
+        redacted = redactor.redact(newer_versions(batch, None, "mail_id", VERSION_ORDER))
         mails.upsert(redacted.select("mail_id", *VERSION_ORDER, "mailbox", "redacted"), batch_id)
 
     def result() -> DataFrame:

@@ -30,7 +30,7 @@ def documents(spark, *texts):
 
 
 def test_each_pass_adds_to_the_one_before(spark, lexicon):
-    redacted = Redactor.from_lexicon(lexicon).redact(documents(spark, MAIL), "id", "body")
+    redacted = Redactor.from_lexicon(lexicon).redact(documents(spark, MAIL), text="body")
     assert redacted.columns == ["id", "body", "entities", "redacted", "tokens"]
     assert redacted.select("redacted", statistics_block(F.lit("out/1.censored"))).first() == (
         "Date: ███████████\nX-From: ███████\n/███_box/███ex\n\ncall ████████████ or meet ███ in ██████ █████.\ncc: ███",
@@ -40,13 +40,13 @@ def test_each_pass_adds_to_the_one_before(spark, lexicon):
 
 
 def test_no_category_changes_nothing(spark, lexicon):
-    redacted = Redactor.from_lexicon(lexicon, labels_for()).redact(documents(spark, MAIL), "id", "body")
+    redacted = Redactor.from_lexicon(lexicon, labels_for()).redact(documents(spark, MAIL), text="body")
     assert redacted.first().redacted == MAIL
 
 
 def test_dates_phones_and_own_rules_need_no_recognizer(spark):
     redactor = Redactor(labels=labels_for(phones=True)).with_rules([Rule("ADDRESS", r"\d+ Elm St")])
-    redacted = redactor.redact(documents(spark, "Ann, 7 Elm St, 202-555-0101, today"), "id", "body")
+    redacted = redactor.redact(documents(spark, "Ann, 7 Elm St, 202-555-0101, today"), text="body")
     assert redacted.first().redacted == "Ann, ████████, ████████████, today"
 
 
@@ -74,7 +74,7 @@ def test_a_category_that_no_running_pass_can_serve_is_refused(recognizer, labels
 
 def test_a_lexicon_without_a_usable_term_is_warned_of(spark, lexicon, caplog):
     entries = spark.createDataFrame([(" Ann", "PERSON", 1), ("Lee", "PERSON", 4)], lexicon.schema)
-    Redactor.from_lexicon(entries).redact(documents(spark, MAIL), "id", "body")
+    Redactor.from_lexicon(entries).redact(documents(spark, MAIL), text="body")
     assert "no usable term" in caplog.text
 
 
@@ -83,7 +83,7 @@ def test_a_rule_that_repeats_a_group_matches_a_very_long_stretch_whole(spark):
     docs = documents(spark, f"😀 see {'A1' * 40_000} αβ", None)
     found = detection.detect_rules(docs, "id", rules, "body").select("start_char", "end_char", "rule_id").collect()
     assert found == [(2, 5, 2), (6, 80_006, 1), (80_007, 80_009, 3)]
-    redacted = Redactor(labels=()).with_rules(rules).redact(docs, "id", "body").collect()
+    redacted = Redactor(labels=()).with_rules(rules).redact(docs, text="body").collect()
     assert [row.redacted for row in redacted] == [f"😀 ███ {'█' * 80_000} ██", None]
 
 
@@ -99,7 +99,7 @@ def test_there_are_no_candidates_of_another_kind(spark):
 
 def test_a_lexicon_too_large_to_broadcast_is_joined_with_the_same_result(spark, archive):
     lexicon = Lexicon(read_table(spark, archive.folder, "lexicon"), broadcast_limit=0)
-    redacted = Redactor.from_lexicon(lexicon).redact(read_table(spark, archive.folder, "emails"), "mail_id")
+    redacted = Redactor.from_lexicon(lexicon).redact(read_table(spark, archive.folder, "emails"))
     assert lexicon.local_entries is None
     rows = redacted.collect()
     assert len(rows) == len(archive.emails)
@@ -110,7 +110,7 @@ def test_a_lexicon_too_large_to_broadcast_is_joined_with_the_same_result(spark,
 
 def test_a_very_long_text_is_redacted_to_its_end(spark, lexicon):
     copies = 3_000
-    redacted = Redactor.from_lexicon(lexicon).redact(documents(spark, f"{MAIL}😀", f"{MAIL}😀" * copies), "id", "body")
+    redacted = Redactor.from_lexicon(lexicon).redact(documents(spark, f"{MAIL}😀", f"{MAIL}😀" * copies), text="body")
     short, long = redacted.collect()
     assert long.redacted == short.redacted * copies
     assert (len(long.entities), len(long.tokens)) == (len(short.entities) * copies, len(short.tokens) * copies)

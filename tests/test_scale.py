@@ -48,11 +48,12 @@ def operators(plan):
 def test_the_three_passes_neither_shuffle_nor_repeat_work(spark, odd_archive, tmp_path, plan_of):
     n_files = 2 * spark.sparkContext.defaultParallelism
     read_table(spark, odd_archive.folder, "emails").repartition(n_files).write.parquet(f"{tmp_path}/emails.parquet")
-    redacted = archive_redactor(spark, odd_archive.folder).redact(read_spread(spark, str(tmp_path)), "mail_id")
+    redacted = archive_redactor(spark, odd_archive.folder).redact(read_spread(spark, str(tmp_path)))
     chosen = redacted.where("mailbox = 'ann' AND size(entities) > 0 AND redacted != text").select("redacted")
 
     counts = operators(plan_of(chosen))
-    assert (counts["Exchange"], counts["FileScan"], counts["ArrowEvalPython"]) == (0, 1, 3)
+    assert (counts["Exchange"], counts["FileScan"], counts["ArrowEvalPython"]) == (0, 1, 5)
+    assert Counter(re.findall(r"ArrowEvalPython \[(\w+)", plan_of(chosen))) == {"find_terms": 3, "mask_by_value": 2}
     assert plan_of(chosen).count("regexp_replace(") == 3
     assert "EqualTo(mailbox,ann)" in plan_of(chosen, "formatted")
     assert "ReadSchema: struct<mailbox:string,text:string>" in plan_of(chosen, "formatted")

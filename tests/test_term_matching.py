@@ -1,14 +1,20 @@
 """Terms must be found alike whether a lexicon is broadcast or joined, in any script. The names are made up."""
 
+import re
 import sys
-from collections import namedtuple
+from collections import Counter, namedtuple
+from pathlib import Path
 
 import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from inkmask import Lexicon, Redactor
-from inkmask.operators.term_join import TermJoin
+from inkmask.operators import detection
+from inkmask.operators.pinned import ROW, PinnedRows
+from inkmask.operators.term_join import TermIndex, TermJoin
 from inkmask.operators.term_lookup import term_signatures
 from inkmask.plans import redaction
 from tests.support import naive
@@ -33,8 +39,12 @@ PAIRS = [f"x {one}{gap}{other} met Ann Lee and bob" for one in FRAGMENTS for oth
 
 
 @pytest.fixture(scope="module")
-def redactors(spark):
-    entries = spark.createDataFrame(ENTRIES, "term STRING, label STRING, tier INT").coalesce(1)
+def entries(spark):
+    return spark.createDataFrame(ENTRIES, "term STRING, label STRING, tier INT").coalesce(1)
+
+
+@pytest.fixture(scope="module")
+def redactors(entries):
     return [Redactor.from_lexicon(lexicon) for lexicon in (Lexicon(entries), Lexicon(entries, broadcast_limit=0))]
 
 
@@ -45,10 +55,75 @@ def test_both_paths_redact_like_the_plain_version(spark, redactors, texts):
     docs = spark.createDataFrame(list(enumerate(texts)), "id INT, text STRING").coalesce(2)
     expected = [(outcome.redacted, outcome.entities, outcome.tokens) for outcome in map(plain.run, texts)]
     for redactor in redactors:
-        rows = sorted(redactor.redact(docs, "id").select("id", "redacted", "entities", "tokens").collect())
+        rows = sorted(redactor.redact(docs).select("id", "redacted", "entities", "tokens").collect())
         assert [row[1:] for row in rows] == expected
 
 
+def test_both_paths_agree_on_null_keys_repeated_keys_and_repeated_rows(spark, redactors):
+    texts = ["met Ann Lee here", "nothing here", None, "BOB and Annex, Ann", "met Ann Lee here"]
+    rows, plain = [(key, text) for key in (None, 1, 1) for text in texts], naive.Redaction(ENTRIES)
+    docs = spark.createDataFrame(rows, "id INT, text STRING").coalesce(2)
+    docs = docs.withColumn("a.b c", F.create_map(F.lit(1), "id"))
+    for redactor in redactors:
+        redacted = redactor.redact(docs)
+        assert redacted.columns == ["id", "text", "a.b c", "entities", "redacted", "tokens"]
+        found = Counter(redacted.select("id", "text", "redacted").collect())
+        assert found == Counter((key, text, plain.run(text).redacted) for key, text in rows)
+
+
+def test_three_joined_passes_shuffle_no_text_and_leave_one_copy_of_it(spark, redactors, monkeypatch, capsys):
+    def explaining(write):
+        return lambda writer, *more, **options: writer._df.explain("formatted") or write(writer, *more, **options)
+
+    def copies():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/bucketed-*"))
+
+    for method in ("parquet", "saveAsTable"):
+        monkeypatch.setattr(DataFrameWriter, method, explaining(getattr(DataFrameWriter, method)))
+    before, docs = copies(), spark.range(40, numPartitions=4).selectExpr("'Ann Lee met bob and Ann' AS text")
+    redacted = redactors[1].redact(docs)
+    assert {row.redacted for row in redacted.collect()} == {"███████ met ███ and ███"}
+    redacted.explain("formatted")
+
+    shuffled = re.findall(r"\(\d+\) (?:Broadcast)?Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum("start_char" in columns for columns in shuffled) >= 3
+    assert not re.search("text|redacted|entities|tokens|candidates|phrases", " ".join(shuffled))
+    assert len(copies() - before) == 1 and not spark.catalog.listTables(pattern="inkmask_*")
+
+
+def test_pinned_rows_keep_their_tasks_apart(spark):
+    n_tasks = spark.sparkContext.defaultParallelism
+    pinned = PinnedRows(spark.range(10 * n_tasks, numPartitions=n_tasks))
+    findings = pinned.table.where("id % 2 = 0").select(ROW, F.explode(F.array("id", -F.col("id"))).alias("item"))
+    rows = pinned.with_findings(findings, F.col("item"), "items").withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(i, [] if i % 2 else [-i, i]) for i in range(10 * n_tasks)]
+    assert len(pinned.table.inputFiles()) == n_tasks and set(Counter(row.task for row in rows).values()) == {10}
+
+
+def test_a_filter_of_many_shards_changes_no_tag(spark, entries):
+    lexicon, plain = Lexicon(entries, broadcast_limit=0, shard_bytes=8), naive.Redaction(ENTRIES)
+    docs = spark.createDataFrame(list(enumerate(PAIRS)), "id INT, text STRING").coalesce(2)
+    expected = [(number, *tag) for number, text in enumerate(PAIRS) for tag in plain.tokens(text)]
+    assert sorted(detection.tag_tokens(docs, "id", lexicon).collect()) == expected
+
+
+def test_false_passes_stay_rare_while_the_terms_grow_a_hundredfold(spark):
+    def name(number):
+        return f"concat('N', left(md5(string({number})), 6), ' ', right(md5(string({number})), 6))"
+
+    # Each text has one term and 98 other stretches of two words.
+    text = f"concat_ws(' ', {name('id % 500')}, transform(sequence(1, 49), n -> {name('-50 * id - n')}))"
+    docs, n_shards = spark.range(1_000).selectExpr("id", f"{text} AS text"), []
+    for n_terms in (2_000, 20_000, 200_000):
+        terms = spark.range(n_terms).selectExpr(f"{name('id')} AS term", "'PERSON' AS label")
+        join = TermJoin(TermIndex.build(terms), shard_bytes=4096)
+        passed = dict(join.candidates(docs, "id", "text").groupBy(F.col("start_char") == 0).count().collect())
+        assert passed[True] == 1_000 and passed.get(False, 0) < 0.01 * 98_000
+        n_shards.append(join.sharded_filter.n_shards if join.sharded_filter else 1)
+    assert n_shards == [1, 10, 98]
+    assert join.sharded_filter.shards.select(F.octet_length("words")).distinct().collect() == [(4096,)]
+
+
 def test_names_are_masked_across_a_mailbox_in_any_script(spark, tmp_path):
     names = [(entry.term, "PERSON") for entry in ENTRIES]
     tables = {
@@ -67,7 +142,8 @@ def test_no_character_changes_its_checksum_with_its_case():
 def test_words_that_are_in_no_term_are_dropped_before_any_shuffle(spark, capsys):
     terms = spark.range(5_000).selectExpr("concat('The Firm', md5(string(id))) AS term", "'ORG' AS label")
     text = "concat(repeat(concat('The word', id, ' of '), 20), 'The Firm', md5(string(7 * id)))"
-    candidates = TermJoin(terms).candidates(spark.range(1_000).selectExpr("id", f"{text} AS text"), "id", "text")
+    docs = spark.range(1_000).selectExpr("id", f"{text} AS text")
+    candidates = TermJoin(TermIndex.build(terms)).candidates(docs, "id", "text")
     candidates.explain()
     assert "Exchange" not in capsys.readouterr().out
     assert 715 <= candidates.count() < 800

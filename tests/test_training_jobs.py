@@ -142,5 +142,5 @@ def test_the_tagger_is_the_same_under_any_partitioning_and_can_drive_all_passes(
     together, apart = (WordTagger.train(labelled, {PERSON: PERSON}, with_candidates=True) for labelled in inputs)
     assert len(together.weights) > 0 and together.weights.equals(apart.weights)
     docs = spark.createDataFrame([(1, "X-From: Ann\n"), (2, None), (3, "no candidate")], "id INT, text STRING")
-    redacted = Redactor.from_models(apart.entity_recognizer()).redact(docs, "id").collect()
+    redacted = Redactor.from_models(apart.entity_recognizer()).redact(docs).collect()
     assert [row.redacted for row in redacted] == ["X-From: ███\n", None, "no candidate"]
