@@ -9,6 +9,7 @@ from inkmask.labels import labels_for
 from inkmask.operators.file_jobs import redact_files
 from inkmask.operators.inference import ModelRecognizer
 from inkmask.operators.lexicon import Lexicon
+from inkmask.operators.phrase_table import PhraseTable
 from inkmask.operators.pretrained import OnnxModel
 from inkmask.operators.redactor import Redactor
 from inkmask.sources.tables import KeyedTable, Table
@@ -21,6 +22,7 @@ __all__ = [
     "Lexicon",
     "ModelRecognizer",
     "OnnxModel",
+    "PhraseTable",
     "Redactor",
     "Rule",
     "Table",

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from inkmask.functions.matching import find_spans
 from inkmask.functions.overlaps import resolve_overlaps
 from inkmask.functions.patterns import DATE, DATE_PHRASE, NAME_CANDIDATE, PHONE, Rule
-from inkmask.functions.spans import Labels, select_spans
+from inkmask.functions.spans import select_spans
 from inkmask.labels import ENTITY_LABELS, PERSON, PLACE_LABELS
 from inkmask.operators.lexicon import Lexicon
+from inkmask.operators.phrase_table import PhraseTable
 from inkmask.operators.recognizer import Recognizer
 from inkmask.operators.rows import unnest
+from inkmask.operators.skew import lookup_join
+from inkmask.sources.scratch import materialize
 
 
 def detect_phones(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -41,12 +44,18 @@ def detect_rules(
 
 def tag_persons(docs: DataFrame, key: str, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Whole person names of the lexicon's first tier, the longest winning."""
-    return _tag_terms(docs, key, lexicon, [PERSON], text)
+    return tag_terms(docs, key, lexicon, [PERSON], text)
 
 
 def tag_places(docs: DataFrame, key: str, lexicon: Lexicon, text: str = "text") -> DataFrame:
     """Towns, regions and buildings of the lexicon's first tier, the longest winning."""
-    return _tag_terms(docs, key, lexicon, PLACE_LABELS, text)
+    return tag_terms(docs, key, lexicon, PLACE_LABELS, text)
+
+
+def tag_terms(docs: DataFrame, key: str, lexicon: Lexicon, labels: Collection[str], text: str = "text") -> DataFrame:
+    """Disjoint occurrences of the first tier's terms with some labels: the longer wins, then the earlier."""
+    found = lexicon.matcher([1], labels).annotate(docs.select(key, text), text, "_found")
+    return unnest(found, resolve_overlaps("_found"), key)
 
 
 def tag_tokens(docs: DataFrame, key: str, lexicon: Lexicon, text: str = "text") -> DataFrame:
@@ -56,7 +65,7 @@ def tag_tokens(docs: DataFrame, key: str, lexicon: Lexicon, text: str = "text")
 
 def apply_recognizer(docs: DataFrame, key: str, recognizer: Recognizer, text: str = "text") -> DataFrame:
     """Whatever a recognizer reports, neither selected nor resolved."""
-    return unnest(recognizer.annotate(docs.select(key, text), key, text, "_found"), "_found", key)
+    return unnest(recognizer.annotate(docs.select(key, text), text, "_found"), "_found", key)
 
 
 def name_candidates(docs: DataFrame, key: str, text: str = "text", kind: str = "NAME") -> DataFrame:
@@ -66,26 +75,23 @@ def name_candidates(docs: DataFrame, key: str, text: str = "text", kind: str = "
 
 
 def confirm_candidates(
-    candidates: DataFrame, key: str, recognizer: Recognizer, labels: Labels = ENTITY_LABELS
+    candidates: DataFrame, key: str, recognizer: Recognizer, labels: Collection[str] = ENTITY_LABELS
 ) -> DataFrame:
     """The selected entities inside each row of :func:`name_candidates`, recognised without its context.
 
-    ``candidate_start`` and the entity's offsets are offsets in the document.
+    The recognizer is asked once about each distinct string of the whole table. Give a :class:`PhraseTable` with a
+    path to keep its answers for later runs. ``candidate_start`` and the entity's offsets are offsets in the document.
     """
-    phrases = candidates.select(F.struct(key, "start_char").alias("_candidate"), F.col("surface").alias("_phrase"))
-    found = recognizer.annotate(phrases, "_candidate", "_phrase", "_found")
-    confirmed = F.when(F.size("_found") > 0, select_spans(resolve_overlaps("_found"), labels))
-    origin = F.col("_candidate.start_char")
-    return unnest(found, confirmed, "_candidate").select(
-        F.col("_candidate")[key].alias(key),
-        origin.alias("candidate_start"),
+    table = recognizer if isinstance(recognizer, PhraseTable) else PhraseTable(recognizer)
+    origin = F.col("candidate_start")
+    phrases = materialize(candidates.select(key, "start_char", "surface").toDF("_key", "candidate_start", "phrase"))
+    confirmed = select_spans(resolve_overlaps("spans"), labels)
+    entities = unnest(table.answers(phrases.select("phrase")), confirmed, "phrase")
+    return lookup_join(phrases, entities, "phrase", spread_by="_key").select(
+        F.col("_key").alias(key),
+        origin,
         (origin + F.col("start_char")).alias("start_char"),
         (origin + F.col("end_char")).alias("end_char"),
         "label",
         "surface",
     )
-
-
-def _tag_terms(docs: DataFrame, key: str, lexicon: Lexicon, labels: Collection[str], text: str) -> DataFrame:
-    found = lexicon.matcher([1], labels).annotate(docs.select(key, text), key, text, "_found")
-    return unnest(found, resolve_overlaps("_found"), key)
