@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmask.functions.spans import SPAN_FIELDS, SPANS
 from inkmask.labels import PERSON, TAG_PREFIXES, TOKEN_KINDS
 from inkmask.operators.batches import TextBatch, map_text_batches
 from inkmask.operators.recognizer import BatchRecognizer
@@ -49,11 +50,15 @@ class OnnxModel:
         """Reports each tagged sub-word piece, for the second pass."""
         return self._recognizer(_Network.tags)
 
+    def scored_token_recognizer(self) -> BatchRecognizer:
+        """Like :meth:`token_recognizer`, with the vocabulary's ``piece`` and the tag's probability ``score``."""
+        return self._recognizer(_Network.scored_tags, f"ARRAY<STRUCT<{SPAN_FIELDS}, piece STRING, score DOUBLE>>")
+
     def entity_recognizer(self) -> BatchRecognizer:
         """Reports whole entities, for the first and third pass."""
         return self._recognizer(_Network.entities)
 
-    def _recognizer(self, decode: Callable[[_Network, TextBatch], pa.Array]) -> BatchRecognizer:
+    def _recognizer(self, decode: Callable[[_Network, TextBatch], pa.Array], spans: str = SPANS) -> BatchRecognizer:
         shared = self._shared
 
         def find(texts: pa.Array) -> pa.Array:
@@ -62,7 +67,7 @@ class OnnxModel:
                 loaded.append(_Network(files))
             return map_text_batches(texts, lambda batch: decode(loaded[0], batch))
 
-        return BatchRecognizer(find)
+        return BatchRecognizer(find, spans)
 
 
 class _Window(NamedTuple):
@@ -72,6 +77,16 @@ class _Window(NamedTuple):
     judged: range
 
 
+class _Pieces(NamedTuple):
+    """For every piece of a batch: its offsets, its id, the number of its word, and the network's logits."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    ids: np.ndarray
+    words: np.ndarray
+    logits: np.ndarray
+
+
 class _Network:
     def __init__(self, files: Mapping[str, bytes]):
         import onnxruntime
@@ -98,17 +113,23 @@ class _Network:
         self._context = config.get("context_pieces", positions // 16)
 
     def tags(self, batch: TextBatch) -> pa.Array:
-        starts, ends, _, tags = self._tag_pieces(batch)
-        tagged = np.array([tag.startswith(TAG_PREFIXES) for tag in self._tags])[tags]
-        return batch.spans(starts[tagged], ends[tagged], pa.array(self._tags).take(tags[tagged]))
+        pieces, tags = self._tagged_pieces(batch)
+        return batch.spans(pieces.starts, pieces.ends, tags)
+
+    def scored_tags(self, batch: TextBatch) -> pa.Array:
+        pieces, tags = self._tagged_pieces(batch)
+        entries = np.array([self._tokenizer.id_to_token(number) for number in pieces.ids.tolist()], str)
+        logits = pieces.logits.astype(np.float64)
+        scores = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
+        return batch.spans(pieces.starts, pieces.ends, tags, piece=entries, score=scores)
 
     def entities(self, batch: TextBatch) -> pa.Array:
         """A word takes the tag of its first piece, and inside tags of the same kind extend an entity."""
-        starts, ends, words, tags = self._tag_pieces(batch)
+        starts, ends, _, words, logits = self._read(batch)
         texts = np.searchsorted(batch.text_starts, starts, "right")
         begins_text = np.diff(texts, prepend=-1) != 0
         begins_word = begins_text | (np.diff(words, prepend=-1) != 0)
-        starts, ends, tags = starts[begins_word], ends[np.roll(begins_word, -1)], tags[begins_word]
+        starts, ends, tags = starts[begins_word], ends[np.roll(begins_word, -1)], logits[begins_word].argmax(axis=1)
 
         kinds = np.array([tag[2:] if tag.startswith(TAG_PREFIXES) else "" for tag in self._tags])[tags]
         is_inside = np.array([tag.startswith("I-") for tag in self._tags])[tags]
@@ -117,8 +138,14 @@ class _Network:
         labels = [PERSON if kind == TOKEN_KINDS[PERSON] else kind for kind in kinds[opens].tolist()]
         return batch.spans(starts[opens], ends[closes], labels)
 
-    def _tag_pieces(self, batch: TextBatch) -> tuple[np.ndarray, ...]:
-        """For every piece of the batch: its start, its end, the number of its word, and that of its likeliest tag."""
+    def _tagged_pieces(self, batch: TextBatch) -> tuple[_Pieces, pa.Array]:
+        """The pieces whose likeliest tag is a begin or an inside tag, and those tags."""
+        pieces = self._read(batch)
+        tags = pieces.logits.argmax(axis=1)
+        tagged = np.array([tag.startswith(TAG_PREFIXES) for tag in self._tags])[tags]
+        return _Pieces(*(field[tagged] for field in pieces)), pa.array(self._tags).take(tags[tagged])
+
+    def _read(self, batch: TextBatch) -> _Pieces:
         texts = batch.cut(batch.text_starts[:-1], batch.text_starts[1:] - 1)
         encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
         counts = [len(encoding) for encoding in encodings]
@@ -128,13 +155,14 @@ class _Network:
         starts, ends = edges.reshape(-1, 2).T + batch.text_starts[:-1].repeat(counts)
 
         # Windows of similar length share a call, so that little of it is padding.
-        windows, tags = sorted(self._windows(counts), key=lambda window: len(window.shown)), np.empty(len(ids), int)
+        windows = sorted(self._windows(counts), key=lambda window: len(window.shown))
+        logits = np.empty((len(ids), len(self._tags)), np.float32)
         while windows:
             together = [windows.pop() for _ in range(min(_PIECES_PER_CALL // len(windows[-1].shown), len(windows)))]
             answers = self._run([ids[shown.start : shown.stop] for shown, _ in together])
             for (shown, judged), answer in zip(together, answers):
-                tags[judged.start : judged.stop] = answer[judged.start - shown.start : judged.stop - shown.start]
-        return starts, ends, words, tags
+                logits[judged.start : judged.stop] = answer[judged.start - shown.start : judged.stop - shown.start]
+        return _Pieces(starts, ends, np.array(ids, int), words, logits)
 
     def _windows(self, counts: list[int]) -> Iterator[_Window]:
         """A text that is too long for the network is judged in parts, each with context on both sides."""
@@ -145,7 +173,7 @@ class _Network:
                 yield _Window(range(max(low - self._context, first), min(high + self._context, end)), range(low, high))
 
     def _run(self, sequences: list[list[int]]) -> np.ndarray:
-        """The likeliest tag at each place of the sequences, the first of which is the longest."""
+        """The logits at each place of the sequences, the first of which is the longest."""
         marked = [[*self._opening, *sequence, *self._closing] for sequence in sequences]
         is_real = np.arange(len(marked[0])) < np.array([len(sequence) for sequence in marked])[:, None]
         ids = np.full(is_real.shape, self._padding, np.int64)
@@ -153,4 +181,4 @@ class _Network:
         offered = {"input_ids": ids, "attention_mask": is_real.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
         inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
         logits = self._session.run(None, inputs)[0]
-        return logits[:, len(self._opening) :].argmax(axis=2)
+        return logits[:, len(self._opening) :]

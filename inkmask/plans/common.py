@@ -1,10 +1,11 @@
-"""What the jobs share: the archive's lexicon and redactor, and their output location."""
+"""What the jobs share: the archive's lexicons, networks and redactor, and their output location."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from inkmask.operators.lexicon import Lexicon
+from inkmask.operators.lexicon import BROADCAST_LIMIT_BYTES, Lexicon
+from inkmask.operators.pretrained import OnnxModel
 from inkmask.operators.redactor import Redactor
 from inkmask.sources.archive import read_table
 from inkmask.sources.outputs import replace_output
@@ -19,6 +20,18 @@ def archive_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(read_table(spark, data_dir, "lexicon"))
 
 
+def directory_lexicon(spark: SparkSession, data_dir: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> Lexicon:
+    """The lexicon together with the directory of contacts, addresses and places, which grows with the archive."""
+    entries = read_table(spark, data_dir, "lexicon").drop("added_on")
+    return Lexicon(entries.unionByName(read_table(spark, data_dir, "directory_terms")), broadcast_limit)
+
+
+def archive_networks(spark: SparkSession, data_dir: str) -> tuple[OnnxModel, OnnxModel]:
+    """The pretrained entity recogniser and sub-word tagger, below ``entity/`` and ``token/`` in ``model_files``."""
+    files = read_table(spark, data_dir, "model_files")
+    return tuple(OnnxModel(files.where(files["path"].startswith(kind))) for kind in ("entity/", "token/"))
+
+
 def archive_redactor(spark: SparkSession, data_dir: str) -> Redactor:
     """A redactor for all four categories that uses the archive's lexicon."""
     return Redactor.from_lexicon(archive_lexicon(spark, data_dir))

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.matching import find_spans
 from inkmask.functions.overlaps import resolve_overlaps
+from inkmask.labels import ENTITY_LABELS
 from inkmask.operators import detection
 from inkmask.operators.inference import ModelRecognizer
+from inkmask.operators.lexicon import BROADCAST_LIMIT_BYTES
+from inkmask.operators.phrase_table import PhraseTable
 from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.operators.rules import check_rules, usable_rules
 from inkmask.plans import cue_models
-from inkmask.plans.common import archive_lexicon
+from inkmask.plans.common import archive_lexicon, archive_networks, directory_lexicon
 from inkmask.sources.archive import read_spread, read_table
 
 
@@ -53,6 +56,12 @@ def tag_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.tag_tokens(read_spread(spark, data_dir), "mail_id", archive_lexicon(spark, data_dir))
 
 
+def tag_directory_terms(spark: SparkSession, data_dir: str, broadcast_limit: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Every contact, street address and place of the lexicon or of the directory, which may have any size."""
+    lexicon = directory_lexicon(spark, data_dir, broadcast_limit)
+    return detection.tag_terms(read_spread(spark, data_dir), "mail_id", lexicon, ENTITY_LABELS)
+
+
 def name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capitalised run that might be a name."""
     return detection.name_candidates(read_spread(spark, data_dir), "mail_id")
@@ -64,6 +73,15 @@ def confirm_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection.confirm_candidates(name_candidates(spark, data_dir), "mail_id", recognizer)
 
 
+def confirm_candidates_with_model(spark: SparkSession, data_dir: str, answers_path: str | None = None) -> DataFrame:
+    """The sensitive entities that the pretrained network finds in each name candidate alone.
+
+    It is asked once per distinct candidate. With ``answers_path``, later runs ask only about new ones.
+    """
+    table = PhraseTable(archive_networks(spark, data_dir)[0].entity_recognizer(), answers_path)
+    return detection.confirm_candidates(name_candidates(spark, data_dir), "mail_id", table)
+
+
 def apply_recognizer(
     spark: SparkSession, data_dir: str, model: ModelRecognizer = cue_models.TITLED_NAMES
 ) -> DataFrame:
@@ -87,7 +105,7 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rules_table = read_table(spark, data_dir, "pattern_rules")
     checked = check_rules(rules_table)
-    usable = [rule for rule, status in checked if status == "ok"]
+    usable = [rule for rule, status, _ in checked if status == "ok"]
     mails = with_evaluated(read_spread(spark, data_dir), "matches", find_spans("text", usable, with_rule_id=True))
     mails = with_evaluated(mails, "kept", resolve_overlaps("matches"))
     per_rule = F.transform(
@@ -104,8 +122,8 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("n_matches").alias("n_matches"), F.count("*").alias("n_mails"), F.sum("n_kept").alias("n_kept"))
     )
     statuses = F.map_from_arrays(
-        F.lit([rule.rule_id for rule, _ in checked]).cast("ARRAY<BIGINT>"),
-        F.lit([status for _, status in checked]).cast("ARRAY<STRING>"),
+        F.lit([rule.rule_id for rule, _, _ in checked]).cast("ARRAY<BIGINT>"),
+        F.lit([status for _, status, _ in checked]).cast("ARRAY<STRING>"),
     )
     judged = rules_table.select("rule_id", "label", statuses[F.col("rule_id")].alias("status"))
     return judged.join(hits, "rule_id", "left").fillna(0)

@@ -17,9 +17,10 @@ from inkmask.operators.rows import unnest, with_evaluated
 from inkmask.operators.skew import salted_join
 from inkmask.operators.stored_spans import RANGE_COLUMNS
 from inkmask.operators.tag_merging import merge_tags
-from inkmask.plans.common import output_location, store
+from inkmask.plans.common import archive_networks, output_location, store
 from inkmask.sources.archive import read_spread, read_table
-from inkmask.sources.scratch import materialize
+from inkmask.sources.outputs import Output, replace_outputs
+from inkmask.sources.scratch import materialize, releasing
 
 PREVIEW_CONTEXT = 20
 
@@ -106,8 +107,7 @@ def mask_values_longest_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_reported_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    entities = read_spread(spark, data_dir, "model_entities", by=["mail_id", "surface"])
-    sensitive = entities.where(F.col("label").isin(*ENTITY_LABELS))
+    sensitive = read_table(spark, data_dir, "model_entities").where(F.col("label").isin(*ENTITY_LABELS))
     return stored_spans.with_stored_values(read_spread(spark, data_dir), sensitive, "mail_id")
 
 
@@ -124,8 +124,30 @@ def validate_model_entities(spark: SparkSession, data_dir: str, output: str | No
     output = output_location(spark, output)
     entities, mails = read_spread(spark, data_dir, "model_entities"), read_spread(spark, data_dir)
     checked = materialize(stored_spans.validate_entities(entities, mails, "mail_id"))
-    sound = store(checked.where("status = 'ok'"), f"{output}/entities")
-    return sound.union(store(checked.where("status != 'ok'"), f"{output}/quarantine"))
+    sound, rejected = replace_outputs(
+        Output(checked.where("status = 'ok'"), f"{output}/entities"),
+        Output(checked.where("status != 'ok'"), f"{output}/quarantine"),
+    )
+    return sound.union(rejected)
+
+
+def store_model_annotations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store all that the two pretrained networks find in the original mails, so that later jobs need no model.
+
+    The entities go to the table ``entities`` below ``output``, and the sub-word tags, each with its ``piece`` and
+    ``score``, to ``tags``. Both are replaced together. Returns both tables, told apart by ``model``.
+    """
+    output, (entity_network, token_network) = output_location(spark, output), archive_networks(spark, data_dir)
+    mails = entity_network.entity_recognizer().annotate(read_spread(spark, data_dir), "text", "entities")
+    mails = token_network.scored_token_recognizer().annotate(mails, "text", "tags")
+    with releasing():
+        found = materialize(mails.select("mail_id", "entities", "tags"))
+        tables = (Output(unnest(found, name, "mail_id"), f"{output}/{name}") for name in ("entities", "tags"))
+        entities, tags = replace_outputs(*tables)
+    both = entities.withColumn("model", F.lit("entity")).unionByName(
+        tags.withColumn("model", F.lit("token")), allowMissingColumns=True
+    )
+    return both.select("mail_id", "model", *RANGE_COLUMNS, "surface", "piece", "score")
 
 
 def normalize_model_responses(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

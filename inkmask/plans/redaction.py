@@ -11,43 +11,51 @@ from inkmask.functions.patterns import PHONE
 from inkmask.functions.reports import output_path, span_counts, statistics_block
 from inkmask.labels import PERSON, TOKEN_LABELS, labels_for
 from inkmask.operators.inference import ModelRecognizer
-from inkmask.operators.lexicon import BROADCAST_LIMIT_BYTES, Lexicon
+from inkmask.operators.lexicon import BROADCAST_LIMIT_BYTES
+from inkmask.operators.phrase_table import PhraseTable
 from inkmask.operators.policies import with_policy
-from inkmask.operators.pretrained import OnnxModel
 from inkmask.operators.redactor import Redactor
 from inkmask.operators.rows import with_evaluated
 from inkmask.operators.rules import usable_rules
 from inkmask.operators.skew import salted_join
 from inkmask.operators.stored_spans import stored_entities, stored_tokens, with_stored_ranges
-from inkmask.operators.term_join import TermJoin
+from inkmask.operators.term_join import TermIndex, TermJoin
 from inkmask.plans import cue_models
-from inkmask.plans.common import OUTPUT_FOLDER, archive_lexicon, archive_redactor, output_location, store
+from inkmask.plans.common import (
+    OUTPUT_FOLDER,
+    archive_lexicon,
+    archive_networks,
+    archive_redactor,
+    directory_lexicon,
+    output_location,
+    store,
+)
 from inkmask.sources.archive import read_spread, read_table
-from inkmask.sources.outputs import write_stats
+from inkmask.sources.outputs import Output, check_output_path, check_stats_path, replace_outputs, stats_output
 from inkmask.sources.scratch import materialize, releasing
 
 
 def redact_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first pass alone: rule and lexicon entities, masked by value."""
-    redacted = archive_redactor(spark, data_dir).redact_entities(read_spread(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact_entities(read_spread(spark, data_dir))
     return redacted.select("mail_id", "redacted", *span_counts("entities"))
 
 
 def redact_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The second pass alone: the words of person and place names, masked by offset."""
-    redacted = archive_redactor(spark, data_dir).redact_tokens(read_spread(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact_tokens(read_spread(spark, data_dir))
     return redacted.select("mail_id", "redacted", *span_counts("tokens"))
 
 
 def redact_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The third pass alone: terms confirmed inside capitalised candidates, masked by value."""
-    redacted = archive_redactor(spark, data_dir).redact_names(read_spread(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).redact_names(read_spread(spark, data_dir))
     return redacted.select("mail_id", "redacted")
 
 
 def redact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mail with names, dates, phones and places masked in three passes, and how many were found."""
-    return _with_counts(archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir), "mail_id"))
+    return _with_counts(archive_redactor(spark, data_dir).redact(read_spread(spark, data_dir)))
 
 
 def redact_mail_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -80,24 +88,37 @@ def redact_with_large_lexicon(
 
     The directory grows with the archive. Beyond ``broadcast_limit`` it is joined, and no machine ever holds it.
     """
-    entries = read_table(spark, data_dir, "lexicon").drop("added_on")
-    lexicon = Lexicon(entries.unionByName(read_spread(spark, data_dir, "directory_terms")), broadcast_limit)
-    mails = read_spread(spark, data_dir).select("mail_id", "text")
+    redactor = Redactor.from_lexicon(directory_lexicon(spark, data_dir, broadcast_limit))
     with releasing():
-        return store(_with_counts(Redactor.from_lexicon(lexicon).redact(mails, "mail_id")), output)
+        return store(_with_counts(redactor.redact(read_spread(spark, data_dir).select("mail_id", "text"))), output)
+
+
+def redact_feed_with_directory(
+    spark: SparkSession, data_dir: str, output: str | None = None, broadcast_limit: int = BROADCAST_LIMIT_BYTES
+) -> DataFrame:
+    """Redact and store the raw log of the feed against the lexicon and the directory, one row for each of its rows.
+
+    The log holds replays and several versions of a mail, so it has no key. A redacted copy of it can be kept for
+    audits and replayed into test systems.
+    """
+    redactor = Redactor.from_lexicon(directory_lexicon(spark, data_dir, broadcast_limit))
+    with releasing():
+        redacted = redactor.redact(read_spread(spark, data_dir, "mail_feed"))
+        counted = redacted.select("*", *span_counts("entities", "tokens"))
+        return store(counted.drop("text", "entities", "tokens"), output)
 
 
 def redact_by_policy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Redact and store the archive in one job in which each mailbox has its own categories and labels."""
     mails = with_policy(read_spread(spark, data_dir), read_table(spark, data_dir, "mailbox_policies"))
-    redacted = archive_redactor(spark, data_dir).selecting(F.col("labels")).redact(mails, "mail_id")
+    redacted = archive_redactor(spark, data_dir).selecting(F.col("labels")).redact(mails)
     return store(redacted.select("mail_id", "has_policy", "redacted"), output)
 
 
 def redact_with_custom_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Redact and store the archive with the user's patterns added, to mask addresses or card numbers too."""
     rules = usable_rules(read_table(spark, data_dir, "pattern_rules"))
-    redacted = archive_redactor(spark, data_dir).with_rules(rules).redact(read_spread(spark, data_dir), "mail_id")
+    redacted = archive_redactor(spark, data_dir).with_rules(rules).redact(read_spread(spark, data_dir))
     return store(redacted.select("mail_id", "redacted", *span_counts("entities")), output)
 
 
@@ -115,7 +136,7 @@ def redact_with_stored_models(spark: SparkSession, data_dir: str, output: str |
         archive_lexicon(spark, data_dir).name_recognizer(),
         weak_rules=(),
     )
-    return store(_with_counts(redactor.redact(mails, "mail_id")), output)
+    return store(_with_counts(redactor.redact(mails)), output)
 
 
 def redact_with_supplied_models(
@@ -130,7 +151,7 @@ def redact_with_supplied_models(
     Only the phone and date formats are built in. Date phrases such as "next week" are left to the models.
     """
     redactor = Redactor(entity_model, token_model, entity_model, weak_rules=())
-    return store(_with_counts(redactor.redact(read_spread(spark, data_dir), "mail_id")), output)
+    return store(_with_counts(redactor.redact(read_spread(spark, data_dir))), output)
 
 
 def redact_with_pretrained_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -138,12 +159,24 @@ def redact_with_pretrained_models(spark: SparkSession, data_dir: str, output: st
 
     The mails go to the table ``mails`` below ``output`` and their statistics blocks to ``stats``.
     """
-    output, files = output_location(spark, output), read_table(spark, data_dir, "model_files")
-    entities, tokens = (OnnxModel(files.where(F.col("path").startswith(kind))) for kind in ("entity/", "token/"))
+    output, (entities, tokens) = output_location(spark, output), archive_networks(spark, data_dir)
     redactor = Redactor.from_models(entities.entity_recognizer(), tokens.token_recognizer())
     return _store_with_statistics(redactor, read_spread(spark, data_dir), f"{output}/mails", f"{output}/stats")
 
 
+def redact_with_remembered_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """:func:`redact_with_pretrained_models`, asking the network only once about each name candidate of the archive.
+
+    Its answers are kept in the table ``candidates`` below ``output``, which holds unmasked names. A later run over
+    a grown archive asks only about the candidates that are new.
+    """
+    output, (entities, tokens) = output_location(spark, output), archive_networks(spark, data_dir)
+    remembering = PhraseTable(entities.entity_recognizer(), f"{output}/candidates")
+    redactor = Redactor.from_models(remembering, tokens.token_recognizer())
+    mails = read_spread(spark, data_dir).select("mail_id", "path", "text")
+    return _store_with_statistics(redactor, mails, f"{output}/mails", f"{output}/stats")
+
+
 def redact_document_phones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a phone number, with those masked by value. Needs no lexicon or model."""
     docs = with_evaluated(read_spread(spark, data_dir, "documents"), "phones", find_surfaces("text", PHONE))
@@ -163,7 +196,7 @@ def mask_names_across_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = read_spread(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
     reported = reports.select("mail_id", F.col("surface").alias("term"), "label").hint("merge")
     names = salted_join(reported, mails.drop("text").hint("merge"), "mail_id", spread_by="term")
-    found = TermJoin(names, scope=["owner"]).annotate(mails, "mail_id", "text", "names")
+    found = TermJoin(TermIndex.build(names, scope=["owner"])).annotate(mails, "text", "names")
     redacted = found.withColumn("redacted", mask_spans("text", "names"))
     return redacted.select("mail_id", "redacted", count_changed("text", "redacted").alias("n_masked"))
 
@@ -173,10 +206,11 @@ def _with_counts(redacted: DataFrame) -> DataFrame:
 
 
 def _store_with_statistics(redactor: Redactor, mails: DataFrame, table_path: str, stats_path: str) -> DataFrame:
-    """Redact once, and only then replace the table and the statistics."""
+    """Redact once, and only then replace the table and the statistics, both or neither."""
+    check_output_path(mails.sparkSession, table_path)
+    check_stats_path(mails.sparkSession, stats_path)
     with releasing():
-        redacted = redactor.redact(mails, "mail_id").withColumn("out_path", output_path("path", F.lit(OUTPUT_FOLDER)))
+        redacted = redactor.redact(mails).withColumn("out_path", output_path("path", F.lit(OUTPUT_FOLDER)))
         counts, report = span_counts("entities", "tokens"), statistics_block("out_path").alias("report")
         finished = materialize(redacted.select("mail_id", "redacted", *counts, "out_path", report))
-        write_stats(finished, stats_path)
-        return store(finished, table_path)
+        return replace_outputs(Output(finished, table_path), stats_output(finished, stats_path))[0]

@@ -52,6 +52,13 @@ def test_lexicon_terms(spark, archive, job, labels):
     assert_rows(job(spark, archive.folder), SPAN_ROWS, expected)
 
 
+def test_the_directory_is_tagged_through_the_join(spark, archive):
+    entries = archive.lexicon + archive.directory_terms
+    terms = naive.Terms((e.term, e.label) for e in entries if e.tier == 1 and e.label in naive.SENSITIVE)
+    expected = spans_per_mail(archive, lambda text: naive.resolve(terms.find(text)))
+    assert_rows(detection.tag_directory_terms(spark, archive.folder, broadcast_limit=0), SPAN_ROWS, expected)
+
+
 def test_tag_tokens(spark, archive):
     expected = spans_per_mail(archive, archive.redaction.tokens)
     assert {row[3] for row in expected} == naive.TAGS

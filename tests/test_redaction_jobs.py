@@ -44,6 +44,17 @@ def test_redact_with_large_lexicon(spark, archive, with_directory, broadcast_lim
     )
 
 
+def test_the_log_of_the_feed_is_redacted_row_for_row_through_the_join(spark, archive, with_directory):
+    assert len(set(archive.mail_feed)) < len(archive.mail_feed)
+    stored = redaction.redact_feed_with_directory(spark, archive.folder, broadcast_limit=0)
+    outcomes = [(delivery, with_directory.run(delivery.text)) for delivery in archive.mail_feed]
+    assert_rows(
+        stored.drop("mailbox", "changed_at", "arrived_at"),
+        f"delivery_id bigint, {WITH_COUNTS}",
+        [(*delivery[:2], o.redacted, len(o.entities), len(o.tokens)) for delivery, o in outcomes],
+    )
+
+
 def test_redact_entities(spark, archive):
     outcomes = {mail.mail_id: archive.redaction.run(mail.text) for mail in archive.emails}
     assert_rows(
