@@ -63,10 +63,11 @@ def bag(rows, *columns):
 
 
 def by_sql(name, folder):
-    """The rows of one of the package's SQL statements over the documents of a folder."""
+    """The rows of one of the package's SQL statements over the documents and the benchmark of a folder."""
     with duckdb.connect() as database:
         database.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
-        database.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         return database.execute(resources.files("inkmask.llm").joinpath(f"{name}.sql").read_text()).fetchall()
 
 
