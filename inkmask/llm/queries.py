@@ -16,11 +16,14 @@ from inkmask.llm.decontamination import flag_contaminated
 from inkmask.llm.exact_dedup import DigestIndex
 from inkmask.llm.jaccard_join import near_duplicate_groups
 from inkmask.llm.language_model import score_documents
+from inkmask.llm.lexical_search import SearchIndex
+from inkmask.llm.personal_data import PATTERN_KINDS, find_personal_data, train_personal_data_model
 from inkmask.llm.quality import train_quality_model
 from inkmask.llm.secret_scan import GENERIC_RULES, scan_secrets
 from inkmask.llm.segmentation import sample_segmentations
 from inkmask.llm.sharding import assign_shards
 from inkmask.llm.token_counts import count_tokens
+from inkmask.sources import hadoop
 from inkmask.sources.scratch import scratch_path
 
 PAGE_METADATA = ("lang", "source", "n_chars")
@@ -56,15 +59,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    def listed(secrets: Column) -> Column:
-        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start_char, s.end_char)), ",")
-
     generic = [rule.kind for rule in GENERIC_RULES]
     return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in generic),
-        F.sha2(listed(of_kinds(*generic)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        F.sha2(_listed(of_kinds(*generic)), 256).alias("base_sha256"),
+        _listed(F.col("secrets")).alias("spans"),
     )
 
 
@@ -97,3 +97,38 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of ``benchmark``, even with a few words changed."""
     return flag_contaminated(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str, k: int = 10, index_path: str | None = None) -> DataFrame:
+    """The ``k`` documents that fit each item of ``benchmark`` best by BM25, from an index of all documents."""
+    index = SearchIndex.build(read_documents(spark, data_dir), index_path)
+    return index.search(read_table(spark, data_dir, "benchmark"), k)
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the count of each checked kind of personal data, a digest of their places, and all places.
+
+    A place is written as ``kind:start:end``, and ``n_learned`` of them come from the span model. That also learns
+    names, addresses and phone formats from the reviewed mails of the folder, if it has ``gold_labels``.
+    """
+    docs, reviewed = read_documents(spark, data_dir), None
+    if all(hadoop.exists(spark, f"{data_dir}/{name}.parquet") for name in ("emails", "gold_labels")):
+        labels = read_table(spark, data_dir, "gold_labels").where("fold = 'train'").select("mail_id", "spans")
+        reviewed = read_table(spark, data_dir, "emails").select("mail_id", "text").join(labels, "mail_id")
+    model = train_personal_data_model(read_table(spark, data_dir, "documents"), reviewed)
+    checked = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(name: str, spans: Column, without: Column) -> Column:
+        return (F.size(spans) - F.size(without)).cast("long").alias(f"n_{name}")
+
+    return find_personal_data(docs, model).select(
+        "doc_id",
+        *(count(kind, checked, without=F.array_remove(checked["kind"], kind)) for kind in PATTERN_KINDS),
+        F.sha2(_listed(checked), 256).alias("base_sha256"),
+        _listed(F.col("spans")).alias("spans"),
+        count("learned", F.col("spans"), without=checked),
+    )
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start_char, s.end_char)), ",")
