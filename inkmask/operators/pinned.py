@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from inkmask.sources.scratch import BUCKETED_TABLE, materialize_bucketed
 
 ROW = "_row"
+# Row numbers hold the number of their task above this many bits.
+ROW_BITS = 33
 _HOME = "_home"
 _MAX_BUCKETS = 100_000
-# Row numbers hold the number of their task above this many bits.
-_ROW_BITS = 33
 
 
 class PinnedRows:
@@ -62,5 +62,5 @@ def _home_of_row(spark: SparkSession, n_buckets: int) -> Column:
     """Homes fall into different buckets. Plain task numbers would crowd some buckets and leave a third empty."""
     tried = spark.range(16 * n_buckets, numPartitions=1)
     homes = [str(home) for _, home in tried.groupBy(F.pmod(F.hash("id"), F.lit(n_buckets))).min("id").collect()]
-    task = F.shiftright(ROW, _ROW_BITS).cast("int")
+    task = F.shiftright(ROW, ROW_BITS).cast("int")
     return F.split(F.lit(",".join(homes)), ",").cast("ARRAY<BIGINT>")[task % len(homes)]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from uuid import uuid4
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -22,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_companions: WeakKeyDictionary[SparkSession, dict[frozenset, SparkSession]] = WeakKeyDictionary()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``, which supplies it."""
@@ -29,3 +33,26 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+    """``rows`` such that whatever is computed from them runs with some settings, unless their session names its own.
+
+    That session is not changed, so neither are its other jobs. The rows move to a companion with the same settings.
+    """
+    spark = rows.sparkSession
+    named = spark.conf.getAll
+    if defaults.keys() <= named.keys():
+        return rows
+    settings, companions = frozenset({**defaults, **named}.items()), _companions.setdefault(spark, {})
+    if settings not in companions:
+        companion = spark.newSession()
+        for name, value in settings - companion.conf.getAll.items():
+            companion.conf.set(name, value)
+        companions[settings] = companion
+    # Dropping a view evicts an equal plan from the cache. The filter makes sure that there is none.
+    rows.where("true").createGlobalTempView(view := f"inkmask_{uuid4().hex}")
+    try:
+        return companions[settings].table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

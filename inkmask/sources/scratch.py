@@ -37,15 +37,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_own_folders[shared]}/{name}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table, which cuts their lineage.
 
-    The shuffle files that led up to the table are no longer needed, and are freed at once.
+    The shuffle files that led up to the table are no longer needed, and are freed at once. A column to
+    ``partition_by`` becomes the last one, and a filter on it then opens only the files concerned.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     with _freeing_shuffles(spark):
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
     return _registered(spark.read.schema(rows.schema).parquet(hadoop.literal(path)), path)
 
 
@@ -91,7 +92,7 @@ def without_leftovers(build: Callable[[], DataFrame]) -> DataFrame:
     with releasing() as keep:
         rows = build()
         made = [table for table in _scope.get() if table in _table_paths]
-        read = {file.rsplit("/", 2)[1] for file in rows.inputFiles()} if made else set()
+        read = {folder for file in rows.inputFiles() for folder in file.rsplit("/", 3)[1:3]} if made else set()
         is_read = [posixpath.basename(_table_paths[table]) in read for table in made]
         for number, table in enumerate(made):
             if is_read[number] or not any(is_read[number:]):
