@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from inkmask.operators.bloom import BloomFilter
 from inkmask.sources.archive import spread
+from inkmask.sources.scratch import materialize
 
 _MAX_TASKS = 200_000
 
@@ -35,22 +39,41 @@ def row_handle(key: str, text: str) -> Column:
     return F.concat_ws(":", F.col(key), F.xxhash64(text))
 
 
-def keep_rows(docs: DataFrame, handles: DataFrame, key: str, text: str) -> DataFrame:
-    """One row of ``docs`` for each :func:`row_handle` in the only column of ``handles``.
+def keep_rows(docs: DataFrame, decided: DataFrame, key: str, text: str) -> DataFrame:
+    """The rows of ``docs`` that stay. ``decided`` has the :func:`row_handle` of each row, and whether it is ``kept``.
 
-    Among rows that agree in key and text, the choice depends on their other columns, not on their order.
+    Of rows that agree in key and text one stays at most. Which depends on their other columns, not on their order.
     """
+    fates = decided.groupBy("handle").agg(F.bool_or("kept").alias("stays"), F.count("*").alias("n_rows"))
+    affected = materialize(fates.where("n_rows > 1 OR NOT stays"))
+    suspects, others = _sifted(docs, affected.select("handle"), key, text)
+
     handle, place = unused_name(docs, "handle"), unused_name(docs, "place")
-    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != text]
-    first = F.row_number().over(Window.partitionBy(handle).orderBy(F.struct(*others).cast("string")))
-    distinct = docs.withColumn(handle, row_handle(key, text)).withColumn(place, first).where(F.col(place) == 1)
-    return distinct.join(handles.toDF(handle), handle, "left_semi").drop(handle, place)
+    rest = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != text]
+    first = F.row_number().over(Window.partitionBy(handle).orderBy(F.struct(*rest).cast("string")))
+    distinct = suspects.withColumn(handle, row_handle(key, text)).withColumn(place, first).where(F.col(place) == 1)
+    dropped = affected.where("NOT stays").select(F.col("handle").alias(handle))
+    return others.union(distinct.join(dropped, handle, "left_anti").drop(handle, place))
 
 
 def drop_rows(docs: DataFrame, handles: DataFrame, key: str, text: str) -> DataFrame:
-    """The rows of ``docs`` whose :func:`row_handle` is not in the only column of ``handles``."""
-    handle = unused_name(docs, "handle")
-    return docs.join(handles.toDF(handle), row_handle(key, text) == F.col(handle), "left_anti")
+    """The rows of ``docs`` whose :func:`row_handle` is not in the only column of the stored table ``handles``."""
+    (suspects, others), handle = _sifted(docs, handles, key, text), unused_name(docs, "handle")
+    return others.union(suspects.join(handles.toDF(handle), row_handle(key, text) == F.col(handle), "left_anti"))
+
+
+def _sifted(docs: DataFrame, handles: DataFrame, key: str, text: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``handles``, by a Bloom filter, and the others, which need not be shuffled."""
+    probe = BloomFilter(handles.select(F.xxhash64(handles.columns[0]))).probe
+
+    @F.arrow_udf("BOOLEAN")
+    def may_be_listed(hashes: pa.Array) -> pa.Array:
+        passes = np.zeros(len(hashes), bool)
+        passes[probe(hashes.to_numpy())] = True
+        return pa.array(passes)
+
+    is_suspect = may_be_listed(F.xxhash64(row_handle(key, text)))
+    return docs.where(is_suspect), docs.where(~is_suspect)
 
 
 def group_by_number(rows: DataFrame, number: str, n_groups: int) -> GroupedData:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from uuid import uuid4
@@ -13,13 +13,17 @@ from pyspark.sql import functions as F
 
 from inkmask.llm.corpus import keep_rows, keyed_texts, row_handle
 from inkmask.operators.skew import salted_join
+from inkmask.session import with_defaults
 from inkmask.sources import hadoop
 from inkmask.sources.scratch import materialize, release
 
 # One task merges one bucket. This many digests are about 200 MB.
 DIGESTS_PER_BUCKET = 5_000_000
 _WHITE_SPACE = " \t\n\v\f\r"
-_FOLDER_PREFIX = "buckets-"
+# The folders of the first delivery and of all later ones. Their names end with the number of buckets.
+_BASE, _ADDED = "buckets-", "added-"
+# Without this, Spark sorts a bucket even if it is one sorted file.
+_STORED_ORDER = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
 
 
 def text_digest(text: Column) -> Column:
@@ -31,8 +35,10 @@ def text_digest(text: Column) -> Column:
 class DigestIndex:
     """The digest of every text seen so far with the document that stands for it, as Parquet below ``path``.
 
-    The files are bucketed and sorted by digest, so a delivery is merged with the index and only the delivery is
-    shuffled. The first delivery fixes the number of ``buckets``. Unless it is given, there is one for every
+    The files are bucketed and sorted by digest, so a delivery is merged with the index in one scan, and only the
+    delivery is shuffled. The first delivery is the base, which is merged in its stored order; later ones lie beside it.
+
+    The first delivery also fixes the number of ``buckets``. Unless it is given, there is one for every
     ``digests_per_bucket`` of that delivery, and at least one per shuffle partition. The folder says everything about
     the index: no catalog has to outlive the session. One job adds to an index at a time.
     """
@@ -48,59 +54,78 @@ class DigestIndex:
     @property
     def buckets(self) -> int | None:
         """The number of buckets, or None before the first delivery."""
-        made = [name for name in hadoop.child_names(self.spark, self.path) if name.startswith(_FOLDER_PREFIX)]
-        return int(made[0].removeprefix(_FOLDER_PREFIX)) if made else None
+        made = [name for name in hadoop.child_names(self.spark, self.path) if name.startswith(_BASE)]
+        return int(made[0].removeprefix(_BASE)) if made else None
 
-    def deduplicate(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
+    def deduplicate(
+        self, docs: DataFrame, *, key: str = "doc_id", text: str = "text", supersede: bool = False
+    ) -> DataFrame:
         """Add a delivery to the index, and say for each of its rows whether it stays.
 
-        Texts are equal if they differ only in white space; null, empty and blank texts are all equal. A text that
-        the index holds stays with the document that brought it. Of the rows with a new text, the one with the most
-        characters stays, then that with the smallest key; null keys come last, and of repeated rows one stays.
-        A delivery that is added again gets the same answers, so a job that failed halfway can simply be rerun.
-        Other columns are ignored, and no rows give no rows.
+        Texts of any length are compared whole, and are equal if they differ only in white space; null, empty and blank
+        texts are all equal. A text that the index holds stays with the document that brought it. Of the rows with a
+        new text, the one with the most characters stays, then that with the smallest key; null keys come last, and of
+        repeated rows one stays. A delivery that is added again gets the same answers, so a job that failed halfway can
+        simply be rerun. Other columns are ignored, and no rows give no rows.
+
+        Args:
+            supersede: lets a row take over from an indexed document that it beats by the same order.
 
         Returns:
             ``key``, ``keep_id`` (the key of the row that stays), ``group_size`` (the rows of this delivery with
             that text), ``kept`` and ``text_sha256``.
         """
-        return self._add(docs, key, text).select(
+        return self._add(docs, key, text, supersede).select(
             F.col("doc_id").alias(key), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
         )
 
+    def backfill(self, deliveries: Sequence[DataFrame], *, key: str = "doc_id", text: str = "text") -> DataFrame:
+        """Add deliveries in turn, each superseding the earlier, and answer as :meth:`deduplicate` would for their union.
+
+        So a large corpus can be indexed in parts, and a failure costs only the part that was under way.
+        """
+        answers = (
+            self.deduplicate(docs, key=key, text=text, supersede=True).withColumn("delivery", F.lit(number))
+            for number, docs in enumerate(deliveries)
+        )
+        rows = materialize(reduce(DataFrame.union, answers).drop("group_size"))
+        outcomes = rows.groupBy("text_sha256").agg(
+            F.max_by("keep_id", "delivery").alias("keep_id"),
+            F.count("*").alias("group_size"),
+            F.max(F.when(F.col("kept"), F.col("delivery"))).alias("last_kept"),
+        )
+        settled = salted_join(rows.drop("keep_id"), outcomes, "text_sha256", spread_by=key)
+        return settled.select(key, "keep_id", "group_size", F.expr("kept AND delivery = last_kept AS kept"), "text_sha256")
+
     def drop_duplicates(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Like :meth:`deduplicate`, but return the rows that stay, with all their columns."""
-        return keep_rows(docs, self._add(docs, key, text).where("kept").select("handle"), key, text)
+        return keep_rows(docs, self._add(docs, key, text, supersede=False), key, text)
 
     def copy_to(self, path: str, buckets: int | None = None) -> DigestIndex:
-        """A copy of the index at ``path``, with buckets for its present size and one sorted file in each.
+        """A copy of the index at ``path`` that is all base, with buckets for its present size.
 
         Each delivery adds a file to every bucket and makes the buckets larger, so an index that has grown much merges
         faster as a copy. A copy that failed halfway is completed by calling this again. If ``path`` holds another
         index, the two are merged there, and that one's documents stay. This index is left as it is.
         """
         copy = DigestIndex(self.spark, path, buckets, self._digests_per_bucket)
-        with self.as_table() as table:
-            copy._append_new(self.spark.table(table))
+        entries = self._read(_BASE).union(self._read(_ADDED))
+        best = materialize(entries.groupBy("digest").agg(F.min("entry").alias("claim")))
+        release(best, copy._append_new(best, supersede=False))
         return copy
 
-    @contextmanager
-    def as_table(self) -> Iterator[str]:
-        """The name of an external table over the index. Frames made from it stay valid afterwards."""
-        if (buckets := self.buckets) is None:
-            raise FileNotFoundError(f"There is no index at {self.path}.")
-        name = f"digest_index_{uuid4().hex}"
-        location = self._folder(buckets).replace("\\", "\\\\").replace("'", "\\'")
-        self.spark.sql(
-            f"""CREATE TABLE {name} (digest BINARY, keep_id BIGINT, keep_chars INT) USING parquet
-                CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"""
-        )
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE {name}")
+    def look_up(self, rows: DataFrame) -> DataFrame:
+        """``rows``, whose ``digest`` is unique, with what is ``indexed`` for it: ``keep_id`` and ``keep_chars``, or null.
 
-    def _add(self, docs: DataFrame, key: str, text: str) -> DataFrame:
+        This sort-merge join keeps both outcomes, so that one scan gives the anti-join and the documents of the rest.
+        """
+        base, added = self._read(_BASE), self._read(_ADDED).groupBy("digest").agg(F.min("entry").alias("newer"))
+        joined = with_defaults(rows, _STORED_ORDER).repartition(self.buckets, "digest")
+        for part in (base, added):
+            joined = joined.join(part.hint("merge"), "digest", "left")
+        return joined.withColumn("indexed", F.coalesce("newer", "entry")).drop("newer", "entry")
+
+    def _add(self, docs: DataFrame, key: str, text: str, supersede: bool) -> DataFrame:
         prints = materialize(
             keyed_texts(docs, key, text, row_handle(key, text).alias("handle")).select(
                 F.monotonically_increasing_id().alias("row"),
@@ -110,29 +135,55 @@ class DigestIndex:
                 text_digest(F.col("text")).alias("digest"),
             )
         )
-        rank = F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "handle", "row", "n_chars")
-        groups = materialize(prints.groupBy("digest").agg(F.min(rank).alias("best"), F.count("*").alias("group_size")))
-
-        self._append_new(groups.select("digest", "best.doc_id", "best.n_chars"))
-        with self.as_table() as table:
-            resolved = materialize(groups.join(self.spark.table(table).hint("merge"), "digest"))
+        rank = F.struct(_entry("doc_id", "n_chars").alias("claim"), "handle", "row")
+        groups = prints.groupBy("digest").agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))
+        groups = materialize(groups.selectExpr("digest", "group_size", "best.claim", "best.row AS best_row"))
+        resolved = self._append_new(groups, supersede)
         release(groups)
 
-        is_indexed = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("n_chars") == F.col("keep_chars"))
         decided = salted_join(prints, resolved, "digest", spread_by="row")
-        return decided.withColumn("kept", is_indexed & (F.col("row") == F.col("best.row")))
-
-    def _append_new(self, entries: DataFrame) -> None:
-        """Store those ``entries`` that the index lacks. They have its three columns and distinct digests."""
-        buckets = self.buckets or self._asked_buckets or self._buckets_for(entries.count())
-        hadoop.make_folder(self.spark, self._folder(buckets))
-        with self.as_table() as table:
-            new = entries.join(self.spark.table(table).hint("merge"), "digest", "left_anti")
+        return decided.selectExpr("*", "keeper.keep_id", "keeper = claim AND row = best_row AS kept")
+
+    def _append_new(self, claims: DataFrame, supersede: bool) -> DataFrame:
+        """Store the ``claim`` of each unique ``digest`` that the index lacks. Returns the rows with their ``keeper``."""
+        is_first = self.buckets is None
+        buckets = self.buckets or self._asked_buckets or self._buckets_for(claims.count())
+        hadoop.make_folder(self.spark, f"{self.path}/{_BASE}{buckets}")
+        is_new = F.isnull("indexed") | F.lit(supersede) & (F.col("claim") < F.col("indexed"))
+        keeper = F.when(is_new, F.col("claim")).otherwise(F.col("indexed"))
+        resolved = materialize(self.look_up(claims).withColumns({"is_new": is_new, "keeper": keeper}).drop("indexed"))
+        new = resolved.where("is_new").select("digest", "claim.keep_id", "claim.keep_chars")
+        with self._as_table(_BASE if is_first else _ADDED) as table:
             new.repartition(buckets, "digest").write.insertInto(table)
+        return resolved
+
+    def _read(self, part: str) -> DataFrame:
+        with self._as_table(part) as table:
+            return self.spark.table(table).select("digest", _entry("keep_id", "keep_chars").alias("entry"))
+
+    @contextmanager
+    def _as_table(self, part: str) -> Iterator[str]:
+        """The name of an external table over a part of the index. Frames made from it stay valid afterwards."""
+        if (buckets := self.buckets) is None:
+            raise FileNotFoundError(f"There is no index at {self.path}.")
+        hadoop.make_folder(self.spark, folder := f"{self.path}/{part}{buckets}")
+        name = f"`{self.spark.catalog.currentDatabase()}`.digest_index_{uuid4().hex}"
+        location = folder.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"""CREATE TABLE {name} (digest BINARY, keep_id BIGINT, keep_chars INT) USING parquet
+                CLUSTERED BY (digest) SORTED BY (digest) INTO {buckets} BUCKETS LOCATION '{location}'"""
+        )
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE {name}")
 
     def _buckets_for(self, n_digests: int) -> int:
         partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         return max(partitions, math.ceil(n_digests / self._digests_per_bucket))
 
-    def _folder(self, buckets: int) -> str:
-        return f"{self.path}/{_FOLDER_PREFIX}{buckets}"
+
+def _entry(key: str, n_chars: str) -> Column:
+    """A document as a struct that is the smaller, the better its right to stay."""
+    order = (-F.col(n_chars)).alias("shortness"), F.isnull(key).alias("unnamed")
+    return F.struct(*order, F.col(key).alias("keep_id"), F.col(n_chars).alias("keep_chars"))

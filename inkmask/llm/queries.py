@@ -69,9 +69,15 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_path: str | None = None) -> DataFrame:
-    """Which document stays for each document, after adding all of them to the index at ``index_path`` or a new one."""
+    """Which document stays for each document, by the index at ``index_path`` or a new one.
+
+    All documents are added to it, in two deliveries: first the older half by id, and then the rest.
+    """
+    docs = read_documents(spark, data_dir)
+    [[middle]] = docs.agg(F.percentile_approx("doc_id", 0.5)).collect()
+    is_older = F.coalesce(F.col("doc_id") <= F.lit(middle), F.lit(False))
     index = DigestIndex(spark, index_path or scratch_path(spark, "digests"))
-    return index.deduplicate(read_documents(spark, data_dir))
+    return index.backfill([docs.where(is_older), docs.where(~is_older)])
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, n_shards: int = 256) -> DataFrame:

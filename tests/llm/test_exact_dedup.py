@@ -24,7 +24,7 @@ def test_later_deliveries_are_checked_against_the_stored_index(spark, tmp_path):
         reopened = DigestIndex(spark, str(tmp_path))
         assert bag(reopened.deduplicate(second), "doc_id", "keep_id", "group_size", "kept") == answers
 
-    files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("buckets-2/*.parquet")]
+    files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("*-2/*.parquet")]
     assert sum(map(len, files)) == 4
     assert all(digests == sorted(digests) for digests in files)
     with pytest.raises(ValueError, match="2 buckets"):
@@ -44,14 +44,14 @@ def test_buckets_fit_the_first_delivery_and_a_copy_fits_the_grown_index(spark, t
 
     for _ in range(2):
         copy = index.copy_to(f"{tmp_path}/copy")
-        files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("copy/buckets-14/*.parquet")]
+        files = [pq.read_table(file)["digest"].to_pylist() for file in tmp_path.glob("copy/*-14/*.parquet")]
         assert (len(files), sum(map(len, files))) == (14, 140)
         assert all(digests == sorted(digests) for digests in files)
     decided = copy.deduplicate(delivery(0, 141, id_shift=1000))
     assert bag(decided, "keep_id", "kept") == Counter([*((n, False) for n in range(140)), (1140, True)])
 
 
-def test_odd_rows_and_a_join_that_does_not_shuffle_the_index(spark, tmp_path):
+def test_odd_rows(spark, tmp_path):
     rows = [*odd_rows(), (None, "tie"), (50, "tie")]
     docs, index = documents(spark, rows), DigestIndex(spark, str(tmp_path))
     decided, kept = index.deduplicate(docs), index.drop_duplicates(docs)
@@ -62,10 +62,32 @@ def test_odd_rows_and_a_join_that_does_not_shuffle_the_index(spark, tmp_path):
     )
     assert kept.columns == docs.columns
     assert bag(kept, "doc_id", "text") == Counter(set(rows[3:]) - {(None, "tie")})
-    with index.as_table() as table:
-        delivery = spark.range(9).selectExpr("unhex(md5(string(id))) AS digest")
-        plan = plan_of(delivery.join(spark.table(table).hint("merge"), "digest", "left_anti"))
-    assert "SortMergeJoin" in plan and "Bucketed: true" in plan and plan.count("Exchange") == 1
+
+
+def test_the_index_is_scanned_once_and_its_base_is_neither_shuffled_nor_sorted(spark, tmp_path):
+    index, settings = DigestIndex(spark, str(tmp_path), buckets=3), spark.conf.getAll
+    for first in (0, 50, 100):
+        index.deduplicate(spark.range(first, first + 60).selectExpr("id AS doc_id", "string(id) AS text"))
+    found = index.look_up(spark.range(200).selectExpr("id", "unhex(sha2(string(id), 256)) AS digest"))
+    plan = plan_of(found)
+    assert [plan.count(step) for step in ("SortMergeJoin", "Bucketed: true", "Exchange")] == [2, 2, 1]
+    # One sort is that of the delivery, and the other that of the later additions.
+    assert plan.count("Sort [") == 2
+    assert bag(found, "id", "indexed.keep_id") == Counter((n, n if n < 160 else None) for n in range(200))
+    assert spark.conf.getAll == settings
+
+
+def test_a_backfill_in_any_parts_answers_like_one_delivery(spark, tmp_path):
+    rows = [*odd_rows(), *((n, f"text{' ' * (n * 7 % 3)}{n % 9}") for n in range(60)), (None, "text   1")]
+    at_once = bag(DigestIndex(spark, f"{tmp_path}/whole").deduplicate(documents(spark, rows)))
+    index = DigestIndex(spark, f"{tmp_path}/parts")
+    assert bag(index.backfill([documents(spark, rows[first::4]) for first in (2, 0, 3, 1)])) == at_once
+
+    # A later delivery, also to a copy, is referred to the documents that stayed in the end.
+    later = documents(spark, [(100 + n, f"text     {n}") for n in range(9)])
+    referred = bag(index.copy_to(f"{tmp_path}/copy").deduplicate(later), "keep_id", "kept")
+    assert referred == bag(index.deduplicate(later), "keep_id", "kept")
+    assert set(referred) <= {(doc_id, False) for doc_id, _, _, kept, _ in at_once if kept}
 
 
 def test_no_rows_give_no_rows(spark, tmp_path):
