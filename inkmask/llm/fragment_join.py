@@ -5,16 +5,15 @@ fragment separately, and the partial counts are summed per pair.
 
 Pairs never become rows. Similar sets are packed into blocks of bounded size, a prefix filter finds the pairs of
 blocks that can hold a link, and the partial counts of such a tile are one small matrix. A large group of similar
-sets is thus spread over many tiles, and each gives back at most one row per set. Where two blocks are so alike that
-all their pairs must link, as in a group of close copies, a bound shows this and nothing is counted.
+sets is thus spread over many tiles, and each gives back at most one row per set. Where summaries prove that all pairs
+link, nothing is counted. A group of close copies is one clique, and costs work in proportion to its size; see
+:mod:`inkmask.llm.set_blocks`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from itertools import batched, pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,176 +21,111 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from inkmask.sources.scratch import materialize, release
+from inkmask.llm.set_blocks import PREFIX, ROWS_PER_BATCH, JoinSettings, pack_sets
+from inkmask.operators.skew import lookup_join
+from inkmask.sources.scratch import materialize, releasing
 
-# A rank in the global order has the n-gram's class of frequency above this many bits of its hash.
-HASH_BITS = 57
 _MATRIX_COLUMNS = 4096
-_ROWS_PER_BATCH = 64
 _TILE = ["left", "right", "left_sets", "right_sets"]
-_PREFIX = ("rank", "size", "reach", "spare", "n_sets")
-_BLOCKS = pa.schema(
-    {
-        "block": pa.string(),
-        "sets": pa.list_(pa.struct({"name": pa.string(), "size": pa.int64(), "weight": pa.int64()})),
-        "ranks": pa.list_(pa.list_(pa.int64())),
-        "prefix": pa.struct({name: pa.list_(pa.int64()) for name in _PREFIX}),
-        "summary": pa.struct({"core": pa.list_(pa.int64()), "demand": pa.int64(), "weight": pa.int64()}),
-    }
-)
 _LINKS = pa.schema({"name": pa.string(), "partner": pa.string(), "n_links": pa.int64()})
 
 
-@dataclass(frozen=True)
-class JoinSettings:
-    """Sets link from a Jaccard similarity of ``percent``. The other settings only divide the work."""
-
-    percent: int = 80
-    fragments: int = 8
-    block_sets: int = 256
-    block_grams: int = 1 << 16
-
-    def __post_init__(self) -> None:
-        if not 0 < self.percent <= 100:
-            raise ValueError("The similarity must be above 0 and at most 100 percent.")
-
-    def links[T: (Column, np.ndarray)](self, overlap: T, both_sizes: T) -> T:
-        """Whether two sets link, given the size of their intersection and the sum of their sizes."""
-        return 100 * overlap >= self.percent * (both_sizes - overlap)
-
-
-class _Set(NamedTuple):
-    name: str
-    size: int
-    weight: int
-    anchor: int
-    ranks: np.ndarray
-
-
 def link_sets(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """Rows (``name``, ``partner``, ``n_links``) that connect exactly the sets that links connect.
 
     Each row of ``sets`` has a unique ``name``, a ``weight``, its ``size``, and the sorted ``ranks`` of those of its
     n-grams that other sets may have; the rest count as coming first in the order. The ``n_links`` of a name sum to
-    the weight of all the other sets that it links with.
+    the weight of all the other sets that it links with. Sets may be connected through the name of their clique, which
+    begins with ``#``.
     """
-    blocks = materialize(_blocks(sets, settings))
-    tiles = materialize(_with_certainty(_tiles(blocks), blocks, settings))
-    segments = materialize(_segments(blocks, settings))
-    counted = _counted_links(tiles.where("NOT all_link").select("left", "right"), segments, settings)
-    links = materialize(counted.union(_certain_links(tiles.where("all_link"), blocks)))
-    release(blocks, tiles, segments)
-    return links
-
-
-def _blocks(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """The sets packed into blocks, each named after its first set.
-
-    Any packing is exact. This one needs few tiles: a set's anchor is its first n-gram that is as frequent as its
-    median n-gram, which nearly all sets of a group of near copies have in common.
+    with releasing() as keep:
+        blocks, cliques = pack_sets(sets, settings)
+        summaries = blocks.select("block", "summary").union(cliques)
+        met = materialize(meetings(blocks, settings).distinct())
+        with_cliques = materialize(_with_certainty(met.where("rank IS NOT NULL"), summaries, settings))
+        undecided = met.join(with_cliques.where("all_link"), ["left", "right"], "left_anti")
+        tiles = materialize(_with_certainty(_as_blocks(undecided, blocks), summaries, settings))
+        segments = materialize(_segments(blocks, settings))
+        counted = _counted_links(tiles.where("NOT all_link").select("left", "right"), segments, settings)
+        certain = _certain_links(with_cliques.union(tiles).where("all_link"), blocks, cliques)
+        return keep(materialize(counted.union(certain)))
+
+
+def meetings(blocks: DataFrame, settings: JoinSettings) -> DataFrame:
+    """The rows of the prefix join: cliques or other blocks ``left`` and ``right`` between which there may be a link.
+
+    The first n-gram that two linked sets share must reach the other set in both. In the smaller one it then reaches
+    that set's own size too. Where a clique takes part, that n-gram's ``rank`` tells which of its blocks are concerned.
     """
-
-    def read(batch: pa.RecordBatch) -> Iterator[_Set]:
-        *plain, ranks = batch.columns
-        return map(_Set, *(column.to_pylist() for column in plain), (value.values.to_numpy() for value in ranks))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = _runs((member for batch in batches for member in read(batch)), settings)
-        for some in batched(blocks, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist([_describe_block(block, settings) for block in some], _BLOCKS)
-
-    median_class = F.shiftright(F.get("ranks", F.shiftright(F.size("ranks"), 1)), HASH_BITS)
-    anchor = F.filter("ranks", lambda rank: F.shiftright(rank, HASH_BITS) == median_class)[0]
-    order = ["anchor", F.col("ranks")[0], "name"]
-    anchored = sets.withColumn("anchor", anchor).select(*_Set._fields)
-    return anchored.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, from_arrow_schema(_BLOCKS))
-
-
-def _runs(sets: Iterable[_Set], settings: JoinSettings) -> Iterator[list[_Set]]:
-    """Consecutive sets with one anchor, as many as fit into a block."""
-    run, n_grams = [], 0
-    for member in sets:
-        is_full = len(run) == settings.block_sets or n_grams + member.size > settings.block_grams
-        if run and (is_full or member.anchor != run[0].anchor):
-            yield run
-            run, n_grams = [], 0
-        run.append(member)
-        n_grams += member.size
-    if run:
-        yield run
-
-
-def _describe_block(members: list[_Set], settings: JoinSettings) -> dict:
-    """A row of ``_BLOCKS``. The core is the n-grams that most members have; see :func:`_with_certainty`."""
-    ranks = [member.ranks for member in members]
-    grams, places, counts = np.unique(np.concatenate(ranks), return_inverse=True, return_counts=True)
-    in_core = 2 * counts > len(members)
-    missing = in_core.sum() - np.add.reduceat(in_core[places], np.cumsum([0, *map(len, ranks[:-1])]), dtype=np.int64)
-    demands = (100 + settings.percent) * missing + [settings.percent * member.size for member in members]
-    summary = (grams[in_core], demands.max(), sum(member.weight for member in members))
-    sets, prefix = [member[:3] for member in members], _prefix(members, settings.percent)
-    return {"block": members[0].name, "sets": sets, "ranks": ranks, "prefix": prefix, "summary": summary}
-
-
-def _prefix(members: list[_Set], percent: int) -> tuple[np.ndarray, ...]:
-    """The columns ``_PREFIX`` for each n-gram that can be the first one that a member shares with a linked set.
-
-    That n-gram must leave enough of both sets for the overlap. So each n-gram of a set has a reach: the size of the
-    largest set that could link with it from there. Of the members that have the n-gram, the smallest size, the
-    longest reach, and the most reach to spare beyond a member's own size are kept.
-    """
-    lengths = [max(len(member.ranks) - (member.size * percent - 1) // 100, 0) for member in members]
-    ranks = np.concatenate([member.ranks[:length] for member, length in zip(members, lengths)])
-    remaining = np.concatenate([len(member.ranks) - np.arange(length) for member, length in zip(members, lengths)])
-    order = np.argsort(ranks)
-    sizes = np.repeat([member.size for member in members], lengths)[order]
-    reaches = remaining[order] * (100 + percent) // percent - sizes
-    grams, starts, n_sets = np.unique(ranks[order], return_index=True, return_counts=True)
-    reach, spare = np.maximum.reduceat([reaches, reaches - sizes], starts, axis=1)
-    return grams, np.minimum.reduceat(sizes, starts), reach, spare, n_sets
-
-
-def _tiles(blocks: DataFrame) -> DataFrame:
-    """The pairs of blocks (``left``, ``right``) that can hold a link, each once.
-
-    The first n-gram that two linked sets share must reach the other set in both; see :func:`_prefix`. In the smaller
-    one it then reaches that set's own size too.
-    """
-    entries = F.arrays_zip(*(F.col("prefix")[name].alias(name) for name in _PREFIX))
-    prefixes = blocks.select("block", F.inline(entries))
-    theirs = prefixes.toDF("other", *(f"other_{name}" for name in _PREFIX))
+    widest = {"size": F.min, "reach": F.max, "spare": F.max, "n_sets": F.sum}
+    entries = materialize(
+        _prefix_entries(blocks)
+        .groupBy("rank", F.coalesce("clique", "block").alias("owner"), F.isnotnull("clique").alias("is_clique"))
+        .agg(*(total(name).alias(name) for name, total in widest.items()))
+    )
+    sides = entries.groupBy("rank").agg(F.ceil(F.count("*") / settings.cell_blocks).alias("n_cells"))
+    gridded = lookup_join(entries, materialize(sides.where("n_cells > 1")), "rank", spread_by="owner", how="left")
+    n_cells, cell = F.coalesce("n_cells", F.lit(1)), ["rank", "across", "down"]
+    own_cell, all_cells = F.pmod(F.xxhash64("owner"), n_cells), F.explode(F.sequence(F.lit(0), n_cells - 1))
+    ours = gridded.where("spare >= 0").select("rank", own_cell, all_cells, F.struct("*")).toDF(*cell, "ours")
+    theirs = gridded.select("rank", all_cells, own_cell, F.struct("*")).toDF(*cell, "theirs")
+    # Cells are small going in and large coming out. A stated number of tasks keeps Spark from merging them.
+    n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        prefixes.where("spare >= 0")
+        ours.repartition(n_tasks, *cell)
         .hint("merge")
-        .join(theirs, F.col("rank") == F.col("other_rank"))
-        .where("other_size <= reach AND size <= other_reach AND (block != other OR n_sets > 1)")
-        .select(F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
-        .distinct()
+        .join(theirs.repartition(n_tasks, *cell), cell)
+        .where("theirs.size <= ours.reach AND ours.size <= theirs.reach")
+        .where("ours.owner != theirs.owner OR ours.n_sets > 1 AND NOT ours.is_clique")
+        .selectExpr(
+            "least(ours.owner, theirs.owner) AS left",
+            "greatest(ours.owner, theirs.owner) AS right",
+            "if(ours.is_clique OR theirs.is_clique, rank, NULL) AS rank",
+        )
     )
 
 
-def _with_certainty(tiles: DataFrame, blocks: DataFrame, settings: JoinSettings) -> DataFrame:
-    """Add the weights of both blocks, and ``all_link``: whether each left set is sure to link with each right one.
+def _prefix_entries(blocks: DataFrame) -> DataFrame:
+    entries = F.arrays_zip(*(F.col("prefix")[name].alias(name) for name in PREFIX))
+    return blocks.select("block", "clique", F.inline(entries))
 
-    Two sets share at least what their blocks' cores share, less what each lacks of its core. A block's demand is
-    the most that one of its sets takes away from the margin of a link, by its size and by what it lacks.
-    """
-    summaries = blocks.select("block", "summary")
-    shared = F.size(F.array_intersect("ours.core", "theirs.core")).cast("long")
-    is_met = (100 + settings.percent) * shared >= F.col("ours.demand") + F.col("theirs.demand")
+
+def _as_blocks(met: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Put in place of each clique those of its blocks that have the ``rank`` in their prefix."""
+    members = _prefix_entries(blocks.where("clique IS NOT NULL"))
+    members = materialize(members.selectExpr("struct(clique AS owner, rank) AS entry", "block"))
+    for side, other in (("left", "right"), ("right", "left")):
+        asking = met.withColumn("entry", F.struct(F.col(side).alias("owner"), "rank"))
+        met = lookup_join(asking, members, "entry", spread_by=other, how="left")
+        met = met.select(F.coalesce("block", side).alias(side), other, "rank")
+    return met.selectExpr("least(left, right) AS left", "greatest(left, right) AS right")
+
+
+def _with_certainty(pairs: DataFrame, summaries: DataFrame, settings: JoinSettings) -> DataFrame:
+    """Each pair once, with both weights and ``all_link``: whether each left set is sure to link with each right one."""
+    is_met = settings.meets(F.array_intersect("ours.core", "theirs.core"), F.expr("ours.demand + theirs.demand"))
     return (
-        tiles.join(summaries.toDF("left", "ours"), "left")
+        pairs.select("left", "right")
+        .distinct()
+        .join(summaries.toDF("left", "ours"), "left")
         .join(summaries.toDF("right", "theirs"), "right")
         .select("left", "right", "ours.weight", "theirs.weight", (F.col("left") != F.col("right")) & is_met)
         .toDF("left", "right", "left_weight", "right_weight", "all_link")
     )
 
 
-def _certain_links(tiles: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The rows for tiles in which all pairs link: each set with its own block, and the two blocks with each other."""
-    sides = tiles.selectExpr("stack(2, left, right_weight, right, left_weight) AS (block, weight)")
-    linked = blocks.join(sides.groupBy("block").agg(F.sum("weight").alias("n_links")), "block")
-    return linked.select(F.explode("sets.name"), "block", "n_links").union(tiles.select("left", "right", F.lit(0)))
+def _certain_links(pairs: DataFrame, blocks: DataFrame, cliques: DataFrame) -> DataFrame:
+    """The rows for cliques, and for pairs in which all sets link: each set with its owner, and the pairs themselves."""
+    gains = (
+        pairs.selectExpr("stack(2, left, right_weight, right, left_weight) AS (owner, weight)")
+        .union(cliques.select("clique", "summary.weight"))
+        .groupBy("owner")
+        .agg(F.sum("weight").alias("gain"))
+    )
+    owned = blocks.select("block", "sets", F.explode(F.array_compact(F.array("block", "clique"))).alias("owner"))
+    linked = lookup_join(owned, materialize(gains), "owner", spread_by="block").select("*", F.inline("sets"))
+    of_sets = linked.selectExpr("name", "owner", "gain - if(owner = block, 0, weight)")
+    return of_sets.union(pairs.select("left", "right", F.lit(0)))
 
 
 def _segments(blocks: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -223,7 +157,7 @@ def _counted_links(tiles: DataFrame, segments: DataFrame, settings: JoinSettings
     )
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batched((tile for batch in batches for tile in batch.to_struct_array()), _ROWS_PER_BATCH):
+        for some in batched((tile for batch in batches for tile in batch.to_struct_array()), ROWS_PER_BATCH):
             rows = [row for tile in some for row in _links_of(tile.as_py(), settings)]
             yield pa.RecordBatch.from_pylist(rows, _LINKS)
 
@@ -232,8 +166,8 @@ def _counted_links(tiles: DataFrame, segments: DataFrame, settings: JoinSettings
 
 def _count_partial_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), _ROWS_PER_BATCH):
-            tiles = batch[start : start + _ROWS_PER_BATCH]
+        for start in range(0, len(batch), ROWS_PER_BATCH):
+            tiles = batch[start : start + ROWS_PER_BATCH]
             pairs = zip(tiles["left_segments"], tiles["right_segments"])
             overlaps = pa.array([_overlaps(left.values, right.values).tobytes() for left, right in pairs], pa.binary())
             yield tiles.select(_TILE).append_column("overlaps", overlaps)

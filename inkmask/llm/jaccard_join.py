@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.llm.corpus import keep_rows, keyed_texts, row_handle
-from inkmask.llm.fragment_join import HASH_BITS, JoinSettings, link_sets
+from inkmask.llm.fragment_join import link_sets
+from inkmask.llm.set_blocks import HASH_BITS, JoinSettings
 from inkmask.llm.shingles import FRAGMENT_GRAMS, count_unshared, shingle_sets
 from inkmask.llm.tokens import sliced
 from inkmask.operators.bloom import BloomFilter
@@ -54,7 +55,7 @@ def drop_near_duplicates(
     docs: DataFrame, width: int = 5, settings: JoinSettings = JoinSettings(), *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that :func:`near_duplicate_groups` keeps, with all their columns. Repeated blank rows stay once."""
-    return keep_rows(docs, _groups(docs, width, settings, key, text).where("kept").select("handle"), key, text)
+    return keep_rows(docs, _groups(docs, width, settings, key, text), key, text)
 
 
 def _groups(docs: DataFrame, width: int, settings: JoinSettings, key: str, text: str) -> DataFrame:

@@ -4,10 +4,10 @@ from itertools import combinations
 
 import pytest
 
-from inkmask.llm import queries
+from inkmask.llm import fragment_join, queries
 from inkmask.llm.corpus import keyed_texts
-from inkmask.llm.fragment_join import JoinSettings
 from inkmask.llm.jaccard_join import near_duplicate_groups
+from inkmask.llm.set_blocks import JoinSettings
 from inkmask.llm.shingles import count_unshared
 from tests.llm.corpora import bag, by_sql, documents, made_up_words, odd_rows, words_of
 
@@ -54,7 +54,7 @@ def tangled_corpus():
 
 @pytest.mark.parametrize(
     ("width", "settings"),
-    [(5, JoinSettings(block_sets=7, block_grams=500)), (2, JoinSettings(percent=50, fragments=3))],
+    [(5, JoinSettings(block_sets=7, block_grams=500, cell_blocks=2)), (2, JoinSettings(percent=50, fragments=3))],
 )
 def test_groups_and_links_equal_those_of_all_pairs(spark, width, settings):
     rows = tangled_corpus()
@@ -63,6 +63,28 @@ def test_groups_and_links_equal_those_of_all_pairs(spark, width, settings):
     assert bag(near_duplicate_groups(documents(spark, rows), width, settings)) == expected
 
 
+def test_the_join_grows_in_proportion_to_a_group_of_close_copies(spark, monkeypatch):
+    original, rng, join_rows = made_up_words(400, 7), random.Random(1), []
+
+    def counted_meetings(*arguments):
+        join_rows.append((rows := meetings(*arguments)).count())
+        return rows
+
+    def close_copy(n_copies):
+        # The choice of new words grows with the group, so that the same share of edits is made twice by chance.
+        edits = {place: f"edit{rng.randrange(n_copies // 25)}" for place in rng.sample(range(len(original)), 3)}
+        return " ".join(edits.get(place, word) for place, word in enumerate(original))
+
+    meetings = fragment_join.meetings
+    monkeypatch.setattr(fragment_join, "meetings", counted_meetings)
+    for n_copies in (1000, 4000):
+        docs = documents(spark, [(n, close_copy(n_copies)) for n in range(n_copies)])
+        groups = near_duplicate_groups(docs, settings=JoinSettings(block_sets=16))
+        assert bag(groups, "component_id", "n_links") == {(0, n_copies - 1): n_copies}
+        assert join_rows[-1] < 2 * n_copies
+    assert join_rows[1] <= 4 * join_rows[0] + 1000
+
+
 def test_unshared_counts_are_summed_over_fragments(spark):
     rows = tangled_corpus()
     frequency = Counter(gram for _, text in rows for gram in shingles_of(text))
