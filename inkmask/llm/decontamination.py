@@ -2,79 +2,45 @@
 
 A seed is the hash of the words under the ones of a mask such as ``11101011``; the words under its zeros may
 differ. The seeds of the corpus are joined with those of the benchmark, and the words around each hit are then
-compared. A Bloom filter of the benchmark's seeds drops almost all of the corpus before anything is shuffled.
+compared. A Bloom filter of the benchmark's seeds drops almost all of the corpus before that join.
+
+A seed with the words around it is a *passage*. It is compared once, however many items hold it, and a table of
+those holders then credits each of them. The hits of a boilerplate seed are never gathered: they stay where they were
+found if the benchmark is small enough to broadcast, and are split by document otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.llm.corpus import drop_rows, keyed_texts, row_handle
-from inkmask.llm.tokens import Tokens, byte_classes, hash_windows, sliced, utf8_bytes
+from inkmask.llm.spaced_seeds import SEED_SCHEMA, SpacedSeeds
+from inkmask.llm.tokens import sliced
 from inkmask.operators.bloom import BloomFilter
-from inkmask.sources.scratch import materialize
+from inkmask.operators.skew import lookup_join
+from inkmask.sources.scratch import materialize, releasing
 
-_SEEDS = "doc_id BIGINT, handle STRING, n_words BIGINT, position BIGINT, seed BIGINT, context ARRAY<BIGINT>"
+SEEDS = SpacedSeeds()
 # What stands for a word beyond the ends of a text. The two sides differ, so that such places never agree.
 _BEYOND_DOCUMENT, _BEYOND_ITEM = 0, 1
 
 
-@dataclass(frozen=True)
-class SpacedSeeds:
-    """What counts as an overlap, and the masks that find it.
-
-    A document overlaps an item if, with their words laid side by side, all but ``substitutions`` of ``window``
-    consecutive places agree. An item too short for that must appear whole. One that is shorter than every mask
-    cannot be told from chance, and overlaps nothing. Masks that could miss an overlap are refused.
-    """
-
-    window: int = 13
-    substitutions: int = 2
-    masks: tuple[str, ...] = ("11101011", "11001111")
-
-    def __post_init__(self) -> None:
-        if self.reach + self.window > 63 or any(len(mask) > self.window for mask in self.masks):
-            raise ValueError("The masks must fit into the window, and the words around a hit into 63 bits.")
-        placed = [
-            {shift + place for place in ones}
-            for mask, ones in zip(self.masks, self.ones)
-            for shift in range(self.window - len(mask) + 1)
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(places.isdisjoint(changed) for places in placed):
-                raise ValueError(f"No mask finds a window whose words {changed} are substituted.")
-
-    @property
-    def ones(self) -> list[list[int]]:
-        """For each mask, the places that it reads."""
-        return [[place for place, digit in enumerate(mask) if digit == "1"] for mask in self.masks]
-
-    @property
-    def reach(self) -> int:
-        """How many words before a hit a window that holds it can begin."""
-        return self.window - min(map(len, self.masks))
-
-
-SEEDS = SpacedSeeds()
-
-
 def find_overlaps(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SEEDS, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """One row (``key``, ``item_id``, ``start_word``, ``end_word``) per stretch of a document that overlaps an item.
 
     ``benchmark`` has the columns ``item_id`` and ``text``, and may have any size. Words are runs of letters and
-    digits in any case, counted from 0; the end is exclusive. A passage that several items share is credited to
-    the smallest ``item_id``. Null and empty texts overlap nothing, and repeated rows are listed once.
+    digits in any case, or single characters of a script without spaces. They are counted from 0; the end is exclusive.
+    Every item with a word is looked for, so leave out those that are so short that they stand anywhere by chance.
+    A passage that several items share is listed for each. Texts of any length are read whole, those without words
+    overlap nothing, and repeated rows are listed once.
     """
     overlaps = _overlaps(docs, benchmark, seeds, key, text)
     return overlaps.select(F.col("doc_id").alias(key), "item_id", "start_word", "end_word")
@@ -93,19 +59,21 @@ def flag_contaminated(
         ``item_id`` of that overlap, the smallest on ties.
     """
     length = F.col("end_word") - F.col("start_word")
-    found = (
-        _overlaps(docs, benchmark, seeds, key, text)
-        .groupBy("handle", "item_id")
-        .agg(F.max(length).alias("length"))
-        .groupBy("handle")
-        .agg(
-            F.count("*").alias("n_items"),
-            F.max("length").alias("overlap_words"),
-            F.min_by("item_id", F.struct(-F.col("length"), "item_id")).alias("item_id"),
+    with releasing() as keep:
+        found = (
+            _overlaps(docs, benchmark, seeds, key, text)
+            .groupBy("handle", "item_id")
+            .agg(F.max(length).alias("length"))
+            .groupBy("handle")
+            .agg(
+                F.count("*").alias("n_items"),
+                F.max("length").alias("overlap_words"),
+                F.min_by("item_id", F.struct(-F.col("length"), "item_id")).alias("item_id"),
+            )
         )
-    )
+        found = keep(materialize(found))
     rows = docs.select(F.col(key).alias("doc_id"), row_handle(key, text).alias("handle"))
-    return rows.join(materialize(found), "handle", "left").select(
+    return rows.join(found, "handle", "left").select(
         F.col("doc_id").alias(key),
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -118,15 +86,20 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SEEDS, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """The rows that :func:`flag_contaminated` finds clean, with all their columns."""
-    contaminated = _verified_hits(docs, benchmark, seeds, key, text).select("handle").distinct()
-    return drop_rows(docs, materialize(contaminated), key, text)
+    with releasing() as keep:
+        hits = _verified_hits(docs, _passages(benchmark, seeds), seeds, key, text)
+        contaminated = keep(materialize(hits.select("handle").distinct()))
+    return drop_rows(docs, contaminated, key, text)
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, key: str, text: str) -> DataFrame:
+    passages = _passages(benchmark, seeds)
+    hits = _verified_hits(docs, passages, seeds, key, text)
+    holders = passages.select("passage", "item_id", "item_position")
     verified, context_start = F.col("verified"), F.col("position") - seeds.reach
     return (
-        _verified_hits(docs, benchmark, seeds, key, text)
-        .groupBy("doc_id", "handle", F.col("item.doc_id").alias("item_id"), F.col("position") - F.col("item.position"))
+        lookup_join(hits, holders, "passage", spread_by="handle")
+        .groupBy("doc_id", "handle", "item_id", F.col("position") - F.col("item_position"))
         .agg(
             F.min(context_start + F.bit_count(verified.bitwiseXOR(verified - 1)) - 1).alias("start_word"),
             F.max(context_start + F.length(F.bin(verified))).alias("end_word"),
@@ -134,23 +107,35 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, key: st
     )
 
 
-def _verified_hits(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds, key: str, text: str) -> DataFrame:
-    """The seeds that a document shares with an item and that lie in an overlap, with its ``verified`` places."""
-    needed = F.least("n_words", F.lit(seeds.window - seeds.substitutions))
-    # Equal passages are joined once, however many items or places hold them.
-    known = materialize(
-        _seeds_of(benchmark, "item_id", "text", seeds, _BEYOND_ITEM, lambda hashes: np.arange(len(hashes)))
-        .groupBy("seed", F.col("context").alias("item_context"), needed.alias("needed"))
-        .agg(F.min(F.struct("doc_id", "position")).alias("item"))
+def _passages(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """A stored row per seed of each item, with the name of its ``passage`` and how many words are ``needed``."""
+    lengths = range(1, seeds.window + 1)
+    masks = [[seeds.all_masks.index(mask) for mask in seeds.masks_for(length)] for length in lengths]
+    needed = [length - seeds.tolerated(length) for length in lengths]
+    length = F.least("n_words", F.lit(seeds.window)).cast("int")
+    items, every_mask = keyed_texts(benchmark, "item_id", "text"), range(len(seeds.all_masks))
+    return materialize(
+        _seeds_of(items, seeds, every_mask, _BEYOND_ITEM, lambda hashes: np.arange(len(hashes)))
+        .where(F.array_contains(F.element_at(F.lit(masks), length), F.col("mask")))
+        .withColumnsRenamed({"doc_id": "item_id", "position": "item_position", "context": "item_context"})
+        .withColumn("needed", F.element_at(F.lit(needed), length))
+        .withColumn("passage", F.xxhash64("seed", "item_context", "needed"))
     )
-    wanted = BloomFilter(known.select("seed"))
-    # Stored hits have a known size, so Spark never takes them for smaller than they are.
-    hits = materialize(_seeds_of(docs, key, text, seeds, _BEYOND_DOCUMENT, wanted.probe))
+
+
+def _verified_hits(docs: DataFrame, passages: DataFrame, seeds: SpacedSeeds, key: str, text: str) -> DataFrame:
+    """The seeds that a document shares with a passage and that lie in an overlap, with its ``verified`` places."""
+    known = materialize(passages.select("seed", "passage", "item_context", "needed").distinct())
+    n_seeds, masks = passages.agg(F.count("*"), F.collect_set("mask")).first()
+    wanted = BloomFilter(known.select("seed"), n_seeds)
+    texts = keyed_texts(docs, key, text, row_handle(key, text).alias("handle"))
+    hits = materialize(_seeds_of(texts, seeds, masks, _BEYOND_DOCUMENT, wanted.probe).drop("mask", "n_words"))
     return (
-        hits.join(known, "seed")
+        lookup_join(hits, known, "seed", spread_by="handle")
         .withColumn("agreeing", F.explode(F.array(_agreeing_places(seeds))))
         .withColumn("verified", _verified_places(seeds))
         .where("verified != 0")
+        .select("doc_id", "handle", "position", "passage", "verified")
     )
 
 
@@ -171,37 +156,9 @@ def _verified_places(seeds: SpacedSeeds) -> Column:
 
 
 def _seeds_of(
-    rows: DataFrame, key: str, text: str, seeds: SpacedSeeds, beyond: int, choose: Callable[[np.ndarray], np.ndarray]
+    texts: DataFrame, seeds: SpacedSeeds, masks: Sequence[int], beyond: int, choose: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """The seeds whose positions ``choose`` returns, each with the hashes of the words around it."""
-    around = np.arange(-seeds.reach, seeds.window)
-
     def find_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
-            words = _split_plain_words(batch["text"])
-            hashes, origins = words.hashes_apart(seeds.window, beyond)
-            for number, mask in enumerate(seeds.masks):
-                values = hash_windows(hashes, seeds.ones[number], len(hashes) - seeds.window) + np.uint64(number)
-                places = choose(values)
-                owners = np.maximum(np.searchsorted(origins, places, "right") - 1, 0)
-                positions, n_words = places - origins[owners], words.counts()[owners]
-                inside = (positions >= 0) & (positions + len(mask) <= n_words)
-                places, owners = places[inside], owners[inside]
-                contexts = hashes[places[:, None] + around].ravel().view(np.int64)
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].take(owners),
-                        "handle": batch["handle"].take(owners),
-                        "n_words": n_words[inside],
-                        "position": positions[inside],
-                        "seed": values[places].view(np.int64),
-                        "context": pa.ListArray.from_arrays(np.arange(len(places) + 1) * len(around), contexts),
-                    }
-                )
-
-    return keyed_texts(rows, key, text, row_handle(key, text).alias("handle")).mapInArrow(find_seeds, _SEEDS)
-
-
-def _split_plain_words(texts: pa.Array) -> Tokens:
-    data, offsets = utf8_bytes(pc.utf8_lower(texts))
-    return Tokens.from_runs(data, offsets, byte_classes(data, str.isalnum).view(bool))
+        return (found for batch in sliced(batches) for found in seeds.find(batch, masks, beyond, choose))
+
+    return texts.mapInArrow(find_seeds, f"{texts.drop('text').schema.toDDL()}, {SEED_SCHEMA}")
