@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from itertools import count, pairwise
 
 import numpy as np
@@ -10,11 +11,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from inkmask.llm.tokens import Tokens, binary_array, bounds_of, ranges, starts_character, utf8_bytes
+from inkmask.llm.tokens import Tokens, binary_array, bounds_of, starts_character, utf8_bytes
 
 _BLANK_MARK = "▁"
-# A stretch that some piece could span at every point is cut after this many bytes, which bounds a lattice's depth.
-MAX_CHUNK_BYTES = 256
+# Chunks up to this length advance together, a NumPy step per byte. The few longer ones are walked one by one.
+SHORT_CHUNK_BYTES = 128
 
 
 class Vocabulary:
@@ -55,14 +56,6 @@ class Vocabulary:
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = self._parts[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[offsets] = True
-        chunks = Tokens.from_cuts(data, offsets, cuts)
-        surplus = (chunks.ends - chunks.starts - 1) // MAX_CHUNK_BYTES
-        if not surplus.any():
-            return chunks
-        forced = chunks.starts.repeat(surplus) + MAX_CHUNK_BYTES * ranges(np.ones_like(surplus), surplus)
-        while len(inner := np.flatnonzero(~starts_character(data[forced]))):
-            forced[inner] -= 1
-        cuts[forced] = True
         return Tokens.from_cuts(data, offsets, cuts)
 
     def extend(self, prefixes: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,30 +91,53 @@ class Vocabulary:
 class Lattice:
     """All segmentations of some chunks, with the chance of each next piece given everything that is left to spell.
 
-    A node is a distinct rest of a chunk, so equal words, and equal ends of words, are worked out only once. Node 0
-    is the empty rest. An arc spells one piece; those of node ``n`` are numbered from ``first_arcs[n]`` up to
-    ``first_arcs[n + 1]``, longest first. Arc 0 stands for no arc. A segmentation's probability is proportional to
-    the product of its pieces' probabilities, raised to the power ``alpha``.
+    A node is a rest of a chunk, and node 0 the empty rest. Short chunks share their nodes, so equal words, and equal
+    ends of words, are worked out only once. A chunk that ``is_long`` has a node per byte, and those of all long
+    chunks are the ``long_nodes``, in the order of the text. Where that line is drawn changes no probability.
+
+    An arc spells one piece; those of node ``n`` are numbered from ``first_arcs[n]`` up to ``first_arcs[n + 1]``,
+    longest first. Arc 0 stands for no arc. A segmentation's probability is proportional to the product of its pieces'
+    probabilities, raised to the power ``alpha``.
     """
 
-    def __init__(self, chunks: Tokens, vocabulary: Vocabulary, alpha: float):
-        distinct, _, codes = chunks.distinct
+    def __init__(self, chunks: Tokens, vocabulary: Vocabulary, alpha: float, short_bytes: int = SHORT_CHUNK_BYTES):
+        self.is_long = chunks.ends - chunks.starts > short_bytes
+        distinct, _, codes = chunks.take(np.flatnonzero(~self.is_long)).distinct
         roots, heads, tails, level_bounds = _distinct_rests(distinct)
-        self.roots = roots[codes]
+
+        long_bytes, long_bounds = utf8_bytes(chunks.take(np.flatnonzero(self.is_long)).strings())
+        self.long_nodes = len(heads) + np.arange(len(long_bytes))
+        following = self.long_nodes + 1
+        following[long_bounds[1:] - 1] = 0
+        self.roots = np.empty(len(self.is_long), np.int64)
+        self.roots[~self.is_long], self.roots[self.is_long] = roots[codes], len(heads) + long_bounds[:-1]
+        heads, tails = np.append(heads, long_bytes), np.append(tails, following)
+
         self.origins, self.targets, self.pieces, self.lengths = _arcs(heads, tails, vocabulary)
         self.first_arcs = np.searchsorted(self.origins, np.arange(len(heads) + 1))
+        self.log_chances = self._backward(alpha * vocabulary.weights[self.pieces], level_bounds)
+        running = np.exp(self.log_chances).cumsum()
+        self.thresholds = running - np.append(0, running)[self.first_arcs[self.origins]]
+        self.thresholds[self.first_arcs[1:] - 1] = np.inf
 
-        scores, totals = alpha * vocabulary.weights[self.pieces], np.zeros(len(heads))
+    def _backward(self, scores: np.ndarray, level_bounds: list[int]) -> np.ndarray:
+        """Turn the score of each arc into its log chance, by summing over all ways to go on from the end backwards."""
+        totals = np.zeros(len(self.first_arcs) - 1)
         for low, high in pairwise(level_bounds):
             arcs = slice(self.first_arcs[low], self.first_arcs[high])
             scores[arcs] += totals[self.targets[arcs]]
             totals[low:high] = np.logaddexp.reduceat(scores[arcs], self.first_arcs[low:high] - arcs.start)
-        self.log_chances = scores - totals[self.origins]
-        self.log_chances[0] = 0
 
-        running = np.exp(self.log_chances).cumsum()
-        self.thresholds = running - np.append(0, running)[self.first_arcs[self.origins]]
-        self.thresholds[self.first_arcs[1:] - 1] = np.inf
+        score, total, target, first_arc = map(memoryview, (scores, totals, self.targets, self.first_arcs))
+        for node in reversed(range(level_bounds[-1], len(totals))):
+            so_far = -math.inf
+            for arc in range(first_arc[node], first_arc[node + 1]):
+                score[arc] = whole = score[arc] + total[target[arc]]
+                so_far = max(so_far, whole) + math.log1p(math.exp(-abs(so_far - whole)))
+            total[node] = so_far
+        scores -= totals[self.origins]
+        scores[0] = 0
+        return scores
 
 
 def _distinct_rests(chunks: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from inkmask.llm.corpus import text_or_empty
 from inkmask.llm.pieces import Lattice, Vocabulary
-from inkmask.llm.tokens import Tokens, mix, sliced, spaced
+from inkmask.llm.tokens import Tokens, mix, ranges, sliced, spaced
 
 _SAMPLES = "sample INT, ids ARRAY<INT>, n_pieces INT, log_prob DOUBLE, log_inclusion DOUBLE, round_trip BOOLEAN"
 
@@ -40,8 +40,7 @@ def sample_segmentations(
 
     The noise depends only on ``seed`` and the row's key, so a rerun or a retried task gives the same samples, and
     so does a repeated row. A null key is a key like any other. A null or empty text has one segmentation, without
-    pieces. No piece spans the cuts that a word of over 256 bytes gets. Other columns are ignored, and no rows give
-    no rows.
+    pieces. Texts and words of any length are segmented whole. Other columns are ignored, and no rows give no rows.
 
     Args:
         model_file: a SentencePiece model. Only this process reads it.
@@ -82,7 +81,7 @@ def _sample_batch(
     chunks = vocabulary.chunks(batch["text"])
     lattice = Lattice(chunks, vocabulary, alpha)
     seeds = batch["seed"].to_numpy().view(np.uint64)
-    paths = [_draw_paths(lattice, chunks, mix(seeds + np.uint64(number))) for number in range(samples)]
+    paths = [draw_paths(lattice, chunks, mix(seeds + np.uint64(number))) for number in range(samples)]
     offsets = np.append(chunks.starts, len(chunks.data))[chunks.bounds]
 
     scores = np.full((len(batch), samples, 2), np.nan)
@@ -106,26 +105,43 @@ def _sample_batch(
         yield pa.record_batch(columns).filter(~np.isnan(scores[:, number, 0]))
 
 
-def _draw_paths(lattice: Lattice, chunks: Tokens, seeds: np.ndarray) -> np.ndarray:
-    """One independent segmentation of every text: for each byte, the arc that starts there, or 0."""
+def draw_paths(lattice: Lattice, chunks: Tokens, seeds: np.ndarray) -> np.ndarray:
+    """One independent segmentation of every text: for each byte, the arc that starts there, or 0.
+
+    The noise at a byte depends only on its text's seed and on its offset in that text.
+    """
     path = np.zeros(len(chunks.data), np.int32)
     first_bytes = np.append(chunks.starts, 0)[chunks.bounds[:-1]]
-    counters = (seeds - spaced(first_bytes)).repeat(chunks.counts()) + spaced(chunks.starts)
-    offsets, nodes = chunks.starts, lattice.roots
+    chunk_seeds = (seeds - spaced(first_bytes)).repeat(chunks.counts())
+
+    offsets, nodes, own_seeds = (values[~lattice.is_long] for values in (chunks.starts, lattice.roots, chunk_seeds))
     while len(nodes):
-        counters = mix(counters)
-        draws, arcs = (counters >> 11).view(np.int64) * 2.0**-53, lattice.first_arcs[nodes]
-        passed = np.flatnonzero(draws >= lattice.thresholds[arcs])
-        while len(passed):
-            arcs[passed] += 1
-            passed = passed[draws[passed] >= lattice.thresholds[arcs[passed]]]
-        path[offsets] = arcs
+        path[offsets] = arcs = _draw_arcs(lattice, nodes, own_seeds + spaced(offsets))
         nodes = lattice.targets[arcs]
         going = np.flatnonzero(nodes != 0)
-        offsets, nodes, counters = offsets[going] + lattice.lengths[arcs[going]], nodes[going], counters[going]
+        offsets, nodes, own_seeds = offsets[going] + lattice.lengths[arcs[going]], nodes[going], own_seeds[going]
+
+    # In long chunks an arc is drawn at every byte, and a walk from the first byte keeps those that it steps on.
+    lengths = (chunks.ends - chunks.starts)[lattice.is_long]
+    offsets = ranges(chunks.starts[lattice.is_long], lengths)
+    arcs = _draw_arcs(lattice, lattice.long_nodes, chunk_seeds[lattice.is_long].repeat(lengths) + spaced(offsets))
+    strides, stepped_on, place = memoryview(lattice.lengths[arcs]), np.zeros(len(arcs), bool), 0
+    while place < len(arcs):
+        stepped_on[place] = True
+        place += strides[place]
+    path[offsets[stepped_on]] = arcs[stepped_on]
     return path
 
 
+def _draw_arcs(lattice: Lattice, nodes: np.ndarray, counters: np.ndarray) -> np.ndarray:
+    draws, arcs = (mix(counters) >> 11).view(np.int64) * 2.0**-53, lattice.first_arcs[nodes]
+    passed = np.flatnonzero(draws >= lattice.thresholds[arcs])
+    while len(passed):
+        arcs[passed] += 1
+        passed = passed[draws[passed] >= lattice.thresholds[arcs[passed]]]
+    return arcs
+
+
 class _Sample(NamedTuple):
     """Where a segmentation's pieces start, and minus the log probability of its first 0, 1, 2 and so on pieces."""
 
