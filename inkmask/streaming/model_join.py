@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,46 +11,35 @@ from inkmask.functions.masking import mask_spans
 from inkmask.labels import ENTITY_LABELS
 from inkmask.operators.skew import salted_join
 from inkmask.operators.stored_spans import RANGE_COLUMNS, with_covered_ranges
-from inkmask.sources import hadoop
 from inkmask.sources.tables import KeyedTable
-from inkmask.streaming.job import StreamJob, time_slot
+from inkmask.streaming.inbox import Inbox
+from inkmask.streaming.job import StreamJob
+
+_SHORTEST_PERIOD = timedelta(minutes=10)
 
 
 def mask_with_model_stream(
-    mails: DataFrame,
-    entities: DataFrame,
-    output: str,
-    patience: timedelta = timedelta(hours=1),
-    period: timedelta = timedelta(days=7),
+    mails: DataFrame, entities: DataFrame, output: str, patience: timedelta = timedelta(hours=1), buckets: int = 4
 ) -> StreamJob:
     """Release each mail, masked by offset, once the model has answered within ``patience`` of its receipt.
 
     Masked mails are kept in the table ``released``, and ``quarantine`` says which mails are still held.
-    An answer is timely by its own timestamp, whenever it arrives. A watermark would drop late ones, so
-    both streams land in the table ``inbox`` instead, which holds unmasked text. It has a folder for each
-    ``period`` of event time, which must stay the same across restarts. A batch opens only the folders
-    around its own rows, and writes only the mails that it touches.
+    An answer is timely by its own timestamp, whenever it arrives. A watermark would drop late ones, so both streams
+    land in an :class:`Inbox` instead, which holds unmasked text. A batch reads only about two spans of ``patience``
+    around its own rows, a late row only one of the ``buckets`` of those, and it writes only the mails that it touches.
+    Neither setting may change across restarts.
     """
-    spark, inbox = mails.sparkSession, f"{output}/inbox"
+    spark, period = mails.sparkSession, max(patience, _SHORTEST_PERIOD)
+    inbox = Inbox(f"{output}/inbox", "mail_id", "at", period, buckets)
     released = KeyedTable(spark, f"{output}/released", "mail_id")
     quarantine = KeyedTable(spark, f"{output}/quarantine", "mail_id")
-    within_patience = range(math.ceil(patience / period) + 1)
-
-    def read_inbox(periods: Collection[int], arrived: DataFrame) -> DataFrame:
-        folders = [folder for number in periods if hadoop.exists(spark, folder := f"{inbox}/period={number}")]
-        rows = spark.read.schema(arrived.schema).parquet(*folders) if folders else arrived.limit(0)
-        return rows.join(arrived.select("mail_id").distinct(), "mail_id", "left_semi")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        timed = batch.where("at IS NOT NULL").withColumn("period", time_slot("at", period))
         # A replayed batch is added again, which is harmless: repeated rows mask nothing more.
-        timed.hint("rebalance", "period").write.partitionBy("period").mode("append").parquet(inbox)
-        touched = [number for (number,) in timed.select("period").distinct().collect()]
-        of_mails = {number - back for number in touched for back in within_patience}
-        of_answers = {number + on for number in of_mails for on in within_patience}
+        of_mails = inbox.shifted(inbox.add(batch), (-1, 0))
         answered = _mask_answered(
-            read_inbox(of_mails, batch).where("is_mail").select("mail_id", "at", "text").distinct(),
-            read_inbox(of_answers, batch).where("NOT is_mail").drop("text"),
+            inbox.read(of_mails, batch).where("is_mail").select("mail_id", "at", "text").distinct(),
+            inbox.read(inbox.shifted(of_mails, (0, 1)), batch).where("NOT is_mail").drop("text"),
             patience,
         )
         just_released = released.upsert(answered, batch_id).selectExpr("mail_id", "false AS is_held")

@@ -134,29 +134,62 @@ def test_mask_with_model_stream(archive, stream_of, tmp_path):
     assert_rows(after_a_crash(job), "mail_id bigint, status string, redacted string", expected)
 
 
-@pytest.mark.parametrize("name", ["upsert_feed", "watch_leaks", "mask_with_model_stream"])
-def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, monkeypatch, name):
-    def stream(table):
-        return streaming.read_stream(spark, str(tmp_path), table)
-
-    phones, output, opened = Redactor(labels=labels_for(phones=True)), tmp_path / "output", set()
-    inputs = {
-        "upsert_feed": (stream("mail_feed"), phones),
-        "watch_leaks": (stream("legacy_outputs"), phones),
-        "mask_with_model_stream": (stream("emails"), stream("model_entities")),
-    }
-    job = getattr(streaming, name)(*inputs[name], str(output))
+@pytest.fixture
+def opened(monkeypatch):
+    """The files of all tables that have been read."""
+    files = set()
 
     def watched(read):
         def read_and_note(*arguments, **options):
             table = read(*arguments, **options)
-            opened.update(file.removeprefix("file://") for file in table.inputFiles())
+            files.update(file.removeprefix("file://") for file in table.inputFiles())
             return table
 
         return read_and_note
 
     for method in ("load", "parquet"):
         monkeypatch.setattr(DataFrameReader, method, watched(getattr(DataFrameReader, method)))
+    return files
+
+
+def test_batches_minutes_apart_read_a_bounded_past_and_late_rows_still_count(spark, tmp_path, opened):
+    mails, entities = (streaming.read_stream(spark, str(tmp_path), name) for name in ("emails", "model_entities"))
+    job = streaming.mask_with_model_stream(mails, entities, f"{tmp_path}/output", patience=timedelta(minutes=10))
+    start, rows_read = datetime(2020, 1, 1), []
+
+    def mail(number):
+        return number, True, start + timedelta(seconds=10 * number), "Ann Lee", None, None, None
+
+    def answer(number):
+        return number, False, mail(number)[2] + timedelta(minutes=5), None, 0, 3, "PERSON"
+
+    def store(rows):
+        opened.clear()
+        job.store_batch(spark.createDataFrame(rows, job.stream.schema.toNullable()).coalesce(1), len(rows_read))
+        rows_read.append(sum(pq.read_metadata(file).num_rows for file in opened if "/inbox/" in file))
+
+    # Every five minutes, thirty mails and the answers to the thirty before. The answer to mail 7 is held up.
+    for first in range(0, 240, 30):
+        store([*map(mail, range(first, first + 30)), *(answer(n) for n in range(first - 30, first) if n != 7)])
+    store([answer(7)])
+    assert rows_read[4:6] == rows_read[6:8] and max(rows_read) <= 4 * 60
+    assert rows_read[8] < max(rows_read) / 2
+    expected = [(n, "released", "███ Lee") if n < 210 else (n, "held", None) for n in range(240)]
+    assert_rows(job.result(), "mail_id bigint, status string, redacted string", expected)
+
+
+@pytest.mark.parametrize("name", ["upsert_feed", "watch_leaks", "mask_with_model_stream"])
+def test_the_work_of_a_batch_does_not_grow_with_the_batches_before_it(spark, tmp_path, opened, name):
+    def stream(table):
+        return streaming.read_stream(spark, str(tmp_path), table)
+
+    phones, output = Redactor(labels=labels_for(phones=True)), tmp_path / "output"
+    inputs = {
+        "upsert_feed": (stream("mail_feed"), phones),
+        "watch_leaks": (stream("legacy_outputs"), phones),
+        "mask_with_model_stream": (stream("emails"), stream("model_entities")),
+    }
+    job = getattr(streaming, name)(*inputs[name], str(output))
 
     work = []
     for batch_id in range(6):
