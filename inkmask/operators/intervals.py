@@ -23,36 +23,56 @@ def count_overlaps(ranges: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     probes = ranges.withColumn("range", F.struct("*")).selectExpr(
         *keys, "explode(array(start_char, end_char)) AS at", "0 AS started", "0 AS ended", "range"
     )
-    totals = _totals_at(probes, marks, keys, ["started", "ended"], F.sum, operator.add)
+    totals = _totals_at(_together(probes, marks), keys, ["started", "ended"], F.sum, operator.add)
     n_overlaps = F.max("started") - F.min("ended")
     return totals.groupBy("range").agg(n_overlaps.alias("n_overlaps")).select("range.*", "n_overlaps")
 
 
+def count_overlaps_by_kind(ranges: DataFrame, keys: Sequence[str], kinds: Sequence[Column]) -> DataFrame:
+    """Distinct ``ranges`` with the array ``n_overlaps``, from one sweep over themselves.
+
+    It says for each of some conditions how many ranges of the same keys meet it and share a position.
+    """
+    is_start, started, ended = F.col("at") % 2 == 1, {}, {}
+    for number, kind in enumerate(kinds):
+        started[f"started_{number}"] = F.when(kind & is_start, 1).otherwise(0)
+        ended[f"ended_{number}"] = F.when(kind & ~is_start, 1).otherwise(0)
+    # Ranges that only touch do not overlap, so at one offset the ends come before the starts.
+    edges = ranges.withColumn("range", F.struct("*"))
+    edges = edges.withColumn("at", F.expr("explode(array(2L * start_char + 1, 2L * end_char))"))
+    edges = edges.withColumns(started | ended).select(*keys, "at", "range", *started, *ended)
+    totals = _totals_at(edges, keys, [*started, *ended], F.sum, operator.add)
+    n_overlaps = F.array(*(F.max(begun) - F.min(over) for begun, over in zip(started, ended)))
+    return totals.groupBy("range").agg(n_overlaps.alias("n_overlaps")).select("range.*", "n_overlaps")
+
+
 def with_enclosed(ranges: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``ranges`` with ``enclosed``: whether one of the ``others`` of their keys holds the whole range."""
     marks = others.selectExpr(*keys, "start_char AS at", "end_char AS furthest")
     probes = ranges.withColumn("range", F.struct("*")).selectExpr(
         *keys, "start_char AS at", "start_char AS furthest", "range"
     )
-    totals = _totals_at(probes, marks, keys, ["furthest"], F.max, F.greatest)
+    totals = _totals_at(_together(probes, marks), keys, ["furthest"], F.max, F.greatest)
     return totals.selectExpr("range.*", "furthest >= range.end_char AS enclosed")
 
 
+def _together(probes: DataFrame, marks: DataFrame) -> DataFrame:
+    return probes.unionByName(marks, allowMissingColumns=True)
+
+
 def _totals_at(
-    probes: DataFrame,
-    marks: DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
     total: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Each probe's ``range``, with the ``total`` of the ``values`` of all rows up to and at its offset ``at``.
+    """Each ``range`` that is not null, with the ``total`` of the ``values`` of all rows up to and at its offset ``at``.
 
     Totals run within short blocks of text, which spreads a crowded document over many tasks. A window over one
     row per block carries them across the borders.
     """
-    rows = probes.unionByName(marks, allowMissingColumns=True).withColumn("block", F.shiftright("at", _BLOCK_BITS))
-    rows = rows.repartition(*keys, "block")
+    rows = rows.withColumn("block", F.shiftright("at", _BLOCK_BITS)).repartition(*keys, "block")
     so_far = Window.partitionBy(*keys, "block").orderBy("at")
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

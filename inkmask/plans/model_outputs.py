@@ -10,7 +10,7 @@ from inkmask.functions.patterns import FORMAT_RULES
 from inkmask.functions.responses import parse_response
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_LABELS
 from inkmask.operators import stored_spans
-from inkmask.operators.intervals import count_overlaps
+from inkmask.operators.intervals import count_overlaps, count_overlaps_by_kind
 from inkmask.operators.pages import with_pages
 from inkmask.operators.policies import with_policy
 from inkmask.operators.rows import unnest, with_evaluated
@@ -163,27 +163,41 @@ def normalize_model_responses(spark: SparkSession, data_dir: str, output: str |
     return items.select("trial_id", "item_no", "mail_id", "model", "shape", *RANGE_COLUMNS)
 
 
-def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_agreement(spark: SparkSession, data_dir: str, counted_labels: int = 16) -> DataFrame:
     """The entity model's labels cross-tabulated against the tagger's, over the spans that overlap.
 
-    A span that only one of the two found is counted against a null label.
+    A span that only one of the two found is counted against a null label. Pairs are never formed: one sweep along
+    each mail keeps a total for each of the tagger's most frequent ``counted_labels``. Should it have more, a second
+    sweep counts those, so the number does not change the result.
     """
     entities, tags = (
         materialize(stored_spans.distinct_ranges(read_spread(spark, data_dir, table), "mail_id"))
         for table in ("model_entities", "token_tags")
     )
-    tags = tags.withColumnRenamed("label", "token_label")
+    frequent = [label for label, _ in tags.groupBy("label").count().orderBy(F.desc("count")).take(counted_labels + 1)]
+    labels, tags = frequent[:counted_labels], tags.withColumnRenamed("label", "token_label")
     entities = entities.withColumnRenamed("label", "entity_label")
 
-    # Pairs are only counted: for each entity, once against each of the tagger's labels in its mail.
-    labels = tags.groupBy("mail_id").agg(F.collect_set("token_label").alias("token_label"))
-    against_labels = salted_join(entities, labels, "mail_id", "start_char").withColumn(
-        "token_label", F.explode("token_label")
-    )
-    tallies = count_overlaps(against_labels, tags, ["mail_id", "token_label"]).where("n_overlaps > 0")
-    for own, others in ((entities, tags), (tags, entities)):
-        alone = count_overlaps(own, others, ["mail_id"]).where("n_overlaps = 0")
-        tallies = tallies.unionByName(alone, allowMissingColumns=True)
-    return tallies.groupBy("entity_label", "token_label").agg(
-        F.sum(F.greatest("n_overlaps", F.lit(1))).alias("n_pairs"), F.count_distinct("mail_id").alias("n_mails")
+    is_entity, n_overlaps = F.isnotnull("entity_label"), F.col("n_overlaps")
+    kinds = [is_entity, ~is_entity, *(F.col("token_label") == label for label in labels)]
+    counted = count_overlaps_by_kind(entities.unionByName(tags, allowMissingColumns=True), ["mail_id"], kinds)
+    is_alone = n_overlaps[is_entity.cast("int")] == 0
+    cells = [(F.col("token_label"), is_alone.cast("long"))]
+    cells += [(F.lit(label), F.when(is_entity, n_overlaps[place])) for place, label in enumerate(labels, 2)]
+    listed = F.array(*(F.struct(label.alias("token_label"), count.alias("n_overlaps")) for label, count in cells))
+    tallies = counted.select("mail_id", "entity_label", F.inline(listed))
+    if labels != frequent:
+        tallies = tallies.union(_count_per_label(entities, tags.where(~F.col("token_label").isin(labels))))
+    return (
+        tallies.where("n_overlaps > 0")
+        .groupBy("entity_label", "token_label")
+        .agg(F.sum("n_overlaps").alias("n_pairs"), F.count_distinct("mail_id").alias("n_mails"))
     )
+
+
+def _count_per_label(entities: DataFrame, tags: DataFrame) -> DataFrame:
+    """Each entity once for each label of the tags in its mail, with the number of those that it overlaps."""
+    labels = tags.groupBy("mail_id").agg(F.collect_set("token_label").alias("token_label"))
+    probes = salted_join(entities, labels, "mail_id", "start_char").withColumn("token_label", F.explode("token_label"))
+    counted = count_overlaps(probes, tags, ["mail_id", "token_label"])
+    return counted.select("mail_id", "entity_label", "token_label", "n_overlaps")

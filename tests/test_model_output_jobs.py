@@ -1,5 +1,7 @@
 from collections import Counter, defaultdict
 
+import pytest
+
 from inkmask.plans import model_outputs
 from tests.support import naive
 from tests.support.archive import assert_rows, parse_response, valid_ranges
@@ -142,7 +144,8 @@ def test_normalize_model_responses(spark, archive, tmp_path):
     )
 
 
-def test_model_agreement(spark, archive):
+@pytest.mark.parametrize("counted_labels", [2, 64])
+def test_model_agreement(spark, archive, counted_labels):
     mails_of = defaultdict(list)
     for mail_id in {*archive.entities_of, *archive.tags_of}:
         entities, tags = valid_ranges(archive.entities_of[mail_id]), valid_ranges(archive.tags_of[mail_id])
@@ -153,7 +156,7 @@ def test_model_agreement(spark, archive):
             if not any(naive.overlap(entity, tag) for entity in entities):
                 mails_of[None, tag[2]].append(mail_id)
     assert_rows(
-        model_outputs.model_agreement(spark, archive.folder),
+        model_outputs.model_agreement(spark, archive.folder, counted_labels),
         "entity_label string, token_label string, n_pairs bigint, n_mails bigint",
         [(*labels, len(mails), len(set(mails))) for labels, mails in mails_of.items()],
     )
