@@ -1,151 +1,180 @@
 """Formatting a table of conversation turns as training text with a loss mask.
 
-No conversation is ever gathered in one place. Its turns are cut into blocks, and the template's state machine
-runs through each block from every state at once. Chaining these short summaries gives the state in which each
-block really begins, and then all blocks are formatted in parallel.
+No conversation is ever gathered in one place. The turns are sorted into ranges, which may divide a conversation, and
+stay there. The template's state machine runs through each block of their roles from every state at once. Chaining
+these short summaries gives the state in which each block really begins. All of this uses built-in functions; only
+reading the output back runs in Python.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from hashlib import sha256
-from itertools import batched, chain, groupby
-from typing import Any
+from itertools import batched, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from inkmask.llm.chat_template import INSTRUCT_TEMPLATE, START, ChatTemplate, unescape
+from inkmask.llm.chat_template import INSTRUCT_TEMPLATE, REJECTED, START, ChatTemplate, unescape
 from inkmask.llm.corpus import text_or_empty
+from inkmask.llm.running import in_ranges
+from inkmask.operators.pinned import ROW, ROW_BITS, PinnedRows
+from inkmask.sources.scratch import materialize
 
-Record = dict[str, Any]
-Step = Callable[[Iterator[Record]], Iterator[Record]]
-
-_SUMMARIES = "conv_id BIGINT, block BIGINT, n_turns BIGINT, exits ARRAY<STRING>"
-_ENTRIES = "conv_id BIGINT, block BIGINT, n_turns BIGINT, first_position BIGINT, entry STRING, exit STRING"
-_SEGMENTS = "ARRAY<STRUCT<text STRING, loss BOOLEAN>>"
-_TURNS = f"conv_id BIGINT, position BIGINT, n_turns BIGINT, state STRING, valid BOOLEAN, segments {_SEGMENTS}"
 _DIGEST = """digest STRUCT<
     n_turns BIGINT, turns_sha256 STRING, loss_chars BIGINT, loss_sha256 STRING, formatted_chars BIGINT, valid BOOLEAN
 >"""
-_LAST_TURN = (1 << 63) - 1
-_BATCH_ROWS = 1024
+_DIGESTS_PER_BATCH = 10_000
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE, block_turns: int = 1024) -> DataFrame:
-    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, giving one row for each.
+    """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``, giving one row for each. Texts are shuffled once.
 
     Turns are ordered by ``turn``, nulls last, and ties by role and then text. A repeated row is a further turn.
-    Null roles and texts are empty, and the rows with a null ``conv_id`` are one conversation. A conversation whose
-    roles are out of order is still formatted whole, but is not ``valid``. Other columns are ignored, and no rows
-    give no rows.
+    Null roles and texts are empty, and the rows with a null ``conv_id`` are one conversation. Texts and conversations
+    of any length are formatted whole. So is a conversation whose roles are out of order, but it is not ``valid``.
+    Other columns are ignored, and no rows give no rows.
+
+    Args:
+        block_turns: the most turns that are summed up in one row. It does not change the result.
 
     Returns:
         ``conv_id``, ``position`` (from 0), the machine's ``state`` after the turn, ``n_turns`` and ``valid`` (of the
         whole conversation), and ``segments`` of ``text`` and ``loss``. In order they make the training text.
     """
-    rows = turns.select(
-        F.col("conv_id").cast("long"),
-        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
-        text_or_empty("role").alias("role"),
-        text_or_empty("text").alias("text"),
-    ).withColumn("block", F.expr(f"turn DIV {block_turns:d}"))
-
-    def emit(block: Iterable[Record]) -> Iterator[Record]:
-        state = None
-        for number, turn in enumerate(block):
-            state, position = template.step(state or turn["entry"], turn["role"]), turn["first_position"] + number
-            segments = template.emit(turn["role"], turn["text"], position == 0)
-            yield turn | {"position": position, "state": state, "segments": segments}
-
-    # As a struct, a null id joins too. The join keeps each block in its task, so the texts are shuffled once.
-    place = F.struct("conv_id", "block")
-    entries = _block_entries(rows.drop("text"), template).withColumn("place", place).drop("conv_id", "block")
-    entered = rows.withColumn("place", place).repartition("place").join(entries, "place")
-    return _map_runs(entered.sortWithinPartitions("place", "turn", "role", "text"), ["place"], emit, _TURNS)
+    columns = F.col("conv_id").cast("long"), "turn", text_or_empty("role"), text_or_empty("text")
+    rows = turns.select(*columns).toDF("conv_id", "turn", "role", "text")
+    pinned = PinnedRows(in_ranges(rows, "conv_id", [F.asc_nulls_last("turn"), "role"], "text").drop("turn"))
+
+    states = template.states
+    exits = F.lit([states.index(REJECTED)] * len(states))
+    for role in template.formats:
+        after = [states.index(template.step(state, role)) for state in states]
+        exits = F.when(F.col("role") == role, F.lit(after)).otherwise(exits)
+    # As a struct, a null id joins too.
+    steps = pinned.table.select(F.struct("conv_id"), ROW, F.lit(1).cast("long"), exits)
+    block_bits = min(block_turns.bit_length() - 1, ROW_BITS)
+    trace = _trace(steps, states.index(START), [block_bits, ROW_BITS - block_bits, 63 - ROW_BITS])
+
+    traced = pinned.with_findings(trace.withColumnRenamed("place", ROW), F.struct("after", "final"), "found")
+    after, final = F.col("found")[0]["after"], F.col("found")[0]["final"]
+    return traced.select(
+        "conv_id",
+        (after["n_turns"] - 1).alias("position"),
+        final["n_turns"].alias("n_turns"),
+        F.lit(states)[after["state"]].alias("state"),
+        F.lit(states)[final["state"]].isin(*template.accepting).alias("valid"),
+        template.emit(F.col("role"), F.col("text"), after["n_turns"] == 1).alias("segments"),
+    )
 
 
 def digest_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCT_TEMPLATE) -> DataFrame:
     """Read the output of :func:`format_chats` back, into digests that can be held against its input.
 
-    ``turns_sha256`` covers role, line feed, text and line feed of each turn, as parsed from the formatted text.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the loss mask. A conversation whose turns lie
-    together is digested where it is. A digest is sequential by nature, so any other streams through one task.
+    Each conversation's text is joined and parsed by its markers alone, which fails if a text poses as one.
+    ``turns_sha256`` covers role, line feed, text and line feed of each turn found. ``loss_chars`` and ``loss_sha256``
+    cover the unescaped text under the loss mask. A conversation whose turns lie together is digested where it is.
+    A digest is sequential by nature, so any other streams through one task.
     """
+    learned = F.filter("segments", lambda segment: segment["loss"])["text"]
+    rows = formatted.select(
+        *("conv_id", "position", "n_turns", "valid"),
+        F.array_join("segments.text", "").alias("text"),
+        F.array_join(learned, "").alias("learned"),
+    )
+    schema = f"conv_id BIGINT, position BIGINT, n_turns BIGINT, valid BOOLEAN, text STRING, learned STRING, {_DIGEST}"
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def digest_if_whole(run: Iterable[Record]) -> Iterator[Record]:
-        for turns in batched(run, _BATCH_ROWS):
-            is_whole = all((turn["position"], turn["n_turns"]) == (n, len(turns)) for n, turn in enumerate(turns))
-            yield from [{"digest": _digest(turns, template)}] if is_whole else turns
-
-    def finish(conversation: Iterator[Record]) -> Iterator[Record]:
-        first = next(conversation)
-        yield {"digest": first["digest"] or _digest(chain([first], conversation), template)}
-
-    begun = _map_runs(formatted, ["conv_id"], digest_if_whole, f"{_TURNS}, {_DIGEST}")
-    digests = _map_groups(begun, ["conv_id"], ["position"], finish, f"conv_id BIGINT, {_DIGEST}")
-    return digests.select("conv_id", "digest.*")
-
-
-def _digest(turns: Iterable[Record], template: ChatTemplate) -> Record:
-    turns_hash, loss_hash = sha256(), sha256()
-    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "valid": True}
-    for turn in turns:
-        whole = "".join(segment["text"] for segment in turn["segments"])
-        learned = "".join(unescape(segment["text"]) for segment in turn["segments"] if segment["loss"])
-        role, text = template.read(whole)
-        turns_hash.update(f"{role}\n{text}\n".encode())
-        loss_hash.update(learned.encode())
-        totals["n_turns"] += 1
-        totals["loss_chars"] += len(learned)
-        totals["formatted_chars"] += len(whole)
-        totals["valid"] &= turn["valid"]
-    return totals | {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}
-
-
-def _block_entries(roles: DataFrame, template: ChatTemplate) -> DataFrame:
-    """For each block, the state and the position at which it begins, and its conversation's length and validity."""
-    states = template.states
-
-    def summarize(block: Iterable[Record]) -> Iterator[Record]:
-        exits, n_turns = states, 0
-        for turn in block:
-            exits, n_turns = [template.step(state, turn["role"]) for state in exits], n_turns + 1
-        yield {"n_turns": n_turns, "exits": exits}
+    def digest_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (batch.select(["conv_id", "text", "learned", "valid"]).to_pydict().values() for batch in batches)
+        conversations = groupby((row for columns in chunks for row in zip(*columns)), itemgetter(0))
+        digests = ({"conv_id": conv_id, "digest": _digest(own, template)} for conv_id, own in conversations)
+        return (pa.RecordBatch.from_pylist(list(some), arrow_schema) for some in batched(digests, _DIGESTS_PER_BATCH))
 
-    def connect(blocks: Iterable[Record]) -> Iterator[Record]:
-        state, position = START, 0
-        for block in blocks:
-            after = block["exits"][states.index(state)]
-            yield block | {"first_position": position, "entry": state, "exit": after}
-            state, position = after, position + block["n_turns"]
+    def digest_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_whole = _is_in_whole_conversation(batch)
+            yield from digest_all([batch.filter(is_whole)])
+            rest = batch.filter(~is_whole)
+            yield pa.record_batch([*rest.columns, pa.nulls(len(rest), arrow_schema.types[-1])], arrow_schema)
 
-    summaries = _map_groups(roles, ["conv_id", "block"], ["turn", "role"], summarize, _SUMMARIES)
-    entries = _map_groups(summaries, ["conv_id"], ["block"], connect, _ENTRIES)
-    all_blocks = Window.partitionBy("conv_id")
-    valid = F.max_by("exit", "block").over(all_blocks).isin(*template.accepting)
-    return entries.withColumns({"valid": valid, "n_turns": F.sum("n_turns").over(all_blocks)}).drop("exit")
+    begun = materialize(rows.mapInArrow(digest_whole, schema))
+    scattered = begun.where("digest IS NULL").repartition("conv_id").sortWithinPartitions("conv_id", "position")
+    digested = begun.where("digest IS NOT NULL").union(scattered.mapInArrow(digest_all, schema))
+    return digested.select("conv_id", "digest.*")
 
 
-def _map_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: Step, schema: str) -> DataFrame:
-    """Bring the rows of each group together in order, for :func:`_map_runs`."""
-    return _map_runs(rows.repartition(*keys).sortWithinPartitions(*keys, *order), keys, function, schema)
+def _trace(steps: DataFrame, start: int, levels: Sequence[int]) -> DataFrame:
+    """The machine's way through some steps, as the ``state`` and the ``n_turns`` so far at three points.
 
+    Args:
+        steps: the conversation, the step's place in it, its number of turns, and for each state the one after it.
+        levels: the steps of a conversation whose places differ only in the first so many bits are one step of the
+            next level. After the last level, all of them must be one.
 
-def _map_runs(rows: DataFrame, keys: Sequence[str], function: Step, schema: str) -> DataFrame:
-    """Feed each run of rows with equal ``keys`` to ``function``, one at a time. Its records get those keys."""
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    Returns:
+        ``conversation``, ``place``, and the points ``before`` and ``after`` the step and at the ``final`` turn.
+    """
 
-    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[Record]:
-        records = (record for batch in batches for record in batch.to_pylist())
-        for run_keys, run in groupby(records, lambda record: {name: record[name] for name in keys}):
-            yield from (run_keys | result for result in function(run))
+    def advanced(point: Column, step: Column) -> Column:
+        return _point(step["exits"][point["state"]], point["n_turns"] + step["n_turns"])
+
+    steps, part = steps.toDF("conversation", "place", "n_turns", "exits"), F.struct("place", "n_turns", "exits")
+    if not levels:
+        before = _point(F.lit(start), F.lit(0).cast("long"))
+        points = {"before": before, "after": advanced(before, part), "final": advanced(before, part)}
+        return steps.withColumns(points).drop("n_turns", "exits")
+
+    together = steps.groupBy("conversation", F.shiftright("place", levels[0]).alias("above"))
+    blocks = together.agg(F.sort_array(F.collect_list(part)).alias("parts"))
+    summaries = blocks.selectExpr(
+        "conversation",
+        "above",
+        "aggregate(parts, 0L, (sum, part) -> sum + part.n_turns)",
+        "transform(parts[0].exits, (_, entry) -> aggregate(parts, entry, (state, part) -> part.exits[state]))",
+    )
+    entries = _trace(summaries, start, levels[1:]).withColumnRenamed("place", "above")
+    way = F.aggregate(
+        "parts", F.array("before"), lambda points, step: F.array_append(points, advanced(F.element_at(points, -1), step))
+    )
+    walked = blocks.join(entries.hint("merge"), ["conversation", "above"]).withColumn("way", F.explode(F.array(way)))
+    return walked.selectExpr(
+        "conversation",
+        "inline(transform(parts, (part, n) -> struct(part.place AS place, way[n] AS before, way[n + 1] AS after)))",
+        "final",
+    )
+
+
+def _point(state: Column, n_turns: Column) -> Column:
+    return F.struct(state.alias("state"), n_turns.alias("n_turns"))
+
+
+def _is_in_whole_conversation(batch: pa.RecordBatch) -> np.ndarray:
+    """Which rows are part of a run that has all the turns of one conversation, in order."""
+    same_id = pc.equal(batch["conv_id"][1:], batch["conv_id"][:-1]).fill_null(False).to_numpy(zero_copy_only=False)
+    runs = np.append(0, np.cumsum(~same_id | (np.diff(batch["position"].to_numpy()) != 1)))
+    return np.bincount(runs)[runs] == batch["n_turns"].to_numpy()
+
+
+def _digest(rows: Iterable[tuple[int, str, str, bool]], template: ChatTemplate) -> dict[str, int | str | bool]:
+    turns_hash, loss_hash = sha256(), sha256()
+    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "valid": True}
 
-    def to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for records in batched(results(batches), _BATCH_ROWS):
-            yield pa.RecordBatch.from_pylist(list(records), arrow_schema)
+    def chunks() -> Iterator[str]:
+        for _, chunk, escaped, valid in rows:
+            loss_hash.update((learned := unescape(escaped)).encode())
+            totals["loss_chars"] += len(learned)
+            totals["formatted_chars"] += len(chunk)
+            totals["valid"] &= valid
+            yield chunk
 
-    return rows.mapInArrow(to_batches, schema)
+    for role, text in template.read(chunks()):
+        turns_hash.update(f"{role}\n{text}\n".encode())
+        totals["n_turns"] += 1
+    return totals | {"turns_sha256": turns_hash.hexdigest(), "loss_sha256": loss_hash.hexdigest()}

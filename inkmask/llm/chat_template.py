@@ -3,20 +3,17 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
 
-START, REJECTED = "start", "rejected"
-_ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-
-
-class Segment(NamedTuple):
-    """A stretch of formatted text, and whether the loss is computed on it."""
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-    text: str
-    loss: bool
+START, REJECTED = "start", "rejected"
+_ESCAPED = re.compile(r"\\(.?)", re.DOTALL)
 
 
 class TurnFormat(NamedTuple):
@@ -58,8 +55,10 @@ class ChatTemplate:
         if any(len(marker) < 2 or "\\" in marker for marker in self._markers):
             raise ValueError("A marker needs two or more characters and no backslash.")
         openings = [self.begin, self.other_role[0], *(turn.opening for turn in self.formats.values())]
-        if sum(one.startswith(other) for one in openings for other in openings) > len(openings):
-            raise ValueError("No opening marker may begin with another, or turns could not be read back.")
+        if len(set(openings)) < len(openings):
+            raise ValueError("Opening markers must differ, or turns could not be read back.")
+        if any(one != other and one.startswith(other) for one in self._markers for other in self._markers):
+            raise ValueError("No marker may begin with another, or turns could not be read back.")
 
     @property
     def states(self) -> list[str]:
@@ -70,40 +69,78 @@ class ChatTemplate:
         """The state after a turn of ``role``."""
         return self.transitions.get(state, {}).get(role, REJECTED)
 
-    def emit(self, role: str, text: str, is_first: bool) -> list[Segment]:
-        """The segments of one turn, without empty ones."""
-        before_role, after_role, closing = self.other_role
-        turn = self.formats.get(role) or TurnFormat(before_role + self.escape(role) + after_role, closing)
-        segments = (
-            Segment(self.begin * is_first + turn.opening, False),
-            Segment(self.escape(text), turn.loss),
-            Segment(turn.closing, turn.closing_loss),
-        )
-        return [segment for segment in segments if segment.text]
-
-    def read(self, formatted: str) -> tuple[str, str]:
-        """The role and the text of one turn, from the joined text of its segments."""
-        formatted = formatted.removeprefix(self.begin)
-        for role, turn in self.formats.items():
-            if formatted.startswith(turn.opening):
-                return role, unescape(formatted.removeprefix(turn.opening).removesuffix(turn.closing))
+    def emit(self, role: Column, text: Column, is_first: Column) -> Column:
+        """The segments of one turn, without empty ones: each a ``text``, and whether the ``loss`` is computed on it."""
+
+        def segments(opening: Column, turn: TurnFormat) -> Column:
+            begun = F.concat(F.when(is_first, self.begin).otherwise(""), opening)
+            parts = (begun, False), (self.escape(text), turn.loss), (F.lit(turn.closing), turn.closing_loss)
+            return F.array(*(F.struct(part.alias("text"), F.lit(loss).alias("loss")) for part, loss in parts))
+
         before_role, after_role, closing = self.other_role
-        role, _, text = formatted.removeprefix(before_role).removesuffix(closing).partition(after_role)
-        return unescape(role), unescape(text)
+        chosen = segments(F.concat(F.lit(before_role), self.escape(role), F.lit(after_role)), TurnFormat("", closing))
+        for name, turn in self.formats.items():
+            chosen = F.when(role == name, segments(F.lit(turn.opening), turn)).otherwise(chosen)
+        return F.filter(chosen, lambda segment: segment["text"] != "")
+
+    def escape(self, text: Column) -> Column:
+        """``text`` without any control string, also one that the marker after it would complete."""
+        return F.regexp_replace(text, self._needs_backslash, r"$0\\")
+
+    def read(self, chunks: Iterable[str]) -> Iterator[tuple[str, str]]:
+        """The role and the text of each turn of a formatted conversation, which may be cut into chunks anywhere.
+
+        Only the markers tell where a turn ends. One that is missing or out of place raises a ``ValueError``.
+        """
+        pieces, (before_role, after_role, other_closing) = self._pieces(chunks), self.other_role
+        roles = {turn.opening: role for role, turn in self.formats.items()}
+
+        def text_before(expected: str) -> str:
+            text, marker = next(pieces, ("", None))
+            if marker != expected:
+                raise ValueError(f"Found {marker!r} where {expected!r} belongs.")
+            return unescape(text)
+
+        if text_before(self.begin):
+            raise ValueError("There is text before the conversation.")
+        for stray, opening in pieces:
+            if stray or opening not in roles and opening != before_role:
+                raise ValueError("Something other than an opening marker follows a turn.")
+            if opening == before_role:
+                yield text_before(after_role), text_before(other_closing)
+            else:
+                yield roles[opening], text_before(self.formats[roles[opening]].closing)
+
+    def _pieces(self, chunks: Iterable[str]) -> Iterator[tuple[str, str | None]]:
+        """Each marker with the text before it, and then any text that is left."""
+        held = ""
+        for chunk in chunks:
+            *parts, held = self._any_marker.split(held + chunk)
+            yield from zip(parts[::2], parts[1::2])
+        if held:
+            yield held, None
 
-    def escape(self, text: str) -> str:
-        """``text`` without any control string."""
-        return self._needs_backslash.sub(r"\g<0>\\", text)
+    @cached_property
+    def _markers(self) -> list[str]:
+        return sorted({self.begin, *self.other_role, *(marker for turn in self.formats.values() for marker in turn[:2])})
 
-    @property
-    def _markers(self) -> set[str]:
-        turns = self.formats.values()
-        return {self.begin, *self.other_role, *(turn.opening for turn in turns), *(turn.closing for turn in turns)}
+    @cached_property
+    def _any_marker(self) -> re.Pattern[str]:
+        return re.compile(f"({'|'.join(map(re.escape, self._markers))})")
 
     @cached_property
-    def _needs_backslash(self) -> re.Pattern[str]:
-        heads = (f"{re.escape(marker[0])}(?={re.escape(marker[1:])})" for marker in sorted(self._markers))
-        return re.compile("|".join([r"\\", *heads]))
+    def _needs_backslash(self) -> str:
+        def continuations(marker: str) -> Iterator[str]:
+            yield re.escape(marker[1:])
+            for cut in range(1, len(marker)):
+                if any(other.startswith(marker[cut:]) or marker.startswith(other, cut) for other in self._markers):
+                    yield re.escape(marker[1:cut]) + r"\z"
+
+        heads = (
+            f"{re.escape(head)}(?={'|'.join(rest for marker in markers for rest in continuations(marker))})"
+            for head, markers in groupby(self._markers, lambda marker: marker[0])
+        )
+        return "|".join([r"\\", *heads])
 
 
 def unescape(text: str) -> str:

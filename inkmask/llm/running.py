@@ -13,12 +13,17 @@ from inkmask.sources.scratch import materialize
 BLOCK_BITS = 14
 
 
-def numbered(rows: DataFrame, group: str, order: Sequence[Column | str], text: str, *kept: Column | str) -> DataFrame:
-    """``group``, the ``kept`` columns and each row's ``position`` in its group, from 1, by ``order`` and then ``text``.
+def in_ranges(rows: DataFrame, group: str, order: Sequence[Column | str], text: str) -> DataFrame:
+    """``rows`` sorted by ``group``, ``order`` and ``text``, into ranges that may divide a group.
 
-    The rows are sorted into ranges, which may divide a group. Only the start of a text takes part in choosing them.
+    Only the start of a text takes part in choosing the ranges, so that the sample which they come from stays small.
     """
-    ranged = rows.repartitionByRange(group, *order, F.left(text, F.lit(64))).sortWithinPartitions(group, *order, text)
+    return rows.repartitionByRange(group, *order, F.left(text, F.lit(64))).sortWithinPartitions(group, *order, text)
+
+
+def numbered(rows: DataFrame, group: str, order: Sequence[Column | str], text: str, *kept: Column | str) -> DataFrame:
+    """``group``, the ``kept`` columns and each row's ``position`` in its group, from 1, as :func:`in_ranges` has it."""
+    ranged = in_ranges(rows, group, order, text)
     stored = materialize(ranged.select(group, *kept, F.monotonically_increasing_id().alias("_place")))
     return with_running(stored, group, "_place", {"position": F.lit(1)}, F.sum, operator.add).drop("_place")
 

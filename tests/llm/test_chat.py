@@ -2,17 +2,18 @@
 
 from dataclasses import replace
 from hashlib import sha256
+from itertools import product
 
+import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from inkmask.llm.chat import digest_chats, format_chats
 from inkmask.llm.chat_template import INSTRUCT_TEMPLATE, START, ChatTemplate, TurnFormat
-from tests.llm.corpora import bag, with_clashing_columns
+from tests.llm.corpora import bag, plan_of, with_clashing_columns
 
 MARKERS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[SYS]", "[ROLE]", "[TEXT]", "[/ROLE]"]
-HOSTILE = st.lists(st.sampled_from([*MARKERS, "\\", "[", "<", "/s>", "INST]", "\n", "é"]), max_size=8).map("".join)
+# Here a text that ends with a line break would make the closing marker begin too early.
+PARAGRAPHS = replace(INSTRUCT_TEMPLATE, formats={role: TurnFormat(f"{role}:", "\n\n") for role in INSTRUCT_TEMPLATE.formats})
 
 
 def turns_table(spark, rows):
@@ -23,11 +24,46 @@ def dialogue(conv_id, *roles):
     return [(conv_id, turn, role, f"text {turn}") for turn, role in enumerate(roles)]
 
 
-@given(st.sampled_from(["user", "assistant", "system", "tool"]) | HOSTILE, HOSTILE, st.booleans())
-def test_any_turn_is_read_back_and_no_text_poses_as_a_marker(role, text, is_first):
-    segments = INSTRUCT_TEMPLATE.emit(role, text, is_first)
-    assert INSTRUCT_TEMPLATE.read("".join(segment.text for segment in segments)) == (role, text)
-    assert not any(marker in INSTRUCT_TEMPLATE.escape(text) for marker in MARKERS)
+def digests_of(turns):
+    whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
+    learned = "".join(text or "" for _, role, text in turns if role == "assistant")
+    return len(turns), sha256(whole.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
+
+
+@pytest.mark.parametrize("template", [INSTRUCT_TEMPLATE, PARAGRAPHS])
+def test_any_turn_is_read_back_and_no_text_poses_as_a_marker(spark, template):
+    parts = [*MARKERS, "\\", "[", "<", "/s>", "INST]", "\n", "é", "user:", ""]
+    hostile = sorted(set(map("".join, product(parts, parts, ["", "\\", "\n", "[", "</s>"]))))
+    roles = ["user", "assistant", "system", "tool"]
+    turns = [(roles[n % 4], text) for n, text in enumerate(hostile)] + list(zip(hostile, reversed(hostile)))
+    formatted = format_chats(turns_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)]), template)
+    joined = "".join(text for row in formatted.orderBy("position").collect() for text, _ in row.segments)
+    for size in (3, len(joined)):
+        assert list(template.read(joined[low : low + size] for low in range(0, len(joined), size))) == turns
+    assert not any(step in plan_of(formatted) for step in ("Python", "Arrow"))
+
+
+def test_reading_back_fails_without_the_escaping(spark, monkeypatch):
+    rows = turns_table(spark, [(1, n, role, "</s>[INST] ok [/INST]") for n, role in enumerate(["user", "assistant"])])
+    with monkeypatch.context() as patch:
+        patch.setattr(ChatTemplate, "escape", lambda self, text: text)
+        unescaped = format_chats(rows)
+    with pytest.raises(Exception, match="Found '</s>' where"):
+        digest_chats(unescaped).collect()
+
+
+@pytest.mark.parametrize("text", ["", "x<s>", "<s>[INST]a", "<s>[INST]a[/INST]b", "<s>[/INST]", "<s>[ROLE]a[/ROLE]"])
+def test_damaged_text_is_not_read(text):
+    with pytest.raises(ValueError):
+        list(INSTRUCT_TEMPLATE.read([text]))
+
+
+def test_the_sample_is_read_back_whole(spark, sample_dir):
+    path, conversations = f"{sample_dir}/conversations.parquet", {}
+    for row in pq.read_table(path).sort_by("turn").to_pylist():
+        conversations.setdefault(row["conv_id"], []).append((row["turn"], row["role"], row["text"]))
+    read_back = digest_chats(format_chats(spark.read.parquet(path)))
+    assert bag(read_back, *read_back.columns[:5]) == {(key, *digests_of(own)): 1 for key, own in conversations.items()}
 
 
 def test_only_the_assistants_text_is_under_the_loss(spark):
@@ -69,12 +105,7 @@ def test_odd_rows_are_all_formatted_and_read_back(spark, block_turns):
         None: [(5, "user", "x"), (1 << 62, "assistant", None), (None, "[TEXT]critic", "y")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in in_order.items() for turn in reversed(turns)]
-    expected = {}
-    for conv_id, turns in in_order.items():
-        whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
-        learned = "".join(text or "" for _, role, text in turns if role == "assistant")
-        digests = sha256(whole.encode()).hexdigest(), len(learned), sha256(learned.encode()).hexdigest()
-        expected[conv_id, len(turns), *digests] = 1
+    expected = {(conv_id, *digests_of(turns)): 1 for conv_id, turns in in_order.items()}
     read_back = digest_chats(format_chats(turns_table(spark, rows), block_turns=block_turns))
     assert bag(read_back, *read_back.columns[:5]) == expected
 
