@@ -1,14 +1,15 @@
 """A quality classifier learned by co-training (Blum and Mitchell, 1998).
 
 One classifier sees only a document's text and another only its metadata. Both start from the labelled documents.
-In each round, each labels the unlabelled documents that it is sure of, and the other learns from those labels too.
+In each round, each labels the unlabelled documents that it is surest of, and the other learns from those labels too.
 In the end their calibrated odds are multiplied, as befits two independent witnesses.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,12 @@ from pyspark.sql import functions as F
 from inkmask.llm.corpus import keyed_texts, text_or_empty
 from inkmask.llm.logistic import Classifier, Evidence, fit_classifier, loss_derivatives, prior_log_odds, sigmoid
 from inkmask.llm.quality_features import TEXT_FEATURES, metadata_features, metadata_slots, text_features
-from inkmask.llm.tokens import sliced, text_slices
+from inkmask.llm.tokens import binary_array, sliced, text_slices, utf8_bytes
 from inkmask.llm.vectors import VECTOR_SCHEMA, sum_vectors, vector_row
 from inkmask.sources.scratch import materialize, release
 
 _SCORES = ("score", "text_score", "metadata_score")
+_RANK_BINS = 4096
 
 
 @dataclass(frozen=True)
@@ -31,6 +33,8 @@ class CoTraining:
 
     Attributes:
         confidence: the calibrated probability from which a classifier passes a label on.
+        surest_share: a classifier that is seldom so sure still passes on its surest cases of each label, this share of
+            all that are expected to have it. Such a label counts only where the combined odds do not contradict it.
         pseudo_weight: the weight of such a label. Together they never weigh more than this share of the real ones.
         max_labelled: the bound on the labelled documents that are used, chosen by a hash of their keys. All other
             documents, however many, take part in every round.
@@ -39,6 +43,7 @@ class CoTraining:
 
     rounds: int = 3
     confidence: float = 0.95
+    surest_share: float = 0.05
     pseudo_weight: float = 0.5
     max_labelled: int = 20_000
     penalties: tuple[float, float] = (0.01, 10.0)
@@ -57,8 +62,8 @@ class QualityModel:
         """One row (``key``, ``keep``, ``score``, ``text_score``, ``metadata_score``) per row of ``docs``.
 
         The scores are probabilities of good quality, and a document is kept from ``threshold`` on. A null, empty or
-        blank text has ``score`` 0. This is one map step: rows with null or repeated keys are scored each for itself,
-        other columns are ignored, and no rows give no rows.
+        blank text has ``score`` 0, and a text of any length is judged whole. This is one map step: rows with null or
+        repeated keys are scored each for itself, other columns are ignored, and no rows give no rows.
         """
         scored = docs.select(F.col(key).alias("key"), self._scores(docs, text).alias("scores"))
         return scored.select(F.col("key").alias(key), (F.col("scores.score") >= threshold).alias("keep"), "scores.*")
@@ -115,13 +120,13 @@ def train_quality_model(
 
     views, exchanged = fit([Evidence.none(x.shape[1]) for x in features]), []
     unlabelled = described.join(F.broadcast(chosen), "doc_id", "left_anti")
-    n_tasks = described.rdd.getNumPartitions()
+    summed, prior = partial(_summed, unlabelled, described.rdd.getNumPartitions()), prior_log_odds(known)
     for _ in range(settings.rounds):
-        counts, evidence = zip(*_exchange_labels(unlabelled, n_tasks, views, len(known), settings))
+        counts, evidence = zip(*_exchange_labels(summed, views, prior, len(known), settings))
         views = fit(evidence)
         exchanged.append(counts)
     release(described, chosen)
-    return QualityModel(metadata, views, prior_log_odds(known), exchanged)
+    return QualityModel(metadata, views, prior, exchanged)
 
 
 def _describe(docs: DataFrame) -> DataFrame:
@@ -130,10 +135,10 @@ def _describe(docs: DataFrame) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
             features, has_words = text_features(batch["text"])
-            lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * TEXT_FEATURES, features.ravel())
-            yield batch.drop_columns("text").append_column("features", lists).filter(has_words)
+            packed = binary_array(features.ravel(), np.arange(len(batch) + 1) * TEXT_FEATURES)
+            yield batch.drop_columns("text").append_column("features", packed).filter(has_words)
 
-    return docs.mapInArrow(describe, "doc_id BIGINT, slots ARRAY<INT>, features ARRAY<FLOAT>")
+    return docs.mapInArrow(describe, "doc_id BIGINT, slots ARRAY<INT>, features BINARY")
 
 
 def _choose_labels(labels: DataFrame, described: DataFrame, settings: CoTraining) -> DataFrame:
@@ -144,33 +149,58 @@ def _choose_labels(labels: DataFrame, described: DataFrame, settings: CoTraining
 
 
 def _views(features: pa.Array, slots: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return features.flatten().to_numpy().astype(np.float64).reshape(-1, TEXT_FEATURES), metadata_features(slots)
+    of_text = utf8_bytes(features)[0].view(np.float32).astype(np.float64)
+    return of_text.reshape(-1, TEXT_FEATURES), metadata_features(slots)
 
 
 def _exchange_labels(
-    unlabelled: DataFrame, n_tasks: int, views: Sequence[Classifier], n_labelled: int, settings: CoTraining
+    summed: Callable[..., list[np.ndarray]],
+    views: Sequence[Classifier],
+    prior: float,
+    n_labelled: int,
+    settings: CoTraining,
 ) -> Iterator[tuple[int, Evidence]]:
-    """For each view, how many labels the other is sure of, and what they say about its weights.
+    """For each view, how many labels the other passes on, and what they say about its weights.
 
-    The tasks sum the derivatives of the loss on those labels, so a round is one pass that moves no documents.
+    One pass ranks all documents in a histogram, and a second sums the derivatives of the loss on the labels.
     """
     sure = np.log(settings.confidence / (1 - settings.confidence))
-    sizes = [size for view in views for size in (1, len(view.weights), len(view.weights) ** 2)]
+    edges = np.linspace(-sure, sure, _RANK_BINS - 1)
 
-    def sums_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        features = _views(batch["features"], batch["slots"])
+    def histograms(features: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        for view, own in zip(views, features):
+            yield np.bincount(np.digitize(view.log_odds(own), edges), minlength=_RANK_BINS)
+
+    # A bin is among the surest if those beyond it do not yet make up the share.
+    n_wanted = settings.surest_share * sigmoid(np.array([-prior, prior]))
+    ranked = [counts / max(counts.sum(), 1) for counts in summed(histograms, [_RANK_BINS] * 2)]
+    is_surest = [np.array([shares.cumsum() - shares, 1 - shares.cumsum()]) < n_wanted[:, None] for shares in ranked]
+
+    def derivatives(features: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        log_odds = [view.log_odds(own) for view, own in zip(views, features)]
+        is_good = sum(log_odds) > prior
         for learner, teacher in ((0, 1), (1, 0)):
-            log_odds = views[teacher].log_odds(features[teacher])
-            rows = np.abs(log_odds) >= sure
+            own, is_sure = log_odds[teacher], np.abs(log_odds[teacher]) >= sure
+            leans_alike = np.where(is_good, own > prior, own < prior)
+            rows = is_sure | leans_alike & is_surest[teacher][is_good.astype(int), np.digitize(own, edges)]
+            labels = np.where(is_sure, own > 0, is_good)
             yield rows.sum()
-            yield from loss_derivatives(features[learner][rows], log_odds[rows] > 0, views[learner].weights)
+            yield from loss_derivatives(features[learner][rows], labels[rows], views[learner].weights)
 
-    def teach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vectors = (np.concatenate(list(sums_of(batch)), axis=None) for batch in batches)
-        yield vector_row(sum(vectors, np.zeros(sum(sizes))))
-
-    total = sum_vectors(unlabelled.mapInArrow(teach, VECTOR_SCHEMA), n_tasks, sum(sizes))
-    parts = np.split(total, np.cumsum(sizes)[:-1])
+    parts = summed(derivatives, [size for view in views for size in (1, len(view.weights), len(view.weights) ** 2)])
     for view, (count,), gradient, curvature in zip(views, parts[0::3], parts[1::3], parts[2::3]):
         weight = settings.pseudo_weight * min(1, n_labelled / max(count, 1))
         yield int(count), Evidence(view.weights, weight * gradient, weight * curvature.reshape(len(gradient), -1))
+
+
+def _summed(
+    described: DataFrame, n_tasks: int, measure: Callable[..., Iterable[np.ndarray]], sizes: Sequence[int]
+) -> list[np.ndarray]:
+    """The sums of the arrays that ``measure`` makes of the views of each batch. No document is moved for this."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        measured = (list(measure(_views(batch["features"], batch["slots"]))) for batch in batches)
+        yield vector_row(sum((np.concatenate(arrays, axis=None) for arrays in measured), np.zeros(sum(sizes))))
+
+    total = sum_vectors(described.mapInArrow(add_up, VECTOR_SCHEMA), n_tasks, sum(sizes))
+    return np.split(total, np.cumsum(sizes)[:-1])

@@ -15,7 +15,7 @@ from inkmask.llm.tokens import Tokens, byte_classes, hash_windows, split_words,
 
 _CHARACTER_CLASSES = 8
 _LONGEST_WORD = 12
-_WORD_BUCKETS = 32
+_WORD_BUCKETS = 128
 _GRAM_SIZES = (1, 2, 4)
 
 TEXT_FEATURES = _CHARACTER_CLASSES**2 + _LONGEST_WORD + _WORD_BUCKETS + len(_GRAM_SIZES) + 3

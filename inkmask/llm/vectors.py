@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 VECTOR_SCHEMA = "vector BINARY"
-_FAN_IN = 64
+_BYTES_PER_SUM = 24 << 20
 
 
 def vector_row(values: np.ndarray) -> pa.RecordBatch:
@@ -21,7 +21,7 @@ def vector_row(values: np.ndarray) -> pa.RecordBatch:
 def sum_vectors(vectors: DataFrame, count: int, size: int) -> np.ndarray:
     """The sum of at most ``count`` vectors of ``size`` values.
 
-    They are added up in a tree, so that no process receives more than about 64 of them.
+    They are added up in a tree, so that no process receives more than about 24 MB, or two vectors.
     """
 
     def total(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
@@ -30,7 +30,8 @@ def sum_vectors(vectors: DataFrame, count: int, size: int) -> np.ndarray:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield vector_row(total(batches))
 
-    while count > _FAN_IN:
-        count = math.ceil(count / _FAN_IN)
+    fan_in = max(_BYTES_PER_SUM // (8 * size), 2)
+    while count > fan_in:
+        count = math.ceil(count / fan_in)
         vectors = vectors.repartition(count).mapInArrow(add_up, VECTOR_SCHEMA)
     return total(vectors.toArrow().to_batches())

@@ -1,11 +1,14 @@
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from inkmask.llm.corpus import read_documents, read_table
 from inkmask.llm.logistic import Evidence, fit_classifier, sigmoid
 from inkmask.llm.quality import CoTraining, train_quality_model
+from inkmask.llm.quality_features import metadata_features, metadata_slots, text_features
 from inkmask.llm.queries import PAGE_METADATA
 from tests.llm.corpora import bag, documents, made_up_words, odd_rows, prose
 
@@ -16,6 +19,59 @@ def shouted(seed):
     return " ".join(f"{word.upper()}!!" for word in made_up_words(60, seed))
 
 
+def plain_co_training(features, known, settings):
+    """The combined probability of each row and the labels exchanged, one document at a time. Known rows come first."""
+    n_known, prior = len(known), math.log((known.sum() + 1) / (len(known) - known.sum() + 1))
+    sure, others = math.log(settings.confidence / (1 - settings.confidence)), range(len(known), len(features[0]))
+    evidence, exchanged = [Evidence.none(own.shape[1]) for own in features], []
+    for _ in range(settings.rounds + 1):
+        views = [fit_classifier(own[:n_known], known, *rest) for own, *rest in zip(features, settings.penalties, evidence)]
+        odds = [view.log_odds(own).round(9) for view, own in zip(views, features)]
+        evidence, counts = [], []
+        for own, view, taught in zip(features, views, reversed(odds)):
+            labels = {}
+            for row in others:
+                sign = 1 if odds[0][row] + odds[1][row] > prior else -1
+                n_surer = sum(sign * taught[other] > sign * taught[row] for other in others)
+                is_surest = n_surer < settings.surest_share * sigmoid(sign * prior) * len(others)
+                if abs(taught[row]) >= sure:
+                    labels[row] = taught[row] > 0
+                elif is_surest and sign * taught[row] > sign * prior:
+                    labels[row] = sign > 0
+            weight = settings.pseudo_weight * min(1, n_known / len(labels))
+            chances = {row: sigmoid(own[row] @ view.weights) for row in labels}
+            gradient = sum((chances[row] - label) * own[row] for row, label in labels.items())
+            curvature = sum(p * (1 - p) * np.outer(own[row], own[row]) for row, p in chances.items())
+            evidence.append(Evidence(view.weights, weight * gradient, weight * curvature))
+            counts.append(len(labels))
+        exchanged.append(tuple(counts))
+    return sigmoid(odds[0] + odds[1] - prior), exchanged[:-1]
+
+
+def test_co_training_equals_a_plain_version_and_a_weak_view_teaches_too(spark):
+    rng, settings = random.Random(0), CoTraining(rounds=2, surest_share=0.3)
+    is_good = [rng.random() < 0.6 for _ in range(400)]
+    sources = [rng.choice("aabcd" if good else "bcdde") for good in is_good]
+    rows = [(n, prose(40, n) if good else shouted(n), sources[n]) for n, good in enumerate(is_good)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING")
+    labels = spark.createDataFrame(enumerate(map(int, is_good[:120])), LABELS)
+    model = train_quality_model(docs.repartition(3), labels, ["source"], settings)
+
+    slots = pa.array([slots for (slots,) in docs.select(metadata_slots(docs, ["source"])).collect()])
+    features = text_features(pa.array([text for _, text, _ in rows]))[0].astype(float), metadata_features(slots)
+    scores, exchanged = plain_co_training(features, np.array(is_good[:120], float), settings)
+    scored = model.score(docs).collect()
+    assert [row.score for row in scored] == pytest.approx(scores, abs=1e-5)
+    assert model.exchanged == exchanged and all(map(all, exchanged))
+    assert all(0.05 < row.metadata_score < 0.95 for row in scored)
+
+
+def test_no_rows_give_no_rows(spark):
+    docs, labels = documents(spark, []), spark.createDataFrame([(1, 1), (2, 0)], LABELS)
+    model = train_quality_model(docs, labels, PAGE_METADATA, CoTraining(rounds=1))
+    assert model.exchanged == [(0, 0)] and model.score(docs).collect() == model.keep_good(docs).collect() == []
+
+
 def test_held_out_labels_of_the_sample_are_predicted(spark, sample_dir):
     docs, labels = read_documents(spark, sample_dir), read_table(spark, sample_dir, "labels")
     model = train_quality_model(docs, labels.where("doc_id % 3 > 0"), PAGE_METADATA)
