@@ -104,7 +104,7 @@ class Network:
             slopes, by_state = self.layers(gradient), np.zeros_like(states)
             by_state[places] = self._predict(layers, states[places], symbols[positions], slopes)[1]
             _backward(layers, trace, by_state.reshape(WINDOW, -1, self.width).transpose(0, 2, 1), slopes)
-            yield gradient / len(places)
+            yield np.divide(gradient, len(places), out=gradient)
 
     def trained(self, symbols: np.ndarray, bounds: np.ndarray, rates: tuple[float, float]) -> Network:
         """The network after one pass of Adam over the documents, while the learning rate runs through ``rates``.
@@ -114,13 +114,20 @@ class Network:
         network = replace(self, weights=self.weights.copy())
         n_lanes = min(math.ceil(len(symbols) / (WINDOW * _MIN_UPDATES)), MAX_LANES)
         n_updates = math.ceil(len(symbols) / (WINDOW * n_lanes))
-        (mean_decay, square_decay), mean, square = _ADAM_DECAYS, 0, 0
+        (mean_decay, square_decay), (mean, square) = _ADAM_DECAYS, np.zeros((2, len(self.weights)), self.weights.dtype)
         for update, gradient in enumerate(network.gradients(symbols, bounds, n_lanes), 1):
-            mean = mean_decay * mean + (1 - mean_decay) * gradient
-            square = square_decay * square + (1 - square_decay) * gradient**2
+            # These are decayed sums. The factors that make means of them go into the scalars, which saves passes.
+            mean *= mean_decay
+            mean += gradient
+            square *= square_decay
+            square += np.square(gradient, out=gradient)
+            to_mean, to_square = ((1 - decay) / (1 - decay**update) for decay in _ADAM_DECAYS)
             rate = float(np.interp(update, (1, n_updates + 1), rates)) * math.sqrt(n_lanes / MAX_LANES)
-            scale = np.sqrt(square / (1 - square_decay**update)) + _ADAM_EPSILON
-            network.weights[:] -= rate / (1 - mean_decay**update) * mean / scale
+            step = np.sqrt(square, out=gradient)
+            step += _ADAM_EPSILON / math.sqrt(to_square)
+            np.divide(mean, step, out=step)
+            step *= rate * to_mean / math.sqrt(to_square)
+            network.weights[:] -= step
         return network
 
     def _windows(

@@ -9,7 +9,9 @@ table that is joined, is that of the whole corpus.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -19,12 +21,13 @@ from pyspark.sql import functions as F
 
 from inkmask.llm.corpus import group_by_number, keyed_texts
 from inkmask.llm.gru import Network
-from inkmask.llm.term_sums import MAX_BROADCAST_TERMS, TermSums, count_terms
+from inkmask.llm.term_sums import MAX_BROADCAST_TERMS, TermSums, count_terms, term_hash
 from inkmask.llm.tokens import Tokens, binary_array, split_words, utf8_bytes
 from inkmask.llm.vectors import VECTOR_SCHEMA, sum_vectors, vector_row
-from inkmask.sources.scratch import materialize
+from inkmask.sources.scratch import materialize, release
 
-_ENDINGS = 61
+# A word's ending is its last bytes as a number, modulo a prime.
+_ENDING_BYTES, _ENDINGS = 3, 4093
 # Weights are averaged as multiples of this step. Such sums are exact, so their order does not matter.
 _WEIGHT_STEP = 2.0**-44
 
@@ -35,23 +38,29 @@ class ModelSettings:
 
     Attributes:
         smoothing: added to the count of every token, unknown ones included.
-        rounds: the training documents are read once, a part in each round. A part is dealt to shards of about
-            ``shard_tokens``, which train in parallel from the same weights; their results are then averaged.
+        rounds: the training documents are read once, in shards of about ``shard_tokens``. In each round some shards
+            train in parallel from the same weights, and their results are averaged. This is the least number of
+            rounds. Beyond it, the rounds and the shards in each both grow with the square root of the corpus.
     """
 
     width: int = 16
-    frequent_words: int = 1000
-    classes: int = 24
+    frequent_words: int = 10_000
+    classes: int = 64
     smoothing: float = 0.1
     rounds: int = 4
     shard_tokens: int = 1_000_000
-    learning_rate: float = 0.02
+    learning_rate: float = 0.04
     max_broadcast_terms: int = MAX_BROADCAST_TERMS
 
     def __post_init__(self) -> None:
         if self.frequent_words + _ENDINGS >= 1 << 16:
             raise ValueError("The symbols must fit into 16 bits.")
 
+    def schedule(self, n_tokens: int) -> tuple[int, int]:
+        """The number of rounds for so many training tokens, and the number of shards in each."""
+        n_rounds = max(self.rounds, math.isqrt(n_tokens // self.shard_tokens))
+        return n_rounds, max(math.ceil(n_tokens / (n_rounds * self.shard_tokens)), 1)
+
 
 def score_documents(
     docs: DataFrame,
@@ -108,22 +117,23 @@ class _Alphabet:
     """The network's symbols, numbered by descending ``masses``: the smoothed counts of the tokens they stand for."""
 
     def __init__(self, counts: DataFrame, settings: ModelSettings):
-        words = counts.orderBy(F.desc("occurrences"), "term").limit(settings.frequent_words).toArrow()
-        frequent, frequent_counts = Tokens.whole(words["term"].combine_chunks()), words["occurrences"].to_numpy()
-        last_bytes = F.conv(F.concat(F.lit("0"), F.hex(F.substring("term", -2, 2))), 16, 10).cast("int")
-        totals = counts.groupBy(last_bytes % _ENDINGS).agg(F.sum("occurrences"), F.count("*")).toArrow()
+        last_bytes = F.hex(F.substring("term", -_ENDING_BYTES, _ENDING_BYTES))
+        ending = (F.conv(F.concat(F.lit("0"), last_bytes), 16, 10).cast("int") % _ENDINGS).alias("ending")
+        frequent = counts.orderBy(F.desc("occurrences"), "term").limit(settings.frequent_words)
+        words = frequent.select(term_hash("term"), "occurrences", ending).toArrow().sort_by("hash")
+        totals = counts.groupBy(ending).agg(F.sum("occurrences"), F.count("*")).toArrow()
         endings, n_tokens, n_distinct = (column.to_numpy() for column in totals.columns)
         self.n_tokens, self.n_distinct = int(n_tokens.sum()), int(n_distinct.sum())
 
-        word_masses = frequent_counts + settings.smoothing
+        word_masses = words["occurrences"].to_numpy() + settings.smoothing
         # Every ending keeps room for one unknown word.
         ending_masses = np.full(_ENDINGS, settings.smoothing)
         ending_masses[endings] += n_tokens + settings.smoothing * n_distinct
-        ending_masses -= np.bincount(_endings(frequent), word_masses, _ENDINGS)
+        ending_masses -= np.bincount(words["ending"].to_numpy(), word_masses, _ENDINGS)
         masses = np.append(word_masses, ending_masses)
         order = np.argsort(-masses, kind="stable")
         self.masses, self._symbols = masses[order], np.argsort(order).astype(np.uint16)
-        self._words = pd.Index(frequent.hashes())
+        self._words = pd.Index(words["hash"].to_numpy().view(np.uint64))
 
     def encode(self, tokens: Tokens) -> pa.Array:
         """The symbols of each text, as 16-bit numbers in one binary value."""
@@ -139,9 +149,9 @@ def _decode(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _endings(tokens: Tokens) -> np.ndarray:
-    """A number below ``_ENDINGS`` made of each token's last two bytes."""
+    """A number below ``_ENDINGS`` made of each token's last bytes."""
     numbers = np.zeros(len(tokens.ends), np.int64)
-    for back in (1, 2):
+    for back in range(1, _ENDING_BYTES + 1):
         reach = tokens.ends - back >= tokens.starts
         numbers[reach] += tokens.data[tokens.ends[reach] - back].astype(np.int64) << 8 * (back - 1)
     return numbers % _ENDINGS
@@ -155,29 +165,42 @@ def _split_with_ends(texts: pa.Array) -> Tokens:
 
 
 def _train(docs: DataFrame, alphabet: _Alphabet, settings: ModelSettings) -> Network:
-    """One epoch. A hash of each document fixes its round, its shard and its place in the shard."""
+    """One epoch, during which the learning rate falls to 0."""
     network = Network.from_frequencies(alphabet.masses, settings.classes, settings.width)
-    n_shards = max(math.ceil(alphabet.n_tokens / (settings.rounds * settings.shard_tokens)), 1)
-    placed = docs.select(F.xxhash64("doc_id", "encoded").alias("place"), "encoded")
-    rates = np.linspace(settings.learning_rate, 0, settings.rounds + 1).tolist()
-    for number in range(settings.rounds):
-        part = placed.where(F.pmod("place", F.lit(settings.rounds)) == number).distinct()
-        sharded = part.withColumn("shard", F.pmod(F.xxhash64("place"), F.lit(n_shards)).cast("int"))
-        network = _train_round(network, sharded, n_shards, alphabet.n_tokens, (rates[number], rates[number + 1]))
+    n_rounds, n_shards = settings.schedule(alphabet.n_tokens)
+    shards = _shards(docs, n_rounds * n_shards).withColumn("round", F.col("shard") % n_rounds)
+    shards = materialize(shards, partition_by="round")
+    for number, rates in enumerate(pairwise(np.linspace(settings.learning_rate, 0, n_rounds + 1).tolist())):
+        network = _train_round(network, shards.where(F.col("round") == number), n_shards, alphabet.n_tokens, rates)
+    release(shards)
     return network
 
 
+def _shards(docs: DataFrame, n_shards: int) -> DataFrame:
+    """One row per shard. A hash of each document fixes its shard and its place in it."""
+
+    def pack(shard: pa.Table) -> pa.Table:
+        symbols, bounds = _decode(shard.sort_by("place")["encoded"].combine_chunks())
+        return pa.table({"shard": shard["shard"][:1], "symbols": [symbols.tobytes()], "bounds": [bounds.tobytes()]})
+
+    placed = docs.select(F.xxhash64("doc_id", "encoded").alias("place"), "encoded").distinct()
+    numbered = placed.withColumn("shard", F.pmod("place", F.lit(n_shards)).cast("int"))
+    return group_by_number(numbered, "shard", n_shards).applyInArrow(pack, "shard INT, symbols BINARY, bounds BINARY")
+
+
 def _train_round(
-    network: Network, sharded: DataFrame, n_shards: int, n_tokens: int, rates: tuple[float, float]
+    network: Network, shards: DataFrame, n_shards: int, n_tokens: int, rates: tuple[float, float]
 ) -> Network:
     """The mean of what the shards make of ``network``, weighted by their tokens."""
 
-    def train_shard(shard: pa.Table) -> pa.Table:
-        symbols, bounds = _decode(shard.sort_by("place")["encoded"].combine_chunks())
+    def weighted(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         steps = math.ceil(len(symbols) / n_tokens / _WEIGHT_STEP)
-        weights = network.trained(symbols, bounds, rates).weights.astype(np.float64)
-        return pa.table(vector_row(np.rint(np.append(weights, 1) * steps)))
+        return np.rint(np.append(network.trained(symbols, bounds, rates).weights.astype(np.float64), 1) * steps)
+
+    def train_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(batch["symbols"].to_pylist(), batch["bounds"].to_pylist())
+            yield vector_row(sum(weighted(np.frombuffer(a, np.uint16), np.frombuffer(b, np.int64)) for a, b in rows))
 
-    trained = group_by_number(sharded, "shard", n_shards).applyInArrow(train_shard, VECTOR_SCHEMA)
-    total = sum_vectors(trained, n_shards, len(network.weights) + 1)
+    total = sum_vectors(shards.mapInArrow(train_shards, VECTOR_SCHEMA), n_shards, len(network.weights) + 1)
     return replace(network, weights=(total[:-1] / total[-1]).astype(np.float32)) if total[-1] else network

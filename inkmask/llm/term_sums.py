@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.llm.tokens import Tokens, sliced
@@ -31,6 +31,16 @@ def count_terms(docs: DataFrame, split: Splitter) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("occurrences").alias("occurrences"))
 
 
+def term_hash(term: str) -> Column:
+    """The ``hash`` that a term has as a token. Terms may be of any length, so only this is ever collected."""
+
+    @F.arrow_udf("BIGINT")
+    def hash_terms(terms: pa.Array) -> pa.Array:
+        return pa.array(Tokens.whole(terms).hashes().view(np.int64))
+
+    return hash_terms(term).alias("hash")
+
+
 class TermSums:
     """Joins each document's term frequencies with the ``values`` of a vocabulary, and sums them per document.
 
@@ -43,9 +53,9 @@ class TermSums:
         self._values = list(values)
         is_frequent = F.col("occurrences") >= _frequency_floor(vocabulary, max_broadcast_terms)
         self._rare = vocabulary.where(~is_frequent).select("term", *values)
-        frequent = vocabulary.where(is_frequent).select("term", *values).toArrow()
+        frequent = vocabulary.where(is_frequent).select(term_hash("term"), *values).toArrow()
         table = np.array([frequent[name].to_numpy() for name in values], np.float64)
-        index = pd.Index(Tokens.whole(frequent["term"].combine_chunks()).hashes())
+        index = pd.Index(frequent["hash"].to_numpy().view(np.uint64))
         self._frequent = vocabulary.sparkSession.sparkContext.broadcast((index, table))
 
     def begin(self, docs: DataFrame, split: Splitter, encode: Callable[[Tokens], pa.Array] | None = None) -> DataFrame:

@@ -72,6 +72,11 @@ def test_sample_counts_equal_their_sql_and_the_model_beats_them_on_held_out_text
     assert sum(row.score - row.base_score for row in held_out) > 0.1 * sum(row.n_tokens for row in held_out)
 
 
+def test_a_larger_corpus_gets_more_rounds_and_no_larger_shards():
+    schedules = [ModelSettings().schedule(10**power) for power in (0, 7, 10, 12)]
+    assert schedules == [(4, 1), (4, 3), (100, 100), (1000, 1000)]
+
+
 def test_odd_rows_score_alike_under_any_partitioning_and_broadcast_limit(spark):
     rows = [*odd_rows(), *((n, prose(80, n)) for n in range(40))]
     training = [text for doc_id, text in rows if doc_id is None or doc_id % 5]
