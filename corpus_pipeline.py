@@ -16,36 +16,44 @@ from inkmask.llm.jaccard_join import drop_near_duplicates
 from inkmask.llm.quality import train_quality_model
 from inkmask.llm.queries import PAGE_METADATA, SENTENCEPIECE_MODEL, tokenizer_file
 from inkmask.llm.segmentation import sample_segmentations
+from inkmask.session import with_defaults
 from inkmask.sources.archive import spread
 from inkmask.sources.scratch import materialize, release, releasing, scratch_path
 
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+# Spark's default batches are 64 MB. Several copies of each live outside the heap, where executors have little room.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a co-trained classifier rejects, and null, empty or blank texts. Repeated rows share their fate."""
-    docs = _prepared(spark, docs)
-    return train_quality_model(docs, read_table(spark, sf_dir, "labels"), PAGE_METADATA).keep_good(docs)
+    docs = _prepared(docs)
+    return train_quality_model(docs, read_table(docs.sparkSession, sf_dir, "labels"), PAGE_METADATA).keep_good(docs)
 
 
-def remove_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, then the smallest id. Null counts as empty."""
-    return DigestIndex(spark, scratch_path(spark, "digests")).drop_duplicates(docs)
+def remove_exact_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, index_path: str | None = None
+) -> DataFrame:
+    """Of texts that differ only in white space, keep the longest, then the smallest id. Null counts as empty.
+
+    With the ``index_path`` of earlier runs, also drop the texts that they kept, and add the new ones to that index.
+    """
+    return DigestIndex(spark, index_path or scratch_path(spark, "digests")).drop_duplicates(_prepared(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of similar texts; null ids come last. A text without words is in no group."""
-    return drop_near_duplicates(_prepared(spark, docs))
+    return drop_near_duplicates(_prepared(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row whose own text holds a benchmark passage. Null and empty texts hold none."""
-    return drop_contaminated(_prepared(spark, docs), read_table(spark, sf_dir, "benchmark"))
+    docs = _prepared(docs)
+    return drop_contaminated(docs, read_table(docs.sparkSession, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row up to three different encodings, checked by decoding. A null or empty text has one, without ids."""
-    return sample_segmentations(_prepared(spark, docs), tokenizer_file(SENTENCEPIECE_MODEL))
+    return sample_segmentations(_prepared(docs), tokenizer_file(SENTENCEPIECE_MODEL))
 
 
 STAGES = [
@@ -57,23 +65,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``. Each result is written as Parquet, and the next stage reads that."""
+def run(spark: SparkSession, sf_dir: str, index_path: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``. Each result is written as Parquet, and the next stage reads that.
+
+    Runs that name the same ``index_path`` never pass on the same text twice.
+    """
     docs, spent = read_table(spark, sf_dir, "documents"), []
-    for _, stage in STAGES:
+    options = {"exact_dedup": {"index_path": index_path}}
+    for name, stage in STAGES:
         with releasing() as keep:
-            docs = keep(materialize(stage(spark, docs, sf_dir)))
+            docs = keep(materialize(stage(spark, docs, sf_dir, **options.get(name, {}))))
         release(*spent)
         spent = [docs]
     return docs
 
 
-def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` for a stage that reads them in Python: spread over all cores, and handed over in small batches.
-
-    Spark's default batches are 64 MB. Several copies of each live outside the heap, where executors have little
-    room. A size that the session names itself is left alone.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
-    return spread(docs)
+def _prepared(docs: DataFrame) -> DataFrame:
+    """``docs`` spread over all cores, and handed to Python in small batches. The caller's session is not changed."""
+    return spread(with_defaults(docs, _SMALL_BATCHES))
