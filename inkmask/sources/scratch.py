@@ -33,7 +33,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path that every executor can reach. What is written there lasts as long as the application."""
     shared = _shared_folder(spark).rstrip("/")
     if shared not in _own_folders:
-        _own_folders[shared] = hadoop.make_temporary_folder(spark, f"{shared}/inkmask-{uuid4().hex}")
+        folder = hadoop.make_temporary_folder(spark, f"{shared}/inkmask-{uuid4().hex}")
+        if not _is_one_machine(spark) and hadoop.qualified(spark, folder).startswith("file:"):
+            _check_is_mounted_everywhere(spark, folder)
+        _own_folders[shared] = folder
     return f"{_own_folders[shared]}/{name}-{uuid4().hex}"
 
 
@@ -111,11 +114,24 @@ def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir():
         return folder
     warehouse = hadoop.qualified(spark, spark.conf.get("spark.sql.warehouse.dir"))
-    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+    if warehouse.startswith("file:") and not _is_one_machine(spark):
         raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
     return warehouse
 
 
+def _is_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _check_is_mounted_everywhere(spark: SparkSession, folder: str) -> None:
+    """A local path may be a shared mount. If it is not, what other machines write there would silently be lost."""
+    n_tasks, path = 2 * spark.sparkContext.defaultParallelism, f"{folder}/probe"
+    spark.range(n_tasks, numPartitions=n_tasks).write.parquet(path)
+    if sum(name.startswith("part-") for name in hadoop.child_names(spark, path)) != n_tasks:
+        raise ValueError(f"Not every executor can reach {folder}. Set {SHARED_FOLDER_SETTING} to a shared folder.")
+    hadoop.remove(spark, path)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Spark has only a session-wide switch for this. A session that sets it is left alone.
