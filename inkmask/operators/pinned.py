@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,8 +13,11 @@ from inkmask.sources.scratch import BUCKETED_TABLE, materialize_bucketed
 ROW = "_row"
 # Row numbers hold the number of their task above this many bits.
 ROW_BITS = 33
-_HOME = "_home"
+BYTES_PER_BUCKET = 64 << 20
+HOME = "_home"
 _MAX_BUCKETS = 100_000
+_STORED_TABLES = ("LogicalRelation", "HiveTableRelation", "DataSourceV2ScanRelation")
+_UNKNOWN_SIZE = 2**63 - 1
 
 
 class PinnedRows:
@@ -27,13 +33,13 @@ class PinnedRows:
     def __init__(self, rows: DataFrame):
         self._n_buckets = _buckets_for(rows)
         self._home = _home_of_row(rows.sparkSession, self._n_buckets)
-        numbered = rows.withColumn(ROW, F.monotonically_increasing_id()).withColumn(_HOME, self._home)
-        self.table = materialize_bucketed(numbered, self._n_buckets, _HOME)
+        numbered = rows.withColumn(ROW, F.monotonically_increasing_id()).withColumn(HOME, self._home)
+        self.table = materialize_bucketed(numbered, self._n_buckets, HOME)
 
     @property
     def each_row(self) -> WindowSpec:
         """A window over what stems from one row of ``table``. It needs no shuffle."""
-        return Window.partitionBy(_HOME, ROW)
+        return Window.partitionBy(HOME, ROW)
 
     def with_findings(self, findings: DataFrame, item: Column, into: str) -> DataFrame:
         """The rows with the sorted array ``into``, never null: the ``item`` of each finding with their ``ROW``."""
@@ -45,17 +51,28 @@ class PinnedRows:
         )
         # A join would shuffle both sides by home and row. A window is content with sides that agree in the home,
         # which Spark sees once the column has lost the name of its table.
-        both = self.table.withColumnRenamed(_HOME, "_address").unionByName(lists, allowMissingColumns=True)
+        both = self.table.withColumnRenamed(HOME, "_address").unionByName(lists, allowMissingColumns=True)
         found = F.first("_findings", ignorenulls=True).over(Window.partitionBy("_address", ROW))
         rows = both.withColumn(into, F.coalesce(found, F.array())).where(F.isnull("_findings"))
         return rows.drop(ROW, "_address", "_findings")
 
 
 def _buckets_for(rows: DataFrame) -> int:
-    """About one bucket per task. Rows that come from a pinned table keep its tasks, whatever was joined to them."""
-    files = rows.inputFiles()
-    pinned = [file for file in files if f"/{BUCKETED_TABLE}-" in file]
-    return min(max(len(pinned or files), rows.sparkSession.sparkContext.defaultParallelism), _MAX_BUCKETS)
+    """A bucket per core, or as many as the largest table that the rows come from needs, however it is cut into files.
+
+    Rows that come from a pinned table keep its tasks, whatever was joined to them.
+    """
+    n_pinned_files = sum(f"/{BUCKETED_TABLE}-" in file for file in rows.inputFiles())
+    n_buckets = n_pinned_files or math.ceil(max(_table_sizes(rows), default=0) / BYTES_PER_BUCKET)
+    return min(max(n_buckets, rows.sparkSession.sparkContext.defaultParallelism), _MAX_BUCKETS)
+
+
+def _table_sizes(rows: DataFrame) -> Iterator[int]:
+    """The bytes of each stored table that ``rows`` read. Spark's sizes of anything else are guesses."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    for leaf in map(leaves.apply, range(leaves.size())):
+        if leaf.nodeName() in _STORED_TABLES and (size := int(str(leaf.stats().sizeInBytes()))) < _UNKNOWN_SIZE:
+            yield size
 
 
 def _home_of_row(spark: SparkSession, n_buckets: int) -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.spans import label_array
 from inkmask.labels import ALL_LABELS, CATEGORY_LABELS
+from inkmask.operators.skew import lookup_join
 
 
 def flagged_labels() -> Column:
@@ -25,12 +26,11 @@ def flagged_labels() -> Column:
 def with_policy(rows: DataFrame, policies: DataFrame, owner: str = "mailbox") -> DataFrame:
     """Add ``has_policy`` and ``labels``: those of the owner's flags and ``extra_labels``.
 
-    Rows without a policy get every category, so a missing row never exposes data. Spark broadcasts the
-    policies if their size allows. Otherwise both sides are plain shuffles, in which adaptive execution
-    splits a hot owner.
+    Rows without a policy get every category, so a missing row never exposes data. The policies are broadcast if
+    their measured size allows. Otherwise the rows of a hot owner are split by their first column.
     """
     selected = F.concat(flagged_labels(), F.coalesce("extra_labels", F.array()))
-    joined = rows.join(policies.select(owner, selected.alias("labels")), owner, "left")
+    joined = lookup_join(rows, policies.select(owner, selected.alias("labels")), owner, rows.columns[0], "left")
     return joined.withColumns(
         {"has_policy": F.col("labels").isNotNull(), "labels": F.coalesce("labels", label_array(ALL_LABELS))}
     )

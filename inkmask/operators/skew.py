@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 SALTS = 4096
 MAX_LOOKUP_BYTES = 32 << 20
+ROWS_PER_PART = 50_000
+_MAX_HOT_KEYS = 100_000
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -36,6 +38,22 @@ def lookup_join(
     return salted_join(rows, lookup.hint("merge"), on, spread_by, how)
 
 
+def split_join(
+    rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner", rows_per_part: int = ROWS_PER_PART
+) -> DataFrame:
+    """Like :func:`salted_join`, for a ``lookup`` that is too heavy to shuffle twice, and ``rows`` that are stored.
+
+    The keys are counted first, and only the hot ones are split, into parts of about ``rows_per_part``. Parts are made
+    larger if need be, so that the list of hot keys, which is broadcast, has a fixed bound.
+    """
+    part = max(rows_per_part, rows.count() // _MAX_HOT_KEYS)
+    hot = F.broadcast(rows.groupBy(on).agg(F.ceil(F.count("*") / part).alias("_parts")).where("_parts > 1"))
+    n_parts = F.coalesce("_parts", F.lit(1))
+    split = rows.join(hot, on, "left").withColumn("_parts", F.pmod(F.xxhash64(spread_by), n_parts))
+    copies = lookup.join(hot, on, "left").withColumn("_parts", F.explode(F.sequence(F.lit(0), n_parts - 1)))
+    return split.join(copies, [on, "_parts"], how).drop("_parts")
+
+
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 

@@ -14,7 +14,7 @@ from inkmask.functions.spans import with_surfaces
 from inkmask.operators.detection import detect_rules
 from inkmask.operators.rows import unnest
 from inkmask.operators.rules import usable_rules
-from inkmask.operators.skew import top_per_group
+from inkmask.operators.skew import split_join, top_per_group
 from inkmask.plans.common import archive_redactor
 from inkmask.sources.archive import read_spread, read_table
 
@@ -44,7 +44,7 @@ def review_queue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
 def verify_output_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each released copy is its original with only some characters masked, and if not, why."""
     originals = _originals(spark, data_dir).withColumn("is_known", F.lit(True))
-    copies = read_spread(spark, data_dir, "legacy_outputs").join(originals, "mail_id", "left")
+    copies = split_join(read_spread(spark, data_dir, "legacy_outputs"), originals, "mail_id", "release_id", "left")
     status = (
         F.when(F.isnull("is_known"), "no_source")
         .when(F.isnull("text") | F.isnull("original"), "null_text")
@@ -59,7 +59,8 @@ def verify_output_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_masked_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an earlier run masked, rebuilt by laying each released copy over an original of equal length."""
-    copies = read_spread(spark, data_dir, "legacy_outputs").join(_originals(spark, data_dir), "mail_id")
+    releases = read_spread(spark, data_dir, "legacy_outputs")
+    copies = split_join(releases, _originals(spark, data_dir), "mail_id", "release_id")
     aligned = copies.where(F.length("text") == F.length("original"))
     runs = unnest(aligned, with_surfaces("original", masked_runs("text")), "release_id")
     return runs.select("release_id", "start_char", "end_char", F.col("surface").alias("original"))
@@ -74,7 +75,7 @@ def compare_with_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
     mails = read_spread(spark, data_dir).join(releases.select("mail_id").distinct(), "mail_id", "left_semi")
     redacted = archive_redactor(spark, data_dir).redact(mails)
     counts = (
-        releases.join(redacted, "mail_id")
+        split_join(releases, redacted, "mail_id", "release_id")
         .where(F.length("old") == F.length("text"))
         .select(
             "release_id",

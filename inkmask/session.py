@@ -47,6 +47,8 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     settings, companions = frozenset({**defaults, **named}.items()), _companions.setdefault(spark, {})
     if settings not in companions:
         companion = spark.newSession()
+        for name in companion.conf.getAll.keys() - named.keys():
+            companion.conf.unset(name)
         for name, value in settings - companion.conf.getAll.items():
             companion.conf.set(name, value)
         companions[settings] = companion

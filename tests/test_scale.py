@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import mask_values
-from inkmask.operators import detection
+from inkmask.operators import detection, pinned
 from inkmask.operators.components import connected_components
 from inkmask.operators.intervals import count_overlaps, with_enclosed
 from inkmask.operators.pages import MARGIN, with_pages
-from inkmask.operators.skew import salted_join
+from inkmask.operators.skew import salted_join, split_join
 from inkmask.operators.stored_spans import validate_entities, with_stored_values
 from inkmask.plans import audits, model_outputs, redaction, statistics
 from inkmask.plans.common import archive_redactor
+from inkmask.session import with_defaults
 from inkmask.sources.archive import read_spread, read_table
 
 
@@ -158,3 +159,32 @@ def test_components_that_no_single_batch_can_see(spark, setting):
     found = connected_components(spark.createDataFrame(draw.sample(edges, len(edges)), "a STRING, b STRING"))
     roots = {"chain": "chain 000", "star": "star 000", "loop": "loop"}
     assert sorted(found.collect()) == sorted({(node, roots[node.split()[0]]) for edge in edges for node in edge})
+
+
+def test_a_split_join_spreads_a_hot_key_and_copies_no_other(spark, setting):
+    setting("spark.sql.adaptive.enabled", "false")
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 > 0 THEN id % 400 END AS key")
+    lookup = spark.range(300).selectExpr("id AS key", "-id AS value")
+    joined = split_join(rows, lookup, "key", "id", "left", rows_per_part=50)
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", "left").collect())
+    loads = joined.groupBy("key", F.spark_partition_id()).count().collect()
+    assert max(n for _, _, n in loads) < 400 and Counter(key for key, _, _ in loads).most_common(2)[1][1] == 1
+
+
+def test_pinned_rows_get_buckets_for_their_size_even_from_one_file(spark, tmp_path, monkeypatch, plan_of):
+    spark.range(20_000, numPartitions=1).selectExpr("md5(string(id)) AS text").write.parquet(f"{tmp_path}/texts")
+    [file] = tmp_path.glob("texts/*.parquet")
+    monkeypatch.setattr(pinned, "BYTES_PER_BUCKET", file.stat().st_size / 99.5)
+    table = pinned.PinnedRows(spark.read.parquet(str(file))).table
+    assert "100 out of 100" in plan_of(table.groupBy(pinned.HOME).count(), "formatted")
+
+
+def test_settings_of_a_job_leave_the_session_and_its_cache_alone(spark):
+    rows, before = spark.range(10, numPartitions=1).cache(), spark.conf.getAll
+    defaults = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.session.timeZone": "Asia/Tokyo"}
+    own = with_defaults(rows, defaults)
+    assert own.mapInArrow(lambda batches: (batch[:1] for batch in batches), "id BIGINT").count() == 4
+    assert own.sparkSession.conf.getAll == defaults | before and spark.conf.getAll == before
+    assert rows.storageLevel.useMemory and with_defaults(own, defaults) is own
+    rows.unpersist()
