@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from inkmask.llm.centroids import NODES_PER_TASK, subtree_totals
 from inkmask.llm.corpus import text_or_empty
-from inkmask.llm.running import BLOCK_BITS, numbered, with_running
+from inkmask.llm.running import numbered, with_running
 from inkmask.operators.skew import salted_join
 from inkmask.sources.scratch import materialize, releasing
 
 _ROOT = bytes(16)
 _NULL_KEY = 2**63 - 1
 _SUMMED = ("n_leaves", "saved_tokens")
+# A long conversation is joined in blocks of turns whose depths differ only in this many bits.
+_BLOCK_BITS = 14
 
 
 @dataclass(frozen=True)
@@ -113,7 +115,7 @@ def _paths(turns: DataFrame, members: DataFrame) -> DataFrame:
     """
     steps = numbered(turns, "conv_id", ["turn", "role"], "text", _turn_hash(), F.length("text").alias("n_chars"))
     own = {half: F.xxhash64(F.lit(half), "position", "turn_hash") for half in ("high", "low")}
-    hashed = with_running(materialize(steps), "conv_id", "position", own, F.bit_xor, Column.bitwiseXOR)
+    hashed = with_running(steps, "conv_id", own, F.bit_xor, Column.bitwiseXOR)
     node, parent = _as_bytes(*map(F.col, own)), _as_bytes(*(F.col(half).bitwiseXOR(own[half]) for half in own))
     below_root = hashed.select("conv_id", "position", node, parent, "turn_hash", "n_chars")
     at_root = members.select("conv_id", *map(F.lit, (0, _ROOT, None, None, 0)))
@@ -127,8 +129,8 @@ def _nodes(paths: DataFrame) -> DataFrame:
 
     # A conversation is the smallest member from some depth to its end, and those nodes count for all above them.
     chains = nodes.groupBy("path").agg(F.min("depth").alias("first"), F.max("depth").alias("last"))
-    chains = chains.withColumn("block", F.explode(F.sequence(F.lit(0), F.shiftright("last", BLOCK_BITS))))
-    above = paths.withColumn("block", F.shiftright("depth", BLOCK_BITS)).join(chains.hint("merge"), ["path", "block"])
+    chains = chains.withColumn("block", F.explode(F.sequence(F.lit(0), F.shiftright("last", _BLOCK_BITS))))
+    above = paths.withColumn("block", F.shiftright("depth", _BLOCK_BITS)).join(chains.hint("merge"), ["path", "block"])
     counts = (
         above.selectExpr("node", "last - greatest(first, depth) + 1 AS size", "0 AS n_children")
         .union(nodes.where("depth > 0").selectExpr("parent", "0", "1"))

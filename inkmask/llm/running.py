@@ -8,10 +8,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkmask.operators.pinned import HOME, ROW, ROW_BITS, PinnedRows
 from inkmask.sources.scratch import materialize
 
-BLOCK_BITS = 14
-
 
 def in_ranges(rows: DataFrame, group: str, order: Sequence[Column | str], text: str) -> DataFrame:
     """``rows`` sorted by ``group``, ``order`` and ``text``, into ranges that may divide a group.
@@ -22,34 +21,39 @@ def in_ranges(rows: DataFrame, group: str, order: Sequence[Column | str], text:
 
 
 def numbered(rows: DataFrame, group: str, order: Sequence[Column | str], text: str, *kept: Column | str) -> DataFrame:
-    """``group``, the ``kept`` columns and each row's ``position`` in its group, from 1, as :func:`in_ranges` has it."""
-    ranged = in_ranges(rows, group, order, text)
-    stored = materialize(ranged.select(group, *kept, F.monotonically_increasing_id().alias("_place")))
-    return with_running(stored, group, "_place", {"position": F.lit(1)}, F.sum, operator.add).drop("_place")
+    """``group``, the ``kept`` columns and each row's ``position`` in its group, from 1, as :func:`in_ranges` has it.
+
+    The rows are shuffled once and then pinned, and have the two working columns of that.
+    """
+    pinned = PinnedRows(in_ranges(rows, group, order, text).select(group, *kept))
+    return with_running(pinned.table, group, {"position": F.lit(1)}, F.sum, operator.add)
 
 
 def with_running(
     rows: DataFrame,
     group: str,
-    place: str,
     values: Mapping[str, Column],
     total: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """``rows`` with the ``total`` of each of ``values`` up to their ``place``, a fairly dense integer, in their group.
+    """Rows from :func:`numbered`, with the ``total`` of each of ``values`` so far in their ``group``, which is not null.
 
-    Totals run within blocks of places, and a window over one row per block carries them across the borders. ``rows``
-    are read twice, and ``group`` must not be null.
+    Totals run within each range, where the rows lie. Only the first and the last group of a range can go on in
+    another, so what is carried across the borders is at most one row per range, and is broadcast.
     """
-    rows = rows.withColumns({**values, "_block": F.shiftright(place, BLOCK_BITS)})
-    so_far = Window.partitionBy(group, "_block").orderBy(place).rowsBetween(Window.unboundedPreceding, 0)
-    earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        rows.groupBy(group, "_block")
+    rows, own_range = rows.withColumns({**values, "_range": F.shiftright(ROW, ROW_BITS)}), [HOME, "_range"]
+    so_far = Window.partitionBy(*own_range, group).orderBy(ROW).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    part = F.struct(group, *values)
+    carried = materialize(
+        rows.groupBy(*own_range, group)
         .agg(*(total(name).alias(name) for name in values))
-        .select(group, "_block", *(total(name).over(earlier).alias(f"_{name}") for name in values))
+        .groupBy(*own_range)
+        .agg(F.array_distinct(F.array(F.min(part), F.max(part))).alias("edges"))
+        .select("_range", F.inline("edges"))
+        .select(group, "_range", *(total(name).over(earlier).alias(f"_{name}") for name in values))
         .dropna()
     )
     local = rows.withColumns({name: total(name).over(so_far) for name in values})
     whole = {name: F.coalesce(combine(F.col(name), F.col(f"_{name}")), name) for name in values}
-    return local.join(carried, [group, "_block"], "left").withColumns(whole).drop(*carried.columns[1:])
+    return local.join(F.broadcast(carried), [group, "_range"], "left").withColumns(whole).drop(*carried.columns[1:])

@@ -7,10 +7,11 @@ from hashlib import sha256
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from inkmask.llm import centroids, prefix_trie, running
 from inkmask.llm.prefix_trie import build_prefix_trie
-from tests.llm.corpora import bag, with_clashing_columns
+from tests.llm.corpora import bag, plan_of, with_clashing_columns
 
 COLUMNS = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256")
 
@@ -59,12 +60,11 @@ def test_odd_turns(spark):
     assert [node.text for node in (last, nodes[last.parent], nodes[nodes[last.parent].parent])] == ["a", "b", None]
 
 
-def test_a_long_conversation_and_a_crowded_prefix_are_halved_level_by_level(spark, monkeypatch):
+def test_a_long_conversation_and_a_crowded_prefix_are_halved_level_by_level(spark, monkeypatch, many_ranges):
     rows = [(0, turn, "user", "on") for turn in range(240)]
     rows += [(key, turn, "user", "on" if turn < 50 * key else "off") for key in (1, 2, 3) for turn in range(60 * key)]
     rows += [(key, turn, "user", text) for key in range(10, 130) for turn, text in enumerate(["hello", str(key % 70)])]
-    for module in (running, prefix_trie):
-        monkeypatch.setattr(module, "BLOCK_BITS", 4)
+    monkeypatch.setattr(prefix_trie, "_BLOCK_BITS", 4)
     levels, split = [], centroids._split
     monkeypatch.setattr(centroids, "_split", lambda *arguments: levels.append(1) or split(*arguments))
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -76,6 +76,15 @@ def test_a_long_conversation_and_a_crowded_prefix_are_halved_level_by_level(spar
     assert len(levels) == 3
 
 
+def test_a_group_with_a_third_of_the_rows_is_numbered_in_several_tasks_without_a_second_shuffle(spark, many_ranges):
+    rows = spark.range(900).selectExpr("if(id % 3 = 0, 40, id % 80) AS key", "id AS turn", "'' AS text")
+    numbered, so_far = running.numbered(rows, "key", ["turn"], "text", "turn"), Counter()
+    expected = Counter((key, turn, so_far.update([key]) or so_far[key]) for key, turn, _ in rows.collect())
+    assert bag(numbered, "key", "turn", "position") == expected
+    assert len(bag(numbered.where("key = 40"), F.spark_partition_id())) > 2
+    assert "Exchange hashpartitioning" not in plan_of(numbered)
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert build_prefix_trie(table(spark, [])).with_end_digests().isEmpty()
 
