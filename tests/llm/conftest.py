@@ -10,3 +10,11 @@ def sample_dir(sample_archive):
 @pytest.fixture(scope="session")
 def sample_texts(sample_dir):
     return {row["doc_id"]: row["text"] or "" for row in pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()}
+
+
+@pytest.fixture
+def many_ranges(spark):
+    """Keeps Spark from merging small partitions, so that sorted ranges divide groups as they do in large tables."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -75,7 +75,7 @@ def test_only_the_assistants_text_is_under_the_loss(spark):
 
 
 @pytest.mark.parametrize("block_turns", [2, 1024])
-def test_the_machine_judges_turn_order_across_blocks(spark, block_turns):
+def test_the_machine_judges_turn_order_across_blocks(spark, block_turns, many_ranges):
     long = ("user", "assistant") * 150
     conversations = {
         1: (True, ("system", "user", "assistant", "tool", "tool", "assistant", "user")),
