@@ -14,9 +14,10 @@ from uuid import uuid4
 
 from pyarrow import fs
 
-from inkmask.sources.paging import PageLister, s3_page_lister
+from inkmask.sources.paging import PageLister, gcs_page_lister, s3_page_lister
 
 _COPY_BYTES = 8 << 20
+_PAGE_LISTERS = {"s3": s3_page_lister, "gcs": gcs_page_lister}
 
 
 class MountedFolder:
@@ -110,16 +111,19 @@ class RemoteFolder:
     """A folder of any file system that Arrow can reach, with the methods of :class:`MountedFolder`.
 
     Arrow can only list a folder whole. With ``list_page`` it is listed page by page instead, from any name on.
+    Object stores sort a subfolder as if its name ended with a slash; ``sorts_with_slash`` is false for other stores.
     """
 
     concurrent_files = 16
     writes_at_offsets = False
 
-    def __init__(self, file_system: fs.FileSystem, root: str, list_page: PageLister | None = None):
+    def __init__(
+        self, file_system: fs.FileSystem, root: str, list_page: PageLister | None = None, sorts_with_slash: bool = True
+    ):
         self.file_system = file_system
         self.root = root
         self.lists_in_order = list_page is not None
-        self._list_page = list_page
+        self._list_page, self._sorts_with_slash = list_page, sorts_with_slash
         self._known_folders: set[str] = set()
 
     def entries(self, folder: str, *, follow_links: bool = False, after: str = "") -> Iterator[tuple[str, bool]]:
@@ -128,8 +132,12 @@ class RemoteFolder:
             yield from ((info.base_name, info.type == fs.FileType.Directory) for info in listing)
             return
         while page := self._list_page(_below(self.root, folder), after):
-            yield from ((name.removesuffix("/"), name.endswith("/")) for name in page)
-            after = page[-1]
+            yield from (entries := [(name.removesuffix("/"), name.endswith("/")) for name in page])
+            after = self.sort_key(*entries[-1])
+
+    def sort_key(self, name: str, is_folder: bool) -> str:
+        """The place of an entry in a paged listing."""
+        return f"{name}/" if is_folder and self._sorts_with_slash else name
 
     def is_folder(self, path: str) -> bool:
         return self.file_system.get_file_info(_below(self.root, path)).type == fs.FileType.Directory
@@ -209,10 +217,15 @@ def open_folder(location: str) -> Folder:
     scheme, _, path = location.partition(":")
     if scheme in STORES:
         return STORES[scheme](location)
-    if scheme == "file":
-        return MountedFolder(path)
+    return MountedFolder(path) if scheme == "file" else open_remote(location)
+
+
+def open_remote(location: str, list_page: PageLister | None = None) -> RemoteFolder:
+    """A folder that Arrow can reach. S3 and Cloud Storage are listed in pages anyway, and others with ``list_page``."""
     file_system, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", location))
-    return RemoteFolder(file_system, root, s3_page_lister() if file_system.type_name == "s3" else None)
+    if list_page is None and file_system.type_name in _PAGE_LISTERS:
+        list_page = _PAGE_LISTERS[file_system.type_name]()
+    return RemoteFolder(file_system, root, list_page, sorts_with_slash=file_system.type_name != "hdfs")
 
 
 def confined(path: str) -> str:

@@ -102,7 +102,7 @@ def _matching_entries(root: Folder, folder: _Entry, limit: int) -> Iterator[_Ent
     try:
         for name, is_folder in root.entries(folder.path, **options):
             if root.lists_in_order:
-                listed = f"{name}/" if is_folder else name
+                listed = root.sort_key(name, is_folder)
                 if folder.until is not None and listed > folder.until:
                     return
                 if len(seen) >= limit:

@@ -1,12 +1,16 @@
-"""Listing a folder of an object store page by page, and dividing what is left of it into ranges of names."""
+"""Listing a folder of an object store or of HDFS page by page, and dividing what is left of it into ranges of names."""
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 from os.path import commonprefix
-from typing import Any
+from typing import IO, Any
+from urllib.error import HTTPError
+from urllib.parse import quote, urlencode
+from urllib.request import urlopen
 
 logger = logging.getLogger(__name__)
 
@@ -15,6 +19,7 @@ logger = logging.getLogger(__name__)
 PageLister = Callable[[str, str], Sequence[str]]
 
 _CUTS_PER_PLACE = 16
+_ERRORS_BY_STATUS = {403: PermissionError, 404: FileNotFoundError}
 
 
 def s3_page_lister(client: Any = None) -> PageLister | None:
@@ -37,15 +42,52 @@ def s3_page_lister(client: Any = None) -> PageLister | None:
             page = client.list_objects_v2(**request)
             keys = [file["Key"] for file in page.get("Contents", ())]
             keys += [subfolder["Prefix"] for subfolder in page.get("CommonPrefixes", ())]
-            # A page may be empty, or repeat the subfolder that it starts after, and yet not be the last.
-            names = sorted(name for key in keys if (name := key[len(prefix) :]) > after)
-            if names or not page.get("IsTruncated"):
+            if (names := _names_after(keys, prefix, after)) or not page.get("IsTruncated"):
                 return names
             request["ContinuationToken"] = page["NextContinuationToken"]
 
     return list_page
 
 
+def gcs_page_lister(client: Any = None) -> PageLister | None:
+    """Like :func:`s3_page_lister`, with a client of the package google-cloud-storage."""
+    if client is None:
+        try:
+            from google.cloud import storage
+        except ImportError:
+            logger.warning("Without google-cloud-storage, each folder of Cloud Storage is listed whole by one task.")
+            return None
+        client = storage.Client()
+
+    def list_page(folder: str, after: str) -> list[str]:
+        bucket, _, prefix = f"{folder.rstrip('/')}/".partition("/")
+        for page in client.list_blobs(bucket, prefix=prefix, delimiter="/", start_offset=prefix + after).pages:
+            if names := _names_after([*(blob.name for blob in page), *page.prefixes], prefix, after):
+                return names
+        return []
+
+    return list_page
+
+
+def hdfs_page_lister(name_node: str, open_url: Callable[[str], IO[bytes]] = urlopen) -> PageLister:
+    """Lists HDFS through the WebHDFS interface at the address ``name_node``. ``open_url`` may add credentials.
+
+    HDFS sorts a subfolder by its bare name, without the slash.
+    """
+
+    def list_page(folder: str, after: str) -> list[str]:
+        query = urlencode({"op": "LISTSTATUS_BATCH"} | ({"startAfter": after} if after else {}))
+        try:
+            with open_url(f"{name_node.rstrip('/')}/webhdfs/v1{quote(folder)}?{query}") as answer:
+                entries = json.load(answer)["DirectoryListing"]["partialListing"]["FileStatuses"]["FileStatus"]
+        except HTTPError as error:
+            raise _ERRORS_BY_STATUS.get(error.code, OSError)(f"Cannot list {folder}: {error}") from error
+        # A file is listed as one entry without a name.
+        return [entry["pathSuffix"] + "/" * (entry["type"] == "DIRECTORY") for entry in entries if entry["pathSuffix"]]
+
+    return list_page
+
+
 def split_rest(seen: Sequence[str], until: str | None) -> list[tuple[str, str | None]]:
     """Ranges (after, until) that together hold every name after the ``seen`` ones, up to and with ``until``, once.
 
@@ -58,3 +100,8 @@ def split_rest(seen: Sequence[str], until: str | None) -> list[tuple[str, str |
     alphabet = alphabet[:: len(alphabet) // (_CUTS_PER_PLACE + 1) + 1]
     cuts = {last[:place] + character for place in range(shared + 1) for character in alphabet}
     return list(pairwise([last, *sorted(cut for cut in cuts if last < cut and (until is None or cut < until)), until]))
+
+
+def _names_after(keys: Sequence[str], prefix: str, after: str) -> list[str]:
+    """A page may be empty, or repeat the subfolder that it starts after, and yet not be the last."""
+    return sorted(name for key in keys if (name := key[len(prefix) :]) > after)

@@ -1,9 +1,14 @@
 """Listing and writing in remote stores, which file systems inside the process stand in for. Names are made up."""
 
+import io
+import json
 import os
 import random
 from collections import Counter
-from itertools import groupby
+from itertools import batched, groupby
+from types import SimpleNamespace
+from urllib.error import HTTPError
+from urllib.parse import parse_qs, unquote, urlsplit
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +19,7 @@ from pyspark import TaskContext
 from inkmask.sources import files, folders
 from inkmask.sources.folders import RemoteFolder
 from inkmask.sources.listing import find_files
-from inkmask.sources.paging import s3_page_lister, split_rest
+from inkmask.sources.paging import gcs_page_lister, hdfs_page_lister, s3_page_lister, split_rest
 
 PAGE = 20
 
@@ -88,7 +93,7 @@ def test_a_large_folder_is_listed_in_a_few_steps(naming):
 
 
 class Bucket:
-    """Answers like S3, with three entries to a page, and with every second page empty."""
+    """Answers like S3 or Cloud Storage, with three entries to a page, and with every second page empty."""
 
     def __init__(self, keys):
         self.keys, self.n_calls = sorted(keys), 0
@@ -106,15 +111,51 @@ class Bucket:
             "NextContinuationToken": start + len(page),
         }
 
+    def list_blobs(self, bucket, prefix, delimiter, start_offset):
+        names = (key[len(prefix) :] for key in self.keys if key.startswith(prefix) and key >= start_offset)
+        entries = (prefix + entry for entry, _ in groupby("".join(name.partition(delimiter)[:2]) for name in names))
+        return SimpleNamespace(pages=(Blobs(page) for full in batched(entries, 3) for page in ((), full)))
 
-def test_a_bucket_is_listed_page_by_page():
+
+class Blobs(list):
+    def __init__(self, entries):
+        super().__init__(SimpleNamespace(name=entry) for entry in entries if not entry.endswith("/"))
+        self.prefixes = [entry for entry in entries if entry.endswith("/")]
+
+
+@pytest.mark.parametrize("page_lister", [s3_page_lister, gcs_page_lister])
+def test_a_bucket_is_listed_page_by_page(page_lister):
     names = ["".join(random.Random(seed).choices("ab-.z", k=3)) for seed in range(40)]
     keys = {"mail/", "mailbox", *(f"mail/{name}" for name in names[:25]), *(f"mail/{name}/x" for name in names[20:])}
-    folder = RemoteFolder(fs.LocalFileSystem(), "bucket/mail", s3_page_lister(Bucket(keys)))
+    folder = RemoteFolder(fs.LocalFileSystem(), "bucket/mail", page_lister(Bucket(keys)))
     expected = {*((name, False) for name in names[:25]), *((name, True) for name in names[20:])}
     assert Counter(folder.entries("")) == Counter(expected)
 
 
+def test_hdfs_is_listed_in_ranges_although_it_sorts_subfolders_by_their_bare_names(spark, tmp_path, monkeypatch):
+    def answer_like_a_name_node(url):
+        folder = unquote(urlsplit(url).path).removeprefix("/webhdfs/v1")
+        if not os.path.isdir(folder):
+            raise HTTPError(url, 404, "Not Found", None, None)
+        [after] = parse_qs(urlsplit(url).query).get("startAfter", [""])
+        page = sorted((entry.name, entry.is_dir()) for entry in os.scandir(folder) if entry.name > after)[:7]
+        listed = [{"pathSuffix": name, "type": "DIRECTORY" if is_folder else "FILE"} for name, is_folder in page]
+        listing = {"partialListing": {"FileStatuses": {"FileStatus": listed}}}
+        return io.BytesIO(json.dumps({"DirectoryListing": listing}).encode())
+
+    def open_location(location):
+        list_page = hdfs_page_lister("https://name-node.example", answer_like_a_name_node)
+        return RemoteFolder(fs.LocalFileSystem(), location.removeprefix("file:"), list_page, sorts_with_slash=False)
+
+    monkeypatch.setattr(folders, "STORES", {})
+    folders.register_store("file", open_location)
+    paths = make_files(tmp_path / "in", [f"é &{n}{rest}" for n in range(60) for rest in ("/inner", ".txt", "-copy")])
+    searches = spark.createDataFrame([(1, None)], "search_id BIGINT, pattern STRING")
+    assert sorted(row.path for row in find_files(searches, f"{tmp_path}/in", 40).collect()) == sorted(paths)
+    with pytest.raises(FileNotFoundError):
+        list(open_location(f"file:{tmp_path}").entries("missing"))
+
+
 def flaky_file_system(n_failures, error=ConnectionError):
     """A local file system whose first writes stop halfway."""
     local, failures = fs.LocalFileSystem(), iter(range(n_failures))
