@@ -125,6 +125,9 @@ def _trace(steps: DataFrame, start: int, levels: Sequence[int]) -> DataFrame:
     def advanced(point: Column, step: Column) -> Column:
         return _point(step["exits"][point["state"]], point["n_turns"] + step["n_turns"])
 
+    def extended(way: Column, step: Column) -> Column:
+        return F.array_append(way, advanced(F.element_at(way, -1), step))
+
     steps, part = steps.toDF("conversation", "place", "n_turns", "exits"), F.struct("place", "n_turns", "exits")
     if not levels:
         before = _point(F.lit(start), F.lit(0).cast("long"))
@@ -140,9 +143,7 @@ def _trace(steps: DataFrame, start: int, levels: Sequence[int]) -> DataFrame:
         "transform(parts[0].exits, (_, entry) -> aggregate(parts, entry, (state, part) -> part.exits[state]))",
     )
     entries = _trace(summaries, start, levels[1:]).withColumnRenamed("place", "above")
-    way = F.aggregate(
-        "parts", F.array("before"), lambda points, step: F.array_append(points, advanced(F.element_at(points, -1), step))
-    )
+    way = F.aggregate("parts", F.array("before"), extended)
     walked = blocks.join(entries.hint("merge"), ["conversation", "above"]).withColumn("way", F.explode(F.array(way)))
     return walked.selectExpr(
         "conversation",

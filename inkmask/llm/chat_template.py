@@ -122,7 +122,8 @@ class ChatTemplate:
 
     @cached_property
     def _markers(self) -> list[str]:
-        return sorted({self.begin, *self.other_role, *(marker for turn in self.formats.values() for marker in turn[:2])})
+        of_turns = (marker for turn in self.formats.values() for marker in (turn.opening, turn.closing))
+        return sorted({self.begin, *self.other_role, *of_turns})
 
     @cached_property
     def _any_marker(self) -> re.Pattern[str]:

@@ -80,7 +80,7 @@ class DigestIndex:
         )
 
     def backfill(self, deliveries: Sequence[DataFrame], *, key: str = "doc_id", text: str = "text") -> DataFrame:
-        """Add deliveries in turn, each superseding the earlier, and answer as :meth:`deduplicate` would for their union.
+        """Add deliveries in turn, each superseding the earlier, and answer like :meth:`deduplicate` for their union.
 
         So a large corpus can be indexed in parts, and a failure costs only the part that was under way.
         """
@@ -95,7 +95,8 @@ class DigestIndex:
             F.max(F.when(F.col("kept"), F.col("delivery"))).alias("last_kept"),
         )
         settled = salted_join(rows.drop("keep_id"), outcomes, "text_sha256", spread_by=key)
-        return settled.select(key, "keep_id", "group_size", F.expr("kept AND delivery = last_kept AS kept"), "text_sha256")
+        stays = F.expr("kept AND delivery = last_kept").alias("kept")
+        return settled.select(key, "keep_id", "group_size", stays, "text_sha256")
 
     def drop_duplicates(self, docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
         """Like :meth:`deduplicate`, but return the rows that stay, with all their columns."""
@@ -115,7 +116,7 @@ class DigestIndex:
         return copy
 
     def look_up(self, rows: DataFrame) -> DataFrame:
-        """``rows``, whose ``digest`` is unique, with what is ``indexed`` for it: ``keep_id`` and ``keep_chars``, or null.
+        """``rows`` with what is ``indexed`` for their ``digest``: a ``keep_id`` and its ``keep_chars``, or null.
 
         This sort-merge join keeps both outcomes, so that one scan gives the anti-join and the documents of the rest.
         """
@@ -145,7 +146,7 @@ class DigestIndex:
         return decided.selectExpr("*", "keeper.keep_id", "keeper = claim AND row = best_row AS kept")
 
     def _append_new(self, claims: DataFrame, supersede: bool) -> DataFrame:
-        """Store the ``claim`` of each unique ``digest`` that the index lacks. Returns the rows with their ``keeper``."""
+        """Store the ``claim`` of each unique ``digest`` that the index lacks. Returns each with its ``keeper``."""
         is_first = self.buckets is None
         buckets = self.buckets or self._asked_buckets or self._buckets_for(claims.count())
         hadoop.make_folder(self.spark, f"{self.path}/{_BASE}{buckets}")

@@ -36,7 +36,7 @@ def with_running(
     total: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    """Rows from :func:`numbered`, with the ``total`` of each of ``values`` so far in their ``group``, which is not null.
+    """Rows from :func:`numbered`, with the ``total`` of each of ``values`` so far in their ``group``, never null.
 
     Totals run within each range, where the rows lie. Only the first and the last group of a range can go on in
     another, so what is carried across the borders is at most one row per range, and is broadcast.

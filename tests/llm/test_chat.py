@@ -11,9 +11,10 @@ from inkmask.llm.chat import digest_chats, format_chats
 from inkmask.llm.chat_template import INSTRUCT_TEMPLATE, START, ChatTemplate, TurnFormat
 from tests.llm.corpora import bag, plan_of, with_clashing_columns
 
+ROLES = ["user", "assistant", "system", "tool"]
 MARKERS = ["<s>", "</s>", "[INST]", "[/INST]", "[REPLY]", "[SYS]", "[ROLE]", "[TEXT]", "[/ROLE]"]
 # Here a text that ends with a line break would make the closing marker begin too early.
-PARAGRAPHS = replace(INSTRUCT_TEMPLATE, formats={role: TurnFormat(f"{role}:", "\n\n") for role in INSTRUCT_TEMPLATE.formats})
+PARAGRAPHS = replace(INSTRUCT_TEMPLATE, formats={role: TurnFormat(f"{role}:", "\n\n") for role in ROLES})
 
 
 def turns_table(spark, rows):
@@ -34,8 +35,7 @@ def digests_of(turns):
 def test_any_turn_is_read_back_and_no_text_poses_as_a_marker(spark, template):
     parts = [*MARKERS, "\\", "[", "<", "/s>", "INST]", "\n", "é", "user:", ""]
     hostile = sorted(set(map("".join, product(parts, parts, ["", "\\", "\n", "[", "</s>"]))))
-    roles = ["user", "assistant", "system", "tool"]
-    turns = [(roles[n % 4], text) for n, text in enumerate(hostile)] + list(zip(hostile, reversed(hostile)))
+    turns = [(ROLES[n % 4], text) for n, text in enumerate(hostile)] + list(zip(hostile, reversed(hostile)))
     formatted = format_chats(turns_table(spark, [(1, n, *turn) for n, turn in enumerate(turns)]), template)
     joined = "".join(text for row in formatted.orderBy("position").collect() for text, _ in row.segments)
     for size in (3, len(joined)):

@@ -25,7 +25,7 @@ def plain_co_training(features, known, settings):
     sure, others = math.log(settings.confidence / (1 - settings.confidence)), range(len(known), len(features[0]))
     evidence, exchanged = [Evidence.none(own.shape[1]) for own in features], []
     for _ in range(settings.rounds + 1):
-        views = [fit_classifier(own[:n_known], known, *rest) for own, *rest in zip(features, settings.penalties, evidence)]
+        views = [fit_classifier(x[:n_known], known, *rest) for x, *rest in zip(features, settings.penalties, evidence)]
         odds = [view.log_odds(own).round(9) for view, own in zip(views, features)]
         evidence, counts = [], []
         for own, view, taught in zip(features, views, reversed(odds)):
