@@ -69,10 +69,18 @@ class Redactor:
 
     @classmethod
     def from_models(
-        cls, entity_model: PhraseRecognizer, token_model: Recognizer | None = None, labels: Labels = ALL_LABELS
+        cls,
+        entity_model: PhraseRecognizer,
+        token_model: Recognizer | None = None,
+        labels: Labels = ALL_LABELS,
+        *,
+        date_phrases: bool = True,
     ) -> Redactor:
-        """A redactor that asks an entity model in the first and third pass and a token model in the second."""
-        return cls(entity_model, token_model, entity_model, labels)
+        """A redactor that asks an entity model in the first and third pass and a token model in the second.
+
+        Switch ``date_phrases`` off if the entity model finds such dates as "next week" itself.
+        """
+        return cls(entity_model, token_model, entity_model, labels, weak_rules=[DATE_PHRASE] if date_phrases else [])
 
     def selecting(self, labels: Labels) -> Redactor:
         """The same redactor for other labels.

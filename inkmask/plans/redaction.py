@@ -150,17 +150,18 @@ def redact_with_supplied_models(
 
     Only the phone and date formats are built in. Date phrases such as "next week" are left to the models.
     """
-    redactor = Redactor(entity_model, token_model, entity_model, weak_rules=())
+    redactor = Redactor.from_models(entity_model, token_model, date_phrases=False)
     return store(_with_counts(redactor.redact(read_spread(spark, data_dir))), output)
 
 
 def redact_with_pretrained_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Redact the archive with the two pretrained networks below ``entity/`` and ``token/`` in ``model_files``.
 
-    The mails go to the table ``mails`` below ``output`` and their statistics blocks to ``stats``.
+    As in :func:`redact_with_supplied_models`, only the phone and date formats are built in. The mails go to the table
+    ``mails`` below ``output`` and their statistics blocks to ``stats``.
     """
     output, (entities, tokens) = output_location(spark, output), archive_networks(spark, data_dir)
-    redactor = Redactor.from_models(entities.entity_recognizer(), tokens.token_recognizer())
+    redactor = Redactor.from_models(entities.entity_recognizer(), tokens.token_recognizer(), date_phrases=False)
     return _store_with_statistics(redactor, read_spread(spark, data_dir), f"{output}/mails", f"{output}/stats")
 
 
@@ -172,7 +173,7 @@ def redact_with_remembered_candidates(spark: SparkSession, data_dir: str, output
     """
     output, (entities, tokens) = output_location(spark, output), archive_networks(spark, data_dir)
     remembering = PhraseTable(entities.entity_recognizer(), f"{output}/candidates")
-    redactor = Redactor.from_models(remembering, tokens.token_recognizer())
+    redactor = Redactor.from_models(remembering, tokens.token_recognizer(), date_phrases=False)
     mails = read_spread(spark, data_dir).select("mail_id", "path", "text")
     return _store_with_statistics(redactor, mails, f"{output}/mails", f"{output}/stats")
 
