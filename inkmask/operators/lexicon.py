@@ -82,7 +82,7 @@ class Lexicon:
     @cached_property
     def index(self) -> TermIndex:
         """The entries as the stored table that every pass joins with, if they are beyond the broadcast limit."""
-        return TermIndex.build(self.entries)
+        return TermIndex.build(self.entries, kept=["tier"])
 
 
 @dataclass(frozen=True)

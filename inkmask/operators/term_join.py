@@ -44,8 +44,8 @@ class TermIndex:
     scope: Sequence[str] = ()
 
     @classmethod
-    def build(cls, terms: DataFrame, scope: Sequence[str] = ()) -> TermIndex:
-        """Index rows of ``term``, ``label`` and the ``scope`` columns. Further columns are kept for :meth:`where`."""
+    def build(cls, terms: DataFrame, scope: Sequence[str] = (), kept: Sequence[str] = ()) -> TermIndex:
+        """Index rows of ``term``, ``label`` and the ``scope`` columns, with some ``kept`` for :meth:`where`."""
         names = ("hash", "head", "tail", "fewest", "most", "can_occur")
 
         @F.arrow_udf("STRUCT<hash BIGINT, head BIGINT, tail BIGINT, fewest BIGINT, most BIGINT, can_occur BOOLEAN>")
@@ -57,7 +57,7 @@ class TermIndex:
             fields = [whole.hashes(), whole.heads(), whole.tails(), *word_count_bounds(lowered, batch), occurs]
             return pa.StructArray.from_arrays(fields, names)
 
-        distinct = terms.dropna(subset=["term", "label"]).distinct()
+        distinct = terms.select("term", "label", *scope, *kept).dropna(subset=["term", "label"]).distinct()
         described = with_evaluated(distinct, "_term", describe_terms("term", _salt(scope)))
         return cls(materialize(described.where("_term.can_occur")), tuple(scope))
 

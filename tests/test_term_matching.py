@@ -134,6 +134,11 @@ def test_names_are_masked_across_a_mailbox_in_any_script(spark, tmp_path):
     assert [row.redacted for row in rows] == [naive.by_offset(text, naive.Terms(names).find(text)) for text in PAIRS]
 
 
+def test_a_name_that_many_mails_report_is_indexed_once_per_scope(spark):
+    reports = spark.range(500).selectExpr("id AS mail_id", "id % 2 AS owner", "'Ann Lee' AS term", "'PERSON' AS label")
+    assert TermIndex.build(reports, scope=["owner"]).table.count() == 2
+
+
 def test_no_character_changes_its_checksum_with_its_case():
     cased = [character for character in map(chr, range(sys.maxunicode + 1)) if character.lower() != character]
     assert term_signatures(cased)[0].tolist() == term_signatures([character.lower() for character in cased])[0].tolist()
