@@ -10,6 +10,7 @@ import math
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
+from itertools import groupby
 
 from inkmask.functions.binding import sql_string
 from inkmask.functions.dialect import (
@@ -32,6 +33,8 @@ from inkmask.functions.patterns import LETTER_OR_DIGIT
 _MAX_JVM_FRAMES = 800
 # It tries the ranges of a class one by one, where Python has a table.
 _MAX_JVM_RANGES = 32
+# A plain search for each of this many strings still costs less than one scan with a pattern.
+_MAX_TELLTALES = 8
 
 # Where the JVM's word characters differ from ours: it adds combining marks, connectors, joiners and
 # enclosed letters, and it leaves out numbers such as superscripts and fractions, and recent letters and digits.
@@ -128,6 +131,12 @@ def jvm_pattern(pattern: str, *, spell_out_words: bool = False) -> str:
     return f"(?U){(_JVM_SPELLED_OUT if spell_out_words else _JVM).of(tree)}(?x)#\U00010000"
 
 
+def telltales(pattern: str) -> list[str]:
+    """A few strings of which every match holds one, so that a text without them need not be scanned; or none."""
+    strings = _telltales(parse(pattern))
+    return [] if "" in strings else sorted(strings)
+
+
 def has_disputed_characters_sql(text: str) -> str:
     """SQL for whether the JVM's own classes of words and digits could be wrong for the variable ``text``."""
     return f"octet_length({text}) != length({text}) AND {text} NOT RLIKE {sql_string(_UNDISPUTED_TEXT)}"
@@ -163,6 +172,30 @@ def _jvm_frames(node: Node) -> float:
     return math.inf
 
 
+def _telltales(node: Node) -> set[str]:
+    """Every match holds the empty string, which so stands for knowing nothing."""
+    match node:
+        case Series(items):
+            runs = ({"".join(run)} for _, run in groupby(map(_literal, items), bool))
+            return max([{""}, *runs, *map(_telltales, items)], key=lambda strings: min(map(len, strings)))
+        case Choice(options) if len(options) <= _MAX_TELLTALES:
+            strings = set().union(*map(_telltales, options))
+            shortest = {one for one in strings if not any(other in one for other in strings - {one})}
+            return shortest if len(shortest) <= _MAX_TELLTALES else {""}
+        case Group(opening, body) if opening not in LOOK_AROUNDS:
+            return _telltales(body)
+        case Repeat(body, fewest, _, _) if fewest > 0:
+            return _telltales(body)
+    return {_literal(node)}
+
+
+def _literal(node: Node) -> str:
+    match node:
+        case Characters(((low, high),), "", False) if low == high:
+            return chr(low)
+    return ""
+
+
 def _opens_with_a_character(node: Node) -> bool:
     match node:
         case Series((first, *_)):

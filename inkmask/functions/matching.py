@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from inkmask.functions.binding import ColumnLike, apply_sql, sql_string, steps
-from inkmask.functions.engines import has_disputed_characters_sql, pattern_sql, python_pattern, runs_in_jvm
+from inkmask.functions.engines import has_disputed_characters_sql, pattern_sql, python_pattern, runs_in_jvm, telltales
 from inkmask.functions.patterns import Rule
 from inkmask.functions.spans import SPAN_FIELDS, SPANS
 
@@ -47,11 +47,16 @@ def _spans_type(with_rule_id: bool) -> str:
 
 def _scan_in_python(text: ColumnLike, rules: Sequence[Rule], with_rule_id: bool) -> Column:
     spans_type = DataType.fromDDL(_spans_type(with_rule_id))
-    scans = [(python_pattern(rule.pattern), rule.label, (rule.rule_id,) * with_rule_id) for rule in rules]
+    scans = [(python_pattern(rule.pattern), telltales(rule.pattern) or [""], rule) for rule in rules]
 
     def scan(value: str) -> list[tuple]:
-        matches = ((match, label, more) for pattern, label, more in scans for match in pattern.finditer(value))
-        return [(*match.span(), label, match[0], *more) for match, label, more in matches if match[0]]
+        return [
+            (*match.span(), rule.label, match[0], *(rule.rule_id,) * with_rule_id)
+            for pattern, strings, rule in scans
+            if any(string in value for string in strings)
+            for match in pattern.finditer(value)
+            if match[0]
+        ]
 
     @F.arrow_udf(spans_type)
     def scan_texts(texts: pa.Array) -> pa.Array:
@@ -83,10 +88,11 @@ def _scan_in_jvm(text: ColumnLike, rules: Sequence[Rule], with_rule_id: bool) ->
 def _scan_sql(rule: Rule) -> str:
     """SQL for one rule's scan of ``text``: its label, its id and the pieces."""
     fenced = f"regexp_replace(text, {pattern_sql(rule.pattern, 'disputed')}, fence || '$0' || fence)"
+    may_match = " OR ".join(f"contains(text, {sql_string(string)})" for string in telltales(rule.pattern)) or "true"
     rule_id = "NULL" if rule.rule_id is None else int(rule.rule_id)
     return f"""
         named_struct('label', {sql_string(rule.label)}, 'rule_id', bigint({rule_id}),
-                     'pieces', split({fenced}, fence))"""
+                     'pieces', if({may_match}, split({fenced}, fence), array()))"""
 
 
 def _matches_sql(with_rule_id: bool) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from inkmask import Rule
 from inkmask.functions.dialect import InvalidPattern
-from inkmask.functions.engines import has_disputed_characters_sql, jvm_pattern, python_pattern, runs_in_jvm
+from inkmask.functions.engines import has_disputed_characters_sql, jvm_pattern, python_pattern, runs_in_jvm, telltales
 from inkmask.functions.matching import find_spans
 from inkmask.operators.rules import check_rule
 from inkmask.plans import audits, detection, redaction
@@ -82,6 +82,22 @@ def test_every_rule_that_the_jvm_is_given_matches_there_as_in_python(spark, judg
         assert marked == [python_pattern(pattern).sub(r"<\g<0>>", text)] * 2, pattern
 
 
+def test_every_match_holds_a_telltale_so_skipping_texts_without_one_loses_nothing(spark, judged, texts):
+    assert telltales(r"\bPX[0-9]{9}") == ["PX"] and telltales(r"[0-9]+ (?:Street|St|Lane)") == ["Lane", "St"]
+    assert telltales(r"(?i)px") == telltales(r"(?:PX)?[0-9]") == telltales(r"(?!PX)\w") == telltales(r"PX|\d") == []
+    rules = [rule for rule, status, _ in judged if status == "ok" and telltales(rule.pattern)]
+    assert len(rules) > 1_000
+    for rule in rules:
+        found = (match[0] for text in texts for match in python_pattern(rule.pattern).finditer(text[:80]))
+        assert all(any(string in match for string in telltales(rule.pattern)) for match in found), rule.pattern
+
+    some = random.Random(3).sample([rule for rule in rules if runs_in_jvm(rule.pattern)], 40)
+    some += [rule for rule in rules if not runs_in_jvm(rule.pattern)][:20]
+    table = spark.createDataFrame([(text,) for text in texts], "text STRING").coalesce(1)
+    for text, found in table.select("text", find_spans("text", some)).collect():
+        assert found == [span for rule in some for span in naive.matches(plain_pattern(rule.pattern), text, "L")]
+
+
 @pytest.mark.parametrize(
     ("body", "plain"),
     [
