@@ -6,7 +6,7 @@ Both tables hold the ``keys``, without nulls, and a ``start_char`` below an ``en
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,8 @@ def count_overlaps(ranges: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     probes = ranges.withColumn("range", F.struct("*")).selectExpr(
         *keys, "explode(array(start_char, end_char)) AS at", "0 AS started", "0 AS ended", "range"
     )
-    totals = _totals_at(_together(probes, marks), keys, ["started", "ended"], F.sum, operator.add)
+    rows = probes.unionByName(marks, allowMissingColumns=True)
+    totals = _totals_at(rows, keys, {name: F.col(name) for name in ("started", "ended")}, F.sum, operator.add)
     n_overlaps = F.max("started") - F.min("ended")
     return totals.groupBy("range").agg(n_overlaps.alias("n_overlaps")).select("range.*", "n_overlaps")
 
@@ -33,17 +34,19 @@ def count_overlaps_by_kind(ranges: DataFrame, keys: Sequence[str], kinds: Sequen
 
     It says for each of some conditions how many ranges of the same keys meet it and share a position.
     """
-    is_start, started, ended = F.col("at") % 2 == 1, {}, {}
-    for number, kind in enumerate(kinds):
-        started[f"started_{number}"] = F.when(kind & is_start, 1).otherwise(0)
-        ended[f"ended_{number}"] = F.when(kind & ~is_start, 1).otherwise(0)
+    # One total holds two counts: that of the starts in its high half, and that of the ends in its low half.
     # Ranges that only touch do not overlap, so at one offset the ends come before the starts.
-    edges = ranges.withColumn("range", F.struct("*"))
-    edges = edges.withColumn("at", F.expr("explode(array(2L * start_char + 1, 2L * end_char))"))
-    edges = edges.withColumns(started | ended).select(*keys, "at", "range", *started, *ended)
-    totals = _totals_at(edges, keys, [*started, *ended], F.sum, operator.add)
-    n_overlaps = F.array(*(F.max(begun) - F.min(over) for begun, over in zip(started, ended)))
-    return totals.groupBy("range").agg(n_overlaps.alias("n_overlaps")).select("range.*", "n_overlaps")
+    edges = ranges.select(
+        *keys,
+        F.struct("*").alias("range"),
+        F.array(*(F.coalesce(kind, F.lit(False)) for kind in kinds)).alias("is_of_kind"),
+        F.expr(f"stack(2, 2L * start_char + 1, {1 << 32}L, 2L * end_char, 1L) AS (at, step)"),
+    )
+    steps = {f"total_{n}": F.col("is_of_kind")[n].cast("long") * F.col("step") for n in range(len(kinds))}
+    totals = _totals_at(edges, keys, steps, F.sum, operator.add)
+    both = totals.groupBy("range").agg(F.sort_array(F.collect_list(F.array(*steps))).alias("totals"))
+    n_overlaps = "zip_with(totals[0], totals[1], (at_start, at_end) -> (at_end >> 32) - (at_start & 4294967295))"
+    return both.select("range.*", F.explode(F.array(F.expr(n_overlaps))).alias("n_overlaps"))
 
 
 def with_enclosed(ranges: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -52,19 +55,16 @@ def with_enclosed(ranges: DataFrame, others: DataFrame, keys: Sequence[str]) ->
     probes = ranges.withColumn("range", F.struct("*")).selectExpr(
         *keys, "start_char AS at", "start_char AS furthest", "range"
     )
-    totals = _totals_at(_together(probes, marks), keys, ["furthest"], F.max, F.greatest)
+    rows = probes.unionByName(marks, allowMissingColumns=True)
+    totals = _totals_at(rows, keys, {"furthest": F.col("furthest")}, F.max, F.greatest)
     return totals.selectExpr("range.*", "furthest >= range.end_char AS enclosed")
 
 
-def _together(probes: DataFrame, marks: DataFrame) -> DataFrame:
-    return probes.unionByName(marks, allowMissingColumns=True)
-
-
 def _totals_at(
     rows: DataFrame,
     keys: Sequence[str],
-    values: Sequence[str],
-    total: Callable[[str], Column],
+    values: Mapping[str, Column],
+    total: Callable[[Column | str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Each ``range`` that is not null, with the ``total`` of the ``values`` of all rows up to and at its offset ``at``.
@@ -77,11 +77,11 @@ def _totals_at(
     earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         rows.groupBy(*keys, "block")
-        .agg(*(total(name).alias(name) for name in values))
+        .agg(*(total(value).alias(name) for name, value in values.items()))
         .select(*keys, "block", *(total(name).over(earlier_blocks).alias(f"_{name}") for name in values))
     )
     return (
-        rows.withColumns({name: total(name).over(so_far) for name in values})
+        rows.withColumns({name: total(value).over(so_far) for name, value in values.items()})
         .where(F.col("range").isNotNull())
         .join(carried.hint("merge"), [*keys, "block"])
         .select("range", *(F.coalesce(combine(F.col(name), F.col(f"_{name}")), name).alias(name) for name in values))

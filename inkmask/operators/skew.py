@@ -49,7 +49,8 @@ def split_join(
     part = max(rows_per_part, rows.count() // _MAX_HOT_KEYS)
     hot = F.broadcast(rows.groupBy(on).agg(F.ceil(F.count("*") / part).alias("_parts")).where("_parts > 1"))
     n_parts = F.coalesce("_parts", F.lit(1))
-    split = rows.join(hot, on, "left").withColumn("_parts", F.pmod(F.xxhash64(spread_by), n_parts))
+    own_part = F.when(F.isnull(on), _salt(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), n_parts))
+    split = rows.join(hot, on, "left").withColumn("_parts", own_part)
     copies = lookup.join(hot, on, "left").withColumn("_parts", F.explode(F.sequence(F.lit(0), n_parts - 1)))
     return split.join(copies, [on, "_parts"], how).drop("_parts")
 

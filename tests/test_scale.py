@@ -161,7 +161,7 @@ def test_components_that_no_single_batch_can_see(spark, setting):
     assert sorted(found.collect()) == sorted({(node, roots[node.split()[0]]) for edge in edges for node in edge})
 
 
-def test_a_split_join_spreads_a_hot_key_and_copies_no_other(spark, setting):
+def test_a_split_join_spreads_a_hot_key_and_null_keys_but_no_other(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 50 > 0 THEN id % 400 END AS key")
@@ -169,7 +169,8 @@ def test_a_split_join_spreads_a_hot_key_and_copies_no_other(spark, setting):
     joined = split_join(rows, lookup, "key", "id", "left", rows_per_part=50)
     assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", "left").collect())
     loads = joined.groupBy("key", F.spark_partition_id()).count().collect()
-    assert max(n for _, _, n in loads) < 400 and Counter(key for key, _, _ in loads).most_common(2)[1][1] == 1
+    assert max(n for _, _, n in loads) < 400
+    assert {key for key, n_tasks in Counter(key for key, _, _ in loads).items() if n_tasks > 1} == {7, None}
 
 
 def test_pinned_rows_get_buckets_for_their_size_even_from_one_file(spark, tmp_path, monkeypatch, plan_of):
