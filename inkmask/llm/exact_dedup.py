@@ -147,14 +147,13 @@ class DigestIndex:
 
     def _append_new(self, claims: DataFrame, supersede: bool) -> DataFrame:
         """Store the ``claim`` of each unique ``digest`` that the index lacks. Returns each with its ``keeper``."""
-        is_first = self.buckets is None
         buckets = self.buckets or self._asked_buckets or self._buckets_for(claims.count())
-        hadoop.make_folder(self.spark, f"{self.path}/{_BASE}{buckets}")
+        hadoop.make_folder(self.spark, base := f"{self.path}/{_BASE}{buckets}")
         is_new = F.isnull("indexed") | F.lit(supersede) & (F.col("claim") < F.col("indexed"))
         keeper = F.when(is_new, F.col("claim")).otherwise(F.col("indexed"))
         resolved = materialize(self.look_up(claims).withColumns({"is_new": is_new, "keeper": keeper}).drop("indexed"))
         new = resolved.where("is_new").select("digest", "claim.keep_id", "claim.keep_chars")
-        with self._as_table(_BASE if is_first else _ADDED) as table:
+        with self._as_table(_ADDED if hadoop.exists(self.spark, f"{base}/_SUCCESS") else _BASE) as table:
             new.repartition(buckets, "digest").write.insertInto(table)
         return resolved
 
