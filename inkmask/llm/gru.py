@@ -18,20 +18,20 @@ import numpy as np
 WINDOW = 16
 MAX_LANES = 768
 _MIN_UPDATES = 48
+# The odds of all classes for this many states fit into a core's cache.
+_STATES_AT_ONCE = 512
 _ADAM_DECAYS, _ADAM_EPSILON = (0.9, 0.99), 1e-4
 
 
 class Layers(NamedTuple):
-    """Named views of one flat vector of weights, or of their gradients."""
+    """Named views of one flat vector of weights, or of their gradients. An output layer's last column is its bias."""
 
     embedding: np.ndarray
     from_input: np.ndarray
     from_state: np.ndarray
     gate_bias: np.ndarray
     to_class: np.ndarray
-    class_bias: np.ndarray
     to_symbol: np.ndarray
-    symbol_bias: np.ndarray
 
 
 class _Trace(NamedTuple):
@@ -77,8 +77,8 @@ class Network:
             layer[:] = random.normal(0, width**-0.5, layer.shape)
         # The units start with memories from one word to a few dozen.
         layers.gate_bias[width : 2 * width, 0] = np.linspace(-1, 2, width)
-        layers.class_bias[:] = np.log(np.add.reduceat(frequencies, class_bounds[:-1]) / frequencies.sum())
-        layers.symbol_bias[:] = np.log(frequencies / frequencies.sum())
+        layers.to_class[:, -1] = np.log(np.add.reduceat(frequencies, class_bounds[:-1]) / frequencies.sum())
+        layers.to_symbol[:, -1] = np.log(frequencies / frequencies.sum())
         return network
 
     def layers(self, vector: np.ndarray) -> Layers:
@@ -92,7 +92,7 @@ class Network:
         lane_bounds = np.unique(bounds[np.searchsorted(bounds, np.linspace(0, len(symbols), MAX_LANES + 1))])
         layers, scores = self.layers(self.weights), np.empty(len(symbols))
         for positions, places, trace in self._windows(layers, symbols, bounds, lane_bounds, WINDOW * MAX_LANES):
-            scores[positions] = self._predict(layers, _as_rows(trace.after)[places], symbols[positions])[0]
+            scores[positions] = self._predict(layers, _as_columns(trace.after, places), symbols[positions])[0]
         return np.add.reduceat(scores, bounds[:-1])
 
     def gradients(self, symbols: np.ndarray, bounds: np.ndarray, n_lanes: int) -> Iterator[np.ndarray]:
@@ -100,10 +100,12 @@ class Network:
         lane_bounds = np.unique(np.linspace(0, len(symbols), n_lanes + 1).astype(np.int64))
         layers = self.layers(self.weights)
         for positions, places, trace in self._windows(layers, symbols, bounds, lane_bounds):
-            gradient, states = np.zeros_like(self.weights), _as_rows(trace.after)
-            slopes, by_state = self.layers(gradient), np.zeros_like(states)
-            by_state[places] = self._predict(layers, states[places], symbols[positions], slopes)[1]
-            _backward(layers, trace, by_state.reshape(WINDOW, -1, self.width).transpose(0, 2, 1), slopes)
+            gradient = np.zeros(len(self.weights), self.weights.dtype)
+            slopes, by_state = self.layers(gradient), np.zeros((self.width, trace.inputs.size), gradient.dtype)
+            _, by_column = self._predict(layers, _as_columns(trace.after, places), symbols[positions], slopes)
+            for whole, predicted in zip(by_state, by_column):
+                whole[places] = predicted
+            _backward(layers, trace, by_state.reshape(self.width, WINDOW, -1).transpose(1, 0, 2), slopes)
             yield np.divide(gradient, len(places), out=gradient)
 
     def trained(self, symbols: np.ndarray, bounds: np.ndarray, rates: tuple[float, float]) -> Network:
@@ -155,19 +157,20 @@ class Network:
         self, layers: Layers, states: np.ndarray, targets: np.ndarray, slopes: Layers | None = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probability of sorted ``targets``. With ``slopes`` to fill in, also the gradient by state."""
-        first_rows = np.searchsorted(targets, self.class_bounds)
-        classes = np.arange(len(first_rows) - 1).repeat(np.diff(first_rows))
-        into = slopes and (slopes.to_class, slopes.class_bias)
-        scores, by_state = _softmax(layers.to_class, layers.class_bias, states, classes, into)
-        for (low, high), (top, bottom) in zip(pairwise(self.class_bounds.tolist()), pairwise(first_rows.tolist())):
-            if high - low > 1 and bottom > top:
-                members, rows = slice(low, high), slice(top, bottom)
-                into = slopes and (slopes.to_symbol[members], slopes.symbol_bias[members])
-                weights, bias = layers.to_symbol[members], layers.symbol_bias[members]
-                within, by_row = _softmax(weights, bias, states[rows], targets[rows] - low, into)
-                scores[rows] += within
-                if slopes:
-                    by_state[rows] += by_row
+        firsts = np.searchsorted(targets, self.class_bounds)
+        classes = np.arange(len(firsts) - 1).repeat(np.diff(firsts))
+        scores, by_state = np.zeros(len(targets), states.dtype), slopes and np.zeros_like(states[:-1])
+
+        def choose(layer: str, members: slice, columns: slice, choices: np.ndarray) -> None:
+            into = slopes and (getattr(slopes, layer)[members], by_state[:, columns])
+            scores[columns] += _softmax(getattr(layers, layer)[members], states[:, columns], choices[columns], into)
+
+        for left in range(0, len(targets), _STATES_AT_ONCE):
+            choose("to_class", slice(None), slice(left, left + _STATES_AT_ONCE), classes)
+        within = targets - self.class_bounds[classes]
+        for (low, high), (left, right) in zip(pairwise(self.class_bounds.tolist()), pairwise(firsts.tolist())):
+            if high - low > 1 and right > left:
+                choose("to_symbol", slice(low, high), slice(left, right), within)
         return scores, by_state
 
 
@@ -175,11 +178,15 @@ def _shapes(class_bounds: np.ndarray, width: int) -> list[tuple[int, ...]]:
     """The shapes of the :class:`Layers`. The last row of the embedding stands for the start of a document."""
     n_classes, n_symbols = len(class_bounds) - 1, int(class_bounds[-1])
     recurrent = [(n_symbols + 1, width), (3 * width, width), (3 * width, width), (3 * width, 1)]
-    return [*recurrent, (n_classes, width), (n_classes,), (n_symbols, width), (n_symbols,)]
+    return [*recurrent, (n_classes, width + 1), (n_symbols, width + 1)]
 
 
-def _as_rows(states: np.ndarray) -> np.ndarray:
-    return states.transpose(0, 2, 1).reshape(-1, states.shape[1])
+def _as_columns(states: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The states at some places of a window, each with a last unit that is always 1."""
+    columns = np.ones((states.shape[1] + 1, len(places)), states.dtype)
+    for unit, row in enumerate(columns[:-1]):
+        states[:, unit].take(places, out=row, mode="clip")
+    return columns
 
 
 def _forward(layers: Layers, inputs: np.ndarray, state: np.ndarray) -> _Trace:
@@ -188,8 +195,10 @@ def _forward(layers: Layers, inputs: np.ndarray, state: np.ndarray) -> _Trace:
     carried = (inputs != len(layers.embedding) - 1).astype(state.dtype)
     gates = np.empty((len(inputs), 3, *state.shape), state.dtype)
     recalled, before, after = np.empty((3, len(inputs), *state.shape), state.dtype)
+    bias = layers.gate_bias.repeat(inputs.shape[1], axis=1)
     for step, gate in enumerate(gates):
-        np.add(layers.from_input @ embedded[step].T, layers.gate_bias, out=gate.reshape(3 * width, -1))
+        by_unit = np.matmul(layers.from_input, embedded[step].T, out=gate.reshape(3 * width, -1))
+        by_unit += bias
         state = np.multiply(state, carried[step], out=before[step])
         from_state = (layers.from_state @ state).reshape(gate.shape)
         recalled[step] = from_state[2]
@@ -200,14 +209,16 @@ def _forward(layers: Layers, inputs: np.ndarray, state: np.ndarray) -> _Trace:
         switches += 0.5
         candidate += reset * from_state[2]
         np.tanh(candidate, out=candidate)
-        state = np.add(candidate, update * (state - candidate), out=after[step])
+        state = np.subtract(state, candidate, out=after[step])
+        state *= update
+        state += candidate
     return _Trace(inputs, embedded, carried, gates, recalled, before, after)
 
 
 def _backward(layers: Layers, trace: _Trace, by_state: np.ndarray, slopes: Layers) -> None:
     """Backpropagate through the steps of one window, into ``slopes``."""
     by_embedded, by_gate, from_later = np.empty_like(trace.after), np.empty_like(trace.gates[0]), 0
-    by_unit = by_gate.reshape(len(layers.from_input), -1)
+    by_unit, ones = by_gate.reshape(len(layers.from_input), -1), np.ones_like(trace.carried[0])
     for step in reversed(range(len(trace.gates))):
         reset, update, candidate = trace.gates[step]
         by_after = by_state[step] + from_later
@@ -218,7 +229,7 @@ def _backward(layers: Layers, trace: _Trace, by_state: np.ndarray, slopes: Layer
         by_recalled = by_gate[2] * reset
         np.multiply(by_recalled * trace.recalled[step], 2 - 2 * reset, out=by_gate[0])
         slopes.from_input[:] += by_unit @ trace.embedded[step]
-        slopes.gate_bias[:, 0] += by_unit.sum(axis=1)
+        slopes.gate_bias[:, 0] += by_unit @ ones
         np.matmul(layers.from_input.T, by_unit, out=by_embedded[step])
         by_gate[2] = by_recalled
         slopes.from_state[:] += by_unit @ trace.before[step].T
@@ -229,23 +240,26 @@ def _backward(layers: Layers, trace: _Trace, by_state: np.ndarray, slopes: Layer
 
 
 def _softmax(
-    weights: np.ndarray,
-    bias: np.ndarray,
-    states: np.ndarray,
-    chosen: np.ndarray,
-    slopes: tuple[np.ndarray, np.ndarray] | None,
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log probability of each row's choice. With ``slopes`` to fill in, also the gradient by state."""
-    odds = weights @ states.T
-    odds += bias[:, None]
-    odds -= odds.max(axis=0)
-    picks = chosen.astype(np.int64) * len(states) + np.arange(len(states))
-    scores = odds.ravel()[picks]
-    totals = np.exp(odds, out=odds).sum(axis=0)
-    scores -= np.log(totals)
-    if not slopes:
-        return scores, None
-    odds *= 1 / totals
-    odds.ravel()[picks] -= 1
-    slopes[0][:], slopes[1][:] = odds @ states, odds.sum(axis=1)
-    return scores, odds.T @ weights
+    weights: np.ndarray, states: np.ndarray, chosen: np.ndarray, slopes: tuple[np.ndarray, np.ndarray] | None
+) -> np.ndarray:
+    """The log probability of each column's choice. The gradients by weight and by state are added to any ``slopes``.
+
+    The matrix of all odds is by far the largest, so it is passed as seldom as possible. It is shifted only if its
+    exponentials would otherwise leave the range of floats, and what it is multiplied with is normalised in its place.
+    """
+    picks = chosen * len(chosen) + np.arange(len(chosen))
+    for is_shifted in (False, True):
+        odds = weights @ states
+        if is_shifted:
+            odds -= odds.max(axis=0)
+        scores = odds.take(picks)
+        with np.errstate(over="ignore"):
+            totals = np.exp(odds, out=odds).sum(axis=0)
+        if 1e-20 < totals.min() and totals.max() < 1e20:
+            break
+    if slopes:
+        (by_weight, by_state), shares = slopes, 1 / totals
+        odds.ravel()[picks] -= totals
+        by_weight += odds @ (states * shares).T
+        by_state += weights[:, :-1].T @ odds * shares
+    return scores - np.log(totals)

@@ -25,8 +25,8 @@ def one_symbol_at_a_time(network, symbols):
         recalled = (layers.from_state @ state).reshape(3, -1)
         reset, update = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
         state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
-        of_classes = np.exp(layers.to_class @ state + layers.class_bias)
-        of_symbols = np.exp(layers.to_symbol @ state + layers.symbol_bias)
+        of_classes = np.exp(layers.to_class @ [*state, 1])
+        of_symbols = np.exp(layers.to_symbol @ [*state, 1])
         kind = np.searchsorted(network.class_bounds, symbol, "right") - 1
         rivals = of_symbols[network.class_bounds[kind] : network.class_bounds[kind + 1]]
         total += math.log(of_classes[kind] / of_classes.sum() * of_symbols[symbol] / rivals.sum())
@@ -41,6 +41,15 @@ def test_lanes_and_windows_give_the_likelihood_of_each_whole_document(network):
     assert scores == pytest.approx([one_symbol_at_a_time(network, doc) for doc in docs])
 
 
+@pytest.mark.parametrize("shift", [-900, 900])
+def test_extreme_logits_neither_overflow_nor_vanish(network, shift):
+    symbols, bounds = np.arange(12, dtype=np.uint16), np.array([0, 12])
+    shifted = replace(network, weights=network.weights.copy())
+    for layer in shifted.layers(shifted.weights)[-2:]:
+        layer[:, -1] += shift
+    assert shifted.log_likelihoods(symbols, bounds) == pytest.approx(network.log_likelihoods(symbols, bounds))
+
+
 def test_the_gradient_equals_finite_differences(network):
     symbols, bounds = np.random.default_rng(2).integers(12, size=26).astype(np.uint16), np.array([0, 4, 13, 26])
     (gradient,) = network.gradients(symbols, bounds, n_lanes=2)
