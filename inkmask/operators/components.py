@@ -8,27 +8,35 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from inkmask.operators.skew import ROWS_PER_PART, split_join
 from inkmask.sources.scratch import materialize, release
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, rows_per_part: int = ROWS_PER_PART) -> DataFrame:
     """One (node, root) per node of the two-column frame ``edges``; the root is its component's smallest node.
 
     Every node points at smaller nodes of its component. In each step a node keeps only its smallest
     parent, links its other parents to that one, and then skips ahead to its grandparent. Chains thus
     halve each time, and the steps end when every component is a star around its root. A giant component
-    puts much of the graph on one parent; as the join reads a stored table, adaptive execution splits it.
+    puts much of the graph on one parent, whose links are joined in parts of about ``rows_per_part``.
     """
     links = materialize(_keep_smallest_parents(edges))
     while True:
         pointers = links.where("is_pointer").select("node", F.col("parent").alias("root"))
-        skipped = links.join(pointers.toDF("parent", "grandparent"), "parent")
+        skipped = _with_grandparents(links, pointers.toDF("parent", "grandparent"), rows_per_part)
         if links.where("NOT is_pointer").isEmpty() and skipped.where("parent != grandparent").isEmpty():
             return pointers
         spent, links = links, materialize(_keep_smallest_parents(skipped.select("node", "grandparent")))
         release(spent)
 
 
+def _with_grandparents(links: DataFrame, pointers: DataFrame, rows_per_part: int) -> DataFrame:
+    """Links that all fit in one part have no hot parent, so their parents need not be counted."""
+    if links.count() <= rows_per_part:
+        return links.join(pointers, "parent")
+    return split_join(links, pointers, "parent", spread_by="node", rows_per_part=rows_per_part)
+
+
 def _keep_smallest_parents(edges: DataFrame) -> DataFrame:
     """Each node's link to its smallest parent, marked ``is_pointer``, and links from its other parents to that one.
 

@@ -39,20 +39,35 @@ def lookup_join(
 
 
 def split_join(
-    rows: DataFrame, lookup: DataFrame, on: str, spread_by: str, how: str = "inner", rows_per_part: int = ROWS_PER_PART
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str,
+    spread_by: str,
+    how: str = "inner",
+    rows_per_part: int = ROWS_PER_PART,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Like :func:`salted_join`, for a ``lookup`` that is too heavy to shuffle twice, and ``rows`` that are stored.
 
     The keys are counted first, and only the hot ones are split, into parts of about ``rows_per_part``. Parts are made
     larger if need be, so that the list of hot keys, which is broadcast, has a fixed bound.
+
+    Args:
+        counted_in: the column in which a stored ``lookup`` with one row per key already holds how many ``rows`` have
+            that key, or a bound on it. The rows are then read only once. A key that the lookup lacks is not split.
     """
-    part = max(rows_per_part, rows.count() // _MAX_HOT_KEYS)
-    hot = F.broadcast(rows.groupBy(on).agg(F.ceil(F.count("*") / part).alias("_parts")).where("_parts > 1"))
+    if counted_in:
+        counts = lookup.select(on, F.col(counted_in).alias("count"))
+        [[n_rows]] = counts.agg(F.sum("count")).fillna(0).collect()
+    else:
+        counts, n_rows = rows.groupBy(on).count(), rows.count()
+    part = max(rows_per_part, n_rows // _MAX_HOT_KEYS)
+    hot = F.broadcast(counts.where(F.col("count") > part).select(on, F.ceil(F.col("count") / part).alias("_parts")))
     n_parts = F.coalesce("_parts", F.lit(1))
     own_part = F.when(F.isnull(on), _salt(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), n_parts))
     split = rows.join(hot, on, "left").withColumn("_parts", own_part)
     copies = lookup.join(hot, on, "left").withColumn("_parts", F.explode(F.sequence(F.lit(0), n_parts - 1)))
-    return split.join(copies, [on, "_parts"], how).drop("_parts")
+    return split.join(copies.hint("merge"), [on, "_parts"], how).drop("_parts")
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int, rank: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import mask_values
-from inkmask.operators import detection, pinned
+from inkmask.operators import components, detection, pinned
 from inkmask.operators.components import connected_components
 from inkmask.operators.intervals import count_overlaps, with_enclosed
 from inkmask.operators.pages import MARGIN, with_pages
@@ -161,6 +161,32 @@ def test_components_that_no_single_batch_can_see(spark, setting):
     assert sorted(found.collect()) == sorted({(node, roots[node.split()[0]]) for edge in edges for node in edge})
 
 
+def test_the_links_of_a_giant_component_are_joined_in_many_tasks(spark, setting, monkeypatch):
+    setting("spark.sql.adaptive.enabled", "false")
+    loads = []
+
+    def measured_join(*arguments, **options):
+        joined = split_join(*arguments, **options)
+        loads.extend(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(components, "split_join", measured_join)
+    edges = spark.range(1, 3000).selectExpr("string(id)", "'0'")
+    assert Counter(root for _, root in connected_components(edges, rows_per_part=50).collect()) == {"0": 3000}
+    assert max(loads) < 3000 / 3
+
+
+def test_a_split_join_takes_the_counts_that_its_lookup_has(spark, setting, plan_of):
+    setting("spark.sql.adaptive.enabled", "false")
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 7, id % 400) AS key")
+    lookup = spark.createDataFrame(rows.where("key < 300").groupBy("key").count().collect())
+    joined = split_join(rows, lookup, "key", "id", "left", rows_per_part=50, counted_in="count")
+    assert Counter(joined.collect()) == Counter(rows.join(lookup, "key", "left").collect())
+    assert max(n for _, _, n in joined.groupBy("key", F.spark_partition_id()).count().collect()) < 400
+    assert plan_of(joined).count("Range (0, 3000") == 1
+    assert split_join(rows, lookup.limit(0), "key", "id", counted_in="count").isEmpty()
+
+
 def test_a_split_join_spreads_a_hot_key_and_null_keys_but_no_other(spark, setting):
     setting("spark.sql.adaptive.enabled", "false")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
