@@ -29,7 +29,7 @@ from inkmask.llm.shingles import FRAGMENT_GRAMS, count_unshared, shingle_sets
 from inkmask.llm.tokens import sliced
 from inkmask.operators.bloom import BloomFilter
 from inkmask.operators.components import connected_components
-from inkmask.operators.skew import salted_join
+from inkmask.operators.skew import salted_join, split_join
 from inkmask.sources.scratch import materialize, releasing
 
 
@@ -63,7 +63,7 @@ def _groups(docs: DataFrame, width: int, settings: JoinSettings, key: str, text:
     rows = materialize(_describe_sets(texts, width))
     with releasing() as keep:
         copies = materialize(_linkable_sets(rows, texts, width, settings))
-        ranked = materialize(_with_ranks(copies, _postings(copies, texts, width)))
+        ranked = materialize(_with_ranks(copies, _postings(copies, texts, width), settings))
         led = keep(materialize(_with_leaders(ranked, settings)))
     return salted_join(rows, led, "digest", spread_by="row", how="left").selectExpr(
         "doc_id",
@@ -95,7 +95,7 @@ def _linkable_sets(rows: DataFrame, texts: DataFrame, width: int, settings: Join
     unshared = count_unshared(texts, width, math.ceil((rows.agg(F.sum(size)).first()[0] or 1) / FRAGMENT_GRAMS))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "handle", "row"))
     return (
-        rows.join(unshared, "doc_id", "left")
+        split_join(rows, unshared, "doc_id", spread_by="row", how="left", rows_per_part=settings.rows_per_part)
         .where((size > 0) & settings.links(shared, size + shared))
         .groupBy("digest", "size")
         .agg(first.alias("first"), F.count("*").alias("copies"))
@@ -122,12 +122,12 @@ def _postings(copies: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     return sets.select("row", F.explode("grams").alias("gram"))
 
 
-def _with_ranks(copies: DataFrame, postings: DataFrame) -> DataFrame:
+def _with_ranks(copies: DataFrame, postings: DataFrame, settings: JoinSettings) -> DataFrame:
     """Give each set the sorted ``ranks`` of its shared n-grams, rare ones first, and the ``name`` of its twins."""
     rank = F.shiftleft(F.floor(F.log2("count")), HASH_BITS) + F.shiftrightunsigned("gram", 64 - HASH_BITS)
-    # As a stored table, the order lets adaptive execution split the postings of a hot n-gram.
-    order = materialize(postings.groupBy("gram").count().where("count > 1").select("gram", rank.alias("rank")))
-    ranks = postings.hint("merge").join(order, "gram").groupBy("row").agg(F.sort_array(F.collect_list("rank")))
+    counts = materialize(postings.groupBy("gram").count().where("count > 1"))
+    shared = split_join(postings, counts, "gram", "row", rows_per_part=settings.rows_per_part, counted_in="count")
+    ranks = shared.groupBy("row").agg(F.sort_array(F.collect_list(rank)))
     ranked = copies.join(ranks.toDF("row", "ranks"), F.col("first.row") == F.col("row"), "left").drop("row")
     return ranked.withColumn("name", F.md5(F.struct("size", "ranks").cast("string")))
 
@@ -142,7 +142,7 @@ def _with_leaders(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
         .toDF("name", "weight", "first", "size", "ranks")
     )
     links = link_sets(twins, settings)
-    roots = connected_components(links.select("name", "partner")).toDF("name", "root")
+    roots = connected_components(links.select("name", "partner"), settings.rows_per_part).toDF("name", "root")
     facts = materialize(
         twins.select("name", "weight", "first", settings.links(shared, 2 * size).alias("twins_link"))
         .join(links.groupBy("name").agg(F.sum("n_links").alias("n_outside")), "name", "left")
@@ -150,9 +150,10 @@ def _with_leaders(ranked: DataFrame, settings: JoinSettings) -> DataFrame:
         .where("twins_link OR root IS NOT NULL")
         .withColumn("root", F.coalesce("root", "name"))
     )
-    # As stored tables, both let adaptive execution split a giant group, and a name with very many twins.
-    leaders = materialize(facts.groupBy("root").agg(F.min("first").alias("leader")))
-    return ranked.join(facts.drop("first").join(leaders, "root"), "name", "left").selectExpr(
+    # One root may stand for a giant group, and one name for very many twins.
+    leaders = materialize(facts.groupBy("root").agg(F.min("first").alias("leader"), F.count("*").alias("n_names")))
+    led = split_join(facts, leaders, "root", "name", rows_per_part=settings.rows_per_part, counted_in="n_names")
+    return split_join(ranked, led.drop("first"), "name", "digest", "left", settings.rows_per_part).selectExpr(
         "digest",
         "coalesce(leader, first) AS leader",
         "if(twins_link, weight, copies) - 1 + coalesce(n_outside, 0) AS n_links",

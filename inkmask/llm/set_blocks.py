@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from inkmask.operators.skew import lookup_join
+from inkmask.operators.skew import ROWS_PER_PART, lookup_join
 from inkmask.sources.scratch import materialize, releasing
 
 # A rank in the global order has the n-gram's class of frequency above this many bits of its hash.
@@ -44,6 +44,7 @@ class JoinSettings:
 
     Attributes:
         cell_blocks: the blocks that share a prefix n-gram meet on a grid, with about this many along a cell's side.
+        rows_per_part: the rows of a hot n-gram, key or group are joined in parts of about this many.
     """
 
     percent: int = 80
@@ -51,6 +52,7 @@ class JoinSettings:
     block_sets: int = 256
     block_grams: int = 1 << 16
     cell_blocks: int = 512
+    rows_per_part: int = ROWS_PER_PART
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100:

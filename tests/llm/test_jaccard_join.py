@@ -3,8 +3,9 @@ from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from inkmask.llm import fragment_join, queries
+from inkmask.llm import fragment_join, jaccard_join, queries
 from inkmask.llm.corpus import keyed_texts
 from inkmask.llm.jaccard_join import near_duplicate_groups
 from inkmask.llm.set_blocks import JoinSettings
@@ -85,6 +86,26 @@ def test_the_join_grows_in_proportion_to_a_group_of_close_copies(spark, monkeypa
     assert join_rows[1] <= 4 * join_rows[0] + 1000
 
 
+def test_a_hot_key_gram_group_and_template_are_each_joined_in_many_tasks(spark, monkeypatch, many_ranges):
+    template, chain = made_up_words(60, 1), made_up_words(400, 2)
+    rows = [(7, " ".join([*template, f"id{number}"])) for number in range(120)]
+    rows += [(100 + start, " ".join(chain[start : start + 100])) for start in range(0, 300, 2)]
+    split_join, largest_shares = jaccard_join.split_join, {}
+
+    def measured_join(ours, lookup, on, *arguments, **options):
+        joined = split_join(ours, lookup, on, *arguments, **options)
+        [([hottest], n_rows)] = bag(joined, on).most_common(1)
+        loads = [n for (key, _), n in bag(joined, on, F.spark_partition_id()).items() if key == hottest]
+        assert n_rows >= 120
+        largest_shares[on] = max(loads) / n_rows
+        return joined
+
+    monkeypatch.setattr(jaccard_join, "split_join", measured_join)
+    groups = near_duplicate_groups(documents(spark, rows), settings=JoinSettings(rows_per_part=3))
+    assert bag(groups) == by_all_pairs(rows, 5, 80)
+    assert largest_shares.keys() == {"doc_id", "gram", "root", "name"} and max(largest_shares.values()) < 0.4
+
+
 def test_unshared_counts_are_summed_over_fragments(spark):
     rows = tangled_corpus()
     frequency = Counter(gram for _, text in rows for gram in shingles_of(text))
