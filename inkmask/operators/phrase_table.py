@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,19 +24,26 @@ class PhraseTable:
     all its calls. The price is a shuffle of the phrases. The texts that they stand in are not shuffled.
 
     Attributes:
-        path: where to keep the answers from run to run. They belong to this one recognizer, and they hold unmasked
-            names. Without a path, they last for one call.
+        path: where to keep the answers from run to run. They hold unmasked names. Without a path, they last for one
+            call.
+        version: a name that changes whenever the model's answers may. Each has a folder ``model-<version>`` of its
+            own below ``path``, so that a name which an older model missed is not left readable by a newer one.
     """
 
     recognizer: Recognizer
     path: str | None = None
+    version: str = ""
+
+    def __post_init__(self) -> None:
+        if self.path is not None and not re.fullmatch(r"[\w.-]+", self.version):
+            raise ValueError("Answers that are kept need their model's version, in letters, digits, dots and hyphens.")
 
     def answers(self, phrases: DataFrame) -> DataFrame:
         """The stored (phrase, spans) of each distinct string in the only column of ``phrases`` that has any spans."""
         spark, distinct = phrases.sparkSession, phrases.toDF("phrase").dropna().distinct()
         if self.path is None:
             return materialize(self._ask(distinct)).where(F.size("spans") > 0)
-        table, distinct = Table(spark, self.path), materialize(distinct)
+        table, distinct = Table(spark, f"{self.path}/model-{self.version}"), materialize(distinct)
         new = materialize(distinct.join(table.read(), "phrase", "left_anti")) if table.exists() else distinct
         if not (table.exists() and new.isEmpty()):
             table.append(self._ask(new))

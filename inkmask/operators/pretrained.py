@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Callable, Iterator, Mapping
+from hashlib import sha256
 from itertools import chain, pairwise
 from typing import NamedTuple
 
@@ -28,7 +29,11 @@ _PIECES_PER_CALL = 4096
 
 
 class OnnxModel:
-    """A network given as rows of ``path`` and ``content``. Its size is checked, and then it is broadcast."""
+    """A network given as rows of ``path`` and ``content``. Its size is checked, and then it is broadcast.
+
+    Attributes:
+        version: a digest of its files, which changes with the weights, the tokenizer or the labels.
+    """
 
     def __init__(self, files: DataFrame):
         name = F.substring_index("path", "/", -1)
@@ -38,8 +43,10 @@ class OnnxModel:
             raise ValueError(f"A model needs one each of {', '.join(MODEL_FILES)}.")
         if sum(size for _, size in sizes) > MAX_MODEL_BYTES:
             raise ValueError(f"A model may have at most {MAX_MODEL_BYTES} bytes.")
+        contents = dict(needed.collect())
+        self.version = sha256(b"".join(sha256(contents[name]).digest() for name in MODEL_FILES)).hexdigest()
         # A worker keeps a broadcast value from task to task, so the empty list can hold the loaded network.
-        self._shared = files.sparkSession.sparkContext.broadcast((dict(needed.collect()), []))
+        self._shared = files.sparkSession.sparkContext.broadcast((contents, []))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> OnnxModel:

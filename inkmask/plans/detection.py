@@ -78,7 +78,8 @@ def confirm_candidates_with_model(spark: SparkSession, data_dir: str, answers_pa
 
     It is asked once per distinct candidate. With ``answers_path``, later runs ask only about new ones.
     """
-    table = PhraseTable(archive_networks(spark, data_dir)[0].entity_recognizer(), answers_path)
+    network, _ = archive_networks(spark, data_dir)
+    table = PhraseTable(network.entity_recognizer(), answers_path, network.version)
     return detection.confirm_candidates(name_candidates(spark, data_dir), "mail_id", table)
 
 

@@ -168,11 +168,11 @@ def redact_with_pretrained_models(spark: SparkSession, data_dir: str, output: st
 def redact_with_remembered_candidates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """:func:`redact_with_pretrained_models`, asking the network only once about each name candidate of the archive.
 
-    Its answers are kept in the table ``candidates`` below ``output``, which holds unmasked names. A later run over
-    a grown archive asks only about the candidates that are new.
+    Its answers are kept in the folder ``candidates`` below ``output``, which holds unmasked names. A later run over
+    a grown archive asks only about the candidates that are new, unless the network's files have changed.
     """
     output, (entities, tokens) = output_location(spark, output), archive_networks(spark, data_dir)
-    remembering = PhraseTable(entities.entity_recognizer(), f"{output}/candidates")
+    remembering = PhraseTable(entities.entity_recognizer(), f"{output}/candidates", entities.version)
     redactor = Redactor.from_models(remembering, tokens.token_recognizer(), date_phrases=False)
     mails = read_spread(spark, data_dir).select("mail_id", "path", "text")
     return _store_with_statistics(redactor, mails, f"{output}/mails", f"{output}/stats")

@@ -60,12 +60,18 @@ def test_each_distinct_candidate_of_the_corpus_is_recognised_once(spark, countin
 def test_a_later_run_asks_only_about_new_candidates(spark, counting_model, tmp_path):
     model, questions = counting_model
     for rows in (ROWS[:3], ROWS[2:]):
-        table = PhraseTable(model, f"{tmp_path}/answers")
+        table = PhraseTable(model, f"{tmp_path}/answers", version="1")
         found = confirm_candidates(name_candidates(documents(spark, rows), "id"), "id", table)
         assert Counter(found.collect()) == confirmed(rows)
     assert questions() == Counter({candidate.surface for _, candidate in candidates_of(ROWS)})
 
 
+@pytest.mark.parametrize("version", ["", "../1"])
+def test_answers_are_not_kept_without_a_usable_version(counting_model, tmp_path, version):
+    with pytest.raises(ValueError, match="version"):
+        PhraseTable(counting_model[0], f"{tmp_path}/answers", version)
+
+
 def test_the_third_pass_masks_alike_through_the_table(spark, counting_model):
     model, questions = counting_model
     redactor = Redactor(name_recognizer=PhraseTable(model), labels=["PERSON"])
