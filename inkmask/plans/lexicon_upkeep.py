@@ -15,6 +15,7 @@ from inkmask.labels import PERSON, PLACE_LABELS
 from inkmask.operators.detection import apply_recognizer
 from inkmask.operators.lexicon import Lexicon, TermMatcher
 from inkmask.operators.rows import unnest, with_evaluated
+from inkmask.operators.skew import lookup_join
 from inkmask.plans.common import archive_redactor, store
 from inkmask.sources.archive import read_spread, read_table
 from inkmask.sources.scratch import materialize
@@ -102,18 +103,18 @@ def grow_name_lexicon(
         .groupBy("word")
         .agg(F.bool_or(F.col("label").eqNullSafe(PERSON)).alias("is_name"))
     )
-    # Both sides of every join below are stored tables, so adaptive execution can split a hot word or context.
-    pairs = materialize(
+    counted = materialize(
         read_spread(spark, data_dir)
         .select(sighting)
         .groupBy("sighting")
         .agg(F.count("*").alias("n"))
         .selectExpr("substring_index(sighting, ' ', 1) AS context", "substring_index(sighting, ' ', -1) AS word", "n")
-        .join(materialize(lexicon_words), "word", "left")
     )
+    # A common word stands in very many contexts, and a common context before very many words.
+    pairs = materialize(lookup_join(counted, materialize(lexicon_words), "word", spread_by="context", how="left"))
     added = pairs.select("word", F.lit(0).alias("round_no")).where(F.lit(False))
     for iteration in count(1):
-        judged = pairs.join(added, "word", "left")
+        judged = lookup_join(pairs, added, "word", spread_by="context", how="left")
         n_known = F.sum(F.when(F.col("is_name") | F.isnotnull("round_no"), F.col("n")))
         is_new = F.isnull("is_name") & F.isnull("round_no")
         is_trusted = (F.sum("n") >= min_sightings) & (n_known * 100 >= F.sum("n") * min_known_percent)
@@ -121,7 +122,7 @@ def grow_name_lexicon(
         contexts = materialize(fruitful)
         if contexts.isEmpty():
             return added
-        new_words = judged.where(is_new).join(contexts, "context", "left_semi").select("word").distinct()
+        new_words = lookup_join(judged.where(is_new), contexts, "context", spread_by="word").select("word").distinct()
         added = materialize(added.union(new_words.withColumn("round_no", F.lit(iteration))))
 
 

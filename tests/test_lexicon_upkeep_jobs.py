@@ -1,9 +1,12 @@
 import re
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import count, pairwise
 
+import pytest
 import regex
 
+from inkmask.operators.skew import MAX_LOOKUP_BYTES, lookup_join
 from inkmask.plans import lexicon_upkeep
 from tests.support import naive
 from tests.support.archive import assert_rows, grouped, ratio, valid_ranges
@@ -64,7 +67,9 @@ def test_learn_lexicon(spark, archive):
     )
 
 
-def test_grow_name_lexicon(spark, archive):
+@pytest.mark.parametrize("max_bytes", [MAX_LOOKUP_BYTES, 0], ids=["broadcast", "salted"])
+def test_grow_name_lexicon(spark, archive, monkeypatch, max_bytes):
+    monkeypatch.setattr(lexicon_upkeep, "lookup_join", partial(lookup_join, max_bytes=max_bytes))
     sightings = defaultdict(list)
     for mail in archive.emails:
         for before, word in pairwise(naive.matches(naive.WORD, mail.text)):
