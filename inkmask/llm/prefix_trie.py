@@ -71,6 +71,7 @@ def build_prefix_trie(
     order: str = "turn",
     role: str = "role",
     text: str = "text",
+    ties_by_text: bool = True,
     nodes_per_task: int = NODES_PER_TASK,
 ) -> PrefixTrie:
     """The trie of ``turns``, whose sums over subtrees come from a centroid decomposition.
@@ -82,6 +83,8 @@ def build_prefix_trie(
 
     Args:
         conversations: a frame with the ``key`` of further conversations, which may have no turns.
+        ties_by_text: if false, turns that agree in ``order`` and role go by the hashes of their texts instead. That is
+            as repeatable, changes nothing where ``order`` has no ties, and means that no text is shuffled.
     """
     conv_id = F.coalesce(F.col(key).cast("long"), F.lit(_NULL_KEY)).alias("conv_id")
     turns = turns.select(conv_id, order, text_or_empty(role), text_or_empty(text))
@@ -91,7 +94,7 @@ def build_prefix_trie(
         members = members.union(conversations.select(conv_id))
 
     with releasing() as keep:
-        paths = materialize(_paths(turns, members.distinct()))
+        paths = materialize(_paths(turns, members.distinct(), ties_by_text))
         nodes = _nodes(paths).withColumns(
             {
                 "top": F.lit(_ROOT),
@@ -107,13 +110,17 @@ def build_prefix_trie(
         return PrefixTrie(keep(materialize(summed)), ends.select(_key_of("path", "conv_id"), "node"), turns)
 
 
-def _paths(turns: DataFrame, members: DataFrame) -> DataFrame:
+def _paths(turns: DataFrame, members: DataFrame, ties_by_text: bool) -> DataFrame:
     """Every conversation as a ``path``, with a row for each node that it passes.
 
     A node's hash is the exclusive or of the hashes of its turns, each taken with its depth. Unlike a chain of hashes,
-    that can be worked out for many parts of a conversation at once. So each text is shuffled once, to be put in order.
+    that can be worked out for many parts of a conversation at once. So each turn is shuffled once, to be put in order.
     """
-    steps = numbered(turns, "conv_id", ["turn", "role"], "text", _turn_hash(), F.length("text").alias("n_chars"))
+    order, facts = ["turn", "role"], [_turn_hash(), F.length("text").alias("n_chars")]
+    if ties_by_text:
+        steps = numbered(turns, "conv_id", order, "text", *facts)
+    else:
+        steps = numbered(turns.select("conv_id", *order, *facts), "conv_id", order, "turn_hash", "turn_hash", "n_chars")
     own = {half: F.xxhash64(F.lit(half), "position", "turn_hash") for half in ("high", "low")}
     hashed = with_running(steps, "conv_id", own, F.bit_xor, Column.bitwiseXOR)
     node, parent = _as_bytes(*map(F.col, own)), _as_bytes(*(F.col(half).bitwiseXOR(own[half]) for half in own))

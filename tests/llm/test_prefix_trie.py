@@ -85,6 +85,21 @@ def test_a_group_with_a_third_of_the_rows_is_numbered_in_several_tasks_without_a
     assert "Exchange hashpartitioning" not in plan_of(numbered)
 
 
+def test_turns_without_ties_give_the_same_trie_when_no_text_is_sorted(spark, monkeypatch, many_ranges):
+    draw, sorted_columns, in_ranges = random.Random(2), set(), running.in_ranges
+    rows = [(key, turn, "user", draw.choice(["hi", "hi", "😀", None])) for key in range(90) for turn in range(key % 6)]
+    rows += rows[:9]
+
+    def noting_columns(turns, *arguments):
+        sorted_columns.update(turns.columns)
+        return in_ranges(turns, *arguments)
+
+    monkeypatch.setattr(running, "in_ranges", noting_columns)
+    trie = build_prefix_trie(table(spark, rows), ties_by_text=False)
+    assert bag(trie.with_end_digests(), *COLUMNS) == by_recursion(rows)
+    assert sorted_columns == {"conv_id", "turn", "role", "turn_hash", "n_chars"}
+
+
 def test_no_conversations_give_no_nodes(spark):
     assert build_prefix_trie(table(spark, [])).with_end_digests().isEmpty()
 
