@@ -23,20 +23,13 @@ def connected_components(edges: DataFrame, rows_per_part: int = ROWS_PER_PART) -
     links = materialize(_keep_smallest_parents(edges))
     while True:
         pointers = links.where("is_pointer").select("node", F.col("parent").alias("root"))
-        skipped = _with_grandparents(links, pointers.toDF("parent", "grandparent"), rows_per_part)
+        skipped = split_join(links, pointers.toDF("parent", "grandparent"), "parent", "node", "inner", rows_per_part)
         if links.where("NOT is_pointer").isEmpty() and skipped.where("parent != grandparent").isEmpty():
             return pointers
         spent, links = links, materialize(_keep_smallest_parents(skipped.select("node", "grandparent")))
         release(spent)
 
 
-def _with_grandparents(links: DataFrame, pointers: DataFrame, rows_per_part: int) -> DataFrame:
-    """Links that all fit in one part have no hot parent, so their parents need not be counted."""
-    if links.count() <= rows_per_part:
-        return links.join(pointers, "parent")
-    return split_join(links, pointers, "parent", spread_by="node", rows_per_part=rows_per_part)
-
-
 def _keep_smallest_parents(edges: DataFrame) -> DataFrame:
     """Each node's link to its smallest parent, marked ``is_pointer``, and links from its other parents to that one.
 

@@ -50,7 +50,8 @@ def split_join(
     """Like :func:`salted_join`, for a ``lookup`` that is too heavy to shuffle twice, and ``rows`` that are stored.
 
     The keys are counted first, and only the hot ones are split, into parts of about ``rows_per_part``. Parts are made
-    larger if need be, so that the list of hot keys, which is broadcast, has a fixed bound.
+    larger if need be, so that the list of hot keys, which is broadcast, has a fixed bound. Where the counts show that no
+    key exceeds one part, this is a plain join.
 
     Args:
         counted_in: the column in which a stored ``lookup`` with one row per key already holds how many ``rows`` have
@@ -58,10 +59,13 @@ def split_join(
     """
     if counted_in:
         counts = lookup.select(on, F.col(counted_in).alias("count"))
-        [[n_rows]] = counts.agg(F.sum("count")).fillna(0).collect()
+        [[n_rows, most_per_key]] = counts.agg(F.sum("count"), F.max("count")).fillna(0).collect()
     else:
-        counts, n_rows = rows.groupBy(on).count(), rows.count()
+        counts = rows.groupBy(on).count()
+        n_rows = most_per_key = rows.count()
     part = max(rows_per_part, n_rows // _MAX_HOT_KEYS)
+    if most_per_key <= part:
+        return rows.join(lookup, on, how)
     hot = F.broadcast(counts.where(F.col("count") > part).select(on, F.ceil(F.col("count") / part).alias("_parts")))
     n_parts = F.coalesce("_parts", F.lit(1))
     own_part = F.when(F.isnull(on), _salt(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), n_parts))
