@@ -125,7 +125,7 @@ def _postings(copies: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 def _with_ranks(copies: DataFrame, postings: DataFrame, settings: JoinSettings) -> DataFrame:
     """Give each set the sorted ``ranks`` of its shared n-grams, rare ones first, and the ``name`` of its twins."""
     rank = F.shiftleft(F.floor(F.log2("count")), HASH_BITS) + F.shiftrightunsigned("gram", 64 - HASH_BITS)
-    counts = materialize(postings.groupBy("gram").count().where("count > 1"))
+    counts = materialize(postings.groupBy("gram").count().where("count > 1")).hint("merge")
     shared = split_join(postings, counts, "gram", "row", rows_per_part=settings.rows_per_part, counted_in="count")
     ranks = shared.groupBy("row").agg(F.sort_array(F.collect_list(rank)))
     ranked = copies.join(ranks.toDF("row", "ranks"), F.col("first.row") == F.col("row"), "left").drop("row")
