@@ -8,7 +8,12 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A task keeps a Python worker for each of its Arrow steps, five or more in a redaction, and each worker needs several
+# times the size of its batch. Spark's own limits let a batch grow with its partition, up to 10,000 texts or 64 MB.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "512k"}
+
 SETTINGS = {
+    **SMALL_BATCHES,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting the partition of a hot key is worth the extra shuffle that it may cause.
@@ -35,26 +40,36 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def with_small_batches(spark: SparkSession) -> SparkSession:
+    """The session to read texts with: ``spark`` if it names a size for Arrow batches, else a companion that does."""
+    return _companion(spark, SMALL_BATCHES)
+
+
 def with_defaults(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
     """``rows`` such that whatever is computed from them runs with some settings, unless their session names its own.
 
     That session is not changed, so neither are its other jobs. The rows move to a companion with the same settings.
     """
     spark = rows.sparkSession
-    named = spark.conf.getAll
-    if defaults.keys() <= named.keys():
+    if (companion := _companion(spark, defaults)) is spark:
         return rows
-    settings, companions = frozenset({**defaults, **named}.items()), _companions.setdefault(spark, {})
-    if settings not in companions:
-        companion = spark.newSession()
-        for name in companion.conf.getAll.keys() - named.keys():
-            companion.conf.unset(name)
-        for name, value in settings - companion.conf.getAll.items():
-            companion.conf.set(name, value)
-        companions[settings] = companion
     # Dropping a view evicts an equal plan from the cache. The filter makes sure that there is none.
     rows.where("true").createGlobalTempView(view := f"inkmask_{uuid4().hex}")
     try:
-        return companions[settings].table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return companion.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         spark.catalog.dropGlobalTempView(view)
+
+
+def _companion(spark: SparkSession, defaults: Mapping[str, str]) -> SparkSession:
+    named = spark.conf.getAll
+    if defaults.keys() <= named.keys():
+        return spark
+    settings, companions = frozenset({**defaults, **named}.items()), _companions.setdefault(spark, {})
+    if settings not in companions:
+        # Unlike a new session, a clone also has the settings that only a builder may give, such as the shared folder.
+        companion = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+        for name in defaults.keys() - named.keys():
+            companion.conf.set(name, defaults[name])
+        companions[settings] = companion
+    return companions[settings]

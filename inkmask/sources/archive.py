@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from inkmask.session import with_small_batches
+
 _FLAGS = "mask_names BOOLEAN, mask_dates BOOLEAN, mask_phones BOOLEAN, mask_address BOOLEAN"
 _RANGE = "start_char INT, end_char INT, label STRING"
 
@@ -42,8 +44,8 @@ VERSION_ORDER = ("changed_at", "delivery_id")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the archive, with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table of the archive, with its declared schema. Its rows reach Python workers in small batches."""
+    return with_small_batches(spark).read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str = "emails") -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inkmask.session import with_small_batches
 from inkmask.sources import globs, hadoop
 from inkmask.sources.folders import Folder, open_folder
 from inkmask.sources.listing import find_files, spread_listing
@@ -53,7 +54,7 @@ def scan_documents(spark: SparkSession, source: str) -> DataFrame:
         root, pattern = globs.split_literal_folder(source)
     else:
         root, pattern = source, None
-    search = spark.range(1, numPartitions=1).select(
+    search = with_small_batches(spark).range(1, numPartitions=1).select(
         F.col("id").alias("search_id"), F.lit(pattern).cast("string").alias("pattern")
     )
     return read_files(find_files(search, root or "."), root or ".").drop("search_id")
