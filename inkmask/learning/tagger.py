@@ -138,11 +138,14 @@ class WordTagger:
         return self._recognizer(join_words, SPANS)
 
     def _recognizer(self, decode: Callable[[TextBatch, np.ndarray], pa.Array], schema: str) -> BatchRecognizer:
-        shared = self.spark.sparkContext.broadcast(self.weights)
+        # A worker keeps a broadcast value from task to task, so the empty list can hold the unpacked weights.
+        shared = self.spark.sparkContext.broadcast((self.weights, []))
 
         def run_tagger(texts: pa.Array) -> pa.Array:
-            weights = _dense(shared.value)
-            return map_text_batches(texts, lambda batch: decode(batch, _chances(weights, word_features(batch))))
+            weights, unpacked = shared.value
+            if not unpacked:
+                unpacked.append(_dense(weights))
+            return map_text_batches(texts, lambda batch: decode(batch, _chances(unpacked[0], word_features(batch))))
 
         return BatchRecognizer(run_tagger, schema)
 
