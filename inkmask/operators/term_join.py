@@ -2,14 +2,20 @@
 
 1. The documents are pinned: stored as they lie, each with a number of its own.
 2. Every stretch of whole words gets a hash, and Bloom filters drop nearly all that are no terms.
-3. What is left, a hash and a place each, is joined with the terms.
+3. What is left, a hash and a place each, is joined with the terms. Where case counts, the hash covers the exact
+   spelling, so that a stretch does not meet all the ways in which its name is written.
 4. The terms go to the documents that asked for them, and are compared there with the text itself.
+
+Terms with a scope, such as the names of a mailbox, stand in ever more places of each text as the scope gains documents.
+There, a block of documents asks for each hash once, and looks for the places itself when the terms have come.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +25,17 @@ from pyspark.sql import functions as F
 from inkmask.functions.spans import SPANS
 from inkmask.operators.batches import SPAN_TYPE, TextBatch, text_batches
 from inkmask.operators.bloom import PARCEL_SCHEMA, SHARD_BYTES, BloomFilter, ShardedFilter, capacity
-from inkmask.operators.pinned import ROW, PinnedRows
+from inkmask.operators.pinned import ROW, PinnedRows, block_of_row
 from inkmask.operators.rows import with_evaluated
-from inkmask.operators.skew import salted_join
-from inkmask.operators.term_lookup import can_occur, character_weight, counts_between, word_count_bounds
+from inkmask.operators.skew import split_join
+from inkmask.operators.term_lookup import (
+    can_occur,
+    character_weight,
+    counts_between,
+    filtered_stretches,
+    term_filter,
+    word_count_bounds,
+)
 from inkmask.sources.scratch import materialize, releasing
 
 _CANDIDATE = np.dtype([(ROW, np.int64), ("start_char", np.int32), ("end_char", np.int32), ("hash", np.int64)])
@@ -75,34 +88,38 @@ class TermJoin:
     """
 
     def __init__(self, index: TermIndex, *, ignore_case: bool = False, shard_bytes: int = SHARD_BYTES):
-        self._index, self._fold = index, str.lower if ignore_case else str
-        terms = index.table.select("_term.*")
+        self._index, self._ignore_case = index, ignore_case
+        self._key = F.col("_term.hash") if ignore_case else F.col("_term.hash").bitwiseXOR(_spelling_of("term"))
+        terms = index.table.select("_term.*", self._key.alias("key"))
         n_terms, bounds = terms.agg(F.count("*"), F.collect_set(F.struct("fewest", "most"))).first()
         self._word_counts = counts_between(bounds)
         if n_terms <= capacity(shard_bytes):
-            self._screen, self.sharded_filter = BloomFilter(terms.select("hash"), n_terms, shard_bytes), None
+            self._screen = BloomFilter(terms.select(F.explode(F.array("hash", "key"))), n_terms, shard_bytes)
+            self.sharded_filter = None
         else:
             self._screen = BloomFilter(terms.select(F.explode(F.array("head", "tail"))), 2 * n_terms, shard_bytes)
-            self.sharded_filter = ShardedFilter(terms.select("hash"), n_terms, shard_bytes)
+            self.sharded_filter = ShardedFilter(terms.select("key"), n_terms, shard_bytes)
 
     def annotate(self, docs: DataFrame, text: str, into: str) -> DataFrame:
         """Add the column ``into`` with each row's occurrences. ``docs`` are computed once and never shuffled."""
-        pinned, scope = PinnedRows(docs), F.struct(F.lit(0), *self._index.scope)
+        fold = str.lower if self._ignore_case else str
+        if self._index.scope:
+            return self._annotate_by_block(docs, text, into, fold)
+        pinned = PinnedRows(docs)
         with releasing() as keep:
             candidates = keep(materialize(self.candidates(pinned.table, ROW, text)))
-        terms = self._index.table.select("_term.hash", "term", "label", scope.alias("scope"))
+        terms = self._index.table.select(self._key.alias("hash"), "term", "label")
         # One name can stand in a large share of the documents.
-        matches = salted_join(candidates.hint("merge"), terms.hint("merge"), "hash", spread_by=ROW)
-        found = pinned.with_findings(matches, F.struct("start_char", "end_char", "label", "term", "scope"), "_matches")
-        in_scope = F.filter("_matches", lambda match: match["scope"] == scope)
-        compared = _spelled_alike(self._fold)(text, F.transform(in_scope, lambda match: match.dropFields("scope")))
-        return found.withColumn(into, compared).drop("_matches")
+        matches = split_join(candidates, terms.hint("merge"), "hash", spread_by=ROW)
+        found = pinned.with_findings(matches, F.struct("start_char", "end_char", "label", "term"), "_matches")
+        return found.withColumn(into, _spelled_alike(fold)(text, "_matches")).drop("_matches")
 
     def candidates(self, docs: DataFrame, row: str, text: str) -> DataFrame:
         """The stretches of whole words that pass the filters: the integer ``row``, the offsets and the hash."""
         probe, word_counts, sharded = self._screen.probe, self._word_counts, self.sharded_filter
         tests = (_Stretches.heads, _Stretches.tails) if sharded else (_Stretches.hashes,)
         emit = sharded.pack if sharded else _as_rows
+        ignore_case, is_sharded = self._ignore_case, sharded is not None
 
         def screened(batch: TextBatch, rows: np.ndarray, salts: np.ndarray) -> Iterator[np.ndarray]:
             letters, owners = _Letters(batch), batch.word_texts
@@ -111,6 +128,11 @@ class TermJoin:
                 for test in tests:
                     first = first[probe(test(letters.stretches(first, first + count, salts[owners[first]])))]
                 hashes = letters.stretches(first, first + count, salts[owners[first]]).hashes()
+                if not ignore_case:
+                    stretches = batch.cut(batch.word_starts[first], batch.word_ends[first + count - 1])
+                    hashes = hashes ^ _spellings(stretches)
+                    passed = slice(None) if is_sharded else probe(hashes)
+                    first, hashes = first[passed], hashes[passed]
                 origins = batch.text_starts[owners[first]]
                 starts, ends = batch.word_starts[first] - origins, batch.word_ends[first + count - 1] - origins
                 yield np.rec.fromarrays([rows[owners[first]], starts, ends, hashes], _CANDIDATE)
@@ -128,6 +150,14 @@ class TermJoin:
             return sharded.sift(texts.mapInArrow(find, PARCEL_SCHEMA), _CANDIDATE, _CANDIDATE_SCHEMA)
         return texts.mapInArrow(find, _CANDIDATE_SCHEMA)
 
+    def _annotate_by_block(self, docs: DataFrame, text: str, into: str, fold: Callable[[str], str]) -> DataFrame:
+        pinned = PinnedRows(docs.sortWithinPartitions(_salt(self._index.scope)))
+        asked = self.candidates(pinned.table, ROW, text).select(block_of_row().alias(ROW), "hash").distinct()
+        scope = F.to_json(F.struct(*self._index.scope)).alias("scope")
+        terms = self._index.table.select(self._key.alias("hash"), F.struct(scope, "term", "label").alias("entry"))
+        matches, scoped_text = asked.join(terms.hint("merge"), "hash"), F.struct(scope, F.col(text).alias("text"))
+        return pinned.with_shared_findings(matches, F.col("entry"), scoped_text, _scoped_finder(fold), into, SPANS)
+
 
 class _Letters:
     """Polynomial hashes over the letters and digits of a batch.
@@ -186,6 +216,39 @@ def _spelled_alike(fold: Callable[[str], str]) -> Callable[[str, Column], Column
     return compare_terms
 
 
+def _scoped_finder(fold: Callable[[str], str]) -> Callable[[pa.Array, pa.Array], pa.Array]:
+    """A function that gives each (scope, text) the spans of those (scope, term, label) that have its scope."""
+
+    def find(docs: pa.Array, entries: pa.Array) -> pa.Array:
+        label_sets = defaultdict(set)
+        for scope, term, label in zip(*(field.to_numpy(zero_copy_only=False) for field in entries.flatten())):
+            label_sets[scope, fold(term)].add(label)
+        labels_of = {key: sorted(labels) for key, labels in label_sets.items()}
+        slots, word_counts = term_filter([term for _, term in labels_of])
+        scopes, slot_mask, spans = docs.field("scope").to_numpy(zero_copy_only=False), len(slots) - 1, []
+        for rows, batch in text_batches(docs.field("text")):
+            starts, ends = filtered_stretches(batch, word_counts, lambda sums: np.flatnonzero(slots[sums & slot_mask]))
+            owners = scopes[rows][np.searchsorted(batch.text_starts, starts, "right") - 1]
+            found = [labels_of.get(key, ()) for key in zip(owners, map(fold, batch.cut(starts, ends)))]
+            repeats = np.fromiter(map(len, found), int)
+            spans.append(batch.spans(starts.repeat(repeats), ends.repeat(repeats), [x for hit in found for x in hit]))
+        return pa.concat_arrays(spans)
+
+    return find
+
+
+def _spelling_of(term: str) -> Column:
+    """A checksum of the exact characters, in both halves of 64 bits, since a filter looks at both."""
+    checksum = F.crc32(F.col(term).cast("binary"))
+    return F.shiftleft(checksum, 32).bitwiseOR(checksum)
+
+
+def _spellings(strings: Sequence[str]) -> np.ndarray:
+    """:func:`_spelling_of` each string."""
+    checksums = np.fromiter(map(crc32, map(str.encode, strings)), np.int64)
+    return checksums << 32 | checksums
+
+
 def _as_rows(records: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: records[name] for name in records.dtype.names})
 

@@ -45,11 +45,8 @@ def term_finder(
             labels = (*known, label)
             labels_by_term[folded] = label_sets.setdefault(labels, labels)
 
-    checksums, fewest, most = term_signatures(list(labels_by_term))
-    word_counts = counts_between(set(zip(fewest.tolist(), most.tolist())))
-    slot_mask = (1 << (len(labels_by_term) * _FILTER_SLOTS_PER_TERM).bit_length()) - 1
-    slots = np.zeros(slot_mask + 1, bool)
-    slots[checksums & slot_mask] = True
+    slots, word_counts = term_filter(list(labels_by_term))
+    slot_mask = len(slots) - 1
     index = spark.sparkContext.broadcast((slots, labels_by_term))
 
     def find(batch: TextBatch) -> pa.Array:
@@ -67,6 +64,14 @@ def term_finder(
     return find_terms
 
 
+def term_filter(terms: Sequence[str]) -> tuple[np.ndarray, list[int]]:
+    """A table that is true at the low bits of each term's checksum, and the lengths in words that terms have."""
+    checksums, fewest, most = term_signatures(terms)
+    slots = np.zeros(1 << (len(terms) * _FILTER_SLOTS_PER_TERM).bit_length(), bool)
+    slots[checksums & (len(slots) - 1)] = True
+    return slots, counts_between(set(zip(fewest.tolist(), most.tolist())))
+
+
 def term_signatures(terms: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each term's checksum, and the fewest and the most words of a stretch that equals it in any case."""
     batch = TextBatch(terms)

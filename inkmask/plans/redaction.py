@@ -17,7 +17,7 @@ from inkmask.operators.policies import with_policy
 from inkmask.operators.redactor import Redactor
 from inkmask.operators.rows import with_evaluated
 from inkmask.operators.rules import usable_rules
-from inkmask.operators.skew import salted_join
+from inkmask.operators.skew import split_join
 from inkmask.operators.stored_spans import stored_entities, stored_tokens, with_stored_ranges
 from inkmask.operators.term_join import TermIndex, TermJoin
 from inkmask.plans import cue_models
@@ -194,9 +194,9 @@ def mask_names_across_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     owner = F.struct("mailbox", F.when(F.isnull("mailbox"), F.col("mail_id")).alias("mail_id"))
     mails = read_spread(spark, data_dir).select("mail_id", owner.alias("owner"), "text")
-    reports = read_spread(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
-    reported = reports.select("mail_id", F.col("surface").alias("term"), "label").hint("merge")
-    names = salted_join(reported, mails.drop("text").hint("merge"), "mail_id", spread_by="term")
+    reports = read_table(spark, data_dir, "model_entities").where(F.col("label") == PERSON)
+    reported = reports.select("mail_id", F.col("surface").alias("term"), "label")
+    names = split_join(reported, mails.drop("text").hint("merge"), "mail_id", spread_by="term")
     found = TermJoin(TermIndex.build(names, scope=["owner"])).annotate(mails, "text", "names")
     redacted = found.withColumn("redacted", mask_spans("text", "names"))
     return redacted.select("mail_id", "redacted", count_changed("text", "redacted").alias("n_masked"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from inkmask import Lexicon, Redactor
 from inkmask.operators import detection
-from inkmask.operators.pinned import ROW, PinnedRows
+from inkmask.operators.pinned import ROW, ROWS_PER_BLOCK, PinnedRows
 from inkmask.operators.term_join import TermIndex, TermJoin
 from inkmask.operators.term_lookup import term_signatures
 from inkmask.plans import redaction
@@ -139,6 +139,31 @@ def test_a_name_that_many_mails_report_is_indexed_once_per_scope(spark):
     assert TermIndex.build(reports, scope=["owner"]).table.count() == 2
 
 
+def test_a_stretch_is_no_candidate_for_another_spelling(spark):
+    terms = spark.range(1, 30).selectExpr("concat('Ann', repeat(' ', int(id)), 'Lée') AS term", "'PERSON' AS label")
+    docs = spark.range(20, numPartitions=1).selectExpr("id", "'Ann Lée <ann.lée@example.org>, ANN LÉE' AS text")
+    assert TermJoin(TermIndex.build(terms)).candidates(docs, "id", "text").count() == 20
+
+
+@pytest.mark.parametrize("options", [{}, {"shard_bytes": 8}])
+def test_a_scoped_name_travels_once_per_block_however_often_it_occurs(spark, monkeypatch, options):
+    def counting(pinned, findings, *more):
+        n_findings.append(findings.count())
+        return deliver(pinned, findings, *more)
+
+    n_findings, deliver = [], PinnedRows.with_shared_findings
+    monkeypatch.setattr(PinnedRows, "with_shared_findings", counting)
+    names = [(0, "Ann"), (0, "ANN"), (0, "A nn"), (1, "Bob"), (1, "Eve")]
+    terms = spark.createDataFrame(names, "owner BIGINT, term STRING").withColumn("label", F.lit("PERSON"))
+    docs = spark.range(3 * ROWS_PER_BLOCK, numPartitions=1).selectExpr(
+        "id % 3 AS owner", "'Ann, Bob, Ann' AS text", "timestamp_seconds(id % 3) AS `a.b c`"
+    )
+    found = TermJoin(TermIndex.build(terms, scope=["owner"]), **options).annotate(docs, "text", "found").collect()
+    spans = [[(0, 3, "PERSON", "Ann"), (10, 13, "PERSON", "Ann")], [(5, 8, "PERSON", "Bob")], []]
+    assert sorted(found) == sorted((*row, spans[row.owner]) for row in docs.collect())
+    assert n_findings == [2]
+
+
 def test_no_character_changes_its_checksum_with_its_case():
     cased = [character for character in map(chr, range(sys.maxunicode + 1)) if character.lower() != character]
     assert term_signatures(cased)[0].tolist() == term_signatures([character.lower() for character in cased])[0].tolist()
