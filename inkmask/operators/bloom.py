@@ -27,6 +27,7 @@ _WORD_MASK = (1 << 40) - 1
 _BIT_SHIFTS = (40, 46, 52, 58)
 # A copy of a shard serves parcels of about this many times its size.
 _LOAD_PER_COPY = 4
+_BYTES_PER_PROBE = 1 << 20
 
 
 def capacity(n_bytes: int) -> int:
@@ -83,8 +84,7 @@ class ShardedFilter:
         """
 
         def passing(received: pa.Table, shard: pa.Table) -> pa.Table:
-            records = np.frombuffer(b"".join(received["records"].to_pylist()), record)
-            passed = records[_probe(np.frombuffer(shard["words"][0].as_buffer(), np.int64), records["hash"])]
+            passed = _sifted(received["records"], record, np.frombuffer(shard["words"][0].as_buffer(), np.int64))
             return pa.table({name: passed[name] for name in record.names})
 
         parcels = materialize(parcels.withColumn("number", F.monotonically_increasing_id()))
@@ -130,6 +130,15 @@ def _spread_out(filled: pa.Table, n_words: int) -> np.ndarray:
     return words
 
 
+def _sifted(parcels: pa.ChunkedArray, record: np.dtype, words: np.ndarray) -> np.ndarray:
+    """The records that pass a shard. Probing needs several times their size, so it takes a few parcels at a time."""
+    step, passed = max(len(parcels) * _BYTES_PER_PROBE // max(parcels.nbytes, 1), 1), [np.empty(0, record)]
+    for first in range(0, len(parcels), step):
+        records = np.frombuffer(b"".join(parcels.slice(first, step).to_pylist()), record)
+        passed.append(records[_probe(words, records["hash"])])
+    return np.concatenate(passed)
+
+
 def _probe(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     found = words[hashes & (len(words) - 1)]
     places = np.flatnonzero(found >> (hashes >> _BIT_SHIFTS[0] & 63) & 1)
