@@ -10,7 +10,7 @@ import json
 import os
 from collections.abc import Callable, Iterator, Mapping
 from hashlib import sha256
-from itertools import chain, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +22,7 @@ from inkmask.functions.spans import SPAN_FIELDS, SPANS
 from inkmask.labels import PERSON, TAG_PREFIXES, TOKEN_KINDS
 from inkmask.operators.batches import TextBatch, map_text_batches
 from inkmask.operators.recognizer import BatchRecognizer
+from inkmask.operators.subwords import SubwordCutter
 
 MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 MAX_MODEL_BYTES = 1 << 30
@@ -110,7 +111,8 @@ class _Network:
         self._tokenizer.no_truncation()
         marked = self._tokenizer.encode("a")
         inner = np.flatnonzero(np.equal(marked.special_tokens_mask, 0))
-        self._opening, self._closing = marked.ids[: inner[0]], marked.ids[inner[-1] + 1 :]
+        self._opening, _, self._closing = np.split(np.array(marked.ids), [inner[0], inner[-1] + 1])
+        self._cutter = SubwordCutter(self._tokenizer)
 
         config = json.loads(files["config.json"])
         self._tags = [tag for _, tag in sorted((int(number), tag) for number, tag in config["id2label"].items())]
@@ -125,7 +127,8 @@ class _Network:
 
     def scored_tags(self, batch: TextBatch) -> pa.Array:
         pieces, tags = self._tagged_pieces(batch)
-        entries = np.array([self._tokenizer.id_to_token(number) for number in pieces.ids.tolist()], str)
+        ids, places = np.unique(pieces.ids, return_inverse=True)
+        entries = np.array([self._tokenizer.id_to_token(number) for number in ids.tolist()], str)[places]
         logits = pieces.logits.astype(np.float64)
         scores = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
         return batch.spans(pieces.starts, pieces.ends, tags, piece=entries, score=scores)
@@ -153,38 +156,33 @@ class _Network:
         return _Pieces(*(field[tagged] for field in pieces)), pa.array(self._tags).take(tags[tagged])
 
     def _read(self, batch: TextBatch) -> _Pieces:
-        texts = batch.cut(batch.text_starts[:-1], batch.text_starts[1:] - 1)
-        encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
-        counts = [len(encoding) for encoding in encodings]
-        ids = list(chain.from_iterable(encoding.ids for encoding in encodings))
-        words = np.fromiter(chain.from_iterable(encoding.word_ids for encoding in encodings), int)
-        edges = np.fromiter(chain.from_iterable(chain(*encoding.offsets) for encoding in encodings), int)
-        starts, ends = edges.reshape(-1, 2).T + batch.text_starts[:-1].repeat(counts)
+        starts, ends, ids, words = self._cutter.cut(batch)
+        first_pieces = np.searchsorted(np.searchsorted(batch.text_starts, starts, "right") - 1, range(batch.size + 1))
 
         # Windows of similar length share a call, so that little of it is padding.
-        windows = sorted(self._windows(counts), key=lambda window: len(window.shown))
+        windows = sorted(self._windows(first_pieces), key=lambda window: len(window.shown))
         logits = np.empty((len(ids), len(self._tags)), np.float32)
         while windows:
             together = [windows.pop() for _ in range(min(_PIECES_PER_CALL // len(windows[-1].shown), len(windows)))]
             answers = self._run([ids[shown.start : shown.stop] for shown, _ in together])
             for (shown, judged), answer in zip(together, answers):
                 logits[judged.start : judged.stop] = answer[judged.start - shown.start : judged.stop - shown.start]
-        return _Pieces(starts, ends, np.array(ids, int), words, logits)
+        return _Pieces(starts, ends, ids, words, logits)
 
-    def _windows(self, counts: list[int]) -> Iterator[_Window]:
+    def _windows(self, first_pieces: np.ndarray) -> Iterator[_Window]:
         """A text that is too long for the network is judged in parts, each with context on both sides."""
-        for first, end in pairwise(np.cumsum([0, *counts]).tolist()):
+        for first, end in pairwise(first_pieces.tolist()):
             step = self._capacity if end - first <= self._capacity else self._capacity - 2 * self._context
             for low in range(first, end, step):
                 high = min(low + step, end)
                 yield _Window(range(max(low - self._context, first), min(high + self._context, end)), range(low, high))
 
-    def _run(self, sequences: list[list[int]]) -> np.ndarray:
+    def _run(self, sequences: list[np.ndarray]) -> np.ndarray:
         """The logits at each place of the sequences, the first of which is the longest."""
-        marked = [[*self._opening, *sequence, *self._closing] for sequence in sequences]
-        is_real = np.arange(len(marked[0])) < np.array([len(sequence) for sequence in marked])[:, None]
+        lengths = np.array([len(sequence) for sequence in sequences]) + len(self._opening) + len(self._closing)
+        is_real = np.arange(lengths[0]) < lengths[:, None]
         ids = np.full(is_real.shape, self._padding, np.int64)
-        ids[is_real] = list(chain.from_iterable(marked))
+        ids[is_real] = np.concatenate([part for inner in sequences for part in (self._opening, inner, self._closing)])
         offered = {"input_ids": ids, "attention_mask": is_real.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
         inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
         logits = self._session.run(None, inputs)[0]
