@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,12 +74,48 @@ class TextBatch:
 
 def text_batches(texts: pa.Array) -> Iterator[tuple[slice, TextBatch]]:
     """``texts`` in slices of bounded size, each with the rows that it stands for."""
-    strings = texts.to_numpy(zero_copy_only=False)
-    slice_numbers = np.cumsum([len(text or "") for text in strings]) // _SLICE_CHARACTERS
-    for low, high in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(strings)]):
-        yield slice(low, high), TextBatch(strings[low:high])
+    return _slices(texts.to_numpy(zero_copy_only=False))
 
 
 def map_text_batches(texts: pa.Array, function: Callable[[TextBatch], pa.Array]) -> pa.Array:
     """Apply ``function``, which gives one value per text, to all of ``texts``."""
     return pa.concat_arrays([function(batch) for _, batch in text_batches(texts)])
+
+
+def find_in_windows(texts: pa.Array, find: Callable[[TextBatch], pa.Array], reach: int) -> pa.Array:
+    """Like :func:`map_text_batches`, for spans that depend only on the text within ``reach`` of their start.
+
+    A text that is longer than a slice is searched window by window, so the working arrays do not grow with it.
+    """
+    found = []
+    for is_long, run in groupby(texts.to_numpy(zero_copy_only=False), lambda text: len(text or "") > _SLICE_CHARACTERS):
+        if is_long:
+            found += (_spans_of_long_text(text, find, reach) for text in run)
+        else:
+            found += (find(batch) for _, batch in _slices(list(run)))
+    return pa.concat_arrays(found or [find(TextBatch([]))])
+
+
+def text_windows(text: str, reach: int) -> Iterator[tuple[str, int, range]]:
+    """Parts of ``text`` with ``reach`` more characters on both sides: each window, its offset and its part's range."""
+    step = max(_SLICE_CHARACTERS, reach)
+    for low in range(0, len(text), step):
+        origin = max(low - reach, 0)
+        yield text[origin : low + step + reach], origin, range(low, low + step)
+
+
+def _spans_of_long_text(text: str, find: Callable[[TextBatch], pa.Array], reach: int) -> pa.Array:
+    parts = []
+    for window, origin, own in text_windows(text, reach):
+        spans = find(TextBatch([window])).flatten()
+        starts, ends, *others = spans.flatten()
+        starts, ends = starts.to_numpy() + origin, ends.to_numpy() + origin
+        moved = pa.StructArray.from_arrays([starts, ends, *others], spans.type.names)
+        parts.append(moved.filter((own.start <= starts) & (starts < own.stop)))
+    return pa.ListArray.from_arrays([0, sum(map(len, parts))], pa.concat_arrays(parts))
+
+
+def _slices(strings: Sequence[str | None]) -> Iterator[tuple[slice, TextBatch]]:
+    slice_numbers = np.cumsum([len(text or "") for text in strings]) // _SLICE_CHARACTERS
+    for low, high in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(strings)]):
+        yield slice(low, high), TextBatch(strings[low:high])

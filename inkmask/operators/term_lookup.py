@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from inkmask.functions.binding import ColumnLike
 from inkmask.functions.spans import SPANS
-from inkmask.operators.batches import TextBatch, map_text_batches
+from inkmask.operators.batches import TextBatch, find_in_windows
 
 # With this many slots per term, about one stretch in as many passes the filter without being a term.
 _FILTER_SLOTS_PER_TERM = 64
@@ -47,6 +47,8 @@ def term_finder(
 
     slots, word_counts = term_filter(list(labels_by_term))
     slot_mask = len(slots) - 1
+    # No text gets shorter in lower case, so no occurrence is longer than its folded term.
+    longest = max(map(len, labels_by_term), default=0)
     index = spark.sparkContext.broadcast((slots, labels_by_term))
 
     def find(batch: TextBatch) -> pa.Array:
@@ -59,7 +61,7 @@ def term_finder(
 
     @F.arrow_udf(SPANS)
     def find_terms(texts: pa.Array) -> pa.Array:
-        return map_text_batches(texts, find)
+        return find_in_windows(texts, find, longest)
 
     return find_terms
 
