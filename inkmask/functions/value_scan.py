@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from array import array
 from collections.abc import Iterable, Sequence
 
 import ahocorasick
@@ -10,7 +12,9 @@ MASK = "█"
 
 # Up to this many values, one search for each is faster than building an automaton, and still linear in the text.
 FEW_VALUES = 48
-_FIXED_WIDTH, _WIDTH = "utf-32-le", 4
+_HIDDEN = b"\x01"
+_HIDDEN_RUN = re.compile(_HIDDEN + b"+")
+_CHARACTERS_PER_PART = 1 << 16
 
 
 def mask_in_turn(text: str, values: Sequence[str], few_values: int = FEW_VALUES) -> str:
@@ -18,7 +22,8 @@ def mask_in_turn(text: str, values: Sequence[str], few_values: int = FEW_VALUES)
 
     Masking only ever adds blocks. So wherever a value stands when its turn comes, its longest stretch without a block
     stood in the original text, and one Aho-Corasick scan of that finds all places worth looking at. Each value then
-    visits only its own places. The time is linear in the text, the values and the number of those places.
+    visits only its own places. The time is linear in the text, the values and the number of those places. One byte
+    per character notes what is hidden so far.
     """
     if len(values) <= few_values:
         for value in values:
@@ -27,16 +32,19 @@ def mask_in_turn(text: str, values: Sequence[str], few_values: int = FEW_VALUES)
 
     anchors = [_anchor(value) for value in values]
     places = _places(text, anchors)
-    masked = bytearray(text.encode(_FIXED_WIDTH))
+    hidden = bytearray(len(text))
     for value, anchor in zip(values, anchors):
         if lasts := places.get(anchor):
-            wanted, blocks = value.encode(_FIXED_WIDTH), (MASK * len(value)).encode(_FIXED_WIDTH)
+            is_plain, flags = value == anchor, _HIDDEN * len(value)
             lead, reached = value.index(anchor) + len(anchor) - 1, 0
             for last in lasts:
-                if (start := _WIDTH * (last - lead)) >= reached and masked.startswith(wanted, start):
-                    reached = start + len(blocks)
-                    masked[start:reached] = blocks
-    return masked.decode(_FIXED_WIDTH)
+                start, end = last - lead, last - lead + len(value)
+                if start < reached:
+                    continue
+                if hidden.find(_HIDDEN, start, end) < 0 if is_plain else _shown(text, hidden, start, end) == value:
+                    hidden[start:end], reached = flags, end
+    lows = range(0, len(text), _CHARACTERS_PER_PART)
+    return "".join(_shown(text, hidden, low, low + _CHARACTERS_PER_PART) for low in lows)
 
 
 def may_occur(text: str, values: Sequence[str]) -> list[bool]:
@@ -50,9 +58,18 @@ def _anchor(value: str) -> str:
     return max(value.split(MASK), key=len) if MASK in value else value
 
 
-def _places(text: str, strings: Iterable[str]) -> dict[str, list[int]]:
+def _shown(text: str, hidden: bytearray, start: int, end: int) -> str:
+    """A stretch of ``text`` with a block for each hidden character."""
+    pieces = []
+    for run in _HIDDEN_RUN.finditer(hidden, start, end):
+        pieces += text[start : run.start()], MASK * (run.end() - run.start())
+        start = run.end()
+    return "".join([*pieces, text[start:end]])
+
+
+def _places(text: str, strings: Iterable[str]) -> dict[str, array[int]]:
     """For each string that fits the text, the offsets of the last character of all its occurrences."""
-    places: dict[str, list[int]] = {string: [] for string in strings if 0 < len(string) <= len(text)}
+    places = {string: array("i") for string in strings if 0 < len(string) <= len(text)}
     if places:
         automaton = ahocorasick.Automaton()
         for string, lasts in places.items():

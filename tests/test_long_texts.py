@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from inkmask.functions.value_scan import mask_in_turn
 from inkmask.operators import batches
 from inkmask.operators.batches import TextBatch
 from inkmask.operators.term_lookup import term_finder
@@ -70,3 +71,10 @@ def test_windows_find_what_one_search_of_the_whole_text_finds(spark, monkeypatch
 
 def test_a_long_mail_is_redacted_until_stable(spark, long_mail):
     assert redact_until_stable(spark, long_mail).collect() == [(1, REDACTED, 1, 0)]
+
+
+def test_many_values_are_masked_in_a_long_text_with_little_memory():
+    values = ["Ann Lee", "ray", "█ and Eve", *(f"name{number}" for number in range(100))]
+    masked, peak = with_peak_bytes(mask_in_turn, text := LINE * 20_000, values)
+    assert masked == "███████ met ███████████ at 42 in Blue Sky; " * 20_000
+    assert peak < 6 * len(text)
