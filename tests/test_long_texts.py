@@ -11,6 +11,7 @@ from inkmask.functions.value_scan import mask_in_turn
 from inkmask.operators import batches
 from inkmask.operators.batches import TextBatch
 from inkmask.operators.term_lookup import term_finder
+from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.maintenance import redact_until_stable
 from tests.support.odd_archive import write_archive
 
@@ -78,3 +79,7 @@ def test_many_values_are_masked_in_a_long_text_with_little_memory():
     masked, peak = with_peak_bytes(mask_in_turn, text := LINE * 20_000, values)
     assert masked == "███████ met ███████████ at 42 in Blue Sky; " * 20_000
     assert peak < 6 * len(text)
+
+
+def test_identifiers_are_counted_in_a_long_mail(spark, long_mail):
+    assert uncovered_identifiers(spark, long_mail).collect() == [("NUMBER", N_LINES, 1, 1, 1)]
