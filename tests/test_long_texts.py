@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from inkmask.functions.value_scan import mask_in_turn
 from inkmask.operators import batches
 from inkmask.operators.batches import TextBatch
+from inkmask.operators.file_jobs import redact_files
 from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
+from inkmask.plans.common import archive_redactor
 from inkmask.plans.maintenance import redact_until_stable
 from tests.support.odd_archive import write_archive
 
@@ -83,3 +85,10 @@ def test_many_values_are_masked_in_a_long_text_with_little_memory():
 
 def test_identifiers_are_counted_in_a_long_mail(spark, long_mail):
     assert uncovered_identifiers(spark, long_mail).collect() == [("NUMBER", N_LINES, 1, 1, 1)]
+
+
+def test_a_long_file_is_redacted(spark, long_mail, tmp_path):
+    (tmp_path / "1.txt").write_text(TEXT)
+    redactor = archive_redactor(spark, long_mail)
+    redact_files(spark, f"{tmp_path}/1.txt", f"{tmp_path}/out", names=True, redactor=redactor)
+    assert (tmp_path / "out/1.censored").read_bytes().decode() == REDACTED
