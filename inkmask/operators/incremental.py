@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkmask.functions.masking import MASK, count_changed
+from inkmask.operators.batches import text_windows
 from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.redactor import Redactor
 from inkmask.sources.archive import spread
@@ -75,11 +76,15 @@ def touched_by_terms(docs: DataFrame, terms: Lexicon, text: str = "text") -> Dat
     for term, _, _ in terms.local_entries:
         automaton.add_word(term.partition(MASK)[0].casefold())
     automaton.make_automaton()
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+    shared, longest = docs.sparkSession.sparkContext.broadcast(automaton), max(automaton.values())
+
+    def is_touched(document: str) -> bool:
+        # Folding takes up to 16 bytes per character, and never makes a text shorter.
+        return any(any(shared.value.iter(window.casefold())) for window, _, _ in text_windows(document, longest))
 
     @F.arrow_udf("boolean")
     def holds_a_term(texts: pa.Array) -> pa.Array:
-        return pa.array([any(shared.value.iter((t or "").casefold())) for t in texts.to_pylist()], pa.bool_())
+        return pa.array([is_touched(t or "") for t in texts.to_pylist()], pa.bool_())
 
     return docs.where(holds_a_term(text))
 

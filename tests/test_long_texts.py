@@ -11,6 +11,8 @@ from inkmask.functions.value_scan import mask_in_turn
 from inkmask.operators import batches
 from inkmask.operators.batches import TextBatch
 from inkmask.operators.file_jobs import redact_files
+from inkmask.operators.incremental import touched_by_terms
+from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.common import archive_redactor
@@ -92,3 +94,20 @@ def test_a_long_file_is_redacted(spark, long_mail, tmp_path):
     redactor = archive_redactor(spark, long_mail)
     redact_files(spark, f"{tmp_path}/1.txt", f"{tmp_path}/out", names=True, redactor=redactor)
     assert (tmp_path / "out/1.censored").read_bytes().decode() == REDACTED
+
+
+def test_a_long_text_is_checked_for_new_terms_with_little_memory(spark, monkeypatch):
+    functions, arrow_udf = [], F.arrow_udf
+
+    def recorded(function):
+        functions.append(function)
+        return arrow_udf("boolean")(function)
+
+    monkeypatch.setattr(F, "arrow_udf", lambda _: recorded)
+    terms = Lexicon(spark.sql("SELECT 'Strauß' AS term, 'PERSON' AS label, 1 AS tier"))
+    touched_by_terms(spark.sql("SELECT '' AS text"), terms)
+    [holds_a_term] = functions
+    across_an_edge = ["x" * (batches._SLICE_CHARACTERS - shift) + "STRAUSS" for shift in range(8)]
+    assert holds_a_term(pa.array([*across_an_edge, "Straus", "", None])).to_pylist() == [True] * 8 + [False] * 3
+    touched, peak = with_peak_bytes(holds_a_term, pa.array([text := LINE * 100_000 + "strauß"]))
+    assert touched.to_pylist() == [True] and peak < 6 * len(text)
