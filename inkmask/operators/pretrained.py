@@ -86,13 +86,14 @@ class _Window(NamedTuple):
 
 
 class _Pieces(NamedTuple):
-    """For every piece of a batch: its offsets, its id, the number of its word, and the network's logits."""
+    """For every piece of a batch: its offsets, its id, the number of its word, its likeliest tag and its score."""
 
     starts: np.ndarray
     ends: np.ndarray
     ids: np.ndarray
     words: np.ndarray
-    logits: np.ndarray
+    tags: np.ndarray
+    scores: np.ndarray
 
 
 class _Network:
@@ -116,6 +117,7 @@ class _Network:
 
         config = json.loads(files["config.json"])
         self._tags = [tag for _, tag in sorted((int(number), tag) for number, tag in config["id2label"].items())]
+        self._is_tagged = np.array([tag.startswith(TAG_PREFIXES) for tag in self._tags])
         self._padding = config.get("pad_token_id") or 0
         positions = min(config.get("max_position_embeddings", 512), 512)
         self._capacity = positions - len(self._opening) - len(self._closing)
@@ -126,48 +128,55 @@ class _Network:
         return batch.spans(pieces.starts, pieces.ends, tags)
 
     def scored_tags(self, batch: TextBatch) -> pa.Array:
-        pieces, tags = self._tagged_pieces(batch)
+        pieces, tags = self._tagged_pieces(batch, scored=True)
         ids, places = np.unique(pieces.ids, return_inverse=True)
         entries = np.array([self._tokenizer.id_to_token(number) for number in ids.tolist()], str)[places]
-        logits = pieces.logits.astype(np.float64)
-        scores = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
-        return batch.spans(pieces.starts, pieces.ends, tags, piece=entries, score=scores)
+        return batch.spans(pieces.starts, pieces.ends, tags, piece=entries, score=pieces.scores)
 
     def entities(self, batch: TextBatch) -> pa.Array:
         """A word takes the tag of its first piece, and inside tags of the same kind extend an entity."""
-        starts, ends, _, words, logits = self._read(batch)
+        starts, ends, _, words, tags, _ = self._read(batch)
         texts = np.searchsorted(batch.text_starts, starts, "right")
         begins_text = np.diff(texts, prepend=-1) != 0
         begins_word = begins_text | (np.diff(words, prepend=-1) != 0)
-        starts, ends, tags = starts[begins_word], ends[np.roll(begins_word, -1)], logits[begins_word].argmax(axis=1)
+        starts, ends, tags = starts[begins_word], ends[np.roll(begins_word, -1)], tags[begins_word]
 
-        kinds = np.array([tag[2:] if tag.startswith(TAG_PREFIXES) else "" for tag in self._tags])[tags]
+        names = ["", *(tag[2:] if tag.startswith(TAG_PREFIXES) else "" for tag in self._tags)]
+        kinds = np.array([names.index(name) for name in names[1:]], np.int32)[tags]
         is_inside = np.array([tag.startswith("I-") for tag in self._tags])[tags]
         continues = is_inside & (kinds == np.roll(kinds, 1)) & ~begins_text[begins_word]
-        opens, closes = (kinds != "") & ~continues, (kinds != "") & ~np.roll(continues, -1)
-        labels = [PERSON if kind == TOKEN_KINDS[PERSON] else kind for kind in kinds[opens].tolist()]
+        opens, closes = (kinds != 0) & ~continues, (kinds != 0) & ~np.roll(continues, -1)
+        labels = pa.array([PERSON if name == TOKEN_KINDS[PERSON] else name for name in names]).take(kinds[opens])
         return batch.spans(starts[opens], ends[closes], labels)
 
-    def _tagged_pieces(self, batch: TextBatch) -> tuple[_Pieces, pa.Array]:
+    def _tagged_pieces(self, batch: TextBatch, scored: bool = False) -> tuple[_Pieces, pa.Array]:
         """The pieces whose likeliest tag is a begin or an inside tag, and those tags."""
-        pieces = self._read(batch)
-        tags = pieces.logits.argmax(axis=1)
-        tagged = np.array([tag.startswith(TAG_PREFIXES) for tag in self._tags])[tags]
-        return _Pieces(*(field[tagged] for field in pieces)), pa.array(self._tags).take(tags[tagged])
+        pieces = self._read(batch, scored)
+        tagged = np.flatnonzero(self._is_tagged[pieces.tags])
+        return _Pieces(*(field[tagged] for field in pieces)), pa.array(self._tags).take(pieces.tags[tagged])
 
-    def _read(self, batch: TextBatch) -> _Pieces:
+    def _read(self, batch: TextBatch, scored: bool = False) -> _Pieces:
+        """Logits are kept for one call of the network only. Scores are 0 unless asked for and the piece is tagged."""
         starts, ends, ids, words = self._cutter.cut(batch)
         first_pieces = np.searchsorted(np.searchsorted(batch.text_starts, starts, "right") - 1, range(batch.size + 1))
 
         # Windows of similar length share a call, so that little of it is padding.
         windows = sorted(self._windows(first_pieces), key=lambda window: len(window.shown))
-        logits = np.empty((len(ids), len(self._tags)), np.float32)
+        tags, scores = np.empty(len(ids), np.int32), np.zeros(len(ids))
         while windows:
             together = [windows.pop() for _ in range(min(_PIECES_PER_CALL // len(windows[-1].shown), len(windows)))]
             answers = self._run([ids[shown.start : shown.stop] for shown, _ in together])
-            for (shown, judged), answer in zip(together, answers):
-                logits[judged.start : judged.stop] = answer[judged.start - shown.start : judged.stop - shown.start]
-        return _Pieces(starts, ends, ids, words, logits)
+            bounds = np.array([(shown.start, judged.start, judged.stop) for shown, judged in together])
+            origins, lows, highs = np.hsplit(bounds, 3)
+            places = origins + np.arange(answers.shape[1])
+            is_judged = (lows <= places) & (places < highs)
+            places, logits = places[is_judged], answers[is_judged].astype(np.float32, copy=False)
+            tags[places] = logits.argmax(axis=1)
+            if scored:
+                tagged = self._is_tagged[tags[places]]
+                logits = logits[tagged].astype(np.float64)
+                scores[places[tagged]] = 1 / np.exp(logits - logits.max(axis=1, keepdims=True)).sum(axis=1)
+        return _Pieces(starts, ends, ids, words, tags, scores)
 
     def _windows(self, first_pieces: np.ndarray) -> Iterator[_Window]:
         """A text that is too long for the network is judged in parts, each with context on both sides."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 import string
+from collections.abc import Iterator
 from itertools import chain
 from typing import TYPE_CHECKING, NamedTuple
 
@@ -16,7 +18,11 @@ if TYPE_CHECKING:
     from tokenizers import Tokenizer
 
 # A BERT tokenizer ends a word before and after each of these, whatever stands around them.
-_SEPARATORS = frozenset(string.punctuation + " \t\r\n")
+_SEPARATORS = string.punctuation + " \t\r\n"
+_SEPARATOR = re.compile(f"[{re.escape(_SEPARATORS)}]")
+_IS_SEPARATOR = np.array([chr(byte) in _SEPARATORS for byte in range(256)])
+# A tokenizer needs many times the size of its input, so a long text is cut in stretches of about this length.
+_STRETCH_CHARACTERS = 1 << 19
 
 
 class Subwords(NamedTuple):
@@ -44,14 +50,18 @@ class SubwordCutter:
     def cut(self, batch: TextBatch) -> Subwords:
         """The pieces in text order, with offsets of the joined text."""
         if self._cuts_words_alone and not any(token in batch.joined for token in self._added_tokens):
-            return self._cut_by_word(batch)
+            found = (self._cut_by_word(stretch, origin) for stretch, origin in _stretches(batch.joined))
+            starts, ends, ids, begins_word = map(np.concatenate, zip(*found))
+            return Subwords(starts, ends, ids, begins_word.cumsum())
         return self._encode(batch.cut(batch.text_starts[:-1], batch.text_starts[1:] - 1), batch.text_starts[:-1])
 
-    def _cut_by_word(self, batch: TextBatch) -> Subwords:
-        is_separator = batch.map_characters(_SEPARATORS.__contains__, bool)
+    def _cut_by_word(self, stretch: str, origin: int) -> tuple[np.ndarray, ...]:
+        """The offsets and ids of the pieces of a stretch that stands at ``origin``, and which of them begin a word."""
+        encoded = np.frombuffer(stretch.encode(), np.uint8)
+        character_starts = np.flatnonzero(encoded >> 6 != 0b10)
+        is_separator = _IS_SEPARATOR.take(encoded.take(character_starts))
         origins = np.flatnonzero(is_separator | np.append(True, is_separator[:-1]))
-        encoded = np.frombuffer(batch.joined.encode(), np.uint8)
-        edges = np.append(np.flatnonzero(encoded >> 6 != 0b10)[origins], len(encoded))
+        edges = np.append(character_starts[origins], len(encoded))
         parts = pa.LargeStringArray.from_buffers(len(origins), pa.py_buffer(edges), pa.py_buffer(encoded))
         coded = parts.dictionary_encode()
         distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
@@ -61,9 +71,9 @@ class SubwordCutter:
         first_pieces = np.searchsorted(listed.starts, listed_at)
         counts = np.diff(first_pieces)[codes]
         chosen = np.arange(counts.sum()) + (first_pieces[codes] - (counts.cumsum() - counts)).repeat(counts)
-        shifts = (origins - listed_at[codes]).repeat(counts)
-        words = (np.diff(listed.words, prepend=-1) != 0)[chosen].cumsum()
-        return Subwords(listed.starts[chosen] + shifts, listed.ends[chosen] + shifts, listed.ids[chosen], words)
+        shifts = (origin + origins - listed_at[codes]).repeat(counts)
+        begins_word = (np.diff(listed.words, prepend=-1) != 0)[chosen]
+        return listed.starts[chosen] + shifts, listed.ends[chosen] + shifts, listed.ids[chosen], begins_word
 
     def _encode(self, texts: list[str], origins: np.ndarray) -> Subwords:
         encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)
@@ -72,3 +82,13 @@ class SubwordCutter:
         edges = np.fromiter(chain.from_iterable(chain(*encoding.offsets) for encoding in encodings), int)
         starts, ends = edges.reshape(-1, 2).T + origins.repeat([len(encoding) for encoding in encodings])
         return Subwords(starts, ends, ids, words)
+
+
+def _stretches(text: str) -> Iterator[tuple[str, int]]:
+    """``text`` in stretches that split no word, each with its offset."""
+    low = 0
+    while low < len(text):
+        separator = _SEPARATOR.search(text, low + _STRETCH_CHARACTERS)
+        high = separator.end() if separator else len(text)
+        yield text[low:high], low
+        low = high

@@ -43,3 +43,12 @@ def test_a_repeated_word_is_tokenized_once():
     assert SubwordCutter(tokenizer).cut(TextBatch(["Annex a. " * 100] * 10)).ids.tolist() == [1, 2, 3, 7] * 1000
     shown = [text for call in tokenizer.encode_batch.call_args_list for text in call.args[0]]
     assert " ".join(shown).split() == ["Annex", "a", "."]
+
+
+def test_a_long_text_reaches_the_tokenizer_in_stretches():
+    tokenizer, text = Mock(wraps=make_tokenizer()), "".join(f"Annex {number:0120}é, " for number in range(20_000))
+    starts, ends, ids, words = SubwordCutter(tokenizer).cut(TextBatch([text]))
+    assert max(len(shown) for call in tokenizer.encode_batch.call_args_list for shown in call.args[0]) < len(text) / 4
+    whole = tokenizer.encode(text)
+    assert (ids.tolist(), list(zip(starts, ends))) == (whole.ids, whole.offsets)
+    assert np.diff(words).tolist() == np.diff(whole.word_ids).tolist()
