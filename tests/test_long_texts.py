@@ -17,6 +17,7 @@ from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.common import archive_redactor
 from inkmask.plans.maintenance import redact_until_stable
+from inkmask.plans.redaction import redact
 from tests.support.odd_archive import write_archive
 
 N_LINES = 40
@@ -111,3 +112,7 @@ def test_a_long_text_is_checked_for_new_terms_with_little_memory(spark, monkeypa
     assert holds_a_term(pa.array([*across_an_edge, "Straus", "", None])).to_pylist() == [True] * 8 + [False] * 3
     touched, peak = with_peak_bytes(holds_a_term, pa.array([text := LINE * 100_000 + "strauß"]))
     assert touched.to_pylist() == [True] and peak < 6 * len(text)
+
+
+def test_each_span_of_a_long_mail_is_counted_once(spark, long_mail):
+    assert redact(spark, long_mail).collect() == [(1, REDACTED, N_LINES, N_LINES)]
