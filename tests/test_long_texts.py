@@ -16,7 +16,7 @@ from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.common import archive_redactor
-from inkmask.plans.maintenance import redact_until_stable
+from inkmask.plans.maintenance import redact_until_stable, rerun_replacing_outputs
 from inkmask.plans.redaction import redact
 from tests.support.odd_archive import write_archive
 
@@ -116,3 +116,7 @@ def test_a_long_text_is_checked_for_new_terms_with_little_memory(spark, monkeypa
 
 def test_each_span_of_a_long_mail_is_counted_once(spark, long_mail):
     assert redact(spark, long_mail).collect() == [(1, REDACTED, N_LINES, N_LINES)]
+
+
+def test_a_rerun_replaces_a_long_mail_and_its_statistics(spark, long_mail):
+    assert rerun_replacing_outputs(spark, long_mail).collect() == [(1, REDACTED, "out/1.censored", 1, 2 * N_LINES)]
