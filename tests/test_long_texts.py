@@ -17,7 +17,7 @@ from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.common import archive_redactor
 from inkmask.plans.maintenance import redact_until_stable, rerun_replacing_outputs
-from inkmask.plans.redaction import redact
+from inkmask.plans.redaction import redact, redact_with_stored_models
 from tests.support.odd_archive import write_archive
 
 N_LINES = 40
@@ -120,3 +120,8 @@ def test_each_span_of_a_long_mail_is_counted_once(spark, long_mail):
 
 def test_a_rerun_replaces_a_long_mail_and_its_statistics(spark, long_mail):
     assert rerun_replacing_outputs(spark, long_mail).collect() == [(1, REDACTED, "out/1.censored", 1, 2 * N_LINES)]
+
+
+def test_names_that_stored_models_miss_are_confirmed_in_a_long_mail(spark, long_mail):
+    redacted = TEXT.replace("Ann Lee", "███████").replace("Eve", "███")
+    assert redact_with_stored_models(spark, long_mail).collect() == [(1, redacted, 0, 0)]
