@@ -16,7 +16,7 @@ from inkmask.operators.lexicon import Lexicon
 from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.common import archive_redactor
-from inkmask.plans.evaluation import evaluate_by_category
+from inkmask.plans.evaluation import evaluate_by_category, missed_gold_spans
 from inkmask.plans.maintenance import redact_until_stable, rerun_replacing_outputs
 from inkmask.plans.redaction import redact, redact_with_stored_models
 from tests.support.odd_archive import write_archive
@@ -132,3 +132,7 @@ def test_categories_are_scored_on_a_long_mail(spark, long_mail):
     scores = {row.category: (row.tp, row.fp, row.fn) for row in evaluate_by_category(spark, long_mail).collect()}
     assert scores.pop("names") == (6, 12 * N_LINES - 6, 7)
     assert list(scores.values()) == [(0, 0, 0)] * 3
+
+
+def test_missed_spans_are_listed_for_a_long_mail(spark, long_mail):
+    assert missed_gold_spans(spark, long_mail).collect() == [(1, 33, 41, "PERSON", 7, 7, "Blue Sky")]
