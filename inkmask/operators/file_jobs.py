@@ -101,7 +101,7 @@ def redact_files(
         check_stats_path(spark, prefix + stats_path, stats_as_file)
 
     files = scan_documents(spark, source).withColumns({"run_id": F.lit(0), "output_dir": F.lit(output_dir)})
-    outcomes = _outcomes(files, redactor)
+    outcomes = _outcomes(files, redactor, "output_dir")
     beside_output = f"{hadoop.qualified(spark, prefix + output_dir)}-skipped"
     _store_skipped(outcomes, beside_output if skipped_path is None else prefix + skipped_path)
     written = outcomes.where(F.col("status") == WRITTEN)
@@ -219,12 +219,12 @@ def _is_complete() -> Column:
     return F.col("input_glob").isNotNull() & F.col("output_dir").isNotNull()
 
 
-def _requested_files(requests: DataFrame, input_root: str) -> DataFrame:
-    """One (run_id, path, output_dir, labels, content) per complete request and file that it selects."""
+def _requested_files(requests: DataFrame, input_root: str, *more: Column) -> DataFrame:
+    """One (run_id, path, output_dir, labels, *more, content) per complete request and file that it selects."""
     runs = requests.where(_is_complete())
     searches = _glob_readings(runs).select(F.col("run_id").alias("search_id"), "pattern")
     matched = find_files(searches, input_root).withColumnRenamed("search_id", "run_id")
-    files = matched.join(runs.select("run_id", "output_dir", flagged_labels().alias("labels")), "run_id")
+    files = matched.join(runs.select("run_id", "output_dir", flagged_labels().alias("labels"), *more), "run_id")
     return read_files(files, input_root)
 
 
@@ -239,7 +239,9 @@ def _carry_out(
     stats_as_files: bool = False,
 ) -> DataFrame:
     """Write all that the requests ask for and return the outcomes. ``place`` takes a run's path below the root."""
-    outcomes = _outcomes(_requested_files(requests, input_root), redactor.selecting(F.col("labels")), place)
+    # A folder is placed once per request. Placing each file would cost every redacting task another Python worker.
+    files = _requested_files(requests, input_root, place("output_dir").alias("folder"))
+    outcomes = _outcomes(files, redactor.selecting(F.col("labels")), "folder")
     _store_skipped(outcomes, skipped_path or f"{output_root}/skipped-files")
     written, runs = outcomes.where(F.col("status") == WRITTEN), requests.where(_is_complete())
     _create_folders(runs.select(place("output_dir").alias("folder")).distinct(), output_root)
@@ -299,13 +301,14 @@ def _decoded(files: DataFrame) -> DataFrame:
     )
 
 
-def _outcomes(files: DataFrame, redactor: Redactor, place: Callable[[str], Column] = F.col) -> DataFrame:
-    """Redact each (run_id, path, content, output_dir) once, and decide which are written, and at which ``place``."""
+def _outcomes(files: DataFrame, redactor: Redactor, folder: str) -> DataFrame:
+    """Redact each (run_id, path, content, output_dir) once, and decide which are written, and where in ``folder``."""
     with releasing() as keep:
         redacted = redactor.redact(_decoded(files))
         report, n_masked = statistics_block("out_path"), count_changed("text", "redacted")
-        results = redacted.select(*_FILE_COLUMNS, "redacted", report.alias("report"), n_masked.alias("n_masked"))
-        stored = keep(materialize(results.withColumn("place", place("out_path"))))
+        place = F.when(F.isnotnull("out_path"), output_path("path", folder))
+        added = report.alias("report"), n_masked.alias("n_masked"), place.alias("place")
+        stored = keep(materialize(redacted.select(*_FILE_COLUMNS, "redacted", *added)))
     return _decided(stored)
 
 

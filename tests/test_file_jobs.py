@@ -205,3 +205,24 @@ def test_report_skipped(spark, archive, mail_folder, tmp_path):
     schema = "run_id bigint, path string, reason string, bad_byte bigint, kept_path string"
     assert_rows(spark.read.parquet(f"{tmp_path}/skipped"), schema, expected)
     assert sorted(path.name for path in tmp_path.iterdir()) == ["input", "skipped"]
+
+
+def test_a_request_has_its_folder_confined_once_and_not_for_each_file(spark, odd_archive, tmp_path, monkeypatch):
+    confined = file_jobs.confined
+
+    def confine_folder(path):
+        if path.endswith(".censored"):
+            raise ValueError("A Python step was spent on the path of each file.")
+        return confined(path)
+
+    monkeypatch.setattr(file_jobs, "confined", confine_folder)
+    (tmp_path / "in").mkdir()
+    # The number is made up for the test.
+    (tmp_path / "in/a.txt").write_text("call 555-010-0199")
+    folders = {"../x//y/": "x/y", "/": "", "": "", "x/..": ""}
+    rows = [(run, "*.txt", False, False, True, False, folder, "stats") for run, folder in enumerate(folders)]
+    requests = spark.createDataFrame(rows, read_table(spark, odd_archive.folder, "run_requests").schema)
+    redactor = archive_redactor(spark, odd_archive.folder)
+    file_jobs.run_with_stats_files(requests, f"{tmp_path}/in", f"{tmp_path}/out", redactor)
+    for run, folder in enumerate(folders.values()):
+        assert (tmp_path / f"out/run-{run}" / folder / "a.censored").read_bytes().decode() == "call ████████████"
