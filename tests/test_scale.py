@@ -14,7 +14,7 @@ from inkmask.operators.intervals import count_overlaps, with_enclosed
 from inkmask.operators.pages import MARGIN, with_pages
 from inkmask.operators.skew import salted_join, split_join
 from inkmask.operators.stored_spans import validate_entities, with_stored_values
-from inkmask.plans import audits, model_outputs, redaction, statistics
+from inkmask.plans import audits, evaluation, model_outputs, redaction, statistics
 from inkmask.plans.common import archive_redactor
 from inkmask.session import with_defaults
 from inkmask.sources.archive import read_spread, read_table
@@ -60,6 +60,11 @@ def test_the_three_passes_neither_shuffle_nor_repeat_work(spark, odd_archive, tm
     assert "ReadSchema: struct<mailbox:string,text:string>" in plan_of(chosen, "formatted")
 
 
+def test_comparing_the_passes_takes_no_more_python_workers_per_task_than_running_them(spark, odd_archive, plan_of):
+    stages = plan_of(evaluation.cascade_versus_single_pass(spark, odd_archive.folder)).split("Exchange")
+    assert sorted(filter(None, (stage.count("ArrowEvalPython") for stage in stages))) == [3, 5]
+
+
 def test_pattern_detection_is_one_scan_in_the_jvm(spark, odd_archive, plan_of):
     plan = plan_of(detection.detect_phones(read_table(spark, odd_archive.folder, "emails"), "mail_id"))
     assert set(operators(plan)) <= {"Project", "Filter", "Generate", "ColumnarToRow", "FileScan"}
