@@ -17,6 +17,7 @@ from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.common import archive_redactor
 from inkmask.plans.evaluation import evaluate_by_category, missed_gold_spans
+from inkmask.plans.lexicon_upkeep import unconfirmed_candidates
 from inkmask.plans.maintenance import redact_until_stable, rerun_replacing_outputs
 from inkmask.plans.redaction import redact, redact_with_stored_models
 from tests.support.odd_archive import write_archive
@@ -136,3 +137,7 @@ def test_categories_are_scored_on_a_long_mail(spark, long_mail):
 
 def test_missed_spans_are_listed_for_a_long_mail(spark, long_mail):
     assert missed_gold_spans(spark, long_mail).collect() == [(1, 33, 41, "PERSON", 7, 7, "Blue Sky")]
+
+
+def test_unconfirmed_candidates_are_counted_in_a_long_mail(spark, long_mail):
+    assert unconfirmed_candidates(spark, long_mail).collect() == [("Blue Sky", N_LINES, 1, 1)]
