@@ -6,7 +6,7 @@ import json
 import re
 import string
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count, filterfalse
 from typing import TYPE_CHECKING, NamedTuple
 
 import numpy as np
@@ -23,6 +23,8 @@ _SEPARATOR = re.compile(f"[{re.escape(_SEPARATORS)}]")
 _IS_SEPARATOR = np.array([chr(byte) in _SEPARATORS for byte in range(256)])
 # A tokenizer needs many times the size of its input, so a long text is cut in stretches of about this length.
 _STRETCH_CHARACTERS = 1 << 19
+# Once the remembered words have more characters than this, which takes about 10 MB, they are forgotten.
+_REMEMBERED_CHARACTERS = 1 << 19
 
 
 class Subwords(NamedTuple):
@@ -38,14 +40,17 @@ class SubwordCutter:
     """Gives the pieces that a tokenizer gives for each whole text, without sequence markers.
 
     Tokenizing costs several times as much as a small network. Where the tokenizer cuts a word alike in any
-    surroundings, it is therefore shown each distinct word of a batch only once.
+    surroundings, it is therefore shown only the words that it has not cut lately, and each of them once.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer, setup = tokenizer, json.loads(tokenizer.to_str())
         kinds = [setup[step] and setup[step]["type"] for step in ("normalizer", "pre_tokenizer", "model")]
-        self._cuts_words_alone = kinds == [None, "BertPreTokenizer", "WordPiece"]
         self._added_tokens = [token["content"] for token in setup["added_tokens"]]
+        # Words are shown with spaces between them, so an added token with a space could join two of them.
+        joins_words = any(" " in token for token in self._added_tokens)
+        self._cuts_words_alone = kinds == [None, "BertPreTokenizer", "WordPiece"] and not joins_words
+        self._forget()
 
     def cut(self, batch: TextBatch) -> Subwords:
         """The pieces in text order, with offsets of the joined text."""
@@ -64,16 +69,33 @@ class SubwordCutter:
         edges = np.append(character_starts[origins], len(encoded))
         parts = pa.LargeStringArray.from_buffers(len(origins), pa.py_buffer(edges), pa.py_buffer(encoded))
         coded = parts.dictionary_encode()
-        distinct, codes = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
-
-        listed_at = np.cumsum([0, *(len(part) + 1 for part in distinct)])
-        listed = self._encode([" ".join(distinct)], listed_at[:1])
-        first_pieces = np.searchsorted(listed.starts, listed_at)
-        counts = np.diff(first_pieces)[codes]
-        chosen = np.arange(counts.sum()) + (first_pieces[codes] - (counts.cumsum() - counts)).repeat(counts)
-        shifts = (origin + origins - listed_at[codes]).repeat(counts)
-        begins_word = (np.diff(listed.words, prepend=-1) != 0)[chosen]
-        return listed.starts[chosen] + shifts, listed.ends[chosen] + shifts, listed.ids[chosen], begins_word
+        numbers = self._remember(coded.dictionary.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy()]
+
+        counts = np.diff(self._first_pieces)[numbers]
+        owners = np.arange(len(counts)).repeat(counts)
+        chosen = np.arange(len(owners)) + (self._first_pieces[numbers] - (counts.cumsum() - counts))[owners]
+        (starts, ends, ids, begins_word), shifts = self._pieces.take(chosen, axis=0).T, origin + origins[owners]
+        return starts + shifts, ends + shifts, ids.copy(), begins_word != 0
+
+    def _remember(self, parts: list[str]) -> np.ndarray:
+        """The number under which the pieces of each of the distinct ``parts`` are kept, with offsets in that part."""
+        if self._n_characters > _REMEMBERED_CHARACTERS:
+            self._forget()
+        if new := list(filterfalse(self._numbers.__contains__, parts)):
+            listed_at = np.cumsum([0, *(len(part) + 1 for part in new)])
+            starts, ends, ids, words = self._encode([" ".join(new)], listed_at[:1])
+            first_pieces = np.searchsorted(starts, listed_at)
+            shifts = listed_at[:-1].repeat(np.diff(first_pieces))
+            pieces = np.column_stack([starts - shifts, ends - shifts, ids, np.diff(words, prepend=-1) != 0])
+            self._first_pieces = np.append(self._first_pieces, first_pieces[1:] + len(self._pieces))
+            self._pieces = np.concatenate([self._pieces, pieces], dtype=np.int32)
+            self._numbers.update(zip(new, count(len(self._numbers))))
+            self._n_characters += listed_at[-1]
+        return np.fromiter(map(self._numbers.__getitem__, parts), int, len(parts))
+
+    def _forget(self) -> None:
+        self._numbers: dict[str, int] = {}
+        self._first_pieces, self._pieces, self._n_characters = np.zeros(1, int), np.empty((0, 4), np.int32), 0
 
     def _encode(self, texts: list[str], origins: np.ndarray) -> Subwords:
         encodings = self._tokenizer.encode_batch(texts, add_special_tokens=False)

@@ -10,6 +10,7 @@ from inkmask.functions.patterns import FORMAT_RULES
 from inkmask.functions.responses import parse_response
 from inkmask.labels import ENTITY_LABELS, PERSON, TOKEN_LABELS
 from inkmask.operators import stored_spans
+from inkmask.operators.detection import apply_recognizer
 from inkmask.operators.intervals import count_overlaps, count_overlaps_by_kind
 from inkmask.operators.pages import with_pages
 from inkmask.operators.policies import with_policy
@@ -20,7 +21,7 @@ from inkmask.operators.tag_merging import merge_tags
 from inkmask.plans.common import archive_networks, output_location, store
 from inkmask.sources.archive import read_spread, read_table
 from inkmask.sources.outputs import Output, replace_outputs
-from inkmask.sources.scratch import materialize, releasing
+from inkmask.sources.scratch import materialize
 
 PREVIEW_CONTEXT = 20
 
@@ -138,12 +139,12 @@ def store_model_annotations(spark: SparkSession, data_dir: str, output: str | No
     ``score``, to ``tags``. Both are replaced together. Returns both tables, told apart by ``model``.
     """
     output, (entity_network, token_network) = output_location(spark, output), archive_networks(spark, data_dir)
-    mails = entity_network.entity_recognizer().annotate(read_spread(spark, data_dir), "text", "entities")
-    mails = token_network.scored_token_recognizer().annotate(mails, "text", "tags")
-    with releasing():
-        found = materialize(mails.select("mail_id", "entities", "tags"))
-        tables = (Output(unnest(found, name, "mail_id"), f"{output}/{name}") for name in ("entities", "tags"))
-        entities, tags = replace_outputs(*tables)
+    mails = read_spread(spark, data_dir)
+    # The findings outweigh the mails, so reading those twice costs less than storing the findings twice.
+    entities, tags = replace_outputs(
+        Output(apply_recognizer(mails, "mail_id", entity_network.entity_recognizer()), f"{output}/entities"),
+        Output(apply_recognizer(mails, "mail_id", token_network.scored_token_recognizer()), f"{output}/tags"),
+    )
     both = entities.withColumn("model", F.lit("entity")).unionByName(
         tags.withColumn("model", F.lit("token")), allowMissingColumns=True
     )

@@ -52,3 +52,29 @@ def test_a_long_text_reaches_the_tokenizer_in_stretches():
     whole = tokenizer.encode(text)
     assert (ids.tolist(), list(zip(starts, ends))) == (whole.ids, whole.offsets)
     assert np.diff(words).tolist() == np.diff(whole.word_ids).tolist()
+
+
+def test_a_word_of_an_earlier_batch_is_not_tokenized_again():
+    tokenizer = Mock(wraps=make_tokenizer())
+    cutter = SubwordCutter(tokenizer)
+    cutter.cut(TextBatch(["Annex a."]))
+    starts, ends, ids, _ = cutter.cut(TextBatch(["é. Annex"]))
+    assert list(zip(starts, ends, ids)) == [(0, 1, 5), (1, 2, 7), (3, 6, 1), (6, 8, 2)]
+    assert tokenizer.encode_batch.call_args.args[0] == ["é"]
+
+
+def test_only_so_many_words_are_remembered():
+    tokenizer = Mock(wraps=make_tokenizer())
+    cutter = SubwordCutter(tokenizer)
+    cutter.cut(TextBatch([f"Annex {number:0120}" for number in range(4_000)]))
+    cutter.cut(TextBatch([f"{number:0121}" for number in range(4_000)]))
+    assert cutter.cut(TextBatch(["a Annex"])).ids.tolist() == [3, 1, 2]
+    assert tokenizer.encode_batch.call_args.args[0][0].split() == ["a", "Annex"]
+
+
+def test_an_added_token_does_not_join_words_that_stand_apart():
+    tokenizer = make_tokenizer()
+    tokenizer.add_tokens(["Ann a"])
+    cutter = SubwordCutter(tokenizer)
+    for text in (". ", "Ann. a", "Ann a"):
+        assert cutter.cut(TextBatch([text])).ids.tolist() == tokenizer.encode(text).ids
