@@ -8,6 +8,8 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 
+from inkmask.functions.long_text import LongText, Text, unpack_texts
+
 SPAN_TYPE = pa.struct(
     [("start_char", pa.int32()), ("end_char", pa.int32()), ("label", pa.string()), ("surface", pa.string())]
 )
@@ -85,10 +87,10 @@ def map_text_batches(texts: pa.Array, function: Callable[[TextBatch], pa.Array])
 def find_in_windows(texts: pa.Array, find: Callable[[TextBatch], pa.Array], reach: int) -> pa.Array:
     """Like :func:`map_text_batches`, for spans that depend only on the text within ``reach`` of their start.
 
-    A text that is longer than a slice is searched window by window, so the working arrays do not grow with it.
+    A text that is longer than a slice is decoded and searched window by window, so only its spans grow with it.
     """
     found = []
-    for is_long, run in groupby(texts.to_numpy(zero_copy_only=False), lambda text: len(text or "") > _SLICE_CHARACTERS):
+    for is_long, run in groupby(unpack_texts(texts, _SLICE_CHARACTERS), lambda text: isinstance(text, LongText)):
         if is_long:
             found += (_spans_of_long_text(text, find, reach) for text in run)
         else:
@@ -96,7 +98,7 @@ def find_in_windows(texts: pa.Array, find: Callable[[TextBatch], pa.Array], reac
     return pa.concat_arrays(found or [find(TextBatch([]))])
 
 
-def text_windows(text: str, reach: int) -> Iterator[tuple[str, int, range]]:
+def text_windows(text: Text, reach: int) -> Iterator[tuple[str, int, range]]:
     """Parts of ``text`` with ``reach`` more characters on both sides: each window, its offset and its part's range."""
     step = max(_SLICE_CHARACTERS, reach)
     for low in range(0, len(text), step):
@@ -104,7 +106,7 @@ def text_windows(text: str, reach: int) -> Iterator[tuple[str, int, range]]:
         yield text[origin : low + step + reach], origin, range(low, low + step)
 
 
-def _spans_of_long_text(text: str, find: Callable[[TextBatch], pa.Array], reach: int) -> pa.Array:
+def _spans_of_long_text(text: Text, find: Callable[[TextBatch], pa.Array], reach: int) -> pa.Array:
     parts = []
     for window, origin, own in text_windows(text, reach):
         spans = find(TextBatch([window])).flatten()
