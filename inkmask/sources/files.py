@@ -9,9 +9,9 @@ from __future__ import annotations
 
 import errno
 import time
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -29,6 +29,7 @@ INVALID_UTF8 = "invalid_utf8"
 
 _FILES_PER_TASK = 20_000
 _FILES_PER_BATCH = 128
+_BYTES_PER_BATCH = 512 << 10
 _RETRY_PAUSES_SECONDS = (0.1, 1.0)
 
 # Errors that say something about the file, and not about the way to it.
@@ -70,17 +71,41 @@ def read_files(files: DataFrame, root: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = open_folder(location)
-        with ThreadPoolExecutor(folder.concurrent_files) as pool:
-            for batch in batches:
-                for first in range(0, len(batch), _FILES_PER_BATCH):
-                    part = batch.slice(first, _FILES_PER_BATCH)
-                    contents = list(pool.map(partial(read_or_none, folder), part["path"].to_pylist()))
-                    yield part.append_column("content", pa.array(contents, pa.binary()))
+        for batch in batches:
+            first = 0
+            for contents in _in_batches(_read_ahead(folder, batch["path"].to_pylist())):
+                yield batch.slice(first, len(contents)).append_column("content", pa.array(contents, pa.binary()))
+                first += len(contents)
 
     schema = files.withColumn("content", F.lit(None).cast("binary")).schema
     return spread_listing(files, _FILES_PER_TASK, "path").mapInArrow(read, schema)
 
 
+def _read_ahead(folder: Folder, paths: Iterable[str]) -> Iterator[bytes | None]:
+    """The contents of ``paths`` in order. Only as many are read ahead as keep the threads busy."""
+    with ThreadPoolExecutor(folder.concurrent_files) as pool:
+        reads = deque()
+        for path in paths:
+            reads.append(pool.submit(read_or_none, folder, path))
+            if len(reads) == 2 * folder.concurrent_files:
+                yield reads.popleft().result()
+        while reads:
+            yield reads.popleft().result()
+
+
+def _in_batches(contents: Iterable[bytes | None]) -> Iterator[list[bytes | None]]:
+    """``contents`` in lists that end as soon as they have the bytes or the number of files of a batch."""
+    batch, n_bytes = [], 0
+    for content in contents:
+        batch.append(content)
+        n_bytes += len(content or b"")
+        if n_bytes >= _BYTES_PER_BATCH or len(batch) == _FILES_PER_BATCH:
+            yield batch
+            batch, n_bytes = [], 0
+    if batch:
+        yield batch
+
+
 def read_or_none(folder: Folder, path: str) -> bytes | None:
     """The content of a file, or None after a permanent error."""
     try:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from inkmask.functions import long_text
 from inkmask.operators import batches
 from inkmask.operators.term_lookup import term_finder
+from inkmask.sources.files import read_files
 from tests.support.odd_archive import write_archive
 
 # One character beyond 16 bits makes a Python string take four bytes for each of its characters.
@@ -68,3 +69,18 @@ def test_terms_are_found_without_decoding_a_long_text_whole(spark, monkeypatch):
     monkeypatch.setattr(batches, "_SLICE_CHARACTERS", 4096)
     find = limited(term_finder(spark, [("Ann Lee", "PERSON")], ignore_case=False).func, len(TEXT))
     assert find(pa.array([TEXT])).flatten().field("start_char").to_pylist() == [0, TEXT.rindex("Ann Lee")]
+
+
+def test_large_files_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
+    sizes = {f"{number}.txt": 0 if number % 9 == 0 else 300_000 + number for number in range(100)}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(b"x" * size)
+    listing, names = spark.sql("SELECT '' AS path"), [*sizes, "missing.txt"]
+    monkeypatch.setattr(type(listing), "mapInArrow", lambda rows, function, schema: function)
+    read = read_files(listing, str(tmp_path))
+
+    def read_sizes():
+        rows = (row for batch in read([pa.record_batch({"path": names})]) for row in batch.to_pylist())
+        return [(row["path"], None if row["content"] is None else len(row["content"])) for row in rows]
+
+    assert limited(read_sizes, sum(sizes.values()) // 4)() == [(name, sizes.get(name)) for name in names]
