@@ -9,6 +9,7 @@ from __future__ import annotations
 from array import array
 from bisect import bisect_left, bisect_right
 from codecs import utf_8_decode
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -54,5 +55,19 @@ def unpack_texts(texts: pa.Array, long_bytes: int) -> list[Text | None]:
     return [*unpacked, *texts[len(unpacked) :].to_numpy(zero_copy_only=False)]
 
 
+def pack_texts(texts: Iterable[Iterable[str]], like: pa.Array) -> pa.Array:
+    """An array with the type and the nulls of ``like``, from the parts of each text."""
+    if like.null_count == len(like):
+        return like
+    utf8, bounds = bytearray(), [0]
+    for parts in texts:
+        for part in parts:
+            utf8 += part.encode()
+        bounds.append(len(utf8))
+    validity = np.packbits(like.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
+    buffers = [pa.py_buffer(part) for part in (validity, np.array(bounds, _offset_type(like)), utf8)]
+    return pa.Array.from_buffers(like.type, len(like), buffers)
+
+
 def _offset_type(texts: pa.Array) -> type:
     return np.int64 if pa.types.is_large_string(texts.type) else np.int32

@@ -6,7 +6,7 @@ found in a masked text are valid in the original. Null text stays null.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -14,10 +14,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from inkmask.functions.binding import ColumnLike, apply_sql, steps
+from inkmask.functions.long_text import Text, pack_texts, unpack_texts
 from inkmask.functions.matching import find_spans
 from inkmask.functions.patterns import LETTER_OR_DIGIT, NOT_LETTER_OR_DIGIT, Rule
 from inkmask.functions.spans import excerpts_sql
-from inkmask.functions.value_scan import MASK, mask_in_turn, may_occur
+from inkmask.functions.value_scan import MASK, mask_in_parts, may_occur
+
+# A text of more bytes than this is read and written in parts.
+_LONG_TEXT = 1 << 18
 
 
 def mask_range(text: ColumnLike, start: ColumnLike, end: ColumnLike) -> Column:
@@ -70,15 +74,15 @@ def mask_values(text: ColumnLike, values: ColumnLike, *, longest_first: bool = F
     function. Spark cannot hand those an expression with nested lambdas, so add such a one with ``with_evaluated``.
     """
 
-    def masked(document: str | None, strings: list[str | None]) -> str | None:
+    def masked(document: Text | None, strings: list[str | None]) -> Iterable[str]:
         distinct = list(filter(None, dict.fromkeys(strings)))
         if longest_first:
             distinct.sort(key=len, reverse=True)
-        return document and mask_in_turn(document, distinct)
+        return mask_in_parts(document or "", distinct)
 
     @F.arrow_udf("string")
     def mask_by_value(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        return pa.array([masked(*row) for row in _rows(texts, lists)], texts.type)
+        return pack_texts((masked(*row) for row in _rows(texts, lists)), like=texts)
 
     return mask_by_value(text, values)
 
@@ -94,11 +98,11 @@ def values_may_occur(text: ColumnLike, values: ColumnLike) -> Column:
     return look_for_values(text, values)
 
 
-def _rows(texts: pa.Array, lists: pa.Array) -> Iterator[tuple[str | None, list[str | None]]]:
+def _rows(texts: pa.Array, lists: pa.Array) -> Iterator[tuple[Text | None, list[str | None]]]:
     """Each text with its list of strings. Going through NumPy is several times faster than ``to_pylist``."""
     strings = lists.flatten().to_numpy(zero_copy_only=False).tolist()
     bounds = accumulate(lists.value_lengths().fill_null(0).to_numpy().tolist(), initial=0)
-    return zip(texts.to_numpy(zero_copy_only=False), (strings[low:high] for low, high in pairwise(bounds)))
+    return zip(unpack_texts(texts, _LONG_TEXT), (strings[low:high] for low, high in pairwise(bounds)))
 
 
 def value_reach(text: ColumnLike, values: ColumnLike) -> Column:

@@ -8,6 +8,8 @@ from collections.abc import Iterable, Sequence
 
 import ahocorasick
 
+from inkmask.functions.long_text import Text
+
 MASK = "█"
 
 # Up to this many values, one search for each is faster than building an automaton, and still linear in the text.
@@ -18,17 +20,22 @@ _CHARACTERS_PER_PART = 1 << 16
 
 
 def mask_in_turn(text: str, values: Sequence[str], few_values: int = FEW_VALUES) -> str:
-    """``text`` after replacing, for each of the non-empty ``values`` in turn, all its occurrences by blocks.
+    """``text`` after replacing, for each of the non-empty ``values`` in turn, all its occurrences by blocks."""
+    return "".join(mask_in_parts(text, values, few_values))
+
+
+def mask_in_parts(text: Text, values: Sequence[str], few_values: int = FEW_VALUES) -> Iterable[str]:
+    """The consecutive parts of :func:`mask_in_turn`. A text that is no string yet never becomes one as a whole.
 
     Masking only ever adds blocks. So wherever a value stands when its turn comes, its longest stretch without a block
     stood in the original text, and one Aho-Corasick scan of that finds all places worth looking at. Each value then
     visits only its own places. The time is linear in the text, the values and the number of those places. One byte
     per character notes what is hidden so far.
     """
-    if len(values) <= few_values:
+    if isinstance(text, str) and len(values) <= few_values:
         for value in values:
             text = text.replace(value, MASK * len(value))
-        return text
+        return [text]
 
     anchors = [_anchor(value) for value in values]
     places = _places(text, anchors)
@@ -44,10 +51,10 @@ def mask_in_turn(text: str, values: Sequence[str], few_values: int = FEW_VALUES)
                 if hidden.find(_HIDDEN, start, end) < 0 if is_plain else _shown(text, hidden, start, end) == value:
                     hidden[start:end], reached = flags, end
     lows = range(0, len(text), _CHARACTERS_PER_PART)
-    return "".join(_shown(text, hidden, low, low + _CHARACTERS_PER_PART) for low in lows)
+    return (_shown(text, hidden, low, low + _CHARACTERS_PER_PART) for low in lows)
 
 
-def may_occur(text: str, values: Sequence[str]) -> list[bool]:
+def may_occur(text: Text, values: Sequence[str]) -> list[bool]:
     """For each value, whether it could change ``text``, whatever is masked before its turn."""
     anchors = [_anchor(value) for value in values]
     places = _places(text, anchors)
@@ -58,7 +65,7 @@ def _anchor(value: str) -> str:
     return max(value.split(MASK), key=len) if MASK in value else value
 
 
-def _shown(text: str, hidden: bytearray, start: int, end: int) -> str:
+def _shown(text: Text, hidden: bytearray, start: int, end: int) -> str:
     """A stretch of ``text`` with a block for each hidden character."""
     pieces = []
     for run in _HIDDEN_RUN.finditer(hidden, start, end):
@@ -67,7 +74,7 @@ def _shown(text: str, hidden: bytearray, start: int, end: int) -> str:
     return "".join([*pieces, text[start:end]])
 
 
-def _places(text: str, strings: Iterable[str]) -> dict[str, array[int]]:
+def _places(text: Text, strings: Iterable[str]) -> dict[str, array[int]]:
     """For each string that fits the text, the offsets of the last character of all its occurrences."""
     places = {string: array("i") for string in strings if 0 < len(string) <= len(text)}
     if places:
@@ -75,6 +82,11 @@ def _places(text: str, strings: Iterable[str]) -> dict[str, array[int]]:
         for string, lasts in places.items():
             automaton.add_word(string, lasts)
         automaton.make_automaton()
-        for last, lasts in automaton.iter(text):
-            lasts.append(last)
+        # The automaton copies what it is given, at four bytes a character.
+        longest = max(map(len, places))
+        for low in range(0, len(text), step := max(_CHARACTERS_PER_PART, longest)):
+            origin = max(low - longest, 0)
+            for last, lasts in automaton.iter(text[origin : low + step]):
+                if origin + last >= low:
+                    lasts.append(origin + last)
     return places

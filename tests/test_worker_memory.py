@@ -1,16 +1,20 @@
 """Beside its batch, a worker must hold little that grows with the longest text. All texts are made up."""
 
 import functools
+import random
 import tracemalloc
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from inkmask.functions import long_text
+from inkmask.functions import long_text, masking, value_scan
 from inkmask.operators import batches
 from inkmask.operators.term_lookup import term_finder
+from inkmask.plans.audits import uncovered_identifiers
+from inkmask.plans.redaction import redact
 from inkmask.sources.files import read_files
+from tests.support import naive
 from tests.support.odd_archive import write_archive
 
 # One character beyond 16 bits makes a Python string take four bytes for each of its characters.
@@ -84,3 +88,29 @@ def test_large_files_are_read_a_few_at_a_time(spark, tmp_path, monkeypatch):
         return [(row["path"], None if row["content"] is None else len(row["content"])) for row in rows]
 
     assert limited(read_sizes, sum(sizes.values()) // 4)() == [(name, sizes.get(name)) for name in names]
+
+
+@pytest.mark.parametrize("text_type", [pa.string(), pa.large_string()], ids=str)
+def test_masking_in_parts_equals_one_replacement_after_the_other(monkeypatch, text_type):
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda function: function)
+    monkeypatch.setattr(long_text, "_BYTES_PER_BLOCK", 5)
+    monkeypatch.setattr(masking, "_LONG_TEXT", 20)
+    monkeypatch.setattr(value_scan, "_CHARACTERS_PER_PART", 3)
+    draw = random.Random(4)
+
+    def strings(count, longest):
+        return ["".join(draw.choices("aabé█😀", k=draw.randint(1, longest))) for _ in range(count)]
+
+    texts = [None, "left out", "", None, *strings(1_000, 60), None]
+    values = [list(dict.fromkeys(strings(draw.randrange(9), 5))) for _ in texts]
+    arrays = pa.array(texts, text_type)[2:], pa.array(values)[2:]
+    expected = [naive.by_value(*row) for row in zip(texts, values)][2:]
+    assert masking.mask_values(*arrays).equals(pa.array(expected, text_type))
+    anchors = [[max(value.split("█"), key=len) for value in row] for row in values]
+    occurring = [[bool(anchor) and anchor in (text or "") for anchor in row] for text, row in zip(texts, anchors)]
+    assert masking.values_may_occur(*arrays).to_pylist() == occurring[2:]
+
+
+def test_a_long_mail_is_redacted_in_parts(spark, long_mail):
+    assert redact(spark, long_mail).collect() == [(1, REDACTED, 2, 2)]
+    assert uncovered_identifiers(spark, long_mail).collect() == [("NUMBER", 2, 1, 1, 1)]
