@@ -12,6 +12,7 @@ from inkmask.functions import long_text, masking, value_scan
 from inkmask.operators import batches
 from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
+from inkmask.plans.maintenance import rerun_replacing_outputs
 from inkmask.plans.redaction import redact
 from inkmask.sources.files import read_files
 from tests.support import naive
@@ -114,3 +115,7 @@ def test_masking_in_parts_equals_one_replacement_after_the_other(monkeypatch, te
 def test_a_long_mail_is_redacted_in_parts(spark, long_mail):
     assert redact(spark, long_mail).collect() == [(1, REDACTED, 2, 2)]
     assert uncovered_identifiers(spark, long_mail).collect() == [("NUMBER", 2, 1, 1, 1)]
+
+
+def test_both_runs_of_a_replacement_mask_in_parts(spark, long_mail):
+    assert rerun_replacing_outputs(spark, long_mail).collect() == [(1, REDACTED, "out/1.censored", 1, 4)]
