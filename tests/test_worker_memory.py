@@ -13,7 +13,7 @@ from inkmask.operators import batches
 from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.maintenance import rerun_replacing_outputs
-from inkmask.plans.redaction import redact
+from inkmask.plans.redaction import redact, redact_with_stored_models
 from inkmask.sources.files import read_files
 from tests.support import naive
 from tests.support.odd_archive import write_archive
@@ -119,3 +119,8 @@ def test_a_long_mail_is_redacted_in_parts(spark, long_mail):
 
 def test_both_runs_of_a_replacement_mask_in_parts(spark, long_mail):
     assert rerun_replacing_outputs(spark, long_mail).collect() == [(1, REDACTED, "out/1.censored", 1, 4)]
+
+
+def test_names_that_stored_models_miss_are_masked_in_parts(spark, long_mail):
+    redacted = TEXT.replace("Ann Lee", "███████").replace("Eve", "███")
+    assert redact_with_stored_models(spark, long_mail).collect() == [(1, redacted, 0, 0)]
