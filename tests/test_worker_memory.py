@@ -12,7 +12,7 @@ from inkmask.functions import long_text, masking, value_scan
 from inkmask.operators import batches
 from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
-from inkmask.plans.evaluation import evaluate_by_category
+from inkmask.plans.evaluation import evaluate_by_category, missed_gold_spans
 from inkmask.plans.maintenance import rerun_replacing_outputs
 from inkmask.plans.redaction import redact, redact_with_stored_models
 from inkmask.sources.files import read_files
@@ -130,3 +130,7 @@ def test_names_that_stored_models_miss_are_masked_in_parts(spark, long_mail):
 def test_each_category_is_masked_in_parts_for_its_score(spark, long_mail):
     scores = {row.category: (row.tp, row.fp, row.fn) for row in evaluate_by_category(spark, long_mail).collect()}
     assert scores == {"names": (6, 18, 7), "dates": (0, 0, 0), "phones": (0, 0, 0), "address": (0, 0, 0)}
+
+
+def test_missed_spans_come_from_a_mail_that_is_masked_in_parts(spark, long_mail):
+    assert missed_gold_spans(spark, long_mail).collect() == [(1, 33, 41, "PERSON", 7, 7, "Blue Sky")]
