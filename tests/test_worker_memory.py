@@ -13,6 +13,7 @@ from inkmask.operators import batches
 from inkmask.operators.term_lookup import term_finder
 from inkmask.plans.audits import uncovered_identifiers
 from inkmask.plans.evaluation import evaluate_by_category, missed_gold_spans
+from inkmask.plans.lexicon_upkeep import unconfirmed_candidates
 from inkmask.plans.maintenance import rerun_replacing_outputs
 from inkmask.plans.redaction import redact, redact_with_stored_models
 from inkmask.sources.files import read_files
@@ -134,3 +135,7 @@ def test_each_category_is_masked_in_parts_for_its_score(spark, long_mail):
 
 def test_missed_spans_come_from_a_mail_that_is_masked_in_parts(spark, long_mail):
     assert missed_gold_spans(spark, long_mail).collect() == [(1, 33, 41, "PERSON", 7, 7, "Blue Sky")]
+
+
+def test_unconfirmed_candidates_come_from_a_mail_that_is_masked_in_parts(spark, long_mail):
+    assert unconfirmed_candidates(spark, long_mail).collect() == [("Blue Sky", 2, 1, 1)]
