@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from inkmask.functions.buffers import from_utf8, offset_type
+
 _BYTES_PER_BLOCK = 1 << 10
 
 
@@ -45,14 +47,15 @@ Text = str | LongText
 def unpack_texts(texts: pa.Array, long_bytes: int) -> list[Text | None]:
     """Each text as a string, or, if it has more than ``long_bytes``, as a view of the array's own memory."""
     if texts.nbytes <= long_bytes:
-        return texts.to_numpy(zero_copy_only=False).tolist()
+        return texts.to_pylist()
     _, offsets, utf8 = texts.buffers()
-    bounds = np.frombuffer(offsets, _offset_type(texts), texts.offset + len(texts) + 1)[texts.offset :].tolist()
+    bounds = np.frombuffer(offsets, offset_type(texts.type), texts.offset + len(texts) + 1)[texts.offset :].tolist()
     unpacked = []
-    for row in np.flatnonzero(pc.binary_length(texts).fill_null(0).to_numpy() > long_bytes).tolist():
-        unpacked.extend(texts[len(unpacked) : row].to_numpy(zero_copy_only=False))
-        unpacked.append(LongText(utf8[bounds[row] : bounds[row + 1]]))
-    return [*unpacked, *texts[len(unpacked) :].to_numpy(zero_copy_only=False)]
+    for row, n_bytes in enumerate(pc.binary_length(texts).to_pylist()):
+        if (n_bytes or 0) > long_bytes:
+            unpacked += texts[len(unpacked) : row].to_pylist()
+            unpacked.append(LongText(utf8[bounds[row] : bounds[row + 1]]))
+    return unpacked + texts[len(unpacked) :].to_pylist()
 
 
 def pack_texts(texts: Iterable[Iterable[str]], like: pa.Array) -> pa.Array:
@@ -64,10 +67,4 @@ def pack_texts(texts: Iterable[Iterable[str]], like: pa.Array) -> pa.Array:
         for part in parts:
             utf8 += part.encode()
         bounds.append(len(utf8))
-    validity = np.packbits(like.is_valid().to_numpy(zero_copy_only=False), bitorder="little")
-    buffers = [pa.py_buffer(part) for part in (validity, np.array(bounds, _offset_type(like)), utf8)]
-    return pa.Array.from_buffers(like.type, len(like), buffers)
-
-
-def _offset_type(texts: pa.Array) -> type:
-    return np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    return from_utf8(like.type, utf8, bounds, like.is_valid().to_pylist())

@@ -99,9 +99,9 @@ def values_may_occur(text: ColumnLike, values: ColumnLike) -> Column:
 
 
 def _rows(texts: pa.Array, lists: pa.Array) -> Iterator[tuple[Text | None, list[str | None]]]:
-    """Each text with its list of strings. Going through NumPy is several times faster than ``to_pylist``."""
-    strings = lists.flatten().to_numpy(zero_copy_only=False).tolist()
-    bounds = accumulate(lists.value_lengths().fill_null(0).to_numpy().tolist(), initial=0)
+    """Each text with its list of strings, which is empty where the list is null."""
+    strings = lists.flatten().to_pylist()
+    bounds = accumulate((length or 0 for length in lists.value_lengths().to_pylist()), initial=0)
     return zip(unpack_texts(texts, _LONG_TEXT), (strings[low:high] for low, high in pairwise(bounds)))
 
 

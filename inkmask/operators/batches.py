@@ -8,6 +8,7 @@ from itertools import groupby, pairwise
 import numpy as np
 import pyarrow as pa
 
+from inkmask.functions.buffers import int_array, string_array
 from inkmask.functions.long_text import LongText, Text, unpack_texts
 
 SPAN_TYPE = pa.struct(
@@ -64,14 +65,16 @@ class TextBatch:
         starts, ends = starts[order], ends[order]
         bounds = np.searchsorted(starts, self.text_starts)
         origins = np.repeat(self.text_starts[:-1], np.diff(bounds))
+        labels = string_array(labels) if isinstance(labels, list) else pa.array(labels, pa.string())
         fields = [
-            pa.array(starts - origins, pa.int32()),
-            pa.array(ends - origins, pa.int32()),
-            pa.array(labels, pa.string()).take(order),
-            pa.array(self.cut(starts, ends), pa.string()),
+            int_array(starts - origins),
+            int_array(ends - origins),
+            labels.take(int_array(order)),
+            string_array(self.cut(starts, ends)),
             *(pa.array(values[order]) for values in more.values()),
         ]
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, [*SPAN_TYPE.names, *more]))
+        spans = pa.StructArray.from_arrays(fields, [*SPAN_TYPE.names, *more])
+        return pa.ListArray.from_arrays(int_array(bounds), spans)
 
 
 def text_batches(texts: pa.Array) -> Iterator[tuple[slice, TextBatch]]:
@@ -111,10 +114,10 @@ def _spans_of_long_text(text: Text, find: Callable[[TextBatch], pa.Array], reach
     for window, origin, own in text_windows(text, reach):
         spans = find(TextBatch([window])).flatten()
         starts, ends, *others = spans.flatten()
-        starts, ends = starts.to_numpy() + origin, ends.to_numpy() + origin
-        moved = pa.StructArray.from_arrays([starts, ends, *others], spans.type.names)
-        parts.append(moved.filter((own.start <= starts) & (starts < own.stop)))
-    return pa.ListArray.from_arrays([0, sum(map(len, parts))], pa.concat_arrays(parts))
+        starts, ends = (np.array(offsets.to_pylist(), int) + origin for offsets in (starts, ends))
+        moved = pa.StructArray.from_arrays([int_array(starts), int_array(ends), *others], spans.type.names)
+        parts.append(moved.take(int_array(np.flatnonzero((own.start <= starts) & (starts < own.stop)))))
+    return pa.ListArray.from_arrays(int_array([0, sum(map(len, parts))]), pa.concat_arrays(parts))
 
 
 def _slices(strings: Sequence[str | None]) -> Iterator[tuple[slice, TextBatch]]:

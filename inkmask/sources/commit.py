@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from inkmask.functions.buffers import string_array
 from inkmask.sources.files import with_retries
 from inkmask.sources.folders import Folder, open_folder
 from inkmask.sources.hadoop import HadoopFolder
@@ -81,7 +82,9 @@ def commit(spark: SparkSession, deliveries: Sequence[Delivery], few_files: int =
     names = (name for d in deliveries for path in (d.parts, d.target) for name in _names(folders[d.location], path))
     is_reachable = not any(isinstance(folder, HadoopFolder) for folder in folders.values())
     if is_reachable and any(islice((name for name in names if name[0] not in "._"), few_files, None)):
-        commit_in_tasks(spark.createDataFrame(deliveries, DELIVERY_SCHEMA))
+        # The JVM reads an Arrow table itself. A list would need another Python worker on every core.
+        schema = to_arrow_schema(StructType.fromDDL(DELIVERY_SCHEMA))
+        commit_in_tasks(spark.createDataFrame(pa.table(list(zip(*deliveries)), schema=schema)))
     else:
         steps = [step for delivery in deliveries for step in _plan(folders[delivery.location], delivery)]
         _carry_out(lambda action: min(_attempts(action, steps, folders.get), default=None))
@@ -103,7 +106,7 @@ def commit_in_tasks(deliveries: DataFrame) -> None:
             folder_at = cache(open_folder)
             for batch in batches:
                 failures = _attempts(action, map(_Step, *batch.to_pydict().values()), folder_at)
-                yield pa.record_batch({"failure": pa.array(failures, pa.string())})
+                yield pa.RecordBatch.from_arrays([string_array(failures)], ["failure"])
 
         return journal.mapInArrow(attempt, "failure STRING").agg(F.min("failure")).collect()[0][0]
 
